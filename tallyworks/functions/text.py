@@ -4,6 +4,8 @@
 `tokens` keeps the wording, to compare whole comments: it gives well, known, isn't and it.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def words(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
     return split_on_whitespace(cleaned, min_length)
 
 
+def words_except(text: Column, stop_words: Collection[str]) -> Column:
+    """A text's words in order, without the stop words."""
+    return F.filter(words(text), lambda word: ~word.isin(*stop_words))
+
+
 def tokens(text: Column) -> Column:
     """A text's lower-case tokens in order, split at dashes and keeping apostrophes."""
     return split_on_whitespace(keep_letters(dashes_to_space(F.lower(text))))

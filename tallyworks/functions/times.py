@@ -37,6 +37,11 @@ def month_of(epoch: Column) -> Column:
     return F.trunc(date_of(epoch), "month")
 
 
+def span_of(epoch: Column, days: int) -> Column:
+    """The first day of the span holding a time, when the calendar is cut into spans of `days` days."""
+    return date_of(epoch - F.pmod(epoch, F.lit(days * DAY)))
+
+
 def month_label(epoch: Column) -> Column:
     """The month written like 2015-03."""
     return F.substring(date_of(epoch).cast("string"), 1, 7)
@@ -53,7 +58,7 @@ def weekday_number(day: Column) -> Column:
 
 
 def weekday_name(number: Column) -> Column:
-    return F.element_at(F.lit(list(WEEKDAYS)), number.cast("int"))
+    return F.try_element_at(F.lit(list(WEEKDAYS)), number.cast("int"))
 
 
 def time_text(epoch: Column) -> Column:
@@ -68,6 +73,11 @@ def on_wall_clock(epoch: Column, zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The time from one timestamp to another in whole seconds, rounded down."""
+    return floor_div(F.unix_micros(later) - F.unix_micros(earlier), MICROS)
+
+
 def day_start(day: date) -> int:
     """Epoch seconds of a day's first second in UTC."""
     return calendar.timegm(day.timetuple())

@@ -1,0 +1,77 @@
+"""Running an iterative method on many small matrices and a few huge ones.
+
+A pass of a distributed iteration costs a shuffle or two. That is wasted on matrices of checked, small
+size, so these are dealt out in batches and iterated on in memory, many at a time. Only the others take
+the distributed form of the method.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.matrices.store import belonging_to
+from tallyworks.operators.sizing import task_count
+
+IN_MEMORY_VALUES = 1_000_000
+
+
+@dataclass(frozen=True)
+class Method:
+    """Two forms of one computation, both giving rows of `schema`.
+
+    `in_memory` takes the content of a batch of whole matrices; `distributed` takes shapes and content.
+    """
+
+    in_memory: Callable[[pa.Table], pa.Table]
+    distributed: Callable[[DataFrame, DataFrame], DataFrame]
+    schema: str
+
+    def run(self, shapes: DataFrame, content: DataFrame, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+        """Use the in-memory form for matrices whose `n_values` is at most `limit`."""
+        is_small = F.col("n_values") <= limit
+        small_values, n_large = shapes.agg(F.sum(F.when(is_small, F.col("n_values"))), F.count_if(~is_small)).first()
+        if not n_large:
+            return self._in_batches(content, small_values or 0)
+        small, large = shapes.where(is_small), shapes.where(~is_small)
+        solved = self.distributed(large, belonging_to(content, large))
+        return self._in_batches(belonging_to(content, small), small_values or 0).unionByName(solved)
+
+    def _in_batches(self, content: DataFrame, n_values: int) -> DataFrame:
+        tasks, solve = task_count(content.sparkSession), self.in_memory
+        batch = F.pmod(F.hash("matrix_id"), F.lit(max(tasks, math.ceil(n_values / IN_MEMORY_VALUES))))
+        batches = content.withColumn("batch", batch).repartitionById(tasks, "batch").groupBy("batch")
+        return batches.applyInArrow(lambda table: solve(table), self.schema)
+
+
+@dataclass(frozen=True)
+class Indices:
+    """The distinct indices of a batch's matrices, sorted by `matrix_id` and `index`.
+
+    `matrix` numbers their matrices from 0, and `slot` says which of them each input element is.
+    """
+
+    matrix_id: np.ndarray
+    index: np.ndarray
+    matrix: np.ndarray
+    slot: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table, *columns: str) -> "Indices":
+        """Number the indices in the columns, which are taken one after the other."""
+        ids, matrix = np.unique(entries["matrix_id"].to_numpy(), return_inverse=True)
+        values, code = np.unique(np.concatenate([entries[name].to_numpy() for name in columns]), return_inverse=True)
+        pairs, slot = np.unique(np.tile(matrix, len(columns)) * len(values) + code, return_inverse=True)
+        matrix, code = np.divmod(pairs, len(values))
+        return cls(ids[matrix], values[code], matrix, slot)
+
+    def __len__(self) -> int:
+        return len(self.index)
+
+    def matrix_total(self, values: np.ndarray) -> np.ndarray:
+        """For each index, the sum of the values over its whole matrix."""
+        return np.bincount(self.matrix, values)[self.matrix]

@@ -1,0 +1,183 @@
+"""The largest singular values of matrices, and their vectors."""
+
+import math
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method
+from tallyworks.matrices.convert import from_strips, to_sparse, upright
+from tallyworks.matrices.store import SHAPE, DenseMatrices, SparseMatrices, belonging_to
+from tallyworks.matrices.vectors import random_vectors, weighted_sums
+from tallyworks.operators.joins import lookup_join, repeated_lookup
+from tallyworks.operators.user_code import Reducer, grouped_fold
+from tallyworks.sources.workspace import LoopState, materialize
+
+# From a random start among a million columns, this many power steps come within 5% of the largest value.
+POWER_STEPS = 100
+# A decomposition as rows: the singular values, and a row of factors for every left and right index.
+PIECES = "matrix_id long, piece string, index_no long, vector array<double>"
+
+
+@dataclass(frozen=True)
+class Decomposition:
+    """Matrices approximated as left * diag(values) * right transposed."""
+
+    values: DataFrame
+    left: DenseMatrices
+    right: DenseMatrices
+
+
+def spectral_norms(sparse: SparseMatrices, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+    """Each matrix's largest singular value, within 5%. Empty rows and columns cost nothing."""
+
+    def distributed(shapes: DataFrame, entries: DataFrame) -> DataFrame:
+        values = _leading_pieces(SparseMatrices(shapes, entries), 1, 0.05).where(F.col("piece") == "values")
+        return values.select("matrix_id", F.col("vector")[0].alias("norm"))
+
+    found = Method(_power_iteration, distributed, "matrix_id long, norm double").run(sparse.shapes, sparse.entries, limit)
+    return sparse.shapes.join(found, "matrix_id", "left").select(
+        "matrix_id", F.col("n_values").alias("n_entries"), F.zeroifnull("norm").alias("spectral_norm")
+    )
+
+
+def truncated_svd(dense: DenseMatrices, rank: int = 3, limit: int = IN_MEMORY_VALUES) -> Decomposition:
+    """Each matrix's `rank` strongest components, with values within 1% of the largest."""
+
+    def distributed(shapes: DataFrame, rows: DataFrame) -> DataFrame:
+        return _leading_pieces(to_sparse(DenseMatrices(shapes, rows)), 2 * rank, 0.01)
+
+    pieces = Method(partial(_exact_svd, rank=rank), distributed, PIECES).run(dense.shapes, dense.rows, limit)
+    shapes = dense.shapes.withColumn("rank", F.least("nrow", "ncol", F.lit(rank)))
+    pieces = lookup_join(materialize(pieces), shapes.select("matrix_id", "rank"), ["matrix_id"]).select(
+        "matrix_id",
+        "piece",
+        F.col("index_no").alias("row_no"),
+        F.lit(1).cast("long").alias("col_no"),
+        F.slice("vector", 1, F.col("rank").cast("int")).alias("vals"),
+    )
+    values, left, right = (pieces.where(F.col("piece") == name).drop("piece") for name in ("values", "left", "right"))
+    value = F.zeroifnull(F.get("vals", (F.col("component") - 1).cast("int")))
+    return Decomposition(
+        shapes.join(values, "matrix_id", "left")
+        .withColumn("component", F.explode(F.sequence(F.lit(1), "rank")))
+        .select("matrix_id", "component", value.alias("singular_value")),
+        from_strips(shapes.select("matrix_id", "nrow", "rank").toDF(*SHAPE), left),
+        from_strips(shapes.select("matrix_id", "ncol", "rank").toDF(*SHAPE), right),
+    )
+
+
+def _power_iteration(entries: pa.Table) -> pa.Table:
+    rows, cols = Indices.of(entries, "row_no"), Indices.of(entries, "col_no")
+    val = entries["val"].to_numpy()
+    # Scaling each matrix down keeps the squares of very large or very small values representable.
+    scale = np.bincount(cols.matrix[cols.slot], np.abs(val))
+    val = val / scale[cols.matrix[cols.slot]]
+    vector = np.random.default_rng(0).standard_normal(len(cols))
+    for _ in range(POWER_STEPS):
+        vector /= np.sqrt(cols.matrix_total(vector**2))
+        image = np.bincount(rows.slot, val * vector[cols.slot])
+        vector = np.bincount(cols.slot, val * image[rows.slot])
+    return pa.table({"matrix_id": np.unique(cols.matrix_id), "norm": scale * np.sqrt(np.bincount(rows.matrix, image**2))})
+
+
+def _exact_svd(rows: pa.Table, rank: int) -> pa.Table:
+    rows = rows.sort_by([("matrix_id", "ascending"), ("row_no", "ascending")])
+    ids, starts, heights = np.unique(rows["matrix_id"].to_numpy(), return_index=True, return_counts=True)
+    blocks = []
+    for start, height in zip(starts, heights):
+        cells = pc.list_flatten(rows["vals"].slice(start, height)).to_numpy().reshape(height, -1)
+        left, values, right = np.linalg.svd(cells, full_matrices=False)
+        blocks += [values[None, :rank], left[:, :rank], right[:rank].T]
+    lengths, widths = np.transpose([block.shape for block in blocks])
+    offsets = np.cumsum([0, *np.repeat(widths, lengths)])
+    return pa.table(
+        {
+            "matrix_id": np.repeat(np.repeat(ids, 3), lengths),
+            "piece": np.repeat(np.tile(["values", "left", "right"], len(ids)), lengths),
+            "index_no": np.concatenate([np.arange(1, length + 1) for length in lengths]),
+            "vector": pa.ListArray.from_arrays(offsets, np.concatenate([block.ravel() for block in blocks])),
+        }
+    )
+
+
+def _leading_pieces(sparse: SparseMatrices, width: int, tolerance: float) -> DataFrame:
+    """Distributed estimates of the `width` strongest components.
+
+    The search runs along the shorter side. If that is no longer than the search basis, one pass is exact.
+    Otherwise the number of passes is the bound for a Krylov method from a random start.
+    """
+    short_side = F.least("nrow", "ncol")
+    classes = sparse.shapes.groupBy(short_side <= 3 * width).agg(F.max(F.least(short_side, "n_values"))).collect()
+    results = []
+    for is_narrow, longest in classes:
+        shapes = sparse.shapes.where((short_side <= 3 * width) == is_narrow)
+        entries = materialize(upright(SparseMatrices(shapes, belonging_to(sparse.entries, shapes))).entries)
+        passes = 1 if is_narrow else 3 + math.ceil(math.log(longest) / (4 * math.sqrt(2 * tolerance)))
+        results.append(_search(entries, width, passes))
+    piece = F.col("piece")
+    turned_back = F.when(piece == "left", "right").when(piece == "right", "left").otherwise(piece)
+    return lookup_join(reduce(DataFrame.unionByName, results), sparse.shapes, ["matrix_id"]).select(
+        "matrix_id", F.when(F.col("ncol") > F.col("nrow"), turned_back).otherwise(piece).alias("piece"), "index_no", "vector"
+    )
+
+
+def _search(entries: DataFrame, width: int, passes: int) -> DataFrame:
+    """Locally optimal block conjugate gradients (LOBPCG) for the right singular vectors.
+
+    Each pass picks the best `width` vectors from a basis three times as wide. The next basis holds
+    them, the best of the pass before, and their images under the transposed matrix times the matrix.
+    """
+    bases, images, column = LoopState(), LoopState(), ["matrix_id", "col_no"]
+    basis = bases.advance(random_vectors(entries, "col_no", 3 * width))
+    with repeated_lookup(entries, column) as by_column, repeated_lookup(entries, ["matrix_id", "row_no"]) as by_row:
+        for passes_left in reversed(range(passes)):
+            image = images.advance(weighted_sums(by_column(basis), "row_no", 3 * width))
+            best = materialize(_best_mix(basis, image, width))
+            left, right = _mixed(image, best, width), _mixed(basis, best, width)
+            if passes_left:
+                pulled = weighted_sums(by_row(left.drop("before")), "col_no", width).toDF(*column, "pulled")
+                widened = F.concat("vector", F.slice("before", 1, width), "pulled").alias("vector")
+                basis = bases.advance(right.join(pulled, column).select(*column, widened))
+    values = best.select("matrix_id", F.lit("values"), F.lit(1).cast("long"), "values")
+    left = left.select("matrix_id", F.lit("left"), "row_no", F.zip_with("vector", "values", _unit_part))
+    right = right.select("matrix_id", F.lit("right"), "col_no", "vector")
+    return values.union(left).union(right).toDF("matrix_id", "piece", "index_no", "vector")
+
+
+def _unit_part(stretched, length):
+    return F.zeroifnull(F.try_divide(stretched, length))
+
+
+def _mixed(vectors: DataFrame, best: DataFrame, width: int) -> DataFrame:
+    """Multiply each vector, kept as `before`, by its matrix's `mix`."""
+    sums = (" + ".join(f"vector[{i}] * mix[{i * width + j}]" for i in range(3 * width)) for j in range(width))
+    product = F.array(*map(F.expr, sums))
+    return lookup_join(vectors, best, ["matrix_id"]).withColumns({"before": F.col("vector"), "vector": product}).drop("mix")
+
+
+def _best_mix(basis: DataFrame, image: DataFrame, width: int) -> DataFrame:
+    """Per matrix, the `mix` of basis vectors that the matrix stretches most, and by what `values`."""
+
+    def add_grams(grams: np.ndarray | float, batch: pa.RecordBatch) -> np.ndarray:
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        is_image = batch["is_image"].to_numpy(zero_copy_only=False)
+        return grams + np.stack([side.T @ side for side in (vectors[~is_image], vectors[is_image])])
+
+    def rayleigh_ritz(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.sqrt(np.diag(grams[0]))
+        to_unit = np.diag(1 / np.where(lengths > 0, lengths, np.inf))
+        spread, axes = np.linalg.eigh(to_unit @ grams[0] @ to_unit)
+        # Directions in which the basis has collapsed are given no weight.
+        orthonormal = to_unit @ axes / np.sqrt(np.where(spread > 1e-10, spread, np.inf))
+        squares, turn = np.linalg.eigh(orthonormal.T @ grams[1] @ orthonormal)
+        return np.sqrt(squares[::-1][:width].clip(0)), (orthonormal @ turn[:, ::-1][:, :width]).ravel()
+
+    sides = [side.select("matrix_id", "vector", F.lit(side is image).alias("is_image")) for side in (basis, image)]
+    reducer = Reducer(lambda: 0.0, add_grams, rayleigh_ritz, np.add)
+    return grouped_fold(sides[0].union(sides[1]), ["matrix_id"], reducer, "values array<double>, mix array<double>")

@@ -1,0 +1,16 @@
+"""Thin matrices: a short `vector` for every row index or every column index of a large matrix."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def random_vectors(entries: DataFrame, index: str, width: int) -> DataFrame:
+    """Values between -1 and 1 that depend only on the index, so a repeated task draws the same."""
+    values = (F.xxhash64("matrix_id", index, F.lit(place)) / 2.0**63 for place in range(width))
+    return entries.select("matrix_id", index).distinct().withColumn("vector", F.array(*values))
+
+
+def weighted_sums(joined: DataFrame, index: str, width: int) -> DataFrame:
+    """Add up `val` times `vector` for each index, over entries joined to the vectors of their other index."""
+    sums = (F.sum(F.col("val") * F.col("vector")[place]) for place in range(width))
+    return joined.groupBy("matrix_id", index).agg(F.array(*sums).alias("vector"))

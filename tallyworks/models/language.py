@@ -1,0 +1,103 @@
+"""Models of what comments say: telling the community from the text, and finding topics."""
+
+from datetime import date
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyworks.functions import text
+from tallyworks.models.periods import CUTOFF, split_at
+from tallyworks.operators import charts, words
+from tallyworks.operators.comments import dated, in_communities, newest_fetch, timed
+from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.sizing import task_count
+from tallyworks.sources.workspace import materialize
+
+# Evidence is added up in whole millionths, so that the order of adding cannot change a prediction.
+EVIDENCE_SCALE = 1_000_000
+TOPIC_SHARES = "comment_date date, topic_no long, leading_words string, share double"
+
+
+def community_from_text(
+    comments: DataFrame, cutoff: date = CUTOFF, classes: int = charts.CHART_SIZE, smoothing: float = 20.0
+) -> DataFrame:
+    """Predict from its words which of the leading communities each comment from the cutoff on was posted in.
+
+    This is multinomial naive Bayes with the model as a table, so the vocabulary may be of any size. Each
+    word is given `smoothing` further occurrences, spread over the communities by their size, so a rare
+    word is weak evidence.
+    """
+    examples = materialize(in_communities(timed(newest_fetch(comments))).select("id", "epoch", "community", "body"))
+    earlier, later = split_at(examples, cutoff)
+    sizes = dict(earlier.groupBy("community").agg(F.count("*").alias("n")).orderBy(*charts.busiest_first()).take(classes))
+    is_class = F.col("community").isin(*sizes)
+    earlier, later = earlier.where(is_class), later.where(is_class)
+    if not sizes:
+        return later.select("id", "community", F.col("community").alias("predicted"))
+
+    evidence = materialize(_word_evidence(earlier, list(sizes), smoothing))
+    found = lookup_join(words.each_word(later, "id", "community"), evidence, ["word"]).drop("word")
+    totals = (
+        F.zeroifnull(F.sum(F.col("evidence")[place])) + F.log(F.lit(size)) * EVIDENCE_SCALE
+        for place, size in enumerate(sizes.values())
+    )
+    best = F.array_position("totals", F.array_max("totals")).cast("int")
+    return (
+        later.select("id", "community")
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy("id", "community")
+        .agg(F.array(*totals).alias("totals"))
+        .select("id", "community", F.element_at(F.lit(list(sizes)), best).alias("predicted"))
+    )
+
+
+def _word_evidence(examples: DataFrame, classes: list[str], smoothing: float) -> DataFrame:
+    """For each word, its log likelihood in each class, up to a term that is the same in all of them."""
+    texts = words.count_bodies(examples, ["community"])
+    counts = materialize(words.each_word(texts, "community").groupBy("community", "word").agg(F.count("*").alias("n")))
+    lengths = dict(counts.groupBy("community").sum("n").collect())
+    evidence = []
+    for name in classes:
+        added = smoothing * lengths.get(name, 1) / max(sum(lengths.values()), 1)
+        seen = F.zeroifnull(F.sum(F.when(F.col("community") == name, F.col("n"))))
+        evidence.append((F.log1p(seen / added) * EVIDENCE_SCALE).cast("long"))
+    return counts.groupBy("word").agg(F.array(*evidence).alias("evidence"))
+
+
+def comment_topics(
+    comments: DataFrame, stop_words: DataFrame, topics: int = 10, vocabulary: int = 10_000, leading: int = 10
+) -> DataFrame:
+    """Topics found by latent Dirichlet allocation, each with its leading words and its `share` of every day.
+
+    The model has a weight per topic for each of the `vocabulary` most widespread words. A day's share is
+    the mean over its distinct texts that use any of them, so the shares of a day add up to 1.
+    """
+    texts = words.count_bodies(dated(comments), ["comment_date"])
+    texts = materialize(texts.select("comment_date", text.words(F.col("body")).alias("words")))
+    uses = words.drop_stop_words(texts.select(F.explode(F.array_distinct("words")).alias("word")), stop_words)
+    widespread = uses.groupBy("word").agg(F.count("*").alias("n")).orderBy(*words.commonest_first()).take(vocabulary)
+    if not widespread:
+        return comments.sparkSession.createDataFrame([], TOPIC_SHARES)
+
+    terms = [row.word for row in widespread]
+    bags = CountVectorizerModel.from_vocabulary(terms, "words", "features").transform(texts).drop("words")
+    bags = materialize(bags.repartition(task_count(comments.sparkSession)))
+    model = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=0).fit(bags)
+    names = [" ".join(terms[i] for i in topic.termIndices) for topic in sorted(model.describeTopics(leading).collect())]
+    day_total = F.sum("weight").over(Window.partitionBy("comment_date"))
+    return (
+        model.transform(bags)
+        .select("comment_date", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
+        .where(F.col("weight") > 0)
+        .groupBy("comment_date", "topic")
+        .agg(F.sum("weight").alias("weight"))
+        .select(
+            "comment_date",
+            (F.col("topic") + 1).cast("long").alias("topic_no"),
+            F.get(F.lit(names), "topic").alias("leading_words"),
+            (F.col("weight") / day_total).alias("share"),
+        )
+    )

@@ -53,21 +53,25 @@ def hourly_activity(comments: DataFrame, month: date) -> DataFrame:
     return hours.select("comment_date", "hour_no", "n", place_in_month(["comment_date", "hour_no"]))
 
 
-def weekday_profile(comments: DataFrame, month: date) -> DataFrame:
-    """A month's comments totalled by weekday and hour, numbered from Monday on."""
-    hours = hourly_counts(in_month(comments, month))
+def weekday_totals(timed_comments: DataFrame) -> DataFrame:
+    """Each month's comments totalled by weekday and hour, numbered from Monday on."""
     weekday = times.weekday_name(F.col("weekday_no"))
-    totals = hours.groupBy("period", "weekday_no", "hour_no").agg(F.sum("n").alias("n"))
+    totals = timed_comments.groupBy(times.month_of(F.col("epoch")).alias("period"), *hour_of_week()).count()
     return totals.select(
+        "period",
         "weekday_no",
         "hour_no",
         weekday.alias("weekday"),
-        "n",
+        F.col("count").alias("n"),
         hour_mark(weekday, F.col("hour_no")).alias("mark"),
         place_in_month(["weekday_no", "hour_no"]),
     )
 
 
+def weekday_profile(comments: DataFrame, month: date) -> DataFrame:
+    return weekday_totals(in_month(comments, month)).drop("period")
+
+
 def activity_series(timed_comments: DataFrame) -> DataFrame:
     """Every month's four series from one scan: hourly and by weekday, for all and for gilded comments."""
     hours = hourly_counts(timed_comments).select(

@@ -1,18 +1,20 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows.
 
-The keys are counted first. Each heavy key is then cut into pieces that go to different tasks, and the
-other side's rows are repeated for every piece. The result is that of a plain join.
+A side that is checked to be small is broadcast. Otherwise the keys are counted, each heavy key is cut
+into pieces that go to different tasks, and the other side's rows are repeated for every piece. The
+result is always that of a plain join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import task_count
+from tallyworks.operators.sizing import fits_broadcast, task_count
 
 # Bounds what is collected and broadcast. Any key outside the list has under 1/4096 of the work.
 MAX_HEAVY_KEYS = 4096
@@ -21,29 +23,56 @@ ROWS_PER_PIECE = 100_000
 PAIRS_PER_PIECE = 250_000
 
 
-@dataclass(frozen=True)
-class SaltedJoin:
-    """A join on `keys`; `pieces` maps the hash of each heavy key to its left and right piece counts.
+def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a table with one row per key. `how` is inner, left, semi or anti.
+
+    Beside a large table the facts' keys are read twice, so the facts should be cheap to compute.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return Salting.for_lookups(facts, keys).join(facts, table, how)
+
+
+def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int = PAIRS_PER_PIECE) -> DataFrame:
+    """An inner join whose output can be far larger than its inputs.
 
-    An iteration that joins the same table in every pass measures it once and reuses this object.
+    The number of tasks is fixed, since adaptive execution would size them by the small input.
     """
+    tasks = task_count(left.sparkSession)
+    if fits_broadcast(right):
+        return left.repartition(tasks).join(F.broadcast(right), list(keys))
+    return Salting.for_products(left, right, keys, piece).join(left, right, tasks=tasks)
+
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that joins the same facts to one table after another.
+
+    The facts are shuffled and sorted once and then cached; a lost partition is rebuilt from their source.
+    """
+    salting, tasks = Salting.for_lookups(facts, keys), task_count(facts.sparkSession)
+    placed = salting.left(facts).repartition(tasks, *salting.on).sortWithinPartitions(*salting.on).persist()
+    try:
+        yield lambda table: salting.match(placed, salting.right(table))
+    finally:
+        placed.unpersist()
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How to cut a join on `keys`: `pieces` maps each heavy key's hash to its left and right piece counts."""
 
     keys: Sequence[str]
     pieces: dict[int, tuple[int, int]]
 
     @classmethod
-    def for_lookups(
-        cls, facts: DataFrame, keys: Sequence[str], weight: str | None = None, piece: int = ROWS_PER_PIECE
-    ) -> "SaltedJoin":
-        """For a right side with one row per key. `facts` may be pre-counted in the column `weight`."""
-        sizes = _key_sizes(facts, keys, "n", weight)
-        heavy = _heaviest(sizes, F.col("n"), piece)
-        return cls(keys, {row["_key"]: (min(math.ceil(row["n"] / piece), MAX_PIECES), 1) for row in heavy})
+    def for_lookups(cls, facts: DataFrame, keys: Sequence[str], piece: int = ROWS_PER_PIECE) -> "Salting":
+        """For a right side with one row per key: only the left side is cut."""
+        heavy = _heaviest(_key_sizes(facts, keys, "n"), F.col("n"), piece)
+        return cls(keys, {key: (min(math.ceil(n / piece), MAX_PIECES), 1) for key, n in heavy})
 
     @classmethod
-    def for_products(
-        cls, left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int = PAIRS_PER_PIECE
-    ) -> "SaltedJoin":
+    def for_products(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int) -> "Salting":
         """For many rows per key on both sides: a heavy key's output is cut into near-square tiles."""
         sizes = _key_sizes(left, keys, "n_left").join(_key_sizes(right, keys, "n_right"), "_key")
         pieces = {}
@@ -53,48 +82,49 @@ class SaltedJoin:
             pieces[key] = (down, math.ceil(tiles / down))
         return cls(keys, pieces)
 
+    @property
+    def on(self) -> list[str]:
+        return [*self.keys, "_down", "_across"] if self.pieces else list(self.keys)
+
+    def left(self, rows: DataFrame) -> DataFrame:
+        return self._salt(rows, "_down", "_across")
+
+    def right(self, rows: DataFrame) -> DataFrame:
+        return self._salt(rows, "_across", "_down")
+
+    def match(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join two sides that are already salted."""
+        if self.pieces and left.select(*self.keys).dtypes != right.select(*self.keys).dtypes:
+            raise TypeError(f"join keys {self.keys} must have the same types on both sides")
+        return left.join(right, self.on, how).drop("_down", "_across")
+
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
-        """Run the join. `how` may be left, semi or anti only if the right side is not cut."""
-        on = list(self.keys)
-        if self.pieces:
-            if left.select(*on).dtypes != right.select(*on).dtypes:
-                raise TypeError(f"join keys {on} must have the same types on both sides")
-            left, right = self._salt(left, "_down", "_across"), self._salt(right, "_across", "_down")
-            on += ["_down", "_across"]
+        """Salt both sides and join them. `how` may be left, semi or anti only if the right side is not cut."""
+        left, right = self.left(left), self.right(right)
         if tasks:
-            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
-        return left.join(right, on, how).drop("_down", "_across")
+            left, right = left.repartition(tasks, *self.on), right.repartition(tasks, *self.on)
+        return self.match(left, right, how)
 
     def _salt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        if not self.pieces:
+            return rows
         down, across = zip(*self.pieces.values())
-        heavy = rows.sparkSession.createDataFrame(
-            pa.table({"_key": list(self.pieces), "_down": down, "_across": across})
-        )
+        heavy = pa.table({"_key": list(self.pieces), "_down": down, "_across": across})
         # The piece follows from the row's content, so a task that is run again makes the same choice.
         return (
-            rows.join(F.broadcast(heavy), F.xxhash64(*self.keys) == F.col("_key"), "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))))
+            rows.join(F.broadcast(rows.sparkSession.createDataFrame(heavy)), _hash(self.keys) == F.col("_key"), "left")
+            .withColumn(own, F.pmod(_hash(rows.columns), F.coalesce(own, F.lit(1))))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
             .drop("_key")
         )
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a table with one row per key. The facts' keys are read twice."""
-    return SaltedJoin.for_lookups(facts, keys).join(facts, table, how)
-
-
-def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int = PAIRS_PER_PIECE) -> DataFrame:
-    """An inner join whose output can be far larger than its inputs, whose keys are read twice.
-
-    The number of tasks is fixed, since adaptive execution would size them by the small input.
-    """
-    return SaltedJoin.for_products(left, right, keys, piece).join(left, right, tasks=task_count(left.sparkSession))
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns)
 
 
-def _key_sizes(rows: DataFrame, keys: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
-    size = F.sum(weight) if weight else F.count("*")
-    return rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(size.alias(name))
+def _key_sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(_hash(keys).alias("_key")).agg(F.count("*").alias(name))
 
 
 def _heaviest(sizes: DataFrame, work: Column, piece: int) -> list:

@@ -1,12 +1,11 @@
-"""Inserting and updating rows of a versioned table, rewriting only the parts that change."""
+"""Inserting and updating rows of a stored table, rewriting only the parts that change."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import newest
-from tallyworks.sources.versioned import VersionedTable
+from tallyworks.sources.versioned import VersionedTable, parts_in
 from tallyworks.sources.workspace import materialize
 
 
@@ -15,19 +14,19 @@ def merge_newest(
 ) -> DataFrame:
     """Keep the row with the greatest `by` for every key; return the changed keys with their `outcome`.
 
-    An offered row wins only if it is strictly newer, so offering it again changes nothing. Set
-    `keys_move` if a newer row can fall in another part; the keys of all parts are then searched.
+    `offered` has one row per key. It wins only if it is strictly newer, so offering it again changes nothing.
+    Set `keys_move` if a newer row can fall in another part; the keys of all parts are then searched.
     """
-    offered = materialize(newest(offered, keys, by))
-    stored = table.read(None if keys_move else table.parts_of(offered))
+    if keys_move:
+        stored = table.read()
+    else:
+        offered = materialize(offered)
+        stored = table.read(parts_in(offered, table.part))
     known = stored.select(*keys, F.struct(*by).alias("_age"), table.part.alias("_old_part"))
-    is_newer = F.col("_age").isNull() | (F.struct(*by) > F.col("_age"))
-    winners = materialize(offered.join(known, list(keys), "left").where(is_newer))
+    is_new = F.col("_age").isNull()
+    winners = materialize(offered.join(known, list(keys), "left").where(is_new | (F.struct(*by) > F.col("_age"))))
 
-    parts = winners.select(F.explode(F.array(table.part, "_old_part"))).dropna().distinct()
-    touched = {row[0] for row in parts.collect()}
-    if touched:
+    if touched := parts_in(winners, table.part, F.coalesce("_old_part", table.part)):
         unchanged = table.read(touched).join(winners, list(keys), "anti")
-        table.commit(unchanged.unionByName(winners.select(*table.columns)), replacing=touched)
-    outcome = F.when(F.col("_age").isNull(), "inserted").otherwise("updated")
-    return winners.select(*keys, outcome.alias("outcome"))
+        table.replace(winners.select(*offered.columns).unionByName(unchanged), touched)
+    return winners.select(*keys, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))

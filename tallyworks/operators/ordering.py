@@ -1,4 +1,4 @@
-"""Ranking and numbering that never sort a whole group in one task."""
+"""Ranking, numbering and carrying values forward, without ever sorting a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,7 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int, position
     Spark cuts every group to `k` rows before the shuffle, but only for a small `k`; beyond that the
     groups are numbered in full.
     """
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_rows(rows, groups, order, position).where(F.col(position) <= k)
     ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col(position) <= k).withColumn(position, F.col(position).cast("long"))
@@ -30,21 +30,49 @@ def newest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, position: str = "pos") -> DataFrame:
     """Number each group's rows from 1 without gaps, however large the group.
 
-    The rows are cut into sorted slices of even size and numbered inside each slice. Only one count per
-    group and slice is then brought together, to tell each slice where its numbers start.
+    The rows are numbered inside their slices. Only one count per group and slice is then brought
+    together, to tell each slice where its numbers start.
     """
-    keys = [*groups, *order]
-    sliced = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    sliced = _sorted_slices(rows, groups, order)
     runs = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    run = F.struct(*groups, "_slice").alias("_run")
-    shifts = runs.select(run, (rows_so_far - F.col("_last")).alias("_shift"))
+    shifts = runs.select(_run(groups), (rows_so_far - F.col("_last")).alias("_shift"))
+    numbered = sliced.select("*", _run(groups)).join(shifts, "_run", "left")
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
+
+
+def carry_forward(rows: DataFrame, groups: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Fill the nulls of a column with the group's last value before them, however large the group."""
+    sliced = _sorted_slices(rows, groups, order)
+    last_known = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_serial")))
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        sliced.groupBy(*groups, "_slice")
+        .agg(last_known.alias(column))
+        .withColumn(column, F.last(column, ignorenulls=True).over(earlier_slices))
+    )
+    # A handed-on row has no serial number and so comes first in its slice.
+    so_far = Window.partitionBy(*groups, "_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.select("*", run)
-        .join(shifts, "_run", "left")
-        .select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
+        sliced.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+        .where(F.col("_serial").isNotNull())
+        .select(*rows.columns)
     )
+
+
+def with_sort_key(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Store rows with a number that rises in the given order. Unlike `number_rows`, it has gaps."""
+    return _sorted_slices(rows, [], order).select(*rows.columns, F.col("_serial").alias(name))
+
+
+def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Cut rows into sorted slices of even size. They are stored, so every reader sees the same cut."""
+    keys = [*groups, *order]
+    sliced = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return materialize(sliced.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+
+
+def _run(groups: Sequence[str]) -> Column:
+    """A join key for a group's rows in one slice; inside a struct, null equals null."""
+    return F.struct(*groups, "_slice").alias("_run")

@@ -1,0 +1,143 @@
+"""What items have in common: words used in the same comments, communities with the same authors.
+
+This is a sparse item-by-context matrix times its transpose. Joining the table to itself would shuffle
+a row for every two items of a context. Instead the items are dealt out to shards of bounded work, a
+context's list goes once to each shard that owns one of its items, and the shard adds up its items'
+totals in memory and returns only those that are wanted. An item with too much work for one shard is
+cut into pieces, whose totals are added afterwards.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.operators.sizing import task_count
+
+MEMBERS_PER_LIST = 2048
+PRODUCTS_PER_PIECE = 500_000
+PIECES_PER_SHARD = 8
+
+
+@dataclass(frozen=True)
+class Totals:
+    """One shard's results, sorted by `item` and `other`."""
+
+    item: np.ndarray
+    other: np.ndarray
+    n_shared: np.ndarray
+    dot: np.ndarray
+
+    def best(self, score: np.ndarray, k: int) -> np.ndarray:
+        """Mark each item's `k` highest scores; among equals the smaller `other` wins."""
+        order = np.lexsort((-score, self.item))
+        chosen = np.empty(len(order), bool)
+        chosen[order] = np.arange(len(order)) - np.searchsorted(self.item, self.item) < k
+        return chosen
+
+
+def member(item: Column, work: Column, weight: Column | None = None) -> Column:
+    """An element of a context's list. `work` bounds how many partners the item meets in all contexts."""
+    weights = [] if weight is None else [weight.cast("double").alias("weight")]
+    return F.struct(item.cast("long").alias("item"), F.ceil(work / PRODUCTS_PER_PIECE).alias("pieces"), *weights)
+
+
+def member_lists(rows: DataFrame, context: str, element: Column, breadth: Column) -> DataFrame:
+    """Each context's `members`, in as many lists as its `breadth`, their number, calls for."""
+    list_no = F.pmod(F.xxhash64(element["item"]), F.ceil(breadth / MEMBERS_PER_LIST))
+    return rows.groupBy(context, list_no).agg(F.collect_list(element).alias("members")).select(context, "members")
+
+
+def meet(owners: DataFrame, partners: DataFrame, context: str) -> DataFrame:
+    """Put the lists of two `member_lists` side by side, as `shared_totals` takes them."""
+    return owners.toDF(context, "owners").join(partners.toDF(context, "partners").hint("merge"), context)
+
+
+def shared_totals(
+    lists: DataFrame, work: int, wanted: Callable[[Totals], np.ndarray] | None = None, symmetric: bool = False
+) -> DataFrame:
+    """For each owner `item` and `other` partner: their lists in common, `n_shared`, and the `dot` of their weights.
+
+    `lists` has the arrays `owners` and `partners`, and further columns that tell its rows apart. `work`
+    is the sum of the owners' work. `wanted` marks the totals worth returning; since others may be
+    returned too, the caller must still filter. With `symmetric`, only `item < other` is computed.
+    """
+    tasks = task_count(lists.sparkSession)
+    shards = max(tasks, math.ceil(work / (PRODUCTS_PER_PIECE * PIECES_PER_SHARD)))
+    is_weighted = "weight" in lists.schema["owners"].dataType.elementType.names
+    weights = [F.col(f"{side}.weight").alias(f"{side}_weight") for side in ("owners", "partners") if is_weighted]
+    add_up = partial(_add_up, wanted=wanted, symmetric=symmetric)
+    return (
+        _deal_out(lists, shards)
+        .select("shard", "owners.item", "owners.pieces", F.col("partners.item").alias("other"), *weights)
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: add_up(shard), "item long, other long, n_shared long, dot double")
+        .groupBy("item", "other")
+        .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
+    )
+
+
+def _deal_out(lists: DataFrame, shards: int) -> DataFrame:
+    """Split every list of owners by `shard`."""
+
+    def with_shard(owner: Column) -> Column:
+        piece = F.pmod(F.col("salt"), owner["pieces"])
+        shard = F.pmod(F.hash(owner["item"]) + piece, F.lit(shards))
+        return F.struct(shard.cast("int").alias("shard"), owner.alias("owner"))
+
+    placed, ends = F.col("placed"), F.col("ends")
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get(placed, place)["shard"].eqNullSafe(placed[place - 1]["shard"])
+
+    def run(end: Column, index: Column) -> Column:
+        start = F.coalesce(F.get(ends, index - 1), F.lit(0))
+        return F.slice(placed, start + 1, end - start)
+
+    return (
+        lists.withColumn("salt", F.xxhash64(*lists.drop("owners", "partners").columns))
+        .withColumn("placed", F.sort_array(F.transform("owners", with_shard)))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(placed)), ends_run))
+        .select(F.explode(F.transform(ends, run)).alias("run"), "partners")
+        .select(F.col("run")[0]["shard"].alias("shard"), F.col("run.owner").alias("owners"), "partners")
+    )
+
+
+def _add_up(shard: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, symmetric: bool) -> pa.Table:
+    def flat(name: str) -> np.ndarray:
+        return pc.list_flatten(shard[name]).to_numpy()
+
+    items, first_seen, item_codes = np.unique(flat("item"), return_index=True, return_inverse=True)
+    others, other_codes = np.unique(flat("other"), return_inverse=True)
+    owner, partner = _meetings(*(pc.list_value_length(shard[side]).to_numpy() for side in ("item", "other")))
+    counted = (np.less if symmetric else np.not_equal)(flat("item")[owner], flat("other")[partner])
+    owner, partner = owner[counted], partner[counted]
+
+    cell_codes = item_codes[owner] * len(others) + other_codes[partner]
+    if "owners_weight" in shard.column_names:
+        cells, cell_of, n_shared = np.unique(cell_codes, return_inverse=True, return_counts=True)
+        dot = np.bincount(cell_of, flat("owners_weight")[owner] * flat("partners_weight")[partner])
+    else:
+        cells, n_shared = np.unique(cell_codes, return_counts=True)
+        dot = n_shared
+    row, column = np.divmod(cells, len(others))
+    totals = Totals(items[row], others[column], n_shared, dot.astype(float))
+
+    result = pa.table(vars(totals))
+    is_partial = flat("pieces")[first_seen][row] > 1
+    return result.filter(is_partial | wanted(totals)) if wanted else result
+
+
+def _meetings(n_owners: np.ndarray, n_partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the flattened owners and partners, matching each owner with its list's partners."""
+    repeats = np.repeat(n_partners, n_owners)
+    partners_end = np.repeat(np.cumsum(n_partners), n_owners)
+    owner = np.repeat(np.arange(len(repeats)), repeats)
+    return owner, np.arange(len(owner)) + np.repeat(partners_end - np.cumsum(repeats), repeats)

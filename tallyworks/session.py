@@ -18,8 +18,3 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose work is much larger than its input suggests."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

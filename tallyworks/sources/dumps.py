@@ -6,6 +6,7 @@ reported with its origin.
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from datetime import date
 from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
@@ -65,11 +66,11 @@ class DumpFolder:
         )
 
     def _entries(self) -> dict[str, str]:
-        entries = {_dump_name(entry): entry for entry in files.list_names(self.spark, self.path)}
+        entries = {_name_of(entry): entry for entry in files.list_names(self.spark, self.path)}
         return {name: entry for name, entry in entries.items() if fnmatchcase(name, self.pattern)}
 
 
-def _dump_name(entry: str) -> str:
+def _name_of(entry: str) -> str:
     if not entry.startswith(_SPLIT_DUMP_PREFIX):
         return entry
     name = unquote(entry.removeprefix(_SPLIT_DUMP_PREFIX))
@@ -95,11 +96,10 @@ def comments_in(lines: DataFrame, fields: Iterable[str] = tuple(schemas.COMMENT)
     return parse_lines(lines, fields).where(F.col("fault").isNull()).drop("fault", "raw_line")
 
 
+def dump_name(month: date) -> str:
+    return f"comments_{month:%Y-%m}.json"
+
+
 def in_own_file(epoch: Column) -> Column:
     """Whether a line sits in the dump of the month in which it was written."""
     return F.col("file_name") == F.concat(F.lit("comments_"), times.month_label(epoch), F.lit(".json"))
-
-
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read dumps known to be sound, such as our own exports, and fail on any bad line."""
-    return spark.read.schema(schemas.struct_of(schemas.COMMENT)).json(path, mode="FAILFAST")

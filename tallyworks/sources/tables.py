@@ -1,38 +1,19 @@
-"""Parquet tables: the named inputs of a data folder, and result tables."""
-
-from collections.abc import Sequence
+"""Reading and writing tables by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.sources import files
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
+from tallyworks.sources.versioned import VersionedTable
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
-) -> DataFrame:
-    """Store rows as the table at `path` and return the table as read back.
 
-    The rows replace the whole table, or with `keep_other_partitions` only the partitions they fall in.
-    """
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    (
-        balanced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name` that a job wrote to the folder, or else the folder's `name.parquet`."""
+    written = VersionedTable(spark, f"{folder}/{name}")
+    return written.read() if written.version else spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last write of a whole table ran to its end."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+def write_table(rows: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
+    """Make rows the content of a table, optionally split by a date column, and return it as read back."""
+    table = VersionedTable(rows.sparkSession, f"{folder}/{name}", F.col(split_by) if split_by else None)
+    table.replace(rows)
+    return table.read()

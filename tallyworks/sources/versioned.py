@@ -1,74 +1,109 @@
-"""Parquet tables that are updated part by part and never seen half-written."""
+"""Result tables that are replaced whole or part by part, and never seen half-written."""
 
 from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
 
+UNKNOWN_PART = "unknown"
+
 
 class VersionedTable:
-    """A table split into numbered parts, such as months or weeks, with one writer at a time.
+    """A table with one writer at a time, optionally split into parts such as months or days.
 
-    A commit writes the changed parts to a new folder and then publishes a small JSON file naming the
-    folders of every part. Until that file appears, readers see the version before, so a job may be
-    stopped anywhere. Older versions are left in place.
+    Every write goes to a new folder and ends by publishing a small JSON file that names the current
+    folders. Until that file appears, readers see the version before, so a job may be stopped anywhere.
+    Nothing is overwritten or removed.
 
-    `like` supplies the columns, and `part` computes a row's part from them.
+    `part` computes a row's part: a date, or a label made of letters, digits and hyphens.
+    `schema` is needed only to read a table before its first write.
     """
 
-    def __init__(self, path: str, like: DataFrame, part: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+    ) -> None:
         self.path = path
-        self.part = F.coalesce(part.cast("long"), F.lit(-1))
-        self.columns = like.columns
-        self._spark, self._schema = like.sparkSession, like.schema
-        self._version = {"number": 0, "parts": {}, "notes": {}}
-        if files.exists(self._spark, f"{path}/versions"):
-            for newest in files.list_names(self._spark, f"{path}/versions")[-1:]:
-                self._version = files.read_json(self._spark, f"{path}/versions/{newest}")
+        self.part = None if part is None else part_name(part)
+        self._spark, self._schema = spark, schema
+        self._current = {"version": 0, "format": file_format, "parts": {}, "notes": {}}
+        if files.exists(spark, self._log) and (published := files.list_names(spark, self._log)):
+            self._current = files.read_json(spark, f"{self._log}/{published[-1]}")
+            self._schema = StructType.fromJson(self._current["schema"])
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._version["number"]
+        """The number of completed writes."""
+        return self._current["version"]
 
     @property
     def notes(self) -> dict:
-        """What the commits recorded about their input, such as files or batches taken in."""
-        return self._version["notes"]
+        """What the writes recorded about their input, such as files or batches taken in."""
+        return self._current["notes"]
+
+    @property
+    def parts(self) -> set[str]:
+        return set(self._current["parts"])
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that currently hold the given parts, by default all."""
+        chosen = (folders for part, folders in self._current["parts"].items() if parts is None or part in parts)
+        return [f"{self.path}/{folder}" for folders in chosen for folder in folders]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given parts, by default of all. Later writes do not affect the result."""
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        reader = self._spark.read.format(self._current["format"]).schema(self._schema).option("mode", "FAILFAST")
+        return reader.load([files.literal_path(folder) for folder in self.folders(parts)])
+
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
+        """In one step, drop the given parts, by default all, add the rows and record the notes."""
+        version = self.version + 1
+        folder = f"v{version}-{uuid4().hex}"
+        kept = {} if parts is None else {part: self._current["parts"][part] for part in self.parts - set(parts)}
+        for part, written in self._write(rows, folder).items():
+            kept[part] = [*kept.get(part, []), written]
+        successor = {
+            "version": version,
+            "format": self._current["format"],
+            "schema": rows.schema.jsonValue(),
+            "parts": dict(sorted(kept.items())),
+            "notes": {**self.notes, **notes},
+        }
+        files.create_json(self._spark, f"{self._log}/{version:010d}.json", successor)
+        self._current, self._schema = successor, rows.schema
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        self.replace(rows, (), **notes)
 
     @property
-    def parts(self) -> set[int]:
-        return {int(part) for part in self._version["parts"]}
-
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts that rows fall in."""
-        return {row[0] for row in rows.select(self.part).distinct().collect()}
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given parts, by default of all."""
-        paths = [
-            f"{self.path}/data/{folder}/part={part}"
-            for part, folders in self._version["parts"].items()
-            if parts is None or int(part) in parts
-            for folder in folders
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def commit(self, rows: DataFrame, replacing: Collection[int] = (), **notes) -> None:
-        """In one step, drop the parts `replacing`, add the rows and record the notes."""
-        number = self.version + 1
-        folder = f"{number:010d}-{uuid4().hex}"
-        written = f"{self.path}/data/{folder}"
-        placed = rows.select(*self.columns, self.part.alias("part")).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(written)
-
-        parts = {part: folders for part, folders in self._version["parts"].items() if int(part) not in replacing}
-        for name in files.list_names(self._spark, written):
-            part = name.removeprefix("part=")
-            parts[part] = [*parts.get(part, []), folder]
-        version = {"number": number, "parts": parts, "notes": {**self.notes, **notes}}
-        files.create_json(self._spark, f"{self.path}/versions/{number:010d}.json", version)
-        self._version = version
+    def _log(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows to a new folder and return where each of their parts lies."""
+        target, file_format = f"{self.path}/{folder}", self._current["format"]
+        if self.part is None:
+            rows.write.save(target, file_format)
+            return {"all": folder}
+        # Rebalancing gives a small part one file and spreads a large one over many tasks.
+        rows.withColumn("part", self.part).hint("rebalance", "part").write.save(target, file_format, partitionBy="part")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self._spark, target)}
+
+
+def part_name(part: Column) -> Column:
+    return F.coalesce(part.cast("string"), F.lit(UNKNOWN_PART))
+
+
+def parts_in(rows: DataFrame, *parts: Column) -> set[str]:
+    """The names of the parts that the expressions give for any row; the calendar bounds their number."""
+    return {name for (name,) in rows.select(F.explode(F.array(*map(part_name, parts)))).distinct().collect()}

@@ -3,6 +3,9 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from tallyworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folder = ContextVar("own_folder", default=f"tallyworks-{uuid4().hex}")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -20,20 +25,33 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="tallyworks-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
+    stand_in = tempfile.mkdtemp(prefix="tallyworks-")
+    atexit.register(shutil.rmtree, stand_in, ignore_errors=True)
+    context.setCheckpointDir(stand_in)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """An unused path inside this run's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid4().hex}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own and remove it afterwards, with all intermediate tables."""
+    name = f"tallyworks-{uuid4().hex}"
+    outer = _own_folder.set(name)
+    try:
+        yield
+    finally:
+        _own_folder.reset(outer)
+        _remove(spark, f"{shared_folder(spark)}/{name}")
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and gives Spark their true size."""
-    return LoopState().advance(rows)
+    spark = spark or rows.sparkSession
+    return _store(rows, spark, new_folder(spark, "step"))
 
 
 class LoopState:
@@ -45,10 +63,19 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The DataFrame returned by the call before stops being readable."""
         spark = rows.sparkSession
-        folder = new_folder(spark, "step")
-        rows.write.parquet(folder)
+        folder = new_folder(spark, "pass")
+        stored = _store(rows, spark, folder)
         if self._own_folder:
-            system, location = files.locate(spark, self._own_folder)
-            system.delete(location, True)
+            _remove(spark, self._own_folder)
         self._own_folder = folder
-        return spark.read.schema(rows.schema).parquet(folder)
+        return stored
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal_path(folder))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
