@@ -18,12 +18,12 @@ def blank_nonprinting(text: Column) -> Column:
 
 
 def strip_digits(text: Column) -> Column:
-    return F.regexp_replace(text, "[0-9]+", "")
+    return F.regexp_replace(text, "[0-9]", "")
 
 
 def strip_punctuation(text: Column) -> Column:
     """Delete Unicode punctuation. Symbols such as $ and + stay."""
-    return F.regexp_replace(text, r"\p{P}+", "")
+    return F.regexp_replace(text, r"\p{P}", "")
 
 
 def dashes_to_space(text: Column) -> Column:
@@ -46,15 +46,14 @@ def trim_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\v\f\r"))
 
 
-def split_on_whitespace(text: Column, min_length: int = 1) -> Column:
-    """The pieces between ASCII white space that have at least `min_length` code points."""
-    return F.regexp_extract_all(text, F.lit(rf"\S{{{min_length},}}"), 0)
-
-
 def words(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
-    """A text's lower-case words in order, without digits, punctuation and short words."""
-    cleaned = strip_punctuation(F.lower(strip_digits(blank_nonprinting(text))))
-    return split_on_whitespace(cleaned, min_length)
+    """A text's lower-case words in order, without digits, punctuation and short words.
+
+    Words end wherever `blank_nonprinting` would leave a space.
+    """
+    # Naming printable ASCII first spares most characters the look-up of their Unicode category.
+    word = r"[!-~[^\p{Z}\p{Cc}]]" + f"{{{min_length},}}+"
+    return F.regexp_extract_all(strip_punctuation(F.lower(strip_digits(text))), F.lit(word), 0)
 
 
 def words_except(text: Column, stop_words: Collection[str]) -> Column:
@@ -64,7 +63,7 @@ def words_except(text: Column, stop_words: Collection[str]) -> Column:
 
 def tokens(text: Column) -> Column:
     """A text's lower-case tokens in order, split at dashes and keeping apostrophes."""
-    return split_on_whitespace(keep_letters(dashes_to_space(F.lower(text))))
+    return F.regexp_extract_all(keep_letters(dashes_to_space(F.lower(text))), F.lit(r"\S+"), 0)
 
 
 def fingerprint(text: Column) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices import convert, products, spectra
+from tallyworks.matrices import convert, products, svd
 from tallyworks.matrices.requests import review_conversions, review_products
 from tallyworks.matrices.store import (
     DENSE,
@@ -95,7 +95,7 @@ def repair(store: MatrixStore, output: str) -> DataFrame:
 
 def compress(store: MatrixStore, output: str, rank: int = 3) -> DataFrame:
     """Store the left and right factors of each valid dense matrix, and store and return its singular values."""
-    found = spectra.truncated_svd(valid_dense(store), rank)
+    found = svd.truncated_svd(valid_dense(store), rank)
     write_matrices(f"{output}/left", dense=found.left)
     write_matrices(f"{output}/right", dense=found.right)
     return write_table(found.values, output, "singular_values")
@@ -124,6 +124,8 @@ def _distinct_products(accepted: DataFrame) -> DataFrame:
 def _for_each_request(accepted: DataFrame, computed: DataFrame, content: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shapes and the content of the computed products, repeated under the id of every request for them."""
     operands = ["left_id", "right_id"]
-    askers = materialize(lookup_join(accepted, computed.select(*operands, "matrix_id"), operands).select("matrix_id", "request_id"))
-    copies = product_join(content, askers, ["matrix_id"]).withColumn("matrix_id", F.col("request_id"))
-    return accepted.withColumnRenamed("request_id", "matrix_id"), copies
+    askers = lookup_join(accepted, computed.select(*operands, "matrix_id"), operands).select("matrix_id", "request_id")
+    repeats = materialize(askers.where(F.col("request_id") != F.col("matrix_id")))
+    repeated = belonging_to(content, repeats.select("matrix_id").distinct())
+    copies = product_join(repeated, repeats, ["matrix_id"]).withColumn("matrix_id", F.col("request_id"))
+    return accepted.withColumnRenamed("request_id", "matrix_id"), content.unionByName(copies.drop("request_id"))

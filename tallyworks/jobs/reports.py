@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import activity, charts, sketches, words
 from tallyworks.operators.comments import dated, timed
 from tallyworks.sources import schemas
-from tallyworks.sources.dumps import DumpFolder, comments_in, dump_name, in_own_file
+from tallyworks.sources.dumps import DumpFolder, comments_in, dump_name, in_own_file, mentioning
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.versioned import VersionedTable
 
@@ -41,7 +41,7 @@ def word_report(
     cloud_min_count: int = words.CLOUD_MIN_COUNT,
 ) -> DataFrame:
     """Store the chosen days' ranked word frequencies, and apart from them the words for each day's cloud."""
-    counts = words.daily_words(_texts(dumps), stop_words, days)
+    counts = words.daily_words(_texts(dumps, days), stop_words, days)
     frequencies = write_table(words.rank_daily_words(counts, cloud_min_count), output, "words", split_by="comment_date")
     write_table(words.cloud_words(frequencies, cloud_min_count), output, "cloud_words", split_by="comment_date")
     return frequencies
@@ -49,12 +49,12 @@ def word_report(
 
 def body_copies_report(dumps: DumpFolder, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
     """Store how often each exact text was posted on the chosen days."""
-    return write_table(words.count_bodies(dated(_texts(dumps), days), ["comment_date"]), output, "body_copies")
+    return write_table(words.count_bodies(dated(_texts(dumps, days), days), ["comment_date"]), output, "body_copies")
 
 
 def wording_report(dumps: DumpFolder, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
     """Store how often each wording was posted on the chosen days."""
-    return write_table(words.count_wordings(dated(_texts(dumps), days), ["comment_date"]), output, "wordings")
+    return write_table(words.count_wordings(dated(_texts(dumps, days), days), ["comment_date"]), output, "wordings")
 
 
 def vocabulary_report(comments: DataFrame, output: str) -> DataFrame:
@@ -93,5 +93,5 @@ def run_reports(
     return write_table(reduce(DataFrame.unionByName, sizes), output, "summary")
 
 
-def _texts(dumps: DumpFolder) -> DataFrame:
-    return comments_in(dumps.lines(), ["created_utc", "body"])
+def _texts(dumps: DumpFolder, days: Sequence[date]) -> DataFrame:
+    return comments_in(mentioning(dumps.lines(), days), ["created_utc", "body"])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.matrices.store import belonging_to
@@ -48,6 +48,11 @@ class Method:
         return batches.applyInArrow(lambda table: solve(table), self.schema)
 
 
+def noise(index: str, draw: int = 0) -> Column:
+    """A starting value between -1 and 1 that depends only on the index, so a repeated task draws the same."""
+    return F.xxhash64("matrix_id", index, F.lit(draw)) / 2.0**63
+
+
 @dataclass(frozen=True)
 class Indices:
     """The distinct indices of a batch's matrices, sorted by `matrix_id` and `index`.

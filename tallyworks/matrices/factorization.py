@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method
+from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method, noise
 from tallyworks.matrices.store import SparseMatrices
-from tallyworks.matrices.vectors import random_vectors
 from tallyworks.operators.joins import repeated_lookup
 from tallyworks.sources.workspace import LoopState
 
@@ -81,7 +80,7 @@ def _distributed(entries: DataFrame, rank: int, sweeps: int) -> DataFrame:
     sums = F.array(*(F.sum(numbers[i] * numbers[j]) for i, j in _moment_pairs(rank)))
     row, column = ["matrix_id", "row_no"], ["matrix_id", "col_no"]
     row_state, column_state = LoopState(), LoopState()
-    columns = random_vectors(entries, "col_no", rank)
+    columns = entries.select(*column).distinct().withColumn("vector", F.array(*(noise("col_no", n) for n in range(rank))))
     with repeated_lookup(entries, row) as by_row, repeated_lookup(entries, column) as by_column:
         for _ in range(sweeps):
             rows = row_state.advance(by_column(columns).groupBy(*row).agg(solve(sums).alias("vector")))

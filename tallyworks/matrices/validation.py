@@ -21,9 +21,9 @@ from tallyworks.matrices.store import (
 from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.workspace import materialize
 
-# Entry order is checked in blocks of 2^16 positions, then among blocks of 2^40, then over the whole
-# matrix. Whatever the gaps in `pos`, no step compares more than 2^24 neighbours in one task.
-ORDER_BLOCK_BITS = (16, 40)
+# Entry order is checked in blocks of 2^13 positions, then in blocks of 2^38, then over the whole
+# matrix. Whatever the gaps in `pos`, no step compares more than 2^26 neighbours in one task.
+ORDER_BLOCK_BITS = (13, 38)
 
 
 def check_sparse(store: MatrixStore) -> DataFrame:
@@ -134,40 +134,41 @@ def _with_shapes(profile: DataFrame, store: MatrixStore, layout: str, size: str)
 def _sparse_profile(store: MatrixStore) -> DataFrame:
     """Summarise each matrix by joining ever longer runs of consecutive entries."""
     row, col, val = F.col("row_no"), F.col("col_no"), F.col("val")
-    cell = F.when(row.isNotNull() & col.isNotNull(), F.struct(row, col))
     runs = (
-        store.entries.groupBy("pos", *ENTRY)
+        store.entries.groupBy("pos", *CELL, (is_finite(val) & (val != 0)).alias("usable"))
         .agg(F.count("*").alias("n_entries"))
         .withColumns(
             {
+                "has_cell": row.isNotNull() & col.isNotNull(),
                 "from_one": _holds((row >= 1) & (col >= 1)),
-                "usable": is_finite(val) & (val != 0),
-                "max_row": row,
-                "max_col": col,
-                "least_cell": cell,
-                "greatest_cell": cell,
                 "never_falls": F.lit(True),
                 "rises": F.col("n_entries") == 1,
+                **dict.fromkeys(["first_row", "last_row", "max_row"], row),
+                **dict.fromkeys(["first_col", "last_col", "max_col"], col),
             }
         )
     )
     for bits in ORDER_BLOCK_BITS:
-        runs = _join_runs(runs.withColumn("block", F.shiftright("pos", bits)), ["matrix_id", "block"])
+        runs = _join_runs(runs.withColumn("block", F.shiftright("pos", bits)), ["matrix_id", "block", "has_cell"])
     return _with_shapes(_join_runs(runs, ["matrix_id"]), store, SPARSE, "n_entries")
 
 
 def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    before, least = F.col("cell_before"), F.col("least_cell")
+    """Merge the runs of each key. Those of entries with a null index sort last and are not compared."""
+    stored_order = Window.partitionBy(*keys).orderBy(F.desc("has_cell"), "pos")
+    end_before = F.struct(F.col("row_before").alias("first_row"), F.col("col_before").alias("first_col"))
+    start, is_compared = F.struct("first_row", "first_col"), F.col("has_cell") & F.col("row_before").isNotNull()
     return (
-        runs.withColumn("cell_before", F.max("greatest_cell").over(earlier))
+        runs.withColumns({f"{side}_before": F.lag(f"last_{side}").over(stored_order) for side in ("row", "col")})
         .groupBy(*keys)
         .agg(
             F.sum("n_entries").alias("n_entries"),
-            *(F.min(name).alias(name) for name in ("pos", "least_cell", "from_one", "usable")),
-            *(F.max(name).alias(name) for name in ("greatest_cell", "max_row", "max_col")),
-            F.every(F.col("never_falls") & ~_holds(before > least)).alias("never_falls"),
-            F.every(F.col("rises") & ~_holds(before >= least)).alias("rises"),
+            *(F.min(name).alias(name) for name in ("pos", "from_one", "usable")),
+            *(F.max(name).alias(name) for name in ("max_row", "max_col")),
+            *(F.min_by(name, "pos").alias(name) for name in ("first_row", "first_col")),
+            *(F.max_by(name, "pos").alias(name) for name in ("last_row", "last_col")),
+            F.every(F.col("never_falls") & ~(is_compared & (end_before > start))).alias("never_falls"),
+            F.every(F.col("rises") & ~(is_compared & (end_before >= start))).alias("rises"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +19,8 @@ from tallyworks.sources.workspace import materialize
 
 # Evidence is added up in whole millionths, so that the order of adding cannot change a prediction.
 EVIDENCE_SCALE = 1_000_000
+# The topic model learns from this many mini-batches, which together are as large as all texts.
+UPDATES = 16
 TOPIC_SHARES = "comment_date date, topic_no long, leading_words string, share double"
 
 
@@ -85,8 +88,8 @@ def comment_topics(
     terms = [row.word for row in widespread]
     bags = CountVectorizerModel.from_vocabulary(terms, "words", "features").transform(texts).drop("words")
     bags = materialize(bags.repartition(task_count(comments.sparkSession)))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=0).fit(bags)
-    names = [" ".join(terms[i] for i in topic.termIndices) for topic in sorted(model.describeTopics(leading).collect())]
+    model = LDA(k=topics, maxIter=UPDATES, subsamplingRate=1 / UPDATES, learningOffset=1.0, seed=0).fit(bags)
+    names = _topic_names(model.topicsMatrix().toArray(), terms, leading)
     day_total = F.sum("weight").over(Window.partitionBy("comment_date"))
     return (
         model.transform(bags)
@@ -101,3 +104,9 @@ def comment_topics(
             (F.col("weight") / day_total).alias("share"),
         )
     )
+
+
+def _topic_names(weights: np.ndarray, terms: list[str], leading: int) -> list[str]:
+    """Each topic's words by weight times the topic's share of the word, so words common to all topics fall back."""
+    relevance = weights * (weights / weights.sum(axis=1, keepdims=True))
+    return [" ".join(terms[term] for term in np.argsort(-topic)[:leading]) for topic in relevance.T]

@@ -1,5 +1,6 @@
 """The daily and weekly rhythm of comments: forecasting it, and grouping communities by it."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from tallyworks.sources.workspace import materialize
 
 HISTORY_START = date(2015, 1, 1)
 HOURS = range(24)
+MIN_GAIN = 1e-4
 
 
 def forecast_activity(comments: DataFrame, month: date = CUTOFF, since: date = HISTORY_START) -> DataFrame:
@@ -51,24 +53,31 @@ def rhythm_clusters(comments: DataFrame, clusters: int = 4, min_comments: int =
     The search starts from the grouping by busiest part of the day, which Spark ML's k-means cannot be
     told to do. No pass makes the grouping worse, and the outcome does not depend on a seed.
     """
-    by_hour = in_communities(timed(comments)).groupBy("community", times.hour_of(F.col("epoch")).alias("hour_no")).count()
-    shares = (F.expr(f"sum(if(hour_no = {hour}, count, 0)) / sum(count)") for hour in HOURS)
-    profiles = by_hour.groupBy("community").agg(F.sum("count").alias("n"), F.array(*shares).alias("profile"))
+    hour = times.hour_of(F.col("epoch")).alias("hour_no")
+    by_hour = in_communities(timed(comments)).groupBy("community", hour).agg(F.count("*").alias("n"))
+    shares = F.array(*(F.expr(f"sum(if(hour_no = {hour}, n, 0)) / sum(n)") for hour in HOURS))
+    parts = F.array(*(F.expr(f"sum(if(hour_no * {clusters} DIV 24 = {part}, n, 0))") for part in range(clusters)))
+    busiest_part = F.array_position(parts, F.array_max(parts))
+    profiles = by_hour.groupBy("community").agg(F.sum("n").alias("n"), shares.alias("profile"), busiest_part.alias("start"))
     profiles = materialize(profiles.where(F.col("n") >= min_comments))
 
-    # The nearest of these corners is the part of the day with the greatest share.
-    centres = [[float(hour * clusters // len(HOURS) == part) for hour in HOURS] for part in range(clusters)]
-    mean_profile = F.array(*(F.expr(f"round(avg(profile[{hour}]), 12)") for hour in HOURS))
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in HOURS))
+    cluster, explained = F.col("start"), 0.0
     for _ in range(max_passes):
-        moved = [centre for _, centre in sorted(profiles.groupBy(_nearest(centres)).agg(mean_profile).collect())]
-        if moved in ([], centres):
+        groups = sorted(profiles.groupBy(cluster).agg(F.count("*"), mean_profile).collect())
+        # The cost is a constant minus this sum, so the two change by the same amount.
+        explained, before = sum(size * math.sumprod(centre, centre) for _, size, centre in groups), explained
+        if explained <= before * (1 + MIN_GAIN):
             break
-        centres = moved
-    return profiles.select("community", "n", _nearest(centres).alias("cluster_no"))
+        cluster = _nearest([centre for *_, centre in groups])
+    return profiles.select("community", "n", cluster.alias("cluster_no"))
 
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The number, from 1, of the centre closest to `profile`."""
-    squares = (" + ".join(f"pow(profile[{hour}] - {centre[hour]!r}D, 2)" for hour in HOURS) for centre in centres)
-    distances = F.array(*map(F.expr, squares))
-    return F.array_position(distances, F.array_min(distances))
+
+    def distance(centre: Column, index: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square), index.alias("index"))
+
+    return F.array_min(F.transform(F.lit(centres), distance))["index"].cast("long") + 1

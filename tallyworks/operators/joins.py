@@ -23,14 +23,16 @@ ROWS_PER_PIECE = 100_000
 PAIRS_PER_PIECE = 250_000
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", piece: int = ROWS_PER_PIECE
+) -> DataFrame:
     """Join facts to a table with one row per key. `how` is inner, left, semi or anti.
 
     Beside a large table the facts' keys are read twice, so the facts should be cheap to compute.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return Salting.for_lookups(facts, keys).join(facts, table, how)
+    return Salting.for_lookups(facts, keys, piece).join(facts, table, how)
 
 
 def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int = PAIRS_PER_PIECE) -> DataFrame:

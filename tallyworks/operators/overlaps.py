@@ -8,11 +8,11 @@ cut into pieces, whose totals are added afterwards.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from tallyworks.operators.sizing import task_count
 MEMBERS_PER_LIST = 2048
 PRODUCTS_PER_PIECE = 500_000
 PIECES_PER_SHARD = 8
+TOTALS = "item long, other long, n_shared long, dot double"
 
 
 @dataclass(frozen=True)
@@ -69,75 +70,75 @@ def shared_totals(
     returned too, the caller must still filter. With `symmetric`, only `item < other` is computed.
     """
     tasks = task_count(lists.sparkSession)
-    shards = max(tasks, math.ceil(work / (PRODUCTS_PER_PIECE * PIECES_PER_SHARD)))
-    is_weighted = "weight" in lists.schema["owners"].dataType.elementType.names
-    weights = [F.col(f"{side}.weight").alias(f"{side}_weight") for side in ("owners", "partners") if is_weighted]
-    add_up = partial(_add_up, wanted=wanted, symmetric=symmetric)
+    shards = tasks * max(1, math.ceil(work / (PRODUCTS_PER_PIECE * PIECES_PER_SHARD * tasks)))
+    columns = {"item": "owners.item", "pieces": "owners.pieces", "other": "partners.item"}
+    if "weight" in lists.schema["owners"].dataType.elementType.names:
+        columns |= {"weight": "owners.weight", "other_weight": "partners.weight"}
+    salt = F.xxhash64(*lists.drop("owners", "partners").columns)
+    lists = lists.select(salt.alias("salt"), *(F.col(source).alias(name) for name, source in columns.items()))
+    parcel = ", ".join(f"{name} array<{kind}>" for name, kind in lists.drop("salt").dtypes)
     return (
-        _deal_out(lists, shards)
-        .select("shard", "owners.item", "owners.pieces", F.col("partners.item").alias("other"), *weights)
+        lists.mapInArrow(lambda batches: _deal_out(batches, shards), f"shard int, {parcel}")
         .repartitionById(tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: add_up(shard), "item long, other long, n_shared long, dot double")
+        .applyInArrow(lambda parcels: _add_up(parcels, wanted, symmetric), TOTALS)
         .groupBy("item", "other")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
     )
 
 
-def _deal_out(lists: DataFrame, shards: int) -> DataFrame:
-    """Split every list of owners by `shard`."""
-
-    def with_shard(owner: Column) -> Column:
-        piece = F.pmod(F.col("salt"), owner["pieces"])
-        shard = F.pmod(F.hash(owner["item"]) + piece, F.lit(shards))
-        return F.struct(shard.cast("int").alias("shard"), owner.alias("owner"))
-
-    placed, ends = F.col("placed"), F.col("ends")
-
-    def ends_run(place: Column) -> Column:
-        return ~F.get(placed, place)["shard"].eqNullSafe(placed[place - 1]["shard"])
-
-    def run(end: Column, index: Column) -> Column:
-        start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-        return F.slice(placed, start + 1, end - start)
-
-    return (
-        lists.withColumn("salt", F.xxhash64(*lists.drop("owners", "partners").columns))
-        .withColumn("placed", F.sort_array(F.transform("owners", with_shard)))
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(placed)), ends_run))
-        .select(F.explode(F.transform(ends, run)).alias("run"), "partners")
-        .select(F.col("run")[0]["shard"].alias("shard"), F.col("run.owner").alias("owners"), "partners")
-    )
-
-
-def _add_up(shard: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, symmetric: bool) -> pa.Table:
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(shard[name]).to_numpy()
-
-    items, first_seen, item_codes = np.unique(flat("item"), return_index=True, return_inverse=True)
-    others, other_codes = np.unique(flat("other"), return_inverse=True)
-    owner, partner = _meetings(*(pc.list_value_length(shard[side]).to_numpy() for side in ("item", "other")))
-    counted = (np.less if symmetric else np.not_equal)(flat("item")[owner], flat("other")[partner])
-    owner, partner = owner[counted], partner[counted]
-
-    cell_codes = item_codes[owner] * len(others) + other_codes[partner]
-    if "owners_weight" in shard.column_names:
+def _deal_out(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Make a parcel for each shard, with its owners from each list and those lists' partners."""
+    for lists in batches:
+        list_no = pc.list_parent_indices(lists["item"]).to_numpy()
+        home = (pd.util.hash_array(_flat(lists["item"])) % shards).astype(np.int64)
+        shard = (home + lists["salt"].to_numpy()[list_no] % _flat(lists["pieces"])) % shards
+        runs, n_owners = np.unique(shard * len(lists) + list_no, return_counts=True)
+        run_shard, run_list = np.divmod(runs, len(lists))
+        order = np.argsort(shard, kind="stable")
+
+        # Partners are copied for every run, so the parcels leave in instalments of bounded size.
+        copied = np.cumsum(pc.list_value_length(lists["other"]).to_numpy()[run_list]) // PRODUCTS_PER_PIECE
+        cuts = np.flatnonzero(np.diff(copied)) + 1
+        instalments = (np.split(values, cuts) for values in (run_shard, run_list, n_owners))
+        for targets, sources, sizes, owners in zip(*instalments, np.split(order, np.cumsum(n_owners)[cuts - 1])):
+            parcel_shard, n_runs = np.unique(targets, return_counts=True)
+            parcels = {"shard": parcel_shard.astype(np.int32)}
+            for name in lists.column_names[1:]:
+                column = lists[name]
+                dealt = column.take(sources) if name.startswith("other") else _cut(column.flatten().take(owners), sizes)
+                parcels[name] = _cut(dealt, n_runs)
+            yield pa.record_batch(parcels)
+
+
+def _add_up(parcels: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, symmetric: bool) -> pa.Table:
+    items, first_seen, item_codes = np.unique(_flat(parcels["item"]), return_index=True, return_inverse=True)
+    other_codes, others = pd.factorize(_flat(parcels["other"]), sort=True)
+    n_owners, n_partners = (pc.list_value_length(pc.list_flatten(parcels[side])).to_numpy() for side in ("item", "other"))
+
+    # Each owner is repeated once for every partner of its list.
+    repeats = np.repeat(n_partners, n_owners)
+    partner = np.repeat(np.repeat(np.cumsum(n_partners), n_owners) - np.cumsum(repeats), repeats)
+    partner += np.arange(len(partner))
+    cell_codes = np.repeat(item_codes * len(others), repeats) + other_codes[partner]
+    if "weight" in parcels.column_names:
         cells, cell_of, n_shared = np.unique(cell_codes, return_inverse=True, return_counts=True)
-        dot = np.bincount(cell_of, flat("owners_weight")[owner] * flat("partners_weight")[partner])
+        dot = np.bincount(cell_of, np.repeat(_flat(parcels["weight"]), repeats) * _flat(parcels["other_weight"])[partner])
     else:
         cells, n_shared = np.unique(cell_codes, return_counts=True)
-        dot = n_shared
-    row, column = np.divmod(cells, len(others))
-    totals = Totals(items[row], others[column], n_shared, dot.astype(float))
+        dot = n_shared.astype(float)
 
+    row, column = np.divmod(cells, len(others))
+    counted = (np.less if symmetric else np.not_equal)(items[row], others[column])
+    totals = Totals(items[row[counted]], others[column[counted]], n_shared[counted], dot[counted])
+    is_partial = _flat(parcels["pieces"])[first_seen][row[counted]] > 1
     result = pa.table(vars(totals))
-    is_partial = flat("pieces")[first_seen][row] > 1
     return result.filter(is_partial | wanted(totals)) if wanted else result
 
 
-def _meetings(n_owners: np.ndarray, n_partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the flattened owners and partners, matching each owner with its list's partners."""
-    repeats = np.repeat(n_partners, n_owners)
-    partners_end = np.repeat(np.cumsum(n_partners), n_owners)
-    owner = np.repeat(np.arange(len(repeats)), repeats)
-    return owner, np.arange(len(owner)) + np.repeat(partners_end - np.cumsum(repeats), repeats)
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists, recursive=True).to_numpy()
+
+
+def _cut(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)

@@ -1,6 +1,6 @@
 """How alike days and communities are in the words they use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators import overlaps
@@ -9,6 +9,9 @@ from tallyworks.operators.ordering import top_k, with_sort_key
 from tallyworks.operators.words import community_words, daily_words
 from tallyworks.sources.workspace import materialize
 
+PROBES = 100
+ROUNDING = 1e-6
+
 
 def day_vocabulary_similarity(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For every two days with words: how many words they share, and the `cosine` of their word counts."""
@@ -29,27 +32,35 @@ def day_vocabulary_similarity(comments: DataFrame, stop_words: DataFrame) -> Dat
 
 
 def similar_communities(
-    comments: DataFrame, stop_words: DataFrame, size: int = 5, champions: int = 32, shortlist: int = 15
+    comments: DataFrame, stop_words: DataFrame, size: int = 5, champions: int = 32, quality: float = 0.94
 ) -> DataFrame:
     """About the `size` communities whose word counts are closest to each one's, with their true `cosine`.
 
-    The search is approximate. Each word names its `champions`, the communities in which it weighs most.
-    A community scores the champions of its words, and the `shortlist` best are then compared in full.
-    The work grows with the number of word counts, not with the square of the number of communities.
+    Each word names its `champions`: the communities that use it most often, and those in which it weighs
+    most. A community scores the champions of its words and is compared in full with the best of them, so
+    the work grows with the word counts and not with the square of the number of communities.
+
+    A few communities are also compared with all others. Until their cosines reach `quality` times the best
+    possible, the search is widened, in the end to an exact one.
     """
     counts = materialize(community_words(comments, stop_words))
     communities = with_sort_key(_vector_sizes(counts, "community"), ["community"], "item")
-    weights = materialize(
-        lookup_join(counts, communities, ["community"]).select(
-            "item", "word", "n_words", (F.col("n") / F.col("length")).alias("weight")
-        )
-    )
-    pairs = materialize(_likely_neighbours(weights, max(champions, size + 1), max(shortlist, size)))
-    names = communities.select("item", "community", "n_words")
-    pairs = lookup_join(pairs, names, ["item"])
-    pairs = materialize(lookup_join(pairs, names.toDF("other", "other_community", "other_words"), ["other"]))
-    scored = pairs.join(_cosines(pairs, weights), ["item", "other"])
-    best = top_k(scored, ["community"], [F.desc("cosine"), "other_community"], size)
+    shared_words = counts.groupBy("word").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
+    uses = lookup_join(lookup_join(counts, communities, ["community"]), materialize(shared_words), ["word"])
+    uses = materialize(uses.withColumn("weight", F.col("n") / F.col("length")).drop("community", "length"))
+
+    is_probe = F.col("item").isin([row.item for row in communities.orderBy(F.xxhash64("community")).take(PROBES)])
+    attainable = _best_possible(uses, is_probe, size)
+    champions, shortlist = max(champions, size + 1), 4 * size
+    while True:
+        scored = _cosines(_likely_neighbours(uses, champions, shortlist), communities, uses)
+        best = materialize(top_k(scored, ["item"], [F.desc("cosine"), "other"], size))
+        if _total_cosine(best.where(is_probe)) >= quality * attainable - ROUNDING:
+            break
+        champions, shortlist = 4 * champions, 4 * shortlist
+
+    names = communities.select("item", "community")
+    best = lookup_join(best, names.toDF("other", "other_community"), ["other"]).join(names, "item")
     return best.select("community", "other_community", "pos", "cosine")
 
 
@@ -57,30 +68,42 @@ def _vector_sizes(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.count("*").alias("n_words"), F.sqrt(F.sum(F.col("n") ** 2)).alias("length"))
 
 
-def _likely_neighbours(weights: DataFrame, champions: int, shortlist: int) -> DataFrame:
-    community = overlaps.member(F.col("item"), F.col("n_words") * champions, F.col("weight"))
-    shared_words = weights.groupBy("word").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
-    uses = lookup_join(weights, materialize(shared_words), ["word"])
+def _likely_neighbours(uses: DataFrame, champions: int, shortlist: int) -> DataFrame:
+    community = overlaps.member(F.col("item"), F.col("n_words") * 2 * champions, F.col("weight"))
     users = overlaps.member_lists(uses, "word", community, F.col("breadth"))
-    leading = top_k(uses, ["word"], [F.desc("weight"), "item"], champions)
-    lists = overlaps.meet(users, overlaps.member_lists(leading, "word", community, F.lit(champions)), "word")
-    totals = overlaps.shared_totals(lists, weights.count() * champions, lambda found: found.best(found.dot, shortlist))
-    return top_k(totals, ["item"], [F.desc("dot"), "other"], shortlist).select("item", "other")
+    is_crowded = F.col("breadth") > champions
+    by_weight, by_count = (
+        top_k(uses.where(is_crowded), ["word"], [F.desc(measure), "item"], champions) for measure in ("weight", "n")
+    )
+    leading = by_weight.union(by_count).drop("pos").distinct().union(uses.where(~is_crowded))
+    n_leading = F.least("breadth", F.lit(2 * champions))
+    lists = overlaps.meet(users, overlaps.member_lists(leading, "word", community, n_leading), "word")
+    work = uses.agg(F.sum(n_leading)).first()[0] or 0
+    totals = overlaps.shared_totals(lists, work, lambda found: found.best(found.dot, shortlist))
+    return materialize(top_k(totals, ["item"], [F.desc("dot"), "other"], shortlist).select("item", "other"))
 
 
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+def _cosines(pairs: DataFrame, communities: DataFrame, uses: DataFrame) -> DataFrame:
     """Each pair's cosine, found by looking up the words of its smaller vocabulary in the larger."""
-    item, other, is_smaller = F.col("item"), F.col("other"), F.col("n_words") <= F.col("other_words")
-    sides = pairs.select(
-        item,
-        other,
-        F.when(is_smaller, item).otherwise(other).alias("smaller"),
-        F.when(is_smaller, other).otherwise(item).alias("larger"),
-    )
-    vectors = weights.select("item", "word", "weight")
-    return (
-        product_join(vectors.toDF("smaller", "word", "in_smaller"), sides, ["smaller"])
-        .join(vectors.toDF("larger", "word", "in_larger"), ["larger", "word"])
-        .groupBy("item", "other")
-        .agg(F.least(F.sum(F.col("in_smaller") * F.col("in_larger")), F.lit(1.0)).alias("cosine"))
-    )
+    sizes, vectors = communities.select("item", "n_words"), uses.select("item", "word", "weight")
+    sized = lookup_join(pairs, sizes.toDF("other", "other_words"), ["other"]).join(sizes, "item")
+    by_size = F.when(F.col("n_words") <= F.col("other_words"), F.array("item", "other")).otherwise(F.array("other", "item"))
+    sides = materialize(sized.select("item", "other", by_size[0].alias("smaller"), by_size[1].alias("larger")))
+    looked_up = product_join(vectors.toDF("smaller", "word", "weight"), sides, ["smaller"])
+    return _dot_products(looked_up.join(vectors.toDF("larger", "word", "other_weight"), ["larger", "word"]))
+
+
+def _best_possible(uses: DataFrame, is_probe: Column, size: int) -> float:
+    vectors = uses.select("item", "word", "weight")
+    meeting = product_join(vectors.toDF("other", "word", "other_weight"), vectors.where(is_probe), ["word"])
+    scored = _dot_products(meeting.where(F.col("item") != F.col("other")))
+    return _total_cosine(top_k(scored, ["item"], [F.desc("cosine")], size))
+
+
+def _dot_products(shared_words: DataFrame) -> DataFrame:
+    cosine = F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0))
+    return shared_words.groupBy("item", "other").agg(cosine.alias("cosine"))
+
+
+def _total_cosine(pairs: DataFrame) -> float:
+    return pairs.agg(F.sum("cosine")).first()[0] or 0.0

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUMBERS_PER_PIECE = 4096
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -22,6 +23,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def across_cores(table: DataFrame) -> DataFrame:
+    """Before costly work on each row, spread a table that is too small for Spark to read on all cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if estimated_bytes(table) < cores * SMALLEST_SPLIT_BYTES else table
+
+
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row for the numbers 1 to `last`, which must be positive; long runs go to many tasks."""
     starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(NUMBERS_PER_PIECE))))

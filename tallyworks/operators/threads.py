@@ -1,10 +1,20 @@
-"""The place of each comment in its discussion."""
+"""The place of each comment in its discussion, found by pointer jumping.
 
+Each comment knows its highest ancestor so far, `root_id`, its `depth` below it, and the `parent` which that
+ancestor names. Taking over the parent's knowledge doubles the reach, so depth d takes log2(d) steps.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.comments import newest_fetch
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.sources.workspace import materialize
 
 COMMENT_PREFIX = "t1_"
@@ -14,50 +24,56 @@ THREAD_PREFIX = "t3_"
 def thread_depth(comments: DataFrame) -> DataFrame:
     """Each comment's top comment and its distance from it, both null on or below a loop of replies.
 
-    A comment is orphaned unless its top comment answers a thread. Each pass moves every unfinished
-    comment on to its ancestor's ancestor, so a chain of depth d takes log2(d) passes, and finished
-    comments are not written again.
+    A comment is orphaned unless its top comment answers a thread. Finished comments are not written again.
     """
-    links = materialize(_parent_links(comments))
-    is_finished = F.col("is_orphaned").isNotNull()
-    finished, climbing = links.where(is_finished), links.where(~is_finished)
+    links, is_climbing = materialize(_climb_within_threads(comments)), F.col("parent").isNotNull()
+    finished, climbing = links.where(~is_climbing), materialize(links.where(is_climbing))
     remaining, before = climbing.count(), None
     # While any chain still has an end, each pass finishes some comment; what is left never ends.
     while remaining not in (0, before):
         links = materialize(_jump(climbing, finished.unionByName(climbing)))
-        finished, climbing = finished.unionByName(links.where(is_finished)), links.where(~is_finished)
+        finished, climbing = finished.unionByName(links.where(~is_climbing)), links.where(is_climbing)
         remaining, before = climbing.count(), remaining
     endless = climbing.select("id", F.lit(True).alias("is_orphaned"))
-    return finished.withColumnRenamed("ancestor", "root_id").unionByName(endless, allowMissingColumns=True)
-
-
-def _parent_links(comments: DataFrame) -> DataFrame:
-    """Each comment's `ancestor` and the `depth` below it; `is_orphaned` is null until that is the top."""
-    parent = F.coalesce("parent_id", F.lit(""))
-    named = F.when(parent.startswith(COMMENT_PREFIX), F.substr(parent, F.lit(len(COMMENT_PREFIX) + 1)))
-    replies = materialize(
-        newest_fetch(comments).select(
-            "id",
-            # A comment that names no parent looks itself up, so that nulls do not pile up in one task.
-            F.coalesce(named, "id").alias("ancestor"),
-            named.isNotNull().alias("is_reply"),
-            parent.startswith(THREAD_PREFIX).alias("answers_thread"),
-        )
-    )
-    present = replies.select(F.col("id").alias("ancestor"), F.lit(True).alias("is_present"))
-    has_parent = F.col("is_reply") & F.col("is_present").isNotNull()
-    return lookup_join(replies, present, ["ancestor"], "left").select(
+    return finished.drop("parent").unionByName(endless, allowMissingColumns=True)
+
+
+def _climb_within_threads(comments: DataFrame) -> DataFrame:
+    """Sorted by thread, most parents lie in the same batch as their replies, where no join is needed.
+
+    `link_id` only brings rows together. A wrong one, or a thread of any size, changes no result.
+    """
+    named = F.coalesce("parent_id", F.lit(""))
+    order = ["link_id", "id"]
+    links = newest_fetch(comments).repartitionByRange(*order).sortWithinPartitions(*order)
+    links = links.select(
         "id",
-        F.when(has_parent, F.col("ancestor")).otherwise(F.col("id")).alias("ancestor"),
-        has_parent.cast("long").alias("depth"),
-        F.when(~has_parent, ~F.col("answers_thread")).alias("is_orphaned"),
+        F.col("id").alias("root_id"),
+        F.lit(0).cast("long").alias("depth"),
+        (~named.startswith(THREAD_PREFIX)).alias("is_orphaned"),
+        F.when(named.startswith(COMMENT_PREFIX), F.substr(named, F.lit(len(COMMENT_PREFIX) + 1))).alias("parent"),
     )
+    return links.mapInArrow(_jump_within_batches, links.schema)
+
+
+def _jump_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in batches:
+        parent = pc.index_in(links["parent"], links["id"]).fill_null(-1).to_numpy()
+        top, depth = np.where(parent < 0, np.arange(len(links)), parent), (parent >= 0).astype(np.int64)
+        for _ in range(len(links).bit_length()):
+            top, depth = top[top], depth + depth[top]
+        reached = links.take(top)
+        yield pa.record_batch([links["id"], reached["id"], depth, reached["is_orphaned"], reached["parent"]], schema=links.schema)
 
 
 def _jump(climbing: DataFrame, links: DataFrame) -> DataFrame:
-    onward = links.select(
-        F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("steps"), "is_orphaned"
-    )
-    return lookup_join(climbing.drop("is_orphaned"), onward, ["ancestor"]).select(
-        "id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("steps")).alias("depth"), "is_orphaned"
+    parents = links.select(F.col("id").alias("parent"), F.struct(*links.columns[1:]).alias("above"))
+    if fits_broadcast(climbing):
+        parents = parents.join(F.broadcast(climbing.select("parent")), "parent", "semi")
+    return lookup_join(climbing, parents, ["parent"], "left").select(
+        "id",
+        F.coalesce("above.root_id", "root_id").alias("root_id"),
+        (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),
+        F.coalesce("above.is_orphaned", "is_orphaned").alias("is_orphaned"),
+        "above.parent",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import matrices as jobs
-from tallyworks.matrices import convert, factorization, graphs, norms, products, spectra
+from tallyworks.matrices import convert, factorization, graphs, norms, products, spectral_norm
 from tallyworks.matrices.requests import asked_in_full
 from tallyworks.matrices.store import DENSE, ENTRY, SHAPE, SPARSE, MatrixStore, in_row_major_order
 from tallyworks.matrices.validation import check_dense, check_sparse, valid_dense, valid_sparse
@@ -103,7 +103,7 @@ def matrix_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_spectral_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each sparse matrix's largest singular value."""
-    return spectra.spectral_norms(valid_sparse(MatrixStore(spark, data_dir)))
+    return spectral_norm.spectral_norms(valid_sparse(MatrixStore(spark, data_dir)))
 
 
 def dense_truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:

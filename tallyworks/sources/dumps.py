@@ -8,6 +8,8 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +98,15 @@ def comments_in(lines: DataFrame, fields: Iterable[str] = tuple(schemas.COMMENT)
     return parse_lines(lines, fields).where(F.col("fault").isNull()).drop("fault", "raw_line")
 
 
+def mentioning(lines: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Drop, without parsing them, most lines that cannot be from the days.
+
+    A line stays if it holds the leading digits of one of their epochs, or any digit written as an escape.
+    """
+    leading = sorted({str(second)[:-5] for day in days for second in times.day_span(day)})
+    return lines.where(reduce(or_, map(F.col("raw_line").contains, [*leading, r"\u003"])))
+
+
 def dump_name(month: date) -> str:
     return f"comments_{month:%Y-%m}.json"
 

@@ -1,5 +1,6 @@
 """Result tables that are replaced whole or part by part, and never seen half-written."""
 
+import re
 from collections.abc import Collection
 from uuid import uuid4
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyworks.sources import files
 
 UNKNOWN_PART = "unknown"
+MAX_FOLDERS_PER_PART = 32
 
 
 class VersionedTable:
@@ -83,7 +85,15 @@ class VersionedTable:
         self._current, self._schema = successor, rows.schema
 
     def append(self, rows: DataFrame, **notes) -> None:
-        self.replace(rows, (), **notes)
+        """Add rows. A part that has become scattered over many folders is gathered into one on the way."""
+        scattered = [part for part, folders in self._current["parts"].items() if len(folders) >= MAX_FOLDERS_PER_PART]
+        self.replace(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **notes)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier writes that the current version does not use, for a retention job to remove."""
+        used = {folder.split("/")[0] for folders in self._current["parts"].values() for folder in folders}
+        written = (re.fullmatch(r"v(\d+)-[0-9a-f]{32}", name) for name in files.list_names(self._spark, self.path))
+        return [f"{self.path}/{name[0]}" for name in written if name and int(name[1]) <= self.version and name[0] not in used]
 
     @property
     def _log(self) -> str:

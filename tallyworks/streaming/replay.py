@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.operators.sizing import estimated_bytes
 
-BYTES_PER_FILE = 8 * 2**20
+MAX_FILE_MEGABYTES = 128
 
 
 def arriving(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -18,6 +18,7 @@ def arriving(spark: SparkSession, folder: str, schema: StructType | str, files_p
 
 def replay(table: DataFrame, arrival: str, folder: str, batches: int = 3) -> DataFrame:
     """Copy a stored table to a new folder and stream it in about `batches` batches, as in a backfill."""
-    files_per_batch = math.ceil((estimated_bytes(table) + 1) / (batches * BYTES_PER_FILE))
+    megabytes, cores = estimated_bytes(table) / batches / 2**20, table.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = math.ceil(max(1, min(megabytes, cores), megabytes / MAX_FILE_MEGABYTES))
     table.repartitionByRange(batches * files_per_batch, arrival, F.hash(*table.columns)).write.parquet(folder)
     return arriving(table.sparkSession, folder, table.schema, files_per_batch)
