@@ -14,6 +14,8 @@ from tallyworks.sources.dumps import parse_lines
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.versioned import VersionedTable
 
+QUARANTINE = "line_id long, file_name string, raw_line string, reason string"
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -37,33 +39,33 @@ def screen_fetches(lines: DataFrame) -> Screened:
 
 
 def ingest(lines: DataFrame, output: str) -> Screened:
-    """Load dump lines into the table `comments`, split by the month they were written in."""
+    """Load dump lines into the table `comment_log`, split by the month they were written in."""
     epoch = times.parse_epoch(F.col("created_utc"))
     screened = screen(lines, "created_utc", epoch.isNotNull(), "bad_time")
     comments = screened.comments.withColumns({"created_at": F.timestamp_seconds(epoch), "period": times.month_of(epoch)})
     return Screened(
-        write_table(comments, output, "comments", split_by="period"),
+        write_table(comments, output, "comment_log", split_by="period"),
         write_table(screened.quarantine, output, "quarantine"),
     )
 
 
 class CommentArchive:
-    """The newest fetch of every comment, stored by month, into which further deliveries are merged."""
+    """The table `comment_log` with the newest fetch of every comment, into which deliveries are merged."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         month = times.month_of(times.parse_epoch(F.col("created_utc")))
-        self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/comments", month, schemas.struct_of(schemas.COMMENT))
+        self.table = VersionedTable(spark, f"{folder}/comment_log", month, schemas.struct_of(schemas.COMMENT))
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schema=QUARANTINE)
 
     def start_from(self, fetches: DataFrame) -> None:
         """Fill the archive from a log of fetches, unless it has been started already."""
         if not self.table.version:
             self.table.replace(newest_fetch(schemas.conform(fetches, schemas.COMMENT, "comments")))
 
-    def merge(self, lines: DataFrame, delivery: str = "latest") -> DataFrame:
+    def merge(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery and return the `outcome` of each id it changed. A stale fetch never wins."""
         screened = screen_fetches(lines)
-        write_table(screened.quarantine, f"{self.folder}/quarantine", delivery)
+        self.quarantine.append(screened.quarantine.subtract(self.quarantine.read()))
         offered = newest(screened.comments, ["id"], ["retrieved_on", "line_id"]).select(*schemas.COMMENT)
         return merge_newest(self.table, offered, ["id"], ["retrieved_on"], keys_move=True)
 

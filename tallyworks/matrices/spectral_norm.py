@@ -67,6 +67,7 @@ def _distributed(shapes: DataFrame, entries: DataFrame) -> DataFrame:
             shrink = F.try_divide(improved, F.sqrt(F.sum(gx * gx)))
             found = materialize(vector.groupBy("matrix_id").agg(improved.alias("estimate"), shrink.alias("shrink")))
             stepped = 4 * gx / (BOUND_SHARE * estimate) - 2 * x - F.col("before")
-            vector = lookup_join(vector.drop("estimate"), found, ["matrix_id"])
-            vector = vector.withColumns({"x": F.col("shrink") * stepped, "before": F.col("shrink") * x}).drop("shrink")
+            vector = lookup_join(vector.drop("estimate"), found, ["matrix_id"]).select(
+                *column, estimate, (F.col("shrink") * stepped).alias("x"), (F.col("shrink") * x).alias("before")
+            )
     return found.select("matrix_id", F.sqrt(estimate).alias("norm"))

@@ -125,11 +125,12 @@ def daily_summary(lookups: DataFrame, responses: DataFrame) -> DataFrame:
 def rain_spells(responses: DataFrame, likely: float = 0.5) -> DataFrame:
     """The unbroken runs of hours with likely rain in each place's current forecast."""
     hours = current_forecasts(responses, ["precipProbability"]).select(*PLACE, F.inline("records"))
-    # Along hours that follow each other, the time and the row number rise in step.
-    spell = F.col("time") - times.HOUR * F.row_number().over(Window.partitionBy(*PLACE).orderBy("time")).cast("long")
+    timeline = Window.partitionBy(*PLACE).orderBy("time")
+    continues = F.lag("time").over(timeline).eqNullSafe(F.col("time") - times.HOUR)
     return (
         hours.where(F.col("precipProbability") >= likely)
-        .withColumn("spell", spell)
+        .withColumn("opens_spell", ~continues)
+        .withColumn("spell", F.count_if("opens_spell").over(timeline))
         .groupBy(*PLACE, "spell")
         .agg(
             F.timestamp_seconds(F.min("time")).alias("starts_at"),

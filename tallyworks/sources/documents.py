@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.sources import files
 from tallyworks.sources.schemas import BOOLEAN, STRING, struct_of
 
 _STANDARD_JSON = {
@@ -13,10 +14,14 @@ _STANDARD_JSON = {
 }
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Files that each hold one document, on any number of lines, as `file_name` and `payload`."""
-    whole_files = spark.read.text(path, wholetext=True)
-    return whole_files.select("_metadata.file_name", F.col("value").alias("payload"))
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each hold one document, on any number of lines, with an `id`, `name` and time for each."""
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("id"),
+        files.source_file_name().alias("name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )
 
 
 def parse_objects(rows: DataFrame, text: Column, schema: T.StructType | T.MapType, into: str) -> DataFrame:

@@ -58,7 +58,7 @@ class DumpFolder:
             reader = reader.schema("value string, file_name string")
             file_name = F.coalesce("file_name", F.lit(""))
         else:
-            file_name = F.col("_metadata.file_name")
+            file_name = files.source_file_name()
         line_id, raw_line = F.monotonically_increasing_id(), F.col("value")
         if self.numbered:
             pieces = F.split("value", "\t", 2)

@@ -4,7 +4,8 @@ import json
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -30,6 +31,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row was read from, without the escapes that Spark reports it with."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def read_json(spark: SparkSession, path: str):
     system, location = locate(spark, path)
     stream = system.open(location)

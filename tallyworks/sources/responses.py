@@ -2,16 +2,29 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.sources.documents import parse_objects
+from tallyworks.sources.documents import parse_objects, read_documents
 from tallyworks.sources.schemas import DOUBLE, FORECAST_RECORD, STRING, pick, struct_of
 
 LOOKUP_DOCUMENT = struct_of({"coord": struct_of({"lat": DOUBLE, "lon": DOUBLE})})
 
 
+def saved_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of lookups from files named CITY.json, each dated by when it was written."""
+    city = F.regexp_replace("name", r"\.json$", "").alias("city")
+    return read_documents(spark, folder).select(F.col("id").alias("lookup_id"), city, "fetched_at", "payload")
+
+
+def saved_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of forecast responses from files, each at the coordinates that it names."""
+    place = F.from_json("payload", struct_of({"latitude": DOUBLE, "longitude": DOUBLE}))
+    documents = read_documents(spark, folder).withColumn("place", place)
+    return documents.select(F.col("id").alias("response_id"), "place.*", "fetched_at", "payload")
+
+
 def parse_lookups(lookups: DataFrame) -> DataFrame:
     """Add `latitude`, `longitude` and `status`: malformed, no_coordinates, out_of_range or ok."""
     latitude, longitude = F.col("document.coord.lat"), F.col("document.coord.lon")

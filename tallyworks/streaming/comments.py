@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions import text, times
-from tallyworks.jobs.ingest import screen_fetches
+from tallyworks.jobs.ingest import QUARANTINE, screen_fetches
 from tallyworks.jobs.ranking import StoredRanking
 from tallyworks.operators import bursts, charts, words
 from tallyworks.operators.comments import dated, is_gilded, timed
@@ -23,7 +23,7 @@ class LiveComments(LiveJob):
         super().__init__(spark, folder, part_days)
         fields = {"line_id": schemas.LONG, **schemas.COMMENT, "created_at": T.TimestampType()}
         self.result = self.table("comments", F.unix_seconds("created_at"), schemas.struct_of(fields))
-        self.quarantine = self.table("quarantine", None, "line_id long, file_name string, raw_line string, reason string")
+        self.quarantine = self.table("quarantine", None, QUARANTINE)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.select("line_id", "file_name", "raw_line")
