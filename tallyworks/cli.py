@@ -19,6 +19,21 @@ from tallyworks.sources.responses import saved_forecasts, saved_lookups
 from tallyworks.sources.stop_words import default_stop_words
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.workspace import scratch_scope
+from tallyworks.streaming.comments import LiveBursts, LiveComments, LiveDailyWords, LiveHourlyActivity, LiveMonthlyChart
+from tallyworks.streaming.forecasts import LiveMatches, LiveOutlooks
+from tallyworks.streaming.replay import arriving
+from tallyworks.streaming.sessions import LiveSessions
+
+LIVE_JOBS = {
+    "comments": LiveComments,
+    "hourly-activity": LiveHourlyActivity,
+    "monthly-chart": LiveMonthlyChart,
+    "daily-words": LiveDailyWords,
+    "bursts": LiveBursts,
+    "sessions": LiveSessions,
+    "outlooks": LiveOutlooks,
+    "matches": LiveMatches,
+}
 
 # A command's options are its parameters after the session; those without a default are required.
 OPTIONS = {
@@ -35,6 +50,9 @@ OPTIONS = {
     "responses": {"help": "folder with saved forecast responses"},
     "city": {"help": "the city exactly as it was looked up; by default all"},
     "metrics": {"choices": METRICS, "nargs": "*", "help": "the measures besides temperature"},
+    "job": {"choices": LIVE_JOBS},
+    "inboxes": {"nargs": "+", "help": "the folder to follow; for matches, those of lookups and responses"},
+    "every": {"help": "an interval such as '1 minute'; by default, take in what has arrived and stop"},
 }
 
 
@@ -86,8 +104,7 @@ def words(
     min_count: int = CLOUD_MIN_COUNT,
 ) -> DataFrame:
     """Rank the words of chosen days."""
-    left_out = spark.read.parquet(stop_words) if stop_words else default_stop_words(spark)
-    ranked = reports.word_report(DumpFolder(spark, dumps), left_out, output, days, min_count)
+    ranked = reports.word_report(DumpFolder(spark, dumps), _stop_words(spark, stop_words), output, days, min_count)
     return ranked.orderBy("pos", "comment_date")
 
 
@@ -139,6 +156,26 @@ def merge_forecasts(spark: SparkSession, data: str, output: str) -> DataFrame:
     return forecasts.ForecastArchive(spark, output).merge(inputs.responses(spark, data)).groupBy("outcome").count()
 
 
+def follow(
+    spark: SparkSession,
+    job: str,
+    inboxes: Sequence[str],
+    output: str,
+    every: str | None = None,
+    stop_words: str | None = None,
+) -> DataFrame:
+    """Keep a live table up to date from folders in which Parquet files arrive."""
+    streams = [arriving(spark, inbox, spark.read.parquet(inbox).schema) for inbox in inboxes]
+    settings = {"stop_words": _stop_words(spark, stop_words)} if job == "daily-words" else {}
+    live = LIVE_JOBS[job](spark, output, **settings)
+    live.start(*streams, every=every).awaitTermination()
+    return live.result.read()
+
+
+def _stop_words(spark: SparkSession, path: str | None) -> DataFrame:
+    return spark.read.parquet(path) if path else default_stop_words(spark)
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
     "load-dumps": load_dumps,
@@ -156,6 +193,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-responses": load_responses,
     "forecast": forecast,
     "merge-forecasts": merge_forecasts,
+    "follow": follow,
 }
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS = 1_000_000
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 

@@ -51,7 +51,8 @@ class ForecastArchive:
             "latitude double, longitude double, forecast_time timestamp, "
             "response_id long, fetched_at timestamp, temperature_c long, precip_pct double"
         )
-        self.table = VersionedTable(spark, f"{folder}/forecasts", times.date_of(F.unix_seconds("forecast_time")), schema)
+        day = times.date_of(F.unix_seconds("forecast_time"))
+        self.table = VersionedTable(spark, f"{folder}/forecasts", day, schema)
 
     def merge(self, responses: DataFrame) -> DataFrame:
         """Merge a delivery, touching only the days it covers; return the `outcome` of each changed hour."""

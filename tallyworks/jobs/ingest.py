@@ -42,7 +42,8 @@ def ingest(lines: DataFrame, output: str) -> Screened:
     """Load dump lines into the table `comment_log`, split by the month they were written in."""
     epoch = times.parse_epoch(F.col("created_utc"))
     screened = screen(lines, "created_utc", epoch.isNotNull(), "bad_time")
-    comments = screened.comments.withColumns({"created_at": F.timestamp_seconds(epoch), "period": times.month_of(epoch)})
+    typed = {"created_at": F.timestamp_seconds(epoch), "period": times.month_of(epoch)}
+    comments = screened.comments.withColumns(typed)
     return Screened(
         write_table(comments, output, "comment_log", split_by="period"),
         write_table(screened.quarantine, output, "quarantine"),

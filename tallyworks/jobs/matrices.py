@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.matrices import convert, products, svd
+from tallyworks.matrices.repair import repair_sparse
 from tallyworks.matrices.requests import review_conversions, review_products
 from tallyworks.matrices.store import (
     DENSE,
@@ -18,7 +19,7 @@ from tallyworks.matrices.store import (
     in_row_major_order,
     write_matrices,
 )
-from tallyworks.matrices.validation import repair_sparse, valid_dense, valid_sparse
+from tallyworks.matrices.validation import valid_dense, valid_sparse
 from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.operators.ordering import number_rows
 from tallyworks.operators.words import community_words
@@ -67,7 +68,8 @@ def summarize_products(served: Served) -> DataFrame:
         .agg(F.count_if(F.col("val") != 0).alias("n_nonzero"), F.sum(F.abs("val")).alias("abs_sum"))
     )
     sizes = (F.when(F.col("status") == "ok", F.zeroifnull(name)).alias(name) for name in ("n_nonzero", "abs_sum"))
-    return served.outcomes.join(totals, "request_id", "left").select("request_id", "status", "layout", "nrow", "ncol", *sizes)
+    described = served.outcomes.join(totals, "request_id", "left")
+    return described.select("request_id", "status", "layout", "nrow", "ncol", *sizes)
 
 
 def densify(store: MatrixStore, requests: DataFrame, output: str) -> Served:
@@ -104,10 +106,11 @@ def compress(store: MatrixStore, output: str, rank: int = 3) -> DataFrame:
 def build_term_matrix(comments: DataFrame, stop_words: DataFrame, output: str, matrix_id: int = 1) -> DataFrame:
     """Store the community-by-word counts as a sparse matrix with its labels; return the labelled entries."""
     counts = materialize(community_words(comments, stop_words))
-    cells = counts.select(F.lit(matrix_id).cast("long").alias("matrix_id"), "community", "word", F.col("n").cast("double").alias("val"))
+    cells = counts.withColumns({"matrix_id": F.lit(matrix_id).cast("long"), "val": F.col("n").cast("double")}).drop("n")
     sizes = []
     for label, side in (("community", "row"), ("word", "col")):
-        labels = write_table(number_rows(counts.select(label).distinct(), [], [label], f"{side}_no"), output, f"{side}_labels")
+        numbered = number_rows(counts.select(label).distinct(), [], [label], f"{side}_no")
+        labels = write_table(numbered, output, f"{side}_labels")
         cells = lookup_join(cells, labels, [label])
         sizes.append(F.lit(labels.count()).cast("long"))
     shape = comments.sparkSession.range(matrix_id, matrix_id + 1).select("id", *sizes).toDF(*SHAPE)

@@ -10,7 +10,8 @@ from tallyworks.operators.sizing import count_up
 
 def to_sparse(dense: DenseMatrices) -> SparseMatrices:
     cells = dense.rows.select("matrix_id", "row_no", F.posexplode("vals").alias("col_no", "val"))
-    return SparseMatrices(dense.shapes, cells.where(F.col("val") != 0).withColumn("col_no", F.col("col_no").cast("long") + 1))
+    entries = cells.where(F.col("val") != 0).withColumn("col_no", F.col("col_no").cast("long") + 1)
+    return SparseMatrices(dense.shapes, entries)
 
 
 def to_dense(sparse: SparseMatrices) -> DenseMatrices:
@@ -45,8 +46,8 @@ def from_strips(shapes: DataFrame, strips: DataFrame) -> DenseMatrices:
 
 def every_cell(shapes: DataFrame) -> DataFrame:
     """The row and column numbers of all cells of each shape."""
-    numbered = count_up(shapes.select(*SHAPE), F.col("nrow") * F.col("ncol"), "cell_no")
-    return numbered.selectExpr("matrix_id", "(cell_no - 1) DIV ncol + 1 AS row_no", "(cell_no - 1) % ncol + 1 AS col_no")
+    numbered = count_up(shapes.select(*SHAPE), F.col("nrow") * F.col("ncol"), "cell")
+    return numbered.selectExpr("matrix_id", "(cell - 1) DIV ncol + 1 AS row_no", "(cell - 1) % ncol + 1 AS col_no")
 
 
 def on_grid(sparse: SparseMatrices) -> DataFrame:

@@ -80,7 +80,8 @@ def _distributed(entries: DataFrame, rank: int, sweeps: int) -> DataFrame:
     sums = F.array(*(F.sum(numbers[i] * numbers[j]) for i, j in _moment_pairs(rank)))
     row, column = ["matrix_id", "row_no"], ["matrix_id", "col_no"]
     row_state, column_state = LoopState(), LoopState()
-    columns = entries.select(*column).distinct().withColumn("vector", F.array(*(noise("col_no", n) for n in range(rank))))
+    start = F.array(*(noise("col_no", place) for place in range(rank)))
+    columns = entries.select(*column).distinct().withColumn("vector", start)
     with repeated_lookup(entries, row) as by_row, repeated_lookup(entries, column) as by_column:
         for _ in range(sweeps):
             rows = row_state.advance(by_column(columns).groupBy(*row).agg(solve(sums).alias("vector")))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method
 from tallyworks.matrices.store import CELL, SparseMatrices
 from tallyworks.operators.joins import lookup_join, repeated_lookup
+from tallyworks.operators.sizing import sized
 from tallyworks.sources.workspace import LoopState, materialize
 
 NODE = ["matrix_id", "node"]
 
 
-def pagerank(square: SparseMatrices, passes: int = 10, damping: float = 0.85, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+def pagerank(
+    square: SparseMatrices, passes: int = 10, damping: float = 0.85, limit: int = IN_MEMORY_VALUES
+) -> DataFrame:
     """Each node's `importance` after a fixed number of passes, with links weighted by absolute value.
 
     A matrix's values add up to 1. So whatever does not travel along a link, through damping or from a
@@ -60,7 +63,7 @@ def _pagerank_distributed(entries: DataFrame, passes: int, damping: float) -> Da
 
 def _topped_up(received: DataFrame) -> DataFrame:
     rest = received.groupBy("matrix_id").agg(((1 - F.sum("received")) / F.count("*")).alias("even_share"))
-    shared_out = lookup_join(received, materialize(rest), ["matrix_id"])
+    shared_out = lookup_join(received, sized(rest), ["matrix_id"])
     return shared_out.select(*NODE, (F.col("received") + F.col("even_share")).alias("importance"))
 
 
@@ -69,13 +72,13 @@ def diagonal_blocks(square: SparseMatrices, limit: int = IN_MEMORY_VALUES) -> Da
     labels = materialize(_component_labels(square.shapes, square.entries.select(*CELL), limit, seed=0))
     block = ["matrix_id", "label"]
     blocks = labels.groupBy(*block).agg(F.min("node").alias("block_id"), F.count("*").alias("block_size"))
-    return lookup_join(labels, blocks, block).select(*NODE, "block_id", "block_size")
+    return lookup_join(labels, sized(blocks), block).select(*NODE, "block_id", "block_size")
 
 
 def _component_labels(sizes: DataFrame, links: DataFrame, limit: int, seed: int) -> DataFrame:
     """Give every node a `label`, which is one node of its component."""
-    method = Method(_labels_in_memory, lambda _, large: _contract(large, limit, seed), "matrix_id long, node long, label long")
-    return method.run(sizes, links, limit)
+    schema = "matrix_id long, node long, label long"
+    return Method(_labels_in_memory, lambda _, large: _contract(large, limit, seed), schema).run(sizes, links, limit)
 
 
 def _labels_in_memory(links: pa.Table) -> pa.Table:

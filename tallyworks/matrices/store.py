@@ -60,7 +60,9 @@ class MatrixStore:
         return schemas.conform(read_table(self.spark, self.folder, name), fields, name)
 
 
-def write_matrices(folder: str, sparse: SparseMatrices | None = None, dense: DenseMatrices | None = None) -> MatrixStore:
+def write_matrices(
+    folder: str, sparse: SparseMatrices | None = None, dense: DenseMatrices | None = None
+) -> MatrixStore:
     """Store matrices of either or both layouts. Entries get their `pos` here unless they have one."""
     spark = (sparse or dense).shapes.sparkSession
     shapes, entries, rows = (

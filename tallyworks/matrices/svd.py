@@ -28,6 +28,7 @@ SEARCHED_VECTORS = 16
 CELLS_PER_PANEL = 250_000
 MIN_PANEL_LINES = 256
 PANELS_PER_PIECE = 64
+SEARCH_STATE = "basis array<double>, values array<double>"
 # Consecutive rows of a factor, or the one row of singular values, with their cells in one array.
 BLOCKS = "matrix_id long, factor string, first_row long, height long, cells array<double>"
 
@@ -56,20 +57,21 @@ def truncated_svd(dense: DenseMatrices, rank: int = 3, limit: int = IN_MEMORY_VA
         return DenseMatrices(shapes, rows.where(F.col("factor") == name).select("matrix_id", "row_no", "vals"))
 
     values = rows.where(F.col("factor") == "values").select("matrix_id", F.posexplode("vals"))
-    values = values.select("matrix_id", F.col("pos").cast("long") + 1, "col").toDF("matrix_id", "component", "singular_value")
+    values = values.selectExpr("matrix_id", "pos + 1L AS component", "col AS singular_value")
     return Decomposition(values, factor("left", "nrow"), factor("right", "ncol"))
 
 
 def _as_blocks(blocks: list[tuple[int, str, int, np.ndarray]]) -> pa.RecordBatch:
     ids, factors, first_rows, cells = zip(*blocks)
-    columns = [ids, factors, first_rows, [len(block) for block in cells], [block.ravel() for block in cells]]
-    return pa.record_batch([pa.array(column) for column in columns], ["matrix_id", "factor", "first_row", "height", "cells"])
+    described = {"matrix_id": ids, "factor": factors, "first_row": first_rows, "height": list(map(len, cells))}
+    return pa.record_batch({**described, "cells": [block.ravel() for block in cells]})
 
 
 def _in_memory(rows: pa.Table, rank: int) -> pa.Table:
     rows = rows.sort_by([("matrix_id", "ascending"), ("row_no", "ascending")])
+    ids, starts, heights = np.unique(rows["matrix_id"].to_numpy(), return_index=True, return_counts=True)
     blocks = []
-    for matrix_id, start, height in zip(*np.unique(rows["matrix_id"].to_numpy(), return_index=True, return_counts=True)):
+    for matrix_id, start, height in zip(ids, starts, heights):
         cells = pc.list_flatten(rows["vals"].slice(start, height)).to_numpy().reshape(height, -1)
         left, values, right = np.linalg.svd(cells, full_matrices=False)
         factors = {"left": left, "values": values[None, :], "right": right.T}
@@ -90,7 +92,7 @@ def _distributed(shapes: DataFrame, rows: DataFrame, rank: int) -> DataFrame:
         step = Reducer(lambda: None, partial(_apply, searched=searched), partial(_improve, searched=searched), _add)
         for _ in range(passes):
             joined = lookup_join(panels, found, ["matrix_id"], piece=PANELS_PER_PIECE)
-            found = state.advance(grouped_fold(joined, ["matrix_id"], step, "basis array<double>, values array<double>"))
+            found = state.advance(grouped_fold(joined, ["matrix_id"], step, SEARCH_STATE))
         joined = lookup_join(panels, found, ["matrix_id"], piece=PANELS_PER_PIECE)
         results.append(joined.mapInArrow(lambda batches: _factors(batches, rank), BLOCKS))
     return reduce(DataFrame.union, results)
@@ -157,4 +159,5 @@ def _factors(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.Record
             factors = {long_side: panel @ vectors / np.where(values > 0, values, np.inf)}
             if about["first_line"] == 1:
                 factors |= {short_side: vectors, "values": values[None, :]}
-            yield _as_blocks([(about["matrix_id"], name, about["first_line"], cells) for name, cells in factors.items()])
+            matrix_id, first_row = about["matrix_id"], about["first_line"]
+            yield _as_blocks([(matrix_id, name, first_row, cells) for name, cells in factors.items()])

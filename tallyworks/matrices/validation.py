@@ -1,4 +1,4 @@
-"""The rules of the two matrix formats, and the repair of sparse matrices that break them."""
+"""The rules of the two matrix formats."""
 
 from functools import reduce
 from operator import and_
@@ -18,7 +18,6 @@ from tallyworks.matrices.store import (
     SparseMatrices,
     belonging_to,
 )
-from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.workspace import materialize
 
 # Entry order is checked in blocks of 2^13 positions, then in blocks of 2^38, then over the whole
@@ -57,43 +56,10 @@ def valid_dense(store: MatrixStore) -> DenseMatrices:
     return DenseMatrices(shapes, belonging_to(store.rows, shapes))
 
 
-def repair_sparse(store: MatrixStore) -> tuple[SparseMatrices, DataFrame]:
-    """The sparse matrices with a usable shape brought into valid form, and the entries removed for it.
-
-    Of a cell's usable entries the one stored last wins, and keeps its old place as `source_pos`.
-    Removed entries come with their `reason` and the number of `copies` removed.
-    """
-    shapes = store.shapes.where((F.col("layout") == SPARSE) & _has_shape()).select(*SHAPE)
-    fault = F.when(~_is_inside(), "outside_shape").when(~is_finite(F.col("val")), "not_finite")
-    # Faulty entries are merged only with their exact copies, usable ones with their whole cell.
-    entries = materialize(
-        lookup_join(store.entries, shapes, ["matrix_id"])
-        .groupBy(*ENTRY, F.col("pos").alias("source_pos"), fault.alias("reason"))
-        .agg(F.count("*").alias("copies"))
-    )
-    usable = entries.where(F.col("reason").isNull())
-    latest = usable.groupBy(*CELL).agg(F.max_by("val", "source_pos").alias("val"), F.max("source_pos").alias("source_pos"))
-    kept = materialize(latest.where(F.col("val") != 0))
-
-    is_kept = F.col("is_kept").isNotNull()
-    reason = F.when(is_kept, "copy").when(F.col("val") == 0, "zero").otherwise("superseded")
-    removed = (
-        entries.join(kept.select("matrix_id", "source_pos", F.lit(True).alias("is_kept")), ["matrix_id", "source_pos"], "left")
-        .withColumns({"reason": F.coalesce("reason", reason), "copies": F.col("copies") - is_kept.cast("long")})
-        .where(F.col("copies") > 0)
-        .select(*entries.columns)
-    )
-    return SparseMatrices(shapes, kept), removed
-
-
 def _has_shape() -> Column:
     return _holds((F.col("nrow") > 0) & (F.col("ncol") > 0))
 
 
-def _is_inside() -> Column:
-    return _holds(F.col("row_no").between(1, F.col("nrow")) & F.col("col_no").between(1, F.col("ncol")))
-
-
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
@@ -116,7 +82,7 @@ def _dense_rules() -> dict[str, Column]:
     return {
         "shape_ok": _has_shape(),
         "rows_ok": _holds(each_once & (F.col("min_row") == 1) & (F.col("max_row") == nrow)),
-        "width_ok": is_empty | _holds(F.col("has_arrays") & (F.col("min_width") == ncol) & (F.col("max_width") == ncol)),
+        "width_ok": is_empty | _holds(F.col("is_rectangular") & (F.col("width") == ncol)),
         "values_ok": F.coalesce("usable", F.lit(True)),
     }
 
@@ -182,9 +148,8 @@ def _dense_profile(store: MatrixStore) -> DataFrame:
         F.count_distinct("row_no").alias("distinct_rows"),
         F.min("row_no").alias("min_row"),
         F.max("row_no").alias("max_row"),
-        F.every(F.col("width").isNotNull()).alias("has_arrays"),
-        F.min("width").alias("min_width"),
-        F.max("width").alias("max_width"),
+        (F.every(F.col("width").isNotNull()) & (F.min("width") == F.max("width"))).alias("is_rectangular"),
+        F.max("width").alias("width"),
         F.every("usable").alias("usable"),
     )
     return _with_shapes(profile, store, DENSE, "n_rows")

@@ -18,7 +18,7 @@ def fill_felt_temperature(responses: DataFrame) -> DataFrame:
     collinear, the solution with the smallest weights is taken.
     """
     records = parse_forecasts(responses, [*INPUTS, TARGET]).select("response_id", F.posexplode("records"))
-    records = materialize(records.select("response_id", (F.col("pos") + 1).cast("long").alias("pos"), "col.*").dropna(subset=INPUTS))
+    records = materialize(records.selectExpr("response_id", "pos + 1L AS pos", "col.*").dropna(subset=INPUTS))
     columns = [*INPUTS, TARGET]
     means = F.array(*(F.zeroifnull(F.avg(name)) for name in columns))
     covariances = F.array(*(F.zeroifnull(F.covar_pop(one, other)) for one in INPUTS for other in columns))

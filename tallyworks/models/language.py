@@ -35,7 +35,8 @@ def community_from_text(
     """
     examples = materialize(in_communities(timed(newest_fetch(comments))).select("id", "epoch", "community", "body"))
     earlier, later = split_at(examples, cutoff)
-    sizes = dict(earlier.groupBy("community").agg(F.count("*").alias("n")).orderBy(*charts.busiest_first()).take(classes))
+    counts = earlier.groupBy("community").agg(F.count("*").alias("n"))
+    sizes = dict(counts.orderBy(*charts.busiest_first()).take(classes))
     is_class = F.col("community").isin(*sizes)
     earlier, later = earlier.where(is_class), later.where(is_class)
     if not sizes:

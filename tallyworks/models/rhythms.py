@@ -58,7 +58,9 @@ def rhythm_clusters(comments: DataFrame, clusters: int = 4, min_comments: int =
     shares = F.array(*(F.expr(f"sum(if(hour_no = {hour}, n, 0)) / sum(n)") for hour in HOURS))
     parts = F.array(*(F.expr(f"sum(if(hour_no * {clusters} DIV 24 = {part}, n, 0))") for part in range(clusters)))
     busiest_part = F.array_position(parts, F.array_max(parts))
-    profiles = by_hour.groupBy("community").agg(F.sum("n").alias("n"), shares.alias("profile"), busiest_part.alias("start"))
+    profiles = by_hour.groupBy("community").agg(
+        F.sum("n").alias("n"), shares.alias("profile"), busiest_part.alias("start")
+    )
     profiles = materialize(profiles.where(F.col("n") >= min_comments))
 
     mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in HOURS))

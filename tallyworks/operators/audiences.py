@@ -26,7 +26,8 @@ def audience_overlap(comments: DataFrame, size: int = 5, wide: int = WIDE_AUTHOR
 
     `wide` is the number of communities from which an author may become a bit; it affects only speed.
     """
-    members = materialize(in_communities(comments).select("community", known_author().alias("author")).dropna().distinct())
+    written = in_communities(comments).select("community", known_author().alias("author")).dropna()
+    members = materialize(written.distinct())
     authors = materialize(members.groupBy("author").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1))
     widest = authors.where(F.col("breadth") >= wide).orderBy(F.desc("breadth")).take(SIGNATURE_BITS)
     bit = F.coalesce(*(F.when(F.col("author") == row.author, 2**n) for n, row in enumerate(widest)), F.lit(0))

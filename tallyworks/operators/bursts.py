@@ -12,7 +12,8 @@ QUARTER = times.HOUR // 4
 def in_quarter_hours(comments: DataFrame) -> DataFrame:
     """Each comment as a count `n` of 1 for its `community` and the `quarter` hour it falls in."""
     quarter = F.col("epoch") - F.col("epoch") % QUARTER
-    return in_communities(timed(comments)).select("community", quarter.alias("quarter"), F.lit(1).cast("long").alias("n"))
+    one = F.lit(1).cast("long")
+    return in_communities(timed(comments)).select("community", quarter.alias("quarter"), one.alias("n"))
 
 
 def bursting_spans(quarter_counts: DataFrame, min_count: int = 5, factor: int = 3) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions import times
+from tallyworks.functions.evaluation import once
 from tallyworks.functions.units import celsius, percent
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import carry_forward, newest
@@ -55,16 +56,18 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
 
 def usable_forecasts(responses: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The responses with a place and timed `records`. Where a response repeats a time, its last record stays."""
-    records, later = F.col("records"), F.col("times_backwards")
+    records, backwards = F.col("records"), F.col("times_backwards")
 
     def is_last_of_its_time(record: Column, index: Column) -> Column:
-        return F.array_position(later, record["time"]) == F.size(later) - index
+        return F.array_position(backwards, record["time"]) == F.size(backwards) - index
 
+    is_tidy = F.size(F.array_except(backwards, F.array(F.lit(None)))) == F.size(records)
     return (
         parse_forecasts(responses.dropna(subset=PLACE), ["time", *fields])
-        .where(F.array_max(records["time"]).isNotNull())
         .withColumn("times_backwards", F.reverse(records["time"]))
-        .select(*PLACE, *RECENCY, F.filter(records, is_last_of_its_time).alias("records"))
+        .withColumn("records", once(F.when(is_tidy, records).otherwise(F.filter(records, is_last_of_its_time))))
+        .where(F.size(records) > 0)
+        .select(*PLACE, *RECENCY, "records")
     )
 
 
@@ -202,7 +205,7 @@ def forecasts_on_hand(lookups: DataFrame, responses: DataFrame) -> DataFrame:
     """
     response = F.struct(*RECENCY, F.col("records.time").alias("times")).alias("response")
     answers = usable_forecasts(responses).select(*PLACE, *RECENCY, response)
-    timeline = located_lookups(lookups).unionByName(answers, allowMissingColumns=True)
+    timeline = materialize(located_lookups(lookups).unionByName(answers, allowMissingColumns=True))
     # A lookup has no response_id, so it sorts before the responses of the same instant.
     views = carry_forward(timeline, PLACE, [*RECENCY, "lookup_id"], "response").where(F.col("lookup_id").isNotNull())
     this_hour = times.floor_div(F.unix_seconds("fetched_at"), times.HOUR) * times.HOUR

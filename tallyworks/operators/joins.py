@@ -28,7 +28,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table with one row per key. `how` is inner, left, semi or anti.
 
-    Beside a large table the facts' keys are read twice, so the facts should be cheap to compute.
+    Beside a large table the facts are read twice, so they should be stored or cheap to compute.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
@@ -46,6 +46,13 @@ def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece:
     return Salting.for_products(left, right, keys, piece).join(left, right, tasks=tasks)
 
 
+def narrowed_to(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a join with few probes, drop the table's rows that cannot match, so they are not shuffled."""
+    if fits_broadcast(table) or not fits_broadcast(probes):
+        return table
+    return table.join(F.broadcast(probes.select(*keys)), list(keys), "semi")
+
+
 @contextmanager
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: a function that joins the same facts to one table after another.
@@ -112,10 +119,11 @@ class Salting:
             return rows
         down, across = zip(*self.pieces.values())
         heavy = pa.table({"_key": list(self.pieces), "_down": down, "_across": across})
-        # The piece follows from the row's content, so a task that is run again makes the same choice.
+        # A task that is run again makes the same choices, while equal rows in different tasks part ways.
+        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
         return (
             rows.join(F.broadcast(rows.sparkSession.createDataFrame(heavy)), _hash(self.keys) == F.col("_key"), "left")
-            .withColumn(own, F.pmod(_hash(rows.columns), F.coalesce(own, F.lit(1))))
+            .withColumn(own, F.pmod(salt, F.coalesce(own, F.lit(1))))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
             .drop("_key")
         )

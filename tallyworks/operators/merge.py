@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import narrowed_to
 from tallyworks.sources.versioned import VersionedTable, parts_in
 from tallyworks.sources.workspace import materialize
 
@@ -17,16 +18,15 @@ def merge_newest(
     `offered` has one row per key. It wins only if it is strictly newer, so offering it again changes nothing.
     Set `keys_move` if a newer row can fall in another part; the keys of all parts are then searched.
     """
-    if keys_move:
-        stored = table.read()
-    else:
-        offered = materialize(offered)
-        stored = table.read(parts_in(offered, table.part))
+    offered = materialize(offered)
+    stored = narrowed_to(table.read(None if keys_move else parts_in(offered, table.part)), offered, keys)
     known = stored.select(*keys, F.struct(*by).alias("_age"), table.part.alias("_old_part"))
     is_new = F.col("_age").isNull()
-    winners = materialize(offered.join(known, list(keys), "left").where(is_new | (F.struct(*by) > F.col("_age"))))
+    winners = offered.join(known, list(keys), "left").where(is_new | (F.struct(*by) > F.col("_age")))
+    changes = materialize(winners.select(*keys, table.part.alias("_new_part"), "_old_part"))
 
-    if touched := parts_in(winners, table.part, F.coalesce("_old_part", table.part)):
-        unchanged = table.read(touched).join(winners, list(keys), "anti")
-        table.replace(winners.select(*offered.columns).unionByName(unchanged), touched)
-    return winners.select(*keys, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
+    if touched := parts_in(changes, F.col("_new_part"), F.coalesce("_old_part", "_new_part")):
+        unchanged = table.read(touched).join(changes, list(keys), "anti")
+        merged = offered.join(changes, list(keys), "semi").unionByName(unchanged)
+        table.replace(merged.select(*offered.columns), touched)
+    return changes.select(*keys, F.when(F.col("_old_part").isNull(), "inserted").otherwise("updated").alias("outcome"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.sizing import sized
 from tallyworks.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -37,7 +38,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, position:
     runs = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
     shifts = runs.select(_run(groups), (rows_so_far - F.col("_last")).alias("_shift"))
-    numbered = sliced.select("*", _run(groups)).join(shifts, "_run", "left")
+    numbered = sliced.select("*", _run(groups)).join(sized(shifts), "_run", "left")
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
 
 
@@ -70,7 +71,8 @@ def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     """Cut rows into sorted slices of even size. They are stored, so every reader sees the same cut."""
     keys = [*groups, *order]
     sliced = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(sliced.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(sliced.withColumns(places))
 
 
 def _run(groups: Sequence[str]) -> Column:

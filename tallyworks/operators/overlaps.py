@@ -51,13 +51,15 @@ def member(item: Column, work: Column, weight: Column | None = None) -> Column:
 
 def member_lists(rows: DataFrame, context: str, element: Column, breadth: Column) -> DataFrame:
     """Each context's `members`, in as many lists as its `breadth`, their number, calls for."""
-    list_no = F.pmod(F.xxhash64(element["item"]), F.ceil(breadth / MEMBERS_PER_LIST))
-    return rows.groupBy(context, list_no).agg(F.collect_list(element).alias("members")).select(context, "members")
+    list_no = F.pmod(F.xxhash64(element["item"]), F.ceil(breadth / MEMBERS_PER_LIST)).alias("list_no")
+    return rows.groupBy(context, list_no).agg(F.collect_list(element).alias("members"))
 
 
 def meet(owners: DataFrame, partners: DataFrame, context: str) -> DataFrame:
-    """Put the lists of two `member_lists` side by side, as `shared_totals` takes them."""
-    return owners.toDF(context, "owners").join(partners.toDF(context, "partners").hint("merge"), context)
+    """Put the lists of two `member_lists` side by side, and spread those of a wide context over the tasks."""
+    owners, partners = owners.toDF(context, "down", "owners"), partners.toDF(context, "across", "partners")
+    lists = owners.join(partners.hint("merge"), context)
+    return lists.repartition(task_count(lists.sparkSession), context, "down", "across")
 
 
 def shared_totals(
@@ -98,7 +100,7 @@ def _deal_out(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
         order = np.argsort(shard, kind="stable")
 
         # Partners are copied for every run, so the parcels leave in instalments of bounded size.
-        copied = np.cumsum(pc.list_value_length(lists["other"]).to_numpy()[run_list]) // PRODUCTS_PER_PIECE
+        copied = np.cumsum(_lengths(lists["other"])[run_list]) // PRODUCTS_PER_PIECE
         cuts = np.flatnonzero(np.diff(copied)) + 1
         instalments = (np.split(values, cuts) for values in (run_shard, run_list, n_owners))
         for targets, sources, sizes, owners in zip(*instalments, np.split(order, np.cumsum(n_owners)[cuts - 1])):
@@ -114,7 +116,7 @@ def _deal_out(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
 def _add_up(parcels: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, symmetric: bool) -> pa.Table:
     items, first_seen, item_codes = np.unique(_flat(parcels["item"]), return_index=True, return_inverse=True)
     other_codes, others = pd.factorize(_flat(parcels["other"]), sort=True)
-    n_owners, n_partners = (pc.list_value_length(pc.list_flatten(parcels[side])).to_numpy() for side in ("item", "other"))
+    n_owners, n_partners = (_lengths(pc.list_flatten(parcels[side])) for side in ("item", "other"))
 
     # Each owner is repeated once for every partner of its list.
     repeats = np.repeat(n_partners, n_owners)
@@ -123,7 +125,8 @@ def _add_up(parcels: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, sy
     cell_codes = np.repeat(item_codes * len(others), repeats) + other_codes[partner]
     if "weight" in parcels.column_names:
         cells, cell_of, n_shared = np.unique(cell_codes, return_inverse=True, return_counts=True)
-        dot = np.bincount(cell_of, np.repeat(_flat(parcels["weight"]), repeats) * _flat(parcels["other_weight"])[partner])
+        products = np.repeat(_flat(parcels["weight"]), repeats) * _flat(parcels["other_weight"])[partner]
+        dot = np.bincount(cell_of, products)
     else:
         cells, n_shared = np.unique(cell_codes, return_counts=True)
         dot = n_shared.astype(float)
@@ -140,5 +143,9 @@ def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists, recursive=True).to_numpy()
 
 
+def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
+
+
 def _cut(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)

@@ -7,6 +7,7 @@ from tallyworks.functions import text
 from tallyworks.operators import overlaps
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import with_sort_key
+from tallyworks.operators.sizing import sized
 from tallyworks.operators.words import count_bodies
 from tallyworks.sources.stop_words import as_list
 from tallyworks.sources.workspace import materialize
@@ -14,8 +15,9 @@ from tallyworks.sources.workspace import materialize
 
 def frequent_phrases(comments: DataFrame, stop_words: DataFrame, min_count: int = 5) -> DataFrame:
     """Two-word phrases that recur in distinct texts. `lift` is 1 if the words meet as often as by chance."""
-    words, length = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
-    phrases = F.arrays_zip(F.slice(words, 1, length).alias("first_word"), F.slice(words, 2, length).alias("second_word"))
+    length = F.greatest(F.size("words") - 1, F.lit(0))
+    firsts, seconds = F.slice("words", 1, length), F.slice("words", 2, length)
+    phrases = F.arrays_zip(firsts.alias("first_word"), seconds.alias("second_word"))
     counts = materialize(
         _distinct_texts(comments, stop_words)
         .select(F.inline(phrases))
@@ -24,7 +26,7 @@ def frequent_phrases(comments: DataFrame, stop_words: DataFrame, min_count: int
     )
     frequent = counts.where(F.col("n") >= min_count)
     for side in ("first_word", "second_word"):
-        totals = materialize(counts.groupBy(side).agg(F.sum("n").cast("double").alias(f"n_{side}")))
+        totals = sized(counts.groupBy(side).agg(F.sum("n").cast("double").alias(f"n_{side}")))
         frequent = lookup_join(frequent, totals, [side])
     by_chance = F.col("n_first_word") * F.col("n_second_word") / counts.agg(F.sum("n")).scalar()
     return frequent.select("first_word", "second_word", "n", (F.col("n") / by_chance).alias("lift"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import times
 from tallyworks.operators.comments import known_author, timed
 from tallyworks.operators.joins import lookup_join
-from tallyworks.sources.workspace import materialize
+from tallyworks.operators.sizing import sized
 
 SESSION_GAP = 1800
 
@@ -25,19 +25,22 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """
     events = events.withColumn("slot", times.floor_div(F.col("epoch"), gap))
     timeline = Window.partitionBy("author").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(timeline) <= gap
-    slots = (
+    continued = (
         events.groupBy("author", "slot")
         .agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("author", "slot", F.timestamp_seconds(F.max("opening").over(timeline)).alias("started_at"))
+        .withColumn("opens", F.coalesce(F.col("first") - F.lag("last").over(timeline) > gap, F.lit(True)))
+        .withColumn("opening_slot", F.max(F.when(F.col("opens"), F.col("slot"))).over(timeline))
+        .where(~F.col("opens"))
+        .select("author", "slot", "opening_slot")
     )
     return (
-        lookup_join(events, materialize(slots), ["author", "slot"])
-        .groupBy("author", "started_at")
+        lookup_join(events, sized(continued), ["author", "slot"], "left")
+        .groupBy("author", F.coalesce("opening_slot", "slot").alias("session"))
         .agg(
+            F.timestamp_seconds(F.min("epoch")).alias("started_at"),
             F.timestamp_seconds(F.max("epoch")).alias("ended_at"),
             F.count_distinct("id").alias("n"),
             F.count_distinct("community").alias("n_communities"),
         )
+        .drop("session")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import overlaps
 from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.operators.ordering import top_k, with_sort_key
+from tallyworks.operators.sizing import sized
 from tallyworks.operators.words import community_words, daily_words
 from tallyworks.sources.workspace import materialize
 
@@ -46,7 +47,7 @@ def similar_communities(
     counts = materialize(community_words(comments, stop_words))
     communities = with_sort_key(_vector_sizes(counts, "community"), ["community"], "item")
     shared_words = counts.groupBy("word").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
-    uses = lookup_join(lookup_join(counts, communities, ["community"]), materialize(shared_words), ["word"])
+    uses = lookup_join(lookup_join(counts, communities, ["community"]), sized(shared_words), ["word"])
     uses = materialize(uses.withColumn("weight", F.col("n") / F.col("length")).drop("community", "length"))
 
     is_probe = F.col("item").isin([row.item for row in communities.orderBy(F.xxhash64("community")).take(PROBES)])
@@ -57,7 +58,7 @@ def similar_communities(
         best = materialize(top_k(scored, ["item"], [F.desc("cosine"), "other"], size))
         if _total_cosine(best.where(is_probe)) >= quality * attainable - ROUNDING:
             break
-        champions, shortlist = 4 * champions, 4 * shortlist
+        champions *= 4
 
     names = communities.select("item", "community")
     best = lookup_join(best, names.toDF("other", "other_community"), ["other"]).join(names, "item")
@@ -86,9 +87,9 @@ def _likely_neighbours(uses: DataFrame, champions: int, shortlist: int) -> DataF
 def _cosines(pairs: DataFrame, communities: DataFrame, uses: DataFrame) -> DataFrame:
     """Each pair's cosine, found by looking up the words of its smaller vocabulary in the larger."""
     sizes, vectors = communities.select("item", "n_words"), uses.select("item", "word", "weight")
-    sized = lookup_join(pairs, sizes.toDF("other", "other_words"), ["other"]).join(sizes, "item")
-    by_size = F.when(F.col("n_words") <= F.col("other_words"), F.array("item", "other")).otherwise(F.array("other", "item"))
-    sides = materialize(sized.select("item", "other", by_size[0].alias("smaller"), by_size[1].alias("larger")))
+    pairs = lookup_join(pairs, sizes.toDF("other", "other_words"), ["other"]).join(sizes, "item")
+    by_size = F.expr("if(n_words <= other_words, array(item, other), array(other, item))")
+    sides = materialize(pairs.select("item", "other", by_size[0].alias("smaller"), by_size[1].alias("larger")))
     looked_up = product_join(vectors.toDF("smaller", "word", "weight"), sides, ["smaller"])
     return _dot_products(looked_up.join(vectors.toDF("larger", "word", "other_weight"), ["larger", "word"]))
 

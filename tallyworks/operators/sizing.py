@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.sources.workspace import materialize
+
 NUMBERS_PER_PIECE = 4096
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -23,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """Store a derived table that is not known to be small, so that its true size decides how it is joined."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def across_cores(table: DataFrame) -> DataFrame:
     """Before costly work on each row, spread a table that is too small for Spark to read on all cores."""
     cores = table.sparkSession.sparkContext.defaultParallelism

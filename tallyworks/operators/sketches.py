@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import times
 from tallyworks.operators.comments import by_community_month, dated, is_gilded, known_author, timed
+from tallyworks.operators.sizing import across_cores
 from tallyworks.operators.words import drop_stop_words, each_word
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -25,7 +26,7 @@ def distinct_authors(comments: DataFrame) -> DataFrame:
 
 def daily_vocabulary_sketches(comments: DataFrame) -> DataFrame:
     """Per day: the number of word occurrences, and a `sketch` of the distinct words of at most 16 KB."""
-    days = each_word(dated(comments), "comment_date").groupBy("comment_date")
+    days = each_word(across_cores(dated(comments)), "comment_date").groupBy("comment_date")
     return days.agg(F.count("*").alias("n_words"), F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch"))
 
 
@@ -49,7 +50,7 @@ def frequent_words(comments: DataFrame, stop_words: DataFrame, share: float = 0.
     period = times.month_of(F.col("epoch")).alias("period")
     leaders = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(14 / share)))
     return (
-        drop_stop_words(each_word(timed(comments), period), stop_words)
+        drop_stop_words(each_word(across_cores(timed(comments)), period), stop_words)
         .groupBy("period")
         .agg(leaders.alias("leaders"), F.count("*").alias("n_total"))
         .select("period", F.inline("leaders").alias("word", "n_estimate"), "n_total")

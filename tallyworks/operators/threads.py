@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.comments import newest_fetch
-from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.sizing import fits_broadcast
+from tallyworks.operators.joins import lookup_join, narrowed_to
 from tallyworks.sources.workspace import materialize
 
 COMMENT_PREFIX = "t1_"
@@ -63,14 +62,13 @@ def _jump_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for _ in range(len(links).bit_length()):
             top, depth = top[top], depth + depth[top]
         reached = links.take(top)
-        yield pa.record_batch([links["id"], reached["id"], depth, reached["is_orphaned"], reached["parent"]], schema=links.schema)
+        columns = [links["id"], reached["id"], depth, reached["is_orphaned"], reached["parent"]]
+        yield pa.record_batch(columns, schema=links.schema)
 
 
 def _jump(climbing: DataFrame, links: DataFrame) -> DataFrame:
     parents = links.select(F.col("id").alias("parent"), F.struct(*links.columns[1:]).alias("above"))
-    if fits_broadcast(climbing):
-        parents = parents.join(F.broadcast(climbing.select("parent")), "parent", "semi")
-    return lookup_join(climbing, parents, ["parent"], "left").select(
+    return lookup_join(climbing, narrowed_to(parents, climbing, ["parent"]), ["parent"], "left").select(
         "id",
         F.coalesce("above.root_id", "root_id").alias("root_id"),
         (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),

@@ -14,6 +14,7 @@ from tallyworks.functions import text
 from tallyworks.operators.comments import dated, in_communities
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import number_rows, top_k
+from tallyworks.operators.sizing import sized
 from tallyworks.sources.workspace import materialize
 
 HOLIDAY = date(2015, 2, 14)
@@ -124,7 +125,7 @@ def word_bursts(
 def community_keywords(comments: DataFrame, stop_words: DataFrame, size: int = 10) -> DataFrame:
     """Each community's words with the highest TF-IDF `weight`, taking communities as the documents."""
     counts = materialize(community_words(comments, stop_words))
-    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("n_communities")))
+    spread = sized(counts.groupBy("word").agg(F.count("*").alias("n_communities")))
     all_communities = counts.agg(F.count_distinct("community")).scalar()
     weight = F.col("n") * F.log(all_communities / F.col("n_communities"))
     weighted = lookup_join(counts, spread, ["word"]).withColumn("weight", weight)

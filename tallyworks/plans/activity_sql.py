@@ -79,7 +79,8 @@ FROM (SELECT hour_start, coalesce(n, 0) AS n FROM hours LEFT JOIN counts USING (
 UNUSUAL_DAYS = f"""
 WITH {LOGGED_COMMENTS},
 days AS (
-    SELECT unnest(generate_series(min(comment_date), max(comment_date), INTERVAL 1 DAY))::DATE AS comment_date FROM timed
+    SELECT unnest(generate_series(min(comment_date), max(comment_date), INTERVAL 1 DAY))::DATE AS comment_date
+    FROM timed
 ),
 counts AS (
     SELECT comment_date, dayname(comment_date) AS weekday, count(epoch) AS n

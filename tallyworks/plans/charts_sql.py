@@ -27,7 +27,8 @@ GROUP BY chart_date, community QUALIFY pos <= 25
 CHART_DROPOUTS = f"""
 WITH {LOGGED_COMMENTS}, {MONTHLY_RANKING},
 charted_before AS (
-    SELECT (period + INTERVAL 1 MONTH)::DATE AS period, community, pos AS prev_pos, n AS prev_n FROM ranks WHERE pos <= 25
+    SELECT (period + INTERVAL 1 MONTH)::DATE AS period, community, pos AS prev_pos, n AS prev_n
+    FROM ranks WHERE pos <= 25
 )
 SELECT period, community, prev_pos, prev_n, pos, coalesce(n, 0) AS n
 FROM charted_before LEFT JOIN ranks USING (period, community)

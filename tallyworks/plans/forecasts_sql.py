@@ -78,7 +78,8 @@ WITH {FORECASTS},
 answers AS (SELECT response_id, latitude, longitude, fetched_at, list(time) AS times FROM placed_records GROUP BY ALL)
 SELECT lookup_id, city, response_id, (epoch_us(l.fetched_at) - epoch_us(a.fetched_at)) // 1000000 AS age_seconds,
     list_contains(times, floor(epoch(l.fetched_at) / 3600)::BIGINT * 3600) IS TRUE AS covers_now
-FROM lookups l LEFT JOIN answers a ON a.latitude = l.latitude AND a.longitude = l.longitude AND a.fetched_at < l.fetched_at
+FROM lookups l
+LEFT JOIN answers a ON a.latitude = l.latitude AND a.longitude = l.longitude AND a.fetched_at < l.fetched_at
 QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY a.fetched_at DESC, response_id DESC) = 1
 """
 

@@ -7,7 +7,8 @@ _NEWEST_FETCH = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_o
 COMMENT_INGEST = f"""
 WITH {DUMPED_COMMENTS},
 judged AS (
-    SELECT *, coalesce(fault, CASE WHEN id IS NULL THEN 'no_id' WHEN epoch IS NULL THEN 'bad_time' ELSE 'ok' END) AS status
+    SELECT *,
+        coalesce(fault, CASE WHEN id IS NULL THEN 'no_id' WHEN epoch IS NULL THEN 'bad_time' ELSE 'ok' END) AS status
     FROM comments
 )
 SELECT line_id, status, id, subreddit, author, body, gilded, score, created_at, period FROM judged WHERE status = 'ok'

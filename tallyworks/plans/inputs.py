@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.sizing import across_cores
 from tallyworks.sources.dumps import DumpFolder
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
@@ -12,12 +13,12 @@ def comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "comment_lines")
+    return across_cores(read_table(spark, data_dir, "comment_lines"))
 
 
 def dumps(spark: SparkSession, data_dir: str, numbered: bool = False) -> DumpFolder:
     """The archived lines, restored to the monthly files they came in."""
-    return DumpFolder.restore(lines(spark, data_dir), new_folder(spark, "dumps"), numbered)
+    return DumpFolder.restore(read_table(spark, data_dir, "comment_lines"), new_folder(spark, "dumps"), numbered)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +34,4 @@ def lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_responses")
+    return across_cores(read_table(spark, data_dir, "forecast_responses"))

@@ -10,7 +10,8 @@ def json_object(text: str) -> str:
 
 
 def json_integer(document: str, path: str) -> str:
-    return f"CASE WHEN json_type({document}, '{path}') LIKE '%BIGINT' THEN TRY_CAST({document} ->> '{path}' AS BIGINT) END"
+    is_integer = f"json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST({document} ->> '{path}' AS BIGINT) END"
 
 
 def json_number(document: str, path: str) -> str:

@@ -12,7 +12,9 @@ _PRODUCTS = """
     ),
     results AS (
         SELECT request_id, a.row_no, b.col_no, sum(a.val * b.val) AS val
-        FROM accepted JOIN cells a ON a.matrix_id = left_id JOIN cells b ON b.matrix_id = right_id AND b.row_no = a.col_no
+        FROM accepted
+        JOIN cells a ON a.matrix_id = left_id
+        JOIN cells b ON b.matrix_id = right_id AND b.row_no = a.col_no
         GROUP BY ALL HAVING sum(a.val * b.val) <> 0
     )"""
 
@@ -61,12 +63,16 @@ FROM (
 
 SPARSE_TO_DENSE = f"""
 WITH {MATRICES},
-accepted AS (SELECT * FROM matrix_requests JOIN valid ON matrix_id = left_id WHERE task = 'to_dense' AND layout = 'sparse'),
+accepted AS (
+    SELECT * FROM matrix_requests JOIN valid ON matrix_id = left_id WHERE task = 'to_dense' AND layout = 'sparse'
+),
 results AS (SELECT request_id, row_no, col_no, val FROM accepted JOIN cells USING (matrix_id))
 {_as_rows("accepted")}
 """
 
-DENSE_TO_SPARSE = f"WITH {MATRICES} SELECT matrix_id, row_no, col_no, val, {_ROW_MAJOR} FROM cells WHERE layout = 'dense'"
+DENSE_TO_SPARSE = f"""
+WITH {MATRICES} SELECT matrix_id, row_no, col_no, val, {_ROW_MAJOR} FROM cells WHERE layout = 'dense'
+"""
 
 CELL_GRID = f"""
 WITH {MATRICES}, {REQUESTED_GRID}
@@ -111,7 +117,8 @@ FROM matrix_requests LEFT JOIN served USING (request_id) WHERE task = 'multiply'
 GRAM_MATRICES = f"""
 WITH {MATRICES},
 tall AS (
-    SELECT matrix_id, if(ncol <= nrow, row_no, col_no) AS long_index, if(ncol <= nrow, col_no, row_no) AS short_index, val
+    SELECT matrix_id, val,
+        if(ncol <= nrow, row_no, col_no) AS long_index, if(ncol <= nrow, col_no, row_no) AS short_index
     FROM cells WHERE layout = 'sparse'
 )
 SELECT matrix_id, a.short_index AS row_no, b.short_index AS col_no, sum(a.val * b.val) AS val

@@ -59,7 +59,7 @@ def stream_city_forecast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city lookup matched with the responses that followed it within a minute."""
     lookups = _replayed(inputs.lookups(spark, data_dir), "lookup_id")
     responses = _replayed(inputs.responses(spark, data_dir), "response_id")
-    return LiveMatches(spark, new_folder(spark, "live")).catch_up(lookups, responses)
+    return LiveMatches(spark, new_folder(spark, "live")).catch_up(lookups, responses).drop("asked_at")
 
 
 def _comment_stream(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -56,7 +56,8 @@ GROUP BY author, session_no
 
 PLACE_OUTLOOKS = f"""
 WITH {FORECASTS}
-SELECT latitude, longitude, response_id, timezone('UTC', fetched_at) AS fetched_at, count(*) FILTER (is_ahead) AS n_hours,
+SELECT latitude, longitude, response_id, timezone('UTC', fetched_at) AS fetched_at,
+    count(*) FILTER (is_ahead) AS n_hours,
     {celsius("min(temperature) FILTER (is_ahead)")} AS low_c, {celsius("max(temperature) FILTER (is_ahead)")} AS high_c,
     max(precip) FILTER (is_ahead) * 100 AS max_precip_pct
 FROM (SELECT *, time * 1000000 - epoch_us(fetched_at) BETWEEN 0 AND 86399999999 AS is_ahead FROM current_records)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.functions.evaluation import once
 from tallyworks.sources import files
 from tallyworks.sources.schemas import BOOLEAN, STRING, struct_of
 
@@ -29,14 +30,13 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType | T.MapTyp
 
     A field of an unexpected type becomes null and leaves the other fields intact.
     """
-    # Catalyst would copy a plain `from_json` into every later filter; a generator runs it once.
-    rows = rows.withColumn(into, F.explode(F.array(_parse_enclosed(text, schema))))
+    rows = rows.withColumn(into, _parse_enclosed(text, schema))
     parsed = F.col(into)
     # A fault is either a type mismatch or bad syntax. Only such rare rows are read a second time,
     # with no fields at all, to find out which.
     well_formed = parsed["fault"].isNull() | _parse_enclosed(text, T.StructType())["fault"].isNull()
     is_one_object = parsed["closed"] & (F.size(parsed["items"]) == 1) & well_formed
-    return rows.withColumn(into, F.explode(F.array(F.when(is_one_object, F.get(parsed["items"], 0)))))
+    return rows.withColumn(into, once(F.when(is_one_object, F.get(parsed["items"], 0))))
 
 
 def _parse_enclosed(text: Column, schema: T.DataType) -> Column:

@@ -93,7 +93,8 @@ class VersionedTable:
         """The folders of earlier writes that the current version does not use, for a retention job to remove."""
         used = {folder.split("/")[0] for folders in self._current["parts"].values() for folder in folders}
         written = (re.fullmatch(r"v(\d+)-[0-9a-f]{32}", name) for name in files.list_names(self._spark, self.path))
-        return [f"{self.path}/{name[0]}" for name in written if name and int(name[1]) <= self.version and name[0] not in used]
+        finished = {name[0] for name in written if name and int(name[1]) <= self.version}
+        return [f"{self.path}/{name}" for name in sorted(finished - used)]
 
     @property
     def _log(self) -> str:

@@ -85,7 +85,9 @@ class LiveMonthlyChart(LiveJob):
 class LiveDailyWords(LiveJob):
     """Each day's most used words. A text counts once per day, whichever batches bring it."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, part_days: int = 1, size: int = 25) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, stop_words: DataFrame, part_days: int = 1, size: int = 25
+    ) -> None:
         super().__init__(spark, folder, part_days)
         self._stop_words, self._size = stop_words, size
         epoch = F.unix_date("comment_date").cast("long") * times.DAY

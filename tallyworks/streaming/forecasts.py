@@ -49,7 +49,8 @@ class LiveMatches(LiveJob):
             "lookup_id long, city string, response_id long, n_records long, batch long"
         )
         self._fetches = self.table("fetches", F.unix_seconds("fetched_at"), schema)
-        self.result = self.table("matches", None, "lookup_id long, response_id long, city string, delay_seconds long, n_records long")
+        schema = "lookup_id long, response_id long, city string, delay_seconds long, n_records long, asked_at timestamp"
+        self.result = self.table("matches", F.unix_seconds("asked_at"), schema)
 
     def prepare(self, lookups: DataFrame, responses: DataFrame) -> DataFrame:
         n_records = F.zeroifnull(F.array_size("records")).cast("long").alias("n_records")
@@ -69,13 +70,15 @@ class LiveMatches(LiveJob):
     def _match(self, lookups: DataFrame, responses: DataFrame) -> DataFrame:
         """A range join as an equi-join: the response lies in the lookup's slot of time or in the next."""
         slot = times.floor_div(F.unix_seconds("fetched_at"), self._within)
-        asked = lookups.where(F.col("lookup_id").isNotNull()).select(
-            *PLACE, F.explode(F.array(slot, slot + 1)).alias("slot"), F.col("fetched_at").alias("asked_at"), "lookup_id", "city"
+        asked = (
+            lookups.dropna(subset="lookup_id")
+            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+            .select(*PLACE, "slot", F.col("fetched_at").alias("asked_at"), "lookup_id", "city")
         )
-        answered = responses.where(F.col("response_id").isNotNull()).select(*PLACE, slot.alias("slot"), *RECENCY, "n_records")
+        answered = responses.dropna(subset="response_id").select(*PLACE, slot.alias("slot"), *RECENCY, "n_records")
         delay = times.seconds_between(F.col("asked_at"), F.col("fetched_at"))
         return (
             product_join(asked, answered, [*PLACE, "slot"])
             .where((F.unix_micros("fetched_at") - F.unix_micros("asked_at")).between(0, self._within * times.MICROS))
-            .select("lookup_id", "response_id", "city", delay.alias("delay_seconds"), "n_records")
+            .select("lookup_id", "response_id", "city", delay.alias("delay_seconds"), "n_records", "asked_at")
         )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyworks.functions import times
+from tallyworks.operators.joins import narrowed_to
 from tallyworks.sources.versioned import VersionedTable, parts_in
 from tallyworks.sources.workspace import materialize, scratch_scope
 
@@ -99,7 +100,7 @@ class OnceOnlyCounts:
         # `seen` is written last, so a repeated batch finds the same rows new as its first attempt did.
         if not has_batch(self.seen, batch_id):
             known = self.seen.read(parts)
-            new = materialize(batch.distinct().join(known, known.columns, "anti"))
+            new = materialize(batch.distinct().join(narrowed_to(known, batch, known.columns), known.columns, "anti"))
             add_counts(self.totals, self.count(new), self.keys, parts, batch_id)
             self.seen.append(new.select(*known.columns), batch=batch_id)
         return parts

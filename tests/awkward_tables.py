@@ -16,7 +16,8 @@ from tallyworks.sources.schemas import DOUBLE, LONG, STRING
 
 LINE = {"line_id": LONG, "file_name": STRING, "raw_line": STRING}
 LOOKUP = {"lookup_id": LONG, "city": STRING, "fetched_at": TimestampType(), "payload": STRING}
-RESPONSE = {"response_id": LONG, "latitude": DOUBLE, "longitude": DOUBLE, "fetched_at": TimestampType(), "payload": STRING}
+PLACE = {"latitude": DOUBLE, "longitude": DOUBLE}
+RESPONSE = {"response_id": LONG, **PLACE, "fetched_at": TimestampType(), "payload": STRING}
 
 # Borders of months, of the study days and of a change of clocks. April has no comments.
 MOMENTS = (
@@ -26,10 +27,10 @@ MOMENTS = (
 )
 BAD_TIMES = (None, "", "soon", "-1423915200", " 1423915200", "1423915200\n", "1423915200000", "2015-02-14", "١٤٢٣")
 PIECES = (
-    "roses", "Roses,", "violets", "well-known", "isn't", "they’re", "b4by", "$100+tax", "café", "café", "ÉCOLE",
-    "🙂🙂🙂", "🙂🙂🙂🙂", "ﬁnal", "zero​width", "about", "the", "—", "2015", '"quoted"', "back\\slash", "мороз",
+    "roses", "Roses,", "violets", "well-known", "isn't", "they’re", "b4by", "$100+tax", "café", "cafe\u0301", "ÉCOLE",
+    "🙂🙂🙂", "🙂🙂🙂🙂", "ﬁnal", "zero\u200bwidth", "about", "the", "—", "2015", '"quoted"', "back\\slash", "мороз",
 )
-GAPS = (" ", " ", " ", "  ", "\n", "\r\n", "\t", " ", " ", " ", "\x0b", "\x85", "—")
+GAPS = (" ", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u2028", "\x0b", "\x85", "—")
 COMMUNITIES = (None, "", " pad", "Pics", "pics", "PICS", "ﬁn", "🙂", *(f"small{n}" for n in range(40)))
 AUTHORS = (None, "", "[deleted]", "Ann", "ann", *(f"user{n}" for n in range(25)))
 UNUSABLE_LINES = (
@@ -38,6 +39,7 @@ UNUSABLE_LINES = (
     '{"id":"a","created_utc":1423915200} x', '{"id":"a","created_utc":1423.5,"retrieved_on":"7"}',
     '{"id":"a","created_utc":{"at":1},"retrieved_on":1.5}', '{"id":"raw\nbreak","created_utc":1423915200}',
 )
+DUMP_NAMES = ("comments_2015-02.json", "comments_2015-03.json", "comments_2015-05.json", "a/b [c]*%.txt", "")
 NOON = datetime(2015, 12, 7, 12, tzinfo=UTC)
 PLACES = ((48.25, 11.5), (0.0, 0.0), (90.0, -180.0), (-33.5, 151.0))
 
@@ -58,8 +60,12 @@ def write(folder: Path) -> None:
         "forecast_responses": (_responses(draw), RESPONSE),
     }
     for name, (content, fields) in tables.items():
-        records = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in content]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schemas.struct_of(fields))), folder / f"{name}.parquet")
+        write_rows(folder / f"{name}.parquet", content, fields)
+
+
+def write_rows(path: Path, rows: list[dict | tuple], fields: schemas.Fields) -> None:
+    records = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schemas.struct_of(fields))), path)
 
 
 def epoch(moment: str) -> int:
@@ -96,14 +102,15 @@ def _lines(draw: random.Random, comments: list[dict]) -> list[tuple]:
     lines = [("comments_2015-02.json", line) for line in UNUSABLE_LINES * 2] + [("only nulls.json", None)]
     for comment in comments[::2]:
         fields = {name: value for name, value in comment.items() if value is not None or draw.random() < 0.5}
-        fields |= {"id": comment["id"] + draw.choice(("", "x")), "retrieved_on": comment["retrieved_on"] + draw.randint(-1, 1)}
+        fields["id"] += draw.choice(("", "x"))
+        fields["retrieved_on"] += draw.randint(-1, 1)
         fields |= draw.choice(({}, {"edited": 1423915200}, {"edited": True}, {"awards": [1], "Meta": {"id": "inner"}}))
         if draw.random() < 0.3 and comment["created_utc"] not in BAD_TIMES:
             fields["created_utc"] = int(comment["created_utc"])
         shuffled = dict(draw.sample(sorted(fields.items()), len(fields)))
         line = json.dumps(shuffled, ensure_ascii=draw.random() < 0.5, indent=draw.choice((None, None, 1)))
         line = line.replace('"1423', '"1\\u003423') if draw.random() < 0.3 else line
-        name = draw.choice(("comments_2015-02.json", "comments_2015-03.json", "comments_2015-05.json", "a/b [c]*%.txt", ""))
+        name = draw.choice(DUMP_NAMES)
         lines += [(name, line)] * draw.choice((1, 1, 1, 2))
     return [(10**12 + 3 * number, *line) for number, line in enumerate(lines)]
 
@@ -141,7 +148,8 @@ def _matrices(draw: random.Random) -> tuple[list, list, list]:
     add("sparse", 3, 3, [(2, 2, 1.0), (None, 1, 1.0), (1, 1, 1.0)])
     add("sparse", 3, 3, [(1, 1, 1.0)])
     entries.extend([entries[-1]] * 400)
-    for bad in [(1, [1.0, 1.0]), (3, [1.0, 1.0]), (2, None), (2, []), (2, [1.0] * 3), *((2, [1.0, val]) for val in bad_values)]:
+    bad_rows = [(1, [1.0, 1.0]), (3, [1.0, 1.0]), (2, None), (2, []), (2, [1.0] * 3)]
+    for bad in bad_rows + [(2, [1.0, val]) for val in bad_values]:
         add("dense", 2, 2, [(1, [1.0, 1.0]), bad])
     add("dense", 2, 2, [])
 
@@ -185,13 +193,13 @@ def _responses(draw: random.Random) -> list[tuple]:
             "windSpeed": draw.uniform(0, 30),
             "pressure": draw.uniform(990, 1030),
         }
-        present = {name: value if draw.random() < 0.95 else None for name, value in fields.items() if draw.random() < 0.95}
+        present = {name: fields[name] if draw.random() < 0.95 else None for name in fields if draw.random() < 0.95}
         return present if draw.random() < 0.99 else None
 
     def payload() -> str | None:
         hours = [*range(draw.randrange(5), draw.randrange(20, 60)), 6, 3]
         whole = json.dumps({"hourly": {"data": list(map(record, hours))}}, indent=draw.choice((None, 1)))
-        hourly = (None, 3, {}, {"data": []}, {"data": {"time": 1}}, {"data": "none"}, {"data": [{"summary": "untimed"}]})
+        hourly = (None, 3, {}, *({"data": data} for data in ([], {"time": 1}, "none", [{"summary": "untimed"}])))
         mixed = {"data": [7, record(1), "text", [], record(2)]}
         others = [None, "", "[]", whole[:-9], whole + "}", *(json.dumps({"hourly": part}) for part in (*hourly, mixed))]
         return whole if draw.random() < 0.5 else draw.choice(others)

@@ -1,12 +1,10 @@
 """Turning NumPy arrays into stored matrices and back."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyworks.matrices.store import MatrixStore
 from tallyworks.sources import schemas
+from tests.awkward_tables import write_rows
 
 
 def store_of(spark, folder, sparse: dict | None = None, dense: dict | None = None) -> MatrixStore:
@@ -18,15 +16,14 @@ def store_of(spark, folder, sparse: dict | None = None, dense: dict | None = Non
         for key, cells in layouts["sparse"].items()
         for pos, (row, col) in enumerate(np.argwhere(cells), 1)
     ]
-    rows = [(key, number, row) for key, cells in layouts["dense"].items() for number, row in enumerate(cells.tolist(), 1)]
+    rows = [(key, *row) for key, cells in layouts["dense"].items() for row in enumerate(cells.tolist(), 1)]
     tables = {
         "matrix_shapes": (shapes, schemas.MATRIX_SHAPE),
         "sparse_entries": (entries, schemas.SPARSE_ENTRY),
         "dense_rows": (rows, schemas.DENSE_ROW),
     }
     for name, (content, fields) in tables.items():
-        records = [dict(zip(fields, row)) for row in content]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schemas.struct_of(fields))), folder / f"{name}.parquet")
+        write_rows(folder / f"{name}.parquet", content, fields)
     return MatrixStore(spark, str(folder))
 
 

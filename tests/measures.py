@@ -49,7 +49,8 @@ def components(links) -> dict[int, int]:
 def factor_error_ratio(factors: pd.DataFrame, cells: pd.DataFrame) -> float:
     """The factors' squared error as a share of that of predicting each row's mean."""
     vectors = {(row.matrix_id, row.side, row.index_no): np.array(row.factors) for row in factors.itertuples()}
-    predicted = [vectors[m, "row", i] @ vectors[m, "col", j] for m, i, j in zip(cells.matrix_id, cells.row_no, cells.col_no)]
+    places = zip(cells.matrix_id, cells.row_no, cells.col_no)
+    predicted = [vectors[matrix_id, "row", row] @ vectors[matrix_id, "col", col] for matrix_id, row, col in places]
     row_means = cells.groupby(["matrix_id", "row_no"]).val.transform("mean")
     return ((cells.val - predicted) ** 2).sum() / ((cells.val - row_means) ** 2).sum()
 

@@ -55,6 +55,8 @@ def test_from_saved_responses_to_a_city_series(spark, tmp_path):
     for name, document in {"lookups/Town.json": {"coord": {"lat": 1, "lon": 2}}, "saved/1.json": forecast}.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text(json.dumps(document))
-    cli.main(f"load-responses --lookups {tmp_path}/lookups --responses {tmp_path}/saved --output {tmp_path}".split(), spark)
+    saved = f"--lookups {tmp_path}/lookups --responses {tmp_path}/saved"
+    cli.main(f"load-responses {saved} --output {tmp_path}".split(), spark)
     cli.main(f"forecast --data {tmp_path} --output {tmp_path} --city Town --metrics wind".split(), spark)
-    assert rows_of(read_table(spark, str(tmp_path), "series"), "metric", "reading") == [("temperature", 10), ("wind", 3)]
+    series = read_table(spark, str(tmp_path), "series")
+    assert rows_of(series, "metric", "reading") == [("temperature", 10), ("wind", 3)]

@@ -37,10 +37,8 @@ def with_dates(result, column):
 
 
 def test_distinct_authors(spark, data_dir):
-    true = exact(
-        data_dir,
-        "SELECT period, community, count(*) n, count(DISTINCT nullif(author, '[deleted]')) authors FROM placed GROUP BY ALL",
-    )
+    authors = "count(DISTINCT nullif(author, '[deleted]'))"
+    true = exact(data_dir, f"SELECT period, community, count(*) n, {authors} authors FROM placed GROUP BY ALL")
     both = with_dates(estimates.approx_distinct_authors(spark, data_dir), "period").merge(true, how="outer")
     assert len(both) == len(true)
     assert ((both.n_authors - both.authors).abs() <= 0.05 * both.authors).all()
@@ -49,7 +47,8 @@ def test_distinct_authors(spark, data_dir):
 def test_vocabulary_sizes(spark, data_dir):
     spans = {"day": "comment_date", "month": "period", "total": "NULL"}
     sizes = f"count(*) n_words, count(DISTINCT word) words FROM {OCCURRENCES} GROUP BY ALL"
-    true = exact(data_dir, " UNION ".join(f"SELECT '{grain}' grain, {at} span_start, {sizes}" for grain, at in spans.items()))
+    grains = [f"SELECT '{grain}' grain, {start} span_start, {sizes}" for grain, start in spans.items()]
+    true = exact(data_dir, " UNION ".join(grains))
     both = with_dates(estimates.approx_vocabulary_size(spark, data_dir), "span_start").merge(true, how="outer")
     assert len(both) == len(true)
     assert ((both.n_distinct - both.words).abs() <= 0.05 * both.words).all()
@@ -67,7 +66,8 @@ def test_frequent_words(spark, data_dir):
 
 def test_quantiles(spark, data_dir):
     measured = exact(data_dir, "SELECT period, is_gilded, score, length(body) length FROM timed")
-    groups = measured.melt(["period", "is_gilded"], var_name="measure").dropna().groupby(["period", "is_gilded", "measure"])
+    keys = ["period", "is_gilded"]
+    groups = measured.melt(keys, var_name="measure").dropna().groupby([*keys, "measure"])
     found = with_dates(estimates.approx_gilded_quantiles(spark, data_dir), "period")
     assert len(found) == len(groups)
     for row in found.itertuples():
@@ -99,7 +99,8 @@ def test_a_search_that_starts_too_narrow_widens_itself(spark, medium_dir):
 
 def test_gilding_beats_the_score_alone_and_the_base_rate(spark, medium_dir):
     comments = newest_comments(medium_dir)
-    scored = estimates.gilded_prediction(spark, medium_dir).toPandas().merge(comments[comments.epoch >= CUTOFF], how="outer")
+    later = comments[comments.epoch >= CUTOFF]
+    scored = estimates.gilded_prediction(spark, medium_dir).toPandas().merge(later, how="outer")
     labels, base_rate = scored.is_gilded, comments[comments.epoch < CUTOFF].is_gilded.mean()
     assert scored.probability.between(0, 1, inclusive="neither").all()
     assert measures.area_under_roc(labels, scored.probability) > measures.area_under_roc(labels, scored.score.fillna(0))
@@ -123,7 +124,7 @@ def test_gilding_without_any_gilded_example(spark, awkward_dir, tmp_path):
 
 def test_the_activity_forecast_matches_the_weekly_mean_without_seeing_the_month(spark, data_dir):
     start = epoch("2015-01-01")
-    hours = exact(data_dir, f"SELECT (epoch - {start}) // 3600 step FROM timed WHERE epoch BETWEEN {start} AND {CUTOFF - 1}")
+    hours = exact(data_dir, f"SELECT (epoch - {start}) // 3600 step FROM timed WHERE month(period) BETWEEN 1 AND 4")
     history = pd.Series(np.bincount(hours.step, minlength=(CUTOFF - start) // 3600))
     weekly_mean = history.groupby(history.index % 168).mean().to_numpy()[(len(history) + np.arange(744)) % 168]
     found = estimates.activity_forecast(spark, data_dir).toPandas().sort_values("hour_start")
@@ -131,7 +132,8 @@ def test_the_activity_forecast_matches_the_weekly_mean_without_seeing_the_month(
     assert np.linalg.norm(found.n - found.predicted) <= 1.05 * np.linalg.norm(found.n - weekly_mean)
 
     past = inputs.comments(spark, data_dir).where(F.col("created_utc").try_cast("long") < CUTOFF)
-    np.testing.assert_allclose(rhythms.forecast_activity(past).toPandas().sort_values("hour_start").predicted, found.predicted)
+    blind = rhythms.forecast_activity(past).toPandas().sort_values("hour_start")
+    np.testing.assert_allclose(blind.predicted, found.predicted)
 
 
 def test_rhythm_clusters_improve_on_the_busiest_quarter_of_the_day(spark, data_dir):
@@ -153,9 +155,9 @@ def test_text_tells_the_community_better_than_naming_the_largest(spark, medium_d
 
 
 def test_topics_separate_two_vocabularies_and_their_days(spark):
-    themes = {"2015-02-14": ["roses", "hearts", "dinner", "candles"], "2015-02-27": ["dress", "blue", "gold", "stripes"]}
+    themes = {"2015-02-14": ["roses", "hearts", "dinner", "wine"], "2015-02-27": ["dress", "blue", "gold", "stripes"]}
     draw = np.random.default_rng(0)
-    texts = [(str(epoch(day)), " ".join(draw.choice(words, 12)) + " about") for day, words in themes.items() for _ in range(300)]
+    texts = [(str(epoch(day)), " ".join([*draw.choice(themes[day], 12), "about"])) for day in list(themes) * 300]
     comments = spark.createDataFrame([*texts, (texts[0][0], "a b")], "created_utc string, body string")
     found = language.comment_topics(comments, spark.sql("SELECT 'about' AS word"), topics=2, leading=4).toPandas()
     np.testing.assert_allclose(found.groupby("comment_date").share.sum(), 1)
@@ -166,7 +168,9 @@ def test_topics_separate_two_vocabularies_and_their_days(spark):
 def test_felt_temperature_equals_least_squares(spark, data_dir):
     inputs_used = ["temperature", "humidity", "wind", "one"]
     records = measures.query(data_dir, f"WITH {FORECASTS} SELECT *, 1 one FROM elements").dropna(subset=inputs_used)
-    known, lacking = records.dropna(subset="apparent"), records[records.apparent.isna()].sort_values(["response_id", "pos"])
+    known, lacking = records.dropna(subset="apparent"), records[records.apparent.isna()]
     predicted = lacking[inputs_used] @ np.linalg.lstsq(known[inputs_used], known.apparent)[0]
-    expected = [(*key, pytest.approx(value), len(known)) for *key, value in zip(lacking.response_id, lacking.pos, predicted)]
-    assert rows_of(estimates.apparent_temperature_model(spark, data_dir)) == expected
+    expected = sorted(zip(lacking.response_id, lacking.pos, predicted))
+    assert rows_of(estimates.apparent_temperature_model(spark, data_dir)) == [
+        (response_id, pos, pytest.approx(value), len(known)) for response_id, pos, value in expected
+    ]

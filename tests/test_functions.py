@@ -15,7 +15,13 @@ def evaluate(spark):
     return run
 
 
-TEXTS = ["I can't  wait—it's 2015, well-known LOVE!", "Roses\nare red; roses cost $100+tax", "Café b4by they’re", "", None]
+TEXTS = [
+    "I can't  wait—it's 2015, well-known LOVE!",
+    "Roses\nare red; roses cost $100+tax",
+    "Café b4by they’re",
+    "",
+    None,
+]
 
 
 def test_words_fuse_around_deleted_signs_and_keep_symbols(evaluate):
@@ -39,12 +45,12 @@ def test_tokens_split_at_dashes_and_keep_apostrophes(evaluate):
 
 
 def test_word_length_counts_code_points(evaluate):
-    assert evaluate(text.words, ["🙂🙂🙂 🙂🙂🙂🙂", "abé"]) == [["🙂🙂🙂🙂"], ["abé"]]
+    assert evaluate(text.words, ["🙂🙂🙂 🙂🙂🙂🙂", "abe\u0301"]) == [["🙂🙂🙂🙂"], ["abe\u0301"]]
 
 
 def test_a_no_break_space_parts_words_but_fuses_tokens(evaluate):
-    assert evaluate(text.words, ["left right"]) == [["left", "right"]]
-    assert evaluate(text.tokens, ["left right"]) == [["leftright"]]
+    assert evaluate(text.words, ["left\u00a0right"]) == [["left", "right"]]
+    assert evaluate(text.tokens, ["left\u00a0right"]) == [["leftright"]]
 
 
 def test_very_long_texts_and_words_are_read_whole(evaluate):
@@ -58,7 +64,8 @@ def test_only_one_to_ten_ascii_digits_are_a_time(evaluate):
 
 
 def test_times_are_read_in_utc(evaluate):
-    assert evaluate(times.time_text, [1420070668, 0, None], "long") == ["2015-01-01 00:04:28", "1970-01-01 00:00:00", None]
+    assert evaluate(times.time_text, [1420070668, None], "long") == ["2015-01-01 00:04:28", None]
+    assert evaluate(times.time_text, [0], "long") == ["1970-01-01 00:00:00"]
     assert evaluate(times.month_of, [1425167999, 1425168000], "long") == [date(2015, 2, 1), date(2015, 3, 1)]
 
 

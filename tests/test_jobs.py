@@ -21,9 +21,11 @@ from tests.stops import Stopped, stop_before_publishing
 def test_every_line_is_stored_or_quarantined_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path):
     lines = inputs.lines(spark, awkward_dir)
     first, second = (ingest.ingest(lines, str(tmp_path)) for _ in range(2))
-    assert sorted(rows_of(first.comments, "line_id") + rows_of(first.quarantine, "line_id")) == rows_of(lines, "line_id")
+    stored_or_quarantined = first.comments.select("line_id").union(first.quarantine.select("line_id"))
+    assert rows_of(stored_or_quarantined) == rows_of(lines, "line_id")
     assert set(rows_of(first.quarantine.drop("reason"))) <= set(rows_of(lines))
-    assert (rows_of(first.comments), rows_of(first.quarantine)) == (rows_of(second.comments), rows_of(second.quarantine))
+    assert rows_of(first.comments) == rows_of(second.comments)
+    assert rows_of(first.quarantine) == rows_of(second.quarantine)
     assert "2015-02-01" in VersionedTable(spark, f"{tmp_path}/comment_log").parts
 
 
@@ -39,7 +41,8 @@ def test_a_merge_survives_a_stop_and_merging_again_changes_nothing(spark, awkwar
     assert not archive.merge(lines).isEmpty()
     assert archive.merge(lines).isEmpty()
     assert archive.table.version == 2
-    assert {reason for (reason,) in rows_of(archive.quarantine.read(), "reason")} == {"blank", "malformed", "no_id", "no_fetch_time"}
+    reasons = {reason for (reason,) in rows_of(archive.quarantine.read(), "reason")}
+    assert reasons == {"blank", "malformed", "no_id", "no_fetch_time"}
     assert archive.quarantine.read().count() == ingest.screen_fetches(lines).quarantine.count()
 
 

@@ -56,7 +56,8 @@ def test_wrong_names_and_types_are_refused(spark, tmp_path, table, damage, compl
 
 def test_column_order_and_narrower_numbers_are_accepted(spark, tmp_path):
     store = store_of(spark, tmp_path, sparse={1: np.eye(3)})
-    write_table(spark.sql("SELECT 3 AS ncol, 3 AS nrow, 'sparse' AS layout, 1 AS matrix_id"), store.folder, "matrix_shapes")
+    shapes = spark.sql("SELECT 3 AS ncol, 3 AS nrow, 'sparse' AS layout, 1 AS matrix_id")
+    write_table(shapes, store.folder, "matrix_shapes")
     assert rows_of(check_sparse(store), "n_entries", "is_valid") == [(3, True)]
 
 
@@ -80,7 +81,7 @@ def test_products_of_all_layouts_equal_numpy(spark, tmp_path, request, large):
     ]
     operands = dict(enumerate(cells for case in cases for cells in case))
     store = store_of(spark, tmp_path, operands, {key + 100: cells for key, cells in operands.items()})
-    pairs = [(left + 2 * n, right + 2 * n + 1) for n in range(len(cases)) for left, right in product((0, 100), repeat=2)]
+    pairs = [(left + key, right + key + 1) for key, left, right in product(list(operands)[::2], (0, 100), (0, 100))]
     pairs += pairs[-4:]
 
     results = jobs.multiply(store, multiply_requests(spark, pairs), f"{tmp_path}/out").results
@@ -97,7 +98,8 @@ def test_a_restart_stores_each_product_once_and_refusals_stop_nothing(spark, tmp
     with stop_before_publishing("matrix_shapes"), pytest.raises(Stopped):
         jobs.multiply(*job)
     served = jobs.multiply(*job)
-    assert rows_of(served.outcomes, "request_id", "status") == [(0, "ok"), (1, "shape_mismatch"), (2, "unknown_operand")]
+    statuses = dict(rows_of(served.outcomes, "request_id", "status"))
+    assert statuses == {0: "ok", 1: "shape_mismatch", 2: "unknown_operand"}
     np.testing.assert_equal(arrays_of(served.results), {0: tall @ tall.T})
 
 
@@ -124,7 +126,8 @@ def test_repair_accounts_for_every_entry_and_a_second_repair_removes_none(spark,
 def test_conversions_record_refusals_and_keep_the_shapes_of_zero_matrices(spark, awkward_dir, tmp_path):
     store = MatrixStore(spark, awkward_dir)
     served = jobs.densify(store, inputs.matrix_requests(spark, awkward_dir), f"{tmp_path}/dense")
-    assert set(rows_of(served.outcomes, "status")) == {("ok",), ("unknown_operand",), ("other_layout",), ("invalid_operand",)}
+    statuses = {status for (status,) in rows_of(served.outcomes, "status")}
+    assert statuses == {"ok", "unknown_operand", "other_layout", "invalid_operand"}
     restored = jobs.sparsify(served.results, f"{tmp_path}/sparse")
     np.testing.assert_equal(arrays_of(restored), arrays_of(served.results))
 

@@ -53,7 +53,8 @@ def test_spectral_norms(spark, tmp_path, limit):
     }
     found = spectral_norm.spectral_norms(valid_sparse(store_of(spark, tmp_path, cases)), limit)
     assert rows_of(found) == [
-        (key, np.count_nonzero(cells), pytest.approx(np.linalg.norm(cells, 2), rel=0.05)) for key, cells in cases.items()
+        (key, np.count_nonzero(cells), pytest.approx(np.linalg.norm(cells, 2), rel=0.05))
+        for key, cells in cases.items()
     ]
 
 

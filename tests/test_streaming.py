@@ -43,7 +43,8 @@ def test_resuming_after_a_stop_loses_and_repeats_nothing(spark, awkward_dir, tmp
             pq.write_table(rows.filter(chosen), tmp_path / name / f"{half}.parquet")
 
     def catch_up():
-        streams = [arriving(spark, f"{tmp_path}/{name}", read_table(spark, awkward_dir, name).schema) for name in tables]
+        schemas = {name: read_table(spark, awkward_dir, name).schema for name in tables}
+        streams = [arriving(spark, f"{tmp_path}/{name}", schema) for name, schema in schemas.items()]
         stop_words = [inputs.stop_words(spark, awkward_dir)] if job is LiveDailyWords else []
         return job(spark, f"{tmp_path}/out", *stop_words).catch_up(*streams)
 

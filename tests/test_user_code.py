@@ -9,7 +9,10 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def test_a_mapper_may_give_any_number_of_records(spark):
-    repeated = flat_map(spark.range(4), lambda row: [(str(row["id"]), n) for n in range(row["id"])], "text string, n int")
+    def count_below(row):
+        return [(str(row["id"]), n) for n in range(row["id"])]
+
+    repeated = flat_map(spark.range(4), count_below, "text string, n int")
     assert rows_of(repeated) == [("1", 0), ("2", 0), ("2", 1), ("3", 0), ("3", 1), ("3", 2)]
 
 
