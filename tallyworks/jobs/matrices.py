@@ -47,18 +47,32 @@ def multiply(store: MatrixStore, requests: DataFrame, output: str, layouts: tupl
 
     sparse_results = dense_results = None
     if not layouts or DENSE not in layouts:
-        accepted = outcomes.where(F.col("layout") == SPARSE)
-        wanted = _distinct_products(accepted)
-        entries = products.sparse_products(wanted, belonging_to(store.entries, products.operands_of(wanted))).entries
-        sparse_results = SparseMatrices(*_for_each_request(accepted, wanted, in_row_major_order(entries)))
+        asked = _Asked(outcomes.where(F.col("layout") == SPARSE))
+        entries = in_row_major_order(products.sparse_products(asked.distinct, store.entries).entries)
+        sparse_results = SparseMatrices(asked.shapes, asked.with_repeats(entries))
     if dense:
-        accepted = outcomes.where(F.col("layout") == DENSE)
-        wanted = _distinct_products(accepted)
-        rows = materialize(products.dense_products(wanted, dense, sparse).rows)
-        dense_results = DenseMatrices(*_for_each_request(accepted, wanted, rows))
+        asked = _Asked(outcomes.where(F.col("layout") == DENSE))
+        rows = materialize(products.dense_products(asked.distinct, dense, sparse).rows)
+        dense_results = DenseMatrices(asked.shapes, asked.with_repeats(rows))
     return Served(outcomes, write_matrices(output, sparse_results, dense_results))
 
 
+class _Asked:
+    """Accepted requests as the shapes of their results, and the `distinct` products among them."""
+
+    def __init__(self, accepted: DataFrame) -> None:
+        self.shapes = accepted.withColumnRenamed("request_id", "matrix_id")
+        is_first = F.col("matrix_id") == F.col("first_request")
+        self.distinct = self.shapes.where(is_first).drop("first_request", "status", "layout")
+        self._repeats = self.shapes.where(~is_first).select("first_request", "matrix_id").toDF("matrix_id", "copy_id")
+
+    def with_repeats(self, content: DataFrame) -> DataFrame:
+        """The content of the distinct products, and a copy of it for every repeated request."""
+        repeated = belonging_to(content, self._repeats.select("matrix_id").distinct())
+        copies = product_join(repeated, self._repeats, ["matrix_id"]).withColumn("matrix_id", F.col("copy_id"))
+        return content.unionByName(copies.drop("copy_id"))
+
+
 def summarize_products(served: Served) -> DataFrame:
     """Each request's status and, from what was stored, its product's non-zero cells and their absolute sum."""
     cells = served.results.rows.select("matrix_id", F.explode("vals").alias("val"))
@@ -117,18 +131,3 @@ def build_term_matrix(comments: DataFrame, stop_words: DataFrame, output: str, m
     entries = in_row_major_order(cells)
     write_matrices(output, SparseMatrices(shape.where(F.col("nrow") > 0), entries))
     return entries
-
-
-def _distinct_products(accepted: DataFrame) -> DataFrame:
-    same_product = accepted.groupBy("left_id", "right_id", "nrow", "inner", "ncol", "density")
-    return materialize(same_product.agg(F.min("request_id").alias("matrix_id")))
-
-
-def _for_each_request(accepted: DataFrame, computed: DataFrame, content: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shapes and the content of the computed products, repeated under the id of every request for them."""
-    operands = ["left_id", "right_id"]
-    askers = lookup_join(accepted, computed.select(*operands, "matrix_id"), operands).select("matrix_id", "request_id")
-    repeats = materialize(askers.where(F.col("request_id") != F.col("matrix_id")))
-    repeated = belonging_to(content, repeats.select("matrix_id").distinct())
-    copies = product_join(repeated, repeats, ["matrix_id"]).withColumn("matrix_id", F.col("request_id"))
-    return accepted.withColumnRenamed("request_id", "matrix_id"), content.unionByName(copies.drop("request_id"))

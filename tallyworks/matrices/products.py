@@ -4,8 +4,6 @@ The wanted products are rows of a table: the result's matrix_id, nrow and ncol,
 right_id, and `inner`, the length of the index they share.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +13,37 @@ from tallyworks.matrices.store import CELL, ENTRY, SHAPE, DenseMatrices, SparseM
 from tallyworks.operators.joins import product_join
 from tallyworks.sources.workspace import materialize
 
+SIDES = ("left_id", "right_id")
 # Below one value per tile row, multiplying a tile's zeros costs more than joining its entries.
 MIN_TILE_DENSITY = 1 / tiles.TILE
 
 
 def sparse_products(products: DataFrame, entries: DataFrame) -> SparseMatrices:
     """Multiply by joining entries on the shared index, so the work follows the entries and not the shape."""
-    entries = entries.select(*ENTRY)
+    left, right = (belonging_to(entries.select(*ENTRY), operands_of(products, side)) for side in SIDES)
     wanted = products.select("matrix_id", "left_id", "right_id")
-    left = product_join(entries.toDF("left_id", "row_no", "step", "left"), wanted, ["left_id"]).drop("left_id")
-    right = entries.toDF("right_id", "step", "col_no", "right")
-    return SparseMatrices(products.select(*SHAPE), sum_terms(product_join(left, right, ["right_id", "step"])))
+    left = product_join(left.toDF("left_id", "row_no", "step", "left"), wanted, ["left_id"]).drop("left_id")
+    meeting = product_join(left, right.toDF("right_id", "step", "col_no", "right"), ["right_id", "step"])
+    return SparseMatrices(products.select(*SHAPE), sum_terms(meeting))
 
 
 def dense_products(products: DataFrame, dense: DenseMatrices, sparse: SparseMatrices | None = None) -> DenseMatrices:
     """Products with a dense operand. `products` also gives the `density` of the emptier operand."""
     is_full_enough = F.col("density") >= MIN_TILE_DENSITY
     tiled, joined = products.where(is_full_enough), products.where(~is_full_enough)
-    operands = [tiles.row_strips(dense.rows), *([entry_strips(sparse.entries)] if sparse else [])]
-    packed = tiles.pack(belonging_to(reduce(DataFrame.unionByName, operands), operands_of(tiled)))
-    strips = tiles.multiply_tiles(tiled, materialize(packed))
+    operands = tiles.row_strips(dense.rows)
+    if sparse:
+        operands = operands.unionByName(entry_strips(sparse.entries))
+    packed = materialize(tiles.pack(belonging_to(operands, operands_of(tiled, *SIDES))))
+    strips = tiles.multiply_tiles(tiled, *(belonging_to(packed, operands_of(tiled, side)) for side in SIDES))
     if sparse and not joined.isEmpty():
-        entries = belonging_to(sparse.entries.unionByName(to_sparse(dense).entries), operands_of(joined))
+        entries = belonging_to(sparse.entries.unionByName(to_sparse(dense).entries), operands_of(joined, *SIDES))
         strips = strips.unionByName(entry_strips(sparse_products(joined, materialize(entries)).entries))
     return from_strips(products.select(*SHAPE), strips)
 
 
-def operands_of(products: DataFrame) -> DataFrame:
-    return products.select(F.explode(F.array("left_id", "right_id")).alias("matrix_id")).distinct()
+def operands_of(products: DataFrame, *sides: str) -> DataFrame:
+    return products.select(F.explode(F.array(*sides)).alias("matrix_id")).distinct()
 
 
 def terms(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.matrices.store import DENSE, SPARSE, MatrixStore, SparseMatrices, belonging_to
 from tallyworks.matrices.validation import valid_sparse
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.sizing import sized
 from tallyworks.sources import schemas
 from tallyworks.sources.workspace import materialize
 
@@ -17,10 +18,14 @@ def review_products(
 ) -> DataFrame:
     """Each multiply request's `status`, and if that is ok the product's `layout` and sizes.
 
-    With `layouts`, requests whose left and right operands have other layouts are refused.
+    `first_request` is the earliest request for the same two operands. With `layouts`, requests whose left
+    and right operands have other layouts are refused.
     """
+    asked, operands = _asking_for(requests, "multiply"), ["left_id", "right_id"]
     catalog = _catalog(store, valid_shapes)
-    reviewed = _with_operand(_with_operand(_asking_for(requests, "multiply"), catalog, "left"), catalog, "right")
+    firsts = asked.groupBy(*operands).agg(F.min("request_id").alias("first_request"))
+    reviewed = lookup_join(asked, sized(firsts), operands, "left")
+    reviewed = _with_operand(_with_operand(reviewed, catalog, "left"), catalog, "right")
     left, right = F.col("left"), F.col("right")
     is_unwanted = (left["layout"] != layouts[0]) | (right["layout"] != layouts[1]) if layouts else F.lit(False)
     status = (
@@ -38,7 +43,7 @@ def review_products(
         "density": F.least(left["density"], right["density"]),
     }
     described = (F.when(F.col("status") == "ok", value).alias(name) for name, value in product.items())
-    return reviewed.withColumn("status", status).select("request_id", "left_id", "right_id", "status", *described)
+    return reviewed.withColumn("status", status).select("request_id", *operands, "first_request", "status", *described)
 
 
 def review_conversions(requests: DataFrame, store: MatrixStore, valid_sparse_shapes: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def pack(strips: DataFrame) -> DataFrame:
     )
 
 
-def multiply_tiles(products: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The strips of each product. A result tile is summed within each task before it is shuffled."""
-    left = product_join(tiles.toDF("left_id", "down", "step", "left"), products, ["left_id"], TILE_PAIRS_PER_PIECE)
-    right = tiles.toDF("right_id", "step", "across", "right")
+def multiply_tiles(products: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The strips of each product, from the operands' tiles. A result tile is summed within each task first."""
+    left = product_join(left.toDF("left_id", "down", "step", "left"), products, ["left_id"], TILE_PAIRS_PER_PIECE)
+    right = right.toDF("right_id", "step", "across", "right")
     pairs = product_join(left, right, ["right_id", "step"], TILE_PAIRS_PER_PIECE).select(
         "matrix_id",
         "down",

@@ -15,7 +15,7 @@ def fill_felt_temperature(responses: DataFrame) -> DataFrame:
     """`predicted_f` for the records that lack a felt temperature, by least squares on those that have one.
 
     One aggregation gives the means and covariances, and the fit is a 3 by 3 system. If the inputs are
-    collinear, the solution with the smallest weights is taken.
+    collinear, the solution with the smallest weights is taken. With nothing to learn from, nothing is filled.
     """
     records = parse_forecasts(responses, [*INPUTS, TARGET]).select("response_id", F.posexplode("records"))
     records = materialize(records.selectExpr("response_id", "pos + 1L AS pos", "col.*").dropna(subset=INPUTS))
@@ -27,6 +27,6 @@ def fill_felt_temperature(responses: DataFrame) -> DataFrame:
     system = np.reshape(covariances, (len(INPUTS), len(columns)))
     weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-12)[0].tolist()
     predicted = means[-1] + sum(weight * (F.col(name) - mean) for name, weight, mean in zip(INPUTS, weights, means))
-    return records.where(F.col(TARGET).isNull()).select(
+    return records.where(F.col(TARGET).isNull() & F.lit(n_train > 0)).select(
         "response_id", "pos", predicted.alias("predicted_f"), F.lit(n_train).cast("long").alias("n_train")
     )

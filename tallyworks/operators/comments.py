@@ -22,11 +22,11 @@ def during(comments: DataFrame, spans: Iterable[tuple[int, int]]) -> DataFrame:
     """The timed comments within any of the spans, each given by its first and last second."""
     created, inside = F.col("created_utc"), F.lit(False)
     for first, last in spans:
+        within = created.try_cast("long").between(first, last)
         if 10**9 <= first and last < 10**10:
             # Ten-digit numbers sort like their text, and a test on the raw text reaches the scan.
-            inside |= created.between(str(first), str(last))
-        else:
-            inside |= created.try_cast("long").between(first, last)
+            within = created.between(str(first), str(last)) & within
+        inside |= within
     return timed(comments.where(inside))
 
 

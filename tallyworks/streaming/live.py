@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions import times
 from tallyworks.operators.joins import narrowed_to
+from tallyworks.sources import files
 from tallyworks.sources.versioned import VersionedTable, parts_in
 from tallyworks.sources.workspace import materialize, scratch_scope
 
@@ -40,6 +41,7 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval like '1 minute', or without one until they are drained."""
+        self._check_part_length()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -68,6 +70,14 @@ class LiveJob(ABC):
         part = None if epoch is None else self.span(epoch)
         return VersionedTable(self.spark, f"{self.folder}/{name}", part, schema)
 
+    def _check_part_length(self) -> None:
+        """Rows stored under parts of another length would never be found again."""
+        path, settings = f"{self.folder}/settings.json", {"part_days": self.part_days}
+        if not files.exists(self.spark, path):
+            files.create_json(self.spark, path, settings)
+        elif (stored := files.read_json(self.spark, path)) != settings:
+            raise ValueError(f"{self.folder} was started with {stored}, not {settings}")
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.absorb(materialize(batch, self.spark), batch_id)

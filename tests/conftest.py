@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # An odd zone, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -50,6 +50,12 @@ def test_loaded_dumps_are_a_data_folder(spark, dumps, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), "overall_chart")) == [(1, "pics", 2)]
 
 
+def test_following_a_folder_until_it_is_drained(spark, tmp_path):
+    spark.sql("SELECT 'a' AS id, '7200' AS created_utc, 1L AS gilded").write.parquet(f"{tmp_path}/inbox")
+    cli.main(f"follow --job hourly-activity --inboxes {tmp_path}/inbox --output {tmp_path}".split(), spark)
+    assert rows_of(read_table(spark, str(tmp_path), "hourly"), "n", "n_gilded") == [(1, 1)]
+
+
 def test_from_saved_responses_to_a_city_series(spark, tmp_path):
     forecast = {"latitude": 1, "longitude": 2, "hourly": {"data": [{"time": 0, "temperature": 50, "windSpeed": 3}]}}
     for name, document in {"lookups/Town.json": {"coord": {"lat": 1, "lon": 2}}, "saved/1.json": forecast}.items():

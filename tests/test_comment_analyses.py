@@ -60,6 +60,11 @@ def test_hourly_series(around_march):
     assert rows_of(activity.hourly_activity(around_march.where(is_gilded()), MARCH)) == [(date(2015, 3, 9), 10, 1, 1)]
 
 
+def test_a_short_time_that_sorts_like_march_is_not_in_march(spark):
+    comments = spark.createDataFrame([("1426", 0), ("142600000", 0)], "created_utc string, gilded long")
+    assert activity.hourly_activity(comments, MARCH).isEmpty()
+
+
 def test_weekday_totals(around_march):
     profile = activity.weekday_profile(around_march, MARCH)
     assert rows_of(profile, "pos", "mark", "n") == [(1, "Monday Hour: 10", 4), (2, "Sunday Hour: 23", 1)]

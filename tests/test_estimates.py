@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.models import gilding, language, rhythms
+from tallyworks.models import felt_temperature, gilding, language, rhythms
 from tallyworks.operators import similarity
 from tallyworks.plans import estimates, inputs
 from tallyworks.plans.inputs_sql import FORECASTS, LOGGED_COMMENTS, NOT_A_STOP_WORD, WORDS
@@ -174,3 +174,9 @@ def test_felt_temperature_equals_least_squares(spark, data_dir):
     assert rows_of(estimates.apparent_temperature_model(spark, data_dir)) == [
         (response_id, pos, pytest.approx(value), len(known)) for response_id, pos, value in expected
     ]
+
+
+def test_felt_temperature_needs_something_to_learn_from(spark):
+    payload = '{"hourly": {"data": [{"temperature": 50, "humidity": 0.5, "windSpeed": 3}]}}'
+    responses = spark.createDataFrame([(1, payload)], "response_id long, payload string")
+    assert felt_temperature.fill_felt_temperature(responses).isEmpty()

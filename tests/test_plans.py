@@ -1,5 +1,7 @@
 """Every query with an exact result against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.plans import (
@@ -172,13 +174,32 @@ STEPS = {
 }
 
 
+def run_selected(request, spark, data_dir):
+    """Start the queries of all tests that use a fixture. On small data Spark mostly waits, so several run at once."""
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test.callspec.params["query"] for test in users]
+    pool = ThreadPoolExecutor(max_workers=6)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {query: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in selected}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("query", JOBS)
-def test_on_sample_data(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, JOBS[query])
+def test_on_sample_data(sample_results, small_dir, query):
+    assert_matches_sql(sample_results[query].result(), small_dir, JOBS[query])
 
 
 @pytest.mark.parametrize("query", JOBS | STEPS)
-def test_on_awkward_data(spark, awkward_dir, query):
-    result = query(spark, awkward_dir).toArrow()
+def test_on_awkward_data(awkward_results, awkward_dir, query):
+    result = awkward_results[query].result()
     assert len(result) > 0
     assert_matches_sql(result, awkward_dir, (JOBS | STEPS)[query])

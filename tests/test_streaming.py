@@ -82,6 +82,14 @@ def test_late_comments_of_the_day_before_unflag_a_burst(spark, tmp_path):
     assert job.result.read().count() == 2
 
 
+def test_a_folder_keeps_the_part_length_it_was_started_with(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    comments = arriving(spark, f"{tmp_path}/inbox", "subreddit string, created_utc string")
+    assert LiveBursts(spark, f"{tmp_path}/out", part_days=7).catch_up(comments).isEmpty()
+    with pytest.raises(ValueError, match="was started with"):
+        LiveBursts(spark, f"{tmp_path}/out").catch_up(comments)
+
+
 def test_a_replay_comes_in_several_batches(spark, small_dir, tmp_path):
     comments = inputs.comments(spark, small_dir)
     sink = replay(comments, "retrieved_on", f"{tmp_path}/inbox").writeStream.format("noop")
