@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices import convert, products, svd
+from tallyworks.matrices import convert, products, svd, verification
 from tallyworks.matrices.repair import repair_sparse
 from tallyworks.matrices.requests import review_conversions, review_products
 from tallyworks.matrices.store import (
@@ -86,12 +86,18 @@ def summarize_products(served: Served) -> DataFrame:
     return described.select("request_id", "status", "layout", "nrow", "ncol", *sizes)
 
 
+def verify_products(store: MatrixStore, served: Served) -> DataFrame:
+    """Whether each stored product equals the product of its stored operands, without multiplying again."""
+    accepted = served.outcomes.where(F.col("status") == "ok").withColumnRenamed("request_id", "matrix_id")
+    return verification.wrong_rows(accepted, store, served.results).withColumnRenamed("matrix_id", "request_id")
+
+
 def densify(store: MatrixStore, requests: DataFrame, output: str) -> Served:
     """Serve the to_dense requests."""
     outcomes = write_table(review_conversions(requests, store, valid_sparse(store).shapes), output, "outcomes")
     accepted = outcomes.where(F.col("status") == "ok").withColumnRenamed("request_id", "matrix_id")
-    operands = store.entries.drop("pos").withColumnRenamed("matrix_id", "left_id")
-    entries = product_join(operands, accepted.select("matrix_id", "left_id"), ["left_id"])
+    operands = belonging_to(store.entries.drop("pos"), products.operands_of(accepted, "left_id"))
+    entries = product_join(operands.withColumnRenamed("matrix_id", "left_id"), accepted, ["left_id"])
     return Served(outcomes, write_matrices(output, dense=convert.to_dense(SparseMatrices(accepted, entries))))
 
 

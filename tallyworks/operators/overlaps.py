@@ -75,7 +75,7 @@ def shared_totals(
     shards = tasks * max(1, math.ceil(work / (PRODUCTS_PER_PIECE * PIECES_PER_SHARD * tasks)))
     columns = {"item": "owners.item", "pieces": "owners.pieces", "other": "partners.item"}
     if "weight" in lists.schema["owners"].dataType.elementType.names:
-        columns |= {"weight": "owners.weight", "other_weight": "partners.weight"}
+        columns = {"weight": "owners.weight", **columns, "other_weight": "partners.weight"}
     salt = F.xxhash64(*lists.drop("owners", "partners").columns)
     lists = lists.select(salt.alias("salt"), *(F.col(source).alias(name) for name, source in columns.items()))
     parcel = ", ".join(f"{name} array<{kind}>" for name, kind in lists.drop("salt").dtypes)
@@ -90,30 +90,33 @@ def shared_totals(
 
 
 def _deal_out(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Make a parcel for each shard, with its owners from each list and those lists' partners."""
+    """Make a parcel for each shard, with its hand of owners from each list and those lists' partners."""
     for lists in batches:
-        list_no = pc.list_parent_indices(lists["item"]).to_numpy()
-        home = (pd.util.hash_array(_flat(lists["item"])) % shards).astype(np.int64)
-        shard = (home + lists["salt"].to_numpy()[list_no] % _flat(lists["pieces"])) % shards
-        runs, n_owners = np.unique(shard * len(lists) + list_no, return_counts=True)
-        run_shard, run_list = np.divmod(runs, len(lists))
-        order = np.argsort(shard, kind="stable")
-
-        # Partners are copied for every run, so the parcels leave in instalments of bounded size.
-        copied = np.cumsum(_lengths(lists["other"])[run_list]) // PRODUCTS_PER_PIECE
-        cuts = np.flatnonzero(np.diff(copied)) + 1
-        instalments = (np.split(values, cuts) for values in (run_shard, run_list, n_owners))
-        for targets, sources, sizes, owners in zip(*instalments, np.split(order, np.cumsum(n_owners)[cuts - 1])):
-            parcel_shard, n_runs = np.unique(targets, return_counts=True)
-            parcels = {"shard": parcel_shard.astype(np.int32)}
-            for name in lists.column_names[1:]:
-                column = lists[name]
-                dealt = column.take(sources) if name.startswith("other") else _cut(column.flatten().take(owners), sizes)
-                parcels[name] = _cut(dealt, n_runs)
-            yield pa.record_batch(parcels)
+        partner_columns = [name for name in lists.column_names if name.startswith("other")]
+        shard, list_no, hands = _split_owners(lists.drop_columns(partner_columns), shards)
+        # Partners are copied for every hand, so the parcels leave in instalments of bounded size.
+        instalment = np.cumsum(_lengths(lists["other"])[list_no]) // PRODUCTS_PER_PIECE
+        for leaving in np.split(np.arange(len(hands)), np.flatnonzero(np.diff(instalment)) + 1):
+            targets, n_hands = np.unique(shard[leaving], return_counts=True)
+            contents = hands.take(leaving), lists.select(partner_columns).take(list_no[leaving])
+            parcels = {name: _cut(side[name], n_hands) for side in contents for name in side.column_names}
+            yield pa.record_batch({"shard": targets.astype(np.int32), **parcels})
+
+
+def _split_owners(lists: pa.RecordBatch, shards: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Cut each list's owners into one hand per shard. Return each hand's shard and list, and the hands, by shard."""
+    list_no = pc.list_parent_indices(lists["item"]).to_numpy()
+    home = (pd.util.hash_array(_flat(lists["item"])) % shards).astype(np.int64)
+    piece = lists["salt"].to_numpy()[list_no] % _flat(lists["pieces"])
+    hand_no = (home + piece) % shards * len(lists) + list_no
+    hand_nos, sizes = np.unique(hand_no, return_counts=True)
+    order, owners = np.argsort(hand_no), lists.drop_columns("salt")
+    hands = {name: _cut(owners[name].flatten().take(order), sizes) for name in owners.column_names}
+    return *np.divmod(hand_nos, len(lists)), pa.record_batch(hands)
 
 
 def _add_up(parcels: pa.Table, wanted: Callable[[Totals], np.ndarray] | None, symmetric: bool) -> pa.Table:
+    """Multiply out one shard's parcels. Each (item, other) is a cell with a number, by which it is totalled."""
     items, first_seen, item_codes = np.unique(_flat(parcels["item"]), return_index=True, return_inverse=True)
     other_codes, others = pd.factorize(_flat(parcels["other"]), sort=True)
     n_owners, n_partners = (_lengths(pc.list_flatten(parcels[side])) for side in ("item", "other"))

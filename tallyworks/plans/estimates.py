@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import reports
-from tallyworks.models import felt_temperature, gilding, language, rhythms
+from tallyworks.models import felt_temperature, gilding, origins, rhythms, topics
 from tallyworks.operators import similarity, sketches
 from tallyworks.plans import inputs
 from tallyworks.sources.workspace import new_folder
@@ -51,12 +51,12 @@ def community_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the 25 leading communities each comment from May 2015 on reads like."""
-    return language.community_from_text(inputs.comments(spark, data_dir))
+    return origins.community_from_text(inputs.comments(spark, data_dir))
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments' topics, with their leading words and their share of every day."""
-    return language.comment_topics(inputs.comments(spark, data_dir), inputs.stop_words(spark, data_dir))
+    return topics.comment_topics(inputs.comments(spark, data_dir), inputs.stop_words(spark, data_dir))
 
 
 def apparent_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,11 @@ def matmul_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.summarize_products(_multiply(spark, data_dir))
 
 
+def matmul_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored product, how many of its rows fail an independent check against the operands."""
+    return jobs.verify_products(MatrixStore(spark, data_dir), _multiply(spark, data_dir))
+
+
 def matrix_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sparse matrix times its own transpose, along its shorter side."""
     return products.gram(valid_sparse(MatrixStore(spark, data_dir))).entries

@@ -72,7 +72,8 @@ class LoopState:
 
 
 def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    # Snappy alone shrinks data about twentyfold at most, so the file size bounds what a broadcast would hold.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="snappy")
     return spark.read.schema(rows.schema).parquet(files.literal_path(folder))
 
 

@@ -20,5 +20,6 @@ def replay(table: DataFrame, arrival: str, folder: str, batches: int = 3) -> Dat
     """Copy a stored table to a new folder and stream it in about `batches` batches, as in a backfill."""
     megabytes, cores = estimated_bytes(table) / batches / 2**20, table.sparkSession.sparkContext.defaultParallelism
     files_per_batch = math.ceil(max(1, min(megabytes, cores), megabytes / MAX_FILE_MEGABYTES))
-    table.repartitionByRange(batches * files_per_batch, arrival, F.hash(*table.columns)).write.parquet(folder)
+    untied = table.withColumn("_tiebreak", F.hash(F.spark_partition_id(), *table.columns))
+    untied.repartitionByRange(batches * files_per_batch, arrival, "_tiebreak").drop("_tiebreak").write.parquet(folder)
     return arriving(table.sparkSession, folder, table.schema, files_per_batch)

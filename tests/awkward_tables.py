@@ -95,7 +95,9 @@ def _comments(draw: random.Random) -> list[dict]:
 
     comments = [fetch(number, 1000 + number % 50) for number in range(900)]
     refetched = [fetch(number, 2000) for number in range(0, 900, 9)]
-    return comments + refetched + comments[:40]
+    holiday = str(epoch("2015-02-14 12:00:00"))
+    craze = [{**fetch(number, 3000), "created_utc": holiday, "body": f"cupid {number}"} for number in range(900, 912)]
+    return comments + refetched + craze + comments[:40]
 
 
 def _lines(draw: random.Random, comments: list[dict]) -> list[tuple]:

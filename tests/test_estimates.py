@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.models import felt_temperature, gilding, language, rhythms
+from tallyworks.models import felt_temperature, gilding, rhythms, topics
 from tallyworks.operators import similarity
 from tallyworks.plans import estimates, inputs
 from tallyworks.plans.inputs_sql import FORECASTS, LOGGED_COMMENTS, NOT_A_STOP_WORD, WORDS
@@ -159,7 +159,7 @@ def test_topics_separate_two_vocabularies_and_their_days(spark):
     draw = np.random.default_rng(0)
     texts = [(str(epoch(day)), " ".join([*draw.choice(themes[day], 12), "about"])) for day in list(themes) * 300]
     comments = spark.createDataFrame([*texts, (texts[0][0], "a b")], "created_utc string, body string")
-    found = language.comment_topics(comments, spark.sql("SELECT 'about' AS word"), topics=2, leading=4).toPandas()
+    found = topics.comment_topics(comments, spark.sql("SELECT 'about' AS word"), topics=2, leading=4).toPandas()
     np.testing.assert_allclose(found.groupby("comment_date").share.sum(), 1)
     leading = {str(row.comment_date): set(row.leading_words.split()) for row in found[found.share > 0.8].itertuples()}
     assert leading == {day: set(words) for day, words in themes.items()}

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import matrices as jobs
-from tallyworks.matrices import convert, products
+from tallyworks.matrices import convert, products, verification
 from tallyworks.matrices.store import MatrixStore
 from tallyworks.matrices.validation import check_dense, check_sparse, valid_dense, valid_sparse
 from tallyworks.plans import inputs, matrices, matrices_sql
@@ -103,6 +103,23 @@ def test_a_restart_stores_each_product_once_and_refusals_stop_nothing(spark, tmp
     np.testing.assert_equal(arrays_of(served.results), {0: tall @ tall.T})
 
 
+def test_verification_finds_altered_missing_and_swapped_cells(spark, tmp_path_factory):
+    left, right = np.random.default_rng(0).normal(size=(2, 6, 6))
+    claimed = {key: left @ right for key in range(5)}
+    claimed[1][2, 3] += 1e-4
+    claimed[2][4:] = 0
+    claimed[3][0, :2] = claimed[3][0, 1::-1]
+    claimed[4][5, 5] = np.nan
+    operands = store_of(spark, tmp_path_factory.mktemp("operands"), sparse={1: left}, dense={2: right})
+    results = store_of(spark, tmp_path_factory.mktemp("results"), dense=claimed)
+    wanted = multiply_requests(spark, [(1, 2)] * 5).withColumnRenamed("request_id", "matrix_id")
+    assert rows_of(verification.wrong_rows(wanted, operands, results)) == [(0, 0), (1, 1), (2, 2), (3, 1), (4, 1)]
+
+
+def test_all_products_pass_verification(spark, awkward_dir):
+    assert set(rows_of(matrices.matmul_verification(spark, awkward_dir), "n_wrong_rows")) == {(0,)}
+
+
 @pytest.mark.parametrize("exponent", [1, 2, 5])
 def test_powers_equal_numpy(spark, tmp_path, exponent):
     cells = random_cells(1, 12, 12, 0.2)
