@@ -103,7 +103,7 @@ def densify(store: MatrixStore, requests: DataFrame, output: str) -> Served:
 
 def sparsify(store: MatrixStore, output: str) -> MatrixStore:
     """Store every valid dense matrix in sparse form."""
-    return write_matrices(output, convert.to_sparse(valid_dense(store)))
+    return write_matrices(output, convert.to_ordered_sparse(valid_dense(store)))
 
 
 def repair(store: MatrixStore, output: str) -> DataFrame:

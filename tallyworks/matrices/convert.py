@@ -1,11 +1,14 @@
 """Changing the layout or the orientation of valid matrices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.matrices.store import CELL, ENTRY, SHAPE, DenseMatrices, SparseMatrices
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.sizing import count_up
+from tallyworks.sources.workspace import materialize
+
+ROWS_PER_BLOCK = 8192
 
 
 def to_sparse(dense: DenseMatrices) -> SparseMatrices:
@@ -14,6 +17,27 @@ def to_sparse(dense: DenseMatrices) -> SparseMatrices:
     return SparseMatrices(dense.shapes, entries)
 
 
+def to_ordered_sparse(dense: DenseMatrices) -> SparseMatrices:
+    """Like `to_sparse`, with each entry's `pos`. Cells are in order already, so only counts per row are sorted."""
+    row, block = ["matrix_id", "row_no"], ["matrix_id", "block"]
+    counts = dense.rows.select(*row, F.size(F.array_remove("vals", 0.0)).alias("n"))
+    counts = materialize(counts).withColumn("block", F.floor(F.col("row_no") / ROWS_PER_BLOCK))
+
+    def n_before(groups: list[str], order: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*groups).orderBy(order)) - F.col("n")
+
+    blocks = counts.groupBy(*block).agg(F.sum("n").alias("n"))
+    blocks = blocks.select(*block, n_before(["matrix_id"], "block").alias("in_earlier_blocks"))
+    start = F.col("in_earlier_blocks") + n_before(block, "row_no") + 1
+    starts = counts.join(blocks, block).select(*row, start.alias("start"))
+
+    col_nos = F.sequence(F.lit(1), F.size("vals").cast("long"))
+    cells = F.arrays_zip(col_nos.alias("col_no"), F.col("vals").alias("val"))
+    filled = F.posexplode(F.filter(cells, lambda cell: cell["val"] != 0)).alias("place", "cell")
+    entries = dense.rows.join(starts, row).select(*row, "start", filled)
+    return SparseMatrices(dense.shapes, entries.selectExpr(*row, "cell.*", "start + place AS pos"))
+
+
 def to_dense(sparse: SparseMatrices) -> DenseMatrices:
     return from_strips(sparse.shapes, entry_strips(sparse.entries))
 

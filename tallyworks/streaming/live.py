@@ -110,7 +110,9 @@ class OnceOnlyCounts:
         # `seen` is written last, so a repeated batch finds the same rows new as its first attempt did.
         if not has_batch(self.seen, batch_id):
             known = self.seen.read(parts)
-            new = materialize(batch.distinct().join(narrowed_to(known, batch, known.columns), known.columns, "anti"))
+            identity = known.columns
+            new = batch.dropDuplicates(identity).join(narrowed_to(known, batch, identity), identity, "anti")
+            new = materialize(new)
             add_counts(self.totals, self.count(new), self.keys, parts, batch_id)
-            self.seen.append(new.select(*known.columns), batch=batch_id)
+            self.seen.append(new.select(*identity), batch=batch_id)
         return parts

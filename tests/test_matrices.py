@@ -68,6 +68,11 @@ def test_converting_and_transposing_twice_restore_a_matrix(spark, tmp_path_facto
     np.testing.assert_equal(arrays_of(convert.to_dense(convert.transpose(convert.transpose(sparse)))), originals)
 
 
+def test_entries_are_numbered_across_blocks_of_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(convert, "ROWS_PER_BLOCK", 2)
+    assert_matches_sql(matrices.dense_to_sparse(spark, awkward_dir), awkward_dir, matrices_sql.DENSE_TO_SPARSE)
+
+
 @pytest.mark.parametrize("large", [False, True], ids=["broadcast", "salted"])
 def test_products_of_all_layouts_equal_numpy(spark, tmp_path, request, large):
     if large:
