@@ -98,7 +98,11 @@ def _with_shapes(profile: DataFrame, store: MatrixStore, layout: str, size: str)
 
 
 def _sparse_profile(store: MatrixStore) -> DataFrame:
-    """Summarise each matrix by joining ever longer runs of consecutive entries."""
+    """Summarise each matrix by joining ever longer runs of consecutive entries.
+
+    A run knows its first and last cell, whether its cells ascend (`never_falls`) and do so strictly (`rises`),
+    whether its indices count `from_one`, and whether its values are `usable`.
+    """
     row, col, val = F.col("row_no"), F.col("col_no"), F.col("val")
     runs = (
         store.entries.groupBy("pos", *CELL, (is_finite(val) & (val != 0)).alias("usable"))
