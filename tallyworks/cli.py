@@ -46,6 +46,9 @@ OPTIONS = {
     "days": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
     "stop_words": {"help": "Parquet table with a column `word`; by default a built-in English list"},
     "min_count": {"type": int, "help": "how often a word must occur to be in the day's cloud"},
+    "count_copies": {"action": "store_true", "help": "count a text as often as it was posted, not once a day"},
+    "left": {"type": int, "help": "the matrix_id of the left operand"},
+    "right": {"type": int, "help": "the matrix_id of the right operand"},
     "lookups": {"help": "folder with saved place lookups, named CITY.json"},
     "responses": {"help": "folder with saved forecast responses"},
     "city": {"help": "the city exactly as it was looked up; by default all"},
@@ -102,9 +105,11 @@ def words(
     days: Sequence[date] = STUDY_DAYS,
     stop_words: str | None = None,
     min_count: int = CLOUD_MIN_COUNT,
+    count_copies: bool = False,
 ) -> DataFrame:
     """Rank the words of chosen days."""
-    ranked = reports.word_report(DumpFolder(spark, dumps), _stop_words(spark, stop_words), output, days, min_count)
+    left_out = _stop_words(spark, stop_words)
+    ranked = reports.word_report(DumpFolder(spark, dumps), left_out, output, days, min_count, count_copies)
     return ranked.orderBy("pos", "comment_date")
 
 
@@ -121,6 +126,11 @@ def multiply(spark: SparkSession, data: str, output: str) -> DataFrame:
     return served.outcomes.groupBy("status").count()
 
 
+def multiply_pair(spark: SparkSession, data: str, left: int, right: int, output: str) -> DataFrame:
+    """Multiply two stored matrices."""
+    return matrices.multiply_pair(MatrixStore(spark, data), left, right, output).shapes
+
+
 def densify(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Serve the requests for sparse matrices in dense form."""
     served = matrices.densify(MatrixStore(spark, data), inputs.matrix_requests(spark, data), output)
@@ -187,6 +197,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "words": words,
     "reports": all_reports,
     "multiply": multiply,
+    "multiply-pair": multiply_pair,
     "densify": densify,
     "sparsify": sparsify,
     "repair": repair,

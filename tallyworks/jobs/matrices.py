@@ -23,6 +23,7 @@ from tallyworks.matrices.validation import valid_dense, valid_sparse
 from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.operators.ordering import number_rows
 from tallyworks.operators.words import community_words
+from tallyworks.sources import schemas
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.workspace import materialize
 
@@ -57,6 +58,15 @@ def multiply(store: MatrixStore, requests: DataFrame, output: str, layouts: tupl
     return Served(outcomes, write_matrices(output, sparse_results, dense_results))
 
 
+def multiply_pair(store: MatrixStore, left_id: int, right_id: int, output: str) -> MatrixStore:
+    """Store the product of two matrices under the id 1, or raise ValueError with the reason it was refused."""
+    request = [(1, "multiply", left_id, right_id)]
+    served = multiply(store, store.spark.createDataFrame(request, schemas.struct_of(schemas.MATRIX_REQUEST)), output)
+    if (status := served.outcomes.first().status) != "ok":
+        raise ValueError(f"cannot multiply matrix {left_id} by matrix {right_id}: {status}")
+    return served.results
+
+
 class _Asked:
     """Accepted requests as the shapes of their results, and the `distinct` products among them."""
 

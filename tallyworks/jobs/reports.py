@@ -39,9 +39,10 @@ def word_report(
     output: str,
     days: Sequence[date] = words.STUDY_DAYS,
     cloud_min_count: int = words.CLOUD_MIN_COUNT,
+    count_copies: bool = False,
 ) -> DataFrame:
     """Store the chosen days' ranked word frequencies, and apart from them the words for each day's cloud."""
-    counts = words.daily_words(_texts(dumps, days), stop_words, days)
+    counts = words.daily_words(_texts(dumps, days), stop_words, days, count_copies)
     frequencies = write_table(words.rank_daily_words(counts, cloud_min_count), output, "words", split_by="comment_date")
     write_table(words.cloud_words(frequencies, cloud_min_count), output, "cloud_words", split_by="comment_date")
     return frequencies

@@ -47,9 +47,9 @@ def place_in_month(order: Sequence[str], series: Sequence[str] = ()) -> Column:
     return F.row_number().over(Window.partitionBy("period", *series).orderBy(*order)).cast("long").alias("pos")
 
 
-def hourly_activity(comments: DataFrame, month: date) -> DataFrame:
-    """Comments in each hour of a month, numbered in time order. Empty hours are absent."""
-    hours = hourly_counts(in_month(comments, month))
+def hourly_activity(comments: DataFrame, month: date, zone: str | None = None) -> DataFrame:
+    """Comments in each hour of a month in UTC or a `zone`, numbered in time order. Empty hours are absent."""
+    hours = hourly_counts(in_month(comments, month, zone))
     return hours.select("comment_date", "hour_no", "n", place_in_month(["comment_date", "hour_no"]))
 
 
@@ -68,8 +68,9 @@ def weekday_totals(timed_comments: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile(comments: DataFrame, month: date) -> DataFrame:
-    return weekday_totals(in_month(comments, month)).drop("period")
+def weekday_profile(comments: DataFrame, month: date, zone: str | None = None) -> DataFrame:
+    """The weekday totals of one month in UTC or a `zone`."""
+    return weekday_totals(in_month(comments, month, zone)).drop("period")
 
 
 def activity_series(timed_comments: DataFrame) -> DataFrame:

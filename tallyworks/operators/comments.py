@@ -30,8 +30,14 @@ def during(comments: DataFrame, spans: Iterable[tuple[int, int]]) -> DataFrame:
     return timed(comments.where(inside))
 
 
-def in_month(comments: DataFrame, month: date) -> DataFrame:
-    return during(comments, [times.month_span(month)])
+def in_month(comments: DataFrame, month: date, zone: str | None = None) -> DataFrame:
+    """The timed comments of a month. With a `zone`, the month and `epoch` follow that zone's wall clock."""
+    first, last = times.month_span(month)
+    if zone is None:
+        return during(comments, [(first, last)])
+    nearby = during(comments, [(first - times.DAY, last + times.DAY)])
+    local = nearby.withColumn("epoch", times.on_wall_clock(F.col("epoch"), zone))
+    return local.where(F.col("epoch").between(first, last))
 
 
 def dated(comments: DataFrame, days: Iterable[date] | None = None) -> DataFrame:

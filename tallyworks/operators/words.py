@@ -58,8 +58,12 @@ def word_frequencies(comments: DataFrame, groups: Sequence[str], stop_words: Dat
     return count_words(count_bodies(comments, groups), groups, stop_words)
 
 
-def daily_words(comments: DataFrame, stop_words: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
-    return word_frequencies(dated(comments, days), ["comment_date"], stop_words)
+def daily_words(
+    comments: DataFrame, stop_words: DataFrame, days: Iterable[date] | None = None, count_copies: bool = False
+) -> DataFrame:
+    """Word counts of the given days, by default of all. A day's equal texts count once unless `count_copies`."""
+    count = count_words if count_copies else word_frequencies
+    return count(dated(comments, days), ["comment_date"], stop_words)
 
 
 def community_words(comments: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ def test_a_short_time_that_sorts_like_march_is_not_in_march(spark):
     assert activity.hourly_activity(comments, MARCH).isEmpty()
 
 
+def test_a_zone_moves_the_borders_of_the_month(around_march):
+    profile = activity.weekday_profile(around_march, MARCH, "Asia/Tokyo")
+    assert rows_of(profile, "mark", "n") == [("Monday Hour: 19", 4), ("Monday Hour: 8", 1), ("Sunday Hour: 8", 1)]
+
+
 def test_weekday_totals(around_march):
     profile = activity.weekday_profile(around_march, MARCH)
     assert rows_of(profile, "pos", "mark", "n") == [(1, "Monday Hour: 10", 4), (2, "Sunday Hour: 23", 1)]
@@ -73,6 +78,9 @@ def test_weekday_totals(around_march):
 def test_copies_of_a_text_count_once_or_each_time(spark):
     copies = spark.createDataFrame([(str(epoch("2015-02-14")), "[deleted]")] * 3, "created_utc string, body string")
     assert rows_of(words.word_count(copies), "word", "n", "n_in_distinct") == [("deleted", 3, 1)]
+    for count_copies, n in ((False, 1), (True, 3)):
+        counts = words.daily_words(copies, spark.sql("SELECT 'about' AS word"), count_copies=count_copies)
+        assert rows_of(counts, "word", "n") == [("deleted", n)]
 
 
 def test_the_sql_text_can_be_replaced(around_march):

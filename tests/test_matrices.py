@@ -108,6 +108,14 @@ def test_a_restart_stores_each_product_once_and_refusals_stop_nothing(spark, tmp
     np.testing.assert_equal(arrays_of(served.results), {0: tall @ tall.T})
 
 
+def test_a_single_product_is_returned_or_its_refusal_raised(spark, tmp_path):
+    wide, tall = random_cells(1, 2, 3), random_cells(2, 3, 4)
+    store = store_of(spark, tmp_path, sparse={1: wide}, dense={2: tall})
+    np.testing.assert_equal(arrays_of(jobs.multiply_pair(store, 1, 2, f"{tmp_path}/fits")), {1: wide @ tall})
+    with pytest.raises(ValueError, match="shape_mismatch"):
+        jobs.multiply_pair(store, 2, 1, f"{tmp_path}/refused")
+
+
 def test_verification_finds_altered_missing_and_swapped_cells(spark, tmp_path_factory):
     left, right = np.random.default_rng(0).normal(size=(2, 6, 6))
     claimed = {key: left @ right for key in range(5)}
