@@ -1,4 +1,4 @@
-"""Inserting and updating rows of a stored table, rewriting only the parts that change."""
+"""Inserting and updating rows of a stored table, rewriting only the parts that hold an outdated row."""
 
 from collections.abc import Sequence
 
@@ -23,10 +23,12 @@ def merge_newest(
     known = stored.select(*keys, F.struct(*by).alias("_age"), table.part.alias("_old_part"))
     is_new = F.col("_age").isNull()
     winners = offered.join(known, list(keys), "left").where(is_new | (F.struct(*by) > F.col("_age")))
-    changes = materialize(winners.select(*keys, table.part.alias("_new_part"), "_old_part"))
+    changes = materialize(winners.select(*keys, "_old_part"))
 
-    if touched := parts_in(changes, F.col("_new_part"), F.coalesce("_old_part", "_new_part")):
-        unchanged = table.read(touched).join(changes, list(keys), "anti")
+    # New keys have no old part. They are added without rewriting anything.
+    if old_parts := {part for (part,) in changes.select("_old_part").distinct().collect()}:
+        outdated = old_parts - {None}
+        unchanged = table.read(outdated).join(changes, list(keys), "anti")
         merged = offered.join(changes, list(keys), "semi").unionByName(unchanged)
-        table.replace(merged.select(*offered.columns), touched)
+        table.replace(merged.select(*offered.columns), outdated)
     return changes.select(*keys, F.when(F.col("_old_part").isNull(), "inserted").otherwise("updated").alias("outcome"))

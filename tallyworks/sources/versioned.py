@@ -68,10 +68,16 @@ class VersionedTable:
         return reader.load([files.literal_path(folder) for folder in self.folders(parts)])
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
-        """In one step, drop the given parts, by default all, add the rows and record the notes."""
+        """In one step, drop the given parts, by default all, add the rows and record the notes.
+
+        A part that has become scattered over many folders is gathered into one on the way.
+        """
+        staying = set() if parts is None else self.parts - set(parts)
+        if scattered := {part for part in staying if len(self._current["parts"][part]) >= MAX_FOLDERS_PER_PART}:
+            rows = rows.unionByName(self.read(scattered))
         version = self.version + 1
         folder = f"v{version}-{uuid4().hex}"
-        kept = {} if parts is None else {part: self._current["parts"][part] for part in self.parts - set(parts)}
+        kept = {part: self._current["parts"][part] for part in staying - scattered}
         for part, written in self._write(rows, folder).items():
             kept[part] = [*kept.get(part, []), written]
         successor = {
@@ -85,9 +91,7 @@ class VersionedTable:
         self._current, self._schema = successor, rows.schema
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows. A part that has become scattered over many folders is gathered into one on the way."""
-        scattered = [part for part, folders in self._current["parts"].items() if len(folders) >= MAX_FOLDERS_PER_PART]
-        self.replace(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **notes)
+        self.replace(rows, (), **notes)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier writes that the current version does not use, for a retention job to remove."""

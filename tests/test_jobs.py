@@ -46,6 +46,20 @@ def test_a_merge_survives_a_stop_and_merging_again_changes_nothing(spark, awkwar
     assert archive.quarantine.read().count() == ingest.screen_fetches(lines).quarantine.count()
 
 
+def test_a_merge_rewrites_only_the_months_with_an_outdated_comment(spark, tmp_path):
+    def deliver(*fetches):
+        texts = [{"id": key, "retrieved_on": at, "created_utc": epoch(day)} for key, at, day in fetches]
+        lines = [(number, "dump", json.dumps(text)) for number, text in enumerate(texts)]
+        return rows_of(archive.merge(spark.createDataFrame(lines, "line_id long, file_name string, raw_line string")))
+
+    archive = ingest.CommentArchive(spark, str(tmp_path))
+    deliver(("a", 1, "2015-01-05"), ("b", 1, "2015-02-05"))
+    (january,) = archive.table.folders(["2015-01-01"])
+    assert deliver(("b", 2, "2015-03-05"), ("c", 1, "2015-01-06")) == [("b", "updated"), ("c", "inserted")]
+    assert archive.table.parts == {"2015-01-01", "2015-03-01"} and january in archive.table.folders()
+    assert rows_of(archive.table.read(), "id", "retrieved_on") == [("a", 1), ("b", 2), ("c", 1)]
+
+
 def test_an_export_keeps_every_field_and_a_rerun_does_not_add(spark, awkward_dir, tmp_path):
     comments = inputs.comments(spark, awkward_dir).where("retrieved_on = 2000").select(*schemas.COMMENT)
     ingest.export_monthly(comments, str(tmp_path))
