@@ -77,7 +77,16 @@ class Salting:
     @classmethod
     def for_lookups(cls, facts: DataFrame, keys: Sequence[str], piece: int = ROWS_PER_PIECE) -> "Salting":
         """For a right side with one row per key: only the left side is cut."""
-        heavy = _heaviest(_key_sizes(facts, keys, "n"), F.col("n"), piece)
+        return cls._cutting_left(_key_sizes(facts, keys, "n"), keys, piece)
+
+    @classmethod
+    def for_counted(cls, counts: DataFrame, keys: Sequence[str], count: str, piece: int = ROWS_PER_PIECE) -> "Salting":
+        """The same, where a table already holds the left side's number of rows for each key."""
+        return cls._cutting_left(counts.select(_hash(keys), F.col(count).alias("n")), keys, piece)
+
+    @classmethod
+    def _cutting_left(cls, sizes: DataFrame, keys: Sequence[str], piece: int) -> "Salting":
+        heavy = _heaviest(sizes, F.col("n"), piece)
         return cls(keys, {key: (min(math.ceil(n / piece), MAX_PIECES), 1) for key, n in heavy})
 
     @classmethod

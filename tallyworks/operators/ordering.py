@@ -42,6 +42,17 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, position:
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
 
 
+def total_before(rows: DataFrame, order: Order, column: str, name: str) -> DataFrame:
+    """Give each row the sum of a column over all rows before it. Only one sum per slice is brought together."""
+    sliced = _sorted_slices(rows, [], order)
+    earlier_slices = F.sum("_sum").over(Window.orderBy("_slice")) - F.col("_sum")
+    sums = sliced.groupBy("_slice").agg(F.sum(column).alias("_sum"))
+    shifts = sums.select("_slice", earlier_slices.alias("_shift"))
+    so_far = Window.partitionBy("_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_shift") + F.sum(column).over(so_far) - F.col(column)
+    return sliced.join(sized(shifts), "_slice").select(*rows.columns, total.alias(name))
+
+
 def carry_forward(rows: DataFrame, groups: Sequence[str], order: Order, column: str) -> DataFrame:
     """Fill the nulls of a column with the group's last value before them, however large the group."""
     sliced = _sorted_slices(rows, groups, order)
