@@ -28,8 +28,6 @@ from tallyworks.sources.workspace import materialize
 NEIGHBOURS = 10
 EXAMPLES_PER_CLASS = 10_000
 MAX_TERMS = 4096
-# A term that has nothing to do with the label reaches this G statistic about once in 10,000 times.
-MIN_EVIDENCE = 15.0
 
 EVIDENCE_EXAMPLES = 3
 EVIDENCE_TERMS = 5
@@ -76,7 +74,6 @@ def fit(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     examples_per_class: int = EXAMPLES_PER_CLASS,
-    min_evidence: float = MIN_EVIDENCE,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from labels `doc_id, toxic` (0 or 1); document frequencies come from all documents.
@@ -85,17 +82,16 @@ def fit(
     and most near copies count once. Null labels and ids are ignored, and an id with both labels is toxic.
     """
     sample, class_weights = _sample(docs, labels, examples_per_class)
-    dimensions = choose_dimensions(sample, min_evidence, max_terms)
+    dimensions = choose_dimensions(sample, max_terms)
     counted = materialize(_term_counts(docs, dimensions))
     idf = inverse_document_frequencies(counted, len(dimensions))
 
-    vectors = counted.join(F.broadcast(sample.select("key", "toxic")), "key").distinct().groupBy("terms", "counts")
-    entries = vectors.agg(
+    by_vector = counted.join(F.broadcast(sample.select("key", "toxic")), "key").distinct().groupBy("terms", "counts")
+    entries = by_vector.agg(
         F.min("key").alias("key"), F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
     # Entries with like terms get neighbouring numbers, which makes the maxima of their blocks tight.
-    entries = entries.orderBy(F.size("terms"), "terms", "counts").select("key.doc_id", "terms", "counts", "toxic", "clean")
-    entries = entries.toArrow()
+    entries = entries.orderBy(F.size("terms"), "terms", "counts").withColumn("doc_id", F.col("key.doc_id")).toArrow()
     vectors = _vectors(entries)
     index = BlockMaxIndex.of(owners(vectors.bounds), vectors.terms, vectors.unit_weights(idf), len(dimensions))
     examples = Examples(index, *(entries[name].to_numpy() for name in ("doc_id", "toxic", "clean")), neighbours)

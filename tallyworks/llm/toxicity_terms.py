@@ -54,10 +54,11 @@ class TermCounts:
         return weights / np.sqrt(run_sums(weights**2, self.bounds))[owners(self.bounds)]
 
 
-def choose_dimensions(examples: DataFrame, min_evidence: float, max_terms: int) -> pa.Array:
+def choose_dimensions(examples: DataFrame, max_terms: int) -> pa.Array:
     """From a stored table `toxic, text`: the terms that toxic texts use more than others, and then the pool.
 
-    Evidence is the log-likelihood ratio G of a term's presence against the label.
+    Evidence is the log-likelihood ratio G of a term's presence against the label. More toxic texts bring more
+    terms that could pass by chance, so the bar rises with their number n: it is 2 ln(1 + n).
     """
 
     def tallied(batch: pa.RecordBatch) -> Iterator[corpus.Columns]:
@@ -72,12 +73,13 @@ def choose_dimensions(examples: DataFrame, min_evidence: float, max_terms: int)
         for batch in corpus.text_slices(batches):
             yield from tallied(batch)
 
-    all_toxic, all_clean = (F.lit(float(n)) for n in examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
+    sizes = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    all_toxic, all_clean = (F.lit(float(size)) for size in sizes)
     partial = corpus.map_batches(examples.select("toxic", "text"), run, "term string, toxic long, clean long")
     toxic, clean = F.col("toxic"), F.col("clean")
-    totals = partial.where("term IS NOT NULL").groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    totals = partial.dropna().groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = 2 * (_fit(toxic, clean) + _fit(all_toxic - toxic, all_clean - clean) - _fit(all_toxic, all_clean))
-    telling = totals.where((toxic * all_clean > clean * all_toxic) & (evidence >= min_evidence))
+    telling = totals.where((toxic * all_clean > clean * all_toxic) & (evidence >= 2 * F.log1p(all_toxic)))
     chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
     return pa.array([*(row.term for row in chosen), POOLED_TERM], pa.large_string())
 
