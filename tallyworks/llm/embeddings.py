@@ -124,10 +124,11 @@ def _entries(vectors: DataFrame, family: HashFamily) -> DataFrame:
                 lists = to_lists(keys.ravel(), np.arange(part.num_rows + 1) * family.tables)
                 yield {"node": part["node"], "clique": part["clique"], "group": part["group"], "keys": lists}
 
-    inputs = vectors.select("node", "clique", F.xxhash64("label").alias("group"), "embedding")
+    inputs = vectors.select("node", "clique", F.xxhash64("label", F.size("embedding")).alias("group"), "embedding")
     lists = corpus.map_batches(inputs, keyed, "node long, clique long, group long, keys array<long>")
     bucket = F.pmod(F.xxhash64("group", "key"), F.lit(2**62 // family.tables)) * family.tables + F.col("table")
-    return lists.select("*", F.posexplode("keys").alias("table", "key")).select("node", "clique", bucket.alias("bucket"))
+    keys = lists.select("*", F.posexplode("keys").alias("table", "key"))
+    return keys.select("node", "clique", bucket.alias("bucket"))
 
 
 def _cliques(vectors: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:

@@ -47,7 +47,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _LetterRuns:
-    """The words of a slice. Text i has the words `bounds[i]:bounds[i + 1]`; `letter_bounds` leads on to their letters."""
+    """The words of a slice. Text i has the words `bounds[i]:bounds[i + 1]`; `letter_bounds` leads to their letters."""
 
     bounds: np.ndarray
     starts: np.ndarray

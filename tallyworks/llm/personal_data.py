@@ -89,7 +89,8 @@ def _extracted(docs: DataFrame) -> DataFrame:
             text = text if identifiers.may_hold_identifier(text) else ""
             recognised = identifiers.recognised_spans(text)
             seeds.append([span._asdict() for span in recognised])
-            mentions.append([mention(text, span) for span in (*recognised, *identifiers.candidate_spans(text, recognised))])
+            spans = (*recognised, *identifiers.candidate_spans(text, recognised))
+            mentions.append([mention(text, span) for span in spans])
         return {"key": batch["key"], "seeds": seeds, "mentions": mentions}
 
     schema = f"""key {corpus.ROW_KEY_TYPE}, seeds {_SPANS_TYPE},

@@ -74,8 +74,8 @@ class Signals:
         previous = np.roll(shapes, 1)
         previous[words.bounds[:-1][sizes > 0]] = 0
         counts = sum(
-            np.bincount(text_of * FEATURES + (scramble(terms) % FEATURES).view(np.int64), minlength=len(sizes) * FEATURES)
-            for terms in (shapes, shapes << 16 | previous)
+            np.bincount(text_of * FEATURES + places.view(np.int64), minlength=len(sizes) * FEATURES)
+            for places in (scramble(shapes) % FEATURES, scramble(shapes << 16 | previous) % FEATURES)
         )
         features = np.sqrt(counts.reshape(-1, FEATURES) / (2 * sizes.clip(min=1))[:, None], dtype=np.float32)
         return cls(sizes, votes, features)
