@@ -4,7 +4,6 @@ Spark ML's ALS takes one matrix with 32-bit indices and keeps all entries of an
 every index's normal equations are plain sums, so a row or column of any length is spread over tasks.
 """
 
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,23 +11,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method, noise
+from tallyworks.matrices.iteration import noise, scaled_to_one
 from tallyworks.matrices.store import SparseMatrices
-from tallyworks.operators.joins import repeated_lookup
-from tallyworks.sources.workspace import LoopState
+from tallyworks.operators.joins import lookup_join, repeated_lookup
+from tallyworks.sources.workspace import LoopState, materialize
 
 # The penalty on large factors, relative to the size of the equations so that units do not matter.
 RIDGE = 1e-3
 
 
-def factorize(sparse: SparseMatrices, rank: int = 3, sweeps: int = 10, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+def factorize(sparse: SparseMatrices, rank: int = 3, sweeps: int = 10) -> DataFrame:
     """`factors` for every row and column with an entry; their dot product predicts the cell where they cross."""
-    method = Method(
-        partial(_in_memory, rank=rank, sweeps=sweeps),
-        lambda _, entries: _distributed(entries, rank, sweeps),
-        "matrix_id long, side string, index_no long, factors array<double>",
-    )
-    return method.run(sparse.shapes, sparse.entries, limit)
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array) -> pa.Array:
+        factors = _solve(sums.flatten().to_numpy().reshape(len(sums), -1), rank)
+        return pa.FixedSizeListArray.from_arrays(factors.ravel(), rank).cast(pa.list_(pa.float64()))
+
+    numbers = [*(F.col("vector")[place] for place in range(rank)), F.col("val")]
+    fitted = solve(F.array(*(F.sum(numbers[i] * numbers[j]) for i, j in _moment_pairs(rank)))).alias("vector")
+    row, column = ["matrix_id", "row_no"], ["matrix_id", "col_no"]
+    entries, scales = scaled_to_one(sparse.entries)
+    start, state = F.array(*(noise("col_no", place) for place in range(rank))), LoopState()
+    columns = entries.select(*column).distinct().withColumn("vector", start)
+    with repeated_lookup(entries, row) as by_row, repeated_lookup(entries, column) as by_column:
+        for _ in range(sweeps):
+            rows = state.advance(by_column(columns).groupBy(*row).agg(fitted))
+            columns = by_row(rows).groupBy(*column).agg(fitted)
+        both = materialize(rows.withColumn("side", F.lit("row")).union(columns.withColumn("side", F.lit("col"))))
+    factors = F.transform("vector", lambda value: value * F.sqrt("scale")).alias("factors")
+    scaled_back = lookup_join(both, scales, ["matrix_id"])
+    return scaled_back.select("matrix_id", "side", F.col("row_no").alias("index_no"), factors)
 
 
 def _moment_pairs(rank: int) -> list[tuple[int, int]]:
@@ -45,46 +58,3 @@ def _solve(sums: np.ndarray, rank: int) -> np.ndarray:
     size = np.trace(gram, axis1=1, axis2=2)
     penalty = np.where(size > 0, RIDGE * size / rank, 1)[:, None, None] * np.eye(rank)
     return np.linalg.solve(gram + penalty, target)[:, :, 0]
-
-
-def _as_lists(factors: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(factors.ravel(), factors.shape[1]).cast(pa.list_(pa.float64()))
-
-
-def _in_memory(entries: pa.Table, rank: int, sweeps: int) -> pa.Table:
-    indices = {side: Indices.of(entries, f"{side}_no") for side in ("row", "col")}
-    factors = {"col": np.random.default_rng(0).uniform(-1, 1, (len(indices["col"]), rank))}
-    for side, known in [("row", "col"), ("col", "row")] * sweeps:
-        numbers = [*factors[known].T[:, indices[known].slot], entries["val"].to_numpy()]
-        sums = [np.bincount(indices[side].slot, numbers[i] * numbers[j]) for i, j in _moment_pairs(rank)]
-        factors[side] = _solve(np.column_stack(sums), rank)
-    return pa.concat_tables(
-        pa.table(
-            {
-                "matrix_id": found.matrix_id,
-                "side": pa.repeat(side, len(found)),
-                "index_no": found.index,
-                "factors": _as_lists(factors[side]),
-            }
-        )
-        for side, found in indices.items()
-    )
-
-
-def _distributed(entries: DataFrame, rank: int, sweeps: int) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        return _as_lists(_solve(sums.flatten().to_numpy().reshape(len(sums), -1), rank))
-
-    numbers = [*(F.col("vector")[place] for place in range(rank)), F.col("val")]
-    sums = F.array(*(F.sum(numbers[i] * numbers[j]) for i, j in _moment_pairs(rank)))
-    row, column = ["matrix_id", "row_no"], ["matrix_id", "col_no"]
-    row_state, column_state = LoopState(), LoopState()
-    start = F.array(*(noise("col_no", place) for place in range(rank)))
-    columns = entries.select(*column).distinct().withColumn("vector", start)
-    with repeated_lookup(entries, row) as by_row, repeated_lookup(entries, column) as by_column:
-        for _ in range(sweeps):
-            rows = row_state.advance(by_column(columns).groupBy(*row).agg(solve(sums).alias("vector")))
-            columns = column_state.advance(by_row(rows).groupBy(*column).agg(solve(sums).alias("vector")))
-    both = rows.withColumn("side", F.lit("row")).union(columns.withColumn("side", F.lit("col")))
-    return both.select("matrix_id", "side", F.col("row_no").alias("index_no"), F.col("vector").alias("factors"))

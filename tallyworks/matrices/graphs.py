@@ -1,14 +1,11 @@
 """Square sparse matrices read as graphs: an entry links its row index to its column index."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method
+from tallyworks.matrices.iteration import matrix_totals
 from tallyworks.matrices.store import CELL, SparseMatrices
+from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import lookup_join, repeated_lookup
 from tallyworks.operators.sizing import sized
 from tallyworks.sources.workspace import LoopState, materialize
@@ -16,101 +13,40 @@ from tallyworks.sources.workspace import LoopState, materialize
 NODE = ["matrix_id", "node"]
 
 
-def pagerank(
-    square: SparseMatrices, passes: int = 10, damping: float = 0.85, limit: int = IN_MEMORY_VALUES
-) -> DataFrame:
+def pagerank(square: SparseMatrices, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """Each node's `importance` after a fixed number of passes, with links weighted by absolute value.
 
     A matrix's values add up to 1. So whatever does not travel along a link, through damping or from a
     node without links, is 1 minus what does, and is shared out evenly.
     """
-    method = Method(
-        partial(_pagerank_in_memory, passes=passes, damping=damping),
-        lambda _, entries: _pagerank_distributed(entries, passes, damping),
-        "matrix_id long, node long, importance double",
-    )
-    return method.run(square.shapes, square.entries, limit)
-
-
-def _pagerank_in_memory(entries: pa.Table, passes: int, damping: float) -> pa.Table:
-    nodes = Indices.of(entries, "row_no", "col_no")
-    source, target = np.split(nodes.slot, 2)
-    weight = np.abs(entries["val"].to_numpy())
-    share = damping * (weight / np.bincount(source, weight)[source])
-    n_nodes = nodes.matrix_total(np.ones(len(nodes)))
-    importance = 1 / n_nodes
-    for _ in range(passes):
-        received = np.bincount(target, share * importance[source], len(nodes))
-        importance = received + (1 - nodes.matrix_total(received)) / n_nodes
-    return pa.table({"matrix_id": nodes.matrix_id, "node": nodes.index, "importance": importance})
-
-
-def _pagerank_distributed(entries: DataFrame, passes: int, damping: float) -> DataFrame:
-    links = entries.select("matrix_id", F.col("row_no").alias("node"), "col_no", F.abs("val").alias("weight"))
+    links = square.entries.select("matrix_id", F.col("row_no").alias("node"), "col_no", F.abs("val").alias("weight"))
     targets = links.select("matrix_id", F.col("col_no").alias("node"))
     ends = links.unionByName(targets, allowMissingColumns=True)
     nodes = materialize(ends.groupBy(*NODE).agg(F.sum("weight").alias("out_weight")))
     share = (damping * (F.col("weight") / F.col("out_weight"))).alias("share")
-    nothing = nodes.select(*NODE, F.lit(0.0).alias("received"))
+    nothing, with_totals = nodes.select(*NODE, F.lit(0.0).alias("received")), matrix_totals(nodes)
+
+    def topped_up(received: DataFrame) -> DataFrame:
+        shared_out = with_totals(received, ((1 - F.sum("received")) / F.count("*")).alias("even_share"))
+        return shared_out.select(*NODE, (F.col("received") + F.col("even_share")).alias("importance"))
 
     state, received = LoopState(), nothing
     with repeated_lookup(lookup_join(links, nodes, NODE).select(*NODE, "col_no", share), NODE) as along_links:
         for _ in range(passes):
-            sent = along_links(_topped_up(received)).select("matrix_id", "col_no", F.col("share") * F.col("importance"))
+            sent = along_links(topped_up(received)).select("matrix_id", "col_no", F.col("share") * F.col("importance"))
             received = state.advance(nothing.union(sent).groupBy(*NODE).agg(F.sum("received").alias("received")))
-    return _topped_up(received)
-
-
-def _topped_up(received: DataFrame) -> DataFrame:
-    rest = received.groupBy("matrix_id").agg(((1 - F.sum("received")) / F.count("*")).alias("even_share"))
-    shared_out = lookup_join(received, sized(rest), ["matrix_id"])
-    return shared_out.select(*NODE, (F.col("received") + F.col("even_share")).alias("importance"))
+    return topped_up(received)
 
 
-def diagonal_blocks(square: SparseMatrices, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+def diagonal_blocks(square: SparseMatrices) -> DataFrame:
     """Each node's connected component, named by its smallest node, and the component's size."""
-    labels = materialize(_component_labels(square.shapes, square.entries.select(*CELL), limit, seed=0))
-    block = ["matrix_id", "label"]
-    blocks = labels.groupBy(*block).agg(F.min("node").alias("block_id"), F.count("*").alias("block_size"))
-    return lookup_join(labels, sized(blocks), block).select(*NODE, "block_id", "block_size")
-
-
-def _component_labels(sizes: DataFrame, links: DataFrame, limit: int, seed: int) -> DataFrame:
-    """Give every node a `label`, which is one node of its component."""
-    schema = "matrix_id long, node long, label long"
-    return Method(_labels_in_memory, lambda _, large: _contract(large, limit, seed), schema).run(sizes, links, limit)
-
-
-def _labels_in_memory(links: pa.Table) -> pa.Table:
-    nodes = Indices.of(links, "row_no", "col_no")
-    label = np.arange(len(nodes))
-    one, other = np.split(nodes.slot, 2)
-    while (one != other).any():
-        np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
-        while (label != label[label]).any():
-            label = label[label]
-        one, other = label[one], label[other]
-    return pa.table({"matrix_id": nodes.matrix_id, "node": nodes.index, "label": nodes.index[label]})
-
-
-def _contract(links: DataFrame, limit: int, seed: int) -> DataFrame:
-    """Randomised contraction: each node merges into the node with the least hash among itself and its neighbours.
-
-    That removes a fixed share of the nodes even from a long chain, so the graph fits a task after
-    logarithmically many steps. The labels of the smaller graph are then handed back down.
-    """
-    row, col = F.col("row_no"), F.col("col_no")
-    preferred = F.when(F.xxhash64(row, F.lit(seed)) < F.xxhash64(col, F.lit(seed)), row).otherwise(col)
-    leaders = materialize(
-        links.select("matrix_id", F.explode(F.array(row, col)).alias("node"), preferred.alias("leader"))
-        .groupBy(*NODE)
-        .agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+    links = square.entries.select(*CELL).toDF("matrix_id", "a", "b")
+    linked = connected_components(links, ["matrix_id"])
+    block = ["matrix_id", "component"]
+    blocks = linked.groupBy(*block).agg(F.min("node").alias("block_id"), F.count("*").alias("block_size"))
+    alone = links.where("a = b").select("matrix_id", F.col("a").alias("node")).join(linked, NODE, "anti")
+    return (
+        lookup_join(linked, sized(blocks), block)
+        .select(*NODE, "block_id", "block_size")
+        .union(alone.select(*NODE, "node", F.lit(1)))
     )
-    for end in ("row_no", "col_no"):
-        moved = lookup_join(links, leaders.withColumnRenamed("node", end), ["matrix_id", end])
-        links = materialize(moved.withColumn(end, F.col("leader")).select(*CELL).distinct())
-    links = links.where(row != col)
-    sizes = materialize(links.groupBy("matrix_id").agg(F.count("*").alias("n_values")))
-    labels = materialize(_component_labels(sizes, links, limit, seed + 1)).withColumnRenamed("node", "leader")
-    labelled = lookup_join(leaders, labels, ["matrix_id", "leader"], "left")
-    return labelled.select(*NODE, F.coalesce("label", "leader").alias("label"))

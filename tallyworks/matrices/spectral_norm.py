@@ -7,67 +7,57 @@ bounded, while any that the estimate still misses grow exponentially. Every esti
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.batches import IN_MEMORY_VALUES, Indices, Method, noise
+from tallyworks.matrices.iteration import matrix_totals, noise, scaled_to_one
 from tallyworks.matrices.store import SparseMatrices
-from tallyworks.operators.joins import lookup_join, repeated_lookup
-from tallyworks.sources.workspace import LoopState, materialize
+from tallyworks.operators.joins import repeated_lookup
+from tallyworks.sources.workspace import LoopState
 
 TOLERANCE = 0.05
 BOUND_SHARE = 0.9
+# The chance that any matrix at all starts so unluckily that it could miss the tolerance.
+RISK = 1e-3
 
 
-def spectral_norms(sparse: SparseMatrices, limit: int = IN_MEMORY_VALUES) -> DataFrame:
+def spectral_norms(sparse: SparseMatrices) -> DataFrame:
     """Each matrix's largest singular value, within 5%. Empty rows and columns cost nothing."""
-    found = Method(_in_memory, _distributed, "matrix_id long, norm double").run(sparse.shapes, sparse.entries, limit)
+    entries, scales = scaled_to_one(sparse.entries)
+    found = _largest_eigenvalues(entries, _steps(sparse.shapes)).join(scales, "matrix_id")
+    norm = F.zeroifnull(F.col("scale") * F.sqrt("estimate"))
     return sparse.shapes.join(found, "matrix_id", "left").select(
-        "matrix_id", F.col("n_values").alias("n_entries"), F.zeroifnull("norm").alias("spectral_norm")
+        "matrix_id", F.col("n_values").alias("n_entries"), norm.alias("spectral_norm")
     )
 
 
-def _steps(columns: int, risk: float) -> int:
-    """Enough steps for a missed direction to overtake all others, unless the start is that unlucky."""
+def _steps(shapes: DataFrame) -> int:
+    """Enough steps for a missed direction to overtake all others, in every matrix."""
+    handicap = shapes.agg(F.sum(F.sqrt(F.least("ncol", "n_values")))).first()[0] or 1
     growth = math.acosh(2 / (BOUND_SHARE * (1 - TOLERANCE) ** 2) - 1)
-    return 2 + math.ceil(math.log(math.sqrt(columns) / risk) / growth)
+    return 2 + math.ceil(math.log(handicap / RISK) / growth)
 
 
-def _in_memory(entries: pa.Table) -> pa.Table:
-    rows, cols = Indices.of(entries, "row_no"), Indices.of(entries, "col_no")
-    # Scaling each matrix keeps the powers of very large or very small values representable.
-    val = entries["val"].to_numpy()
-    scale = cols.matrix_total(np.bincount(cols.slot, np.abs(val)))
-    val = val / scale[cols.slot]
-
-    x, before, estimate = np.random.default_rng(0).uniform(-1, 1, len(cols)), 0.0, 0.0
-    for _ in range(_steps(len(cols), risk=1e-9)):
-        gx = np.bincount(cols.slot, val * np.bincount(rows.slot, val * x[cols.slot])[rows.slot])
-        squared_length = cols.matrix_total(gx * gx)
-        estimate = np.maximum(estimate, squared_length / cols.matrix_total(x * gx))
-        shrink = estimate / np.sqrt(squared_length)
-        x, before = shrink * (4 * gx / (BOUND_SHARE * estimate) - 2 * x - before), shrink * x
-    ids, first = np.unique(cols.matrix_id, return_index=True)
-    return pa.table({"matrix_id": ids, "norm": (scale * np.sqrt(estimate))[first]})
-
-
-def _distributed(shapes: DataFrame, entries: DataFrame) -> DataFrame:
+def _largest_eigenvalues(entries: DataFrame, steps: int) -> DataFrame:
     row, column = ["matrix_id", "row_no"], ["matrix_id", "col_no"]
-    val, x, gx, estimate = F.col("val"), F.col("x"), F.col("gx"), F.col("estimate")
-    most_columns = shapes.agg(F.max(F.least("ncol", "n_values"))).first()[0]
-    start = {"x": noise("col_no"), "before": F.lit(0.0), "estimate": F.lit(0.0)}
-    vector, state = entries.select(*column).distinct().withColumns(start), LoopState()
+    x, gx, best, shrink = F.col("x"), F.col("gx"), F.col("best"), F.col("shrink")
+    product = F.col("val") * x
+    improved = F.greatest(F.max("estimate"), F.try_divide(F.sum(gx * gx), F.sum(x * gx)))
+    totals = [improved.alias("best"), F.try_divide(improved, F.sqrt(F.sum(gx * gx))).alias("shrink")]
+    stepped = {
+        "x": shrink * (4 * gx / (BOUND_SHARE * best) - 2 * x - F.col("before")),
+        "before": shrink * x,
+        "estimate": best,
+    }
+    gathered = [F.sum(name).alias(name) for name in (*stepped, "gx")]
+
+    start, state = {"x": noise("col_no"), "before": F.lit(0.0), "estimate": F.lit(0.0)}, LoopState()
+    vector = state.advance(entries.select(*column).distinct().withColumns(start))
+    with_totals = matrix_totals(vector)
     with repeated_lookup(entries, column) as by_column, repeated_lookup(entries, row) as by_row:
-        for _ in range(_steps(most_columns, risk=1e-3)):
-            image = by_column(vector.select(*column, x)).groupBy(*row).agg(F.sum(val * x).alias("x"))
-            vector = state.advance(by_row(image).groupBy(*column).agg(F.sum(val * x).alias("gx")).join(vector, column))
-            improved = F.greatest(F.max(estimate), F.try_divide(F.sum(gx * gx), F.sum(x * gx)))
-            shrink = F.try_divide(improved, F.sqrt(F.sum(gx * gx)))
-            found = materialize(vector.groupBy("matrix_id").agg(improved.alias("estimate"), shrink.alias("shrink")))
-            stepped = 4 * gx / (BOUND_SHARE * estimate) - 2 * x - F.col("before")
-            vector = lookup_join(vector.drop("estimate"), found, ["matrix_id"]).select(
-                *column, estimate, (F.col("shrink") * stepped).alias("x"), (F.col("shrink") * x).alias("before")
-            )
-    return found.select("matrix_id", F.sqrt(estimate).alias("norm"))
+        for _ in range(steps):
+            image = by_column(vector.select(*column, x)).groupBy(*row).agg(F.sum(product).alias("x"))
+            terms = by_row(image).select(*column, product.alias("gx")).unionByName(vector, allowMissingColumns=True)
+            stored = state.advance(terms.groupBy(*column).agg(*gathered))
+            vector = with_totals(stored, *totals).withColumns(stepped).select(*column, *stepped)
+    return stored.groupBy("matrix_id").agg(improved.alias("estimate"))

@@ -1,36 +1,35 @@
-"""Truncated singular value decomposition of dense matrices.
+"""Truncated singular value decomposition of dense matrices, by LOBPCG on tiles.
 
-A large matrix A is cut once, across its longer side, into panels P. The search then needs only the product
-of A'A with a thin basis X, which is the sum of P'(PX) over the panels, so A itself is not shuffled again.
-A basis has a fixed width and the length of the shorter side: it is as large as a few dozen stored rows.
+Think of a matrix A as upright, and let G be A'A. A thin basis B is kept in blocks of rows that match A's tiles.
+Each pass gets GB from two joins with the tiles, and sums the small Gram matrix of [B, GB] over the blocks. That
+is all it takes to find the best vectors in B, their residuals, and the mixture of [B, GB] that is the next basis.
+No task holds more than a tile, a block and a Gram matrix at a time, however large a matrix is.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.batches import IN_MEMORY_VALUES, Method
 from tallyworks.matrices.store import SHAPE, DenseMatrices
-from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.sizing import task_count
+from tallyworks.matrices.tiles import TILE, extent, pack, row_strips, unpack
+from tallyworks.operators.joins import Salting, lookup_join, repeated_lookup
 from tallyworks.operators.user_code import Reducer, grouped_fold
 from tallyworks.sources.workspace import LoopState, materialize
 
-TOLERANCE = 0.01
+TOLERANCE = 0.005
 SEARCHED_VECTORS = 16
-CELLS_PER_PANEL = 250_000
-MIN_PANEL_LINES = 256
-PANELS_PER_PIECE = 64
-SEARCH_STATE = "basis array<double>, values array<double>"
-# Consecutive rows of a factor, or the one row of singular values, with their cells in one array.
-BLOCKS = "matrix_id long, factor string, first_row long, height long, cells array<double>"
+MAX_PASSES = 200
+TILES_PER_PIECE = 64
+# Directions of a basis that are this much weaker than its strongest are rounding noise.
+RANK_CUTOFF = 1e-8
+
+LONG, SHORT = ["matrix_id", "long_block"], ["matrix_id", "short_block"]
 
 
 @dataclass(frozen=True)
@@ -42,122 +41,161 @@ class Decomposition:
     right: DenseMatrices
 
 
-def truncated_svd(dense: DenseMatrices, rank: int = 3, limit: int = IN_MEMORY_VALUES) -> Decomposition:
+def truncated_svd(dense: DenseMatrices, rank: int = 3) -> Decomposition:
     """Each matrix's `rank` strongest components, with values within 1% of the largest."""
-    method = Method(partial(_in_memory, rank=rank), partial(_distributed, rank=rank), BLOCKS)
-    line, width = F.col("line"), (F.size("cells") / F.col("height")).cast("int")
-    rows = (
-        materialize(method.run(dense.shapes, dense.rows, limit))
-        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("height").cast("int") - 1)))
-        .withColumns({"row_no": F.col("first_row") + line, "vals": F.slice("cells", line * width + 1, width)})
-    )
+    largest_cell = F.array_max(F.transform("vals", lambda value: F.abs(value)))
+    scales = dense.rows.groupBy("matrix_id").agg(F.max(largest_cell).alias("scale"))
+    shapes = materialize(dense.shapes.join(scales, "matrix_id").withColumn("is_wide", F.col("ncol") > F.col("nrow")))
+    tiles = materialize(_upright_tiles(dense.rows, shapes))
+    short_side = _search(tiles, shapes, rank)
+
+    found = materialize(short_side.where("short_block = 0").select("matrix_id", "values").join(shapes, "matrix_id"))
+    values = found.select("matrix_id", "scale", F.posexplode("values"))
+    values = values.selectExpr("matrix_id", "pos + 1L AS component", "col * scale AS singular_value")
+
+    def over_its_value(cell: Column, place: Column) -> Column:
+        return F.zeroifnull(F.try_divide(cell, F.get("values", place % F.size("values"))))
+
+    divided = short_side.select(*SHORT, F.transform("cells", over_its_value).alias("cells"))
+    long_side = materialize(_products(lookup_join(tiles, divided, SHORT, piece=TILES_PER_PIECE), LONG))
+    upright, wide = shapes.where(~F.col("is_wide")), shapes.where("is_wide")
 
-    def factor(name: str, height: str) -> DenseMatrices:
-        shapes = dense.shapes.select("matrix_id", height, F.least("nrow", "ncol", F.lit(rank))).toDF(*SHAPE)
-        return DenseMatrices(shapes, rows.where(F.col("factor") == name).select("matrix_id", "row_no", "vals"))
-
-    values = rows.where(F.col("factor") == "values").select("matrix_id", F.posexplode("vals"))
-    values = values.selectExpr("matrix_id", "pos + 1L AS component", "col AS singular_value")
-    return Decomposition(values, factor("left", "nrow"), factor("right", "ncol"))
-
-
-def _as_blocks(blocks: list[tuple[int, str, int, np.ndarray]]) -> pa.RecordBatch:
-    ids, factors, first_rows, cells = zip(*blocks)
-    described = {"matrix_id": ids, "factor": factors, "first_row": first_rows, "height": list(map(len, cells))}
-    return pa.record_batch({**described, "cells": [block.ravel() for block in cells]})
-
-
-def _in_memory(rows: pa.Table, rank: int) -> pa.Table:
-    rows = rows.sort_by([("matrix_id", "ascending"), ("row_no", "ascending")])
-    ids, starts, heights = np.unique(rows["matrix_id"].to_numpy(), return_index=True, return_counts=True)
-    blocks = []
-    for matrix_id, start, height in zip(ids, starts, heights):
-        cells = pc.list_flatten(rows["vals"].slice(start, height)).to_numpy().reshape(height, -1)
-        left, values, right = np.linalg.svd(cells, full_matrices=False)
-        factors = {"left": left, "values": values[None, :], "right": right.T}
-        blocks += [(matrix_id, name, 1, factor[:, :rank]) for name, factor in factors.items()]
-    return pa.table(_as_blocks(blocks))
-
-
-def _distributed(shapes: DataFrame, rows: DataFrame, rank: int) -> DataFrame:
-    """Search with LOBPCG. One pass is exact if the basis spans the shorter side; others take the Krylov bound."""
-    searched, side = max(SEARCHED_VECTORS, 2 * rank), F.least("nrow", "ncol")
-    is_spanned = side <= 3 * searched
-    results = []
-    for spanned, longest in shapes.groupBy(is_spanned).agg(F.max(side)).collect():
-        passes = 1 if spanned else 3 + math.ceil(math.log(longest / searched) / (4 * math.sqrt(2 * TOLERANCE)))
-        chosen = shapes.where(is_spanned == spanned)
-        panels = materialize(_panels(chosen, rows))
-        found, state = chosen.select("matrix_id", F.lit(None).cast("array<double>").alias("basis")), LoopState()
-        step = Reducer(lambda: None, partial(_apply, searched=searched), partial(_improve, searched=searched), _add)
-        for _ in range(passes):
-            joined = lookup_join(panels, found, ["matrix_id"], piece=PANELS_PER_PIECE)
-            found = state.advance(grouped_fold(joined, ["matrix_id"], step, SEARCH_STATE))
-        joined = lookup_join(panels, found, ["matrix_id"], piece=PANELS_PER_PIECE)
-        results.append(joined.mapInArrow(lambda batches: _factors(batches, rank), BLOCKS))
-    return reduce(DataFrame.union, results)
-
-
-def _panels(shapes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Bands of whole rows of a tall matrix, or of whole columns of a wide one, from `first_line` on."""
-    side, lines, is_wide = F.least("nrow", "ncol"), F.col("lines"), F.col("is_wide")
-    plans = shapes.select(
+    def factor(height: str, from_long_side: DataFrame, from_short_side: DataFrame) -> DenseMatrices:
+        rows = _rows(long_side, "long_block", from_long_side).union(_rows(short_side, "short_block", from_short_side))
+        width = F.least("nrow", "ncol", F.lit(rank))
+        return DenseMatrices(shapes.select("matrix_id", height, width).toDF(*SHAPE), rows)
+
+    return Decomposition(values, factor("nrow", upright, wide), factor("ncol", wide, upright))
+
+
+def _upright_tiles(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The tiles, placed by their block along the matrix's longer and its shorter side."""
+    down, across, is_wide = F.col("down"), F.col("across"), F.col("is_wide")
+    sizes = shapes.withColumn("tiles", F.ceil(F.col("nrow") / TILE) * F.ceil(F.col("ncol") / TILE))
+    salting = Salting.for_counted(sizes, ["matrix_id"], "tiles", TILES_PER_PIECE)
+    return salting.join(pack(row_strips(rows)), shapes).select(
         "matrix_id",
-        side.alias("side"),
-        (F.col("ncol") > F.col("nrow")).alias("is_wide"),
-        F.greatest(CELLS_PER_PANEL / side, F.lit(MIN_PANEL_LINES)).cast("int").alias("lines"),
+        F.when(is_wide, across).otherwise(down).alias("long_block"),
+        F.when(is_wide, down).otherwise(across).alias("short_block"),
+        extent("nrow", "down").alias("height"),
+        extent("ncol", "across").alias("width"),
+        "is_wide",
+        "scale",
+        "tile",
     )
-    own_band = F.array(F.col("row_no") - (F.col("row_no") - 1) % lines)
-    starts = F.when(is_wide, F.sequence(F.lit(1), F.size("vals"), lines)).otherwise(own_band)
-    strip = F.when(is_wide, F.slice("vals", F.col("first_line").cast("int"), lines)).otherwise(F.col("vals"))
+
+
+def _search(tiles: DataFrame, shapes: DataFrame, rank: int) -> DataFrame:
+    """The blocks of the singular vectors on each matrix's shorter side, with the scaled singular `values`."""
+    searched, loop = max(SEARCHED_VECTORS, 2 * rank), LoopState()
+    state = loop.advance(_random_bases(shapes, 3 * searched))
+    per_matrix = Salting.for_lookups(state, ["matrix_id"], TILES_PER_PIECE)
+    mixed = F.arrow_udf(_mixed, "array<double>")("lines", "cells", "image", "mixture")
+    with (
+        repeated_lookup(tiles, SHORT, TILES_PER_PIECE) as by_short_block,
+        repeated_lookup(tiles, LONG, TILES_PER_PIECE) as by_long_block,
+    ):
+        for passes_done in range(MAX_PASSES):
+            bases = state.where("values IS NULL").drop("values")
+            if bases.isEmpty():
+                return state
+            halfway = _products(by_short_block(bases.drop("lines")), LONG).drop("lines")
+            images = _products(by_long_block(halfway), SHORT).select(*SHORT, F.col("cells").alias("image"))
+            blocks = bases.join(images, SHORT).persist()
+            step = Reducer(
+                lambda: (0, 0.0),
+                _add_grams,
+                partial(_next_step, rank=rank, searched=searched, passes_done=passes_done),
+                lambda one, other: (one[0] + other[0], one[1] + other[1]),
+            )
+            steps = grouped_fold(blocks, ["matrix_id"], step, "mixture array<double>, values array<double>")
+            stepped = per_matrix.join(blocks, steps).withColumn("cells", mixed).select(*state.columns)
+            state = loop.advance(state.where("values IS NOT NULL").union(stepped))
+            blocks.unpersist()
+    raise ArithmeticError(f"the singular values did not settle in {MAX_PASSES} passes")
+
+
+def _random_bases(shapes: DataFrame, width: int) -> DataFrame:
+    """Blocks of `lines` rows each, with their `cells` in one array. `values` stays null until a search ends."""
+
+    def drawn(place: Column) -> Column:
+        return F.xxhash64(*SHORT, place) / 2.0**63
+
+    columns = F.least(F.lit(width), 3 * F.col("side"))
     return (
-        lookup_join(rows, plans, ["matrix_id"])
-        .withColumn("first_line", F.explode(starts))
-        .withColumn("vals", strip)
-        .repartition(task_count(rows.sparkSession), "matrix_id", "first_line")
-        .groupBy("matrix_id", "first_line", "side", "is_wide")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("row_no", "vals")))["vals"]).alias("cells"))
+        shapes.withColumn("side", F.least("nrow", "ncol"))
+        .withColumn("short_block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("side") / TILE) - 1)))
+        .withColumn("lines", extent("side", "short_block"))
+        .withColumn("cells", F.transform(F.sequence(F.lit(1), F.col("lines") * columns), drawn))
+        .select(*SHORT, "lines", "cells", F.lit(None).cast("array<double>").alias("values"))
     )
 
 
-def _unpack(panels: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray | None]]:
-    """Each panel's description, its cells with the shorter side across, and its matrix's basis."""
-    described = panels.drop_columns(["cells", "basis"]).to_pylist()
-    for about, cells, basis in zip(described, panels["cells"], panels["basis"]):
-        side, cells = about["side"], cells.values.to_numpy()
-        panel = cells.reshape(side, -1).T if about["is_wide"] else cells.reshape(-1, side)
-        yield about, panel, basis.values.to_numpy().reshape(side, -1) if basis.is_valid else None
+def _products(tiles_with_blocks: DataFrame, onto: list[str]) -> DataFrame:
+    """The blocks of A times a thin matrix (onto `LONG`), or of A' times one (onto `SHORT`)."""
+
+    def add_products(total: np.ndarray | float, batch: pa.RecordBatch) -> np.ndarray:
+        described = batch.select(["height", "width", "is_wide", "scale"]).to_pylist()
+        for about, tile, cells in zip(described, batch["tile"], batch["cells"]):
+            tile = unpack(tile, about["height"], about["width"]) / (about["scale"] or 1)
+            tile = tile.T if about["is_wide"] == (onto == LONG) else tile
+            total = total + tile @ cells.values.to_numpy().reshape(tile.shape[1], -1)
+        return total
+
+    summing = Reducer(lambda: 0.0, add_products, lambda total: (len(total), total.ravel()), np.add)
+    return grouped_fold(tiles_with_blocks, onto, summing, "lines long, cells array<double>")
+
+
+def _side_by_side(lines: pa.Array, bases: pa.Array, images: pa.Array) -> Iterator[np.ndarray]:
+    for height, *halves in zip(lines.to_pylist(), bases, images):
+        yield np.hstack([half.values.to_numpy().reshape(height, -1) for half in halves])
 
 
-def _apply(state: tuple | None, panels: pa.RecordBatch, searched: int) -> tuple:
-    """The state is a basis and the sum so far of P'(PX). All tasks draw the same first basis."""
-    for about, panel, basis in _unpack(panels):
-        if basis is None:
-            basis = np.linalg.qr(np.random.default_rng(0).standard_normal((about["side"], 3 * searched))).Q
-        state = _add(state, (basis, panel.T @ (panel @ basis)))
-    return state
+def _add_grams(state: tuple, batch: pa.RecordBatch) -> tuple[int, np.ndarray]:
+    side, gram = state
+    for block in _side_by_side(batch["lines"], batch["cells"], batch["image"]):
+        side, gram = side + len(block), gram + block.T @ block
+    return side, gram
 
 
-def _add(state: tuple | None, more: tuple) -> tuple:
-    return (state[0], state[1] + more[1]) if state else more
+def _next_step(state: tuple, rank: int, searched: int, passes_done: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """From the Gram matrix of [B, GB]: the mixture that gives the next basis, or the final vectors and values."""
+    side, gram = state
+    width = len(gram) // 2
+    strengths, directions = np.linalg.eigh(gram[:width, :width])
+    real = strengths > RANK_CUTOFF * strengths[-1]
+    orthonormal = directions[:, real] / np.sqrt(strengths[real])
+    squares, turn = np.linalg.eigh(orthonormal.T @ gram[:width, width:] @ orthonormal)
+    squares, best = squares[::-1][:searched], (orthonormal @ turn)[:, ::-1][:, :searched]
+    vectors, residuals = np.vstack([best, 0 * best]), np.vstack([-best * squares, best])
 
+    def lengths(mixture: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.vecdot(mixture, gram @ mixture, axis=0).clip(min=0))
 
-def _improve(state: tuple, searched: int) -> tuple[np.ndarray, np.ndarray]:
-    """The next basis: the best vectors within this one, those of the pass before, and their images."""
-    basis, image = state
-    squares, turn = np.linalg.eigh(basis.T @ image)
-    best = turn[:, ::-1][:, :searched]
-    following = np.linalg.qr(np.hstack([basis @ best, basis[:, :searched], image @ best])).Q
-    return following.ravel(), np.sqrt(squares[::-1][:searched].clip(0))
+    values = np.sqrt(squares[:rank].clip(min=0))
+    error = TOLERANCE * values[0]
+    is_settled = (lengths(residuals[:, :rank]) <= error * np.maximum(values, error)).all()
+    # A small residual cannot tell whether a stronger direction, faint in the random start, has yet to show.
+    has_shown = passes_done >= math.log(side / width) / (4 * math.sqrt(2 * TOLERANCE))
+    if is_settled and has_shown:
+        return vectors[:, :rank].ravel(), values
+    earlier = np.eye(2 * width, len(squares))
+    mixture = np.hstack([vectors, earlier - vectors @ (vectors.T @ gram @ earlier), residuals / (squares[0] or 1)])
+    return (mixture / lengths(mixture).clip(min=math.sqrt(RANK_CUTOFF))).ravel(), None
 
 
-def _factors(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for about, panel, basis in _unpack(batch):
-            values, vectors = np.array(about["values"][:rank]), basis[:, :rank]
-            long_side, short_side = ("right", "left") if about["is_wide"] else ("left", "right")
-            factors = {long_side: panel @ vectors / np.where(values > 0, values, np.inf)}
-            if about["first_line"] == 1:
-                factors |= {short_side: vectors, "values": values[None, :]}
-            matrix_id, first_row = about["matrix_id"], about["first_line"]
-            yield _as_blocks([(matrix_id, name, first_row, cells) for name, cells in factors.items()])
+def _mixed(lines: pa.Array, bases: pa.Array, images: pa.Array, mixtures: pa.Array) -> pa.Array:
+    blocks = zip(_side_by_side(lines, bases, images), mixtures)
+    mixed = [(block @ mixture.values.to_numpy().reshape(block.shape[1], -1)).ravel() for block, mixture in blocks]
+    return pa.array(mixed, pa.list_(pa.float64()))
+
+
+def _rows(blocks: DataFrame, block: str, shapes: DataFrame) -> DataFrame:
+    """The blocks of the given matrices as dense rows."""
+    line, width = F.col("line"), (F.size("cells") / F.col("lines")).cast("int")
+    return (
+        lookup_join(blocks, shapes.select("matrix_id"), ["matrix_id"], "semi")
+        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines").cast("int") - 1)))
+        .withColumns({"row_no": F.col(block) * TILE + line + 1, "vals": F.slice("cells", line * width + 1, width)})
+        .select("matrix_id", "row_no", "vals")
+    )

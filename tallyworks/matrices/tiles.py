@@ -39,9 +39,9 @@ def multiply_tiles(products: DataFrame, left: DataFrame, right: DataFrame) -> Da
         "matrix_id",
         "down",
         "across",
-        _extent("nrow", "down").alias("height"),
-        _extent("inner", "step").alias("depth"),
-        _extent("ncol", "across").alias("width"),
+        extent("nrow", "down").alias("height"),
+        extent("inner", "step").alias("depth"),
+        extent("ncol", "across").alias("width"),
         "left",
         "right",
     )
@@ -63,7 +63,7 @@ def _offset(index: str) -> Column:
     return ((F.col(index) - 1) % TILE).cast("short")
 
 
-def _extent(size: str, block: str) -> Column:
+def extent(size: str, block: str) -> Column:
     """The length of a tile's side, which is shorter at the matrix's far edge."""
     return F.least(F.col(size) - F.col(block) * TILE, F.lit(TILE))
 
@@ -71,11 +71,11 @@ def _extent(size: str, block: str) -> Column:
 def _add_products(total: np.ndarray | float, pairs: pa.RecordBatch) -> np.ndarray:
     sizes = (pairs[name].to_pylist() for name in ("height", "depth", "width"))
     for left, right, height, depth, width in zip(pairs["left"], pairs["right"], *sizes):
-        total = total + _unpack(left, height, depth) @ _unpack(right, depth, width)
+        total = total + unpack(left, height, depth) @ unpack(right, depth, width)
     return total
 
 
-def _unpack(tile: pa.StructScalar, height: int, width: int) -> np.ndarray:
+def unpack(tile: pa.StructScalar, height: int, width: int) -> np.ndarray:
     rows, cols, vals = (tile[name].values.to_numpy() for name in ("rows", "cols", "vals"))
     strips = vals.reshape(len(rows), -1)
     cells = np.zeros((height, width))

@@ -54,12 +54,14 @@ def narrowed_to(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> Dat
 
 
 @contextmanager
-def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    facts: DataFrame, keys: Sequence[str], piece: int = ROWS_PER_PIECE
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: a function that joins the same facts to one table after another.
 
     The facts are shuffled and sorted once and then cached; a lost partition is rebuilt from their source.
     """
-    salting, tasks = Salting.for_lookups(facts, keys), task_count(facts.sparkSession)
+    salting, tasks = Salting.for_lookups(facts, keys, piece), task_count(facts.sparkSession)
     placed = salting.left(facts).repartition(tasks, *salting.on).sortWithinPartitions(*salting.on).persist()
     try:
         yield lambda table: salting.match(placed, salting.right(table))

@@ -1,4 +1,4 @@
-"""The iterative methods against brute force, both in memory and distributed."""
+"""The iterative methods against brute force."""
 
 import numpy as np
 import pytest
@@ -11,8 +11,6 @@ from tests import measures
 from tests.compare import assert_matches_sql, rows_of
 from tests.matrix_cases import arrays_of, random_cells, store_of
 
-both_forms = pytest.mark.parametrize("limit", [10**6, 20], ids=["in_memory", "distributed"])
-
 
 def expected_blocks(data_dir):
     expected = []
@@ -23,26 +21,26 @@ def expected_blocks(data_dir):
     return expected
 
 
-def test_distributed_pagerank(spark, awkward_dir):
-    ranks = graphs.pagerank(valid_sparse(MatrixStore(spark, awkward_dir), square=True), limit=3)
+@pytest.mark.usefixtures("as_if_large")
+def test_pagerank_without_broadcasts(spark, awkward_dir):
+    ranks = graphs.pagerank(valid_sparse(MatrixStore(spark, awkward_dir), square=True))
     assert_matches_sql(ranks, awkward_dir, matrices_sql.PAGERANK)
 
 
-@both_forms
-def test_blocks_of_a_long_chain_a_star_and_a_lone_node(spark, tmp_path, limit):
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_of_a_long_chain_a_star_and_a_lone_node(spark, tmp_path):
     cells, chain = np.zeros((140, 140)), np.random.default_rng(0).permutation(100)
     cells[chain[:-1], chain[1:]] = -1
     cells[101:130, 115] = cells[135, 135] = 2
     store = store_of(spark, tmp_path, {1: cells, 2: cells.T, 3: np.eye(2), 4: np.ones((2, 3))})
-    assert rows_of(graphs.diagonal_blocks(valid_sparse(store, square=True), limit)) == expected_blocks(store.folder)
+    assert rows_of(graphs.diagonal_blocks(valid_sparse(store, square=True))) == expected_blocks(store.folder)
 
 
 def test_blocks_of_the_sample_data(spark, medium_dir):
     assert rows_of(matrices.matrix_blocks(spark, medium_dir)) == expected_blocks(medium_dir)
 
 
-@both_forms
-def test_spectral_norms(spark, tmp_path, limit):
+def test_spectral_norms(spark, tmp_path):
     cases = {
         1: random_cells(1, 200, 150, 0.05),
         2: np.diag([*np.linspace(0.01, 1, 499), 1.07]),
@@ -50,10 +48,12 @@ def test_spectral_norms(spark, tmp_path, limit):
         4: np.ones((1, 40)) * 1e9,
         5: np.ones((40, 1)) * 1e-9,
         6: np.zeros((2, 2)),
+        7: np.diag([3, 2, 1]) * 1e80,
+        8: np.diag([3, 2, 1]) * 1e-90,
     }
-    found = spectral_norm.spectral_norms(valid_sparse(store_of(spark, tmp_path, cases)), limit)
+    found = spectral_norm.spectral_norms(valid_sparse(store_of(spark, tmp_path, cases)))
     assert rows_of(found) == [
-        (key, np.count_nonzero(cells), pytest.approx(np.linalg.norm(cells, 2), rel=0.05))
+        (key, np.count_nonzero(cells), pytest.approx(np.linalg.norm(cells, 2), rel=0.05, abs=0))
         for key, cells in cases.items()
     ]
 
@@ -65,19 +65,19 @@ def test_spectral_norms_of_the_sample_data(spark, medium_dir):
     assert not any(found.values())
 
 
-@both_forms
-def test_truncated_svd(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(svd, "CELLS_PER_PANEL", 100)
-    monkeypatch.setattr(svd, "MIN_PANEL_LINES", 32)
+def test_truncated_svd(spark, tmp_path):
     cases = {
         1: random_cells(1, 300, 7),
         2: random_cells(2, 2, 300),
-        3: random_cells(3, 200, 203),
+        3: random_cells(3, 300, 303),
         4: np.outer(np.arange(70.0), np.ones(60)),
         5: np.zeros((30, 4)),
         6: np.eye(3) * 2,
+        7: random_cells(7, 4, 5) * 1e80,
+        8: random_cells(8, 5, 4) * 1e-90,
+        9: np.diag([1.0] * 259 + [1.03]),
     }
-    found = svd.truncated_svd(valid_dense(store_of(spark, tmp_path, dense=cases)), limit=limit)
+    found = svd.truncated_svd(valid_dense(store_of(spark, tmp_path, dense=cases)))
     left, right, values = arrays_of(found.left), arrays_of(found.right), rows_of(found.values)
     for key, cells in cases.items():
         true = np.linalg.svd(cells, compute_uv=False)
@@ -94,16 +94,31 @@ def test_singular_values_of_the_sample_data(spark, medium_dir):
         np.testing.assert_allclose(found.get_group(matrix_id).singular_value, true, atol=0.01 * true[0])
 
 
-@both_forms
-def test_factors_predict_cells_that_were_held_out(spark, tmp_path, limit):
+def test_factors_predict_cells_that_were_held_out(spark, tmp_path):
     draw = np.random.default_rng(0)
     full, is_known = draw.normal(size=(80, 3)) @ draw.normal(size=(3, 40)), draw.random((80, 40)) < 0.5
     store = store_of(spark, tmp_path, {1: full * is_known, 2: np.eye(2)})
-    found = rows_of(factorization.factorize(valid_sparse(store), limit=limit).where("matrix_id = 1"))
+    found = rows_of(factorization.factorize(valid_sparse(store)).where("matrix_id = 1"))
     rows, cols = (np.array([factors for _, side, _, factors in found if side == wanted]) for wanted in ("row", "col"))
     assert np.linalg.norm((rows @ cols.T - full)[~is_known]) < 0.05 * np.linalg.norm(full[~is_known])
 
 
+def test_predictions_depend_neither_on_the_partitioning_nor_on_the_unit(spark, tmp_path, configure):
+    cells, units = random_cells(1, 30, 20, 0.2), {1: 1.0, 2: 1e80, 3: 1e-90}
+    sparse = valid_sparse(store_of(spark, tmp_path, {key: cells * unit for key, unit in units.items()}))
+
+    def predictions(partitions):
+        configure("spark.sql.shuffle.partitions", partitions)
+        found = factorization.factorize(sparse, sweeps=3).toPandas()
+        found = found.sort_values("index_no").groupby(["matrix_id", "side"])
+        factors = {key: np.stack(rows.factors) for key, rows in found}
+        return np.array([factors[key, "row"] @ factors[key, "col"].T / unit for key, unit in units.items()])
+
+    first = predictions("4")
+    assert np.isfinite(first).all() and (np.abs(first).max(axis=(1, 2)) > 1).all()
+    np.testing.assert_allclose(predictions("13"), first, atol=1e-6)
+
+
 def test_factors_fit_the_sample_data(spark, medium_dir):
     factors = matrices.sparse_factorization(spark, medium_dir).toPandas()
     assert measures.factor_error_ratio(factors, measures.valid_cells(medium_dir, "sparse")) <= 0.25
