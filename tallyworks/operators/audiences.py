@@ -1,46 +1,40 @@
 """Which communities share their authors.
 
-An author active in a million communities, as bots are, links 10^12 pairs of them. The result is exact
-without visiting those pairs: the few widest authors become bits of a `signature` that each community
-carries in its key, so their share of any overlap is a bit count. Communities linked by such authors alone
-tie within a signature, so only the first few names of each signature can reach anyone's list.
+An author active in a million communities, as bots are, links 10^12 pairs of them. The result is exact without
+visiting those pairs. Communities with the same set of such wide authors form a `circle`, and wide authors are
+counted between circles. Communities linked by them alone tie within a circle, so only the first few names of
+each circle can reach anyone's list.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators import overlaps
 from tallyworks.operators.comments import in_communities, known_author
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.ordering import number_rows, top_k
+from tallyworks.operators.ordering import top_k, with_sort_key
+from tallyworks.operators.pairs import both_ways, pairs_within
 from tallyworks.sources.workspace import materialize
 
-SIGNATURE_BITS = 12
-SIGNATURE_MASK = 2**SIGNATURE_BITS - 1
 WIDE_AUTHOR_COMMUNITIES = 2000
 
 
 def audience_overlap(comments: DataFrame, size: int = 5, wide: int = WIDE_AUTHOR_COMMUNITIES) -> DataFrame:
     """For each community, the `size` others sharing most authors with it, and the Jaccard index.
 
-    `wide` is the number of communities from which an author may become a bit; it affects only speed.
+    `wide` is the number of communities from which an author counts as wide; it affects only speed.
     """
     written = in_communities(comments).select("community", known_author().alias("author")).dropna()
     members = materialize(written.distinct())
     authors = materialize(members.groupBy("author").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1))
-    widest = authors.where(F.col("breadth") >= wide).orderBy(F.desc("breadth")).take(SIGNATURE_BITS)
-    bit = F.coalesce(*(F.when(F.col("author") == row.author, 2**n) for n, row in enumerate(widest)), F.lit(0))
-    members = materialize(lookup_join(members, authors, ["author"], "left").withColumn("bit", bit))
+    is_wide = F.col("breadth") >= wide
+    members = materialize(lookup_join(members, authors, ["author"], "left").withColumn("is_wide", is_wide))
     communities = _keyed_communities(members)
+    links = lookup_join(members.where(F.col("breadth") > 1), communities, ["community"])
 
-    links = lookup_join(members.where((F.col("bit") == 0) & (F.col("breadth") > 1)), communities, ["community"])
-    candidates = _best_partners(links, communities, size)
-    if widest:
-        candidates = candidates.unionByName(_partners_by_signature(communities, size))
-    n_shared = F.sum("n_shared") + F.bit_count(_signature(F.col("item").bitwiseAND(F.col("other"))))
-    counted = candidates.groupBy("item", "other").agg(n_shared.alias("n_shared"))
-    best = materialize(top_k(counted, ["item"], [F.desc("n_shared"), "other"], size))
+    shared = both_ways(_shared_authors(links.where(~F.col("is_wide")), "item"), "item", "other")
+    if not authors.where(is_wide).isEmpty():
+        shared = _with_wide_authors(materialize(shared), links.where("is_wide"), communities, size)
+    best = materialize(top_k(shared, ["item"], [F.desc("n_shared"), "other"], size))
 
     names = communities.select("item", "community", "audience")
     best = lookup_join(best.join(names, "item"), names.toDF("other", "other_community", "other_audience"), ["other"])
@@ -48,44 +42,45 @@ def audience_overlap(comments: DataFrame, size: int = 5, wide: int = WIDE_AUTHOR
     return best.select("community", "pos", "other_community", "n_shared", jaccard.alias("jaccard"))
 
 
-def _signature(item: Column) -> Column:
-    return item.bitwiseAND(SIGNATURE_MASK)
-
-
 def _keyed_communities(members: DataFrame) -> DataFrame:
-    """Each community's `audience`, its `work`, and a key `item` that sorts like its name and ends in its signature."""
-    totals = members.groupBy("community").agg(
-        F.count("*").alias("audience"),
-        F.bit_or("bit").alias("signature"),
-        F.sum(F.when(F.col("bit") == 0, F.col("breadth"))).alias("work"),
-    )
-    key = F.shiftleft("pos", SIGNATURE_BITS) + F.col("signature")
-    return materialize(number_rows(totals, [], ["community"]).withColumn("item", key).drop("pos"))
-
-
-def _best_partners(links: DataFrame, communities: DataFrame, size: int) -> DataFrame:
-    """The leading partners that share an ordinary author; `n_shared` counts those authors only."""
-
-    def is_leading(found: overlaps.Totals) -> np.ndarray:
-        return found.best(found.n_shared + np.bitwise_count(found.item & found.other & SIGNATURE_MASK), size)
-
-    lists = overlaps.member_lists(links, "author", overlaps.member(F.col("item"), F.col("work")), F.col("breadth"))
-    work = communities.agg(F.sum("work")).first()[0] or 0
-    return overlaps.shared_totals(overlaps.meet(lists, lists, "author"), work, is_leading).drop("dot")
-
-
-def _partners_by_signature(communities: DataFrame, size: int) -> DataFrame:
-    """The leading partners by wide authors alone. The lists hold `size + 1` keys for at most 4096 signatures."""
-    marked = communities.where(F.col("signature") != 0)
-    keys = np.sort([row.item for row in top_k(marked, ["signature"], ["item"], size + 1).select("item").collect()])
-    lists = []
-    for signature in np.unique(keys & SIGNATURE_MASK):
-        n_shared = np.bitwise_count(keys & signature).astype(int)
-        leading = np.argsort(-n_shared, kind="stable")[: size + 1]
-        lists.append((int(signature), keys[leading[n_shared[leading] > 0]].tolist()))
-    partners = communities.sparkSession.createDataFrame(lists, "signature int, others array<long>")
-    return (
-        marked.join(F.broadcast(partners), "signature")
-        .select("item", F.explode("others").alias("other"), F.lit(0).alias("n_shared"))
-        .where(F.col("item") != F.col("other"))
-    )
+    """Each community's `audience`, a key `item` that sorts like its name, and a 128-bit digest of its wide authors."""
+    halves = (F.bit_xor(F.when(F.col("is_wide"), F.xxhash64(F.lit(n), "author"))).alias(f"half_{n}") for n in (0, 1))
+    digest = F.when(F.bool_or("is_wide"), F.struct(*halves))
+    totals = members.groupBy("community").agg(F.count("*").alias("audience"), digest.alias("digest"))
+    return with_sort_key(totals, ["community"], "item")
+
+
+def _shared_authors(links: DataFrame, key: str) -> DataFrame:
+    pairs = pairs_within(links, "author", F.col(key), F.col("breadth"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+
+
+def _with_wide_authors(ordinary: DataFrame, wide_links: DataFrame, communities: DataFrame, size: int) -> DataFrame:
+    """Add the wide authors to the pairs' counts, and the leading partners that share no other author."""
+    marked = communities.where("digest IS NOT NULL")
+    firsts = top_k(marked, ["digest"], ["item"], size + 1).groupBy("digest")
+    circles = materialize(firsts.agg(F.min("item").alias("circle"), F.collect_list("item").alias("firsts")))
+    circle_of = materialize(lookup_join(marked, circles.drop("firsts"), ["digest"]).select("item", "circle"))
+
+    # A circle is named after its first community, whose wide authors are those of all its communities.
+    links = wide_links.selectExpr("item AS circle", "author")
+    links = materialize(lookup_join(links, circles.select("circle"), ["circle"]))
+    breadths = materialize(links.groupBy("author").agg(F.count("*").alias("breadth")))
+    within = links.groupBy("circle").count().select("circle", "circle", "count")
+    between = _shared_authors(lookup_join(links, breadths, ["author"]), "circle")
+    overlaps = both_ways(between, "circle", "other_circle").union(within)
+    overlaps = materialize(overlaps.withColumnRenamed("n_shared", "n_wide"))
+
+    nearest = materialize(top_k(overlaps, ["circle"], [F.desc("n_wide"), "other_circle"], size + 1))
+    offered = lookup_join(nearest, circles.selectExpr("circle AS other_circle", "firsts"), ["other_circle"])
+    offered = offered.select("circle", "n_wide", F.explode("firsts").alias("other"))
+    leading = top_k(offered, ["circle"], [F.desc("n_wide"), "other"], size + 1)
+    partners = materialize(leading.groupBy("circle").agg(F.collect_list("other").alias("others")))
+    extra = lookup_join(circle_of, partners, ["circle"]).select("item", F.explode("others").alias("other"), F.lit(0))
+
+    pairs = ordinary.union(extra.where(F.col("item") != F.col("other"))).groupBy("item", "other")
+    pairs = materialize(pairs.agg(F.sum("n_shared").alias("n_shared")))
+    for end in (circle_of, circle_of.toDF("other", "other_circle")):
+        pairs = lookup_join(pairs, end, end.columns[:1], "left")
+    pairs = lookup_join(materialize(pairs), overlaps, ["circle", "other_circle"], "left")
+    return pairs.select("item", "other", (F.col("n_shared") + F.zeroifnull("n_wide")).alias("n_shared"))

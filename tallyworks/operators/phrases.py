@@ -1,17 +1,19 @@
 """Words that go together: next to each other, or anywhere in the same comment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import text
-from tallyworks.operators import overlaps
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import with_sort_key
+from tallyworks.operators.pairs import pairs_within
 from tallyworks.operators.sizing import sized
-from tallyworks.operators.words import count_bodies
-from tallyworks.sources.stop_words import as_list
+from tallyworks.operators.words import count_bodies, drop_stop_words
 from tallyworks.sources.workspace import materialize
 
+# A stop list of up to this length becomes part of an expression. A longer one is joined, with the same result.
+INLINE_STOP_WORDS = 10_000
+
 
 def frequent_phrases(comments: DataFrame, stop_words: DataFrame, min_count: int = 5) -> DataFrame:
     """Two-word phrases that recur in distinct texts. `lift` is 1 if the words meet as often as by chance."""
@@ -19,7 +21,7 @@ def frequent_phrases(comments: DataFrame, stop_words: DataFrame, min_count: int
     firsts, seconds = F.slice("words", 1, length), F.slice("words", 2, length)
     phrases = F.arrays_zip(firsts.alias("first_word"), seconds.alias("second_word"))
     counts = materialize(
-        _distinct_texts(comments, stop_words)
+        _kept_words(comments, stop_words)
         .select(F.inline(phrases))
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("n"))
@@ -37,28 +39,29 @@ def word_cooccurrence(comments: DataFrame, stop_words: DataFrame, min_count: int
 
     A word in fewer texts than that cannot be part of such a pair and is dropped first.
     """
-    texts = _distinct_texts(comments, stop_words).select(F.array_distinct("words").alias("words"))
-    # Texts with the same words differ in their number, which is fixed by storing it.
-    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    texts = _numbered_texts(comments, F.array_distinct(text.words(F.col("body"))))
     uses = texts.withColumn("breadth", F.size("words")).select("text_no", "breadth", F.explode("words").alias("word"))
-    vocabulary = uses.groupBy("word").agg(F.count("*").alias("n"), F.sum("breadth").alias("work"))
-    vocabulary = with_sort_key(vocabulary.where(F.col("n") >= min_count), ["word"], "item")
+    vocabulary = uses.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    vocabulary = with_sort_key(drop_stop_words(vocabulary, stop_words), ["word"], "item")
+
+    pairs = pairs_within(lookup_join(uses, vocabulary, ["word"]), "text_no", F.col("item"), F.col("breadth"))
+    pairs = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_count))
+    for end in ("a", "b"):
+        pairs = lookup_join(pairs, vocabulary.select("item", "word", "n").toDF(end, f"word_{end}", f"n_{end}"), [end])
+    return pairs.select("word_a", "word_b", "n_both", "n_a", "n_b")
 
-    lists = (
-        lookup_join(uses, vocabulary, ["word"])
-        .groupBy("text_no")
-        .agg(F.collect_list(overlaps.member(F.col("item"), F.col("work"))).alias("owners"))
-        .withColumn("partners", F.col("owners"))
-    )
-    work = vocabulary.agg(F.sum("work")).first()[0] or 0
-    totals = overlaps.shared_totals(lists, work, lambda found: found.n_shared >= min_count, symmetric=True)
-    pairs = materialize(totals.where(F.col("n_shared") >= min_count).drop("dot"))
 
-    names = vocabulary.select("item", "word", "n")
-    pairs = lookup_join(pairs, names.toDF("item", "word_a", "n_a"), ["item"])
-    pairs = lookup_join(pairs, names.toDF("other", "word_b", "n_b"), ["other"])
-    return pairs.select("word_a", "word_b", F.col("n_shared").alias("n_both"), "n_a", "n_b")
+def _numbered_texts(comments: DataFrame, words: Column) -> DataFrame:
+    """Texts with the same words differ in their number, which is fixed by storing it."""
+    number = F.monotonically_increasing_id().alias("text_no")
+    return materialize(count_bodies(comments, []).select(number, words.alias("words")))
 
 
-def _distinct_texts(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return count_bodies(comments, []).select(text.words_except(F.col("body"), as_list(stop_words)).alias("words"))
+def _kept_words(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The `words` of each distinct text in order, without the stop words."""
+    listed = [word for (word,) in stop_words.select("word").dropna().take(INLINE_STOP_WORDS + 1)]
+    if len(listed) <= INLINE_STOP_WORDS:
+        return count_bodies(comments, []).select(text.words_except(F.col("body"), listed).alias("words"))
+    texts = _numbered_texts(comments, text.words(F.col("body")))
+    kept = drop_stop_words(texts.select("text_no", F.posexplode("words").alias("place", "word")), stop_words)
+    return kept.groupBy("text_no").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))

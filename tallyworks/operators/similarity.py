@@ -1,16 +1,20 @@
 """How alike days and communities are in the words they use."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators import overlaps
 from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.operators.ordering import top_k, with_sort_key
-from tallyworks.operators.sizing import sized
+from tallyworks.operators.pairs import pairs_within
+from tallyworks.operators.sizing import sized, task_count
 from tallyworks.operators.words import community_words, daily_words
 from tallyworks.sources.workspace import materialize
 
-PROBES = 100
+PROBES = 400
+STANDARD_ERRORS = 3
+MAX_CHAMPIONS = 2048
 ROUNDING = 1e-6
 
 
@@ -18,22 +22,19 @@ def day_vocabulary_similarity(comments: DataFrame, stop_words: DataFrame) -> Dat
     """For every two days with words: how many words they share, and the `cosine` of their word counts."""
     counts = materialize(daily_words(comments, stop_words))
     days = materialize(_vector_sizes(counts, "comment_date"))
-    n_days, n_entries = days.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     # All days share the empty word, with count 0, so that days with nothing in common still meet.
     filler = days.select("comment_date", F.lit("").alias("word"), F.lit(0).alias("n"))
     entries = lookup_join(counts.unionByName(filler), days, ["comment_date"])
-    day = overlaps.member(F.unix_date("comment_date"), F.col("n_words") * n_days, F.col("n") / F.col("length"))
-    lists = overlaps.member_lists(entries, "word", day, F.lit(n_days))
-    return overlaps.shared_totals(overlaps.meet(lists, lists, "word"), n_entries * n_days, symmetric=True).select(
-        F.date_from_unix_date(F.col("item").cast("int")).alias("date_a"),
-        F.date_from_unix_date(F.col("other").cast("int")).alias("date_b"),
-        (F.col("n_shared") - 1).alias("n_shared"),
-        F.least("dot", F.lit(1.0)).alias("cosine"),
+    day = F.struct("comment_date", (F.col("n") / F.col("length")).alias("weight"))
+    return (
+        pairs_within(entries, "word", day, F.lit(days.count()))
+        .groupBy(F.col("a.comment_date").alias("date_a"), F.col("b.comment_date").alias("date_b"))
+        .agg((F.count("*") - 1).alias("n_shared"), _cosine("a.weight", "b.weight"))
     )
 
 
 def similar_communities(
-    comments: DataFrame, stop_words: DataFrame, size: int = 5, champions: int = 32, quality: float = 0.94
+    comments: DataFrame, stop_words: DataFrame, size: int = 5, champions: int = 32, quality: float = 0.92
 ) -> DataFrame:
     """About the `size` communities whose word counts are closest to each one's, with their true `cosine`.
 
@@ -41,24 +42,30 @@ def similar_communities(
     most. A community scores the champions of its words and is compared in full with the best of them, so
     the work grows with the word counts and not with the square of the number of communities.
 
-    A few communities are also compared with all others. Until their cosines reach `quality` times the best
-    possible, the search is widened, in the end to an exact one.
+    A random sample of communities is also compared with all others. The search is widened until the sample
+    shows, with three standard errors to spare, that all cosines together reach `quality` times the best possible.
+    Rather than go beyond `MAX_CHAMPIONS` and towards all pairs, it raises ArithmeticError.
     """
     counts = materialize(community_words(comments, stop_words))
     communities = with_sort_key(_vector_sizes(counts, "community"), ["community"], "item")
     shared_words = counts.groupBy("word").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
     uses = lookup_join(lookup_join(counts, communities, ["community"]), sized(shared_words), ["word"])
-    uses = materialize(uses.withColumn("weight", F.col("n") / F.col("length")).drop("community", "length"))
+    uses = materialize(uses.select("item", "word", "breadth", "n", (F.col("n") / F.col("length")).alias("weight")))
 
-    is_probe = F.col("item").isin([row.item for row in communities.orderBy(F.xxhash64("community")).take(PROBES)])
-    attainable = _best_possible(uses, is_probe, size)
+    probes = [row.item for row in communities.orderBy(F.xxhash64("community")).take(PROBES)]
+    is_probe, unprobed_share = F.col("item").isin(probes), 1 - len(probes) / max(communities.count(), 1)
+    attainable = _cosine_sums(_true_neighbours(uses, is_probe, size))
     champions, shortlist = max(champions, size + 1), 4 * size
     while True:
         scored = _cosines(_likely_neighbours(uses, champions, shortlist), communities, uses)
         best = materialize(top_k(scored, ["item"], [F.desc("cosine"), "other"], size))
-        if _total_cosine(best.where(is_probe)) >= quality * attainable - ROUNDING:
+        reached = _cosine_sums(best.where(is_probe))
+        surplus = [reached.get(probe, 0) - quality * attainable.get(probe, 0) for probe in probes]
+        if _is_surely_positive(surplus, unprobed_share):
             break
-        champions *= 4
+        if champions >= MAX_CHAMPIONS:
+            raise ArithmeticError(f"{champions} champions per word do not reach a quality of {quality}")
+        champions = min(4 * champions, MAX_CHAMPIONS)
 
     names = communities.select("item", "community")
     best = lookup_join(best, names.toDF("other", "other_community"), ["other"]).join(names, "item")
@@ -69,19 +76,27 @@ def _vector_sizes(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.count("*").alias("n_words"), F.sqrt(F.sum(F.col("n") ** 2)).alias("length"))
 
 
+def _cosine(weight: str = "weight", other_weight: str = "other_weight") -> Column:
+    return F.least(F.sum(F.col(weight) * F.col(other_weight)), F.lit(1.0)).alias("cosine")
+
+
+def _closest(meeting: DataFrame, size: int) -> DataFrame:
+    scored = meeting.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(_cosine())
+    return top_k(scored, ["item"], [F.desc("cosine"), "other"], size)
+
+
 def _likely_neighbours(uses: DataFrame, champions: int, shortlist: int) -> DataFrame:
-    community = overlaps.member(F.col("item"), F.col("n_words") * 2 * champions, F.col("weight"))
-    users = overlaps.member_lists(uses, "word", community, F.col("breadth"))
     is_crowded = F.col("breadth") > champions
     by_weight, by_count = (
         top_k(uses.where(is_crowded), ["word"], [F.desc(measure), "item"], champions) for measure in ("weight", "n")
     )
     leading = by_weight.union(by_count).drop("pos").distinct().union(uses.where(~is_crowded))
-    n_leading = F.least("breadth", F.lit(2 * champions))
-    lists = overlaps.meet(users, overlaps.member_lists(leading, "word", community, n_leading), "word")
-    work = uses.agg(F.sum(n_leading)).first()[0] or 0
-    totals = overlaps.shared_totals(lists, work, lambda found: found.best(found.dot, shortlist))
-    return materialize(top_k(totals, ["item"], [F.desc("dot"), "other"], shortlist).select("item", "other"))
+    champion = F.struct(F.col("item").alias("other"), F.col("weight").alias("other_weight"))
+    lists = materialize(leading.groupBy("word").agg(F.collect_list(champion).alias("champions")))
+    # With a community's words in one task, its totals are combined before they are shuffled.
+    gathered = uses.repartitionByRange(task_count(uses.sparkSession), "item", "word")
+    meeting = lookup_join(gathered, lists, ["word"]).select("item", "weight", F.inline("champions"))
+    return materialize(_closest(meeting, shortlist).select("item", "other"))
 
 
 def _cosines(pairs: DataFrame, communities: DataFrame, uses: DataFrame) -> DataFrame:
@@ -91,20 +106,22 @@ def _cosines(pairs: DataFrame, communities: DataFrame, uses: DataFrame) -> DataF
     by_size = F.expr("if(n_words <= other_words, array(item, other), array(other, item))")
     sides = materialize(pairs.select("item", "other", by_size[0].alias("smaller"), by_size[1].alias("larger")))
     looked_up = product_join(vectors.toDF("smaller", "word", "weight"), sides, ["smaller"])
-    return _dot_products(looked_up.join(vectors.toDF("larger", "word", "other_weight"), ["larger", "word"]))
+    shared_words = lookup_join(looked_up, vectors.toDF("larger", "word", "other_weight"), ["larger", "word"])
+    return shared_words.groupBy("item", "other").agg(_cosine())
 
 
-def _best_possible(uses: DataFrame, is_probe: Column, size: int) -> float:
+def _true_neighbours(uses: DataFrame, is_probe: Column, size: int) -> DataFrame:
     vectors = uses.select("item", "word", "weight")
     meeting = product_join(vectors.toDF("other", "word", "other_weight"), vectors.where(is_probe), ["word"])
-    scored = _dot_products(meeting.where(F.col("item") != F.col("other")))
-    return _total_cosine(top_k(scored, ["item"], [F.desc("cosine")], size))
+    return _closest(meeting, size)
 
 
-def _dot_products(shared_words: DataFrame) -> DataFrame:
-    cosine = F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0))
-    return shared_words.groupBy("item", "other").agg(cosine.alias("cosine"))
+def _cosine_sums(neighbours_of_probes: DataFrame) -> dict[int, float]:
+    return dict(neighbours_of_probes.groupBy("item").agg(F.sum("cosine")).collect())
 
 
-def _total_cosine(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("cosine")).first()[0] or 0.0
+def _is_surely_positive(sample: list[float], unsampled_share: float) -> bool:
+    """Whether a sample shows that the mean of its whole population is at least zero."""
+    mean = sum(sample) / max(len(sample), 1)
+    spread = math.sqrt(unsampled_share * sum((value - mean) ** 2 for value in sample))
+    return sum(sample) - STANDARD_ERRORS * spread >= -ROUNDING

@@ -3,8 +3,6 @@
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_LISTED = 100_000
-
 # Filler words of forum talk, spelt as they are after cleaning.
 FILLER_WORDS = """
     also back better cant didnt doesnt dont even first going isnt just know like make much need never people
@@ -16,11 +14,3 @@ def default_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's English stop words and the filler words, for callers without a list of their own."""
     listed = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
     return spark.createDataFrame([(word,) for word in listed], "word string")
-
-
-def as_list(stop_words: DataFrame) -> list[str]:
-    """The words of a stop word table, for use inside an expression. An oversized table is refused."""
-    listed = stop_words.select("word").dropna().take(MAX_LISTED + 1)
-    if len(listed) > MAX_LISTED:
-        raise ValueError(f"a stop word table may hold at most {MAX_LISTED} rows")
-    return sorted({word for (word,) in listed})

@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators import audiences, overlaps, sizing
+from tallyworks.operators import audiences, components, pairs, phrases, sizing
 from tallyworks.operators.joins import Salting, lookup_join, product_join, repeated_lookup
-from tallyworks.operators.ordering import carry_forward, number_rows, top_k, with_sort_key
+from tallyworks.operators.ordering import carry_forward, number_rows, top_k, total_before, with_sort_key
 from tallyworks.operators.threads import thread_depth
 from tallyworks.plans import charts_sql, ingest, ingest_sql, inputs, words, words_sql
 from tests.compare import assert_matches_sql, rows_of
@@ -85,13 +86,42 @@ def test_a_long_count_is_made_by_many_tasks(spark):
     assert largest_task_share(numbers) < 0.25
 
 
+def test_running_totals_equal_a_window(facts):
+    order = [F.col("id") % 7, "id"]
+    plain = facts.withColumn("before", F.sum("id").over(Window.orderBy(*order)) - F.col("id"))
+    assert rows_of(total_before(facts, order, "id", "before")) == rows_of(plain)
+
+
+def test_components_of_chains_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_BATCH", 7)
+    links = spark.range(90).selectExpr("id % 2 AS graph", "id AS a", "id + 6 AS b")
+    found = rows_of(components.connected_components(links, ["graph"]))
+    assert [(graph, node) for graph, node, _ in found] == sorted((node % 2, node) for node in range(96))
+    assert all(node % 6 == component % 6 for _, node, component in found)
+    assert len({component for *_, component in found}) == 6
+
+
+def test_the_pairs_of_thirty_wide_contexts_are_made_once_and_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "MEMBERS_PER_BLOCK", 8)
+    breadth = F.when(F.col("author") == 0, 300).otherwise(40)
+    members = spark.range(30).toDF("author").withColumn("item", F.explode(F.sequence(F.lit(1), breadth)))
+    made = pairs.pairs_within(members, "author", F.col("item"), breadth)
+    expected = [(a, b, 30 if b <= 40 else 1) for a, b in combinations(range(1, 301), 2)]
+    assert rows_of(made.groupBy("a", "b").count()) == expected
+    assert largest_task_share(made) < 0.25
+
+
+def test_phrases_with_a_stop_list_too_long_to_inline(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "INLINE_STOP_WORDS", 1)
+    assert_matches_sql(words.frequent_phrases(spark, awkward_dir), awkward_dir, words_sql.FREQUENT_PHRASES)
+
+
 @pytest.fixture
-def tiny_shards(monkeypatch):
-    monkeypatch.setattr(overlaps, "MEMBERS_PER_LIST", 5)
-    monkeypatch.setattr(overlaps, "PRODUCTS_PER_PIECE", 150)
+def tiny_blocks(monkeypatch):
+    monkeypatch.setattr(pairs, "MEMBERS_PER_BLOCK", 5)
 
 
-@pytest.mark.usefixtures("tiny_shards")
+@pytest.mark.usefixtures("tiny_blocks")
 class TestOverlapsInManyPieces:
     def test_word_pairs(self, spark, awkward_dir):
         assert_matches_sql(words.word_cooccurrence(spark, awkward_dir), awkward_dir, words_sql.WORD_COOCCURRENCE)
@@ -101,7 +131,7 @@ class TestOverlapsInManyPieces:
         assert_matches_sql(result, awkward_dir, words_sql.DAY_VOCABULARY_SIMILARITY)
 
     @pytest.mark.parametrize("wide", [2, 12])
-    def test_audiences_with_wide_authors_as_bits(self, spark, small_dir, wide):
+    def test_audiences_with_many_wide_authors(self, spark, small_dir, wide):
         result = audiences.audience_overlap(inputs.comments(spark, small_dir), wide=wide)
         assert_matches_sql(result, small_dir, charts_sql.COMMUNITY_AUDIENCE_OVERLAP)
 
@@ -110,6 +140,7 @@ def test_communities_linked_by_bots_alone(spark):
     draw = random.Random(3)
     members = [(f"c{number:03}", "bot") for number in range(300)]
     members += [(f"c{draw.randrange(300):03}", draw.choice(["bot2", f"user{draw.randrange(40)}"])) for _ in range(200)]
+    members += [(f"c{number:03}", f"wide{bot}") for bot in range(30) for number in draw.sample(range(120), 60)]
     audience = defaultdict(set)
     for community, author in members:
         audience[community].add(author)
