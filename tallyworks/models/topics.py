@@ -1,60 +1,89 @@
-"""What comments are about, day by day."""
+"""What comments are about, day by day.
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+Comments are short, so each is taken to have one topic: a mixture of unigram models, fitted by
+expectation-maximisation. The words' weights are a table, and every pass reads every word of every text.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import text
 from tallyworks.operators import words
 from tallyworks.operators.comments import dated
-from tallyworks.operators.sizing import task_count
-from tallyworks.sources.workspace import materialize
+from tallyworks.operators.joins import repeated_lookup
+from tallyworks.operators.ordering import top_k
+from tallyworks.sources.workspace import LoopState, materialize
 
-# The model learns from this many random mini-batches, which together are as large as all texts.
-UPDATES = 16
+PASSES = 10
+# Every topic borrows this share of its word chances from the whole corpus, so no word rules a topic out.
+SMOOTHING = 0.3
+# A text of n words counts as this many times the root of n independent words. In full, long texts would never move.
+SHARPNESS = 2.0
 TOPIC_SHARES = "comment_date date, topic_no long, leading_words string, share double"
 
 
 def comment_topics(
-    comments: DataFrame, stop_words: DataFrame, topics: int = 10, vocabulary: int = 10_000, leading: int = 10
+    comments: DataFrame, stop_words: DataFrame, topics: int = 10, leading: int = 10, passes: int = PASSES
 ) -> DataFrame:
-    """Topics found by latent Dirichlet allocation, each with its leading words and its `share` of every day.
+    """The topics, each with its leading words and its `share` of every day that has a text.
 
-    The model has a weight per topic for each of the `vocabulary` most widespread words. A day's share is
-    the mean over its distinct texts that use any of them, so the shares of a day add up to 1.
+    A day's share is the mean over its distinct texts that have words, so a day's shares add up to 1. A day
+    without any word gets the shares of the whole period. Without any word at all there are no topics.
     """
     texts = words.count_bodies(dated(comments), ["comment_date"])
-    texts = materialize(texts.select("comment_date", text.words(F.col("body")).alias("words")))
-    uses = words.drop_stop_words(texts.select(F.explode(F.array_distinct("words")).alias("word")), stop_words)
-    widespread = uses.groupBy("word").agg(F.count("*").alias("n")).orderBy(*words.commonest_first()).take(vocabulary)
-    if not widespread:
+    number = F.monotonically_increasing_id().alias("text_no")
+    texts = materialize(texts.select(number, "comment_date", text.words(F.col("body")).alias("words")))
+    uses = words.drop_stop_words(texts.select("text_no", F.explode("words").alias("word")), stop_words)
+    uses = materialize(uses.groupBy("text_no", "word").agg(F.count("*").alias("n")))
+    if uses.isEmpty():
         return comments.sparkSession.createDataFrame([], TOPIC_SHARES)
 
-    terms = [row.word for row in widespread]
-    bags = CountVectorizerModel.from_vocabulary(terms, "words", "features").transform(texts).drop("words")
-    bags = materialize(bags.repartition(task_count(comments.sparkSession)))
-    model = LDA(k=topics, maxIter=UPDATES, subsamplingRate=1 / UPDATES, learningOffset=1.0, seed=0).fit(bags)
-    names = _topic_names(model.topicsMatrix().toArray(), terms, leading)
-    day_total = F.sum("weight").over(Window.partitionBy("comment_date"))
+    names = [f"topic_{number}" for number in range(topics)]
+    weighted_sums = [F.sum(F.col("n") * F.col(name)).alias(name) for name in names]
+    start = {name: F.xxhash64("word", F.lit(name)) / 2.0**63 for name in names}
+    weights, state = uses.select("word").distinct().withColumns(start), LoopState()
+    with repeated_lookup(uses, ["word"]) as by_word, repeated_lookup(uses, ["text_no"]) as by_text:
+
+        def memberships() -> DataFrame:
+            evidence = by_word(weights).groupBy("text_no").agg(F.sum("n").alias("length"), *weighted_sums)
+            return _as_chances(evidence, names)
+
+        for _ in range(passes):
+            counts = state.advance(by_text(memberships()).groupBy("word").agg(F.sum("n").alias("n"), *weighted_sums))
+            totals = counts.agg(*(F.sum(name).alias(name) for name in ("n", *names))).first()
+            weights = counts.select("word", *(_log_lift(name, totals[name] / totals.n) for name in names))
+        by_day = texts.join(memberships(), "text_no", "left").groupBy("comment_date")
+        means = F.array(*(F.coalesce(F.avg(name), F.lit(totals[name] / totals.n)) for name in names))
+        shares = materialize(by_day.agg(means.alias("shares")))
+
+    return shares.select("comment_date", F.posexplode("shares").alias("topic", "share")).select(
+        "comment_date",
+        (F.col("topic") + 1).cast("long").alias("topic_no"),
+        F.get(F.lit(_leading_words(counts, names, leading)), "topic").alias("leading_words"),
+        "share",
+    )
+
+
+def _as_chances(evidence: DataFrame, names: list[str]) -> DataFrame:
+    """Each text's chance of every topic, from its summed log lifts."""
+    odds = {name: F.exp((F.col(name) - F.col("most")) * SHARPNESS / F.sqrt("length")) for name in names}
     return (
-        model.transform(bags)
-        .select("comment_date", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-        .where(F.col("weight") > 0)
-        .groupBy("comment_date", "topic")
-        .agg(F.sum("weight").alias("weight"))
-        .select(
-            "comment_date",
-            (F.col("topic") + 1).cast("long").alias("topic_no"),
-            F.get(F.lit(names), "topic").alias("leading_words"),
-            (F.col("weight") / day_total).alias("share"),
-        )
+        evidence.withColumn("most", F.array_max(F.array(*names)))
+        .withColumns(odds)
+        .withColumn("total", sum(map(F.col, names)))
+        .select("text_no", *((F.col(name) / F.col("total")).alias(name) for name in names))
     )
 
 
-def _topic_names(weights: np.ndarray, terms: list[str], leading: int) -> list[str]:
-    """Each topic's words by weight times the topic's share of the word, so words common to all topics fall back."""
-    relevance = weights * (weights / weights.sum(axis=1, keepdims=True))
-    return [" ".join(terms[term] for term in np.argsort(-topic)[:leading]) for topic in relevance.T]
+def _log_lift(topic: str, share_of_all_words: float) -> Column:
+    """How much likelier a word is in the topic than in the whole corpus."""
+    lift = F.zeroifnull(F.try_divide(topic, F.col("n") * share_of_all_words))
+    return F.log(SMOOTHING + (1 - SMOOTHING) * lift).alias(topic)
+
+
+def _leading_words(counts: DataFrame, names: list[str], leading: int) -> list[str]:
+    """Each topic's words by count times the topic's share of the word, so words common to all topics fall back."""
+    cells = counts.select("word", "n", F.posexplode(F.array(*names)).alias("topic", "weight"))
+    relevance = F.col("weight") ** 2 / F.col("n")
+    chosen = top_k(cells, ["topic"], [relevance.desc(), "word"], leading).orderBy("pos").collect()
+    return [" ".join(row.word for row in chosen if row.topic == topic) for topic in range(len(names))]

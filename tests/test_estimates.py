@@ -1,5 +1,7 @@
 """Sketches against exact answers, and models against baselines on data they did not learn from."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -165,6 +167,26 @@ def test_topics_separate_two_vocabularies_and_their_days(spark):
     assert leading == {day: set(words) for day, words in themes.items()}
 
 
+def test_topics_keep_days_that_have_only_rare_words_or_none(spark):
+    common = ["".join(letters) for letters in product("abcdefghijk", repeat=4)]
+    texts = [("2015-02-01", " ".join(common[start : start + 200] * 2)) for start in range(0, len(common), 100)]
+    texts += [("2015-02-02", "zebra zoology zenith"), ("2015-02-03", "ok")]
+    rows = [(str(epoch(day)), body) for day, body in texts]
+    comments = spark.createDataFrame(rows, "created_utc string, body string")
+    found = topics.comment_topics(comments, spark.sql("SELECT 'about' AS word"), topics=3, passes=2).toPandas()
+    shares = found.pivot(index="comment_date", columns="topic_no", values="share").to_numpy()
+    assert len(common) > 10_000 and shares.sum(axis=1) == pytest.approx([1, 1, 1])
+    assert shares[1] != pytest.approx(shares[2])
+
+
+def test_topics_of_the_sample_data_cover_every_day(spark, small_dir):
+    found = estimates.comment_topics(spark, small_dir).toPandas()
+    with_texts = "SELECT DISTINCT comment_date FROM timed WHERE body IS NOT NULL"
+    days = measures.query(small_dir, f"WITH {LOGGED_COMMENTS} {with_texts}")
+    assert len(found) == 10 * len(days) and found.leading_words.nunique() == 10
+    np.testing.assert_allclose(found.groupby("comment_date").share.sum(), 1)
+
+
 def test_felt_temperature_equals_least_squares(spark, data_dir):
     inputs_used = ["temperature", "humidity", "wind", "one"]
     records = measures.query(data_dir, f"WITH {FORECASTS} SELECT *, 1 one FROM elements").dropna(subset=inputs_used)
