@@ -1,10 +1,10 @@
 """Result tables that are replaced whole or part by part, and never seen half-written."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,10 +62,26 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all. Later writes do not affect the result."""
-        if self._schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        reader = self._spark.read.format(self._current["format"]).schema(self._schema).option("mode", "FAILFAST")
-        return reader.load([files.literal_path(folder) for folder in self.folders(parts)])
+        upserts = self.notes.get("upserts")
+        if not upserts or not upserts["added"]:
+            return self._stored(parts)
+        rows = _newest(self._stored(), upserts["keys"], upserts["by"])
+        return rows if parts is None or self.part is None else rows.where(self.part.isin(*parts))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], **notes) -> None:
+        """Add stored rows, of which readers see only that with the greatest `by` for each key.
+
+        The rows are just appended, and `read` hides the outdated ones. These are cleared out whenever the table
+        has doubled, so over time a call costs in proportion to its own rows and not to the table.
+        """
+        upserts = {"settled": 0, "added": 0, **self.notes.get("upserts", {}), "keys": list(keys), "by": list(by)}
+        added = upserts["added"] + rows.count()
+        if added <= upserts["settled"]:
+            self.append(rows, **notes, upserts={**upserts, "added": added})
+        else:
+            every_row = rows.unionByName(self._stored())
+            settled = every_row.select(*keys).distinct().count()
+            self.replace(_newest(every_row, keys, by), **notes, upserts={**upserts, "settled": settled, "added": 0})
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
         """In one step, drop the given parts, by default all, add the rows and record the notes.
@@ -74,21 +90,15 @@ class VersionedTable:
         """
         staying = set() if parts is None else self.parts - set(parts)
         if scattered := {part for part in staying if len(self._current["parts"][part]) >= MAX_FOLDERS_PER_PART}:
-            rows = rows.unionByName(self.read(scattered))
-        version = self.version + 1
-        folder = f"v{version}-{uuid4().hex}"
+            rows = rows.unionByName(self._stored(scattered))
         kept = {part: self._current["parts"][part] for part in staying - scattered}
-        for part, written in self._write(rows, folder).items():
+        for part, written in self._write(rows, f"v{self.version + 1}-{uuid4().hex}").items():
             kept[part] = [*kept.get(part, []), written]
-        successor = {
-            "version": version,
-            "format": self._current["format"],
-            "schema": rows.schema.jsonValue(),
-            "parts": dict(sorted(kept.items())),
-            "notes": {**self.notes, **notes},
-        }
-        files.create_json(self._spark, f"{self._log}/{version:010d}.json", successor)
-        self._current, self._schema = successor, rows.schema
+        self._publish(rows.schema, kept, notes)
+
+    def clear(self, schema: StructType) -> None:
+        """Publish a version without rows, which takes no Spark job."""
+        self._publish(schema, {}, {})
 
     def append(self, rows: DataFrame, **notes) -> None:
         self.replace(rows, (), **notes)
@@ -104,6 +114,23 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
+    def _stored(self, parts: Collection[str] | None = None) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        reader = self._spark.read.format(self._current["format"]).schema(self._schema).option("mode", "FAILFAST")
+        return reader.load([files.literal_path(folder) for folder in self.folders(parts)])
+
+    def _publish(self, schema: StructType, parts: dict[str, list[str]], notes: dict) -> None:
+        successor = {
+            "version": self.version + 1,
+            "format": self._current["format"],
+            "schema": schema.jsonValue(),
+            "parts": dict(sorted(parts.items())),
+            "notes": {**self.notes, **notes},
+        }
+        files.create_json(self._spark, f"{self._log}/{successor['version']:010d}.json", successor)
+        self._current, self._schema = successor, schema
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder and return where each of their parts lies."""
         target, file_format = f"{self.path}/{folder}", self._current["format"]
@@ -115,6 +142,11 @@ class VersionedTable:
         return {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self._spark, target)}
 
 
+def _newest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, by)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def part_name(part: Column) -> Column:
     return F.coalesce(part.cast("string"), F.lit(UNKNOWN_PART))
 

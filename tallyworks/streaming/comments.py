@@ -9,8 +9,7 @@ from tallyworks.jobs.ingest import QUARANTINE, screen_fetches
 from tallyworks.jobs.ranking import StoredRanking
 from tallyworks.operators import bursts, charts, words
 from tallyworks.operators.comments import dated, is_gilded, timed
-from tallyworks.operators.merge import merge_newest
-from tallyworks.operators.ordering import newest, top_k
+from tallyworks.operators.ordering import top_k
 from tallyworks.sources import schemas
 from tallyworks.sources.versioned import VersionedTable, parts_in
 from tallyworks.streaming.live import LiveJob, OnceOnlyCounts, add_counts, has_batch
@@ -29,12 +28,14 @@ class LiveComments(LiveJob):
         return lines.select("line_id", "file_name", "raw_line")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        screened, recency = screen_fetches(batch), ["retrieved_on", "line_id"]
+        if has_batch(self.result, batch_id):
+            return
+        screened = screen_fetches(batch)
         if not has_batch(self.quarantine, batch_id):
             self.quarantine.append(screened.quarantine, batch=batch_id)
         created_at = F.timestamp_seconds(times.parse_epoch(F.col("created_utc")))
-        offered = newest(screened.comments.drop("file_name"), ["id"], recency).withColumn("created_at", created_at)
-        merge_newest(self.result, offered, ["id"], recency, keys_move=True)
+        fetches = screened.comments.drop("file_name").withColumn("created_at", created_at)
+        self.result.upsert(fetches, ["id"], ["retrieved_on", "line_id"], batch=batch_id)
 
 
 class LiveHourlyActivity(LiveJob):

@@ -30,7 +30,8 @@ class LiveOutlooks(LiveJob):
         return found.groupBy(*PLACE).agg(latest.alias("latest")).select(*PLACE, "latest.*")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.replace(self.result.read().join(batch, PLACE, "anti").unionByName(batch))
+        if not has_batch(self.result, batch_id):
+            self.result.upsert(batch, PLACE, RECENCY, batch=batch_id)
 
 
 class LiveMatches(LiveJob):

@@ -1,11 +1,11 @@
 """Live author sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.sessions import SESSION_GAP, author_events, sessions
-from tallyworks.sources.versioned import part_name
+from tallyworks.sources.versioned import part_name, parts_in
 from tallyworks.sources.workspace import materialize
 from tallyworks.streaming.live import LiveJob, has_batch
 
@@ -13,8 +13,11 @@ from tallyworks.streaming.live import LiveJob, has_batch
 class LiveSessions(LiveJob):
     """Each author's sittings, open ones included. A late comment can lengthen a session or fuse two.
 
-    For each author in a batch, the stretch of time that the new comments and the sessions next to them
-    cover is worked out again from the stored events. All other sessions stay as they are.
+    The stretches of time that an author's new comments and the sessions next to them cover are worked out
+    again from the stored events. Only the parts that those stretches fall in are read or rewritten.
+
+    Sessions are stored under their end. The table notes for each part how far back its sessions `reach`, so a
+    long session around a late comment is found without searching all later parts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_days: int = 1, gap: int = SESSION_GAP) -> None:
@@ -30,25 +33,45 @@ class LiveSessions(LiveJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self._events, batch_id):
             self._events.append(batch, batch=batch_id)
-        stretches = materialize(self._stretches(batch))
-        first, last = stretches.select(*(part_name(self.span(end)) for end in (F.min("since"), F.max("until")))).first()
-        parts = {part for part in self._events.parts if first <= part <= last}
+        stretch = F.struct("since", "until")
+        authors = materialize(self._stretches(batch).groupBy("author").agg(F.collect_list(stretch).alias("stretches")))
+        parts = self._parts_between(authors.select(F.inline("stretches")), F.col("since"), F.col("until"))
+
+        def is_affected(epoch: Column) -> Column:
+            return F.exists("stretches", lambda own: epoch.between(own["since"], own["until"])).eqNullSafe(True)
+
+        events = lookup_join(self._events.read(parts), authors, ["author"]).where(is_affected(F.col("epoch")))
+        rebuilt = materialize(sessions(materialize(events.drop("stretches")), self._gap))
+        stored = lookup_join(self.result.read(parts), authors, ["author"], "left")
+        untouched = stored.where(~is_affected(F.unix_seconds("ended_at"))).drop("stretches")
 
-        events = lookup_join(self._events.read(parts), stretches, ["author"])
-        rebuilt = sessions(materialize(events.where("epoch BETWEEN since AND until").drop("since", "until")), self._gap)
-        stored = self.result.read(parts).join(stretches, "author", "left")
-        untouched = stored.where("since IS NULL OR unix_seconds(ended_at) NOT BETWEEN since AND until")
-        self.result.replace(rebuilt.unionByName(untouched.drop("since", "until")), parts)
+        reach = dict(self.result.notes.get("reach", {}))
+        first_part = F.min(part_name(self.span(F.unix_seconds("started_at"))))
+        for part, first in rebuilt.groupBy(self.result.part).agg(first_part).collect():
+            reach[part] = min(first, self._reach(part)) if part in self.result.parts else first
+        self.result.replace(rebuilt.unionByName(untouched), parts, reach=reach)
+
+    def _reach(self, part: str) -> str:
+        """No session that ends in the part starts in a part before this one."""
+        return self.result.notes.get("reach", {}).get(part, "")
+
+    def _parts_between(self, rows: DataFrame, since: Column, until: Column) -> set[str]:
+        days = F.sequence(F.unix_date(self.span(since)), F.unix_date(self.span(until)), F.lit(self.part_days))
+        return parts_in(rows.select(F.explode(days).alias("day")), F.date_from_unix_date("day"))
 
     def _stretches(self, batch: DataFrame) -> DataFrame:
-        """For each author in the batch, the seconds `since` and `until` which sessions may have changed."""
-        new = batch.groupBy("author").agg(F.min("epoch").alias("since"), F.max("epoch").alias("until"))
-        earliest = batch.select(part_name(self.span(F.min("epoch") - self._gap))).first()[0]
-        stored = self.result.read({part for part in self.result.parts if part >= earliest})
+        """For each author and part in the batch, the seconds `since` and `until` which sessions may have changed."""
+        epoch = F.col("epoch")
+        touched = self._parts_between(batch, epoch - self._gap, epoch + self._gap)
+        reaching = {part for part in self.result.parts if any(self._reach(part) <= near <= part for near in touched)}
+        stored = self.result.read(reaching)
+
+        own = ["author", self._events.part.alias("part")]
+        new = batch.groupBy(*own).agg(F.min(epoch).alias("since"), F.max(epoch).alias("until"))
         start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
         is_near = (end >= F.col("since") - self._gap) & (start <= F.col("until") + self._gap)
         return (
             new.join(stored, (new["author"] == stored["author"]) & is_near, "left")
-            .groupBy(new["author"])
+            .groupBy(new["author"], "part")
             .agg(F.min(F.least("since", start)).alias("since"), F.max(F.greatest("until", end)).alias("until"))
         )

@@ -1,5 +1,7 @@
 """Rows arrive in no order, and each job is stopped in the middle of a batch and started again."""
 
+import json
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans import inputs, streams_sql
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.versioned import VersionedTable
 from tallyworks.streaming.comments import LiveBursts, LiveComments, LiveDailyWords, LiveHourlyActivity, LiveMonthlyChart
 from tallyworks.streaming.forecasts import LiveMatches, LiveOutlooks
 from tallyworks.streaming.replay import arriving, replay
@@ -74,6 +77,72 @@ def test_a_late_comment_fuses_sessions_across_midnight(spark, tmp_path):
     assert rows_of(job.result.read(), "n") == [(1,), (4,)]
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The table folders that are opened from now on."""
+    opened, folders = [], VersionedTable.folders
+
+    def noted(table, parts=None):
+        opened.extend(folders(table, parts))
+        return folders(table, parts)
+
+    monkeypatch.setattr(VersionedTable, "folders", noted)
+    return opened
+
+
+def test_a_very_old_comment_touches_only_the_sessions_of_its_own_day(spark, tmp_path, folders_read):
+    job = LiveSessions(spark, str(tmp_path))
+    absorb(job, 0, *(f"2015-03-{day:02} 12:00" for day in range(1, 31)))
+    before = set(job.result.folders())
+    folders_read.clear()
+    absorb(job, 1, "2015-03-02 12:10", "2015-03-30 12:10")
+    assert {folder[-10:] for folder in folders_read} == {"2015-03-02", "2015-03-30"}
+    assert len(before & set(job.result.folders())) == 28
+    assert rows_of(job.result.read(), "n") == [(1,)] * 28 + [(2,)] * 2
+
+
+def test_a_late_comment_finds_a_session_that_ends_days_later(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path))
+    clocks = [f"{hour:02}:{minute}" for hour in range(24) for minute in (10, 40)]
+    absorb(job, 0, *(f"2015-03-0{day} {clock}" for day in (1, 2, 3, 4) for clock in clocks))
+    absorb(job, 1, "2015-03-01 12:00")
+    assert rows_of(job.result.read(), "n") == [(193,)]
+
+
+def test_a_small_batch_of_comments_neither_reads_nor_rewrites_the_history(spark, tmp_path, folders_read):
+    def absorb_lines(batch_id, fetches):
+        comments = ({"id": name, "created_utc": epoch(day), "retrieved_on": fetched} for name, day, fetched in fetches)
+        lines = [(100 * batch_id + number, "dump", json.dumps(comment)) for number, comment in enumerate(comments)]
+        job.absorb(spark.createDataFrame(lines, "line_id long, file_name string, raw_line string"), batch_id)
+
+    def newest():
+        return dict(rows_of(read_table(spark, str(tmp_path), "comments"), "id", "retrieved_on"))
+
+    job, history = LiveComments(spark, str(tmp_path)), {f"c{day}": 5 for day in range(10, 30)}
+    absorb_lines(0, [(name, f"2015-03-{name[1:]}", 5) for name in history])
+    before = set(job.result.folders())
+    folders_read.clear()
+    absorb_lines(1, [("c10", "2001-01-01", 6), ("c11", "2015-03-11", 4), ("new", "2015-03-30", 1)])
+    assert not folders_read and before < set(job.result.folders())
+    assert newest() == history | {"c10": 6, "new": 1} and job.result.read().count() == 21
+
+    absorb_lines(2, [(name, f"2015-03-{name[1:]}", 7) for name in history])
+    assert newest() == dict.fromkeys(history, 7) | {"new": 1}
+    assert spark.read.parquet(*job.result.folders()).count() == 21
+
+
+def test_a_new_outlook_neither_reads_nor_rewrites_the_other_places(spark, awkward_dir, tmp_path, folders_read):
+    job = LiveOutlooks(spark, str(tmp_path))
+    outlooks = job.prepare(inputs.responses(spark, awkward_dir))
+    job.absorb(outlooks, 0)
+    before = set(job.result.folders())
+    folders_read.clear()
+    job.absorb(outlooks.where("latitude = 5").withColumn("response_id", outlooks.response_id + 1000), 1)
+    assert not folders_read and before < set(job.result.folders())
+    assert sorted(number >= 1000 for (number,) in rows_of(job.result.read(), "response_id"))[-2:] == [False, True]
+    assert job.result.read().count() == outlooks.count()
+
+
 def test_late_comments_of_the_day_before_unflag_a_burst(spark, tmp_path):
     job = LiveBursts(spark, str(tmp_path))
     absorb(job, 0, *["2015-03-02 00:50"] * 5)
