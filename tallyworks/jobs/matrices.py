@@ -19,9 +19,10 @@ from tallyworks.matrices.store import (
     in_row_major_order,
     write_matrices,
 )
-from tallyworks.matrices.validation import valid_dense, valid_sparse
+from tallyworks.matrices.validation import valid_dense
 from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.operators.ordering import number_rows
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.operators.words import community_words
 from tallyworks.sources import schemas
 from tallyworks.sources.tables import write_table
@@ -41,19 +42,18 @@ def multiply(store: MatrixStore, requests: DataFrame, output: str, layouts: tupl
 
     A product is sparse if both operands are, and otherwise dense. Equal requests are computed once.
     """
-    sparse = valid_sparse(store) if not layouts or SPARSE in layouts else None
-    dense = valid_dense(store) if not layouts or DENSE in layouts else None
-    reviewed = review_products(requests, store, [valid.shapes for valid in (sparse, dense) if valid], layouts)
-    outcomes = write_table(reviewed, output, "outcomes")
-
+    outcomes = write_table(review_products(requests, store, layouts), output, "outcomes")
     sparse_results = dense_results = None
     if not layouts or DENSE not in layouts:
         asked = _Asked(outcomes.where(F.col("layout") == SPARSE))
         entries = in_row_major_order(products.sparse_products(asked.distinct, store.entries).entries)
         sparse_results = SparseMatrices(asked.shapes, asked.with_repeats(entries))
-    if dense:
+    if not layouts or DENSE in layouts:
         asked = _Asked(outcomes.where(F.col("layout") == DENSE))
-        rows = materialize(products.dense_products(asked.distinct, dense, sparse).rows)
+        dense, sparse = DenseMatrices(store.shapes, belonging_to(store.rows, asked.operands(DENSE))), None
+        if not layouts or SPARSE in layouts:
+            sparse = SparseMatrices(store.shapes, belonging_to(store.entries.drop("pos"), asked.operands(SPARSE)))
+        rows = products.dense_products(asked.distinct, dense, sparse).rows
         dense_results = DenseMatrices(asked.shapes, asked.with_repeats(rows))
     return Served(outcomes, write_matrices(output, sparse_results, dense_results))
 
@@ -73,14 +73,20 @@ class _Asked:
     def __init__(self, accepted: DataFrame) -> None:
         self.shapes = accepted.withColumnRenamed("request_id", "matrix_id")
         is_first = F.col("matrix_id") == F.col("first_request")
-        self.distinct = self.shapes.where(is_first).drop("first_request", "status", "layout")
-        self._repeats = self.shapes.where(~is_first).select("first_request", "matrix_id").toDF("matrix_id", "copy_id")
+        self.distinct = self.shapes.where(is_first).select(*SHAPE, *products.SIDES, "inner", "density")
+        self._copies = self.shapes.select("first_request", "matrix_id").toDF("matrix_id", "copy_id")
+
+    def operands(self, layout: str) -> DataFrame:
+        """The ids of the operands that have this layout."""
+        ids = (F.when(F.col(f"{side}_layout") == layout, F.col(f"{side}_id")) for side in ("left", "right"))
+        return self.shapes.select(F.explode(F.array(*ids)).alias("matrix_id"))
 
     def with_repeats(self, content: DataFrame) -> DataFrame:
-        """The content of the distinct products, and a copy of it for every repeated request."""
-        repeated = belonging_to(content, self._repeats.select("matrix_id").distinct())
-        copies = product_join(repeated, self._repeats, ["matrix_id"]).withColumn("matrix_id", F.col("copy_id"))
-        return content.unionByName(copies.drop("copy_id"))
+        """The content of the distinct products, once for every request that asks for it."""
+        # Without a broadcast, the join reads the content twice.
+        content = content if fits_broadcast(self._copies) else materialize(content)
+        copies = product_join(content, self._copies, ["matrix_id"])
+        return copies.withColumn("matrix_id", F.col("copy_id")).drop("copy_id")
 
 
 def summarize_products(served: Served) -> DataFrame:
@@ -104,7 +110,7 @@ def verify_products(store: MatrixStore, served: Served) -> DataFrame:
 
 def densify(store: MatrixStore, requests: DataFrame, output: str) -> Served:
     """Serve the to_dense requests."""
-    outcomes = write_table(review_conversions(requests, store, valid_sparse(store).shapes), output, "outcomes")
+    outcomes = write_table(review_conversions(requests, store), output, "outcomes")
     accepted = outcomes.where(F.col("status") == "ok").withColumnRenamed("request_id", "matrix_id")
     operands = belonging_to(store.entries.drop("pos"), products.operands_of(accepted, "left_id"))
     entries = product_join(operands.withColumnRenamed("matrix_id", "left_id"), accepted, ["left_id"])

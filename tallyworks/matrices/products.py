@@ -28,22 +28,25 @@ def sparse_products(products: DataFrame, entries: DataFrame) -> SparseMatrices:
 
 
 def dense_products(products: DataFrame, dense: DenseMatrices, sparse: SparseMatrices | None = None) -> DenseMatrices:
-    """Products with a dense operand. `products` also gives the `density` of the emptier operand."""
+    """Products with a dense operand, from just their operands. `products` also gives the `density` of the emptier."""
     is_full_enough = F.col("density") >= MIN_TILE_DENSITY
     tiled, joined = products.where(is_full_enough), products.where(~is_full_enough)
+    needs_join = sparse is not None and not joined.isEmpty()
     operands = tiles.row_strips(dense.rows)
     if sparse:
         operands = operands.unionByName(entry_strips(sparse.entries))
-    packed = materialize(tiles.pack(belonging_to(operands, operands_of(tiled, *SIDES))))
-    strips = tiles.multiply_tiles(tiled, *(belonging_to(packed, operands_of(tiled, side)) for side in SIDES))
-    if sparse and not joined.isEmpty():
+    if needs_join:
+        operands = belonging_to(operands, operands_of(tiled, *SIDES))
+    packed = materialize(tiles.pack(operands))
+    strips = tiles.multiply_tiles(tiled, packed, belonging_to(packed, operands_of(tiled, "right_id")))
+    if needs_join:
         entries = belonging_to(sparse.entries.unionByName(to_sparse(dense).entries), operands_of(joined, *SIDES))
         strips = strips.unionByName(entry_strips(sparse_products(joined, materialize(entries)).entries))
     return from_strips(products.select(*SHAPE), strips)
 
 
 def operands_of(products: DataFrame, *sides: str) -> DataFrame:
-    return products.select(F.explode(F.array(*sides)).alias("matrix_id")).distinct()
+    return products.select(F.explode(F.array(*sides)).alias("matrix_id"))
 
 
 def terms(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,30 +1,34 @@
-"""Deciding which requests on stored matrices can be served. A refused request never stops the others."""
+"""Deciding which requests on stored matrices can be served. A refused request never stops the others.
 
+Only the matrices that the requests name are validated.
+"""
+
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.matrices.store import DENSE, SPARSE, MatrixStore, SparseMatrices, belonging_to
-from tallyworks.matrices.validation import valid_sparse
+from tallyworks.matrices.products import SIDES, operands_of
+from tallyworks.matrices.store import DENSE, SPARSE, MatrixStore, SparseMatrices
+from tallyworks.matrices.validation import valid_shapes, valid_sparse
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.sizing import sized
 from tallyworks.sources import schemas
 from tallyworks.sources.workspace import materialize
 
 
-def review_products(
-    requests: DataFrame, store: MatrixStore, valid_shapes: list[DataFrame], layouts: tuple[str, str] | None = None
-) -> DataFrame:
+def review_products(requests: DataFrame, store: MatrixStore, layouts: tuple[str, str] | None = None) -> DataFrame:
     """Each multiply request's `status`, and if that is ok the product's `layout` and sizes.
 
     `first_request` is the earliest request for the same two operands. With `layouts`, requests whose left
     and right operands have other layouts are refused.
     """
-    asked, operands = _asking_for(requests, "multiply"), ["left_id", "right_id"]
-    catalog = _catalog(store, valid_shapes)
-    firsts = asked.groupBy(*operands).agg(F.min("request_id").alias("first_request"))
-    reviewed = lookup_join(asked, sized(firsts), operands, "left")
+    asked = _asking_for(requests, "multiply")
+    catalog = _catalog(replace(store, only=operands_of(asked, *SIDES)), layouts or (SPARSE, DENSE))
+    firsts = asked.groupBy(*SIDES).agg(F.min("request_id").alias("first_request"))
+    reviewed = lookup_join(asked, sized(firsts), SIDES, "left")
     reviewed = _with_operand(_with_operand(reviewed, catalog, "left"), catalog, "right")
     left, right = F.col("left"), F.col("right")
     is_unwanted = (left["layout"] != layouts[0]) | (right["layout"] != layouts[1]) if layouts else F.lit(False)
@@ -37,16 +41,18 @@ def review_products(
     )
     product = {
         "layout": F.when((left["layout"] == SPARSE) & (right["layout"] == SPARSE), SPARSE).otherwise(DENSE),
+        "left_layout": left["layout"],
+        "right_layout": right["layout"],
         "nrow": left["nrow"],
         "inner": left["ncol"],
         "ncol": right["ncol"],
         "density": F.least(left["density"], right["density"]),
     }
     described = (F.when(F.col("status") == "ok", value).alias(name) for name, value in product.items())
-    return reviewed.withColumn("status", status).select("request_id", *operands, "first_request", "status", *described)
+    return reviewed.withColumn("status", status).select("request_id", *SIDES, "first_request", "status", *described)
 
 
-def review_conversions(requests: DataFrame, store: MatrixStore, valid_sparse_shapes: DataFrame) -> DataFrame:
+def review_conversions(requests: DataFrame, store: MatrixStore) -> DataFrame:
     """Each to_dense request's `status`, with the shape of its operand."""
     left = F.col("left")
     status = (
@@ -55,24 +61,24 @@ def review_conversions(requests: DataFrame, store: MatrixStore, valid_sparse_sha
         .when(left["density"].isNull(), "invalid_operand")
         .otherwise("ok")
     )
-    reviewed = _with_operand(_asking_for(requests, "to_dense"), _catalog(store, [valid_sparse_shapes]), "left")
+    asked = _asking_for(requests, "to_dense")
+    reviewed = _with_operand(asked, _catalog(replace(store, only=operands_of(asked, "left_id")), [SPARSE]), "left")
     return reviewed.select("request_id", "left_id", status.alias("status"), "left.nrow", "left.ncol")
 
 
 def asked_in_full(requests: DataFrame, store: MatrixStore) -> SparseMatrices:
     """The valid sparse matrices that any to_dense request names."""
-    named = _asking_for(requests, "to_dense").select(F.col("left_id").alias("matrix_id")).distinct()
-    shapes = materialize(valid_sparse(store).shapes.join(named, "matrix_id", "semi"))
-    return SparseMatrices(shapes, belonging_to(store.entries.drop("pos"), shapes))
+    return valid_sparse(replace(store, only=operands_of(_asking_for(requests, "to_dense"), "left_id")))
 
 
 def _asking_for(requests: DataFrame, task: str) -> DataFrame:
     return schemas.conform(requests, schemas.MATRIX_REQUEST, "matrix_requests").where(F.col("task") == task)
 
 
-def _catalog(store: MatrixStore, valid_shapes: list[DataFrame]) -> DataFrame:
-    """Every stored matrix as an `operand`, whose `density` is null unless it is valid."""
-    valid = reduce(DataFrame.unionByName, valid_shapes).select("matrix_id", "n_values")
+def _catalog(store: MatrixStore, layouts: Iterable[str]) -> DataFrame:
+    """Every matrix of the store as an `operand`, whose `density` is null unless it is valid and of these layouts."""
+    valid = reduce(DataFrame.union, (valid_shapes(store, layout) for layout in sorted(set(layouts))))
+    valid = valid.select("matrix_id", "n_values")
     density = F.try_divide("n_values", F.col("nrow").cast("double") * F.col("ncol")).alias("density")
     operand = F.struct("layout", "nrow", "ncol", density).alias("operand")
     return materialize(store.shapes.join(valid, "matrix_id", "left").select("matrix_id", operand))

@@ -1,15 +1,17 @@
 """How matrices are held in DataFrames and in a folder. Rows and columns are numbered from 1."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import number_rows
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.sources import schemas
 from tallyworks.sources.tables import read_table, write_table
+from tallyworks.sources.versioned import VersionedTable
 
 SPARSE, DENSE = "sparse", "dense"
 SHAPE = ["matrix_id", "nrow", "ncol"]
@@ -38,11 +40,13 @@ class MatrixStore:
     """A folder with the tables matrix_shapes, sparse_entries and dense_rows.
 
     Opening a table checks its column names and types, but not its content. Jobs write their results as
-    such a folder, so one job's output is the next one's input.
+    such a folder, so one job's output is the next one's input. With `only`, a table of matrix ids, all
+    other matrices are dropped as they are read.
     """
 
     spark: SparkSession
     folder: str
+    only: DataFrame | None = None
 
     @cached_property
     def shapes(self) -> DataFrame:
@@ -57,7 +61,8 @@ class MatrixStore:
         return self._open("dense_rows", schemas.DENSE_ROW)
 
     def _open(self, name: str, fields: schemas.Fields) -> DataFrame:
-        return schemas.conform(read_table(self.spark, self.folder, name), fields, name)
+        table = schemas.conform(read_table(self.spark, self.folder, name), fields, name)
+        return belonging_to(table, self.only) if self.only else table
 
 
 def write_matrices(
@@ -65,18 +70,18 @@ def write_matrices(
 ) -> MatrixStore:
     """Store matrices of either or both layouts. Entries get their `pos` here unless they have one."""
     spark = (sparse or dense).shapes.sparkSession
-    shapes, entries, rows = (
-        schemas.no_rows(spark, fields) for fields in (schemas.MATRIX_SHAPE, schemas.SPARSE_ENTRY, schemas.DENSE_ROW)
-    )
-    if sparse:
-        ordered = sparse.entries if "pos" in sparse.entries.columns else in_row_major_order(sparse.entries)
-        entries = ordered.select(*schemas.SPARSE_ENTRY)
-        shapes = shapes.unionByName(sparse.shapes.select(*SHAPE, F.lit(SPARSE).alias("layout")))
-    if dense:
-        rows = dense.rows.select(*schemas.DENSE_ROW)
-        shapes = shapes.unionByName(dense.shapes.select(*SHAPE, F.lit(DENSE).alias("layout")))
-    write_table(entries, folder, "sparse_entries")
-    write_table(rows, folder, "dense_rows")
+    entries = sparse and (sparse.entries if "pos" in sparse.entries.columns else in_row_major_order(sparse.entries))
+    for name, fields, content in (
+        ("sparse_entries", schemas.SPARSE_ENTRY, entries),
+        ("dense_rows", schemas.DENSE_ROW, dense and dense.rows),
+    ):
+        if content:
+            VersionedTable(spark, f"{folder}/{name}").replace(content.select(*fields))
+        else:
+            VersionedTable(spark, f"{folder}/{name}").clear(schemas.struct_of(fields))
+    layouts = {SPARSE: sparse, DENSE: dense}
+    described = (given.shapes.withColumn("layout", F.lit(layout)) for layout, given in layouts.items() if given)
+    shapes = reduce(DataFrame.union, (part.select(*schemas.MATRIX_SHAPE) for part in described))
     # The shapes go last: a shape without its entries would pass for a matrix of zeros.
     write_table(shapes, folder, "matrix_shapes")
     return MatrixStore(spark, folder)
@@ -88,5 +93,8 @@ def in_row_major_order(entries: DataFrame) -> DataFrame:
 
 
 def belonging_to(content: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The entries or rows of the listed matrices."""
-    return lookup_join(content, shapes.select("matrix_id"), ["matrix_id"], "semi")
+    """The entries or rows of the listed matrices, which may be listed more than once."""
+    ids = shapes.select("matrix_id")
+    if fits_broadcast(ids):
+        return content.join(F.broadcast(ids), "matrix_id", "semi")
+    return lookup_join(content, ids.distinct(), ["matrix_id"], "semi")

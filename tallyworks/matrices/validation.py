@@ -27,9 +27,11 @@ ORDER_BLOCK_BITS = (13, 38)
 
 def check_sparse(store: MatrixStore) -> DataFrame:
     """One row per sparse matrix, or set of entries without a shape, with a flag for each rule."""
-    placed = store.entries.dropna(subset=["row_no", "col_no"])
-    copies = placed.groupBy(*CELL).count().groupBy("matrix_id").agg(F.max("count").alias("most_copies"))
-    profile = _sparse_profile(store).join(copies, "matrix_id", "left")
+    profile = materialize(_sparse_profile(store))
+    # Cells that rise strictly cannot repeat, so only the other matrices are grouped by cell.
+    doubtful = belonging_to(store.entries.dropna(subset=["row_no", "col_no"]), profile.where(~F.col("rises")))
+    copies = doubtful.groupBy(*CELL).count().groupBy("matrix_id").agg(F.max("count").alias("most_copies"))
+    profile = profile.join(copies, "matrix_id", "left")
     rules = _sparse_rules(cells_ok=F.zeroifnull("most_copies") <= 1)
     return _report(profile, "n_entries", rules)
 
@@ -41,21 +43,28 @@ def check_dense(store: MatrixStore) -> DataFrame:
 
 def valid_sparse(store: MatrixStore, square: bool = False) -> SparseMatrices:
     """The sparse matrices that keep every rule, or only the square ones. `n_values` counts their entries."""
-    # In ordered entries a repeated cell lies next to its copy, which saves grouping by cell.
-    is_valid = reduce(and_, _sparse_rules(cells_ok=F.coalesce("rises", F.lit(True))).values())
-    if square:
-        is_valid &= F.col("nrow") == F.col("ncol")
-    shapes = materialize(_sparse_profile(store).where(is_valid).select(*SHAPE, F.col("n_entries").alias("n_values")))
+    shapes = valid_shapes(store, SPARSE)
+    shapes = materialize(shapes.where(F.col("nrow") == F.col("ncol")) if square else shapes)
     return SparseMatrices(shapes, belonging_to(store.entries.select(*ENTRY), shapes))
 
 
 def valid_dense(store: MatrixStore) -> DenseMatrices:
     """The dense matrices that keep every rule. Their shapes also give `n_values`, the number of cells."""
-    valid = _dense_profile(store).where(reduce(and_, _dense_rules().values()))
-    shapes = materialize(valid.select(*SHAPE, (F.col("nrow") * F.col("ncol")).alias("n_values")))
+    shapes = materialize(valid_shapes(store, DENSE))
     return DenseMatrices(shapes, belonging_to(store.rows, shapes))
 
 
+def valid_shapes(store: MatrixStore, layout: str) -> DataFrame:
+    """The shape and `n_values` of every valid matrix of a layout."""
+    if layout == DENSE:
+        profile, rules, n_values = _dense_profile(store), _dense_rules(), F.col("nrow") * F.col("ncol")
+    else:
+        # In ordered entries a repeated cell lies next to its copy, which saves grouping by cell.
+        rules = _sparse_rules(cells_ok=F.coalesce("rises", F.lit(True)))
+        profile, n_values = _sparse_profile(store), F.col("n_entries")
+    return profile.where(reduce(and_, rules.values())).select(*SHAPE, n_values.alias("n_values"))
+
+
 def _has_shape() -> Column:
     return _holds((F.col("nrow") > 0) & (F.col("ncol") > 0))
 
@@ -105,7 +114,11 @@ def _sparse_profile(store: MatrixStore) -> DataFrame:
     """
     row, col, val = F.col("row_no"), F.col("col_no"), F.col("val")
     runs = (
-        store.entries.groupBy("pos", *CELL, (is_finite(val) & (val != 0)).alias("usable"))
+        store.entries.select("pos", *CELL, (is_finite(val) & (val != 0)).alias("usable"))
+        .withColumn("block", F.shiftright("pos", ORDER_BLOCK_BITS[0]))
+        # The only shuffle of the entries: copies are counted and the first runs are joined in place.
+        .repartition("matrix_id", "block")
+        .groupBy("block", "pos", *CELL, "usable")
         .agg(F.count("*").alias("n_entries"))
         .withColumns(
             {
@@ -118,8 +131,9 @@ def _sparse_profile(store: MatrixStore) -> DataFrame:
             }
         )
     )
-    for bits in ORDER_BLOCK_BITS:
-        runs = _join_runs(runs.withColumn("block", F.shiftright("pos", bits)), ["matrix_id", "block", "has_cell"])
+    in_block = ["matrix_id", "block", "has_cell"]
+    runs = _join_runs(runs, in_block).withColumn("block", F.shiftright("pos", ORDER_BLOCK_BITS[1]))
+    runs = _join_runs(runs, in_block)
     return _with_shapes(_join_runs(runs, ["matrix_id"]), store, SPARSE, "n_entries")
 
 

@@ -10,12 +10,13 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import matrices as jobs
-from tallyworks.matrices import convert, products, verification
+from tallyworks.matrices import convert, products, requests, verification
 from tallyworks.matrices.store import MatrixStore
 from tallyworks.matrices.validation import check_dense, check_sparse, valid_dense, valid_sparse
 from tallyworks.plans import inputs, matrices, matrices_sql
-from tallyworks.sources.schemas import SchemaError
+from tallyworks.sources.schemas import MATRIX_SHAPE, SPARSE_ENTRY, SchemaError
 from tallyworks.sources.tables import read_table, write_table
+from tests.awkward_tables import write_rows
 from tests.compare import assert_matches_sql, rows_of
 from tests.matrix_cases import arrays_of, random_cells, store_of
 from tests.stops import Stopped, stop_before_publishing
@@ -171,3 +172,54 @@ def test_the_term_matrix_is_a_valid_input_for_the_matrix_jobs(spark, awkward_dir
 @pytest.mark.usefixtures("as_if_large")
 def test_gram_matrices_without_broadcasts(spark, awkward_dir):
     assert_matches_sql(matrices.matrix_gram(spark, awkward_dir), awkward_dir, matrices_sql.GRAM_MATRICES)
+
+
+def test_each_faulty_matrix_breaks_just_its_own_rule(spark, tmp_path):
+    rows, cols, vals = (1, 2, 3, 4), (1, 1, 2, 3), (0.5, -1.0, 2.0, 1.0)
+    cases = [
+        ((4, 3), rows, cols, vals, []),
+        ((4, 3), rows, (2, 3, 4, 5), vals, ["index_ok"]),
+        ((3, 3), rows, cols, vals, ["index_ok"]),
+        ((4, 3), (2, 1, 3, 4), (1, 2, 1, 3), vals, ["order_ok"]),
+        ((4, 3), rows, cols, (0.0, 0.0, 0.0, 1.0), ["values_ok"]),
+        ((4, 3), (1, 1, 3, 4), cols, vals, ["cells_ok"]),
+    ]
+    shapes = [(key, "sparse", *case[0]) for key, case in enumerate(cases)]
+    entries = [(key, pos, *entry) for key, case in enumerate(cases) for pos, entry in enumerate(zip(*case[1:4]))]
+    write_rows(tmp_path / "matrix_shapes.parquet", shapes, MATRIX_SHAPE)
+    write_rows(tmp_path / "sparse_entries.parquet", entries, SPARSE_ENTRY)
+    found = sorted(check_sparse(MatrixStore(spark, str(tmp_path))).drop("is_valid").collect())
+    assert [[rule for rule, holds in row.asDict().items() if holds is False] for row in found] == [c[4] for c in cases]
+
+
+def test_a_worked_conversion(spark, tmp_path):
+    entries = [(1, 2, -1.2144736), (1, 4, 2.1060456), (2, 1, 0.9140117), (3, 3, 0.7074838), (3, 4, -0.8678475)]
+    entries += [(4, 1, -1.5930475), (4, 2, -0.7063034), (5, 2, 1.6195045)]
+    cells = np.zeros((5, 4))
+    for row, col, val in entries:
+        cells[row - 1, col - 1] = val
+    sparse = jobs.sparsify(store_of(spark, tmp_path, dense={1: cells}), f"{tmp_path}/sparse")
+    assert rows_of(sparse.entries, "pos", "row_no", "col_no", "val") == [(n, *e) for n, e in enumerate(entries, 1)]
+    np.testing.assert_array_equal(arrays_of(convert.to_dense(valid_sparse(sparse)))[1], cells)
+
+
+def test_a_worked_product_in_all_four_layouts(spark, tmp_path):
+    left = np.array([[0, 1, 0, 2], [3, 0, 0, 0], [0, 0, 4, 5], [6, 7, 0, 0], [0, 8, 0, 0]], float)
+    right = np.array([[0, 3, 0, 6, 0], [1, 0, 0, 7, 8], [0, 0, 4, 0, 0], [2, 0, 5, 0, 0]], float)
+    expected = [[5, 0, 10, 7, 8], [0, 9, 0, 18, 0], [10, 0, 41, 0, 0], [7, 18, 0, 85, 56], [8, 0, 0, 56, 64]]
+    store = store_of(spark, tmp_path, {1: left, 2: right}, {3: left, 4: right})
+    asked = multiply_requests(spark, [*product((1, 3), (2, 4)), (1, 1), (3, 3)])
+    served = jobs.multiply(store, asked, f"{tmp_path}/out")
+    assert rows_of(served.outcomes, "request_id", "status") == list(enumerate(4 * ["ok"] + 2 * ["shape_mismatch"]))
+    assert [cells.tolist() for cells in arrays_of(served.results).values()] == 4 * [expected]
+
+
+def test_unrequested_matrices_are_dropped_before_the_validation_shuffle(spark, tmp_path, monkeypatch):
+    store, stored = store_of(spark, tmp_path, {1: np.eye(2), 2: np.ones((40, 40))}), []
+    monkeypatch.setattr(requests, "materialize", lambda rows: stored.append(rows) or rows)
+    requests.review_products(multiply_requests(spark, [(1, 1)]).limit(1), store, ("sparse", "sparse"))
+    (catalog,) = stored
+    assert rows_of(catalog, "matrix_id") == [(1,)]
+    plan = catalog._jdf.queryExecution().executedPlan().toString()
+    above_the_scan = plan[: plan.index("FileScan parquet [matrix_id", plan.index("REPARTITION_BY_COL"))]
+    assert "LeftSemi" in above_the_scan[above_the_scan.rindex("Exchange hashpartitioning") :]
