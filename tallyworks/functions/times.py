@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 MICROS = 1_000_000
+# The first and the last epoch second of the years 1 to 9999.
+CALENDAR = (-62_135_596_800, 253_402_300_799)
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -27,6 +29,11 @@ def parse_epoch(text: Column) -> Column:
     return F.when(is_epoch(text), text.try_cast("long"))
 
 
+def whole_seconds(number: Column, span: tuple[int, int] = CALENDAR) -> Column:
+    """A number as epoch seconds if it is whole and lies within the span, or else null."""
+    return F.when(number.between(*span) & (number == F.rint(number)), number.try_cast("long"))
+
+
 def date_of(epoch: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch / DAY).try_cast("int"))
 

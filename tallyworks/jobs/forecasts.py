@@ -10,7 +10,7 @@ from tallyworks.operators import forecasts
 from tallyworks.operators.forecasts import PLACE, RECENCY
 from tallyworks.operators.merge import merge_newest
 from tallyworks.operators.ordering import newest
-from tallyworks.sources.responses import parse_forecasts, parse_lookups
+from tallyworks.sources.responses import parse_forecasts, parse_lookups, saved_forecasts, saved_lookups
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.sources.workspace import materialize
@@ -19,19 +19,59 @@ from tallyworks.sources.workspace import materialize
 def locate_cities(lookups: DataFrame, output: str) -> DataFrame:
     """Store each city's coordinates, and set the failed lookups aside with their `status`."""
     status = F.when(F.col("city").isNull(), "no_city").otherwise(F.col("status"))
-    failed = parse_lookups(lookups).withColumn("status", status).where(F.col("status") != "ok")
-    write_table(failed, output, "failed_lookups")
-    return write_table(forecasts.city_locations(lookups), output, "locations")
+    parsed = _set_aside(parse_lookups(lookups).withColumn("status", status), output, "failed_lookups")
+    return write_table(forecasts.newest_locations(parsed), output, "locations")
 
 
 def flatten_forecasts(responses: DataFrame, output: str) -> DataFrame:
     """Store every response's hours, and set the responses without any aside with their `status`."""
-    is_unusable = F.col("status") != "ok"
-    parsed = materialize(parse_forecasts(responses).withColumn("payload", F.when(is_unusable, F.col("payload"))))
-    write_table(parsed.where(is_unusable).drop("records"), output, "unusable_responses")
+    parsed = _set_aside(parse_forecasts(responses), output, "unusable_responses")
     return write_table(forecasts.hourly_rows(parsed), output, "hourly")
 
 
+def run_reports(spark: SparkSession, lookup_folder: str, response_folder: str, output: str) -> DataFrame:
+    """From folders of saved answers to the tables `locations`, `city_hours` and `series`, and each city's outcome.
+
+    A restart skips the tables that were finished and redoes the others. New input needs a new output folder.
+    """
+    lookups = saved_lookups(spark, lookup_folder)
+
+    def finished(name: str) -> DataFrame | None:
+        table = VersionedTable(spark, f"{output}/{name}")
+        return table.read() if table.version else None
+
+    def city_hours(locations: DataFrame) -> DataFrame:
+        parsed = _set_aside(parse_forecasts(saved_forecasts(spark, response_folder)), output, "unusable_responses")
+        return forecasts.city_hours(locations, newest(forecasts.with_timed_records(parsed), PLACE, RECENCY))
+
+    locations = finished("locations") or locate_cities(lookups, output)
+    hours = finished("city_hours") or write_table(city_hours(locations), output, "city_hours")
+    series = finished("series") or write_table(forecasts.as_series(hours), output, "series")
+    return finished("outcomes") or write_table(_outcomes(lookups, locations, hours, series), output, "outcomes")
+
+
+def _set_aside(parsed: DataFrame, output: str, name: str) -> DataFrame:
+    """Parse once: store the answers whose `status` is not ok under `name`, and return the others."""
+    is_unusable = F.col("status") != "ok"
+    parsed = materialize(parsed.withColumn("payload", F.when(is_unusable, F.col("payload"))))
+    write_table(parsed.where(is_unusable).drop("records"), output, name)
+    return parsed.where(~is_unusable)
+
+
+def _outcomes(lookups: DataFrame, locations: DataFrame, hours: DataFrame, series: DataFrame) -> DataFrame:
+    cities = lookups.dropna(subset="city").groupBy("city").agg(F.count("*").alias("n_lookups"))
+    for found in (
+        locations,
+        hours.groupBy("city", "response_id").agg(F.count("*").alias("n_hours")),
+        series.groupBy("city").agg(F.count("*").alias("n_readings")),
+    ):
+        cities = cities.join(found, "city", "left")
+    status = F.when(F.col("lookup_id").isNull(), "no_location").when(F.col("response_id").isNull(), "no_forecast")
+    sizes = (F.zeroifnull(name).alias(name) for name in ("n_hours", "n_readings"))
+    cities = cities.withColumn("status", status.otherwise("ok"))
+    return cities.select("city", "status", "n_lookups", "lookup_id", "response_id", *sizes)
+
+
 def build_series(
     lookups: DataFrame,
     responses: DataFrame,

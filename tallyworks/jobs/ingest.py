@@ -13,6 +13,7 @@ from tallyworks.sources import schemas
 from tallyworks.sources.dumps import parse_lines
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.versioned import VersionedTable
+from tallyworks.sources.workspace import materialize
 
 QUARANTINE = "line_id long, file_name string, raw_line string, reason string"
 
@@ -26,11 +27,15 @@ class Screened:
 
 
 def screen(lines: DataFrame, field: str, is_usable: Column, complaint: str) -> Screened:
-    """Accept the readable lines that have an id and a usable `field`."""
+    """Accept the readable lines that have an id and a usable `field`. Each line is parsed once."""
     reason = F.coalesce("fault", F.when(F.col("id").isNull(), "no_id").when(~is_usable, complaint))
-    comments = parse_lines(lines).where(reason.isNull()).select("line_id", "file_name", *schemas.COMMENT)
-    rejected = parse_lines(lines, ["id", field]).select("line_id", "file_name", "raw_line", reason.alias("reason"))
-    return Screened(comments, rejected.where(F.col("reason").isNotNull()))
+    parsed = parse_lines(lines).withColumn("reason", reason)
+    is_rejected = F.col("reason").isNotNull()
+    parsed = materialize(parsed.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
+    return Screened(
+        parsed.where(~is_rejected).select("line_id", "file_name", *schemas.COMMENT),
+        parsed.where(is_rejected).select("line_id", "file_name", "raw_line", "reason"),
+    )
 
 
 def screen_fetches(lines: DataFrame) -> Screened:
@@ -66,7 +71,7 @@ class CommentArchive:
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery and return the `outcome` of each id it changed. A stale fetch never wins."""
         screened = screen_fetches(lines)
-        self.quarantine.append(screened.quarantine.subtract(self.quarantine.read()))
+        self.quarantine.append(screened.quarantine.exceptAll(self.quarantine.read()))
         offered = newest(screened.comments, ["id"], ["retrieved_on", "line_id"]).select(*schemas.COMMENT)
         return merge_newest(self.table, offered, ["id"], ["retrieved_on"], keys_move=True)
 

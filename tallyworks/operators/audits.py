@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyworks.functions import text, times
-from tallyworks.sources.documents import parse_objects
+from tallyworks.sources import json_values
 from tallyworks.sources.dumps import in_own_file, parse_lines
-from tallyworks.sources.schemas import STRING
 
 LINE_KINDS = ("blank", "malformed", "bad_time", "other_month", "good")
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-
 
 def audit_dump_files(lines: DataFrame) -> DataFrame:
     """Per dump file: its lines by kind, how many repeat another line, and the longest."""
@@ -39,21 +35,8 @@ def audit_dump_files(lines: DataFrame) -> DataFrame:
 
 def profile_json_fields(lines: DataFrame) -> DataFrame:
     """Every top-level field of every readable line, counted by the JSON type it has there."""
-    # Read as text, "12" and 12 look alike. An s put at the start of every string, keys included,
-    # makes a value's first character tell its type.
-    marked = F.regexp_replace("raw_line", _JSON_STRING, '"s$1')
-    objects = parse_objects(lines, marked, T.MapType(STRING, STRING), "fields")
-    initial = F.substring(F.col("fields")[F.col("key")], 1, 1)
-    seen = objects.withColumn("key", F.explode(F.array_distinct(F.map_keys("fields")))).withColumn("initial", initial)
-    json_type = (
-        F.when(F.col("initial").isNull(), "null")
-        .when(F.col("initial") == "s", "string")
-        .when(F.col("initial").isin("t", "f"), "boolean")
-        .when(F.col("initial") == "[", "array")
-        .when(F.col("initial") == "{", "object")
-        .otherwise("number")
-    )
-    return seen.groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type")).agg(
+    seen = json_values.each_member(json_values.parse_members(lines, F.col("raw_line"), "members"), "members")
+    return seen.groupBy("field_name", json_values.type_of(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("file_name").alias("n_files"),
         F.min("line_id").alias("first_line_id"),

@@ -12,13 +12,17 @@ from tallyworks.functions.evaluation import once
 from tallyworks.functions.units import celsius, percent
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import carry_forward, newest
+from tallyworks.sources import json_values
 from tallyworks.sources.responses import located_lookups, parse_forecasts
+from tallyworks.sources.schemas import DOUBLE
 from tallyworks.sources.workspace import materialize
 
 PLACE = ["latitude", "longitude"]
 RECENCY = ["fetched_at", "response_id"]
 MEASURES = ("precipProbability", "temperature", "apparentTemperature", "humidity", "windSpeed", "pressure")
+DROPPED_FIELDS = ("icon",)
 AXIS_PADDING = 10
+TEN_DIGIT_EPOCHS = (0, 9_999_999_999)
 
 # Each series: the field it is read from, and the conversion to the unit it is shown in.
 METRICS = {
@@ -32,8 +36,11 @@ METRICS = {
 
 def city_locations(lookups: DataFrame) -> DataFrame:
     """Each city's coordinates from its newest successful lookup. Names are compared exactly."""
-    named = located_lookups(lookups.where(F.col("city").isNotNull()))
-    return newest(named, ["city"], ["fetched_at", "lookup_id"]).select("city", *PLACE, "lookup_id")
+    return newest_locations(located_lookups(lookups.where(F.col("city").isNotNull())))
+
+
+def newest_locations(located: DataFrame) -> DataFrame:
+    return newest(located, ["city"], ["fetched_at", "lookup_id"]).select("city", *PLACE, "lookup_id")
 
 
 def hourly_rows(parsed: DataFrame) -> DataFrame:
@@ -54,8 +61,45 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def all_fields(responses: DataFrame, dropped: Iterable[str] = DROPPED_FIELDS) -> DataFrame:
+    """One row per record and field of every readable response, also for fields that no schema names.
+
+    A number is in `number_value`, with the known measures in Celsius and percent. Anything else is in `text_value`.
+    """
+    value, name = F.col("value"), F.col("field_name")
+    hourly = json_values.members_of(json_values.member(F.col("document"), "hourly"))
+    elements = F.posexplode(json_values.elements_of(json_values.member(hourly, "data"))).alias("index", "element")
+    time = json_values.as_type(json_values.member(F.col("record"), "time"), DOUBLE)
+    records = (
+        json_values.parse_members(responses, F.col("payload"), "document")
+        .select("response_id", elements)
+        .withColumn("record", once(json_values.members_of(F.col("element"))))
+        .withColumn("forecast_time", F.timestamp_seconds(times.whole_seconds(time, TEN_DIGIT_EPOCHS)))
+    )
+    number = json_values.as_type(value, DOUBLE)
+    converted = (
+        F.when(name.isin("precipProbability", "humidity"), percent(number))
+        .when(name.isin("temperature", "apparentTemperature"), celsius(number).cast("double"))
+        .otherwise(number)
+    )
+    fields = json_values.each_member(records, "record").where(~name.isin("time", *dropped))
+    return fields.select(
+        "response_id",
+        (F.col("index") + 1).cast("long").alias("pos"),
+        name,
+        "forecast_time",
+        converted.alias("number_value"),
+        F.when(json_values.type_of(value) != "number", json_values.as_text(value)).alias("text_value"),
+    )
+
+
 def usable_forecasts(responses: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The responses with a place and timed `records`. Where a response repeats a time, its last record stays."""
+    return with_timed_records(parse_forecasts(responses, ["time", *fields]))
+
+
+def with_timed_records(parsed: DataFrame) -> DataFrame:
+    """`usable_forecasts` for responses that are parsed already."""
     records, backwards = F.col("records"), F.col("times_backwards")
 
     def is_last_of_its_time(record: Column, index: Column) -> Column:
@@ -63,7 +107,7 @@ def usable_forecasts(responses: DataFrame, fields: Iterable[str] = ()) -> DataFr
 
     is_tidy = F.size(F.array_except(backwards, F.array(F.lit(None)))) == F.size(records)
     return (
-        parse_forecasts(responses.dropna(subset=PLACE), ["time", *fields])
+        parsed.dropna(subset=PLACE)
         .withColumn("times_backwards", F.reverse(records["time"]))
         .withColumn("records", once(F.when(is_tidy, records).otherwise(F.filter(records, is_last_of_its_time))))
         .where(F.size(records) > 0)
@@ -80,11 +124,15 @@ def city_forecasts(lookups: DataFrame, responses: DataFrame, metrics: Sequence[s
     """Each city's current forecast: a row per `forecast_time` and a column per metric."""
     if unknown := sorted(set(metrics) - set(METRICS)):
         raise ValueError(f"unknown metrics {unknown}; choose from {list(METRICS)}")
-    chosen = {name: METRICS[name] for name in metrics}
-    forecasts = materialize(current_forecasts(responses, [field for field, _ in chosen.values()]))
-    hours = lookup_join(city_locations(lookups), forecasts, PLACE).select("city", F.inline("records"))
-    readings = [convert(F.col(field)).alias(name) for name, (field, convert) in chosen.items()]
-    return hours.select("city", F.timestamp_seconds("time").alias("forecast_time"), *readings)
+    current = current_forecasts(responses, [METRICS[name][0] for name in metrics])
+    return city_hours(city_locations(lookups), current, metrics).drop("response_id")
+
+
+def city_hours(locations: DataFrame, current: DataFrame, metrics: Sequence[str] = tuple(METRICS)) -> DataFrame:
+    """Each located city beside the hours of the current forecast for its place, and that forecast's `response_id`."""
+    hours = lookup_join(locations, materialize(current), PLACE).select("city", "response_id", F.inline("records"))
+    readings = [METRICS[name][1](F.col(METRICS[name][0])).alias(name) for name in metrics]
+    return hours.select("city", "response_id", F.timestamp_seconds("time").alias("forecast_time"), *readings)
 
 
 def forecast_series(
@@ -95,7 +143,12 @@ def forecast_series(
         lookups = lookups.where(F.col("city") == city)
         responses = responses.join(F.broadcast(city_locations(lookups)), PLACE, "semi")
     metrics = list(dict.fromkeys(["temperature", *metrics]))
-    hours = city_forecasts(lookups, responses, metrics).withColumn("temperature", F.col("temperature").cast("double"))
+    return as_series(city_forecasts(lookups, responses, metrics), metrics)
+
+
+def as_series(hours: DataFrame, metrics: Sequence[str] = tuple(METRICS)) -> DataFrame:
+    """A row for every `metric` that has a `reading` in an hour of a city."""
+    hours, metrics = hours.withColumn("temperature", F.col("temperature").cast("double")), list(metrics)
     return hours.unpivot(["city", "forecast_time"], metrics, "metric", "reading").where(F.col("reading").isNotNull())
 
 
@@ -126,9 +179,12 @@ def daily_summary(lookups: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def rain_spells(responses: DataFrame, likely: float = 0.5) -> DataFrame:
-    """The unbroken runs of hours with likely rain in each place's current forecast."""
+    """The unbroken runs of hours with likely rain in each place's current forecast.
+
+    A run goes in steps of exactly one hour, so a record between two of its hours neither joins nor ends it.
+    """
     hours = current_forecasts(responses, ["precipProbability"]).select(*PLACE, F.inline("records"))
-    timeline = Window.partitionBy(*PLACE).orderBy("time")
+    timeline = Window.partitionBy(*PLACE).orderBy(F.pmod("time", F.lit(times.HOUR)), "time")
     continues = F.lag("time").over(timeline).eqNullSafe(F.col("time") - times.HOUR)
     return (
         hours.where(F.col("precipProbability") >= likely)

@@ -1,4 +1,8 @@
-"""Strict parsing of JSON text, where a bad document gives null instead of failing the job."""
+"""Folders of saved JSON documents, and strict parsing in which a bad document gives null instead of failing the job."""
+
+import math
+from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,23 +10,52 @@ from pyspark.sql import types as T
 
 from tallyworks.functions.evaluation import once
 from tallyworks.sources import files
-from tallyworks.sources.schemas import BOOLEAN, STRING, struct_of
+from tallyworks.sources.schemas import LONG, STRING, Fields, struct_of
+
+BUNDLE_BYTES = 4 * 2**20
+BYTES_PER_ENTRY = 200
+_BUNDLE_START = '{"saved_documents": ['
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A key that no input can know, so that none can imitate or close the envelope that it is parsed in.
+_SEAL = f"seal_{uuid4().hex}"
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that each hold one document, on any number of lines, with an `id`, `name` and time for each."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("id"),
+def read_documents(spark: SparkSession, folder: str, fields: Fields, of_single_file: Mapping[str, Column]) -> DataFrame:
+    """The documents in a folder, with `fields`, `fetched_at` and `payload`. Files are read whole, not by line.
+
+    A file is a bundle from `save_documents`, which states the fields of its documents, or else a single document.
+    That is dated by when it was written, and `of_single_file` derives its fields from `path`, `name` and `payload`.
+    """
+    whole_files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         files.source_file_name().alias("name"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.unix_micros("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("payload"),
     )
+    bundle = struct_of({"saved_documents": T.ArrayType(struct_of({**fields, "fetched_at": LONG, "payload": STRING}))})
+    bundled = F.when(F.col("payload").startswith(_BUNDLE_START), F.from_json("payload", bundle)["saved_documents"])
+    single = F.struct(*(of_single_file[name].alias(name) for name in fields), "fetched_at", "payload")
+    documents = whole_files.select(F.inline_outer(F.coalesce(bundled, F.array(single))))
+    return documents.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
+
+
+def save_documents(documents: DataFrame, folder: str) -> None:
+    """Write a table with `fetched_at` and `payload` to a new folder, in bundles of a few megabytes each."""
+    size = documents.agg(F.sum(F.zeroifnull(F.octet_length("payload")) + BYTES_PER_ENTRY)).first()[0]
+    if not size:
+        files.create_folder(documents.sparkSession, folder)
+        return
+    bundles = max(math.ceil(size / BUNDLE_BYTES), documents.sparkSession.sparkContext.defaultParallelism)
+    exactly_timed = documents.withColumn("fetched_at", F.unix_micros("fetched_at"))
+    entries = exactly_timed.select(F.to_json(F.struct("*")).alias("entry"))
+    bundle = F.concat_ws("\n", F.lit(_BUNDLE_START), F.listagg("entry", ",\n"), F.lit("]}"))
+    texts = entries.groupBy(F.pmod(F.xxhash64("entry"), F.lit(bundles))).agg(bundle.alias("value"))
+    texts.select("value").write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def parse_objects(rows: DataFrame, text: Column, schema: T.StructType | T.MapType, into: str) -> DataFrame:
@@ -34,12 +67,17 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType | T.MapTyp
     parsed = F.col(into)
     # A fault is either a type mismatch or bad syntax. Only such rare rows are read a second time,
     # with no fields at all, to find out which.
-    well_formed = parsed["fault"].isNull() | _parse_enclosed(text, T.StructType())["fault"].isNull()
-    is_one_object = parsed["closed"] & (F.size(parsed["items"]) == 1) & well_formed
-    return rows.withColumn(into, once(F.when(is_one_object, F.get(parsed["items"], 0))))
+    reread = F.exists(F.array(_parse_enclosed(text, T.StructType())), _is_intact)
+    is_one_object = F.when(parsed["fault"].isNull(), _is_intact(parsed)).otherwise(reread)
+    return rows.withColumn(into, once(F.when(is_one_object, F.get(parsed[_SEAL], 0))))
+
+
+def _parse_enclosed(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse text with a marker right after it, because `from_json` alone ignores whatever follows an object."""
+    sealable = T.StructType([*schema, T.StructField(_SEAL, STRING)]) if isinstance(schema, T.StructType) else schema
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    return F.from_json(enclosed, struct_of({_SEAL: T.ArrayType(sealable), "fault": STRING}), _STANDARD_JSON)
 
 
-def _parse_enclosed(text: Column, schema: T.DataType) -> Column:
-    """Parse text inside an envelope, because `from_json` alone ignores whatever follows an object."""
-    envelope = struct_of({"items": T.ArrayType(schema), "closed": BOOLEAN, "fault": STRING})
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), envelope, _STANDARD_JSON)
+def _is_intact(envelope: Column) -> Column:
+    return envelope["fault"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL].isNotNull()

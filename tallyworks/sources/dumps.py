@@ -14,9 +14,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions import times
-from tallyworks.sources import files, schemas
+from tallyworks.sources import files, json_values, schemas
 from tallyworks.sources.documents import parse_objects
 
 _SPLIT_DUMP_PREFIX = "file_name="
@@ -28,7 +29,8 @@ class DumpFolder:
     """The dumps in a folder whose names match a pattern.
 
     Either every dump is one file, plain or compressed, or every dump is split into parts under
-    `file_name=NAME/`. In `numbered` dumps each line starts with its id and a tab.
+    `file_name=NAME/`. In `numbered` dumps each line starts with its id and a tab. In others a line's id is a hash
+    of its dump's name and its text: the same however the file is split or read, and shared by repeats of the line.
     """
 
     spark: SparkSession
@@ -59,7 +61,7 @@ class DumpFolder:
             file_name = F.coalesce("file_name", F.lit(""))
         else:
             file_name = files.source_file_name()
-        line_id, raw_line = F.monotonically_increasing_id(), F.col("value")
+        line_id, raw_line = F.xxhash64(file_name, "value"), F.col("value")
         if self.numbered:
             pieces = F.split("value", "\t", 2)
             line_id, raw_line = F.get(pieces, 0).cast("long"), F.get(pieces, 1)
@@ -98,6 +100,22 @@ def comments_in(lines: DataFrame, fields: Iterable[str] = tuple(schemas.COMMENT)
     return parse_lines(lines, fields).where(F.col("fault").isNull()).drop("fault", "raw_line")
 
 
+def custom_fields(lines: DataFrame, schema: StructType | str | None = None) -> DataFrame:
+    """`line_id` and `fields` of every readable line, whichever fields a dump has.
+
+    With a schema, which may be nested, `fields` is that struct, with null for a value that is missing or of
+    another JSON type. Without one it maps every key of the line to its string, or else to its compact JSON.
+    """
+    members = F.col("members")
+    readable = json_values.parse_members(lines, F.col("raw_line"), "members").where(members.isNotNull())
+    if schema is None:
+        fields = json_values.as_texts(members)
+    else:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = F.struct(*json_values.as_fields(members, declared))
+    return readable.select("line_id", fields.alias("fields"))
+
+
 def mentioning(lines: DataFrame, days: Iterable[date]) -> DataFrame:
     """Drop, without parsing them, most lines that cannot be from the days.
 

@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.functions import times
+from tallyworks.functions.evaluation import once
 from tallyworks.sources.documents import parse_objects, read_documents
-from tallyworks.sources.schemas import DOUBLE, FORECAST_RECORD, STRING, pick, struct_of
+from tallyworks.sources.schemas import DOUBLE, FORECAST_RECORD, LONG, STRING, pick, struct_of
 
 LOOKUP_DOCUMENT = struct_of({"coord": struct_of({"lat": DOUBLE, "lon": DOUBLE})})
 
 
 def saved_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of lookups from files named CITY.json, each dated by when it was written."""
-    city = F.regexp_replace("name", r"\.json$", "").alias("city")
-    return read_documents(spark, folder).select(F.col("id").alias("lookup_id"), city, "fetched_at", "payload")
+    """The table of lookups from a folder of bundles, or of single answers in files named CITY.json."""
+    single = {"lookup_id": F.xxhash64("path"), "city": F.regexp_replace("name", r"\.json$", "")}
+    return read_documents(spark, folder, {"lookup_id": LONG, "city": STRING}, single)
 
 
 def saved_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of forecast responses from files, each at the coordinates that it names."""
-    place = F.from_json("payload", struct_of({"latitude": DOUBLE, "longitude": DOUBLE}))
-    documents = read_documents(spark, folder).withColumn("place", place)
-    return documents.select(F.col("id").alias("response_id"), "place.*", "fetched_at", "payload")
+    """The table of responses from a folder of bundles, or of single answers, each at the coordinates that it names."""
+    place = {"latitude": DOUBLE, "longitude": DOUBLE}
+    named = {name: F.from_json("payload", struct_of(place))[name] for name in place}
+    return read_documents(spark, folder, {"response_id": LONG, **place}, {"response_id": F.xxhash64("path"), **named})
 
 
 def parse_lookups(lookups: DataFrame) -> DataFrame:
@@ -44,8 +46,12 @@ def located_lookups(lookups: DataFrame) -> DataFrame:
 
 
 def parse_forecasts(responses: DataFrame, fields: Iterable[str] = tuple(FORECAST_RECORD)) -> DataFrame:
-    """Add `records`, the chosen fields of every hour, and `status`: malformed, no_hourly, empty or ok."""
-    record = struct_of(pick(FORECAST_RECORD, fields))
+    """Add `records`, the chosen fields of every hour, and `status`: malformed, no_hourly, empty or ok.
+
+    A `time` that is not a whole number of seconds within the calendar is null, like a missing one.
+    """
+    declared = pick(FORECAST_RECORD, fields)
+    record = struct_of(declared)
     parsed = parse_objects(responses, F.col("payload"), _forecast_document(record), "document")
     # One element that is not an object voids the typed array, so such arrays are read piece by piece.
     pieces = F.from_json("payload", _forecast_document(STRING))["hourly"]["data"]
@@ -56,11 +62,10 @@ def parse_forecasts(responses: DataFrame, fields: Iterable[str] = tuple(FORECAST
         .when(F.size("records") == 0, "empty")
         .otherwise("ok")
     )
-    return (
-        parsed.withColumn("records", F.coalesce("document.hourly.data", salvaged))
-        .withColumn("status", status)
-        .drop("document")
-    )
+    records = F.coalesce("document.hourly.data", salvaged)
+    if "time" in declared:
+        records = F.transform(records, lambda hour: hour.withField("time", times.whole_seconds(hour["time"])))
+    return parsed.withColumn("records", once(records)).withColumn("status", status).drop("document")
 
 
 def _forecast_document(element: T.DataType) -> T.StructType:

@@ -2,8 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Fields = dict[str, T.DataType]
@@ -42,7 +41,7 @@ MATRIX_REQUEST: Fields = {"request_id": LONG, "task": STRING, "left_id": LONG, "
 
 # One hour of a forecast response: epoch seconds, fractions, Fahrenheit, mph and millibar.
 FORECAST_RECORD: Fields = {
-    "time": LONG,
+    "time": DOUBLE,
     "summary": STRING,
     "precipProbability": DOUBLE,
     "temperature": DOUBLE,
@@ -65,11 +64,6 @@ def struct_of(fields: Fields) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
-    """An empty table, which the optimiser recognises as such."""
-    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields.items())).limit(0)
-
-
 def conform(rows: DataFrame, fields: Fields, what: str) -> DataFrame:
     """Select `fields` by name, widening numbers; refuse a table that lacks one or holds another type."""
     found = {field.name: field.dataType for field in rows.schema}

@@ -10,6 +10,7 @@ from tallyworks.jobs import forecasts, ingest, reports
 from tallyworks.jobs.ranking import StoredRanking
 from tallyworks.plans import activity_sql, charts_sql, forecasts_sql, inputs
 from tallyworks.sources import schemas
+from tallyworks.sources.documents import save_documents
 from tallyworks.sources.dumps import DumpFolder
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.versioned import VersionedTable
@@ -174,3 +175,29 @@ def test_a_caller_chooses_the_city_and_the_measures(spark, awkward_dir, tmp_path
     assert_matches_sql(series, awkward_dir, chosen)
     with pytest.raises(ValueError, match="snow"):
         forecasts.build_series(*tables, metrics=["snow"])
+
+
+def test_merging_a_dump_again_with_other_splits_changes_nothing(spark, tmp_path, configure):
+    # The damaged lines are made up for this test. Both fetches of an id claim the same second.
+    lines = [json.dumps({"id": f"c{number % 20}", "retrieved_on": 1, "score": number}) for number in range(40)]
+    lines += [f"damaged {number % 8}" for number in range(10)]
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "comments_2015-03.json").write_text("\n".join(sorted(lines, key=lambda line: line[-2:])))
+    archive, states = ingest.CommentArchive(spark, f"{tmp_path}/archive"), []
+    for split_bytes in ("1m", "300"):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        archive.merge(DumpFolder(spark, f"{tmp_path}/dumps").lines())
+        states.append((rows_of(archive.table.read()), rows_of(archive.quarantine.read())))
+    assert states[0] == states[1]
+    assert tuple(map(len, states[0])) == (20, 10)
+
+
+def test_a_restart_of_the_forecast_reports_skips_finished_tables(spark, awkward_dir, tmp_path):
+    folders, output = [f"{tmp_path}/lookups", f"{tmp_path}/responses"], f"{tmp_path}/out"
+    save_documents(inputs.lookups(spark, awkward_dir), folders[0])
+    save_documents(inputs.responses(spark, awkward_dir), folders[1])
+    with stop_before_publishing("series"), pytest.raises(Stopped):
+        forecasts.run_reports(spark, *folders, output)
+    assert_matches_sql(forecasts.run_reports(spark, *folders, output), awkward_dir, forecasts_sql.CITY_OUTCOMES)
+    names = ("failed_lookups", "unusable_responses", "locations", "city_hours", "series", "outcomes")
+    assert {VersionedTable(spark, f"{output}/{name}").version for name in names} == {1}

@@ -8,7 +8,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyworks.sources import stop_words, versioned, workspace
-from tallyworks.sources.dumps import DumpFolder, mentioning, parse_lines
+from tallyworks.sources.documents import save_documents
+from tallyworks.sources.dumps import DumpFolder, custom_fields, mentioning, parse_lines
 from tallyworks.sources.responses import located_lookups, saved_forecasts, saved_lookups
 from tallyworks.sources.tables import read_table, write_table
 from tallyworks.sources.versioned import VersionedTable
@@ -30,6 +31,10 @@ def test_only_exactly_one_standard_json_object_is_readable(spark):
         '{"id": "a", "score": 01}': "malformed",
         '{"id": "a"} trailing': "malformed",
         '{"id": "a"}]': "malformed",
+        '{"id": "a"}],"x":[1': "malformed",
+        '{"id": "a"}],"closed":true} junk': "malformed",
+        '{"id": "a", "score": "high"},{}]} junk': "malformed",
+        '{"id": "a"},{"id": "a"}': "malformed",
         '{"id": "a", "score": "high", "body": "cut': "malformed",
         '{"id": "a", "other": [1,}': "malformed",
         '{"id": "\\q"}': "malformed",
@@ -129,9 +134,37 @@ def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(sp
     assert outside.count() == 1
 
 
-def test_stop_words_have_a_default_and_a_size_limit(spark, monkeypatch):
-    default = stop_words.default_stop_words(spark)
-    assert {"about", "probably"} <= set(stop_words.as_list(default))
-    monkeypatch.setattr(stop_words, "MAX_LISTED", 10)
-    with pytest.raises(ValueError, match="at most 10"):
-        stop_words.as_list(default)
+def test_stop_words_have_a_default(spark):
+    assert {("about",), ("probably",)} <= set(rows_of(stop_words.default_stop_words(spark)))
+
+
+def test_custom_fields_have_exactly_the_asked_types(spark):
+    lines = [
+        '{"id": "s\\u0031\\"", "n": 7, "heat": 2, "on": true,'
+        ' "media": {"kind": "gif", "kind": "gif", "tags": ["a", 1]}}',
+        '{"id": 12, "n": 7.0, "heat": "2", "media": {"kind": 5, "tags": []}, "on": "true"}',
+        '{"ID": "a", "n": 9223372036854775808, "heat": 1e2, "media": "{\\"kind\\": \\"gif\\"}", "n": 1e2}',
+        "{}",
+        "[]",
+    ]
+    schema = "id string, n long, heat double, media struct<kind: string, tags: array<string>>, on boolean"
+    assert rows_of(custom_fields(lines_of(spark, lines), schema)) == [
+        (0, ('s1"', 7, 2.0, ("gif", ["a", None]), True)),
+        (1, (None, None, None, (None, []), None)),
+        (2, (None, None, 100.0, None, None)),
+        (3, (None,) * 5),
+    ]
+
+
+def test_without_a_schema_every_field_is_exposed(spark):
+    lines = lines_of(spark, ['{"id": "sa", "new": {"z": ["s\\"s", 1], "a": null}, "n": 1, "n": 1, "": null}'])
+    assert custom_fields(lines).first().fields == {"id": "sa", "new": '{"z":["s\\"s",1],"a":null}', "n": "1", "": None}
+
+
+def test_answers_survive_being_saved_in_bundles(spark, awkward_dir, tmp_path):
+    responses = read_table(spark, awkward_dir, "forecast_responses")
+    save_documents(responses, f"{tmp_path}/all")
+    assert len(list(tmp_path.glob("all/part-*"))) < responses.count() / 2
+    assert rows_of(saved_forecasts(spark, f"{tmp_path}/all"), *responses.columns) == rows_of(responses)
+    save_documents(responses.limit(0), f"{tmp_path}/none")
+    assert saved_forecasts(spark, f"{tmp_path}/none").isEmpty()
