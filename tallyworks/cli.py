@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.jobs import forecasts, ingest, matrices, reports
 from tallyworks.jobs.ranking import StoredRanking
 from tallyworks.matrices.store import MatrixStore
-from tallyworks.operators.forecasts import METRICS
+from tallyworks.operators.forecasts import DROPPED_FIELDS, METRICS, all_fields
 from tallyworks.operators.words import CLOUD_MIN_COUNT, STUDY_DAYS
 from tallyworks.plans import catalog, inputs
 from tallyworks.session import build_session
-from tallyworks.sources.dumps import DumpFolder
+from tallyworks.sources.dumps import DumpFolder, custom_fields
 from tallyworks.sources.responses import saved_forecasts, saved_lookups
 from tallyworks.sources.stop_words import default_stop_words
 from tallyworks.sources.tables import write_table
@@ -43,6 +43,9 @@ OPTIONS = {
     "pattern": {"help": "read only the dumps whose names match, such as 'comments_2015-0*'"},
     "output": {"help": "folder for the result tables"},
     "month": {"type": lambda text: date.fromisoformat(f"{text}-01"), "metavar": "YYYY-MM"},
+    "zone": {"help": "the time zone whose months count, such as America/New_York; by default UTC"},
+    "schema": {"help": "the fields to read, such as 'id string, media struct<width: long>'; by default all, as text"},
+    "dropped": {"nargs": "*", "metavar": "FIELD", "help": "the hourly fields to leave out; by default icon"},
     "days": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
     "stop_words": {"help": "Parquet table with a column `word`; by default a built-in English list"},
     "min_count": {"type": int, "help": "how often a word must occur to be in the day's cloud"},
@@ -81,9 +84,16 @@ def export_dumps(spark: SparkSession, data: str, output: str) -> DataFrame:
     return ingest.export_monthly(inputs.comments(spark, data), output)
 
 
-def chart(spark: SparkSession, dumps: str, output: str, pattern: str = "*") -> DataFrame:
+def dump_fields(
+    spark: SparkSession, dumps: str, output: str, pattern: str = "*", schema: str | None = None
+) -> DataFrame:
+    """Read any fields of the dumps, nested and unforeseen ones too."""
+    return write_table(custom_fields(DumpFolder(spark, dumps, pattern).lines(), schema), output, "fields")
+
+
+def chart(spark: SparkSession, dumps: str, output: str, pattern: str = "*", zone: str | None = None) -> DataFrame:
     """Chart each month's busiest communities."""
-    return reports.chart_report(DumpFolder(spark, dumps, pattern), output).orderBy("period", "pos")
+    return reports.chart_report(DumpFolder(spark, dumps, pattern), output, zone=zone).orderBy("period", "pos")
 
 
 def refresh_ranking(spark: SparkSession, dumps: str, output: str, pattern: str = "*") -> DataFrame:
@@ -161,6 +171,16 @@ def forecast(
     return series.orderBy("city", "forecast_time", "metric")
 
 
+def forecast_fields(spark: SparkSession, data: str, output: str, dropped: Sequence[str] = DROPPED_FIELDS) -> DataFrame:
+    """List every hourly field of every forecast response, unforeseen ones too."""
+    return write_table(all_fields(inputs.responses(spark, data), dropped), output, "hourly_fields")
+
+
+def forecast_reports(spark: SparkSession, lookups: str, responses: str, output: str) -> DataFrame:
+    """Go from folders of saved answers to every city's hours and series; a restart skips what is finished."""
+    return forecasts.run_reports(spark, lookups, responses, output).orderBy("city")
+
+
 def merge_forecasts(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Merge a delivery of responses into the newest known forecast of every place and hour."""
     return forecasts.ForecastArchive(spark, output).merge(inputs.responses(spark, data)).groupBy("outcome").count()
@@ -191,6 +211,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-dumps": load_dumps,
     "merge-dumps": merge_dumps,
     "export-dumps": export_dumps,
+    "dump-fields": dump_fields,
     "chart": chart,
     "refresh-ranking": refresh_ranking,
     "activity": activity,
@@ -203,6 +224,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "repair": repair,
     "load-responses": load_responses,
     "forecast": forecast,
+    "forecast-fields": forecast_fields,
+    "forecast-reports": forecast_reports,
     "merge-forecasts": merge_forecasts,
     "follow": follow,
 }

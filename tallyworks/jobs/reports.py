@@ -18,10 +18,10 @@ STUDY_MONTH = date(2015, 3, 1)
 REPORT_FIELDS = ("subreddit", "created_utc", "gilded", "body")
 
 
-def chart_report(dumps: DumpFolder, output: str, size: int = charts.CHART_SIZE) -> DataFrame:
-    """Store every month's chart. A comment counts in the month it was written, whichever dump holds it."""
+def chart_report(dumps: DumpFolder, output: str, size: int = charts.CHART_SIZE, zone: str | None = None) -> DataFrame:
+    """Store every month's chart. A comment counts in its month in UTC or in `zone`, whichever dump holds it."""
     comments = comments_in(dumps.lines(), ["subreddit", "created_utc"])
-    return write_table(charts.monthly_chart(comments, size), output, "chart", split_by="period")
+    return write_table(charts.monthly_chart(comments, size, zone=zone), output, "chart", split_by="period")
 
 
 def activity_report(dumps: DumpFolder, output: str, month: date | None = None) -> DataFrame:

@@ -24,9 +24,9 @@ def month_number(period: Column) -> Column:
     return F.year(period) * 12 + F.month(period)
 
 
-def monthly_counts(comments: DataFrame) -> DataFrame:
+def monthly_counts(comments: DataFrame, zone: str | None = None) -> DataFrame:
     """Comments per `period` and `community`, as `n`."""
-    return by_community_month(comments).groupBy("period", "community").agg(F.count("*").alias("n"))
+    return by_community_month(comments, zone).groupBy("period", "community").agg(F.count("*").alias("n"))
 
 
 def rank_months(counts: DataFrame) -> DataFrame:
@@ -48,15 +48,17 @@ def chart_of(ranking: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     return ranking.where(position <= size).select("period", "pos", "community", "n", *movement)
 
 
-def monthly_chart(comments: DataFrame, size: int = CHART_SIZE, include_first: bool = False) -> DataFrame:
+def monthly_chart(
+    comments: DataFrame, size: int = CHART_SIZE, include_first: bool = False, zone: str | None = None
+) -> DataFrame:
     """Each month's busiest communities, compared with the whole ranking of the month before.
 
     A climb from 40th to 10th is therefore UP by 30, not NEW. The earliest month has nothing to be
-    compared with and is left out unless asked for.
+    compared with and is left out unless asked for. Months are those of UTC, or of `zone`.
     """
-    counts = materialize(monthly_counts(comments))
-    chart = chart_of(monthly_ranking(counts), size)
-    return chart if include_first else chart.where(F.col("period") > counts.agg(F.min("period")).scalar())
+    ranking = monthly_ranking(monthly_counts(comments, zone))
+    chart = chart_of(ranking, size)
+    return chart if include_first else chart.where(F.col("period") > ranking.agg(F.min("period")).scalar())
 
 
 def overall_chart(comments: DataFrame, size: int = CHART_SIZE) -> DataFrame:

@@ -51,9 +51,10 @@ def in_communities(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("subreddit").isNotNull()).withColumn("community", F.lower("subreddit"))
 
 
-def by_community_month(comments: DataFrame) -> DataFrame:
-    """The comments with a time and a community, with `period`, the first day of their month."""
-    return in_communities(timed(comments)).withColumn("period", times.month_of(F.col("epoch")))
+def by_community_month(comments: DataFrame, zone: str | None = None) -> DataFrame:
+    """The comments with a time and a community, with `period`, the first day of their month in UTC or in `zone`."""
+    epoch = F.col("epoch") if zone is None else times.on_wall_clock(F.col("epoch"), zone)
+    return in_communities(timed(comments)).withColumn("period", times.month_of(epoch))
 
 
 def newest_fetch(comments: DataFrame) -> DataFrame:

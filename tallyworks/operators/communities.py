@@ -1,10 +1,18 @@
 """Profiles of single communities: their busiest hours, gilding rates and audience sizes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.activity import hour_of_week
-from tallyworks.operators.comments import by_community_month, comment_counts, in_communities, known_author, timed
+from tallyworks.operators.comments import (
+    by_community_month,
+    comment_counts,
+    in_communities,
+    known_author,
+    newest_fetch,
+    timed,
+)
+from tallyworks.sources.workspace import materialize
 
 SATURDAY = 6
 
@@ -39,3 +47,29 @@ def gilding_rates(comments: DataFrame) -> DataFrame:
     )
     rate = (F.col("n_gilded") / F.col("n")).alias("gilded_rate")
     return totals.select("grain", "community", "period", "n", "n_gilded", rate, "n_authors")
+
+
+def author_retention(comments: DataFrame) -> DataFrame:
+    """How many of a community's authors of each month are new, stayed or returned, and how many left.
+
+    The window runs over one author's months in one community, which the calendar bounds.
+    """
+    written = by_community_month(newest_fetch(comments)).select("community", known_author().alias("author"), "period")
+    career, period, kind = Window.partitionBy("community", "author").orderBy("period"), F.col("period"), F.col("kind")
+    before, following = F.lag(period).over(career), F.add_months(period, 1)
+    arrival = F.when(before.isNull(), "new").when(before == F.add_months(period, -1), "stayed").otherwise("returned")
+    departure = F.when(~F.lead(period).over(career).eqNullSafe(following), "left")
+    moves = F.arrays_zip(F.array(period, following).alias("period"), F.array(arrival, departure).alias("kind"))
+    counts = materialize(
+        written.dropna()
+        .distinct()
+        .select("community", moves.alias("moves"))
+        .select("community", F.inline("moves"))
+        .where(kind.isNotNull())
+        .groupBy("community", "period")
+        .agg(
+            F.count_if(kind != "left").alias("n_authors"),
+            *(F.count_if(kind == name).alias(f"n_{name}") for name in ("new", "stayed", "returned", "left")),
+        )
+    )
+    return counts.where(period <= counts.where(F.col("n_authors") > 0).agg(F.max(period)).scalar())

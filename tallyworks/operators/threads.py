@@ -1,4 +1,4 @@
-"""The place of each comment in its discussion, found by pointer jumping.
+"""Discussions: a summary of each, and the place of each comment in one, found by pointer jumping.
 
 Each comment knows its highest ancestor so far, `root_id`, its `depth` below it, and the `parent` which that
 ancestor names. Taking over the parent's knowledge doubles the reach, so depth d takes log2(d) steps.
@@ -12,14 +12,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.comments import newest_fetch
+from tallyworks.functions import times
+from tallyworks.operators.comments import comment_counts, known_author, newest_fetch
 from tallyworks.operators.joins import lookup_join, narrowed_to
+from tallyworks.operators.ordering import number_rows
 from tallyworks.sources.workspace import materialize
 
 COMMENT_PREFIX = "t1_"
 THREAD_PREFIX = "t3_"
 
 
+def thread_summary(comments: DataFrame) -> DataFrame:
+    """Each discussion's size, awards, authors and lifetime, and the exact median wait for a reply in seconds."""
+    epoch, thread = times.parse_epoch(F.col("created_utc")).alias("epoch"), ["link_id"]
+    posts = newest_fetch(comments).dropna(subset=thread).select("link_id", "id", "parent_id", "author", "gilded", epoch)
+    posts, own_name = materialize(posts), F.concat(F.lit(COMMENT_PREFIX), "id")
+    parents = posts.select("link_id", own_name.alias("parent_id"), F.col("epoch").alias("asked"))
+    answers = posts.where(F.col("parent_id").startswith(COMMENT_PREFIX) & (F.col("parent_id") != own_name))
+    replies = lookup_join(answers.select("link_id", "id", "parent_id", "epoch"), parents, ["link_id", "parent_id"])
+
+    # Waits are numbered across tasks, so no task has to sort all the waits of a huge discussion.
+    waits = replies.select("link_id", "id", (F.col("epoch") - F.col("asked")).alias("wait"))
+    waits = number_rows(waits, thread, [F.asc_nulls_last("wait"), "id"])
+    counts = waits.groupBy("link_id").agg(F.count("*").alias("n_replies"), F.count("wait").alias("n_waits"))
+    is_middle = (2 * F.col("pos") - F.col("n_waits")).between(0, 2)
+    medians = lookup_join(waits, materialize(counts), thread).where(is_middle).groupBy("link_id", "n_replies")
+
+    sizes = posts.groupBy("link_id").agg(
+        *comment_counts(),
+        F.count_distinct(known_author()).alias("n_authors"),
+        F.timestamp_seconds(F.min("epoch")).alias("first_at"),
+        F.timestamp_seconds(F.max("epoch")).alias("last_at"),
+    )
+    return sizes.join(medians.agg(F.avg("wait").alias("median_wait")), thread, "left").fillna({"n_replies": 0})
+
+
 def thread_depth(comments: DataFrame) -> DataFrame:
     """Each comment's top comment and its distance from it, both null on or below a loop of replies.
 

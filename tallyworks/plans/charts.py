@@ -14,6 +14,11 @@ def monthly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.chart_report(inputs.dumps(spark, data_dir), new_folder(spark, "chart"))
 
 
+def monthly_chart_local_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chart, with the months of New York's clocks."""
+    return reports.chart_report(inputs.dumps(spark, data_dir), new_folder(spark, "chart"), zone="America/New_York")
+
+
 def monthly_ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full monthly ranking, built by taking in the first half of the dumps and then the rest."""
     dumps, ranking = inputs.dumps(spark, data_dir), StoredRanking(spark, new_folder(spark, "ranking"))
@@ -61,3 +66,8 @@ def community_gilding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each community, the five others that share most of its authors."""
     return audiences.audience_overlap(inputs.comments(spark, data_dir))
+
+
+def community_author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each community's monthly authors are new, stayed or came back, and how many left."""
+    return communities.author_retention(inputs.comments(spark, data_dir))

@@ -1,12 +1,20 @@
 """The charts and profiles of communities, in DuckDB's SQL."""
 
-from tallyworks.plans.inputs_sql import DUMPED_COMMENTS, LOGGED_COMMENTS, MONTHLY_RANKING
+from tallyworks.plans.inputs_sql import DUMPED_COMMENTS, LOGGED_COMMENTS, MONTHLY_RANKING, NEWEST_FETCH
 
 MONTHLY_CHART = f"""
 WITH {DUMPED_COMMENTS}, {MONTHLY_RANKING}
 SELECT * FROM movements WHERE pos <= 25 AND period > (SELECT min(period) FROM counts)
 """
 
+NEW_YORK_MONTHLY_CHART = f"""
+WITH placed AS (
+    WITH {DUMPED_COMMENTS}
+    SELECT community, date_trunc('month', timezone('America/New_York', to_timestamp(epoch)))::DATE AS period FROM placed
+), {MONTHLY_RANKING}
+SELECT * FROM movements WHERE pos <= 25 AND period > (SELECT min(period) FROM counts)
+"""
+
 FULL_MONTHLY_RANKING = f"WITH {DUMPED_COMMENTS}, {MONTHLY_RANKING} SELECT * FROM ranking"
 
 OVERALL_CHART = f"""
@@ -90,3 +98,19 @@ SELECT a.community, row_number() OVER (PARTITION BY a.community ORDER BY count(*
 FROM members a JOIN members b ON a.author = b.author AND a.community <> b.community
 GROUP BY a.community, b.community, a.audience, b.audience QUALIFY pos <= 5
 """
+
+AUTHOR_RETENTION = f"""
+WITH {LOGGED_COMMENTS},
+present AS (
+    SELECT DISTINCT community, author, period, min(period) OVER (PARTITION BY community, author) AS first_period
+    FROM (SELECT * FROM comments {NEWEST_FETCH})
+    WHERE community IS NOT NULL AND period IS NOT NULL AND author <> '[deleted]'
+),
+earlier AS (SELECT community, author, (period + INTERVAL 1 MONTH)::DATE AS period, true AS was_there FROM present)
+SELECT community, period, count(first_period) AS n_authors, count(*) FILTER (first_period = period) AS n_new,
+    count(first_period) FILTER (was_there) AS n_stayed,
+    count(*) FILTER (first_period < period AND was_there IS NULL) AS n_returned,
+    count(*) FILTER (first_period IS NULL) AS n_left
+FROM present FULL JOIN earlier USING (community, author, period)
+WHERE period <= (SELECT max(period) FROM present) GROUP BY community, period
+"""

@@ -19,6 +19,17 @@ def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.flatten_forecasts(inputs.responses(spark, data_dir), new_folder(spark, "hourly"))
 
 
+def forecast_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly field but the icon, unforeseen ones too, with the known measures in Celsius and percent."""
+    return forecasts.all_fields(inputs.responses(spark, data_dir))
+
+
+def forecast_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From folders of saved answers to every city's location, hours and series; the outcome for each city."""
+    folders = (inputs.saved_documents(spark, data_dir, table) for table in ("geocode_responses", "forecast_responses"))
+    return jobs.run_reports(spark, *folders, new_folder(spark, "reports"))
+
+
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current forecast as one hourly series per measure."""
     lookups, responses = inputs.lookups(spark, data_dir), inputs.responses(spark, data_dir)

@@ -1,6 +1,6 @@
 """The places and forecast tables, in DuckDB's SQL."""
 
-from tallyworks.plans.inputs_sql import FORECASTS, celsius
+from tallyworks.plans.inputs_sql import FORECASTS, celsius, json_number, whole_seconds
 
 _SERIES = f"""
     series AS (
@@ -51,13 +51,12 @@ FROM city_records GROUP BY ALL
 RAIN_SPELLS = f"""
 WITH {FORECASTS},
 wet AS (
-    SELECT *, lag(time) OVER (PARTITION BY response_id ORDER BY time) IS DISTINCT FROM time - 3600 AS opens_spell
+    SELECT *, time - 3600 * row_number() OVER (PARTITION BY response_id, time % 3600 ORDER BY time) AS spell
     FROM current_records WHERE precip >= 0.5
 )
 SELECT latitude, longitude, min(forecast_time) AS starts_at, max(forecast_time) + INTERVAL 1 HOUR AS ends_at,
     count(*) AS n_hours, max(precip) * 100 AS peak_pct
-FROM (SELECT *, sum(opens_spell::INT) OVER (PARTITION BY response_id ORDER BY time) AS spell FROM wet)
-GROUP BY latitude, longitude, spell
+FROM wet GROUP BY latitude, longitude, spell
 """
 
 REVISION_DRIFT = f"""
@@ -98,3 +97,32 @@ SELECT response_id,
     coalesce(COLUMNS('^n_'), 0)
 FROM responses LEFT JOIN counts USING (response_id)
 """
+
+ALL_HOURLY_FIELDS = f"""
+WITH {FORECASTS},
+fields AS (
+    SELECT response_id, pos, element, unnest(list_distinct(json_keys(element))) AS field_name
+    FROM (SELECT response_id, generate_subscripts(data, 1) AS pos, unnest(data) AS element FROM responses)
+),
+valued AS (
+    SELECT *, element -> ('$."' || field_name || '"') AS value, {json_number("value", "$")} AS number
+    FROM fields WHERE field_name NOT IN ('time', 'icon')
+)
+SELECT response_id, pos, field_name,
+    make_timestamp({whole_seconds(json_number("element", "$.time"), 0, 9_999_999_999)} * 1000000) AS forecast_time,
+    CASE WHEN field_name IN ('precipProbability', 'humidity') THEN number * 100
+         WHEN field_name IN ('temperature', 'apparentTemperature') THEN {celsius("number")}
+         ELSE number END AS number_value,
+    CASE WHEN number IS NULL THEN value ->> '$' END AS text_value
+FROM valued
+"""
+
+CITY_OUTCOMES = f"""
+WITH {FORECASTS},
+asked AS (SELECT city, count(*) AS n_lookups FROM geocode_responses WHERE city IS NOT NULL GROUP BY city)
+SELECT city, CASE WHEN lookup_id IS NULL THEN 'no_location' WHEN response_id IS NULL THEN 'no_forecast' ELSE 'ok' END
+    AS status, n_lookups, lookup_id, response_id, count(time) AS n_hours,
+    count(temperature) + count(precip) + count(humidity) + count(wind) + count(pressure) AS n_readings
+FROM asked LEFT JOIN cities USING (city) LEFT JOIN current_records USING (latitude, longitude)
+GROUP BY city, n_lookups, lookup_id, response_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.jobs import ingest
 from tallyworks.operators import audits, sql_views, threads
 from tallyworks.plans import inputs
+from tallyworks.sources.dumps import custom_fields
 from tallyworks.sources.workspace import new_folder
 
 
@@ -42,6 +43,20 @@ def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.profile_json_fields(inputs.lines(spark, data_dir))
 
 
+def comment_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the dumps that the comment schema lacks, nested ones too, read under a caller's own schema."""
+    schema = "id string, edited long, heat double, media struct<kind: string, width: long>, reports array<string>"
+    return custom_fields(inputs.lines(spark, data_dir), schema).select(
+        "line_id",
+        "fields.id",
+        F.col("fields.edited").alias("edited_seconds"),
+        "fields.heat",
+        F.col("fields.media.kind").alias("media_kind"),
+        F.col("fields.media.width").alias("media_width"),
+        F.array_size("fields.reports").cast("long").alias("n_reports"),
+    )
+
+
 def sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's calendar columns, selected by SQL from the view `comments`."""
     return sql_views.query_comments(inputs.comments(spark, data_dir))
@@ -50,3 +65,8 @@ def sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's top comment and its depth below it."""
     return threads.thread_depth(inputs.comments(spark, data_dir))
+
+
+def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every discussion's size, authors, awards and lifetime, and how quickly its comments get answered."""
+    return threads.thread_summary(inputs.comments(spark, data_dir))

@@ -1,8 +1,6 @@
 """The results of loading, merging, exporting and inspecting comments, in DuckDB's SQL."""
 
-from tallyworks.plans.inputs_sql import DUMPED_COMMENTS, LOGGED_COMMENTS
-
-_NEWEST_FETCH = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1"
+from tallyworks.plans.inputs_sql import DUMPED_COMMENTS, LOGGED_COMMENTS, NEWEST_FETCH, json_integer, json_number
 
 COMMENT_INGEST = f"""
 WITH {DUMPED_COMMENTS},
@@ -37,7 +35,7 @@ WITH {LOGGED_COMMENTS}
 SELECT coalesce(strftime(period, '%Y-%m'), 'unknown') AS month_label, count(*) AS n,
     count(*) - count(body) AS n_null_bodies, coalesce(sum(length(body)), 0)::BIGINT AS body_chars,
     min(id) AS first_id, max(id) AS last_id
-FROM (SELECT * FROM comments {_NEWEST_FETCH})
+FROM (SELECT * FROM comments {NEWEST_FETCH})
 GROUP BY ALL
 """
 
@@ -73,7 +71,7 @@ FROM comments
 """
 
 THREAD_DEPTH = f"""
-WITH RECURSIVE replies AS MATERIALIZED (SELECT id, parent_id FROM comment_log {_NEWEST_FETCH}),
+WITH RECURSIVE replies AS MATERIALIZED (SELECT id, parent_id FROM comment_log {NEWEST_FETCH}),
 reached AS (
     SELECT id, id AS root_id, 0::BIGINT AS depth, starts_with(parent_id, 't3_') IS NOT TRUE AS is_orphaned
     FROM replies WHERE parent_id IS NULL OR parent_id NOT IN (SELECT 't1_' || id FROM replies)
@@ -82,3 +80,25 @@ reached AS (
 )
 SELECT id, root_id, depth, coalesce(is_orphaned, true) AS is_orphaned FROM replies LEFT JOIN reached USING (id)
 """
+
+CUSTOM_FIELDS = f"""
+WITH {DUMPED_COMMENTS}
+SELECT line_id, CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN id END AS id,
+    {json_integer("doc", "$.edited")} AS edited_seconds, {json_number("doc", "$.heat")} AS heat,
+    CASE WHEN json_type(doc, '$.media.kind') = 'VARCHAR' THEN doc ->> '$.media.kind' END AS media_kind,
+    {json_integer("doc", "$.media.width")} AS media_width,
+    CASE WHEN json_type(doc, '$.reports') = 'ARRAY' THEN json_array_length(doc, '$.reports')::BIGINT END AS n_reports
+FROM lines WHERE fault IS NULL
+"""
+
+THREAD_SUMMARY = f"""
+WITH {LOGGED_COMMENTS},
+posts AS (SELECT * FROM comments {NEWEST_FETCH})
+SELECT post.link_id, count(*) AS n, count(*) FILTER (post.is_gilded) AS n_gilded,
+    count(DISTINCT nullif(post.author, '[deleted]')) AS n_authors,
+    min(post.created_at) AS first_at, max(post.created_at) AS last_at,
+    count(parent.id) AS n_replies, median(post.epoch - parent.epoch) AS median_wait
+FROM posts post LEFT JOIN posts parent
+    ON post.parent_id = 't1_' || parent.id AND post.link_id = parent.link_id AND post.id <> parent.id
+WHERE post.link_id IS NOT NULL GROUP BY post.link_id
+"""

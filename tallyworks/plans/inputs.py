@@ -1,8 +1,10 @@
 """The tables of a data folder, in the forms that the jobs take."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators.sizing import across_cores
+from tallyworks.sources.documents import save_documents
 from tallyworks.sources.dumps import DumpFolder
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
@@ -16,9 +18,18 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_table(spark, data_dir, "comment_lines"))
 
 
-def dumps(spark: SparkSession, data_dir: str, numbered: bool = False) -> DumpFolder:
-    """The archived lines, restored to the monthly files they came in."""
-    return DumpFolder.restore(read_table(spark, data_dir, "comment_lines"), new_folder(spark, "dumps"), numbered)
+def dumps(spark: SparkSession, data_dir: str, numbered: bool = False, only: str | None = None) -> DumpFolder:
+    """The archived lines, restored to the monthly files they came in, or `only` to the file of that name."""
+    archived = read_table(spark, data_dir, "comment_lines")
+    wanted = archived if only is None else archived.where(F.col("file_name") == only)
+    return DumpFolder.restore(wanted, new_folder(spark, "dumps"), numbered)
+
+
+def saved_documents(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A table of archived answers, restored to a folder of JSON documents."""
+    folder = new_folder(spark, table)
+    save_documents(read_table(spark, data_dir, table), folder)
+    return folder
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

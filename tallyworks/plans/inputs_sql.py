@@ -1,5 +1,7 @@
 """DuckDB's reading of the input tables, as named subqueries for the other SQL modules to start from."""
 
+from tallyworks.functions.times import CALENDAR
+
 
 def epoch(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,10}}') THEN CAST({text} AS BIGINT) END"
@@ -19,6 +21,10 @@ def json_number(document: str, path: str) -> str:
     return f"CASE WHEN {is_number} THEN CAST({document} ->> '{path}' AS DOUBLE) END"
 
 
+def whole_seconds(number: str, first: int, last: int) -> str:
+    return f"CASE WHEN ({number}) BETWEEN {first} AND {last} AND ({number}) % 1 = 0 THEN ({number})::BIGINT END"
+
+
 def celsius(fahrenheit: str) -> str:
     return f"CAST(round_even(({fahrenheit} - 32) * (5::DOUBLE / 9), 0) AS BIGINT)"
 
@@ -33,6 +39,7 @@ TOKENS = r"""regexp_extract_all(
 
 NOT_A_STOP_WORD = "word NOT IN (SELECT word FROM stop_words)"
 ON_STUDY_DAYS = "comment_date IN (DATE '2015-02-02', DATE '2015-02-14', DATE '2015-02-27')"
+NEWEST_FETCH = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1"
 IN_STUDY_MONTH = "period = DATE '2015-03-01'"
 
 
@@ -155,7 +162,7 @@ FORECASTS = f"""
         FROM forecast_responses
     ),
     elements AS (
-        SELECT * EXCLUDE (element), {json_integer("element", "$.time")} AS time,
+        SELECT * EXCLUDE (element), {whole_seconds(json_number("element", "$.time"), *CALENDAR)} AS time,
             make_timestamp(time * 1000000) AS forecast_time, element ->> '$.summary' AS summary,
             {json_number("element", "$.precipProbability")} AS precip,
             {json_number("element", "$.temperature")} AS temperature,

@@ -22,7 +22,7 @@ def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of one monthly dump, that of March 2015."""
-    return comments_in(inputs.dumps(spark, data_dir).lines([dump_name(STUDY_MONTH)]), ANALYSED).select(*ANALYSED)
+    return comments_in(inputs.dumps(spark, data_dir, only=dump_name(STUDY_MONTH)).lines(), ANALYSED).select(*ANALYSED)
 
 
 def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import forecasts
 from tallyworks.plans import inputs
-from tallyworks.sources.responses import located_lookups, parse_forecasts, parse_lookups
+from tallyworks.sources.responses import located_lookups, parse_forecasts, parse_lookups, saved_lookups
 
 
 def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved lookup read as one nested document, with what came of it."""
-    return parse_lookups(inputs.lookups(spark, data_dir)).select("lookup_id", "status", *forecasts.PLACE)
+    """Every lookup in a folder of saved JSON documents, with what came of it."""
+    lookups = saved_lookups(spark, inputs.saved_documents(spark, data_dir, "geocode_responses"))
+    return parse_lookups(lookups).select("lookup_id", "status", *forecasts.PLACE)
 
 
 def reshape_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,9 @@ def _lines(draw: random.Random, comments: list[dict]) -> list[tuple]:
         fields["id"] += draw.choice(("", "x"))
         fields["retrieved_on"] += draw.randint(-1, 1)
         fields |= draw.choice(({}, {"edited": 1423915200}, {"edited": True}, {"awards": [1], "Meta": {"id": "inner"}}))
+        if comment["score"] == 40:
+            media = {"kind": "image", "width": len(lines)}
+            fields |= {"heat": 0.5, "media": media, "reports": ["spam"] * (len(lines) % 3)}
         if draw.random() < 0.3 and comment["created_utc"] not in BAD_TIMES:
             fields["created_utc"] = int(comment["created_utc"])
         shuffled = dict(draw.sample(sorted(fields.items()), len(fields)))

@@ -44,7 +44,11 @@ JOBS = {
     ingest.json_schema_profile: ingest_sql.JSON_SCHEMA_PROFILE,
     ingest.sql_view_query: ingest_sql.COMMENT_CALENDAR,
     ingest.thread_depth: ingest_sql.THREAD_DEPTH,
+    ingest.thread_summary: ingest_sql.THREAD_SUMMARY,
+    ingest.comment_custom_fields: ingest_sql.CUSTOM_FIELDS,
     charts.monthly_chart: charts_sql.MONTHLY_CHART,
+    charts.monthly_chart_local_zone: charts_sql.NEW_YORK_MONTHLY_CHART,
+    charts.community_author_retention: charts_sql.AUTHOR_RETENTION,
     charts.monthly_ranking_refresh: charts_sql.FULL_MONTHLY_RANKING,
     charts.overall_chart: charts_sql.OVERALL_CHART,
     charts.rolling_week_chart: charts_sql.ROLLING_WEEK_CHART,
@@ -96,6 +100,8 @@ JOBS = {
     matrices.matrix_pagerank: matrices_sql.PAGERANK,
     forecasts.city_locations: forecasts_sql.CITY_LOCATIONS,
     forecasts.hourly_forecast: forecasts_sql.HOURLY_FORECAST,
+    forecasts.forecast_all_fields: forecasts_sql.ALL_HOURLY_FIELDS,
+    forecasts.forecast_reports_run: forecasts_sql.CITY_OUTCOMES,
     forecasts.forecast_series: forecasts_sql.FORECAST_SERIES,
     forecasts.metric_range: forecasts_sql.METRIC_RANGE,
     forecasts.forecast_upsert: forecasts_sql.NEWEST_HOURLY_FORECASTS,
