@@ -4,14 +4,13 @@ Only the matrices that the requests name are validated.
 """
 
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.matrices.products import SIDES, operands_of
-from tallyworks.matrices.store import DENSE, SPARSE, MatrixStore, SparseMatrices
+from tallyworks.matrices.store import DENSE, SPARSE, MatrixStore, Selection, SparseMatrices
 from tallyworks.matrices.validation import valid_shapes, valid_sparse
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.sizing import sized
@@ -26,7 +25,7 @@ def review_products(requests: DataFrame, store: MatrixStore, layouts: tuple[str,
     and right operands have other layouts are refused.
     """
     asked = _asking_for(requests, "multiply")
-    catalog = _catalog(replace(store, only=operands_of(asked, *SIDES)), layouts or (SPARSE, DENSE))
+    catalog = _catalog(Selection(store, operands_of(asked, *SIDES)), layouts or (SPARSE, DENSE))
     firsts = asked.groupBy(*SIDES).agg(F.min("request_id").alias("first_request"))
     reviewed = lookup_join(asked, sized(firsts), SIDES, "left")
     reviewed = _with_operand(_with_operand(reviewed, catalog, "left"), catalog, "right")
@@ -62,20 +61,20 @@ def review_conversions(requests: DataFrame, store: MatrixStore) -> DataFrame:
         .otherwise("ok")
     )
     asked = _asking_for(requests, "to_dense")
-    reviewed = _with_operand(asked, _catalog(replace(store, only=operands_of(asked, "left_id")), [SPARSE]), "left")
+    reviewed = _with_operand(asked, _catalog(Selection(store, operands_of(asked, "left_id")), [SPARSE]), "left")
     return reviewed.select("request_id", "left_id", status.alias("status"), "left.nrow", "left.ncol")
 
 
 def asked_in_full(requests: DataFrame, store: MatrixStore) -> SparseMatrices:
     """The valid sparse matrices that any to_dense request names."""
-    return valid_sparse(replace(store, only=operands_of(_asking_for(requests, "to_dense"), "left_id")))
+    return valid_sparse(Selection(store, operands_of(_asking_for(requests, "to_dense"), "left_id")))
 
 
 def _asking_for(requests: DataFrame, task: str) -> DataFrame:
     return schemas.conform(requests, schemas.MATRIX_REQUEST, "matrix_requests").where(F.col("task") == task)
 
 
-def _catalog(store: MatrixStore, layouts: Iterable[str]) -> DataFrame:
+def _catalog(store: Selection, layouts: Iterable[str]) -> DataFrame:
     """Every matrix of the store as an `operand`, whose `density` is null unless it is valid and of these layouts."""
     valid = reduce(DataFrame.union, (valid_shapes(store, layout) for layout in sorted(set(layouts))))
     valid = valid.select("matrix_id", "n_values")

@@ -40,13 +40,11 @@ class MatrixStore:
     """A folder with the tables matrix_shapes, sparse_entries and dense_rows.
 
     Opening a table checks its column names and types, but not its content. Jobs write their results as
-    such a folder, so one job's output is the next one's input. With `only`, a table of matrix ids, all
-    other matrices are dropped as they are read.
+    such a folder, so one job's output is the next one's input.
     """
 
     spark: SparkSession
     folder: str
-    only: DataFrame | None = None
 
     @cached_property
     def shapes(self) -> DataFrame:
@@ -61,8 +59,30 @@ class MatrixStore:
         return self._open("dense_rows", schemas.DENSE_ROW)
 
     def _open(self, name: str, fields: schemas.Fields) -> DataFrame:
-        table = schemas.conform(read_table(self.spark, self.folder, name), fields, name)
-        return belonging_to(table, self.only) if self.only else table
+        return schemas.conform(read_table(self.spark, self.folder, name), fields, name)
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The tables of a store with only the matrices that `ids` lists. The others are dropped as they are read."""
+
+    store: MatrixStore
+    ids: DataFrame
+
+    @cached_property
+    def shapes(self) -> DataFrame:
+        return belonging_to(self.store.shapes, self.ids)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return belonging_to(self.store.entries, self.ids)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return belonging_to(self.store.rows, self.ids)
+
+
+MatrixTables = MatrixStore | Selection
 
 
 def write_matrices(

@@ -1,12 +1,8 @@
-"""The rules of the two matrix formats."""
+"""The rules of the two matrix formats, as SQL conditions on a profile of each matrix."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.units import is_finite
 from tallyworks.matrices.store import (
     CELL,
     DENSE,
@@ -14,7 +10,7 @@ from tallyworks.matrices.store import (
     SHAPE,
     SPARSE,
     DenseMatrices,
-    MatrixStore,
+    MatrixTables,
     SparseMatrices,
     belonging_to,
 )
@@ -24,150 +20,131 @@ from tallyworks.sources.workspace import materialize
 # matrix. Whatever the gaps in `pos`, no step compares more than 2^26 neighbours in one task.
 ORDER_BLOCK_BITS = (13, 38)
 
-
-def check_sparse(store: MatrixStore) -> DataFrame:
+# A rule that gives null is broken.
+SPARSE_RULES = {
+    "shape_ok": "nrow > 0 AND ncol > 0",
+    "index_ok": "n_entries IS NULL OR from_one AND max_row <= nrow AND max_col <= ncol",
+    "values_ok": "usable IS NOT FALSE",
+    "cells_ok": "most_copies IS NULL OR most_copies = 1",
+    "order_ok": "never_falls IS NOT FALSE",
+}
+DENSE_RULES = {
+    "shape_ok": "nrow > 0 AND ncol > 0",
+    "rows_ok": "n_rows = nrow AND distinct_rows = nrow AND min_row = 1 AND max_row = nrow",
+    "width_ok": "n_rows IS NULL OR is_rectangular AND width = ncol",
+    "values_ok": "usable IS NOT FALSE",
+}
+
+
+def check_sparse(store: MatrixTables) -> DataFrame:
     """One row per sparse matrix, or set of entries without a shape, with a flag for each rule."""
     profile = materialize(_sparse_profile(store))
     # Cells that rise strictly cannot repeat, so only the other matrices are grouped by cell.
-    doubtful = belonging_to(store.entries.dropna(subset=["row_no", "col_no"]), profile.where(~F.col("rises")))
+    doubtful = belonging_to(store.entries.dropna(subset=["row_no", "col_no"]), profile.where("NOT rises"))
     copies = doubtful.groupBy(*CELL).count().groupBy("matrix_id").agg(F.max("count").alias("most_copies"))
-    profile = profile.join(copies, "matrix_id", "left")
-    rules = _sparse_rules(cells_ok=F.zeroifnull("most_copies") <= 1)
-    return _report(profile, "n_entries", rules)
+    return _report(profile.join(copies, "matrix_id", "left"), "n_entries", SPARSE_RULES)
 
 
-def check_dense(store: MatrixStore) -> DataFrame:
+def check_dense(store: MatrixTables) -> DataFrame:
     """One row per dense matrix, or set of rows without a shape, with a flag for each rule."""
-    return _report(_dense_profile(store), "n_rows", _dense_rules())
+    return _report(_dense_profile(store), "n_rows", DENSE_RULES)
 
 
-def valid_sparse(store: MatrixStore, square: bool = False) -> SparseMatrices:
+def valid_sparse(store: MatrixTables, square: bool = False) -> SparseMatrices:
     """The sparse matrices that keep every rule, or only the square ones. `n_values` counts their entries."""
     shapes = valid_shapes(store, SPARSE)
-    shapes = materialize(shapes.where(F.col("nrow") == F.col("ncol")) if square else shapes)
+    shapes = materialize(shapes.where("nrow = ncol") if square else shapes)
     return SparseMatrices(shapes, belonging_to(store.entries.select(*ENTRY), shapes))
 
 
-def valid_dense(store: MatrixStore) -> DenseMatrices:
+def valid_dense(store: MatrixTables) -> DenseMatrices:
     """The dense matrices that keep every rule. Their shapes also give `n_values`, the number of cells."""
     shapes = materialize(valid_shapes(store, DENSE))
     return DenseMatrices(shapes, belonging_to(store.rows, shapes))
 
 
-def valid_shapes(store: MatrixStore, layout: str) -> DataFrame:
+def valid_shapes(store: MatrixTables, layout: str) -> DataFrame:
     """The shape and `n_values` of every valid matrix of a layout."""
     if layout == DENSE:
-        profile, rules, n_values = _dense_profile(store), _dense_rules(), F.col("nrow") * F.col("ncol")
+        profile, rules, n_values = _dense_profile(store), DENSE_RULES, "nrow * ncol"
     else:
         # In ordered entries a repeated cell lies next to its copy, which saves grouping by cell.
-        rules = _sparse_rules(cells_ok=F.coalesce("rises", F.lit(True)))
-        profile, n_values = _sparse_profile(store), F.col("n_entries")
-    return profile.where(reduce(and_, rules.values())).select(*SHAPE, n_values.alias("n_values"))
-
-
-def _has_shape() -> Column:
-    return _holds((F.col("nrow") > 0) & (F.col("ncol") > 0))
-
-
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
-
+        rules = SPARSE_RULES | {"cells_ok": "rises IS NOT FALSE"}
+        profile, n_values = _sparse_profile(store), "zeroifnull(n_entries)"
+    valid = profile.where(" AND ".join(f"({rule})" for rule in rules.values()))
+    return valid.selectExpr(*SHAPE, f"{n_values} AS n_values")
 
-def _sparse_rules(cells_ok: Column) -> dict[str, Column]:
-    is_empty = F.col("n_entries") == 0
-    within = F.col("from_one") & (F.col("max_row") <= F.col("nrow")) & (F.col("max_col") <= F.col("ncol"))
-    return {
-        "shape_ok": _has_shape(),
-        "index_ok": is_empty | _holds(within),
-        "values_ok": is_empty | F.col("usable"),
-        "cells_ok": cells_ok,
-        "order_ok": is_empty | F.col("never_falls"),
-    }
 
+def _report(profile: DataFrame, size: str, rules: dict[str, str]) -> DataFrame:
+    flags = (f"({rule}) IS TRUE AS {name}" for name, rule in rules.items())
+    flagged = profile.selectExpr("matrix_id", f"zeroifnull({size}) AS {size}", *flags)
+    return flagged.selectExpr("*", f"{' AND '.join(rules)} AS is_valid")
 
-def _dense_rules() -> dict[str, Column]:
-    is_empty, nrow, ncol = F.col("n_rows") == 0, F.col("nrow"), F.col("ncol")
-    each_once = (F.col("n_rows") == nrow) & (F.col("distinct_rows") == nrow)
-    return {
-        "shape_ok": _has_shape(),
-        "rows_ok": _holds(each_once & (F.col("min_row") == 1) & (F.col("max_row") == nrow)),
-        "width_ok": is_empty | _holds(F.col("is_rectangular") & (F.col("width") == ncol)),
-        "values_ok": F.coalesce("usable", F.lit(True)),
-    }
 
+def _with_shapes(profile: DataFrame, store: MatrixTables, layout: str) -> DataFrame:
+    return store.shapes.join(profile, "matrix_id", "full").where(f"layout IS NULL OR layout = '{layout}'")
 
-def _report(profile: DataFrame, size: str, rules: dict[str, Column]) -> DataFrame:
-    flags = profile.select("matrix_id", size, *(rule.alias(name) for name, rule in rules.items()))
-    return flags.withColumn("is_valid", reduce(and_, map(F.col, rules)))
 
+def _is_finite(value: str) -> str:
+    """False for null, NaN and the infinities; Spark sorts NaN above infinity."""
+    return f"(abs({value}) < double('infinity')) IS TRUE"
 
-def _with_shapes(profile: DataFrame, store: MatrixStore, layout: str, size: str) -> DataFrame:
-    matrices = store.shapes.join(profile, "matrix_id", "full")
-    return matrices.where(F.col("layout").isNull() | (F.col("layout") == layout)).fillna({size: 0})
 
-
-def _sparse_profile(store: MatrixStore) -> DataFrame:
+def _sparse_profile(store: MatrixTables) -> DataFrame:
     """Summarise each matrix by joining ever longer runs of consecutive entries.
 
     A run knows its first and last cell, whether its cells ascend (`never_falls`) and do so strictly (`rises`),
-    whether its indices count `from_one`, and whether its values are `usable`.
+    whether its indices count `from_one`, and whether its values are `usable`. The entries are shuffled once.
     """
-    row, col, val = F.col("row_no"), F.col("col_no"), F.col("val")
-    runs = (
-        store.entries.select("pos", *CELL, (is_finite(val) & (val != 0)).alias("usable"))
-        .withColumn("block", F.shiftright("pos", ORDER_BLOCK_BITS[0]))
-        # The only shuffle of the entries: copies are counted and the first runs are joined in place.
-        .repartition("matrix_id", "block")
-        .groupBy("block", "pos", *CELL, "usable")
-        .agg(F.count("*").alias("n_entries"))
-        .withColumns(
-            {
-                "has_cell": row.isNotNull() & col.isNotNull(),
-                "from_one": _holds((row >= 1) & (col >= 1)),
-                "never_falls": F.lit(True),
-                "rises": F.col("n_entries") == 1,
-                **dict.fromkeys(["first_row", "last_row", "max_row"], row),
-                **dict.fromkeys(["first_col", "last_col", "max_col"], col),
-            }
-        )
+    runs = store.entries.selectExpr(
+        "matrix_id",
+        "pos",
+        "1L AS n_entries",
+        "row_no IS NOT NULL AND col_no IS NOT NULL AS has_cell",
+        "(row_no >= 1 AND col_no >= 1) IS TRUE AS from_one",
+        f"{_is_finite('val')} AND val != 0 AS usable",
+        "true AS never_falls",
+        "true AS rises",
+        *(f"{side}_no AS {end}_{side}" for side in ("row", "col") for end in ("first", "last", "max")),
     )
-    in_block = ["matrix_id", "block", "has_cell"]
-    runs = _join_runs(runs, in_block).withColumn("block", F.shiftright("pos", ORDER_BLOCK_BITS[1]))
-    runs = _join_runs(runs, in_block)
-    return _with_shapes(_join_runs(runs, ["matrix_id"]), store, SPARSE, "n_entries")
-
-
-def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge the runs of each key. Those of entries with a null index sort last and are not compared."""
-    stored_order = Window.partitionBy(*keys).orderBy(F.desc("has_cell"), "pos")
-    end_before = F.struct(F.col("row_before").alias("first_row"), F.col("col_before").alias("first_col"))
-    start, is_compared = F.struct("first_row", "first_col"), F.col("has_cell") & F.col("row_before").isNotNull()
-    return (
-        runs.withColumns({f"{side}_before": F.lag(f"last_{side}").over(stored_order) for side in ("row", "col")})
-        .groupBy(*keys)
-        .agg(
-            F.sum("n_entries").alias("n_entries"),
-            *(F.min(name).alias(name) for name in ("pos", "from_one", "usable")),
-            *(F.max(name).alias(name) for name in ("max_row", "max_col")),
-            *(F.min_by(name, "pos").alias(name) for name in ("first_row", "first_col")),
-            *(F.max_by(name, "pos").alias(name) for name in ("last_row", "last_col")),
-            F.every(F.col("never_falls") & ~(is_compared & (end_before > start))).alias("never_falls"),
-            F.every(F.col("rises") & ~(is_compared & (end_before >= start))).alias("rises"),
+    for bits in ORDER_BLOCK_BITS:
+        runs = _join_runs(runs.withColumn("block", F.shiftright("pos", bits)), "matrix_id, block, has_cell")
+    return _with_shapes(_join_runs(runs, "matrix_id"), store, SPARSE)
+
+
+def _join_runs(runs: DataFrame, keys: str) -> DataFrame:
+    """Merge the runs of each key. Those of entries with a null index sort last and are not compared.
+
+    The first run has nulls before it, which inside a struct come before any cell.
+    """
+    return runs.sparkSession.sql(
+        f"""
+        SELECT {keys}, sum(n_entries) AS n_entries, min(pos) AS pos,
+            every(from_one) AS from_one, every(usable) AS usable, max(max_row) AS max_row, max(max_col) AS max_col,
+            min_by(first_row, pos) AS first_row, min_by(first_col, pos) AS first_col,
+            max_by(last_row, pos) AS last_row, max_by(last_col, pos) AS last_col,
+            every(never_falls AND (NOT has_cell OR (row_before, col_before) <= (first_row, first_col))) AS never_falls,
+            every(rises AND (NOT has_cell OR (row_before, col_before) < (first_row, first_col))) AS rises
+        FROM (
+            SELECT *, lag(last_row) OVER stored_order AS row_before, lag(last_col) OVER stored_order AS col_before
+            FROM {{runs}}
+            WINDOW stored_order AS (PARTITION BY {keys} ORDER BY has_cell DESC, pos)
         )
+        GROUP BY {keys}
+        """,
+        runs=runs,
     )
 
 
-def _dense_profile(store: MatrixStore) -> DataFrame:
-    rows = store.rows.select(
-        "matrix_id", "row_no", F.array_size("vals").alias("width"), F.forall("vals", is_finite).alias("usable")
-    )
-    profile = rows.groupBy("matrix_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("row_no").alias("distinct_rows"),
-        F.min("row_no").alias("min_row"),
-        F.max("row_no").alias("max_row"),
-        (F.every(F.col("width").isNotNull()) & (F.min("width") == F.max("width"))).alias("is_rectangular"),
-        F.max("width").alias("width"),
-        F.every("usable").alias("usable"),
+def _dense_profile(store: MatrixTables) -> DataFrame:
+    profile = store.rows.sparkSession.sql(
+        f"""
+        SELECT matrix_id, count(*) AS n_rows, count(DISTINCT row_no) AS distinct_rows,
+            min(row_no) AS min_row, max(row_no) AS max_row, every(usable) AS usable,
+            every(width IS NOT NULL) AND min(width) = max(width) AS is_rectangular, max(width) AS width
+        FROM (SELECT *, array_size(vals) AS width, forall(vals, val -> {_is_finite("val")}) AS usable FROM {{rows}})
+        GROUP BY matrix_id
+        """,
+        rows=store.rows,
     )
-    return _with_shapes(profile, store, DENSE, "n_rows")
+    return _with_shapes(profile, store, DENSE)

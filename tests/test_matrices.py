@@ -1,5 +1,6 @@
 """Validation, conversion and products, against NumPy."""
 
+import re
 from itertools import product
 
 import numpy as np
@@ -221,5 +222,5 @@ def test_unrequested_matrices_are_dropped_before_the_validation_shuffle(spark, t
     (catalog,) = stored
     assert rows_of(catalog, "matrix_id") == [(1,)]
     plan = catalog._jdf.queryExecution().executedPlan().toString()
-    above_the_scan = plan[: plan.index("FileScan parquet [matrix_id", plan.index("REPARTITION_BY_COL"))]
+    above_the_scan = plan[: re.search(r"FileScan parquet \[matrix_id#\w+,pos#", plan).start()]
     assert "LeftSemi" in above_the_scan[above_the_scan.rindex("Exchange hashpartitioning") :]
