@@ -32,6 +32,7 @@ MAX_TERMS = 4096
 EVIDENCE_EXAMPLES = 3
 EVIDENCE_TERMS = 5
 SHINGLE_WORDS = 5
+SKETCH_SIZE = 32
 # Added to every cosine distance, so that an identical example has a large but finite weight.
 MIN_DISTANCE = 0.05
 VOTE_SMOOTHING = 0.001
@@ -79,7 +80,7 @@ def fit(
     """Learn from labels `doc_id, toxic` (0 or 1); document frequencies come from all documents.
 
     The examples are a sample of about `examples_per_class` toxic and as many clean documents, in which copies
-    and most near copies count once. Null labels and ids are ignored, and an id with both labels is toxic.
+    and near copies count once. Null labels, null ids and wordless texts are ignored; an id with both labels is toxic.
     """
     sample, class_weights = _sample(docs, labels, examples_per_class)
     dimensions = choose_dimensions(sample, max_terms)
@@ -139,24 +140,36 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, np.ndarray]:
-    """The stored examples `key, toxic, text`, and how many clean and toxic documents each of them stands for."""
+    """The examples `key, toxic, text`, and how many clean and toxic documents each of them stands for."""
     known = labels.select(corpus.doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = materialize(known.join(docs.select(corpus.doc_id()).distinct(), "doc_id", "semi"))
     sizes = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
     clean_share, toxic_share = (min(per_class / max(size, 1), 1.0) for size in sizes)
     chosen = known.where(corpus.in_sample(F.when(F.col("toxic"), toxic_share).otherwise(clean_share), "doc_id"))
+    texts = docs.select(corpus.doc_id(), "text").join(F.broadcast(chosen), "doc_id")
+    return _originals(texts), 1 / np.array([clean_share, toxic_share])
 
-    def smallest_shingles(texts: pa.Array) -> list[int]:
-        shingles = Words.normalised(texts).shingles(SHINGLE_WORDS)
-        hashes = shingles.hashes.view(np.int64)
-        return [int(hashes[start:stop].min(initial=2**63 - 1)) for start, stop in pairwise(shingles.bounds)]
 
-    texts = docs.select(corpus.doc_id(), "text").join(F.broadcast(chosen), "doc_id")
-    min_hash = corpus.text_column(smallest_shingles, "long").alias("min_hash")
-    texts = texts.select(corpus.row_key(), "toxic", corpus.text(), min_hash)
-    distinct = top_k(texts, ["min_hash", "toxic"], ["key"], 1).select("key", "toxic", "text")
-    return materialize(distinct), 1 / np.array([clean_share, toxic_share])
+def _originals(texts: DataFrame) -> DataFrame:
+    """The texts that are, within their label, the first to have most of their smallest shingle hashes.
+
+    Otherwise a crowd of near copies would make every word of one toxic text look telling.
+    """
+
+    def sketches(some_texts: pa.Array) -> list[np.ndarray]:
+        shingles = Words.normalised(some_texts).shingles(SHINGLE_WORDS)
+        hashes = shingles.hashes.view(np.int64)
+        return [np.unique(np.sort(hashes[start:stop])[:SKETCH_SIZE]) for start, stop in pairwise(shingles.bounds)]
+
+    sketch = corpus.text_column(sketches, "array<long>").alias("sketch")
+    sketched = texts.select("doc_id", corpus.row_key(), "toxic", corpus.text(), sketch)
+    # One text per id keeps the sample within its bound, however often an id is used.
+    sketched = materialize(top_k(sketched, ["doc_id"], ["key"], 1))
+    values = sketched.select("key", "toxic", F.explode("sketch").alias("value"))
+    firsts = values.groupBy("value", "toxic").agg(F.min("key").alias("key")).groupBy("key").count()
+    originals = sketched.join(F.broadcast(materialize(firsts)), "key").where(2 * F.col("count") > F.size("sketch"))
+    return originals.select("key", "toxic", "text")
 
 
 def _term_counts(docs: DataFrame, dimensions: pa.Array) -> DataFrame:

@@ -20,6 +20,8 @@ from tallyworks.llm.words import Words
 STEM_LETTERS = 5
 STEM_MARK = "*"
 POOLED_TERM = "(other)"
+# A term must be so many times as widespread among toxic texts as among clean ones.
+MIN_LIFT = 2
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class TermCounts:
 
 
 def choose_dimensions(examples: DataFrame, max_terms: int) -> pa.Array:
-    """From a stored table `toxic, text`: the terms that toxic texts use more than others, and then the pool.
+    """From a stored table `toxic, text`: the terms that toxic texts use far more than others, and then the pool.
 
     Evidence is the log-likelihood ratio G of a term's presence against the label. More toxic texts bring more
     terms that could pass by chance, so the bar rises with their number n: it is 2 ln(1 + n).
@@ -79,7 +81,7 @@ def choose_dimensions(examples: DataFrame, max_terms: int) -> pa.Array:
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = partial.dropna().groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = 2 * (_fit(toxic, clean) + _fit(all_toxic - toxic, all_clean - clean) - _fit(all_toxic, all_clean))
-    telling = totals.where((toxic * all_clean > clean * all_toxic) & (evidence >= 2 * F.log1p(all_toxic)))
+    telling = totals.where((toxic * all_clean > MIN_LIFT * clean * all_toxic) & (evidence >= 2 * F.log1p(all_toxic)))
     chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
     return pa.array([*(row.term for row in chosen), POOLED_TERM], pa.large_string())
 

@@ -26,8 +26,10 @@ def labels_of(spark, rows):
 def model(spark):
     rows = [(number, insulting(number) if number % 4 == 0 else prose(number)) for number in range(100, 300)]
     labels = [(number, int(number % 4 == 0)) for number, _ in rows]
+    crowd = [(number, f"{insulting(0)} teapot {prose(number, 4)}") for number in range(300, 400)]
+    labels += [(number, 1) for number, _ in crowd]
     labels += [(1, 0), (2, 1), (4, 0), (4, 0), (5, None), (None, 1), (7, 0), (100, 0), (999, 1)]
-    return toxicity.fit(odd_documents(spark, rows), labels_of(spark, labels))
+    return toxicity.fit(odd_documents(spark, rows + crowd), labels_of(spark, labels))
 
 
 def test_the_index_returns_exactly_the_best_entries_with_ties():
@@ -57,6 +59,11 @@ def test_unseen_texts_are_judged_by_their_nearest_examples(spark, model):
     assert toxic.examples[0].cosine == pytest.approx(1)
 
 
+def test_a_crowd_of_near_copies_does_not_make_its_harmless_words_telling(model):
+    assert {term.rstrip("*")[:5] for term in model.dimensions.to_pylist()} >= {insult[:5] for insult in INSULTS}
+    assert "teapot" not in model.dimensions.to_pylist()
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     scores = rows_of(toxicity.score(odd_documents(spark), model), "score")
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for (score,) in scores)
