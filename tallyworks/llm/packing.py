@@ -6,7 +6,6 @@ last sequence needs padding. The sort moves no tokens: they are shuffled once, t
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import corpus
 from tallyworks.llm.arrays import bounded_runs, bounds_of, from_binary, owners, ranges, scramble, to_binary, to_lists
 from tallyworks.llm.hilbert import hilbert_keys
-from tallyworks.llm.tokens import Encoder
+from tallyworks.llm.tokens import Encoder, TokenizerFile
 from tallyworks.operators.ordering import total_before
 from tallyworks.sources.workspace import materialize
 
@@ -42,9 +41,9 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH, en
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")
-    description = Path(tokenizer_file).read_text(encoding="utf-8")
-    stored_type = Encoder(description).dtype
-    tokenised = materialize(_tokenised(docs, description, end_id).withColumn("row", F.monotonically_increasing_id()))
+    tokenizer = TokenizerFile.read(tokenizer_file)
+    stored_type = tokenizer.dtype
+    tokenised = materialize(_tokenised(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()))
     placed = total_before(tokenised.drop("ids"), ["curve_key", "key"], "doc_tokens", "position")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
@@ -105,11 +104,11 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return hilbert_keys(((points / COORDINATE_LIMIT + 1) * side / 2).clip(0, side - 1), BITS_PER_DIMENSION)
 
 
-def _tokenised(docs: DataFrame, description: str, end_id: int) -> DataFrame:
+def _tokenised(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
         encoder = None
-        for batch in corpus.text_slices(batches):
-            encoder = encoder or Encoder(description)
+        for batch in corpus.text_slices(batches, 2 * corpus.SLICE_BYTES):
+            encoder = encoder or Encoder(tokenizer)
             ids, bounds = encoder.encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield {

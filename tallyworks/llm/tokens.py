@@ -1,17 +1,26 @@
-"""Token ids from a file of the `tokenizers` library, with each distinct word encoded only once."""
+"""Token ids from a file of the `tokenizers` library, with each distinct word of a slice encoded only once."""
 
+import json
 import os
+from dataclasses import dataclass
+from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+import tiktoken
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyworks.llm.arrays import bounds_of, from_binary, to_binary
 
-CACHED_BYTES = 64 * 2**20
-CACHE_ENTRY_BYTES = 120
 CHUNKS_PER_CALL = 256
+MAX_PLAIN_BYTES = 128
 
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A blank, and then visible ASCII other than <, or letters that every version of Unicode knows as such.
+_PLAIN_CHUNK = "^[ \n][!-;=-~À-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+$"
 _BLANKS = " \n"
 _STOPS = ".,;:!?"
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
@@ -26,68 +35,85 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer in a form that travels with tasks. `ranks` gives the ids by bytes if it is plain byte-level BPE."""
+
+    content: str
+    size: int
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def read(cls, path: str) -> "TokenizerFile":
+        content = Path(path).read_text(encoding="utf-8")
+        tokenizer = Tokenizer.from_str(content)
+        ranks = _merge_ranks(tokenizer) if _splits_by_pattern(tokenizer) else None
+        return cls(content, max(tokenizer.get_vocab().values()) + 1, ranks)
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.dtype("<u2" if self.size <= 2**16 else "<u4")
+
+
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    A byte-level tokenizer never merges across the end of a word. So texts are cut there, and only chunks that
-    are not remembered reach the tokenizer. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE never merges across the end of a word, so texts are cut there and equal chunks are encoded once.
+    Plain chunks take the same merges through the quicker `tiktoken`. Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, description: str) -> None:
-        self._tokenizer = Tokenizer.from_str(description)
+    def __init__(self, file: TokenizerFile) -> None:
+        self._file, self._tokenizer = file, Tokenizer.from_str(file.content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
-        self._token_bytes = np.zeros(self.size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cuts_words = _stops_at_word_ends(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        if file.ranks:
+            self._quick = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=file.ranks, special_tokens={})
+            self._token_bytes = np.zeros(file.size, np.int64)
+            self._token_bytes[list(file.ranks.values())] = list(map(len, file.ranks))
+            for number, token in self._tokenizer.get_added_tokens_decoder().items():
+                self._token_bytes[number] = len(token.content)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
-        if not self._cuts_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            parts = [np.array(encoding.ids, self.dtype) for encoding in encodings]
+        dtype = self._file.dtype
+        if not self._file.ranks:
+            parts = [self._encode_apart([text]) for text in texts.to_pylist()]
             return np.concatenate(parts), bounds_of(np.array([len(part) for part in parts]))
         data, text_bounds = from_binary(texts)
         chunk_bounds = _chunk_bounds(data, text_bounds)
-        chunks = to_binary(data, chunk_bounds).dictionary_encode()
+        chunks = to_binary(data, chunk_bounds).view(pa.large_string()).dictionary_encode()
         id_bytes, id_bounds = from_binary(self._ids_of(chunks.dictionary).take(chunks.indices))
-        return id_bytes.view(self.dtype), id_bounds[np.searchsorted(chunk_bounds, text_bounds)] // self.dtype.itemsize
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(new), CHUNKS_PER_CALL):
-            self._learn(new[start : start + CHUNKS_PER_CALL])
-        return pa.array(list(map(self._known.get, chunks)), pa.large_binary())
-
-    def _learn(self, chunks: list[bytes]) -> None:
-        words = [chunk.decode() for chunk in chunks]
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype)
-        chunk_bounds = bounds_of(np.array([len(chunk) for chunk in chunks]))
-        cuts = (np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds) * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        self._known.update({chunk: packed[start:stop] for chunk, start, stop in zip(chunks, cuts, cuts[1:])})
-        self._known_bytes += len(chunks) * CACHE_ENTRY_BYTES + int(chunk_bounds[-1]) + len(packed)
-
-
-def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
+        return id_bytes.view(dtype), id_bounds[np.searchsorted(chunk_bounds, text_bounds)] // dtype.itemsize
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as bytes. Chunks are encoded in a row, and the lengths of the tokens tell them apart."""
+        is_plain = np.asarray(pc.match_substring_regex(chunks, _PLAIN_CHUNK))
+        is_plain = is_plain & (pc.binary_length(chunks).to_numpy() <= MAX_PLAIN_BYTES)
+        order, plain = np.argsort(~is_plain, kind="stable"), np.count_nonzero(is_plain)
+        chunks = chunks.take(order)
+        data, bounds = from_binary(chunks)
+        parts = [self._quick.encode_to_numpy(data[: bounds[plain]].tobytes().decode(), disallowed_special=())]
+        parts += map(self._encode_apart, batched(chunks[plain:].to_pylist(), CHUNKS_PER_CALL))
+        ids = np.concatenate(parts).astype(self._file.dtype)
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)).take(np.argsort(order))
+
+    def _encode_apart(self, strings: list[str] | tuple[str, ...]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([list(strings)], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self._file.dtype)
+
+
+def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
+    """Whether nothing but `_SPLIT_PATTERN` acts on a text before BPE, apart from added tokens such as <end>."""
     splitter = tokenizer.pre_tokenizer
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        isinstance(tokenizer.model, models.BPE)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
             token.content.isascii()
+            and token.content.startswith("<")
             and set(token.content).isdisjoint(_BLANKS + _STOPS)
             and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
@@ -95,6 +121,23 @@ def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The ids by bytes, if always merging into the lowest id is the same as following the list of merges.
+
+    That is so when the ids rise along the list, and every token's own spelling merges into just that token.
+    """
+    # A visible byte is written as its own character, and the others take the characters from 256 on.
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet)))
+    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    model, ids = tokenizer.model, tokenizer.get_vocab()
+    if any([token.value for token in model.tokenize(spelling)] != [spelling] for spelling in alphabet + merged):
+        return None
+    if merged != sorted(set(merged), key=ids.get):
+        return None
+    return {bytes(map(byte_of.get, spelling)): ids[spelling] for spelling in alphabet + merged}
+
+
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, before a blank that follows a visible character, and before a stop that follows a letter."""
     marked = data.tobytes().translate(bytes(chr(byte) in _BLANKS + _STOPS for byte in range(256)))

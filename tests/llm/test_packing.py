@@ -2,7 +2,6 @@ import random
 import zlib
 from collections import defaultdict
 from itertools import pairwise, product
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +35,10 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_BYTES", 300_000)
+def test_encoding_word_by_word_changes_no_id(name):
     draw, path = random.Random(0), tokens.vocabulary_path(name)
-    parts = [*"  \n\t\r.,!?'sZ7é日😀\x00\x1c\x85\xa0  　", "the", "'ll", "<|endoftext|>"]
-    encoder = tokens.Encoder(Path(path).read_text(encoding="utf-8"))
+    parts = [*"  \n\t\r.,!?'sZ7é#_Яßω日😀\x00\x1c\x85\xa0  　", "the", "'ll", "<|endoftext|>"]
+    encoder = tokens.Encoder(tokens.TokenizerFile.read(path))
     for _ in range(4):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(800)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
