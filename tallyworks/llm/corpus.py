@@ -6,7 +6,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType
 from tallyworks.llm.arrays import bounded_runs
 
 SLICE_BYTES = 2 * 2**20
+# Spark's Arrow batches are copied several times outside the JVM's heap, and by default hold up to 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 # Every row counts for at least so many bytes, which bounds the rows of a slice too.
 BYTES_PER_ROW = 512
 
@@ -63,7 +66,14 @@ def map_batches(
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return rows.mapInArrow(run, spark_schema)
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # A worker outlives its task, and would otherwise keep the peaks of all its allocators at once.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, spark_schema)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -89,8 +99,15 @@ def text_column(function: Callable[..., Any], data_type: str, *more: Column) ->
         parts = (function(*(column[run] for column in columns)) for run in _text_runs(columns[0], SLICE_BYTES))
         return pa.chunked_array([pa.array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(run, spark_type)(text(), *more)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches, unless the session has a limit of its own. No result depends on it."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _text_runs(texts: pa.Array, size: int) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).to_numpy().clip(min=BYTES_PER_ROW), size)
