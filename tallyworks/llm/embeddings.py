@@ -8,6 +8,7 @@ compared with each other, so a large crowd of near copies costs linear time.
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ MISS_CHANCE = 0.001
 
 BLOCK_SIZE = 256
 CROWD_SIZE = 16
+# A tight crowd shows in nearly every table, and a member that is missed is simply compared like any other vector.
+CROWD_TABLES = 8
 VECTORS_PER_STEP = 1024
 PAIRS_PER_STEP = 16_384
 ROUNDING_MARGIN = 1e-9
@@ -133,7 +136,7 @@ def _entries(vectors: DataFrame, family: HashFamily) -> DataFrame:
 
 def _cliques(vectors: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:
     """`node, pivot`: vectors close to the first vector of their crowded buckets, under their own smallest node."""
-    entries = _entries(vectors.withColumn("clique", F.col("node")), family)
+    entries = _entries(vectors.withColumn("clique", F.col("node")), replace(family, tables=CROWD_TABLES))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("centre"))
     crowds = materialize(sizes.where(F.col("size") >= CROWD_SIZE))
     offers = Salting.for_counted(crowds, ["bucket"], "size").join(entries, crowds)
