@@ -7,24 +7,29 @@ partition's upper bound. A document is a candidate if it holds enough of a sketc
 A sketch is probed against all of a document's shingle hashes, so a long document cannot dilute the match as it
 would a Jaccard estimate. And a sketch is longer than the number of shingles that a match may lack, so no match
 is missed. The corpus is read once; Bloom filters keep all but the matching shingles out of the shuffle.
+
+Wording that many items share, such as a task's instructions, enters a sketch last. Otherwise every document with
+that wording would be a candidate for every one of those items.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
-from tallyworks.llm.arrays import bounds_of, owners, ranges, run_counts
+from tallyworks.llm.arrays import owners, ranges, run_counts
 from tallyworks.llm.bloom import BloomFilter
 from tallyworks.llm.words import Shingles, Words
-from tallyworks.operators.joins import product_join
+from tallyworks.operators.joins import lookup_join, product_join
 from tallyworks.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # A candidate shows at least so many values of a sketch, if a match must have that many shingles.
 MIN_SKETCH_HITS = 3
+# A shingle counts as shared wording if at least so many items have it.
+MIN_SHARERS = 4
 
 
 def find_leaks(
@@ -60,11 +65,22 @@ def sketch_plan(sizes: np.ndarray, min_containment: float) -> tuple[np.ndarray,
     return lengths, lengths - may_lack(sizes)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+def index_items(
+    benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: all distinct shingles of every item, and the values `item, hash, needed_hits` of its sketch."""
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment lies above 0 and at most at 1")
     items = materialize(_item_shingles(benchmark, shingle_words, min_containment))
-    sketches = items.where("in_sketch").select("item", "hash", "needed_hits")
+    sharers = F.col("sharers")
+    shared = materialize(items.groupBy("hash").agg(F.count("*").alias("sharers")).where(sharers >= MIN_SHARERS))
+    in_item = Window.partitionBy("item").orderBy(F.floor(F.log2(sharers)).asc_nulls_first(), "hash")
+    ranked = lookup_join(items, shared, ["hash"], "left").withColumn("rank", F.row_number().over(in_item))
+    return items, materialize(ranked.where("rank <= sketch_length").select("item", "hash", "needed_hits"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    items, sketches = index_items(benchmark, shingle_words, min_containment)
     hits = materialize(_matching_shingles(docs, BloomFilter.of(sketches), BloomFilter.of(items), shingle_words))
 
     sketch_hits = product_join(hits.where("in_sketch").select("key", "hash"), sketches, ["hash"])
@@ -81,27 +97,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_contai
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """Every distinct shingle of every item, and whether it is among the smallest hashes that form the sketch."""
+    """Every distinct shingle of every item, with the plan for that item's sketch."""
 
-    def sketched(batch: pa.RecordBatch) -> corpus.Columns:
+    def shingled(batch: pa.RecordBatch) -> corpus.Columns:
         shingles = Words.normalised(batch["text"]).shingles(shingle_words)
         rows, hashes, spelled = _distinct(shingles, np.arange(len(shingles.hashes)))
         counts = np.bincount(rows, minlength=batch.num_rows)
-        ranks = np.argsort(np.lexsort((hashes, rows))) - bounds_of(counts)[rows]
         lengths, needed_hits = sketch_plan(counts[rows], min_containment)
         return {
             "item": batch["item"].take(rows),
             "item_shingles": counts[rows],
+            "sketch_length": lengths,
             "needed_hits": needed_hits,
             "shingle": spelled,
             "hash": hashes.view(np.int64),
-            "in_sketch": ranks < lengths,
         }
 
     item = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("digest"))
-    schema = """item struct<item_id: long, digest: long>, item_shingles long, needed_hits long,
-        shingle string, hash long, in_sketch boolean"""
-    return corpus.map_texts(benchmark.select(item.alias("item"), corpus.text()).distinct(), sketched, schema)
+    schema = """item struct<item_id: long, digest: long>, item_shingles long, sketch_length long, needed_hits long,
+        shingle string, hash long"""
+    return corpus.map_texts(benchmark.select(item.alias("item"), corpus.text()).distinct(), shingled, schema)
 
 
 def _matching_shingles(docs: DataFrame, in_sketch: BloomFilter, in_item: BloomFilter, shingle_words: int) -> DataFrame:

@@ -49,6 +49,20 @@ def test_partial_copies_of_items_of_every_size_equal_brute_force(spark, monkeypa
     assert rows_of(decontamination.find_leaks(documents(spark, docs), benchmark(spark, items))) == expected
 
 
+def test_instructions_that_all_items_share_make_no_candidates(spark):
+    instructions = prose(2000, 40)
+    items = [(number, f"{instructions} {prose(1000 + number, 25)}") for number in range(60)]
+    _, sketches = decontamination.index_items(benchmark(spark, items))
+    assert sketches.groupBy("hash").count().agg(F.max("count")).first()[0] < decontamination.MIN_SHARERS
+
+    # An item that consists almost wholly of the instructions is still found wherever they stand.
+    items.append((60, f"{instructions} ka"))
+    docs = [(number, f"{prose(number)} {instructions}") for number in range(30)] + [(30, items[7][1])]
+    expected = plain_leaks(docs, items)
+    assert len(expected) == 32
+    assert rows_of(decontamination.find_leaks(documents(spark, docs), benchmark(spark, items))) == expected
+
+
 def test_the_sample_data_equals_brute_force(spark, medium_dir):
     def rows(table, key):
         return [(row[key], row["text"]) for row in pq.read_table(f"{medium_dir}/{table}.parquet").to_pylist()]
