@@ -22,10 +22,14 @@ from tallyworks.sources.workspace import materialize
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 
-# The model has one row of 2 ** FEATURE_BITS numbers per language: 128 MB at the most.
 FEATURE_BITS = 17
-MAX_LANGUAGES = 256
 FEATURES = 2**FEATURE_BITS
+# The weights take 128 MB at the most. With very many languages, several hashed features share a weight.
+WEIGHT_BITS = 25
+# More than ISO 639-3 has codes. A column with more values holds something other than languages.
+MAX_LANGUAGES = 8192
+# A task hands on its counts whenever it holds those of so many languages.
+PENDING_LANGUAGES = 128
 # A language is written in a script that has at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
 # Each language borrows this share of its feature chances from the average of all, which bounds any one clue.
@@ -86,15 +90,12 @@ def fit(docs: DataFrame) -> LanguageModel:
     totals = materialize(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-
-    counts = np.zeros((len(languages), FEATURES + SCRIPT_COUNT), np.float32)
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    for batch in totals.select(number.cast("short"), "feature", F.col("n").cast("float")).toArrow().to_batches():
-        language, feature, n = (column.to_numpy() for column in batch.columns)
-        counts[language, feature] = n
-    chances, script_shares = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [FEATURES]))
-    average = (chances.sum(axis=0) + 1 / FEATURES) / (len(languages) + 1)
+        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values, so it cannot hold language codes")
+
+    width = 2 ** min(FEATURE_BITS, WEIGHT_BITS - (len(languages) - 1).bit_length())
+    counts = _count_matrix(totals, languages, width)
+    chances, script_shares = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [width]))
+    average = (chances.sum(axis=0) + 1 / width) / (len(languages) + 1)
     weights = FEATURE_WEIGHT * np.log((1 - BORROWED_SHARE) * chances + BORROWED_SHARE * average)
     candidates = script_shares.T >= MIN_SCRIPT_SHARE
     return LanguageModel(languages, weights, candidates | ~candidates.any(axis=1, keepdims=True))
@@ -182,17 +183,39 @@ def _letter_hash(character: str) -> int:
 
 
 def _word_scores(words: _LetterRuns, model: LanguageModel) -> np.ndarray:
-    singles, triples = words.letter_features
+    mask = model.weights.shape[1] - 1
+    whole_words, singles, triples = (features & mask for features in (words.word_features, *words.letter_features))
     scores = np.empty((len(words.starts), len(model.languages)))
     for language, weights in enumerate(model.weights):
         by_letters = run_sums(weights.take(singles) + weights.take(triples), words.letter_bounds)
-        scores[:, language] = by_letters + weights.take(words.word_features)
+        scores[:, language] = by_letters + weights.take(whole_words)
     return np.where(model.candidates[words.scripts], scores, -np.inf)
 
 
+def _count_matrix(totals: DataFrame, languages: list[str], width: int) -> np.ndarray:
+    """A row per language: the counts of its features, folded into `width` places, and then those of the scripts."""
+    feature = F.col("feature")
+    place = F.when(feature < FEATURES, feature % width).otherwise(feature - FEATURES + width).alias("place")
+    folded = totals.groupBy("lang", place).agg(F.sum("n").cast("float").alias("n"))
+    rows = folded.groupBy("lang").agg(F.collect_list(F.struct("place", "n")).alias("cells"))
+    number_of = {language: number for number, language in enumerate(languages)}
+    counts = np.zeros((len(languages), width + SCRIPT_COUNT), np.float32)
+    for batch in rows.select("lang", "cells.place", "cells.n").toArrow().to_batches():
+        for language, places, n in zip(*batch.columns):
+            counts[number_of[language.as_py()], places.values.to_numpy()] = n.values.to_numpy()
+    return counts
+
+
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
     """A task's totals per language: one count per feature, and then the letters of each script."""
     totals: dict[str, np.ndarray] = {}
+
+    def handed_on() -> Iterator[corpus.Columns]:
+        while totals:
+            language, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            yield {"lang": pa.repeat(language, len(seen)), "feature": seen.astype(np.int32), "n": counts[seen]}
+
     for batch in corpus.text_slices(batches):
         languages = batch["lang"].dictionary_encode()
         for number, language in enumerate(languages.dictionary.to_pylist()):
@@ -201,8 +224,6 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Column
             for features in (words.word_features, *words.letter_features):
                 counts[:FEATURES] += np.bincount(features, minlength=FEATURES)
             np.add.at(counts[FEATURES:], words.scripts, np.diff(words.letter_bounds))
-            if len(totals) > MAX_LANGUAGES:
-                raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield {"lang": pa.repeat(language, len(seen)), "feature": seen.astype(np.int32), "n": counts[seen]}
+            if len(totals) >= PENDING_LANGUAGES:
+                yield from handed_on()
+    yield from handed_on()

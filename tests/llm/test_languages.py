@@ -1,4 +1,6 @@
+import random
 from itertools import pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -71,6 +73,17 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
     assert languages.identify(documents(spark, []), model).isEmpty()
 
 
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(languages, "WEIGHT_BITS", 22)
+    draw = random.Random(0)
+    syllables = [["".join(draw.choices(ascii_lowercase, k=3)) for _ in range(6)] for _ in range(300)]
+    rows = [(prose(number, 60, own), str(number)) for number, own in enumerate(syllables)]
+    model = languages.fit(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    assert len(model.languages) == 300 and model.weights.size <= 2**22
+    unseen = documents(spark, [(number, prose(1000 + number, 20, own)) for number, own in enumerate(syllables)])
+    assert rows_of(languages.identify(unseen, model), "doc_id", "lang_pred") == [(n, str(n)) for n in range(300)]
+
+
 def test_held_out_accuracy(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = queries.document_languages(spark, medium_dir).join(docs, "doc_id")
