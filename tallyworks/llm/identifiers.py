@@ -16,6 +16,8 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?
 _IP_ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_QUOTED_VALUE = re.compile(r"""[=:] ?["'](?P<value>[A-Za-z0-9_+/=.-]{20,}+)["']""")
+_SECRET_NAME = re.compile(r"""(?:token|secret|password|(?:api|access|private|secret)[ _-]?key)["']? ?\Z""", re.I)
 
 _DIGIT = re.compile("[0-9]")
 _DIGIT_OR_AT = re.compile("[0-9@]")
@@ -43,8 +45,10 @@ def recognised_spans(text: str) -> list[Span]:
         ("ip", _IP_ADDRESS.finditer(text), lambda match: all(map(_is_octet, match[0].split(".")))),
         ("card", _CARD.finditer(text), lambda match: _is_card_number(_DIGIT.findall(match[0]))),
         ("phone", _PHONE.finditer(text), lambda match: 10 <= len(_DIGIT.findall(match[0])) <= 15),
+        ("secret", _QUOTED_VALUE.finditer(text), _is_secret),
     )
-    spans = (Span(kind, *match.span()) for kind, matches, passes in checks for match in matches if passes(match))
+    passing = ((kind, match) for kind, matches, passes in checks for match in matches if passes(match))
+    spans = (Span(kind, *match.span(match.lastgroup or 0)) for kind, match in passing)
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -89,3 +93,9 @@ def _is_card_number(digits: list[str]) -> bool:
     """14 to 19 digits that pass Luhn's check."""
     values = (int(digit) << (place % 2) for place, digit in enumerate(reversed(digits)))
     return 14 <= len(digits) <= 19 and sum(value // 10 + value % 10 for value in values) % 10 == 0
+
+
+def _is_secret(quoted: re.Match) -> bool:
+    """A value with a digit, given to a name such as api_key. Placeholders in plain words have no digit."""
+    named = _SECRET_NAME.search(quoted.string, max(quoted.start() - CONTEXT_CHARACTERS, 0), quoted.start())
+    return bool(named and _DIGIT.search(quoted["value"]))

@@ -1,8 +1,10 @@
 """Finding and masking personal data, by bootstrapping from well-formed examples to the contexts they stand in.
 
-Email addresses, IP addresses, card numbers and phone numbers that pass a strict check are the seeds. The words
-around every identifier-like token make patterns, which gives a graph of patterns and distinct instances. Spark
-scores it in turns. A pattern's confidence for a kind is the share of its instances that are of that kind, and
+The seeds are email addresses, IP addresses, card numbers, phone numbers and access keys that pass a strict check,
+and any entities that the caller knows, such as a list of customer numbers.
+
+The words around every identifier-like token make patterns, which gives a graph of patterns and distinct instances.
+Spark scores it in turns. A pattern's confidence for a kind is the share of its instances that are of that kind, and
 an instance's confidence comes from the trusted patterns that it stands in. So `call me on _` finds phone numbers
 in a format that no recogniser knows, and those reveal further patterns.
 """
@@ -19,7 +21,8 @@ from tallyworks.llm.identifiers import Span
 from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.workspace import materialize
 
-SEED_KINDS = ("email", "ip", "card", "phone")
+FORMAT_KINDS = ("email", "ip", "card", "phone")
+SEED_KINDS = (*FORMAT_KINDS, "secret")
 DISCOVERED_SUFFIX = "_like"
 
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
@@ -40,20 +43,24 @@ class Bootstrapping:
     decay: float = 0.95
 
 
-def find(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: DataFrame | None = None) -> DataFrame:
     """`doc_id, spans` for every row, also repeated ones and those with a null id.
 
     A span has `kind`, `start` and `end`, in code points with the end excluded. The kind is one of `SEED_KINDS`,
     with `_like` added if the span was discovered. Spans are listed by start, then in the order of those kinds.
     Seeds of different kinds may overlap. A null or empty text has no spans. Copies of a text add no evidence.
+
+    `entities` is a table `kind, text` of further seeds, of any size and with kinds of its own. They match, in any
+    case, the tokens of `identifiers.candidate_spans`. Rows with a null are ignored, and the first kind by name
+    holds for an entity that is listed with several.
     """
     extracted = _extracted(docs)
     both = F.concat("seeds", F.coalesce("discovered", F.array().cast(_SPANS_TYPE)))
-    spans = extracted.join(_discovered_spans(extracted, settings), "key", "left")
+    spans = extracted.join(_discovered_spans(extracted, settings, entities), "key", "left")
     return spans.select("key.doc_id", _in_order(both).alias("spans"))
 
 
-def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: DataFrame | None = None) -> DataFrame:
     """All rows, with a tag such as [EMAIL] in place of each span that `find` reports. Null texts stay null."""
 
     def masked(texts: pa.Array, discovered: pa.Array) -> list[str]:
@@ -66,21 +73,27 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFr
 
     # Seeds are found again on the spot. Only the few discovered spans are joined, often by a broadcast.
     key, spans = corpus.spare_name(), corpus.spare_name()
-    discovered = _discovered_spans(_extracted(docs), settings).toDF(key, spans)
+    discovered = _discovered_spans(_extracted(docs), settings, entities).toDF(key, spans)
     text = F.when(F.col("text").isNotNull(), corpus.text_column(masked, "string", F.col(spans)))
     return docs.join(discovered, corpus.row_key() == F.col(key), "left").withColumn("text", text).drop(key, spans)
 
 
-def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def learn_patterns(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: DataFrame | None = None
+) -> DataFrame:
     """`pattern, kind, confidence, support` of the patterns that are trusted in the end, for review."""
-    return _bootstrap(_extracted(docs), settings)[0]
+    return _bootstrap(_extracted(docs), settings, entities)[0]
+
+
+def _instance(spelling: str) -> bytes:
+    return xxhash.xxh3_128_digest(spelling.lower().encode())
 
 
 def _extracted(docs: DataFrame) -> DataFrame:
     """The one pass over the texts. Instances are stored as hashes, so the graph does not spell them out."""
 
     def mention(text: str, span: Span) -> dict:
-        instance = xxhash.xxh3_128_digest(text[span.start : span.end].lower().encode())
+        instance = _instance(text[span.start : span.end])
         return span._asdict() | {"instance": instance, "patterns": identifiers.context_patterns(text, span)}
 
     def extracted(batch: pa.RecordBatch) -> corpus.Columns:
@@ -98,14 +111,17 @@ def _extracted(docs: DataFrame) -> DataFrame:
     return materialize(corpus.map_texts(docs.select(corpus.row_key(), corpus.text()), extracted, schema))
 
 
-def _bootstrap(extracted: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns, and `instance, kind, confidence` of the instances that they discover."""
+def _bootstrap(
+    extracted: DataFrame, settings: Bootstrapping, entities: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns, and `instance, kind` of what no recogniser finds: discoveries and the given entities."""
     if settings.passes < 1:
         raise ValueError("bootstrapping takes at least one pass")
     mentions = extracted.select(F.inline("mentions"))
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-    seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.min("kind").alias("kind"))
-    seeds = materialize(seeds.withColumn("confidence", F.lit(1.0)))
+    recognised = mentions.where("kind IS NOT NULL").select("instance", "kind")
+    given = recognised.limit(0) if entities is None else _given_instances(entities)
+    seeds = materialize(_one_kind_each(recognised.union(given)).withColumn("confidence", F.lit(1.0)))
 
     known, found_so_far = seeds, 0
     for _ in range(settings.passes):
@@ -114,7 +130,17 @@ def _bootstrap(extracted: DataFrame, settings: Bootstrapping) -> tuple[DataFrame
         known, found_before, found_so_far = seeds.unionByName(found), found_so_far, found.count()
         if found_so_far == found_before:
             break
-    return patterns, found
+    return patterns, given.union(found.select("instance", F.concat("kind", F.lit(DISCOVERED_SUFFIX))))
+
+
+def _given_instances(entities: DataFrame) -> DataFrame:
+    instance = corpus.text_column(lambda texts: list(map(_instance, texts.to_pylist())), "binary").alias("instance")
+    listed = entities.dropna(subset=["kind", "text"]).select(instance, F.col("kind").cast("string"))
+    return materialize(_one_kind_each(listed))
+
+
+def _one_kind_each(instances: DataFrame) -> DataFrame:
+    return instances.groupBy("instance").agg(F.min("kind").alias("kind"))
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -137,11 +163,11 @@ def _supported_instances(edges: DataFrame, patterns: DataFrame, settings: Bootst
     return by_kind.groupBy("instance").agg(best["kind"].alias("kind"), best["confidence"].alias("confidence"))
 
 
-def _discovered_spans(extracted: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """`key, discovered`: every mention of a discovered instance, also where its context says nothing."""
-    _, instances = _bootstrap(extracted, settings)
+def _discovered_spans(extracted: DataFrame, settings: Bootstrapping, entities: DataFrame | None) -> DataFrame:
+    """`key, discovered`: every mention of a discovered or given instance, also where its context says nothing."""
+    _, instances = _bootstrap(extracted, settings, entities)
     candidates = extracted.select("key", F.inline("mentions")).where("kind IS NULL").drop("kind", "patterns")
-    span = F.struct(F.concat("kind", F.lit(DISCOVERED_SUFFIX)).alias("kind"), "start", "end")
+    span = F.struct("kind", "start", "end")
     found = lookup_join(candidates, instances, ["instance"])
     return materialize(found.groupBy("key").agg(F.collect_set(span).alias("discovered")))
 

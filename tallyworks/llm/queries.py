@@ -80,8 +80,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return personal_data.find(_documents(spark, data_dir)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.SEED_KINDS),
-        F.sha2(_listed(of_kinds(*personal_data.SEED_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMAT_KINDS),
+        F.sha2(_listed(of_kinds(*personal_data.FORMAT_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
     )
 

@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and keys here are made up for the tests."""
 
 import hashlib
 import random
@@ -58,12 +58,17 @@ def test_very_long_runs_take_linear_time():
 
 
 def test_seeds_of_the_sample_data_equal_brute_force(spark, medium_dir):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     expected = []
     for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
         spans = plain_spans(row["text"])
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        secrets = [("secret", *match.span(1)) for match in re.finditer('token = "([0-9a-f]+)"', row["text"], re.I)]
+        everything = listed(sorted(spans + secrets, key=lambda span: span[1]))
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), everything))
+    assert any("secret" in row[-1] for row in expected)
     assert rows_of(queries.personal_data_spans(spark, medium_dir)) == sorted(expected)
 
 
@@ -81,6 +86,24 @@ def test_patterns_discover_unseen_identifiers_over_two_steps(spark):
     assert discovered == local | {(200, "phone_like", "(999) 0123"), (201, "phone_like", "555-0100")}
 
 
+def test_quoted_keys_reveal_bare_ones_and_leave_other_hashes_alone(spark):
+    keys = [hashlib.sha1(bytes([number])).hexdigest() for number in range(12)]
+    harmless = [f'commit = "{keys[10]}"', 'token = "put-your-own-token-in-here"']
+    texts = [*(f'token = "{key}"' for key in keys[:9]), f'{{"API_KEY": "{keys[9]}"}}', f"Token {keys[11]}", *harmless]
+    masked = [text for _, text in rows_of(personal_data.redact(documents(spark, enumerate(texts))))]
+    assert masked == ['token = "[SECRET]"'] * 9 + ['{"API_KEY": "[SECRET]"}', "Token [SECRET_LIKE]", *harmless]
+
+
+def test_given_entities_seed_a_kind_of_their_own(spark):
+    listed = [("patient", f"px-{number:05}") for number in range(9)]
+    listed += [listed[0], ("visitor", "PX-00001"), (None, "77-1000"), ("patient", None)]
+    texts = [*(f"Admitted as PX-{number:05}" for number in range(10)), "Order 77-1000"]
+    entities = spark.createDataFrame(listed, "kind string, text string").coalesce(1)
+    masked = personal_data.redact(documents(spark, enumerate(texts)), entities=entities)
+    expected = ["Admitted as [PATIENT]"] * 9 + ["Admitted as [PATIENT_LIKE]", "Order 77-1000"]
+    assert [text for _, text in rows_of(masked)] == expected
+
+
 def test_one_pass_trusts_only_the_patterns_of_the_seeds(spark):
     patterns = personal_data.learn_patterns(documents(spark, phone_book()), personal_data.Bootstrapping(passes=1))
     assert rows_of(patterns) == [(pattern, "phone", 0.75, 30) for pattern in ("call me on _", "me on _", "on _")]
