@@ -53,10 +53,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of every group: that with the smallest id. Null ids rank last, and a hash of the
     text decides between equal ids."""
-    followers = materialize(_groups(docs, shingle_words, max_distance).where("key != leader").select("key"))
+    by_key = _groups(docs, shingle_words, max_distance).groupBy("key", F.expr("key = leader").alias("leads"))
+    affected = materialize(by_key.count().where("count > 1 OR NOT leads").drop("count"))
+    kept, repeated = corpus.without(docs, affected), affected.where("leads").select("key")
+    if repeated.isEmpty():
+        return kept
+    # Choosing among repeated rows sorts their texts, so all other rows go around it.
     key = corpus.spare_name()
-    leaders = docs.withColumn(key, corpus.row_key()).join(followers.toDF(key), key, "anti")
-    return leaders.dropDuplicates([key]).drop(key)
+    repeats = lookup_join(docs.withColumn(key, corpus.row_key()), materialize(repeated.toDF(key)), [key], "semi")
+    return kept.union(repeats.dropDuplicates([key]).drop(key))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
