@@ -34,12 +34,17 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(filled)[lists.offsets.to_numpy()])
 
     @classmethod
-    def normalised(cls, texts: pa.Array) -> "Words":
-        """The runs of letters, marks and digits, in lower case."""
-        data, bounds = from_binary(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+    def ascii_folded(cls, texts: pa.Array) -> "Words":
+        """The runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case."""
+        data, bounds = from_binary(texts)
         folded = np.frombuffer(data.tobytes().translate(ASCII_FOLDING), np.uint8)
         return cls.between_blanks(to_binary(folded, bounds).view(pa.large_string()))
 
+    @classmethod
+    def normalised(cls, texts: pa.Array) -> "Words":
+        """The runs of letters, marks and digits, in lower case."""
+        return cls.ascii_folded(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
