@@ -7,6 +7,7 @@ from tallyworks.llm import (
     decontamination,
     embeddings,
     languages,
+    lexical_search,
     licenses,
     likelihood,
     packing,
@@ -14,11 +15,15 @@ from tallyworks.llm import (
     quality,
     simhash,
     toxicity,
+    warc_files,
+    warc_records,
 )
 from tallyworks.llm.lattice import Vocabulary
 from tallyworks.llm.tokens import vocabulary_path
+from tallyworks.llm.web_archive import WebArchive
 from tallyworks.operators.sizing import across_cores
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.workspace import new_folder, scratch_scope
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
@@ -111,6 +116,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return lexical_search.search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, after it was written to WARC files, taken into an archive and rebuilt from there."""
+    archive = WebArchive(spark, new_folder(spark, "archive"))
+    with scratch_scope(spark):
+        crawl = new_folder(spark, "crawl")
+        warc_files.write(warc_records.of_pages(across_cores(read_table(spark, data_dir, "pages"))), crawl)
+        archive.add(warc_files.read(spark, crawl))
+    return archive.records().select(
+        warc_records.page_id("head").alias("page_id"),
+        F.octet_length("content").cast("long").alias("payload_bytes"),
+        warc_records.sha1_base32(F.col("content")).alias("payload_digest"),
+        warc_records.field("head", "WARC-Type").alias("record_type"),
+        warc_records.page_id("revisited_head").alias("refers_to"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_table(spark, data_dir, "documents"))
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by comparing everything with everything, what the two indexed searches should find."""
+"""DuckDB SQL that states, by comparing everything with everything, what the indexed searches should find."""
 
 BENCHMARK_LEAKS = r"""
 WITH texts AS (
@@ -47,3 +47,33 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
 FROM reached
 GROUP BY vec_id
 """
+
+BENCHMARK_SEARCH_RESULTS = r"""
+WITH terms AS MATERIALIZED (
+    SELECT is_item, id, translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term,
+        count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS word
+        FROM (
+            SELECT false AS is_item, doc_id AS id, text FROM documents
+            UNION ALL
+            SELECT true, item_id, text FROM benchmark
+        )
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id, term, tf, sum(tf) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT id) OVER () AS all_docs, sum(tf) OVER () AS all_words
+    FROM terms WHERE NOT is_item
+), scores AS (
+    SELECT items.id AS item_id, docs.id AS doc_id, sum(
+        floor(1000 * ln((2 * all_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * docs.tf // (1000 * docs.tf + 8 * (10 + 90 * n * all_docs // all_words)))
+    )::BIGINT AS score
+    FROM postings AS docs JOIN terms AS items ON items.is_item AND items.term = docs.term
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""

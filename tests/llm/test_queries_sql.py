@@ -5,6 +5,7 @@ from tests.compare import assert_matches_sql
 
 STATED = {
     queries.benchmark_leaks: queries_sql.BENCHMARK_LEAKS,
+    queries.benchmark_search_results: queries_sql.BENCHMARK_SEARCH_RESULTS,
     queries.embedding_groups: queries_sql.EMBEDDING_GROUPS,
 }
 
