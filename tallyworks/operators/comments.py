@@ -11,6 +11,9 @@ from tallyworks.operators.ordering import newest
 
 DELETED_AUTHOR = "[deleted]"
 
+# Marks a column that is known to hold the month of `created_utc`, whatever else a caller's `period` may mean.
+_CREATION_MONTH = {"month_of": "created_utc"}
+
 
 def timed(comments: DataFrame) -> DataFrame:
     """The comments with a usable `created_utc`, which is added as the number `epoch`."""
@@ -18,16 +21,25 @@ def timed(comments: DataFrame) -> DataFrame:
     return comments.where(times.is_epoch(created)).withColumn("epoch", created.try_cast("long"))
 
 
+def with_period(comments: DataFrame) -> DataFrame:
+    """Add `period`, the UTC month of each comment. In a table split by it, `during` reads only the months it needs."""
+    period = times.month_of(times.parse_epoch(F.col("created_utc")))
+    return comments.withColumn("period", period).withMetadata("period", _CREATION_MONTH)
+
+
 def during(comments: DataFrame, spans: Iterable[tuple[int, int]]) -> DataFrame:
     """The timed comments within any of the spans, each given by its first and last second."""
-    created, inside = F.col("created_utc"), F.lit(False)
+    created, inside, in_their_months = F.col("created_utc"), F.lit(False), F.lit(False)
+    period = next((field.name for field in comments.schema if field.metadata == _CREATION_MONTH), None)
     for first, last in spans:
         within = created.try_cast("long").between(first, last)
         if 10**9 <= first and last < 10**10:
             # Ten-digit numbers sort like their text, and a test on the raw text reaches the scan.
             within = created.between(str(first), str(last)) & within
         inside |= within
-    return timed(comments.where(inside))
+        if period:
+            in_their_months |= F.col(period).between(times.month_of(F.lit(first)), times.month_of(F.lit(last)))
+    return timed(comments.where(inside & in_their_months if period else inside))
 
 
 def in_month(comments: DataFrame, month: date, zone: str | None = None) -> DataFrame:

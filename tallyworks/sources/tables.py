@@ -1,7 +1,8 @@
 """Reading and writing tables by name."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.sources.versioned import VersionedTable
 
@@ -12,8 +13,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return written.read() if written.version else spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
-    """Make rows the content of a table, optionally split by a date column, and return it as read back."""
-    table = VersionedTable(rows.sparkSession, f"{folder}/{name}", F.col(split_by) if split_by else None)
-    table.replace(rows)
+def write_table(
+    rows: DataFrame, folder: str, name: str, split_by: str | None = None, metrics: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Make rows the content of a table, optionally split by a date column, and return it as read back.
+
+    The write also counts the rows and computes the aggregates in `metrics`, for `table_metrics` to report.
+    """
+    table = VersionedTable(rows.sparkSession, f"{folder}/{name}", split_by)
+    table.replace(rows, metrics=metrics)
     return table.read()
+
+
+def table_metrics(spark: SparkSession, folder: str, name: str) -> dict:
+    """`n_rows` and the other metrics of a table's last write. No row is read."""
+    return VersionedTable(spark, f"{folder}/{name}").metrics

@@ -1,12 +1,12 @@
 """Result tables that are replaced whole or part by part, and never seen half-written."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tallyworks.sources import files
 
@@ -14,6 +14,10 @@ UNKNOWN_PART = "unknown"
 MAX_FOLDERS_PER_PART = 32
 
 
+class EmptyResultError(ValueError):
+    """A write that needs rows had none, and so replaced nothing."""
+
+
 class VersionedTable:
     """A table with one writer at a time, optionally split into parts such as months or days.
 
@@ -21,7 +25,8 @@ class VersionedTable:
     folders. Until that file appears, readers see the version before, so a job may be stopped anywhere.
     Nothing is overwritten or removed.
 
-    `part` computes a row's part: a date, or a label made of letters, digits and hyphens.
+    `part` computes a row's part: a date, or a label made of letters, digits and hyphens. If it is the name of a
+    date column, a reader's filter on that column skips the other parts without opening any of their files.
     `schema` is needed only to read a table before its first write.
     """
 
@@ -29,13 +34,13 @@ class VersionedTable:
         self,
         spark: SparkSession,
         path: str,
-        part: Column | None = None,
+        part: Column | str | None = None,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.path = path
-        self.part = None if part is None else part_name(part)
-        self._spark, self._schema = spark, schema
+        self.part = None if part is None else part_name(F.col(part) if isinstance(part, str) else part)
+        self._spark, self._schema, self._split_by = spark, schema, part if isinstance(part, str) else None
         self._current = {"version": 0, "format": file_format, "parts": {}, "notes": {}}
         if files.exists(spark, self._log) and (published := files.list_names(spark, self._log)):
             self._current = files.read_json(spark, f"{self._log}/{published[-1]}")
@@ -51,6 +56,11 @@ class VersionedTable:
         """What the writes recorded about their input, such as files or batches taken in."""
         return self._current["notes"]
 
+    @property
+    def metrics(self) -> dict:
+        """What the last write measured in passing: `n_rows`, and the aggregates that its caller asked for."""
+        return self._current.get("metrics", {})
+
     @property
     def parts(self) -> set[str]:
         return set(self._current["parts"])
@@ -63,42 +73,58 @@ class VersionedTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all. Later writes do not affect the result."""
         upserts = self.notes.get("upserts")
-        if not upserts or not upserts["added"]:
+        if not upserts or self._current.get("rows_added") == 0:
             return self._stored(parts)
-        rows = _newest(self._stored(), upserts["keys"], upserts["by"])
-        return rows if parts is None or self.part is None else rows.where(self.part.isin(*parts))
+        rows = _newest(self._stored(parts), upserts["keys"], upserts["by"])
+        if parts is None or not (others := self.parts - set(parts)):
+            return rows
+        # A newer row may lie in any other part, but only its key and its age are needed from there.
+        key, age = F.struct(*upserts["keys"]), F.struct(*upserts["by"])
+        elsewhere = self._stored(others).groupBy(key.alias("_key")).agg(F.max(age).alias("_age"))
+        return rows.join(elsewhere, (key == F.col("_key")) & (age < F.col("_age")), "anti")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], **notes) -> None:
-        """Add stored rows, of which readers see only that with the greatest `by` for each key.
+        """Add rows, of which readers see only that with the greatest `by` for each key.
 
         The rows are just appended, and `read` hides the outdated ones. These are cleared out whenever the table
         has doubled, so over time a call costs in proportion to its own rows and not to the table.
         """
-        upserts = {"settled": 0, "added": 0, **self.notes.get("upserts", {}), "keys": list(keys), "by": list(by)}
-        added = upserts["added"] + rows.count()
-        if added <= upserts["settled"]:
-            self.append(rows, **notes, upserts={**upserts, "added": added})
-        else:
-            every_row = rows.unionByName(self._stored())
-            settled = every_row.select(*keys).distinct().count()
-            self.replace(_newest(every_row, keys, by), **notes, upserts={**upserts, "settled": settled, "added": 0})
-
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
+        notes["upserts"] = {"keys": list(keys), "by": list(by)}
+        if not self.parts:
+            self.replace(_newest(rows, keys, by), **notes)
+            return
+        self.append(rows, **notes)
+        if self._current["rows_added"] > self._current["rows_settled"]:
+            self.replace(self.read())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        metrics: Mapping[str, Column] | None = None,
+        needs_rows: bool = False,
+        **notes,
+    ) -> None:
         """In one step, drop the given parts, by default all, add the rows and record the notes.
 
-        A part that has become scattered over many folders is gathered into one on the way.
+        The job that writes the rows also counts them and computes `metrics`: aggregates by name, each a number,
+        a text or a boolean. With `needs_rows`, writing none raises EmptyResultError and changes nothing.
+        A part that has become scattered over many folders is gathered into one on the way, and counts as written.
         """
         staying = set() if parts is None else self.parts - set(parts)
         if scattered := {part for part in staying if len(self._current["parts"][part]) >= MAX_FOLDERS_PER_PART}:
             rows = rows.unionByName(self._stored(scattered))
         kept = {part: self._current["parts"][part] for part in staying - scattered}
-        for part, written in self._write(rows, f"v{self.version + 1}-{uuid4().hex}").items():
-            kept[part] = [*kept.get(part, []), written]
-        self._publish(rows.schema, kept, notes)
+        written, measured = self._write(rows, f"v{self.version + 1}-{uuid4().hex}", metrics or {})
+        if needs_rows and not measured["n_rows"]:
+            raise EmptyResultError(f"there are no rows for {', '.join(parts or ['any part'])} of {self.path}")
+        for part, folder in written.items():
+            kept[part] = [*kept.get(part, []), folder]
+        self._publish(rows.schema, kept, notes, measured, is_whole=parts is None)
 
     def clear(self, schema: StructType) -> None:
         """Publish a version without rows, which takes no Spark job."""
-        self._publish(schema, {}, {})
+        self._publish(schema, {}, {}, {"n_rows": 0}, is_whole=True)
 
     def append(self, rows: DataFrame, **notes) -> None:
         self.replace(rows, (), **notes)
@@ -118,28 +144,45 @@ class VersionedTable:
         if self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         reader = self._spark.read.format(self._current["format"]).schema(self._schema).option("mode", "FAILFAST")
-        return reader.load([files.literal_path(folder) for folder in self.folders(parts)])
-
-    def _publish(self, schema: StructType, parts: dict[str, list[str]], notes: dict) -> None:
+        folders, split_by = list(map(files.literal_path, self.folders(parts))), self._current.get("split_by")
+        if not split_by:
+            return reader.load(folders)
+        # The column is taken from the names of the folders, which makes any filter on it a partition filter.
+        reader = reader.schema(StructType([*self._schema]).add("part", "string"))
+        rows = reader.load(folders, basePath=self.path, ignoreInvalidPartitionPaths=True)
+        rows = rows.withColumn(split_by, F.col("part").try_cast("date")).drop("part")
+        return rows.withMetadata(split_by, self._schema[split_by].metadata)
+
+    def _publish(self, schema: StructType, parts: dict, notes: dict, metrics: dict, is_whole: bool) -> None:
+        """`is_whole` says that the write made all of the table, and did not add to it."""
+        is_dated = self._split_by is not None and schema[self._split_by].dataType == DateType()
         successor = {
             "version": self.version + 1,
             "format": self._current["format"],
             "schema": schema.jsonValue(),
+            "split_by": self._split_by if is_dated else None,
             "parts": dict(sorted(parts.items())),
             "notes": {**self.notes, **notes},
+            "metrics": metrics,
+            "rows_settled": metrics["n_rows"] if is_whole else self._current.get("rows_settled", 0),
+            "rows_added": 0 if is_whole else self._current.get("rows_added", 0) + metrics["n_rows"],
         }
         files.create_json(self._spark, f"{self._log}/{successor['version']:010d}.json", successor)
         self._current, self._schema = successor, schema
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write rows to a new folder and return where each of their parts lies."""
-        target, file_format = f"{self.path}/{folder}", self._current["format"]
+    def _write(self, rows: DataFrame, folder: str, metrics: Mapping[str, Column]) -> tuple[dict[str, str], dict]:
+        """Write rows to a new folder; return where each of their parts lies, and what was measured."""
+        target, file_format, observation = f"{self.path}/{folder}", self._current["format"], Observation()
+        # Measuring in the stage that writes counts every task once, even if it is run again.
+        measures = [value.alias(name) for name, value in {**metrics, "n_rows": F.count(F.lit(1))}.items()]
         if self.part is None:
-            rows.write.save(target, file_format)
-            return {"all": folder}
+            rows.observe(observation, *measures).write.save(target, file_format)
+            return {"all": folder}, observation.get
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        rows.withColumn("part", self.part).hint("rebalance", "part").write.save(target, file_format, partitionBy="part")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self._spark, target)}
+        dealt = rows.withColumn("part", self.part).hint("rebalance", "part")
+        dealt.observe(observation, *measures).write.save(target, file_format, partitionBy="part")
+        names = files.list_names(self._spark, target)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}, observation.get
 
 
 def _newest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
