@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.units import is_finite
 from tallyworks.matrices import convert, products, svd, verification
+from tallyworks.matrices.buckets import RowBuckets
 from tallyworks.matrices.repair import repair_sparse
-from tallyworks.matrices.requests import review_conversions, review_products
+from tallyworks.matrices.requests import review_conversions, review_products, with_overflows
 from tallyworks.matrices.store import (
     DENSE,
     SHAPE,
@@ -37,16 +39,28 @@ class Served:
     results: MatrixStore
 
 
-def multiply(store: MatrixStore, requests: DataFrame, output: str, layouts: tuple[str, str] | None = None) -> Served:
+def multiply(
+    store: MatrixStore,
+    requests: DataFrame,
+    output: str,
+    layouts: tuple[str, str] | None = None,
+    buckets: RowBuckets | None = None,
+) -> Served:
     """Serve the multiply requests, optionally only those with the given left and right layouts.
 
-    A product is sparse if both operands are, and otherwise dense. Equal requests are computed once.
+    A product is sparse if both operands are, and otherwise dense. Equal requests are computed once. A sparse
+    product with a cell too large for a double would not be a valid matrix: it is not stored, and its status is
+    overflow. With the store's `buckets`, sparse products do not shuffle their right operands.
     """
     outcomes = write_table(review_products(requests, store, layouts), output, "outcomes")
     sparse_results = dense_results = None
     if not layouts or DENSE not in layouts:
         asked = _Asked(outcomes.where(F.col("layout") == SPARSE))
-        entries = in_row_major_order(products.sparse_products(asked.distinct, store.entries).entries)
+        entries = in_row_major_order(products.sparse_products(asked.distinct, store.entries, buckets).entries)
+        if not (too_large := entries.where(~is_finite(F.col("val")))).isEmpty():
+            refused = materialize(too_large.select("matrix_id").distinct())
+            outcomes = write_table(with_overflows(outcomes, refused), output, "outcomes")
+            asked = _Asked(outcomes.where(F.col("layout") == SPARSE))
         sparse_results = SparseMatrices(asked.shapes, asked.with_repeats(entries))
     if not layouts or DENSE in layouts:
         asked = _Asked(outcomes.where(F.col("layout") == DENSE))

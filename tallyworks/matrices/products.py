@@ -2,14 +2,19 @@
 
 The wanted products are rows of a table: the result's matrix_id, nrow and ncol, the operands' left_id and
 right_id, and `inner`, the length of the index they share.
+
+A sparse product adds its terms exactly, so its cells, and which of them cancel, do not depend on the partitioning.
+A cell too large for a double is infinite. Dense products leave their sums to BLAS, in ordinary arithmetic.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.matrices import tiles
+from tallyworks.matrices.buckets import SHARED_INDEX, RowBuckets, as_right_operands
 from tallyworks.matrices.convert import entry_strips, from_strips, to_sparse, upright
 from tallyworks.matrices.store import CELL, ENTRY, SHAPE, DenseMatrices, SparseMatrices, belonging_to
+from tallyworks.operators.exact_sums import split, sum_products
 from tallyworks.operators.joins import product_join
 from tallyworks.sources.workspace import materialize
 
@@ -18,13 +23,20 @@ SIDES = ("left_id", "right_id")
 MIN_TILE_DENSITY = 1 / tiles.TILE
 
 
-def sparse_products(products: DataFrame, entries: DataFrame) -> SparseMatrices:
-    """Multiply by joining entries on the shared index, so the work follows the entries and not the shape."""
-    left, right = (belonging_to(entries.select(*ENTRY), operands_of(products, side)) for side in SIDES)
+def sparse_products(products: DataFrame, entries: DataFrame, buckets: RowBuckets | None = None) -> SparseMatrices:
+    """Multiply by joining entries on the shared index, so the work follows the entries and not the shape.
+
+    With `buckets`, the right operands are taken from there, and are not shuffled.
+    """
+    left = _split(belonging_to(entries.select(*ENTRY), operands_of(products, "left_id")))
     wanted = products.select("matrix_id", "left_id", "right_id")
     left = product_join(left.toDF("left_id", "row_no", "step", "left"), wanted, ["left_id"]).drop("left_id")
-    meeting = product_join(left, right.toDF("right_id", "step", "col_no", "right"), ["right_id", "step"])
-    return SparseMatrices(products.select(*SHAPE), sum_terms(meeting))
+    if buckets:
+        meeting = buckets.join(materialize(left))
+    else:
+        right = belonging_to(entries.select(*ENTRY), operands_of(products, "right_id"))
+        meeting = product_join(left, as_right_operands(right), SHARED_INDEX)
+    return SparseMatrices(products.select(*SHAPE), _sum_terms(meeting))
 
 
 def dense_products(products: DataFrame, dense: DenseMatrices, sparse: SparseMatrices | None = None) -> DenseMatrices:
@@ -58,11 +70,6 @@ def terms(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def sum_terms(meeting: DataFrame) -> DataFrame:
-    """Add up each cell's terms, leaving out cells that cancel to exactly zero."""
-    return meeting.groupBy(*CELL).agg(F.sum(F.col("left") * F.col("right")).alias("val")).where(F.col("val") != 0)
-
-
 def power(square: SparseMatrices, exponent: int) -> SparseMatrices:
     """Each square matrix raised to a positive power, by repeated squaring."""
     if exponent < 1:
@@ -72,18 +79,18 @@ def power(square: SparseMatrices, exponent: int) -> SparseMatrices:
     half = power(square, exponent // 2).entries
     if exponent > 3:
         half = materialize(half)
-    result = sum_terms(terms(half, half))
+    result = _sum_terms(terms(_split(half), _split(half)))
     if exponent % 2:
-        result = sum_terms(terms(materialize(result), square.entries))
+        result = _sum_terms(terms(_split(materialize(result)), _split(square.entries)))
     return SparseMatrices(square.shapes.select(*SHAPE), result)
 
 
 def gram(sparse: SparseMatrices) -> SparseMatrices:
     """Each matrix times its own transpose, along its shorter side. One triangle is summed and then mirrored."""
     tall = upright(sparse)
-    entries = materialize(tall.entries)
+    entries = _split(materialize(tall.entries))
     row, col = F.col("row_no"), F.col("col_no")
-    upper = sum_terms(terms(entries.withColumns({"row_no": col, "col_no": row}), entries).where(row <= col))
+    upper = _sum_terms(terms(entries.withColumns({"row_no": col, "col_no": row}), entries).where(row <= col))
     both = upper.withColumn("one_end", F.explode(F.array_distinct(F.array(row, col)))).select(
         "matrix_id",
         F.col("one_end").alias("row_no"),
@@ -91,3 +98,12 @@ def gram(sparse: SparseMatrices) -> SparseMatrices:
         "val",
     )
     return SparseMatrices(tall.shapes.select("matrix_id", F.col("ncol").alias("nrow"), "ncol"), both)
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("val", split(F.col("val")))
+
+
+def _sum_terms(meeting: DataFrame) -> DataFrame:
+    """Add up each cell's terms, whose factors are split, leaving out cells that cancel to exactly zero."""
+    return sum_products(meeting, CELL, F.col("left"), F.col("right"), "val").where(F.col("val") != 0)

@@ -51,6 +51,14 @@ def review_products(requests: DataFrame, store: MatrixStore, layouts: tuple[str,
     return reviewed.withColumn("status", status).select("request_id", *SIDES, "first_request", "status", *described)
 
 
+def with_overflows(outcomes: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """The outcomes of `review_products`, with the status overflow for every request of the listed products."""
+    marked = overflowing.select(F.col("matrix_id").alias("first_request"), F.lit("overflow").alias("refusal"))
+    is_served, described = F.col("refusal").isNull(), outcomes.columns[outcomes.columns.index("status") + 1 :]
+    changes = {name: F.when(is_served, F.col(name)) for name in described} | {"status": F.coalesce("refusal", "status")}
+    return lookup_join(outcomes, marked, ["first_request"], "left").withColumns(changes).select(*outcomes.columns)
+
+
 def review_conversions(requests: DataFrame, store: MatrixStore) -> DataFrame:
     """Each to_dense request's `status`, with the shape of its operand."""
     left = F.col("left")

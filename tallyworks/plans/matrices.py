@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import matrices as jobs
 from tallyworks.matrices import convert, factorization, graphs, norms, products, spectral_norm
+from tallyworks.matrices.buckets import RowBuckets
 from tallyworks.matrices.requests import asked_in_full
 from tallyworks.matrices.store import DENSE, ENTRY, SHAPE, SPARSE, MatrixStore, in_row_major_order
 from tallyworks.matrices.validation import check_dense, check_sparse, valid_dense, valid_sparse
@@ -55,6 +56,14 @@ def matmul_sparse_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_request(_multiply(spark, data_dir, (SPARSE, SPARSE)).results.entries.select(*ENTRY, "pos"))
 
 
+def matmul_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested sparse products, with right operands that are stored in buckets by row and stay where they are."""
+    store, requests = MatrixStore(spark, data_dir), inputs.matrix_requests(spark, data_dir)
+    buckets = RowBuckets.write(store, new_folder(spark, "buckets"))
+    served = jobs.multiply(store, requests, new_folder(spark, "products"), (SPARSE, SPARSE), buckets)
+    return _by_request(served.results.entries.select(*ENTRY, "pos"))
+
+
 def matmul_dense_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested products of a dense and a sparse matrix, as rows."""
     return _by_request(_multiply(spark, data_dir, (DENSE, SPARSE)).results.rows)

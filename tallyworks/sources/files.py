@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -38,7 +44,11 @@ def literal_path(path: str) -> str:
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without the escapes that Spark reports it with."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return unescaped(F.col("_metadata.file_name"))
+
+
+def unescaped(part_of_path: Column) -> Column:
+    return F.url_decode(F.replace(part_of_path, F.lit("+"), F.lit("%2B")))
 
 
 def read_json(spark: SparkSession, path: str):
