@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 def celsius(fahrenheit: Column) -> Column:
     """Whole degrees Celsius, with halves going to the even neighbour: 36.5 °F gives 2."""
-    return F.rint((fahrenheit - 32) * (5 / 9)).try_cast("long")
+    return rounded_celsius(fahrenheit).try_cast("long")
+
+
+def rounded_celsius(fahrenheit: Column) -> Column:
+    """`celsius` as a double, which holds any reading, however large."""
+    return F.rint((fahrenheit - 32) * (5 / 9)) + 0.0
 
 
 def percent(fraction: Column) -> Column:

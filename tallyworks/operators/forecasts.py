@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import times
 from tallyworks.functions.evaluation import once
-from tallyworks.functions.units import celsius, percent
+from tallyworks.functions.units import celsius, percent, rounded_celsius
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.nearest import nearest_sites
 from tallyworks.operators.ordering import carry_forward, newest
 from tallyworks.sources import json_values
 from tallyworks.sources.responses import located_lookups, parse_forecasts
@@ -79,7 +80,7 @@ def all_fields(responses: DataFrame, dropped: Iterable[str] = DROPPED_FIELDS) ->
     number = json_values.as_type(value, DOUBLE)
     converted = (
         F.when(name.isin("precipProbability", "humidity"), percent(number))
-        .when(name.isin("temperature", "apparentTemperature"), celsius(number).cast("double"))
+        .when(name.isin("temperature", "apparentTemperature"), rounded_celsius(number))
         .otherwise(number)
     )
     fields = json_values.each_member(records, "record").where(~name.isin("time", *dropped))
@@ -135,6 +136,18 @@ def city_hours(locations: DataFrame, current: DataFrame, metrics: Sequence[str]
     return hours.select("city", "response_id", F.timestamp_seconds("time").alias("forecast_time"), *readings)
 
 
+def nearest_forecasts(lookups: DataFrame, responses: DataFrame) -> DataFrame:
+    """For every located city the nearest usable response, its coordinates and its `distance_km`; nulls if none is.
+
+    Distances compare in whole metres, and the newest of equally near responses wins.
+    """
+    cities = materialize(city_locations(lookups))
+    on_the_globe = responses.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    nearest = nearest_sites(cities, current_forecasts(on_the_globe, []), F.struct(*RECENCY, *PLACE))
+    served = lookup_join(cities, nearest, PLACE, "left")
+    return served.select("city", "site.response_id", "site.latitude", "site.longitude", "distance_km")
+
+
 def forecast_series(
     lookups: DataFrame, responses: DataFrame, city: str | None = None, metrics: Sequence[str] = tuple(METRICS)
 ) -> DataFrame:

@@ -14,6 +14,11 @@ def city_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.locate_cities(inputs.lookups(spark, data_dir), new_folder(spark, "locations"))
 
 
+def city_nearest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest saved forecast to every city, and how far away it is."""
+    return forecasts.nearest_forecasts(inputs.lookups(spark, data_dir), inputs.responses(spark, data_dir))
+
+
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved response as hourly rows, in Celsius and percent."""
     return jobs.flatten_forecasts(inputs.responses(spark, data_dir), new_folder(spark, "hourly"))

@@ -15,6 +15,25 @@ _NEWEST_OF_HOUR = "PARTITION BY latitude, longitude, time ORDER BY fetched_at DE
 
 CITY_LOCATIONS = f"WITH {FORECASTS} SELECT * FROM cities"
 
+NEAREST_FORECASTS = f"""
+WITH {FORECASTS},
+sites AS (
+    SELECT DISTINCT response_id, fetched_at, latitude, longitude FROM records
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS (
+    SELECT city, sites.*, radians(cities.latitude) AS a, radians(sites.latitude) AS b,
+        radians(sites.longitude - cities.longitude) AS east
+    FROM cities LEFT JOIN sites ON true
+)
+SELECT city, response_id, latitude, longitude, 6371 * atan2(
+    sqrt((cos(b) * sin(east)) ** 2 + (cos(a) * sin(b) - sin(a) * cos(b) * cos(east)) ** 2),
+    sin(a) * sin(b) + cos(a) * cos(b) * cos(east)
+) AS distance_km
+FROM pairs
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY round(1000 * distance_km), fetched_at DESC, response_id DESC) = 1
+"""
+
 HOURLY_FORECAST = f"""
 WITH {FORECASTS}
 SELECT response_id, pos, latitude, longitude, forecast_time, summary, precip * 100 AS precip_pct,
@@ -111,7 +130,7 @@ valued AS (
 SELECT response_id, pos, field_name,
     make_timestamp({whole_seconds(json_number("element", "$.time"), 0, 9_999_999_999)} * 1000000) AS forecast_time,
     CASE WHEN field_name IN ('precipProbability', 'humidity') THEN number * 100
-         WHEN field_name IN ('temperature', 'apparentTemperature') THEN {celsius("number")}
+         WHEN field_name IN ('temperature', 'apparentTemperature') THEN round_even((number - 32) * (5::DOUBLE / 9), 0)
          ELSE number END AS number_value,
     CASE WHEN number IS NULL THEN value ->> '$' END AS text_value
 FROM valued
