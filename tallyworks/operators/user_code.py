@@ -1,4 +1,4 @@
-"""Running a caller's own mapper or reducer on Arrow batches."""
+"""Running a caller's own mapper or reducer on Arrow batches, or the mapper from SQL."""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,15 +10,18 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RECORDS_PER_BATCH = 8192
 RESULTS_PER_BATCH = 128
 
+Mapper = Callable[[dict], Iterable[tuple]]
 
-def flat_map(rows: DataFrame, mapper: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+
+def flat_map(rows: DataFrame, mapper: Mapper, schema: str) -> DataFrame:
     """Call `mapper` on each row, given as a dict; it yields any number of tuples fitting `schema`."""
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
@@ -30,6 +33,22 @@ def flat_map(rows: DataFrame, mapper: Callable[[dict], Iterable[tuple]], schema:
     return rows.mapInArrow(run, output)
 
 
+def register_mapper(spark: SparkSession, name: str, mapper: Mapper, schema: str) -> None:
+    """Make a mapper for `flat_map` a table function of the session, whose one argument is the row as a struct:
+
+        SELECT lines.file_name, found.* FROM lines, LATERAL name(struct(line_id, raw_line)) AS found
+
+    A null struct gives no records, and LEFT JOIN LATERAL keeps the rows that have none.
+    """
+
+    class TableFunction:
+        def eval(self, row: Row | None) -> Iterator[tuple]:
+            if row is not None:
+                yield from mapper(row.asDict(recursive=True))
+
+    spark.udtf.register(name, F.udtf(TableFunction, returnType=schema))
+
+
 @dataclass(frozen=True)
 class Reducer:
     """How to fold the values of one key.

@@ -11,17 +11,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.comments import in_communities
-from tallyworks.operators.user_code import Reducer, flat_map, grouped_fold
+from tallyworks.operators.user_code import Reducer, flat_map, grouped_fold, register_mapper
 from tallyworks.operators.words import STUDY_DAYS
 from tallyworks.plans import inputs
 
+_TOKEN_SCHEMA = "line_id long, token_no long, comment_date date, token string"
 _KEPT_SIGNS = frozenset("'’`" + string.whitespace)
 
 
 def user_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the three study days' raw lines, produced by a Python mapper."""
     lines = inputs.lines(spark, data_dir).select("line_id", "raw_line")
-    return flat_map(lines, _tokens_of_line, "line_id long, token_no long, comment_date date, token string")
+    return flat_map(lines, _tokens_of_line, _TOKEN_SCHEMA)
+
+
+def user_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dump's token counts on the three study days, from SQL that calls a Python mapper in a lateral join."""
+    register_mapper(spark, "tokens_of_line", _tokens_of_line, _TOKEN_SCHEMA)
+    return spark.sql(
+        """
+        SELECT lines.file_name, comment_date, token, count(*) AS n
+        FROM {lines} AS lines, LATERAL tokens_of_line(struct(line_id, raw_line))
+        GROUP BY ALL
+        """,
+        lines=inputs.lines(spark, data_dir),
+    )
 
 
 def user_grouped_fold(spark: SparkSession, data_dir: str) -> DataFrame:

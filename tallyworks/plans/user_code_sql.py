@@ -8,6 +8,11 @@ SELECT line_id, generate_subscripts(tokens, 1) AS token_no, comment_date, unnest
 FROM (SELECT line_id, comment_date, {TOKENS} AS tokens FROM timed WHERE {ON_STUDY_DAYS})
 """
 
+TOKENS_BY_DUMP = f"""
+SELECT file_name, comment_date, token, count(*) AS n
+FROM ({LINE_TOKENS}) JOIN comment_lines USING (line_id) GROUP BY ALL
+"""
+
 COMMUNITY_SCORES = f"""
 WITH {LOGGED_COMMENTS}
 SELECT community, coalesce(sum(score), 0)::BIGINT AS total, count(score) AS n_values, avg(score) AS mean_score
