@@ -44,7 +44,7 @@ def similar_communities(
 
     A random sample of communities is also compared with all others. The search is widened until the sample
     shows, with three standard errors to spare, that all cosines together reach `quality` times the best possible.
-    Rather than go beyond `MAX_CHAMPIONS` and towards all pairs, it raises ArithmeticError.
+    If `MAX_CHAMPIONS` per word do not suffice, every community is searched exactly, like the sample.
     """
     counts = materialize(community_words(comments, stop_words))
     communities = with_sort_key(_vector_sizes(counts, "community"), ["community"], "item")
@@ -64,8 +64,9 @@ def similar_communities(
         if _is_surely_positive(surplus, unprobed_share):
             break
         if champions >= MAX_CHAMPIONS:
-            raise ArithmeticError(f"{champions} champions per word do not reach a quality of {quality}")
-        champions = min(4 * champions, MAX_CHAMPIONS)
+            best = materialize(_true_neighbours(uses, F.lit(True), size))
+            break
+        champions, shortlist = min(4 * champions, MAX_CHAMPIONS), 2 * shortlist
 
     names = communities.select("item", "community")
     best = lookup_join(best, names.toDF("other", "other_community"), ["other"]).join(names, "item")
