@@ -14,6 +14,70 @@ UNION ALL BY NAME
 SELECT line_id, status FROM judged WHERE status <> 'ok'
 """
 
+INGEST_SUMMARY = f"""
+SELECT epoch(min(created_at))::BIGINT AS first_second, epoch(max(created_at))::BIGINT AS last_second,
+    count(*) FILTER (status = 'bad_time') AS n_bad_time, count(*) FILTER (status = 'blank') AS n_blank,
+    count(*) FILTER (status = 'ok') AS n_comments, count(*) FILTER (status = 'malformed') AS n_malformed,
+    count(*) FILTER (status = 'no_id') AS n_no_id, count(*) FILTER (status <> 'ok') AS n_set_aside
+FROM ({COMMENT_INGEST})
+"""
+
+FIELD_TYPES = f"""
+WITH RECURSIVE {DUMPED_COMMENTS},
+nodes AS (
+    SELECT '' AS field_path, doc AS value FROM lines WHERE fault IS NULL
+    UNION ALL
+    SELECT field_path || '/' || coalesce(replace(replace(unnest(json_keys(value)), '~', '~0'), '/', '~1'), '*'),
+        unnest(CASE json_type(value) WHEN 'OBJECT' THEN value -> '$.*' WHEN 'ARRAY' THEN value -> '$[*]' END)
+    FROM nodes
+),
+merged AS (
+    SELECT field_path, count(kind) AS n_values, count(DISTINCT replace(kind, 'bigint', 'double')) > 1 AS is_mixed,
+        CASE WHEN is_mixed OR n_values = 0 THEN 'string' ELSE max(kind) END AS data_type
+    FROM (
+        SELECT field_path, CASE json_type(value)
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
+            WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'UBIGINT' THEN if(TRY_CAST(value AS BIGINT) IS NULL, 'double', 'bigint') END AS kind
+        FROM nodes WHERE field_path <> ''
+    )
+    GROUP BY field_path
+)
+SELECT field_path, data_type, n_values, is_mixed FROM merged
+WHERE NOT EXISTS (FROM merged AS above WHERE above.is_mixed AND starts_with(merged.field_path, above.field_path || '/'))
+"""
+
+EDITING_BY_COMMUNITY = f"""
+WITH {DUMPED_COMMENTS}
+SELECT community, doc ->> 'distinguished' AS distinguished, count(*) AS n,
+    count(*) FILTER ((doc -> 'edited') = 'true' OR {json_number("doc", "$.edited")} IS NOT NULL) AS n_edited,
+    count(*) FILTER ((doc -> 'score_hidden') = 'true') AS n_hidden,
+    avg({json_number("doc", "$.ups")}) AS mean_ups, avg({json_number("doc", "$.heat")}) AS mean_heat,
+    max({json_number("doc", "$.media.width")}) AS max_width
+FROM comments WHERE fault IS NULL GROUP BY ALL
+"""
+
+CHANGE_HISTORY = """
+WITH compared AS (
+    SELECT *, CASE WHEN row_number() OVER fetches > 1 THEN concat_ws(',',
+        CASE WHEN author IS DISTINCT FROM lag(author) OVER fetches THEN 'author' END,
+        CASE WHEN body IS DISTINCT FROM lag(body) OVER fetches THEN 'body' END,
+        CASE WHEN gilded IS DISTINCT FROM lag(gilded) OVER fetches THEN 'gilded' END,
+        CASE WHEN score IS DISTINCT FROM lag(score) OVER fetches THEN 'score' END
+    ) END AS changed
+    FROM (SELECT DISTINCT id, retrieved_on, author, body, gilded, score FROM comment_log)
+    WINDOW fetches AS (PARTITION BY id ORDER BY retrieved_on)
+),
+versioned AS (
+    SELECT *, count(*) FILTER (changed IS DISTINCT FROM '') OVER (PARTITION BY id ORDER BY retrieved_on) AS version_no
+    FROM compared
+)
+SELECT id, version_no, min(retrieved_on) AS valid_from,
+    lead(min(retrieved_on)) OVER (PARTITION BY id ORDER BY version_no) AS valid_to,
+    count(*) AS n_fetches, author, body, gilded, score, nullif(max(changed), '') AS changed
+FROM versioned GROUP BY id, version_no, author, body, gilded, score
+"""
+
 COMMENT_UPSERT = f"""
 WITH {DUMPED_COMMENTS},
 versions AS (
