@@ -7,14 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs import forecasts, ingest, matrices, reports
+from tallyworks.jobs import exploration, forecasts, ingest, matrices, reports
 from tallyworks.jobs.ranking import StoredRanking
+from tallyworks.matrices.buckets import RowBuckets
 from tallyworks.matrices.store import MatrixStore
-from tallyworks.operators.forecasts import DROPPED_FIELDS, METRICS, all_fields
+from tallyworks.operators.forecasts import DROPPED_FIELDS, METRICS, all_fields, nearest_forecasts
 from tallyworks.operators.words import CLOUD_MIN_COUNT, STUDY_DAYS
 from tallyworks.plans import catalog, inputs
 from tallyworks.session import build_session
-from tallyworks.sources.dumps import DumpFolder, custom_fields
+from tallyworks.sources.dumps import MONTHLY_NAMING, DumpFiles, custom_fields
 from tallyworks.sources.responses import saved_forecasts, saved_lookups
 from tallyworks.sources.stop_words import default_stop_words
 from tallyworks.sources.tables import write_table
@@ -24,6 +25,8 @@ from tallyworks.streaming.forecasts import LiveMatches, LiveOutlooks
 from tallyworks.streaming.replay import arriving
 from tallyworks.streaming.sessions import LiveSessions
 
+Paths = Sequence[str]
+
 LIVE_JOBS = {
     "comments": LiveComments,
     "hourly-activity": LiveHourlyActivity,
@@ -39,7 +42,13 @@ LIVE_JOBS = {
 OPTIONS = {
     "name": {"choices": catalog.queries(), "metavar": "NAME", "help": "one of the names that `list` prints"},
     "data": {"help": "folder with the input tables"},
-    "dumps": {"help": "folder with the monthly JSON-lines dumps"},
+    "dumps": {"nargs": "+", "help": "JSON-lines dumps, plain or packed: files, folders or patterns like 'a/*/*.gz'"},
+    "naming": {"help": "how a monthly dump is named, with %%Y and %%m; by default comments_%%Y-%%m.json"},
+    "table": {"help": "the name under which the SQL finds the dumps; by default comments"},
+    "sql": {"help": "the query, which can use every field of every line"},
+    "expected": {"nargs": "+", "metavar": "FIELD", "help": "fields that the SQL may use even if no line has them"},
+    "buckets": {"help": "a folder that `bucket-matrices` made from the same data"},
+    "count": {"type": int, "help": "the number of buckets; by default that of the shuffle partitions"},
     "pattern": {"help": "read only the dumps whose names match, such as 'comments_2015-0*'"},
     "output": {"help": "folder for the result tables"},
     "month": {"type": lambda text: date.fromisoformat(f"{text}-01"), "metavar": "YYYY-MM"},
@@ -68,15 +77,28 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
     return write_table(result, output, name) if output else result
 
 
-def load_dumps(spark: SparkSession, dumps: str, output: str, pattern: str = "*") -> DataFrame:
+def load_dumps(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*") -> DataFrame:
     """Load dumps into a typed table split by month, and quarantine unusable lines."""
-    return ingest.ingest(DumpFolder(spark, dumps, pattern).lines(), output).quarantine.groupBy("reason").count()
+    ingest.ingest(DumpFiles(spark, dumps, pattern).lines(), output)
+    return ingest.load_summary(spark, output)
+
+
+def load_typed(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*") -> DataFrame:
+    """Load dumps with all of their fields, under types inferred from all lines."""
+    return exploration.load_typed(DumpFiles(spark, dumps, pattern), output).fields.orderBy("field_path")
+
+
+def run_sql(
+    spark: SparkSession, dumps: Paths, sql: str, output: str, table: str = "comments", expected: Sequence[str] = ()
+) -> DataFrame:
+    """Answer a SQL query over every field of the dumps."""
+    return exploration.run_sql(DumpFiles(spark, dumps), table, sql, output, expected)
 
 
-def merge_dumps(spark: SparkSession, dumps: str, output: str, pattern: str = "*") -> DataFrame:
+def merge_dumps(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*") -> DataFrame:
     """Merge dumps into the stored comments, keeping the newest fetch of each."""
     archive = ingest.CommentArchive(spark, output)
-    return archive.merge(DumpFolder(spark, dumps, pattern).lines()).groupBy("outcome").count()
+    return archive.merge(DumpFiles(spark, dumps, pattern).lines()).groupBy("outcome").count()
 
 
 def export_dumps(spark: SparkSession, data: str, output: str) -> DataFrame:
@@ -84,33 +106,47 @@ def export_dumps(spark: SparkSession, data: str, output: str) -> DataFrame:
     return ingest.export_monthly(inputs.comments(spark, data), output)
 
 
+def history(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Build every comment's history of versions across its fetches."""
+    return ingest.store_history(inputs.comments(spark, data), output)
+
+
 def dump_fields(
-    spark: SparkSession, dumps: str, output: str, pattern: str = "*", schema: str | None = None
+    spark: SparkSession, dumps: Paths, output: str, pattern: str = "*", schema: str | None = None
 ) -> DataFrame:
     """Read any fields of the dumps, nested and unforeseen ones too."""
-    return write_table(custom_fields(DumpFolder(spark, dumps, pattern).lines(), schema), output, "fields")
+    return write_table(custom_fields(DumpFiles(spark, dumps, pattern).lines(), schema), output, "fields")
 
 
-def chart(spark: SparkSession, dumps: str, output: str, pattern: str = "*", zone: str | None = None) -> DataFrame:
+def chart(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*", zone: str | None = None) -> DataFrame:
     """Chart each month's busiest communities."""
-    return reports.chart_report(DumpFolder(spark, dumps, pattern), output, zone=zone).orderBy("period", "pos")
+    return reports.chart_report(DumpFiles(spark, dumps, pattern), output, zone=zone).orderBy("period", "pos")
 
 
-def refresh_ranking(spark: SparkSession, dumps: str, output: str, pattern: str = "*") -> DataFrame:
+def refresh_ranking(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*") -> DataFrame:
     """Bring the full monthly ranking up to date with the dumps it has not seen."""
     ranking = StoredRanking(spark, output)
-    ranking.take_in(DumpFolder(spark, dumps, pattern))
+    ranking.take_in(DumpFiles(spark, dumps, pattern))
     return ranking.table.read().orderBy("period", "pos")
 
 
-def activity(spark: SparkSession, dumps: str, output: str, month: date | None = None) -> DataFrame:
-    """Build the hourly and weekday series of all months, or replace those of one."""
-    return reports.activity_report(DumpFolder(spark, dumps), output, month).orderBy("period", "subset", "series", "pos")
+def activity(
+    spark: SparkSession, dumps: Paths, output: str, month: date | None = None, naming: str = MONTHLY_NAMING
+) -> DataFrame:
+    """Build the hourly and weekday series of all monthly dumps, or replace those of one."""
+    series = reports.activity_report(DumpFiles(spark, dumps), output, month, naming)
+    return series.orderBy("period", "subset", "series", "pos")
+
+
+def archive_activity(spark: SparkSession, dumps: Paths, output: str, month: date | None = None) -> DataFrame:
+    """Build the hourly and weekday series of all months, or replace those of one, from dumps of any name."""
+    series = reports.archive_activity(DumpFiles(spark, dumps), output, month)
+    return series.orderBy("period", "series", "day_no", "hour_no")
 
 
 def words(
     spark: SparkSession,
-    dumps: str,
+    dumps: Paths,
     output: str,
     days: Sequence[date] = STUDY_DAYS,
     stop_words: str | None = None,
@@ -119,7 +155,7 @@ def words(
 ) -> DataFrame:
     """Rank the words of chosen days."""
     left_out = _stop_words(spark, stop_words)
-    ranked = reports.word_report(DumpFolder(spark, dumps), left_out, output, days, min_count, count_copies)
+    ranked = reports.word_report(DumpFiles(spark, dumps), left_out, output, days, min_count, count_copies)
     return ranked.orderBy("pos", "comment_date")
 
 
@@ -130,9 +166,15 @@ def all_reports(
     return reports.run_reports(inputs.comments(spark, data), inputs.stop_words(spark, data), output, month, days)
 
 
-def multiply(spark: SparkSession, data: str, output: str) -> DataFrame:
+def bucket_matrices(spark: SparkSession, data: str, output: str, count: int | None = None) -> DataFrame:
+    """Store the sparse matrices in buckets by row, so that later products need not shuffle their right operands."""
+    return RowBuckets.write(MatrixStore(spark, data), output, count).rows.groupBy("right_id").count()
+
+
+def multiply(spark: SparkSession, data: str, output: str, buckets: str | None = None) -> DataFrame:
     """Serve the requests to multiply stored matrices."""
-    served = matrices.multiply(MatrixStore(spark, data), inputs.matrix_requests(spark, data), output)
+    store, requests = MatrixStore(spark, data), inputs.matrix_requests(spark, data)
+    served = matrices.multiply(store, requests, output, buckets=RowBuckets.open(store, buckets) if buckets else None)
     return served.outcomes.groupBy("status").count()
 
 
@@ -171,6 +213,12 @@ def forecast(
     return series.orderBy("city", "forecast_time", "metric")
 
 
+def nearest_forecast(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Find the nearest saved forecast to every city."""
+    nearest = nearest_forecasts(inputs.lookups(spark, data), inputs.responses(spark, data))
+    return write_table(nearest, output, "nearest_forecasts")
+
+
 def forecast_fields(spark: SparkSession, data: str, output: str, dropped: Sequence[str] = DROPPED_FIELDS) -> DataFrame:
     """List every hourly field of every forecast response, unforeseen ones too."""
     return write_table(all_fields(inputs.responses(spark, data), dropped), output, "hourly_fields")
@@ -209,14 +257,19 @@ def _stop_words(spark: SparkSession, path: str | None) -> DataFrame:
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
     "load-dumps": load_dumps,
+    "load-typed": load_typed,
+    "sql": run_sql,
     "merge-dumps": merge_dumps,
     "export-dumps": export_dumps,
+    "history": history,
     "dump-fields": dump_fields,
     "chart": chart,
     "refresh-ranking": refresh_ranking,
     "activity": activity,
+    "archive-activity": archive_activity,
     "words": words,
     "reports": all_reports,
+    "bucket-matrices": bucket_matrices,
     "multiply": multiply,
     "multiply-pair": multiply_pair,
     "densify": densify,
@@ -224,6 +277,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "repair": repair,
     "load-responses": load_responses,
     "forecast": forecast,
+    "nearest-forecast": nearest_forecast,
     "forecast-fields": forecast_fields,
     "forecast-reports": forecast_reports,
     "merge-forecasts": merge_forecasts,

@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import times
-from tallyworks.operators.comments import newest_fetch
+from tallyworks.operators.comments import newest_fetch, with_period
+from tallyworks.operators.history import TRACKED_FIELDS, change_history
 from tallyworks.operators.merge import merge_newest
 from tallyworks.operators.ordering import newest
 from tallyworks.sources import schemas
 from tallyworks.sources.dumps import parse_lines
-from tallyworks.sources.tables import write_table
+from tallyworks.sources.tables import table_metrics, write_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.sources.workspace import materialize
 
 QUARANTINE = "line_id long, file_name string, raw_line string, reason string"
+LOAD_FAULTS = ("blank", "malformed", "no_id", "bad_time")
 
 
 @dataclass(frozen=True)
@@ -47,33 +49,48 @@ def ingest(lines: DataFrame, output: str) -> Screened:
     """Load dump lines into the table `comment_log`, split by the month they were written in."""
     epoch = times.parse_epoch(F.col("created_utc"))
     screened = screen(lines, "created_utc", epoch.isNotNull(), "bad_time")
-    typed = {"created_at": F.timestamp_seconds(epoch), "period": times.month_of(epoch)}
-    comments = screened.comments.withColumns(typed)
+    comments = with_period(screened.comments.withColumn("created_at", F.timestamp_seconds(epoch)))
+    span = {"first_second": F.min(F.unix_seconds("created_at")), "last_second": F.max(F.unix_seconds("created_at"))}
+    by_reason = {f"n_{reason}": F.count_if(F.col("reason") == reason) for reason in LOAD_FAULTS}
     return Screened(
-        write_table(comments, output, "comment_log", split_by="period"),
-        write_table(screened.quarantine, output, "quarantine"),
+        write_table(comments, output, "comment_log", split_by="period", metrics=span),
+        write_table(screened.quarantine, output, "quarantine", metrics=by_reason),
     )
 
 
+def load_summary(spark: SparkSession, output: str) -> DataFrame:
+    """One row on what `ingest` stored and set aside. Its writes measured all of it, so no table is read."""
+    stored, rejected = (table_metrics(spark, output, name) for name in ("comment_log", "quarantine"))
+    figures = {"n_comments": stored["n_rows"], **stored, "n_set_aside": rejected["n_rows"], **rejected}
+    columns = (F.lit(value).cast("long").alias(name) for name, value in sorted(figures.items()) if name != "n_rows")
+    return spark.range(1).select(*columns)
+
+
 class CommentArchive:
     """The table `comment_log` with the newest fetch of every comment, into which deliveries are merged."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        month = times.month_of(times.parse_epoch(F.col("created_utc")))
-        self.table = VersionedTable(spark, f"{folder}/comment_log", month, schemas.struct_of(schemas.COMMENT))
+        columns = schemas.struct_of(schemas.COMMENT).add("period", "date")
+        self.table = VersionedTable(spark, f"{folder}/comment_log", "period", columns)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schema=QUARANTINE)
 
     def start_from(self, fetches: DataFrame) -> None:
         """Fill the archive from a log of fetches, unless it has been started already."""
         if not self.table.version:
-            self.table.replace(newest_fetch(schemas.conform(fetches, schemas.COMMENT, "comments")))
+            self.table.replace(with_period(newest_fetch(schemas.conform(fetches, schemas.COMMENT, "comments"))))
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery and return the `outcome` of each id it changed. A stale fetch never wins."""
         screened = screen_fetches(lines)
         self.quarantine.append(screened.quarantine.exceptAll(self.quarantine.read()))
         offered = newest(screened.comments, ["id"], ["retrieved_on", "line_id"]).select(*schemas.COMMENT)
-        return merge_newest(self.table, offered, ["id"], ["retrieved_on"], keys_move=True)
+        return merge_newest(self.table, with_period(offered), ["id"], ["retrieved_on"], keys_move=True)
+
+
+def store_history(fetches: DataFrame, output: str) -> DataFrame:
+    """Store as `comment_history` which author, text, awards and score each comment had from when to when."""
+    needed = schemas.pick(schemas.COMMENT, ["id", "retrieved_on", *TRACKED_FIELDS])
+    return write_table(change_history(schemas.conform(fetches, needed, "comments")), output, "comment_history")
 
 
 def export_monthly(fetches: DataFrame, output: str) -> DataFrame:

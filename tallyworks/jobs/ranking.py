@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.charts import monthly_counts, monthly_ranking
-from tallyworks.sources.dumps import DumpFolder, comments_in
+from tallyworks.sources.dumps import DumpFiles, comments_in
 from tallyworks.sources.versioned import VersionedTable, part_name
 from tallyworks.sources.workspace import materialize
 
@@ -16,9 +16,9 @@ class StoredRanking:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "period date, community string, n long, pos long, prev_pos long"
-        self.table = VersionedTable(spark, f"{folder}/ranking", F.col("period"), schema)
+        self.table = VersionedTable(spark, f"{folder}/ranking", "period", schema)
 
-    def take_in(self, dumps: DumpFolder, offered: Collection[str] | None = None) -> list[str]:
+    def take_in(self, dumps: DumpFiles, offered: Collection[str] | None = None) -> list[str]:
         """Count the offered dumps, by default all, that are not in the ranking yet; return their names.
 
         The names are recorded by the same write as the counts, so a stop cannot lose or repeat a dump.

@@ -1,5 +1,7 @@
 """The chart, activity and word reports."""
 
+import warnings
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
@@ -8,33 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators import activity, charts, sketches, words
-from tallyworks.operators.comments import dated, timed
+from tallyworks.operators.comments import dated, in_month, timed
 from tallyworks.sources import schemas
-from tallyworks.sources.dumps import DumpFolder, comments_in, dump_name, in_own_file, mentioning
+from tallyworks.sources.dumps import MONTHLY_NAMING, DumpFiles, comments_in, in_own_file, mentioning, month_named
 from tallyworks.sources.tables import write_table
 from tallyworks.sources.versioned import VersionedTable
 
 STUDY_MONTH = date(2015, 3, 1)
 REPORT_FIELDS = ("subreddit", "created_utc", "gilded", "body")
+ACTIVITY_FIELDS = ("created_utc", "gilded")
 
 
-def chart_report(dumps: DumpFolder, output: str, size: int = charts.CHART_SIZE, zone: str | None = None) -> DataFrame:
+def chart_report(dumps: DumpFiles, output: str, size: int = charts.CHART_SIZE, zone: str | None = None) -> DataFrame:
     """Store every month's chart. A comment counts in its month in UTC or in `zone`, whichever dump holds it."""
     comments = comments_in(dumps.lines(), ["subreddit", "created_utc"])
     return write_table(charts.monthly_chart(comments, size, zone=zone), output, "chart", split_by="period")
 
 
-def activity_report(dumps: DumpFolder, output: str, month: date | None = None) -> DataFrame:
-    """Store each dump's four activity series. With `month`, only that dump is read and that month replaced."""
-    lines = dumps.lines([dump_name(month)] if month else None)
-    comments = timed(comments_in(lines, ["created_utc", "gilded"])).where(in_own_file(F.col("epoch")))
-    table = VersionedTable(dumps.spark, f"{output}/activity", F.col("period"))
-    table.replace(activity.activity_series(comments), [str(month.replace(day=1))] if month else None)
+def activity_report(
+    dumps: DumpFiles, output: str, month: date | None = None, naming: str = MONTHLY_NAMING, needs_dumps: bool = True
+) -> DataFrame:
+    """Store each monthly dump's four activity series. With `month`, only that dump is read and that month replaced.
+
+    `naming` tells a dump's month from its name, and its comments from other months are left out. Other dumps are
+    passed over with a warning. If there is none to read, nothing is replaced and FileNotFoundError is raised,
+    unless `needs_dumps` is off.
+    """
+    months = {name: month_named(name, naming) for name in dumps.names()}
+    chosen = [name for name, own in months.items() if own and (month is None or own == month.replace(day=1))]
+    if needs_dumps and not chosen:
+        raise FileNotFoundError(f"no dump at {dumps.paths} is named {month.strftime(naming) if month else naming}")
+    if needs_dumps and (unnamed := [name for name, own in months.items() if not own]):
+        warnings.warn(f"{len(unnamed)} dumps, such as {unnamed[0]}, are not named {naming}", stacklevel=2)
+    comments = timed(comments_in(dumps.lines(chosen), ACTIVITY_FIELDS)).where(in_own_file(F.col("epoch"), naming))
+    table = VersionedTable(dumps.spark, f"{output}/activity", "period")
+    table.replace(activity.activity_series(comments), _parts_of(month))
+    return table.read()
+
+
+def archive_activity(dumps: DumpFiles, output: str, month: date | None = None) -> DataFrame:
+    """Store every month's hourly and weekday series from dumps of any name; a comment counts in its own month.
+
+    With `month` only that month is replaced. If it has no comments, nothing is and EmptyResultError is raised.
+    """
+    if month is None:
+        comments = timed(comments_in(dumps.lines(), ACTIVITY_FIELDS))
+    else:
+        days = [month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1])]
+        comments = in_month(comments_in(mentioning(dumps.lines(), days), ACTIVITY_FIELDS), month)
+    table = VersionedTable(dumps.spark, f"{output}/monthly_activity", "period")
+    table.replace(activity.paired_series(comments), _parts_of(month), needs_rows=month is not None)
     return table.read()
 
 
 def word_report(
-    dumps: DumpFolder,
+    dumps: DumpFiles,
     stop_words: DataFrame,
     output: str,
     days: Sequence[date] = words.STUDY_DAYS,
@@ -48,12 +78,12 @@ def word_report(
     return frequencies
 
 
-def body_copies_report(dumps: DumpFolder, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
+def body_copies_report(dumps: DumpFiles, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
     """Store how often each exact text was posted on the chosen days."""
     return write_table(words.count_bodies(dated(_texts(dumps, days), days), ["comment_date"]), output, "body_copies")
 
 
-def wording_report(dumps: DumpFolder, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
+def wording_report(dumps: DumpFiles, output: str, days: Sequence[date] = words.STUDY_DAYS) -> DataFrame:
     """Store how often each wording was posted on the chosen days."""
     return write_table(words.count_wordings(dated(_texts(dumps, days), days), ["comment_date"]), output, "wordings")
 
@@ -94,5 +124,9 @@ def run_reports(
     return write_table(reduce(DataFrame.unionByName, sizes), output, "summary")
 
 
-def _texts(dumps: DumpFolder, days: Sequence[date]) -> DataFrame:
+def _texts(dumps: DumpFiles, days: Sequence[date]) -> DataFrame:
     return comments_in(mentioning(dumps.lines(), days), ["created_utc", "body"])
+
+
+def _parts_of(month: date | None) -> list[str] | None:
+    return [str(month.replace(day=1))] if month else None

@@ -93,6 +93,18 @@ def activity_series(timed_comments: DataFrame) -> DataFrame:
     )
 
 
+def paired_series(timed_comments: DataFrame) -> DataFrame:
+    """Every month's hourly and weekday series, each with `n` and `n_gilded` side by side."""
+    days = {"hourly": F.dayofmonth("comment_date").cast("long"), "weekday": F.col("weekday_no")}
+    return (
+        hourly_counts(timed_comments)
+        .withColumns(days)
+        .unpivot(["period", "hour_no", "n", "n_gilded"], list(days), "series", "day_no")
+        .groupBy("period", "series", "day_no", "hour_no")
+        .agg(F.sum("n").alias("n"), F.sum("n_gilded").alias("n_gilded"))
+    )
+
+
 def local_hourly_activity(comments: DataFrame, zone: str) -> DataFrame:
     """Comments per wall-clock hour of a time zone. An hour that the clock repeats is one row."""
     hours = hourly_counts(timed(comments).withColumn("epoch", times.on_wall_clock(F.col("epoch"), zone)))

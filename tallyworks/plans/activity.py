@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs import reports
+from tallyworks.jobs import ingest, reports
 from tallyworks.jobs.reports import STUDY_MONTH
 from tallyworks.operators import activity
 from tallyworks.operators.comments import is_gilded
@@ -12,7 +12,7 @@ from tallyworks.sources.workspace import new_folder
 
 def activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each dump: the hourly and weekday series of its month, for all and for gilded comments."""
-    return reports.activity_report(inputs.dumps(spark, data_dir), new_folder(spark, "activity"))
+    return reports.activity_report(inputs.dumps(spark, data_dir), new_folder(spark, "activity"), needs_dumps=False)
 
 
 def comment_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,12 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_activity(inputs.comments(spark, data_dir), STUDY_MONTH)
 
 
+def ingested_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments in each hour of March 2015, from the dumps once they are loaded by month; no other month is opened."""
+    loaded = ingest.ingest(inputs.lines(spark, data_dir), new_folder(spark, "ingest"))
+    return activity.hourly_activity(loaded.comments, STUDY_MONTH)
+
+
 def gilded_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gilded comments in each hour of March 2015."""
     return activity.hourly_activity(inputs.comments(spark, data_dir).where(is_gilded()), STUDY_MONTH)

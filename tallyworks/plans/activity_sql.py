@@ -12,9 +12,9 @@ from tallyworks.plans.inputs_sql import (
 _COUNTS = "count(*) AS n, count(*) FILTER (is_gilded) AS n_gilded"
 
 
-def _hourly(condition: str) -> str:
+def _hourly(condition: str, comments: str = LOGGED_COMMENTS) -> str:
     return f"""
-    WITH {LOGGED_COMMENTS}
+    WITH {comments}
     SELECT comment_date, hour_no, count(*) AS n, row_number() OVER (ORDER BY comment_date, hour_no) AS pos
     FROM timed WHERE {condition} GROUP BY comment_date, hour_no
     """
@@ -30,6 +30,7 @@ def _by_weekday(condition: str) -> str:
 
 
 HOURLY_ACTIVITY = _hourly(IN_STUDY_MONTH)
+DUMPED_HOURLY_ACTIVITY = _hourly(f"{IN_STUDY_MONTH} AND id IS NOT NULL", DUMPED_COMMENTS)
 GILDED_HOURLY_ACTIVITY = _hourly(f"{IN_STUDY_MONTH} AND is_gilded")
 WEEKDAY_PROFILE = _by_weekday(IN_STUDY_MONTH)
 GILDED_WEEKDAY_PROFILE = _by_weekday(f"{IN_STUDY_MONTH} AND is_gilded")

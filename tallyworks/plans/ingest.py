@@ -3,13 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.jobs import ingest
+from tallyworks.jobs import exploration, ingest
 from tallyworks.operators import audits, sql_views, threads
 from tallyworks.plans import inputs
 from tallyworks.sources.dumps import custom_fields
 from tallyworks.sources.workspace import new_folder
 
 
+def _number(text: str) -> str:
+    return rf"try_cast(regexp_extract({text}, r'\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z', 0) AS DOUBLE)"
+
+
+# A field that drifts in type is text, so the report reads each through its text and works with any dumps.
+EDITING_REPORT = f"""
+SELECT lower(string(subreddit)) AS community, string(distinguished) AS distinguished, count(*) AS n,
+    count_if(string(edited) = 'true' OR {_number("string(edited)")} IS NOT NULL) AS n_edited,
+    count_if(string(score_hidden) = 'true') AS n_hidden,
+    avg({_number("string(ups)")}) AS mean_ups,
+    avg({_number("string(heat)")}) AS mean_heat,
+    max({_number("get_json_object(get_json_object(to_json(struct(media)), '$.media'), '$.width')")}) AS max_width
+FROM dumped_comments
+GROUP BY 1, 2
+"""
+EDITING_REPORT_FIELDS = ("subreddit", "distinguished", "edited", "score_hidden", "ups", "heat", "media")
+
+
 def comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every dump line: the comment as stored, or the reason it was set aside."""
     stored = ingest.ingest(inputs.dumps(spark, data_dir, numbered=True).lines(), new_folder(spark, "ingest"))
@@ -19,6 +37,29 @@ def comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines a load of the dumps stored and set aside, and why, as measured by its writes."""
+    folder = new_folder(spark, "ingest")
+    ingest.ingest(inputs.lines(spark, data_dir), folder)
+    return ingest.load_summary(spark, folder)
+
+
+def dump_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type merged for every field, nested ones too, when the dumps are loaded without a declared schema."""
+    return exploration.load_typed(inputs.dumps(spark, data_dir), new_folder(spark, "typed")).fields
+
+
+def dump_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editing, votes and media by community, from SQL text over the undeclared fields of the dumps."""
+    dumps, output = inputs.dumps(spark, data_dir), new_folder(spark, "answer")
+    return exploration.run_sql(dumps, "dumped_comments", EDITING_REPORT, output, EDITING_REPORT_FIELDS)
+
+
+def comment_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every comment: from when to when it held, and what had changed."""
+    return ingest.store_history(inputs.comments(spark, data_dir), new_folder(spark, "history"))
+
+
 def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored comments after merging the dump lines in, each marked inserted, updated or kept."""
     archive = ingest.CommentArchive(spark, new_folder(spark, "archive"))

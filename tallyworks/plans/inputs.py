@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.sizing import across_cores
 from tallyworks.sources.documents import save_documents
-from tallyworks.sources.dumps import DumpFolder
+from tallyworks.sources.dumps import DumpFiles
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
 
@@ -18,11 +18,13 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_table(spark, data_dir, "comment_lines"))
 
 
-def dumps(spark: SparkSession, data_dir: str, numbered: bool = False, only: str | None = None) -> DumpFolder:
+def dumps(
+    spark: SparkSession, data_dir: str, numbered: bool = False, only: str | None = None, compression: str = "none"
+) -> DumpFiles:
     """The archived lines, restored to the monthly files they came in, or `only` to the file of that name."""
     archived = read_table(spark, data_dir, "comment_lines")
     wanted = archived if only is None else archived.where(F.col("file_name") == only)
-    return DumpFolder.restore(wanted, new_folder(spark, "dumps"), numbered)
+    return DumpFiles.restore(wanted, new_folder(spark, "dumps"), numbered, compression)
 
 
 def saved_documents(spark: SparkSession, data_dir: str, table: str) -> str:

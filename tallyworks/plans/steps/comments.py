@@ -9,7 +9,8 @@ from tallyworks.operators.comments import dated, in_month, is_gilded
 from tallyworks.operators.sql_views import with_calendar
 from tallyworks.operators.words import STUDY_DAYS
 from tallyworks.plans import inputs
-from tallyworks.sources.dumps import DumpFolder, comments_in, dump_name, parse_lines
+from tallyworks.sources.dumps import DumpFiles, comments_in, dump_name, parse_lines
+from tallyworks.sources.inference import typed_rows
 
 FETCH = ["id", "retrieved_on"]
 ANALYSED = ["id", "subreddit", "created_utc", "gilded", "body"]
@@ -20,14 +21,24 @@ def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.dumps(spark, data_dir).lines().select("file_name", "raw_line")
 
 
+def compressed_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines from gzip files, which cannot be split, dealt out to all tasks."""
+    return inputs.dumps(spark, data_dir, compression="gzip").lines().select("file_name", "raw_line")
+
+
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments of one monthly dump, that of March 2015."""
+    """The comments of all dumps, with every field under the type that all lines together give it."""
+    return typed_rows(inputs.dumps(spark, data_dir).lines(reread=True))
+
+
+def json_declared_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments of one monthly dump, that of March 2015, under the declared schema."""
     return comments_in(inputs.dumps(spark, data_dir, only=dump_name(STUDY_MONTH)).lines(), ANALYSED).select(*ANALYSED)
 
 
 def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of all dumps whose names match a pattern, as one table."""
-    dumps = DumpFolder(spark, inputs.dumps(spark, data_dir).path, "comments_*.json")
+    dumps = DumpFiles(spark, inputs.dumps(spark, data_dir).paths, "comments_*.json")
     return comments_in(dumps.lines(), ANALYSED).select("file_name", *ANALYSED)
 
 

@@ -1,12 +1,13 @@
-"""Monthly comment dumps: text files with one JSON object per line.
+"""Comment dumps: text files with one JSON object per line.
 
 Jobs work on a table of lines with `line_id`, `file_name` and `raw_line`, so that a bad line can be
 reported with its origin.
 """
 
-from collections.abc import Collection, Iterable
+import re
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from fnmatch import fnmatchcase
 from functools import reduce
 from operator import or_
@@ -17,68 +18,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions import times
-from tallyworks.sources import files, json_values, schemas
+from tallyworks.sources import files, json_values, schemas, text_files
 from tallyworks.sources.documents import parse_objects
 
-_SPLIT_DUMP_PREFIX = "file_name="
+# The name of a month's dump, with %Y for the year and %m for the month.
+MONTHLY_NAMING = "comments_%Y-%m.json"
+
+_PART_OF_SPLIT_DUMP = r"/file_name=([^/]+)/[^/]+$"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class DumpFolder:
-    """The dumps in a folder whose names match a pattern.
+class DumpFiles:
+    """The dumps at one or more `paths` whose names match `pattern`.
+
+    A path is a file, a folder with all below it, or a wildcard pattern over both, such as `dumps/*/comments_*.json`.
+    A dump is one file, plain or compressed, and its name leaves out the codec's suffix; or it is split into parts
+    under `file_name=NAME/`. Files of one name in different folders are parts of one dump.
 
-    Either every dump is one file, plain or compressed, or every dump is split into parts under
-    `file_name=NAME/`. In `numbered` dumps each line starts with its id and a tab. In others a line's id is a hash
-    of its dump's name and its text: the same however the file is split or read, and shared by repeats of the line.
+    In `numbered` dumps each line starts with its id and a tab. In others a line's id is a hash of its dump's name
+    and its text: the same however the file is packed, split or read, and shared by repeats of the line.
     """
 
     spark: SparkSession
-    path: str
+    paths: str | Sequence[str]
     pattern: str = "*"
     numbered: bool = False
 
     @classmethod
-    def restore(cls, lines: DataFrame, path: str, numbered: bool = False) -> "DumpFolder":
+    def restore(cls, lines: DataFrame, path: str, numbered: bool = False, compression: str = "none") -> "DumpFiles":
         """Turn an archived table of lines back into dump files in a new folder."""
         # A line feed would end the line; a carriage return means the same to JSON and does not.
         text = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
         if numbered:
             text = F.concat_ws("\t", F.col("line_id").cast("string"), text)
-        lines.select("file_name", text).write.partitionBy("file_name").text(path)
+        lines.select("file_name", text).write.partitionBy("file_name").text(path, compression)
         return cls(lines.sparkSession, path, numbered=numbered)
 
     def names(self) -> list[str]:
-        return list(self._entries())
-
-    def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """The lines of the named dumps, by default of all, as one table. No other dump is opened."""
-        entries = [entry for name, entry in self._entries().items() if names is None or name in names]
-        paths = [f"{self.path}/{files.literal_path(entry)}" for entry in entries]
-        reader = self.spark.read.options(lineSep="\n", basePath=self.path)
-        if any(entry.startswith(_SPLIT_DUMP_PREFIX) for entry in entries):
-            reader = reader.schema("value string, file_name string")
-            file_name = F.coalesce("file_name", F.lit(""))
-        else:
-            file_name = files.source_file_name()
-        line_id, raw_line = F.xxhash64(file_name, "value"), F.col("value")
+        return sorted(set(self._files().values()))
+
+    def lines(self, names: Collection[str] | None = None, reread: bool = False) -> DataFrame:
+        """The lines of the named dumps, by default of all, as one table. No other dump is opened.
+
+        The lines of a large compressed file are spread over many tasks. With `reread` it is also unpacked only once.
+        """
+        chosen = [path for path, name in self._files().items() if names is None or name in names]
+        lines = text_files.read_lines(self.spark, chosen, _source_dump().alias("file_name"), reread)
+        line_id, raw_line = F.xxhash64("file_name", "value"), F.col("value")
         if self.numbered:
             pieces = F.split("value", "\t", 2)
             line_id, raw_line = F.get(pieces, 0).cast("long"), F.get(pieces, 1)
-        return reader.text(paths).select(
-            line_id.alias("line_id"), file_name.alias("file_name"), raw_line.alias("raw_line")
-        )
+        return lines.select(line_id.alias("line_id"), "file_name", raw_line.alias("raw_line"))
 
-    def _entries(self) -> dict[str, str]:
-        entries = {_name_of(entry): entry for entry in files.list_names(self.spark, self.path)}
-        return {name: entry for name, entry in entries.items() if fnmatchcase(name, self.pattern)}
+    def _files(self) -> dict[str, str]:
+        """Every file of a matching dump, and that dump's name."""
+        found = text_files.matching(self.spark, [self.paths] if isinstance(self.paths, str) else self.paths)
+        chosen, packings = {}, {}
+        for path in found:
+            name = _dump_of(path)
+            if fnmatchcase(name, self.pattern) or fnmatchcase(path.rpartition("/")[2], self.pattern):
+                if (other := packings.setdefault(text_files.without_codec(path), path)) != path:
+                    raise ValueError(f"{other} and {path} are the same dump, whose comments would count twice")
+                chosen[path] = name
+        return chosen
 
 
-def _name_of(entry: str) -> str:
-    if not entry.startswith(_SPLIT_DUMP_PREFIX):
-        return entry
-    name = unquote(entry.removeprefix(_SPLIT_DUMP_PREFIX))
-    return "" if name == _EMPTY_PARTITION_VALUE else name
+def _dump_of(path: str) -> str:
+    if not (part := re.search(_PART_OF_SPLIT_DUMP, path)):
+        return text_files.without_codec(path.rpartition("/")[2])
+    return "" if part[1] == _EMPTY_PARTITION_VALUE else unquote(part[1])
+
+
+def _source_dump() -> Column:
+    """`_dump_of` the file that a row was read from. Spark escapes the name, and then the whole path again."""
+    escaped = F.regexp_extract("_metadata.file_path", _PART_OF_SPLIT_DUMP, 1)
+    return (
+        F.when(escaped == "", text_files.source_name_without_codec())
+        .when(escaped == _EMPTY_PARTITION_VALUE, "")
+        .otherwise(files.unescaped(files.unescaped(escaped)))
+    )
 
 
 def parse_lines(lines: DataFrame, fields: Iterable[str] = tuple(schemas.COMMENT)) -> DataFrame:
@@ -125,10 +144,21 @@ def mentioning(lines: DataFrame, days: Iterable[date]) -> DataFrame:
     return lines.where(reduce(or_, map(F.col("raw_line").contains, [*leading, r"\u003"])))
 
 
-def dump_name(month: date) -> str:
-    return f"comments_{month:%Y-%m}.json"
+def dump_name(month: date, naming: str = MONTHLY_NAMING) -> str:
+    return month.strftime(naming)
+
+
+def month_named(name: str, naming: str = MONTHLY_NAMING) -> date | None:
+    """The month whose dump has exactly this name, if there is one."""
+    try:
+        month = datetime.strptime(name, naming).date()
+    except ValueError:
+        return None
+    return month if dump_name(month, naming) == name else None
 
 
-def in_own_file(epoch: Column) -> Column:
+def in_own_file(epoch: Column, naming: str = MONTHLY_NAMING) -> Column:
     """Whether a line sits in the dump of the month in which it was written."""
-    return F.col("file_name") == F.concat(F.lit("comments_"), times.month_label(epoch), F.lit(".json"))
+    label = times.month_label(epoch)
+    fields = {"%Y": F.substring(label, 1, 4), "%m": F.substring(label, 6, 2)}
+    return F.col("file_name") == F.concat(*(fields.get(part, F.lit(part)) for part in re.split("(%[Ym])", naming)))

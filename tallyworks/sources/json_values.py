@@ -21,10 +21,14 @@ def parse_members(rows: DataFrame, text: Column, into: str) -> DataFrame:
 
 
 def each_member(rows: DataFrame, members: str) -> DataFrame:
-    """A row with `field_name` and marked `value` for every key of a column of members. A repeated key counts once."""
-    keyed = rows.withColumn("field_name", F.explode(F.array_distinct(F.map_keys(members))))
-    key = F.col("field_name")
-    return keyed.withColumns({"value": F.col(members)[key], "field_name": as_text(key)})
+    """A row with `field_name` and marked `value` for every key of a column of members; of a repeated key the last."""
+    keys, key, place = F.map_keys(members), F.col("field_name"), F.col("_place")
+    backwards = F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.reverse(keys))
+    entry = F.posexplode(members).alias("_place", "field_name", "value")
+    listed = rows.withColumn("_backwards", backwards).select("*", entry)
+    is_last = F.array_position("_backwards", key) == F.size("_backwards") - place
+    distinct = listed.where(F.col("_backwards").isNull() | is_last).drop("_backwards", "_place")
+    return distinct.withColumn("field_name", as_text(key))
 
 
 def members_of(value: Column) -> Column:

@@ -1,4 +1,5 @@
 import json
+import shlex
 
 import pytest
 
@@ -36,11 +37,14 @@ def test_a_missing_option_is_reported(capsys):
         ("refresh-ranking --pattern *01.json", "ranking", "n", [1]),
         ("activity --month 2015-02", "activity", "day_no", [6, 14]),
         ("words --days 2015-01-14 --min-count 1", "cloud_words", "word", ["roses"]),
+        ("archive-activity --month 2015-01", "monthly_activity", "day_no", [3, 14]),
+        ("load-typed", "typed_comments", "retrieved_on", [1, 1]),
+        ("sql --table posts --sql 'SELECT max(id) AS last FROM posts'", "answer", "last", ["02"]),
         ("merge-dumps", "comment_log", "id", ["01", "02"]),
     ],
 )
 def test_commands_on_dumps(spark, dumps, tmp_path, command, table, column, values):
-    cli.main(f"{command} --dumps {dumps} --output {tmp_path}".split(), spark)
+    cli.main(shlex.split(f"{command} --dumps {dumps} --output {tmp_path}"), spark)
     assert rows_of(read_table(spark, str(tmp_path), table), column) == [(value,) for value in values]
 
 

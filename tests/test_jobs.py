@@ -1,6 +1,7 @@
 """What the batch jobs store, and what happens when they are run again or stopped."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyworks.jobs import forecasts, ingest, reports
 from tallyworks.jobs.ranking import StoredRanking
+from tallyworks.operators.comments import dated, in_month
+from tallyworks.operators.forecasts import all_fields
 from tallyworks.plans import activity_sql, charts_sql, forecasts_sql, inputs
 from tallyworks.sources import schemas
 from tallyworks.sources.documents import save_documents
-from tallyworks.sources.dumps import DumpFolder
+from tallyworks.sources.dumps import DumpFiles
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.versioned import VersionedTable
 from tests.awkward_tables import epoch
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.stops import Stopped, stop_before_publishing
 
 
@@ -74,7 +77,7 @@ def test_rerunning_one_month_replaces_only_that_month(spark, tmp_path):
         (tmp_path / f"comments_2015-{month}.json").write_text(f"{line}\n" * comments)
 
     def totals(month=None):
-        series = reports.activity_report(DumpFolder(spark, str(tmp_path), "comments*"), f"{tmp_path}/out", month)
+        series = reports.activity_report(DumpFiles(spark, str(tmp_path), "comments*"), f"{tmp_path}/out", month)
         return rows_of(series.where("series = 'hourly'").select(F.month("period"), "n"))
 
     write_dump("02", 1)
@@ -186,7 +189,7 @@ def test_merging_a_dump_again_with_other_splits_changes_nothing(spark, tmp_path,
     archive, states = ingest.CommentArchive(spark, f"{tmp_path}/archive"), []
     for split_bytes in ("1m", "300"):
         configure("spark.sql.files.maxPartitionBytes", split_bytes)
-        archive.merge(DumpFolder(spark, f"{tmp_path}/dumps").lines())
+        archive.merge(DumpFiles(spark, f"{tmp_path}/dumps").lines())
         states.append((rows_of(archive.table.read()), rows_of(archive.quarantine.read())))
     assert states[0] == states[1]
     assert tuple(map(len, states[0])) == (20, 10)
@@ -201,3 +204,38 @@ def test_a_restart_of_the_forecast_reports_skips_finished_tables(spark, awkward_
     assert_matches_sql(forecasts.run_reports(spark, *folders, output), awkward_dir, forecasts_sql.CITY_OUTCOMES)
     names = ("failed_lookups", "unusable_responses", "locations", "city_hours", "series", "outcomes")
     assert {VersionedTable(spark, f"{output}/{name}").version for name in names} == {1}
+
+
+@pytest.mark.parametrize("job", ["load", "merges"])
+def test_a_query_on_one_month_opens_no_file_of_another(spark, tmp_path, job):
+    moments = ["2015-02-14", "2015-02-28 23:59:59", "2015-03-01", "2015-03-31 23:59:59", "2015-04-01", "2015-06-01"]
+    texts = [json.dumps({"id": moment, "retrieved_on": 1, "created_utc": epoch(moment)}) for moment in moments]
+    texts.append('{"id": "untimed", "retrieved_on": 1}')
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, raw_line string")
+    lines = lines.withColumn("file_name", F.lit("dump"))
+    if job == "load":
+        ingest.ingest(lines, str(tmp_path))
+    for delivery in ("line_id < 3", "line_id >= 3") if job == "merges" else ():
+        ingest.CommentArchive(spark, str(tmp_path)).merge(lines.where(delivery))
+    (june,) = tmp_path.glob("comment_log/*/part=2015-06-01/*.parquet")
+    june.write_text("ruined for the test")
+
+    comments = read_table(spark, str(tmp_path), "comment_log")
+    for chosen, expected in (
+        (in_month(comments, date(2015, 3, 1)), moments[2:4]),
+        (in_month(comments, date(2015, 3, 1), "America/New_York"), moments[3:5]),
+        (dated(comments, [date(2015, 2, 14), date(2015, 4, 1)]), moments[0:5:4]),
+    ):
+        assert re.search(r"PartitionFilters: \[[^\]]*part#", plan_of(chosen))
+        assert rows_of(chosen, "id") == [(moment,) for moment in expected]
+
+
+def test_a_column_of_the_callers_own_that_is_named_period_filters_nothing(spark):
+    comments = spark.sql(f"SELECT '{epoch('2015-03-02')}' AS created_utc, DATE '2020-01-01' AS period")
+    assert in_month(comments, date(2015, 3, 1)).count() == 1
+
+
+def test_a_temperature_of_any_size_is_converted(spark):
+    payload = json.dumps({"hourly": {"data": [{"temperature": 1e300}]}})
+    fields = all_fields(spark.createDataFrame([(1, payload)], "response_id long, payload string"))
+    assert rows_of(fields, "number_value") == [((1e300 - 32) * (5 / 9),)]

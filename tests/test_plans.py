@@ -38,6 +38,10 @@ from tests.compare import assert_matches_sql
 
 JOBS = {
     ingest.comment_ingest: ingest_sql.COMMENT_INGEST,
+    ingest.ingest_summary: ingest_sql.INGEST_SUMMARY,
+    ingest.dump_typed_load: ingest_sql.FIELD_TYPES,
+    ingest.dump_sql_run: ingest_sql.EDITING_BY_COMMUNITY,
+    ingest.comment_change_history: ingest_sql.CHANGE_HISTORY,
     ingest.comment_upsert: ingest_sql.COMMENT_UPSERT,
     ingest.comment_export_monthly: ingest_sql.COMMENT_EXPORT_MONTHLY,
     ingest.dump_file_audit: ingest_sql.DUMP_FILE_AUDIT,
@@ -61,6 +65,7 @@ JOBS = {
     activity.activity_report: activity_sql.ACTIVITY_REPORT,
     activity.comment_reports_run: activity_sql.REPORT_SIZES,
     activity.hourly_activity: activity_sql.HOURLY_ACTIVITY,
+    activity.ingested_hourly_activity: activity_sql.DUMPED_HOURLY_ACTIVITY,
     activity.gilded_hourly_activity: activity_sql.GILDED_HOURLY_ACTIVITY,
     activity.weekday_profile: activity_sql.WEEKDAY_PROFILE,
     activity.gilded_weekday_profile: activity_sql.GILDED_WEEKDAY_PROFILE,
@@ -81,6 +86,7 @@ JOBS = {
     words.word_cooccurrence: words_sql.WORD_COOCCURRENCE,
     words.community_term_matrix: words_sql.COMMUNITY_TERM_MATRIX,
     user_code.user_flat_map: user_code_sql.LINE_TOKENS,
+    user_code.user_table_function: user_code_sql.TOKENS_BY_DUMP,
     user_code.user_grouped_fold: user_code_sql.COMMUNITY_SCORES,
     matrices.sparse_validate: matrices_sql.SPARSE_CHECKS,
     matrices.dense_validate: matrices_sql.DENSE_CHECKS,
@@ -90,6 +96,7 @@ JOBS = {
     matrices.matrix_cell_grid: matrices_sql.CELL_GRID,
     matrices.matrix_transpose: matrices_sql.TRANSPOSES,
     matrices.matmul_sparse_sparse: matrices_sql.SPARSE_SPARSE_PRODUCTS,
+    matrices.matmul_bucketed: matrices_sql.SPARSE_SPARSE_PRODUCTS,
     matrices.matmul_dense_sparse: matrices_sql.DENSE_SPARSE_PRODUCTS,
     matrices.matmul_sparse_dense: matrices_sql.SPARSE_DENSE_PRODUCTS,
     matrices.matmul_dense_dense: matrices_sql.DENSE_DENSE_PRODUCTS,
@@ -99,6 +106,7 @@ JOBS = {
     matrices.matrix_norms: matrices_sql.NORMS,
     matrices.matrix_pagerank: matrices_sql.PAGERANK,
     forecasts.city_locations: forecasts_sql.CITY_LOCATIONS,
+    forecasts.city_nearest_forecast: forecasts_sql.NEAREST_FORECASTS,
     forecasts.hourly_forecast: forecasts_sql.HOURLY_FORECAST,
     forecasts.forecast_all_fields: forecasts_sql.ALL_HOURLY_FIELDS,
     forecasts.forecast_reports_run: forecasts_sql.CITY_OUTCOMES,
@@ -122,7 +130,8 @@ JOBS = {
 
 STEPS = {
     comments.text_line_scan: comments_sql.DUMP_LINES,
-    comments.json_scan: comments_sql.MARCH_DUMP,
+    comments.compressed_line_scan: comments_sql.DUMP_LINES,
+    comments.json_declared_scan: comments_sql.MARCH_DUMP,
     comments.json_glob_scan: comments_sql.MATCHING_DUMPS,
     comments.json_field_extract: comments_sql.LINE_FIELDS,
     comments.table_shape: comments_sql.TABLE_SHAPE,

@@ -2,6 +2,7 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.sources import stop_words, versioned, workspace
 from tallyworks.sources.documents import save_documents
-from tallyworks.sources.dumps import DumpFolder, custom_fields, mentioning, parse_lines
+from tallyworks.sources.dumps import DumpFiles, custom_fields, mentioning, parse_lines
 from tallyworks.sources.responses import located_lookups, saved_forecasts, saved_lookups
-from tallyworks.sources.tables import read_table, write_table
-from tallyworks.sources.versioned import VersionedTable
+from tallyworks.sources.tables import read_table, table_metrics, write_table
+from tallyworks.sources.versioned import EmptyResultError, VersionedTable
 from tests.compare import rows_of
 
 
@@ -59,13 +60,13 @@ def test_dumps_may_be_plain_or_compressed_and_are_chosen_by_pattern(spark, tmp_p
     (tmp_path / "comments 1+[a].json").write_text("one\ntwo\n")
     (tmp_path / "comments_2.json.gz").write_bytes(gzip.compress(b"three\n"))
     (tmp_path / "notes.txt").write_text("four\n")
-    dumps = DumpFolder(spark, str(tmp_path), "comments*")
+    dumps = DumpFiles(spark, str(tmp_path), "comments*")
     assert rows_of(dumps.lines(), "file_name", "raw_line") == [
         ("comments 1+[a].json", "one"),
         ("comments 1+[a].json", "two"),
-        ("comments_2.json.gz", "three"),
+        ("comments_2.json", "three"),
     ]
-    assert rows_of(dumps.lines(["comments_2.json.gz"]), "raw_line") == [("three",)]
+    assert rows_of(dumps.lines(["comments_2.json"]), "raw_line") == [("three",)]
     assert dumps.lines(["absent.json"]).isEmpty()
 
 
@@ -86,6 +87,24 @@ def test_writing_a_table_again_replaces_it_and_spares_other_files(spark, tmp_pat
     assert (tmp_path / "numbers" / "keep.txt").exists()
 
 
+def test_a_write_measures_its_rows_without_a_job_of_its_own(spark, tmp_path):
+    def jobs_of(action):
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "counted")
+        action()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    metrics = {"greatest": F.max("id"), "n_odd": F.count_if(F.col("id") % 2 == 1)}
+    assert jobs_of(lambda: write_table(spark.range(9), str(tmp_path), "numbers", metrics=metrics)) == 1
+    assert table_metrics(spark, str(tmp_path), "numbers") == {"n_rows": 9, "greatest": 8, "n_odd": 4}
+    table = VersionedTable(spark, f"{tmp_path}/numbers")
+    assert jobs_of(lambda: table.upsert(spark.range(3), ["id"], ["id"])) == 1
+    assert table.metrics == {"n_rows": 3}
+    write_table(spark.range(0).withColumn("day", F.current_date()), str(tmp_path), "numbers", "day", metrics)
+    assert table_metrics(spark, str(tmp_path), "numbers") == {"n_rows": 0, "greatest": None, "n_odd": 0}
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -119,6 +138,17 @@ class TestVersionedTable:
         assert rows_of(table.read()) == [(number,) for number in range(8)]
         assert (len(table.folders()), len(table.superseded_folders())) == (2, 2)
 
+    def test_a_write_that_needs_rows_and_has_none_changes_nothing(self, spark, table):
+        with pytest.raises(EmptyResultError):
+            table.replace(spark.range(4).where("id > rand() + 9"), ["1"], needs_rows=True)
+        assert (VersionedTable(spark, table.path).version, table.read().count()) == (1, 4)
+
+    def test_a_part_shows_no_row_that_is_outdated_by_another_part(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), F.col("day"))
+        for rows in ([("a", 1, 1), (None, 1, 1), ("c", 1, 1), ("d", 1, 1)], [("a", 2, 2), (None, 2, 2), ("c", 0, 2)]):
+            table.upsert(spark.createDataFrame(rows, "key string, age int, day int"), ["key"], ["age"])
+        assert [rows_of(table.read([day]), "key") for day in "12"] == [[("c",), ("d",)], [(None,), ("a",)]]
+
     def test_an_unwritten_table_needs_a_schema(self, spark, tmp_path):
         assert VersionedTable(spark, str(tmp_path), schema="id long").read().isEmpty()
         with pytest.raises(FileNotFoundError):
