@@ -4,6 +4,9 @@ An item's containment in a document is the share of its distinct shingles that t
 partitioned by size in powers of two, and each gets a bottom-k MinHash sketch whose length follows its
 partition's upper bound. A document is a candidate if it holds enough of a sketch, and exact containment decides.
 
+An item that is shorter than a shingle is one shingle of its own length. Each such length is a partition too, for
+which the documents are shingled at that width.
+
 A sketch is probed against all of a document's shingle hashes, so a long document cannot dilute the match as it
 would a Jaccard estimate. And a sketch is longer than the number of shingles that a match may lack, so no match
 is missed. The corpus is read once; Bloom filters keep all but the matching shingles out of the shuffle.
@@ -12,6 +15,8 @@ Wording that many items share, such as a task's instructions, enters a sketch la
 that wording would be a candidate for every one of those items.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -37,10 +42,11 @@ def find_leaks(
 ) -> DataFrame:
     """`doc_id, item_id, shared_shingles, item_shingles, containment` for every item that a document contains.
 
-    The benchmark has `item_id` and `text`. Case, punctuation and spacing are ignored. A text of fewer words
-    than a shingle is one shingle, so such an item matches only a document of the same words. Null and wordless
-    texts match nothing. Repeated rows of either table count once, null ids are passed on, and a containment of
-    exactly `min_containment` is a match.
+    The benchmark has `item_id` and `text`. Case, punctuation and spacing are ignored, and in scripts without
+    spaces each character is a word. An item of fewer words than a shingle is found wherever they stand in a row,
+    so leave out items that are mere everyday phrases. Null and wordless texts match nothing. Repeated rows of either
+    table count once, null ids are passed on, and a containment of exactly `min_containment` is a match. Texts of
+    any length are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     leaks = _leaks(docs, benchmark, shingle_words, min_containment)
     return leaks.select("key.doc_id", "item.item_id", "shared_shingles", "item_shingles", "containment")
@@ -68,7 +74,7 @@ def sketch_plan(sizes: np.ndarray, min_containment: float) -> tuple[np.ndarray,
 def index_items(
     benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT
 ) -> tuple[DataFrame, DataFrame]:
-    """Two stored tables: all distinct shingles of every item, and the values `item, hash, needed_hits` of its sketch."""
+    """Two stored tables: all distinct shingles of every item, and its sketch's values `item, hash, needed_hits`."""
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment lies above 0 and at most at 1")
     items = materialize(_item_shingles(benchmark, shingle_words, min_containment))
@@ -81,7 +87,8 @@ def index_items(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     items, sketches = index_items(benchmark, shingle_words, min_containment)
-    hits = materialize(_matching_shingles(docs, BloomFilter.of(sketches), BloomFilter.of(items), shingle_words))
+    widths = [width for (width,) in items.select(F.size(F.split("shingle", " "))).distinct().collect()]
+    hits = materialize(_matching_shingles(docs, BloomFilter.of(sketches), BloomFilter.of(items), widths))
 
     sketch_hits = product_join(hits.where("in_sketch").select("key", "hash"), sketches, ["hash"])
     counted = sketch_hits.groupBy("key", "item", "needed_hits").count()
@@ -119,11 +126,15 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int, min_containment: fl
     return corpus.map_texts(benchmark.select(item.alias("item"), corpus.text()).distinct(), shingled, schema)
 
 
-def _matching_shingles(docs: DataFrame, in_sketch: BloomFilter, in_item: BloomFilter, shingle_words: int) -> DataFrame:
+def _matching_shingles(docs: DataFrame, in_sketch: BloomFilter, in_item: BloomFilter, widths: list[int]) -> DataFrame:
     """For the documents that may hold a sketch value: their distinct shingles that may belong to an item."""
 
-    def probed(batch: pa.RecordBatch) -> corpus.Columns:
-        shingles = Words.normalised(batch["text"]).shingles(shingle_words)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        for batch in corpus.text_slices(batches):
+            words = Words.normalised(batch["text"])
+            yield from (probed(batch, words.shingles(width)) for width in widths)
+
+    def probed(batch: pa.RecordBatch, shingles: Shingles) -> corpus.Columns:
         sketch_hits = np.flatnonzero(in_sketch.may_hold(shingles.hashes))
         suspects = np.unique(np.searchsorted(shingles.bounds, sketch_hits, "right") - 1)
         places = ranges(shingles.bounds[suspects], np.diff(shingles.bounds)[suspects])
@@ -136,7 +147,7 @@ def _matching_shingles(docs: DataFrame, in_sketch: BloomFilter, in_item: BloomFi
         }
 
     schema = f"key {corpus.ROW_KEY_TYPE}, shingle string, hash long, in_sketch boolean"
-    return corpus.map_texts(docs.select(corpus.row_key(), corpus.text()), probed, schema)
+    return corpus.map_batches(docs.select(corpus.row_key(), corpus.text()), run, schema)
 
 
 def _distinct(shingles: Shingles, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -1,12 +1,15 @@
 """DuckDB SQL that states, by comparing everything with everything, what the indexed searches should find."""
 
-BENCHMARK_LEAKS = r"""
+from tallyworks.llm.scripts import UNSPACED_CHARACTER
+
+BENCHMARK_LEAKS = rf"""
 WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION
     SELECT true, item_id, text FROM benchmark
 ), worded AS MATERIALIZED (
-    SELECT is_item, id, row_number() OVER () AS text_no, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words
+    SELECT is_item, id, row_number() OVER () AS text_no,
+        regexp_extract_all(regexp_replace(lower(text), '{UNSPACED_CHARACTER}', ' \0 ', 'g'), '[\pL\pN\pM]+') AS words
     FROM texts
 ), placed AS (
     SELECT is_item, id, text_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
@@ -15,7 +18,7 @@ WITH texts AS (
     SELECT DISTINCT is_item, id, text_no, string_agg(word, ' ') OVER five_words AS shingle
     FROM placed
     WINDOW five_words AS (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(n_words - 4, 1)
+    QUALIFY place <= n_words - 4
 ), items AS (
     SELECT id, text_no, shingle, count(*) OVER (PARTITION BY text_no) AS item_shingles FROM shingles WHERE is_item
 )
@@ -25,6 +28,10 @@ FROM shingles AS docs JOIN items USING (shingle)
 WHERE NOT docs.is_item
 GROUP BY docs.id, docs.text_no, items.id, items.text_no, item_shingles
 HAVING containment >= 0.8
+UNION ALL
+SELECT docs.id, items.id, 1, 1, 1
+FROM worded AS docs JOIN worded AS items ON NOT docs.is_item AND items.is_item AND len(items.words) BETWEEN 1 AND 4
+WHERE contains(' ' || array_to_string(docs.words, ' ') || ' ', ' ' || array_to_string(items.words, ' ') || ' ')
 """
 
 EMBEDDING_GROUPS = """

@@ -31,6 +31,12 @@ SCRIPT_RANGES = {
     "han_and_kana": ((0x3005, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)),
 }
 
+# The scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = ("thai", "lao", "myanmar", "khmer", "han_and_kana")
+UNSPACED_RANGES = [block for name in UNSPACED_SCRIPTS for block in SCRIPT_RANGES[name]]
+# The same as a character class of a regular expression.
+UNSPACED_CHARACTER = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_RANGES) + "]"
+
 # The numbers that `script_of` gives. The named scripts follow them.
 NO_LETTER, MARK, OTHER_SCRIPT = range(3)
 SCRIPT_COUNT = OTHER_SCRIPT + 1 + len(SCRIPT_RANGES)
@@ -44,3 +50,7 @@ def script_of(character: str) -> int:
         if any(first <= point <= last for first, last in blocks):
             return number
     return OTHER_SCRIPT
+
+
+def is_unspaced(character: str) -> bool:
+    return any(first <= ord(character) <= last for first, last in UNSPACED_RANGES)

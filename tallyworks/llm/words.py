@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tallyworks.llm.arrays import bounds_of, from_binary, owners, ranges, scramble, to_binary
+from tallyworks.llm.scripts import UNSPACED_CHARACTER
 
 # A table for `bytes.translate` that lower-cases A-Z and blanks all ASCII other than letters and digits.
 ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -42,8 +43,9 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> "Words":
-        """The runs of letters, marks and digits, in lower case."""
-        return cls.ascii_folded(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+        """The runs of letters, marks and digits, in lower case. In scripts without spaces each character is a word."""
+        separated = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+        return cls.ascii_folded(pc.replace_substring_regex(separated, UNSPACED_CHARACTER, r" \0 "))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -52,12 +54,12 @@ class Words:
     def shingles(self, width: int) -> "Shingles":
         """Every `width` consecutive words. A shorter text is one shingle, and an empty text has none."""
         counts = np.maximum(self.sizes - width + 1, self.sizes > 0)
-        # Zeros after every text keep a shingle from reaching into the next.
+        # Zeros after every text keep a shingle from reaching into the next, and do not change a short one's hash.
         padded_starts = self.bounds + np.arange(len(self.bounds)) * width
         padded = np.zeros(padded_starts[-1] + width, np.uint64)
         padded[ranges(padded_starts[:-1], self.sizes)] = string_hashes(self.vocabulary)[self.codes]
         rolled = np.zeros(padded_starts[-1], np.uint64)
-        for offset in range(width):
+        for offset in reversed(range(width)):
             rolled = rolled * _ODD_MULTIPLIER + padded[offset : offset + len(rolled)]
         return Shingles(self, width, scramble(rolled[ranges(padded_starts[:-1], counts)]), bounds_of(counts))
 

@@ -6,20 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import bloom, decontamination, queries
-from tests.compare import rows_of
+from tallyworks.llm import bloom, decontamination, queries, queries_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.llm.samples import ODD_ROWS, documents, in_order, odd_documents, prose
 
 
-def plain_shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+def plain_words(text):
+    return re.findall(r"[\u3041-\u9fff]|[^\W_\u3041-\u9fff]+", (text or "").lower())
 
 
 def plain_leaks(docs, items):
-    docs, items = ([(key, plain_shingles(text)) for key, text in set(rows)] for rows in (docs, items))
-    items = [(item_id, item) for item_id, item in items if item]
-    overlaps = ((doc_id, item_id, len(doc & item), len(item)) for doc_id, doc in docs for item_id, item in items)
+    """Look for each item's stretches of five words, or else for all of it, in the wording of every document."""
+    docs, overlaps = [(doc_id, f" {' '.join(plain_words(text))} ") for doc_id, text in set(docs)], []
+    for item_id, words in ((item_id, plain_words(text)) for item_id, text in set(items) if plain_words(text)):
+        stretches = {f" {' '.join(words[start : start + 5])} " for start in range(max(len(words) - 4, 1))}
+        overlaps += [(doc_id, item_id, sum(part in doc for part in stretches), len(stretches)) for doc_id, doc in docs]
     return in_order((*row, row[2] / row[3]) for row in overlaps if row[2] / row[3] >= 0.8)
 
 
@@ -49,6 +50,20 @@ def test_partial_copies_of_items_of_every_size_equal_brute_force(spark, monkeypa
     assert rows_of(decontamination.find_leaks(documents(spark, docs), benchmark(spark, items))) == expected
 
 
+def test_short_and_unspaced_items_are_found_inside_long_texts(spark, tmp_path):
+    # The questions are made up for the test.
+    items = ["Jupiter", "largest planet", "Name the moon!", "name the largest planet", "太阳系中最大的行星叫什么名字？", "木星"]
+    quoted = ["NAME the\nlargest planet?", "请问：太阳系中最大的行星叫什么名字呢", "是木星Jupiter吧", "name the moons, largest of planets"]
+    docs = [(number, f"{prose(number, 3000)} {text} {prose(9, 50)}") for number, text in enumerate(quoted)]
+    docs += [(4, "name the moon"), (5, "largest"), (6, "planet")]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_leaks(spark, str(tmp_path))
+    assert rows_of(found) == plain_leaks(docs, enumerate(items))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 1), (0, 3), (1, 4), (2, 0), (2, 5), (4, 2)]
+    assert_matches_sql(found, str(tmp_path), queries_sql.BENCHMARK_LEAKS)
+
+
 def test_instructions_that_all_items_share_make_no_candidates(spark):
     instructions = prose(2000, 40)
     items = [(number, f"{instructions} {prose(1000 + number, 25)}") for number in range(60)]
@@ -79,6 +94,7 @@ def test_odd_rows(spark):
     assert rows_of(decontamination.find_leaks(docs, benchmark(spark, items))) == plain_leaks(ODD_ROWS, items)
     kept = decontamination.drop_contaminated(docs, benchmark(spark, items))
     leaking = {"42", prose(4), prose(6), prose(55), prose(7, 70_000)}
+    leaking |= {text for _, text in ODD_ROWS if "ka" in plain_words(text)}
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == in_order(row for row in ODD_ROWS if row[1] not in leaking)
 
