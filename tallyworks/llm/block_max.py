@@ -1,67 +1,119 @@
-"""Exact top-k search by dot product over a block-max inverted index (Ding and Suel, 2011).
+"""Exact top-k search by dot product over a block-max inverted index (Ding and Suel, 2011), for many queries at once.
 
-Entries are numbered and cut into blocks. Each term's postings are kept per block, with their largest weight.
-These maxima bound what a block can score, so blocks are read best first until none can change the result.
+Entries are cut into blocks. A short posting list is simply read, as bounding it would cost as much. A long one is
+kept per block, with its largest weight there. These maxima bound what a block can score, so a query reads its most
+promising block first, and then only those that could still change its result.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallyworks.llm.arrays import ranges
+from tallyworks.llm.arrays import bounded_runs, bounds_of, owners, ranges, run_sums
 
-BLOCK_SIZE = 32
-FIRST_BLOCKS = 16
+BLOCK_SIZE = 128
+# A posting list is long if it has this share of the entries.
+LONG_LIST_SHARE = 1 / 16
+CELLS_PER_STEP = 2**21
+# On this grid the product of two unit vectors is summed without rounding, and so is the same in any batch.
+GRID = 2.0**24
 
 
 @dataclass(frozen=True)
-class BlockMaxIndex:
-    """Term t has the runs `term_bounds[t]:term_bounds[t + 1]`, one for each block that it occurs in.
+class Vectors:
+    """Sparse vectors of length 1 or less: vector i has `terms[bounds[i]:bounds[i + 1]]`, with positive `weights`."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def __getitem__(self, some: slice) -> "Vectors":
+        bounds = self.bounds[some.start : some.stop + 1]
+        return Vectors(self.terms[bounds[0] : bounds[-1]], self.weights[bounds[0] : bounds[-1]], bounds - bounds[0])
 
-    Run r has the postings `run_bounds[r]:run_bounds[r + 1]` of `entries` and `weights`.
-    """
 
-    term_bounds: np.ndarray
-    run_blocks: np.ndarray
-    run_maxima: np.ndarray
-    run_bounds: np.ndarray
+@dataclass(frozen=True)
+class BlockMaxIndex:
+    """Slot s holds `entries[s]`. Term t has either the postings `bounds[t]:bounds[t + 1]` of `slots` and `weights`,
+    or in each block b the row `blocks[b, long_lists[t]]`, whose maximum is `maxima[long_lists[t], b]`."""
+
     entries: np.ndarray
+    bounds: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
+    long_lists: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
 
     @classmethod
-    def of(cls, entries: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int) -> "BlockMaxIndex":
-        """Index postings with positive weights, one for each entry and term."""
-        order = np.lexsort((entries, terms))
-        entries, terms, weights = entries[order], terms[order], weights[order]
-        starts = np.flatnonzero(np.diff(terms << 32 | entries // BLOCK_SIZE, prepend=-1))
-        term_bounds = np.searchsorted(terms[starts], np.arange(term_count + 1))
-        maxima = np.maximum.reduceat(weights, starts)
-        return cls(term_bounds, entries[starts] // BLOCK_SIZE, maxima, np.append(starts, len(terms)), entries, weights)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` entries with the greatest positive products, and these products. Ties go to the lower entry."""
-        run_counts = self.term_bounds[terms + 1] - self.term_bounds[terms]
-        runs, factors = ranges(self.term_bounds[terms], run_counts), np.repeat(weights, run_counts)
-        blocks = self.run_blocks[runs]
-        # Ceilings and products are summed in the same order, so rounding never lifts a product above its ceiling.
-        ceilings = np.bincount(blocks, factors * self.run_maxima[runs])
-        best_first = np.argsort(-ceilings, kind="stable")
-        turns = np.argsort(best_first)[blocks]
-
-        found, products = np.zeros(0, np.int64), np.zeros(0)
-        done, due = 0, min(FIRST_BLOCKS, len(ceilings))
-        while done < due:
-            chosen = np.flatnonzero((turns >= done) & (turns < due))
-            starts = self.run_bounds[runs[chosen]]
-            sizes = self.run_bounds[runs[chosen] + 1] - starts
-            postings = ranges(starts, sizes)
-            slots = np.repeat(turns[chosen] * BLOCK_SIZE, sizes) + self.entries[postings] % BLOCK_SIZE
-            sums = np.bincount(slots, np.repeat(factors[chosen], sizes) * self.weights[postings])
-            slots = np.flatnonzero(sums >= products[-1] if len(found) == k else sums > 0)
-            found = np.concatenate([found, best_first[slots // BLOCK_SIZE] * BLOCK_SIZE + slots % BLOCK_SIZE])
-            products = np.concatenate([products, sums[slots]])
-            kept = np.lexsort((found, -products))[:k]
-            found, products = found[kept], products[kept]
-            promising = np.count_nonzero(ceilings >= products[-1] if len(found) == k else ceilings)
-            done, due = due, min(promising, 8 * due)
-        return found, products
+    def of(cls, vectors: Vectors, term_count: int) -> "BlockMaxIndex":
+        terms, holders, weights = vectors.terms, owners(vectors.bounds), _on_grid(vectors.weights).astype(np.float32)
+        sizes = np.bincount(terms, minlength=term_count)
+        is_long = sizes > LONG_LIST_SHARE * max(len(vectors), BLOCK_SIZE)
+        long_lists, in_long = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32), is_long[terms]
+
+        # Maxima are tight if a block's entries are alike: in their most widespread term, and in what such terms weigh.
+        widest = np.zeros(len(vectors), np.int64)
+        np.maximum.at(widest, holders, sizes[terms])
+        entries = np.lexsort((run_sums(weights**2 * in_long, vectors.bounds), widest))
+        slots = np.argsort(entries).astype(np.int32)[holders]
+
+        blocks = np.zeros((len(vectors) // BLOCK_SIZE + 1, is_long.sum(), BLOCK_SIZE), np.float32)
+        blocks[slots[in_long] // BLOCK_SIZE, long_lists[terms[in_long]], slots[in_long] % BLOCK_SIZE] = weights[in_long]
+        short = np.flatnonzero(~in_long)[np.argsort(terms[~in_long], kind="stable")]
+        short_lists = bounds_of(sizes * ~is_long), slots[short], weights[short]
+        return cls(entries, *short_lists, long_lists, blocks, blocks.max(axis=2).T)
+
+    def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query a row of the `k` entries with the greatest positive products, and a row of these products.
+
+        Ties go to the lower entry. Where fewer entries share a term with a query, its rows end in -1 and in 0.
+        """
+        entries, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+        postings = run_sums(np.diff(self.bounds)[queries.terms], queries.bounds)
+        for some in bounded_runs(postings + len(self.blocks) * BLOCK_SIZE + len(self.maxima), CELLS_PER_STEP):
+            sums = self._sums(queries[some], k)
+            rows, slots = np.nonzero(sums >= _bars(sums, k))
+            order = np.lexsort((self.entries[slots], -sums[rows, slots], rows))
+            ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            rows, slots, ranks = rows[ranks < k], slots[order][ranks < k], ranks[ranks < k]
+            entries[some][rows, ranks], products[some][rows, ranks] = self.entries[slots], sums[rows, slots]
+        return entries, products
+
+    def _sums(self, queries: Vectors, k: int) -> np.ndarray:
+        """A row per query and a column per slot: the product, or less in blocks that cannot hold one of the best."""
+        rows, weights, width = owners(queries.bounds), _on_grid(queries.weights), len(self.blocks) * BLOCK_SIZE
+        sizes = self.bounds[queries.terms + 1] - self.bounds[queries.terms]
+        postings = ranges(self.bounds[queries.terms], sizes)
+        cells, parts = np.repeat(rows * width, sizes), np.repeat(weights, sizes)
+        cells += self.slots[postings]
+        parts *= self.weights[postings]
+        sums = np.bincount(cells, parts, len(queries) * width).astype(np.float64, copy=False).reshape(-1, width)
+
+        factors, lists = np.zeros((len(queries), len(self.maxima))), self.long_lists[queries.terms]
+        factors[rows[lists >= 0], lists[lists >= 0]] = weights[lists >= 0]
+        by_block, headroom = sums.reshape(len(queries), -1, BLOCK_SIZE), factors @ self.maxima
+        ceilings = by_block.max(axis=2) + headroom
+        is_first = np.arange(len(self.blocks)) == ceilings.argmax(axis=1)[:, None]
+        self._read(is_first, factors, by_block)
+        self._read(~is_first & (headroom > 0) & (ceilings >= _bars(sums, k)), factors, by_block)
+        return sums
+
+    def _read(self, wanted: np.ndarray, factors: np.ndarray, sums: np.ndarray) -> None:
+        """Add what the long lists give to `sums[query, block]`, wherever that is wanted."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            queries = np.flatnonzero(wanted[:, block])
+            sums[queries, block] += factors[queries] @ self.blocks[block]
+
+
+def _on_grid(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights * GRID) / GRID
+
+
+def _bars(sums: np.ndarray, k: int) -> np.ndarray:
+    """For each row the least positive sum that can be among its best `k`."""
+    place = max(sums.shape[1] - k, 0)
+    return np.partition(sums, place, axis=1)[:, place, None].clip(min=GRID**-2)

@@ -6,20 +6,19 @@ turns a vote into a calibrated chance. The index has a bounded size and travels
 shuffles nothing.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
-from tallyworks.llm.arrays import from_lists, owners, to_lists
-from tallyworks.llm.block_max import BlockMaxIndex
+from tallyworks.llm.arrays import bounds_of, from_lists, owners, to_lists
+from tallyworks.llm.block_max import BlockMaxIndex, Vectors
 from tallyworks.llm.logistic import fit_logistic, sigmoid
-from tallyworks.llm.toxicity_terms import TermCounts, choose_dimensions, inverse_document_frequencies
+from tallyworks.llm.toxicity_terms import TermSpace
 from tallyworks.llm.words import Words
 from tallyworks.operators.ordering import top_k
 from tallyworks.operators.sizing import across_cores
@@ -27,7 +26,7 @@ from tallyworks.sources.workspace import materialize
 
 NEIGHBOURS = 10
 EXAMPLES_PER_CLASS = 10_000
-MAX_TERMS = 4096
+BYTES_PER_CLASS = 8_000_000
 
 EVIDENCE_EXAMPLES = 3
 EVIDENCE_TERMS = 5
@@ -40,32 +39,25 @@ VOTE_SMOOTHING = 0.001
 
 @dataclass(frozen=True)
 class Examples:
-    """The labelled texts. Those with equal vectors are one entry, which counts `toxic` and `clean` texts."""
+    """The labelled texts by ascending id. Both arrays end in one more value, which stands for no example."""
 
+    space: TermSpace
     index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
-    clean: np.ndarray
     neighbours: int
 
-    def vote(self, entries: np.ndarray, cosines: np.ndarray, absent: tuple[int, bool] | None = None) -> float:
-        """The log odds of toxic among these entries, or 0 for none. `absent` leaves out one text: entry and label."""
-        toxic, clean = self.toxic[entries], self.clean[entries]
-        if absent:
-            (toxic if absent[1] else clean)[entries == absent[0]] -= 1
-        voters = np.flatnonzero(toxic + clean)[: self.neighbours]
-        texts = (toxic + clean)[voters]
-        weights = texts.clip(max=self.neighbours) / (1 - cosines[voters] + MIN_DISTANCE) ** 2
-        share = weights @ (toxic[voters] / texts) / weights.sum() if len(voters) else 0.0
-        return float(np.log((share + VOTE_SMOOTHING) / (1 - share + VOTE_SMOOTHING)))
+    def votes(self, entries: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """For each row of neighbours, the log odds of toxic among them. Having none counts as all being clean."""
+        weights = (entries >= 0) / (1 - cosines + MIN_DISTANCE) ** 2
+        shares = (weights * self.toxic[entries]).sum(axis=1) / np.where(entries[:, 0] >= 0, weights.sum(axis=1), 1)
+        return np.log((shares + VOTE_SMOOTHING) / (1 - shares + VOTE_SMOOTHING))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """`calibration` is the slope and the intercept that lead from a vote to the log odds of being toxic."""
 
-    dimensions: pa.Array
-    idf: np.ndarray
     examples: Examples
     calibration: np.ndarray
 
@@ -75,80 +67,77 @@ def fit(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     examples_per_class: int = EXAMPLES_PER_CLASS,
-    max_terms: int = MAX_TERMS,
+    bytes_per_class: int = BYTES_PER_CLASS,
 ) -> ToxicityModel:
     """Learn from labels `doc_id, toxic` (0 or 1); document frequencies come from all documents.
 
-    The examples are a sample of about `examples_per_class` toxic and as many clean documents, in which copies
-    and near copies count once. Null labels, null ids and wordless texts are ignored; an id with both labels is toxic.
+    The examples are a random sample of whole texts: of each label about `examples_per_class`, and at most
+    `bytes_per_class`. That bounds the model, which has all of their terms. Copies and near copies count once.
+    Null labels, null ids and wordless texts are ignored; an id with both labels is toxic.
     """
-    sample, class_weights = _sample(docs, labels, examples_per_class)
-    dimensions = choose_dimensions(sample, max_terms)
-    counted = materialize(_term_counts(docs, dimensions))
-    idf = inverse_document_frequencies(counted, len(dimensions))
-
-    by_vector = counted.join(F.broadcast(sample.select("key", "toxic")), "key").distinct().groupBy("terms", "counts")
-    entries = by_vector.agg(
-        F.min("key").alias("key"), F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
-    )
-    # Entries with like terms get neighbouring numbers, which makes the maxima of their blocks tight.
-    entries = entries.orderBy(F.size("terms"), "terms", "counts").withColumn("doc_id", F.col("key.doc_id")).toArrow()
-    vectors = _vectors(entries)
-    index = BlockMaxIndex.of(owners(vectors.bounds), vectors.terms, vectors.unit_weights(idf), len(dimensions))
-    examples = Examples(index, *(entries[name].to_numpy() for name in ("doc_id", "toxic", "clean")), neighbours)
-
-    numbered = entries.select(["terms", "counts"]).append_column("entry", pa.array(range(len(entries)), pa.int64()))
-    votes = _votes_of_the_others(across_cores(docs.sparkSession.createDataFrame(numbered)), examples, idf)
-    return ToxicityModel(dimensions, idf, examples, _calibration(votes.toArrow(), class_weights))
+    sample, class_weights = _sample(docs, labels, examples_per_class, bytes_per_class)
+    space = TermSpace.fit(docs, sample)
+
+    def vectorised(batch: pa.RecordBatch) -> corpus.Columns:
+        vectors = space.vectors(batch["text"])
+        terms, weights = (to_lists(values, vectors.bounds) for values in (vectors.terms, vectors.weights))
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": terms, "weights": weights}
+
+    schema = "doc_id long, toxic boolean, terms array<int>, weights array<double>"
+    entries = corpus.map_texts(sample, vectorised, schema).toArrow().sort_by("doc_id")
+    vectors = Vectors(from_lists(entries["terms"])[0], *from_lists(entries["weights"]))
+    doc_ids, toxic = (np.append(entries[name].to_numpy(), False) for name in ("doc_id", "toxic"))
+    examples = Examples(space, BlockMaxIndex.of(vectors, len(space.terms)), doc_ids, toxic, neighbours)
+    return ToxicityModel(examples, _calibration(_votes_of_the_others(sample, examples).toArrow(), class_weights))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id, score, terms, examples` for every row, also repeated ones and those with a null id.
 
-    `score` is the chance that the text is toxic. The evidence is the text's weightiest `terms`, and its nearest
-    `examples` with their `doc_id`, `cosine` and `toxic` share. Equally near examples go by their number of terms,
-    then by the terms themselves. A null or wordless text has no neighbours, which counts as a vote for clean.
-    A model without any toxic example gives low scores throughout.
+    `score` is the chance that the text is toxic. The evidence is the text's weightiest telling `terms`, and its
+    nearest `examples` with their `doc_id`, `cosine` and label `toxic`. Equally near examples go by id. A null or
+    wordless text has no neighbours, which counts as a vote for clean, and a model without any toxic example gives
+    low scores throughout. A text of any length is read whole, other columns are ignored, and no rows give no rows.
     """
-    examples, names = model.examples, model.dimensions.to_pylist()
-
-    def verdict(terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[str], list[tuple]]:
-        entries, cosines = examples.index.search(terms, weights, examples.neighbours)
-        shown = entries[:EVIDENCE_EXAMPLES]
-        shares = examples.toxic[shown] / (examples.toxic[shown] + examples.clean[shown])
-        weightiest = terms[np.argsort(-weights, kind="stable")]
-        return (
-            examples.vote(entries, cosines),
-            [names[term] for term in weightiest[weightiest != len(names) - 1][:EVIDENCE_TERMS]],
-            list(zip(examples.doc_ids[shown].tolist(), cosines.tolist(), shares.tolist())),
-        )
+    examples = model.examples
 
     def scored(batch: pa.RecordBatch) -> corpus.Columns:
-        verdicts, by_vector = [], {}
-        for terms, weights in _each_vector(TermCounts.of(batch["text"], model.dimensions), model.idf):
-            vector = terms.tobytes() + weights.tobytes()
-            if vector not in by_vector:
-                by_vector[vector] = verdict(terms, weights)
-            verdicts.append(by_vector[vector])
-        votes, terms, nearest = zip(*verdicts)
-        scores = sigmoid(model.calibration[0] * np.array(votes) + model.calibration[1])
-        return {"doc_id": batch["doc_id"], "score": scores, "terms": terms, "examples": nearest}
+        vectors = examples.space.vectors(batch["text"])
+        entries, cosines = examples.index.search(vectors, examples.neighbours)
+        shown = (entries >= 0) & (np.arange(examples.neighbours) < EVIDENCE_EXAMPLES)
+        cited = [examples.doc_ids[entries[shown]], cosines[shown].clip(max=1), examples.toxic[entries[shown]]]
+        return {
+            "doc_id": batch["doc_id"],
+            "score": sigmoid(model.calibration[0] * examples.votes(entries, cosines) + model.calibration[1]),
+            "terms": _weightiest_terms(vectors, examples.space),
+            "examples": to_lists(pa.StructArray.from_arrays(cited, _EXAMPLE_FIELDS), bounds_of(shown.sum(axis=1))),
+        }
 
     schema = """doc_id long, score double, terms array<string>,
-        examples array<struct<doc_id: long, cosine: double, toxic: double>>"""
+        examples array<struct<doc_id: long, cosine: double, toxic: boolean>>"""
     return corpus.map_texts(docs.select(corpus.doc_id(), corpus.text()), scored, schema)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, np.ndarray]:
-    """The examples `key, toxic, text`, and how many clean and toxic documents each of them stands for."""
+_EXAMPLE_FIELDS = ("doc_id", "cosine", "toxic")
+
+
+def _sample(docs: DataFrame, labels: DataFrame, per_class: int, class_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    """The stored examples `doc_id, toxic, text`, and how many clean and toxic documents each of them stands for."""
+
+    def class_sizes(rows: DataFrame) -> np.ndarray:
+        return np.array(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()).clip(min=1)
+
     known = labels.select(corpus.doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = materialize(known.join(docs.select(corpus.doc_id()).distinct(), "doc_id", "semi"))
-    sizes = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    clean_share, toxic_share = (min(per_class / max(size, 1), 1.0) for size in sizes)
-    chosen = known.where(corpus.in_sample(F.when(F.col("toxic"), toxic_share).otherwise(clean_share), "doc_id"))
+    lengths = docs.groupBy(corpus.doc_id()).agg(F.max(F.octet_length(corpus.text())).alias("bytes"))
+    known = materialize(known.join(lengths, "doc_id").where(F.col("bytes") <= class_bytes))
+    sizes = class_sizes(known)
+    clean_share, toxic_share = (per_class / sizes).tolist()
+    drawn = known.where(corpus.in_sample(F.when(F.col("toxic"), toxic_share).otherwise(clean_share), "doc_id"))
+    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
+    chosen = materialize(drawn.withColumn("bytes", so_far).where(F.col("bytes") <= class_bytes))
     texts = docs.select(corpus.doc_id(), "text").join(F.broadcast(chosen), "doc_id")
-    return _originals(texts), 1 / np.array([clean_share, toxic_share])
+    return across_cores(materialize(_originals(texts))), sizes / class_sizes(chosen)
 
 
 def _originals(texts: DataFrame) -> DataFrame:
@@ -169,53 +158,38 @@ def _originals(texts: DataFrame) -> DataFrame:
     values = sketched.select("key", "toxic", F.explode("sketch").alias("value"))
     firsts = values.groupBy("value", "toxic").agg(F.min("key").alias("key")).groupBy("key").count()
     originals = sketched.join(F.broadcast(materialize(firsts)), "key").where(2 * F.col("count") > F.size("sketch"))
-    return originals.select("key", "toxic", "text")
-
-
-def _term_counts(docs: DataFrame, dimensions: pa.Array) -> DataFrame:
-    def counted(batch: pa.RecordBatch) -> corpus.Columns:
-        found = TermCounts.of(batch["text"], dimensions)
-        lists = {"terms": to_lists(found.terms, found.bounds), "counts": to_lists(found.counts, found.bounds)}
-        return {"key": batch["key"]} | lists
-
-    schema = f"key {corpus.ROW_KEY_TYPE}, terms array<long>, counts array<long>"
-    return corpus.map_texts(docs.select(corpus.row_key(), corpus.text()), counted, schema)
-
-
-def _vectors(rows: pa.Table | pa.RecordBatch) -> TermCounts:
-    return TermCounts(from_lists(rows["terms"])[0], *from_lists(rows["counts"]))
+    return originals.select("doc_id", "toxic", "text")
 
 
-def _each_vector(vectors: TermCounts, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    weights = vectors.unit_weights(idf)
-    for start, stop in pairwise(vectors.bounds.tolist()):
-        yield vectors.terms[start:stop], weights[start:stop]
+def _weightiest_terms(vectors: Vectors, space: TermSpace) -> pa.Array:
+    telling = space.is_telling[vectors.terms]
+    texts, terms = owners(vectors.bounds)[telling], vectors.terms[telling]
+    terms = terms[np.lexsort((terms, -vectors.weights[telling], texts))]
+    shown = np.arange(len(texts)) - np.searchsorted(texts, texts) < EVIDENCE_TERMS
+    bounds = bounds_of(np.bincount(texts[shown], minlength=len(vectors)))
+    return to_lists(space.terms.take(terms[shown]).cast(pa.string()), bounds)
 
 
-def _votes_of_the_others(entries: DataFrame, examples: Examples, idf: np.ndarray) -> DataFrame:
-    """`entry, toxic, texts, vote`: for each label of each entry, the vote with one such text left out."""
+def _votes_of_the_others(sample: DataFrame, examples: Examples) -> DataFrame:
+    """`doc_id, toxic, vote`: the vote on each example, with itself left out."""
 
-    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-        for batch in batches:
-            rows = []
-            for entry, vector in zip(batch["entry"].to_pylist(), _each_vector(_vectors(batch), idf)):
-                nearest = examples.index.search(*vector, examples.neighbours + 1)
-                for toxic, texts in ((False, examples.clean[entry]), (True, examples.toxic[entry])):
-                    if texts:
-                        rows.append((entry, toxic, texts, examples.vote(*nearest, absent=(entry, toxic))))
-            yield dict(zip(("entry", "toxic", "texts", "vote"), zip(*rows)))
+    def voted(batch: pa.RecordBatch) -> corpus.Columns:
+        entries, cosines = examples.index.search(examples.space.vectors(batch["text"]), examples.neighbours + 1)
+        is_own = entries == np.searchsorted(examples.doc_ids[:-1], batch["doc_id"].to_numpy())[:, None]
+        others = np.argsort(is_own, axis=1, kind="stable")[:, :-1]
+        votes = examples.votes(*(np.take_along_axis(values, others, axis=1) for values in (entries, cosines)))
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "vote": votes}
 
-    return corpus.map_batches(entries, voted, "entry long, toxic boolean, texts long, vote double")
+    return corpus.map_texts(sample, voted, "doc_id long, toxic boolean, vote double")
 
 
 def _calibration(votes: pa.Table, class_weights: np.ndarray) -> np.ndarray:
     """Platt scaling. Where the examples cannot support a rising curve, votes are taken at face value."""
-    votes = votes.sort_by([("entry", "ascending"), ("toxic", "ascending")])
-    toxic, texts, vote = (votes[name].to_numpy() for name in ("toxic", "texts", "vote"))
+    toxic, vote = (votes.sort_by("doc_id")[name].to_numpy() for name in ("toxic", "vote"))
     face_value = np.array([1.0, 0.0])
     if toxic.all() or not toxic.any():
         return face_value
-    targets = np.where(toxic, 1 - 1 / (texts[toxic].sum() + 2), 1 / (texts[~toxic].sum() + 2))
+    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     features = np.column_stack([vote, np.ones(len(vote))])
-    curve = fit_logistic(features, targets, texts * class_weights[toxic.astype(int)], ridge=0.01)
+    curve = fit_logistic(features, targets, class_weights[toxic.astype(int)], ridge=0.01)
     return curve if curve[0] > 0 else face_value

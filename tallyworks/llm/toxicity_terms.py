@@ -1,7 +1,7 @@
 """The TF-IDF space of the toxicity scorer.
 
-Terms are words and their stems. Over the whole vocabulary a text's nearest neighbours share its topic, not its
-tone. So only the terms that labelled texts tie to toxicity get a dimension each, and all others are pooled in one.
+Terms are words and their stems, and each has a dimension of its own. With equal emphasis a text's nearest neighbours
+would share its topic, not its tone. So the terms that the labelled texts do not tie to toxicity are weighted down.
 """
 
 from collections.abc import Iterator
@@ -14,90 +14,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
-from tallyworks.llm.arrays import owners, run_counts, run_sums
+from tallyworks.llm.arrays import bounds_of, owners, run_counts
+from tallyworks.llm.block_max import Vectors
 from tallyworks.llm.words import Words
 
 STEM_LETTERS = 5
 STEM_MARK = "*"
-POOLED_TERM = "(other)"
-# A term must be so many times as widespread among toxic texts as among clean ones.
+# A telling term is so many times as widespread among toxic texts as among clean ones.
 MIN_LIFT = 2
+ORDINARY_EMPHASIS = 0.05
 
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Text i has the dimensions `terms[bounds[i]:bounds[i + 1]]`, ascending, with these `counts`."""
+    """Text `texts[i]` of a slice has the term `spellings[terms[i]]`, `counts[i]` times; sorted by text."""
 
+    spellings: pa.Array
+    texts: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
-    bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, dimensions: pa.Array) -> "TermCounts":
-        """Count the terms of `dimensions`, whose last one is the pool."""
-        words, pool = Words.normalised(texts), len(dimensions) - 1
-        rows, terms, pooled = [], [], np.ones(len(words.codes), bool)
-        for spellings in _spellings(words):
-            dimension = pc.index_in(spellings, dimensions).fill_null(pool).to_numpy()[words.codes]
-            places = np.flatnonzero(dimension != pool)
-            rows.append(np.searchsorted(words.bounds, places, "right") - 1)
-            terms.append(dimension[places])
-            pooled[places] = False
-        rows, terms, counts = run_counts(np.concatenate(terms), np.concatenate(rows))
-        others = run_sums(pooled, words.bounds)
-        having = np.flatnonzero(others)
-        ends = np.searchsorted(rows, having, "right")
-        bounds = np.searchsorted(np.insert(rows, ends, having), np.arange(len(texts) + 1))
-        return cls(np.insert(terms, ends, pool), np.insert(counts, ends, others[having]), bounds)
-
-    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
-        """(1 + ln count) * idf, scaled so that every text's vector has length 1."""
-        weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.sqrt(run_sums(weights**2, self.bounds))[owners(self.bounds)]
-
-
-def choose_dimensions(examples: DataFrame, max_terms: int) -> pa.Array:
-    """From a stored table `toxic, text`: the terms that toxic texts use far more than others, and then the pool.
+    def of(cls, texts: pa.Array) -> "TermCounts":
+        words = Words.normalised(texts)
+        has_stem = pc.utf8_length(words.vocabulary).to_numpy() >= STEM_LETTERS
+        stems = pc.utf8_replace_slice(words.vocabulary.filter(has_stem), STEM_LETTERS, 2**31 - 1, STEM_MARK)
+        stems, stemmed, text_of = stems.dictionary_encode(), has_stem[words.codes], owners(words.bounds)
+        stem_codes = len(words.vocabulary) + stems.indices.to_numpy()[bounds_of(has_stem)[words.codes[stemmed]]]
+        counted = run_counts(np.append(words.codes, stem_codes), np.append(text_of, text_of[stemmed]))
+        return cls(pa.concat_arrays([words.vocabulary, stems.dictionary]), *counted)
 
-    Evidence is the log-likelihood ratio G of a term's presence against the label. More toxic texts bring more
-    terms that could pass by chance, so the bar rises with their number n: it is 2 ln(1 + n).
+    def places_in(self, terms: pa.Array) -> np.ndarray:
+        """Each count's place in a list of terms, or the list's length."""
+        return pc.index_in(self.spellings, terms).fill_null(len(terms)).to_numpy()[self.terms]
+
+
+@dataclass(frozen=True)
+class TermSpace:
+    """All `terms` of the examples. `factors` has idf times emphasis for each, and then that of any other term.
+
+    The idf is 1 + ln((1 + texts) / (1 + texts with the term)), over the whole corpus. A term that no example has
+    matches nothing, but still lengthens its text's vector: as an ordinary term that no other text has.
     """
 
-    def tallied(batch: pa.RecordBatch) -> Iterator[corpus.Columns]:
-        words, is_toxic = Words.normalised(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        for spellings in _spellings(words):
-            encoded = spellings.dictionary_encode("encode")
-            rows, terms, _ = run_counts(encoded.indices.to_numpy()[words.codes], owners(words.bounds))
-            toxic = np.bincount(terms[is_toxic[rows]], minlength=len(encoded.dictionary))
-            yield {"term": encoded.dictionary, "toxic": toxic, "clean": np.bincount(terms) - toxic}
+    terms: pa.Array
+    is_telling: np.ndarray
+    factors: np.ndarray
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-        for batch in corpus.text_slices(batches):
-            yield from tallied(batch)
+    @classmethod
+    def fit(cls, docs: DataFrame, examples: DataFrame) -> "TermSpace":
+        """From the corpus, and a stored table `toxic, text` of bounded size."""
+        listed = _terms_of(examples).toArrow().sort_by("term")
+        terms = listed["term"].combine_chunks().cast(pa.large_string())
+        emphases = np.append(listed["emphasis"].to_numpy(), 0)
+        idf = 1 + np.log((1 + docs.count()) / (1 + np.append(_document_frequencies(docs, terms), 0)))
+        return cls(terms, emphases > 0, idf * emphases.clip(min=ORDINARY_EMPHASIS))
+
+    def vectors(self, texts: pa.Array) -> Vectors:
+        """(1 + ln count) * idf * emphasis for the examples' terms, in a vector of all terms with length 1."""
+        found = TermCounts.of(texts)
+        terms = found.places_in(self.terms)
+        weights, known = (1 + np.log(found.counts)) * self.factors[terms], terms < len(self.terms)
+        weights /= np.sqrt(np.bincount(found.texts, weights**2))[found.texts]
+        return Vectors(terms[known], weights[known], bounds_of(np.bincount(found.texts[known], minlength=len(texts))))
+
+
+def _terms_of(examples: DataFrame) -> DataFrame:
+    """`term, emphasis` for all terms of the examples; above 0 for those that toxic texts use far more than others.
+
+    Evidence is the log-likelihood ratio G of a term's presence against the label. More toxic texts bring more
+    terms that could pass by chance, so the bar rises with their number n: it is 2 ln(1 + n). The emphasis is the
+    root of the evidence's share above the bar, times the share of toxic texts among one more than have the term.
+    """
+
+    def tallied(batch: pa.RecordBatch) -> corpus.Columns:
+        found, is_toxic = TermCounts.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        toxic = np.bincount(found.terms[is_toxic[found.texts]], minlength=len(found.spellings))
+        return {"term": found.spellings, "toxic": toxic, "clean": np.bincount(found.terms) - toxic}
 
     sizes = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     all_toxic, all_clean = (F.lit(float(size)) for size in sizes)
-    partial = corpus.map_batches(examples.select("toxic", "text"), run, "term string, toxic long, clean long")
+    partial = corpus.map_texts(examples.select("toxic", "text"), tallied, "term string, toxic long, clean long")
     toxic, clean = F.col("toxic"), F.col("clean")
-    totals = partial.dropna().groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    totals = partial.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = 2 * (_fit(toxic, clean) + _fit(all_toxic - toxic, all_clean - clean) - _fit(all_toxic, all_clean))
-    telling = totals.where((toxic * all_clean > MIN_LIFT * clean * all_toxic) & (evidence >= 2 * F.log1p(all_toxic)))
-    chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
-    return pa.array([*(row.term for row in chosen), POOLED_TERM], pa.large_string())
-
+    excess = evidence - 2 * F.log1p(all_toxic)
+    is_telling = (toxic * all_clean > MIN_LIFT * clean * all_toxic) & (excess > 0)
+    emphasis = F.when(is_telling, F.sqrt(excess / evidence) * toxic / (toxic + clean + 1)).otherwise(0.0)
+    return totals.select("term", emphasis.alias("emphasis"))
 
-def inverse_document_frequencies(counted: DataFrame, dimensions: int) -> np.ndarray:
-    """1 + ln((1 + texts) / (1 + texts with the term)), from a stored table with each text's list of `terms`."""
-    frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    texts_with = np.zeros(dimensions)
-    texts_with[frequencies["term"].to_numpy()] = frequencies["count"].to_numpy()
-    return 1 + np.log((1 + counted.count()) / (1 + texts_with))
 
+def _document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        holders = np.zeros(len(terms) + 1, np.int64)
+        for batch in corpus.text_slices(batches):
+            holders += np.bincount(TermCounts.of(batch["text"]).places_in(terms), minlength=len(holders))
+        held = np.flatnonzero(holders[:-1])
+        yield {"term": held, "n": holders[held]}
 
-def _spellings(words: Words) -> tuple[pa.Array, pa.Array]:
-    """The two terms of each distinct word: itself, and its stem if it is long enough to have one."""
-    stems = pc.utf8_replace_slice(words.vocabulary, STEM_LETTERS, 2**31 - 1, STEM_MARK)
-    return words.vocabulary, pc.if_else(pc.greater_equal(pc.utf8_length(words.vocabulary), STEM_LETTERS), stems, None)
+    partial = corpus.map_batches(docs.select(corpus.text()), counted, "term long, n long")
+    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms))
 
 
 def _fit(toxic: Column, clean: Column) -> Column:

@@ -1,12 +1,15 @@
+import math
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tallyworks.llm import queries, toxicity
-from tallyworks.llm.block_max import BlockMaxIndex
-from tallyworks.llm.toxicity_terms import TermCounts
+from tallyworks.llm import block_max, queries, toxicity
+from tallyworks.llm.arrays import bounds_of
+from tallyworks.llm.block_max import BlockMaxIndex, Vectors
 from tests.compare import rows_of
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
 
@@ -32,22 +35,89 @@ def model(spark):
     return toxicity.fit(odd_documents(spark, rows + crowd), labels_of(spark, labels))
 
 
-def test_the_index_returns_exactly_the_best_entries_with_ties():
+def sparse(vectors):
+    return Vectors(np.nonzero(vectors)[1], vectors[vectors > 0], bounds_of(np.count_nonzero(vectors, axis=1)))
+
+
+def telling_terms(model):
+    space = model.examples.space
+    return set(space.terms.filter(space.is_telling[:-1]).to_pylist())
+
+
+def plain_vectors(texts, labels):
+    """Dense TF-IDF vectors of all texts, of which the first have these labels."""
+    words = [re.findall(r"\w+", text.lower()) for text in texts]
+    counts = [Counter([*own, *(f"{word[:5]}*" for word in own if len(word) >= 5)]) for own in words]
+    terms = sorted(set().union(*counts))
+    matrix = np.array([[count[term] for term in terms] for count in counts])
+    has, factors = matrix[: len(labels)] > 0, []
+    for column, present in zip(matrix.T, has.T):
+        table = np.array([[np.sum((present == a) & (labels == b)) for b in (True, False)] for a in (True, False)])
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        evidence = 2 * sum(n * math.log(n / usual) for n, usual in zip(table.flat, expected.flat) if n)
+        emphasis = 0.0
+        if present[labels].mean() > 2 * present[~labels].mean():
+            above_the_bar = max(1 - 2 * math.log(1 + labels.sum()) / evidence, 0)
+            emphasis = math.sqrt(above_the_bar) * present[labels].sum() / (present.sum() + 1)
+        idf = 1 + math.log((1 + len(texts)) / (1 + np.count_nonzero(column) * present.any()))
+        factors.append(idf * max(emphasis, 0.05))
+    vectors = np.where(matrix > 0, 1 + np.log(matrix.clip(min=1)), 0) * factors
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_the_index_returns_exactly_the_best_entries_with_ties(monkeypatch):
+    monkeypatch.setattr(block_max, "CELLS_PER_STEP", 50_000)
     draw = np.random.default_rng(0)
-    vectors = draw.integers(1, 4, (3000, 30)) * (draw.random((3000, 30)) < np.linspace(0.001, 0.5, 30)) / 8
-    index = BlockMaxIndex.of(*np.nonzero(vectors), vectors[vectors > 0], 31)
-    for query in [*vectors[:50], np.eye(30)[0], np.zeros(30)]:
+    vectors = draw.integers(1, 4, (3000, 30)) * (draw.random((3000, 30)) < np.linspace(0.001, 0.5, 30)) / 32
+    asked = np.vstack([vectors[:50], np.eye(30)[0], np.zeros(30)])
+    for query, entries, found in zip(asked, *BlockMaxIndex.of(sparse(vectors), 31).search(sparse(asked), 10)):
         products = vectors @ query
         expected = [entry for entry in np.argsort(-products, kind="stable")[:10] if products[entry] > 0]
-        entries, found = index.search(np.flatnonzero(query), query[query > 0], 10)
-        assert (entries.tolist(), found.tolist()) == (expected, products[expected].tolist())
-
-
-def test_words_and_stems_are_counted_and_all_else_is_pooled():
-    dimensions = pa.array(["muckw*", "muckwit", "(other)"], pa.large_string())
-    found = TermCounts.of(pa.array(["A Muckwit, two “muckwits”!", "", "muckwit", "no more"]), dimensions)
-    assert found.bounds.tolist() == [0, 3, 3, 5, 6]
-    assert list(zip(found.terms, found.counts)) == [(0, 2), (1, 1), (2, 2), (0, 1), (1, 1), (2, 2)]
+        assert (entries[entries >= 0].tolist(), found[found > 0].tolist()) == (expected, products[expected].tolist())
+
+
+def test_blocks_that_cannot_win_are_not_read(monkeypatch):
+    read, plain = [], BlockMaxIndex._read
+    monkeypatch.setattr(BlockMaxIndex, "_read", lambda *given: read.append(given[1].mean()) or plain(*given))
+    draw, topics = np.random.default_rng(0), np.repeat(np.arange(5), [400, 500, 600, 700, 800])
+    vectors = draw.random((3000, 50)) * (np.arange(50) // 10 == draw.permutation(topics)[:, None]) / 4
+    BlockMaxIndex.of(sparse(vectors), 50).search(sparse(vectors[:100] + 0.01), 10)
+    assert sum(read) < 0.4
+
+
+def test_neighbours_cosines_and_scores_equal_a_dense_search(spark):
+    texts = [insulting(number) if number % 4 == 0 else prose(number) for number in range(400)]
+    labels = np.arange(300) % 4 == 0
+    docs = documents(spark, enumerate(texts))
+    model = toxicity.fit(docs, labels_of(spark, list(enumerate(map(int, labels)))))
+    vectors = plain_vectors(texts, labels)
+    for row, cosines in zip(sorted(toxicity.score(docs, model).collect()), vectors @ vectors[:300].T):
+        nearest = np.argsort(-cosines, kind="stable")[:10]
+        cited = [(doc_id, pytest.approx(cosines[doc_id], abs=1e-6), labels[doc_id]) for doc_id in nearest[:3]]
+        assert list(map(tuple, row.examples)) == cited
+        share = np.average(labels[nearest], weights=(1.05 - cosines[nearest]) ** -2)
+        margin = model.calibration @ [math.log((share + 0.001) / (1.001 - share)), 1]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-4)
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = ["".join(letters) for letters in product("bcfgjqwxz", repeat=4)][:5000]
+    dealt = [word for seed in range(12) for word in random.Random(seed).sample(insults, len(insults))]
+    texts = [f"{prose(number, 10)} {' '.join(dealt[50 * number :][:50])}" for number in range(1200)]
+    texts += [prose(number, 60) for number in range(1200, 2400)]
+    labels = labels_of(spark, [(number, int(number < 1200)) for number in range(2400)])
+    model = toxicity.fit(documents(spark, enumerate(texts)), labels)
+    assert telling_terms(model) == set(insults)
+    unseen = documents(spark, [(n, f"{prose(9000 + n, 8)} {insult}") for n, insult in enumerate(insults)])
+    assert min(rows_of(toxicity.score(unseen, model), "score")) > (0.5,)
+
+
+def test_the_examples_keep_within_their_bytes(spark):
+    texts = [insulting(number) if number % 2 else prose(number) for number in range(100)] + [prose(100, 5000)]
+    labels = labels_of(spark, [(number, number % 2) for number in range(101)])
+    examples = toxicity.fit(documents(spark, enumerate(texts)), labels, bytes_per_class=5000).examples
+    sizes = np.bincount(examples.toxic[:-1], [len(texts[doc_id]) for doc_id in examples.doc_ids[:-1]])
+    assert 4000 < min(sizes) <= max(sizes) <= 5000
 
 
 def test_unseen_texts_are_judged_by_their_nearest_examples(spark, model):
@@ -56,12 +126,12 @@ def test_unseen_texts_are_judged_by_their_nearest_examples(spark, model):
     assert min(toxic.score, inflected.score) > 0.5 > 0.1 > clean.score
     assert set(toxic.terms) & set(INSULTS) and not clean.terms
     assert all(example.doc_id % 4 == 0 and example.toxic == 1 for example in toxic.examples)
-    assert toxic.examples[0].cosine == pytest.approx(1)
+    assert clean.examples[0].cosine < 0.5 < toxic.examples[0].cosine < 1
 
 
 def test_a_crowd_of_near_copies_does_not_make_its_harmless_words_telling(model):
-    assert {term.rstrip("*")[:5] for term in model.dimensions.to_pylist()} >= {insult[:5] for insult in INSULTS}
-    assert "teapot" not in model.dimensions.to_pylist()
+    assert {term.rstrip("*")[:5] for term in telling_terms(model)} >= {insult[:5] for insult in INSULTS}
+    assert "teapot" not in telling_terms(model)
 
 
 def test_odd_rows_and_an_empty_table(spark, model):
