@@ -1,12 +1,14 @@
 """Language identification that also labels the spans of mixed-language text.
 
-A word's script narrows its candidates to the languages written in that script. Each candidate scores the word by
-hashed letters, letter triples and the word itself. Viterbi decoding then finds the best language for every
-word when each switch costs a penalty, so a stray word stays with its neighbours and a quoted sentence does not.
+A word is a run of letters of one script, which narrows its candidates to the languages written in that script. Each
+candidate scores the word by hashed letters, letter triples and the word itself. Viterbi decoding then finds the best
+language for every word when each switch costs a penalty, so a stray word stays with its neighbours and a quoted
+sentence does not.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
-from tallyworks.llm.arrays import bounds_of, owners, run_sums, scramble, to_lists
+from tallyworks.llm.arrays import bounds_of, owners, ranges, run_sums, scramble, to_lists
 from tallyworks.llm.scripts import MARK, NO_LETTER, SCRIPT_COUNT, script_of
+from tallyworks.llm.viterbi import best_spans
 from tallyworks.llm.words import code_points, map_characters
 from tallyworks.sources.workspace import materialize
 
@@ -24,8 +27,8 @@ SWITCH_PENALTY = 12.0
 
 FEATURE_BITS = 17
 FEATURES = 2**FEATURE_BITS
-# The weights take 128 MB at the most. With very many languages, several hashed features share a weight.
-WEIGHT_BITS = 25
+# A language has a weight for each feature that it was seen with. A model with more than these, 256 MB, is refused.
+MAX_WEIGHTS = 2**25
 # More than ISO 639-3 has codes. A column with more values holds something other than languages.
 MAX_LANGUAGES = 8192
 # A task hands on its counts whenever it holds those of so many languages.
@@ -37,15 +40,19 @@ BORROWED_SHARE = 0.02
 # A letter is counted about four times: alone and in three triples.
 FEATURE_WEIGHT = 0.25
 # Bounds the word-by-language scores that a task holds at once.
-SCORE_BYTES = 16 * 2**20
+SCORES_PER_WINDOW = 2**21
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights[language, feature]` are log chances, and `candidates[script, language]` tells who may use a script."""
+    """`candidates[script, language]` tells who may use a script, and each language has `gains` for its `features`.
+
+    A gain is the log of the feature's chance, over its chance in a language that was never seen with it.
+    """
 
     languages: list[str]
-    weights: np.ndarray
+    features: list[np.ndarray]
+    gains: list[np.ndarray]
     candidates: np.ndarray
 
 
@@ -67,13 +74,15 @@ class _LetterRuns:
         if (scripts == MARK).any():
             # A mark takes the script of the character that it sits on. Place -1 is the space after the last text.
             scripts = scripts[np.maximum.accumulate(np.where(scripts == MARK, -1, np.arange(len(points))))]
-        inside = scripts != NO_LETTER
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        starts, letter_bounds = edges[::2], bounds_of(edges[1::2] - edges[::2])
+        inside, continues = scripts != NO_LETTER, scripts == np.roll(scripts, 1)
+        goes_on = np.roll(continues, -1)
+        starts = np.flatnonzero(inside & ~continues)
+        letter_bounds = bounds_of(np.flatnonzero(inside & ~goes_on) + 1 - starts)
         bounds = np.searchsorted(starts, text_bounds)
 
-        letters = map_characters(points, _letter_hash, np.uint32) * inside
-        triples = ((np.roll(letters, 1) * 0x01000193 + letters) * 0x01000193 + np.roll(letters, -1))[inside]
+        letters = map_characters(points, _letter_hash, np.uint32)
+        before, after = np.roll(letters, 1) * continues, np.roll(letters, -1) * goes_on
+        triples = ((before * 0x01000193 + letters) * 0x01000193 + after)[inside]
         triples = (triples ^ triples >> 15) * 0x85EBCA6B
         whole_words = run_sums(triples, letter_bounds) * 0x9E3779B1
         word_features, *letter_features = (
@@ -88,17 +97,26 @@ def fit(docs: DataFrame) -> LanguageModel:
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), corpus.text())
     partial = corpus.map_batches(labelled, _feature_counts, "lang string, feature int, n long")
     totals = materialize(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    language_count, weight_count = totals.agg(F.count_distinct("lang"), F.count("*")).first()
+    if language_count > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values, so it cannot hold language codes")
-
-    width = 2 ** min(FEATURE_BITS, WEIGHT_BITS - (len(languages) - 1).bit_length())
-    counts = _count_matrix(totals, languages, width)
-    chances, script_shares = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [width]))
-    average = (chances.sum(axis=0) + 1 / width) / (len(languages) + 1)
-    weights = FEATURE_WEIGHT * np.log((1 - BORROWED_SHARE) * chances + BORROWED_SHARE * average)
-    candidates = script_shares.T >= MIN_SCRIPT_SHARE
-    return LanguageModel(languages, weights, candidates | ~candidates.any(axis=1, keepdims=True))
+    if weight_count > MAX_WEIGHTS:
+        raise ValueError(f"a model of {weight_count} weights is too large to travel with the tasks")
+
+    rows = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("feature", "n"))).alias("cells"))
+    rows = rows.select("lang", "cells.feature", "cells.n").toArrow().sort_by("lang")
+    features, chances = [], []
+    candidates, summed = np.zeros((SCRIPT_COUNT, len(rows)), bool), np.full(FEATURES, 1 / FEATURES)
+    for language, cells in enumerate(zip(rows["feature"], rows["n"])):
+        places, counts = (cell.values.to_numpy() for cell in cells)
+        (own, scripts), (uses, letters) = (np.split(part, [np.sum(places < FEATURES)]) for part in (places, counts))
+        candidates[scripts - FEATURES, language] = letters / letters.sum() >= MIN_SCRIPT_SHARE
+        features.append(own)
+        chances.append(uses / uses.sum())
+        summed[own] += chances[-1]
+    borrowed = BORROWED_SHARE / (1 - BORROWED_SHARE) * summed / (len(rows) + 1)
+    gains = [np.float32(FEATURE_WEIGHT * np.log1p(chance / borrowed[own])) for own, chance in zip(features, chances)]
+    return LanguageModel(rows["lang"].to_pylist(), features, gains, candidates | ~candidates.any(axis=1, keepdims=True))
 
 
 def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -107,33 +125,29 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWIT
     A span has `lang`, `start` and `end`, in code points with the end excluded. `lang_pred` is the language with
     the most letters, and the first by name in a tie. `score` is its share of the letters, with each span
     discounted by the doubt about its language. A text that is null or has no letter is `und`, with score 0 and
-    no spans; so is every text if the model knows no language.
+    no spans; so is every text if the model knows no language. A text of any length is decoded as a whole, in windows
+    of bounded size. Other columns are ignored, and an empty table gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
     def labelled(batch: pa.RecordBatch) -> corpus.Columns:
         words = _LetterRuns.of(batch["text"])
-        scores = _word_scores(words, model)
-        path = best_paths(scores, words.bounds, switch_penalty)
-
-        text_of = owners(words.bounds)
-        firsts = np.flatnonzero(np.diff(text_of * len(names) + path, prepend=-1))
-        span_bounds = np.append(firsts, len(path))
-        lasts, span_text, span_language = span_bounds[1:] - 1, text_of[firsts], path[firsts]
+        firsts, span_language, certainty = _spans(words, model, switch_penalty)
+        span_bounds = np.append(firsts, len(words.starts))
+        lasts, span_letters = span_bounds[1:] - 1, np.diff(words.letter_bounds[span_bounds])
         ends = words.starts[lasts] + np.diff(words.letter_bounds)[lasts]
         spans = pa.StructArray.from_arrays([names.take(span_language), words.starts[firsts], ends], _SPAN_FIELDS)
 
-        totals = run_sums(scores, span_bounds)
-        certainty = np.exp(totals[np.arange(len(totals)), span_language] - np.logaddexp.reduce(totals, axis=1))
-        span_letters = np.diff(words.letter_bounds[span_bounds])
-        letters, certain_letters = np.zeros((2, batch.num_rows, len(model.languages)))
-        np.add.at(letters, (span_text, span_language), span_letters)
-        np.add.at(certain_letters, (span_text, span_language), span_letters * certainty)
-        best, all_letters = letters.argmax(axis=1), letters.sum(axis=1)
+        pairs, pair_of = np.unique(owners(words.bounds)[firsts] * len(names) + span_language, return_inverse=True)
+        (texts, languages), letters = divmod(pairs, len(names)), np.bincount(pair_of, span_letters)
+        leading = np.lexsort((-letters, texts))[np.flatnonzero(np.diff(texts, prepend=-1))]
+        best, certain_letters = np.full(batch.num_rows, len(model.languages)), np.zeros(batch.num_rows)
+        best[texts[leading]] = languages[leading]
+        certain_letters[texts[leading]] = np.bincount(pair_of, span_letters * certainty)[leading]
         return {
             "doc_id": batch["doc_id"],
-            "lang_pred": names.take(np.where(all_letters > 0, best, len(model.languages))),
-            "score": (certain_letters[np.arange(len(best)), best] / all_letters.clip(min=1)).clip(max=1),
+            "lang_pred": names.take(best),
+            "score": (certain_letters / np.diff(words.letter_bounds[words.bounds]).clip(min=1)).clip(max=1),
             "spans": to_lists(spans, np.searchsorted(firsts, words.bounds)),
         }
 
@@ -142,36 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWIT
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "spans": F.array().cast(_SPANS_TYPE)}
         return texts.select("doc_id").withColumns(unknown)
     schema = f"doc_id long, lang_pred string, score double, spans {_SPANS_TYPE}"
-    return corpus.map_texts(texts, labelled, schema, min(corpus.SLICE_BYTES, SCORE_BYTES // len(model.languages)))
-
-
-def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi decoding of `scores[word, language]` for all texts side by side. In a tie a path does not switch."""
-    sizes = np.diff(bounds)
-    # Words are laid out by their place in the text, longest text first, so every step works on one contiguous run.
-    place = np.arange(len(scores)) - np.repeat(bounds[:-1], sizes)
-    step_bounds = bounds_of(np.bincount(place))
-    slot = step_bounds[place] + np.repeat(np.argsort(np.argsort(-sizes)), sizes)
-    steps = list(zip(step_bounds[:-1].tolist(), step_bounds[1:].tolist()))
-
-    # How far the best path that ends in each language lies behind the best path of all.
-    behind = np.empty(scores.shape[::-1])
-    behind[:, slot] = scores.T
-    carried = np.zeros((scores.shape[1], len(sizes)))
-    for start, stop in steps:
-        current = behind[:, start:stop]
-        current += carried[:, : stop - start]
-        current -= np.maximum.reduce(current)
-        carried = np.maximum(current, -penalty)
-
-    leaders, slots = behind.argmax(axis=0), np.arange(len(scores))
-    came_from = np.where(behind >= -penalty, np.arange(len(behind), dtype=np.int16)[:, None], leaders.astype(np.int16))
-    path, following = leaders, leaders[:0]
-    for start, stop in reversed(steps):
-        continued = slice(start, start + len(following))
-        path[continued] = came_from[following, slots[continued]]
-        following = path[start:stop]
-    return path[slot]
+    return corpus.map_texts(texts, labelled, schema)
 
 
 _SPAN_FIELDS = ("lang", "start", "end")
@@ -182,28 +167,41 @@ def _letter_hash(character: str) -> int:
     return int(scramble(np.array([ord(character.lower()[0])]))[0] >> 32)
 
 
-def _word_scores(words: _LetterRuns, model: LanguageModel) -> np.ndarray:
-    mask = model.weights.shape[1] - 1
-    whole_words, singles, triples = (features & mask for features in (words.word_features, *words.letter_features))
-    scores = np.empty((len(words.starts), len(model.languages)))
-    for language, weights in enumerate(model.weights):
-        by_letters = run_sums(weights.take(singles) + weights.take(triples), words.letter_bounds)
-        scores[:, language] = by_letters + weights.take(whole_words)
-    return np.where(model.candidates[words.scripts], scores, -np.inf)
-
-
-def _count_matrix(totals: DataFrame, languages: list[str], width: int) -> np.ndarray:
-    """A row per language: the counts of its features, folded into `width` places, and then those of the scripts."""
-    feature = F.col("feature")
-    place = F.when(feature < FEATURES, feature % width).otherwise(feature - FEATURES + width).alias("place")
-    folded = totals.groupBy("lang", place).agg(F.sum("n").cast("float").alias("n"))
-    rows = folded.groupBy("lang").agg(F.collect_list(F.struct("place", "n")).alias("cells"))
-    number_of = {language: number for number, language in enumerate(languages)}
-    counts = np.zeros((len(languages), width + SCRIPT_COUNT), np.float32)
-    for batch in rows.select("lang", "cells.place", "cells.n").toArrow().to_batches():
-        for language, places, n in zip(*batch.columns):
-            counts[number_of[language.as_py()], places.values.to_numpy()] = n.values.to_numpy()
-    return counts
+def _spans(words: _LetterRuns, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of every span, its language, and the chance of that language if the span has only one."""
+    contenders = np.flatnonzero(model.candidates[np.unique(words.scripts)].any(axis=0))
+    size = max(SCORES_PER_WINDOW // max(len(contenders), 1), 1)
+    window_starts = range(0, len(words.starts), size)
+
+    @lru_cache(maxsize=1)
+    def window(start: int) -> np.ndarray:
+        return _word_scores(words, np.arange(start, min(start + size, len(words.starts))), model, contenders)
+
+    firsts, labels = best_spans(map(window, window_starts), words.bounds, penalty)
+    certainty, unfinished = np.empty(len(firsts)), 0.0
+    for start in window_starts:
+        some = np.arange(np.searchsorted(firsts, start, "right") - 1, np.searchsorted(firsts, start + size))
+        totals = np.add.reduceat(window(start), (firsts[some] - start).clip(min=0))
+        totals[0] += unfinished if firsts[some[0]] < start else 0.0
+        certainty[some] = np.exp(totals[some - some[0], labels[some]] - np.logaddexp.reduce(totals, axis=1))
+        unfinished = totals[-1]
+    return firsts, contenders[labels], certainty
+
+
+def _word_scores(words: _LetterRuns, chosen: np.ndarray, model: LanguageModel, contenders: np.ndarray) -> np.ndarray:
+    """`[word, contender]` for the chosen words. Only the candidates of a word's script score it."""
+    scores = np.full((len(chosen), len(contenders)), -np.inf)
+    for script in np.unique(words.scripts[chosen]):
+        rows = np.flatnonzero(words.scripts[chosen] == script)
+        firsts, ends = words.letter_bounds[chosen[rows]], words.letter_bounds[chosen[rows] + 1]
+        letters, bounds = ranges(firsts, ends - firsts), bounds_of(ends - firsts)
+        whole_words = words.word_features[chosen[rows]]
+        singles, triples = (features[letters] for features in words.letter_features)
+        for column in np.flatnonzero(model.candidates[script, contenders]):
+            gains = np.zeros(FEATURES)
+            gains[model.features[contenders[column]]] = model.gains[contenders[column]]
+            scores[rows, column] = run_sums(gains.take(singles) + gains.take(triples), bounds) + gains.take(whole_words)
+    return scores
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:

@@ -1,12 +1,17 @@
+import math
 import random
-from itertools import pairwise, product
+import re
+from collections import Counter
+from itertools import groupby, pairwise, product
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm import languages, queries
 from tallyworks.llm.arrays import bounds_of
+from tallyworks.llm.viterbi import best_spans
 from tests.compare import rows_of
 from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, odd_documents, prose
 
@@ -21,14 +26,67 @@ def model(spark):
     return languages.fit(spark.createDataFrame(rows, "text string, lang string"))
 
 
-def test_decoding_finds_the_best_path_of_every_text():
+def plain_words(text):
+    """`start, end, is_cyrillic, features` of every word. Only the hashing is the operator's own, a word at a time."""
+    for word in re.finditer("[a-z]+|[а-я]+", text):
+        hashed = languages._LetterRuns.of(pa.array([word[0]]))
+        yield *word.span(), not word[0].isascii(), np.concatenate([hashed.word_features, *hashed.letter_features])
+
+
+def plain_identify(text, counts):
+    def score(name, is_cyrillic, features):
+        shares = [[count[feature] / count.total() for count in counts.values()] for feature in features]
+        chances = (0.98 * own[list(counts).index(name)] + 0.02 * (sum(own) + 2**-17) / 4 for own in shares)
+        return 0.25 * sum(map(math.log, chances)) if is_cyrillic == (name == "cc") else -math.inf
+
+    words, best = list(plain_words(text)), {name: (0.0, []) for name in counts}
+    scores = [{name: score(name, *word[2:]) for name in counts} for word in words]
+    for own in scores:
+        ways = {name: max((value - 12 * (last != name), path) for last, (value, path) in best.items()) for name in own}
+        best = {name: (value + own[name], [*path, name]) for name, (value, path) in ways.items()}
+    path, spans, letters, certain = max(best.values())[1], [], Counter(), Counter()
+    for name, places in groupby(range(len(words)), path.__getitem__):
+        places = list(places)
+        totals = {other: sum(scores[place][other] for place in places) for other in counts}
+        size = sum(words[place][1] - words[place][0] for place in places)
+        spans.append((name, words[places[0]][0], words[places[-1]][1]))
+        letters[name] += size
+        certain[name] += size / sum(math.exp(total - totals[name]) for total in totals.values())
+    leader = min(letters, key=lambda name: (-letters[name], name))
+    return leader, pytest.approx(certain[leader] / letters.total(), abs=1e-5), spans
+
+
+@pytest.mark.parametrize("window", [2**21, 50], ids=["whole_texts", "small_windows"])
+def test_mixed_texts_equal_a_plain_implementation(spark, model, monkeypatch, window):
+    monkeypatch.setattr(languages, "SCORES_PER_WINDOW", window)
+    counts = {name: Counter() for name in LANGUAGES}
+    for name, seed in product(LANGUAGES, range(5)):
+        counts[name].update(feature for word in plain_words(prose(seed, 200, LANGUAGES[name])) for feature in word[3])
+    draw, syllables = random.Random(0), [*LANGUAGES.values(), list("cheiru")]
+    parts = (prose(seed, draw.choice([1, 2, 5, 20]), draw.choice(syllables)) for seed in range(1000))
+    texts = [draw.choice(["", " "]).join(next(parts) for _ in range(draw.randint(1, 5))) for _ in range(25)]
+    found = sorted(languages.identify(documents(spark, enumerate(texts)), model).collect())
+    assert [tuple(row[1:]) for row in found] == [plain_identify(text, counts) for text in texts]
+
+
+def test_a_word_ends_where_the_script_changes(spark):
+    # Both sentences are made up for the test.
+    english, chinese = "The new phone went on sale today", "今天开始在全国各地的商店里出售了"
+    model = languages.fit(spark.createDataFrame([(english, "en"), (chinese, "zh")], "text string, lang string"))
+    found = languages.identify(documents(spark, [(1, f"iPhone{chinese}")]), model).first()
+    assert (found.lang_pred, found.spans) == ("zh", [("en", 0, 6), ("zh", 6, 22)])
+
+
+@pytest.mark.parametrize("window", [1, 2, 4, 5, 100])
+def test_decoding_finds_the_best_path_of_every_text(window):
     def value(scores, path):
         return scores[np.arange(len(path)), list(path)].sum() - 1.5 * sum(a != b for a, b in pairwise(path))
 
     bounds = bounds_of(np.array([4, 0, 7, 1, 7, 0]))
     scores = np.random.default_rng(0).normal(0, 2, (bounds[-1], 3))
     scores[5, :2] = -np.inf
-    paths = languages.best_paths(scores, bounds, 1.5)
+    firsts, labels = best_spans(np.split(scores, range(window, len(scores), window)), bounds, 1.5)
+    paths = np.repeat(labels, np.diff(firsts, append=len(scores)))
     for start, stop in pairwise(np.unique(bounds)):
         best = max(product(range(3), repeat=stop - start), key=lambda path: value(scores[start:stop], path))
         assert tuple(paths[start:stop]) == best
@@ -73,13 +131,13 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
     assert languages.identify(documents(spark, []), model).isEmpty()
 
 
-def test_hundreds_of_languages_share_a_model_of_bounded_size(spark, monkeypatch):
-    monkeypatch.setattr(languages, "WEIGHT_BITS", 22)
+def test_hundreds_of_languages_keep_the_full_feature_space_in_a_small_model(spark):
     draw = random.Random(0)
     syllables = [["".join(draw.choices(ascii_lowercase, k=3)) for _ in range(6)] for _ in range(300)]
     rows = [(prose(number, 60, own), str(number)) for number, own in enumerate(syllables)]
     model = languages.fit(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
-    assert len(model.languages) == 300 and model.weights.size <= 2**22
+    assert len(model.languages) == 300 and sum(map(len, model.gains)) <= 2**16
+    assert max(map(max, model.features)) > 0.99 * languages.FEATURES
     unseen = documents(spark, [(number, prose(1000 + number, 20, own)) for number, own in enumerate(syllables)])
     assert rows_of(languages.identify(unseen, model), "doc_id", "lang_pred") == [(n, str(n)) for n in range(300)]
 
