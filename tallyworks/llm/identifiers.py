@@ -2,13 +2,14 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
 MIN_IDENTIFIER_LENGTH = 6
 CONTEXT_CHARACTERS = 64
 SLOT = "_"
+IN_EVERY_IDENTIFIER = "[0-9@]"
 
 # The email pattern also consumes runs that lack a domain, and the address pattern starts only at a number's
 # first digit. That changes no match, but keeps a very long word or number from taking quadratic time.
@@ -20,10 +21,22 @@ _QUOTED_VALUE = re.compile(r"""[=:] ?["'](?P<value>[A-Za-z0-9_+/=.-]{20,}+)["']"
 _SECRET_NAME = re.compile(r"""(?:token|secret|password|(?:api|access|private|secret)[ _-]?key)["']? ?\Z""", re.I)
 
 _DIGIT = re.compile("[0-9]")
-_DIGIT_OR_AT = re.compile("[0-9@]")
+_DIGIT_OR_AT = re.compile(IN_EVERY_IDENTIFIER)
 _WORD = re.compile(r"\w+")
 # A number written in groups, or a word with inner punctuation.
 _TOKEN = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![\w@])|[\w@]++(?:[.:%+/-][\w@]++)*+")
+# The shapes that an identifier can have, of which the first that fits all of it counts. Anything else is a code.
+_SHAPES = {
+    "date": re.compile(
+        r"(?:19|20)\d\d(?:([-./]?)(?:0?[1-9]|1[0-2])\1(?:[0-2]?\d|3[01])(?:[T ].*)?|-\d\d|-(?:19|20)\d\d)"
+        r"|[0-3]?\d([-./])[0-3]?\d\2(?:19|20)?\d\d(?: .*)?"
+    ),
+    "time": re.compile(r"[0-2]?\d(?::[0-5]\d){1,2}(?:[ap]m|\.\d+)?", re.I),
+    "amount": re.compile(r"\+?\d+\.\d\d?"),
+    "number": re.compile(r"[\d ()+./-]+"),
+    "address": re.compile(r"[^@]*+@.*", re.S),
+    "name": re.compile(r"\D+"),
+}
 
 
 class Span(NamedTuple):
@@ -34,6 +47,15 @@ class Span(NamedTuple):
     end: int
 
 
+class Context(NamedTuple):
+    """A `pattern` such as `me on _`. Those with one `anchor`, here `on _`, are nested. `beyond` is the word that
+    would widen it, or empty for the widest of its kind."""
+
+    pattern: str
+    anchor: str
+    beyond: str
+
+
 def may_hold_identifier(text: str) -> bool:
     return _DIGIT_OR_AT.search(text) is not None
 
@@ -54,24 +76,34 @@ def recognised_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str, recognised: list[Span]) -> Iterator[Span]:
     """The long enough tokens with a digit or an @ that overlap no recognised span."""
-    starts = [span.start for span in recognised]
-    reach = list(accumulate((span.end for span in recognised), max, initial=0))
+    reach = reach_of(recognised)
     for token in _TOKEN.finditer(text):
         start, end = token.span()
-        if end - start >= MIN_IDENTIFIER_LENGTH and _DIGIT_OR_AT.search(text, start, end):
-            if reach[bisect_left(starts, end)] <= start:
-                yield Span(None, start, end)
+        if end - start >= MIN_IDENTIFIER_LENGTH and _DIGIT_OR_AT.search(text, start, end) and reach(end) <= start:
+            yield Span(None, start, end)
+
+
+def reach_of(spans: list[Span]) -> Callable[[int], int]:
+    """For spans sorted by start: a function that gives the greatest end of those that start before a place."""
+    starts, ends = [span.start for span in spans], list(accumulate((span.end for span in spans), max, initial=0))
+    return lambda place: ends[bisect_left(starts, place)]
+
+
+def shape_of(spelling: str) -> str:
+    return next((name for name, shape in _SHAPES.items() if shape.fullmatch(spelling)), "code")
 
 
-def context_patterns(text: str, span: Span) -> list[str]:
+def contexts(text: str, span: Span) -> list[Context]:
     """Lexical patterns such as `call me on _`: one to three words before a span, two after it, or one on each side."""
-    before = _WORD.findall(_DIGIT.sub("0", text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start].lower()))
-    after = _WORD.findall(_DIGIT.sub("0", text[span.end : span.end + CONTEXT_CHARACTERS].lower()))
-    return [
-        " ".join([*before[len(before) - left :], SLOT, *after[:right]])
-        for left, right in ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
-        if left <= len(before) and right <= len(after)
-    ]
+    before = _WORD.findall(_DIGIT.sub("0", text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start].lower()))[-3:]
+    after = _WORD.findall(_DIGIT.sub("0", text[span.end : span.end + CONTEXT_CHARACTERS].lower()))[:2]
+    anchor = " ".join([*before[-1:], SLOT])
+    found = [Context(" ".join([*before[cut:], SLOT]), anchor, beyond) for cut, beyond in enumerate(["", *before][:-1])]
+    if before and after:
+        found.append(Context(f"{anchor} {after[0]}", anchor, ""))
+    if len(after) == 2:
+        found.append(Context(" ".join([SLOT, *after]), f"{SLOT} {after[0]}", ""))
+    return found
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:

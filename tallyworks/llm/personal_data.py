@@ -1,22 +1,31 @@
 """Finding and masking personal data, by bootstrapping from well-formed examples to the contexts they stand in.
 
 The seeds are email addresses, IP addresses, card numbers, phone numbers and access keys that pass a strict check,
-and any entities that the caller knows, such as a list of customer numbers.
+and any entities that the caller knows, such as a list of customers. Each is then found wherever else it stands.
 
 The words around every identifier-like token make patterns, which gives a graph of patterns and distinct instances.
 Spark scores it in turns. A pattern's confidence for a kind is the share of its instances that are of that kind, and
 an instance's confidence comes from the trusted patterns that it stands in. So `call me on _` finds phone numbers
 in a format that no recogniser knows, and those reveal further patterns.
+
+Three rules keep the meaning from drifting. An instance must have the shape of one of its kind's seeds, so no date
+becomes a phone number. A short pattern such as `on _` is trusted only if the words before it vary. And of nested
+patterns only the best counts, as they are the same evidence.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm import corpus, identifiers
+from tallyworks.llm import corpus, identifiers, literals
+from tallyworks.llm.arrays import bounds_of, to_lists
 from tallyworks.llm.identifiers import Span
 from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.workspace import materialize
@@ -47,16 +56,17 @@ def find(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: D
     """`doc_id, spans` for every row, also repeated ones and those with a null id.
 
     A span has `kind`, `start` and `end`, in code points with the end excluded. The kind is one of `SEED_KINDS`,
-    with `_like` added if the span was discovered. Spans are listed by start, then in the order of those kinds.
-    Seeds of different kinds may overlap. A null or empty text has no spans. Copies of a text add no evidence.
+    with `_like` added if the span was discovered, or repeats one of `FORMAT_KINDS` where its check fails. Spans are
+    listed by start, then in the order of those kinds, and may overlap. A null or empty text has no spans. Copies of a
+    text add no evidence. A text of any length is read whole, other columns are ignored, and no rows give no rows.
 
-    `entities` is a table `kind, text` of further seeds, of any size and with kinds of its own. They match, in any
-    case, the tokens of `identifiers.candidate_spans`. Rows with a null are ignored, and the first kind by name
-    holds for an entity that is listed with several.
+    `entities` is a table `kind, text` of further seeds, of any size and shape and with kinds of its own. They match
+    in any case, but not inside a word. Rows with a null are ignored, and the first kind by name holds for an entity
+    that is listed with several.
     """
     extracted = _extracted(docs)
     both = F.concat("seeds", F.coalesce("discovered", F.array().cast(_SPANS_TYPE)))
-    spans = extracted.join(_discovered_spans(extracted, settings, entities), "key", "left")
+    spans = extracted.join(_discovered_spans(docs, extracted, settings, entities), "key", "left")
     return spans.select("key.doc_id", _in_order(both).alias("spans"))
 
 
@@ -66,14 +76,14 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities:
     def masked(texts: pa.Array, discovered: pa.Array) -> list[str]:
         return [
             identifiers.masked(text, [*identifiers.recognised_spans(text), *(Span(**span) for span in more or ())])
-            if identifiers.may_hold_identifier(text)
+            if more or identifiers.may_hold_identifier(text)
             else text
             for text, more in zip(texts.to_pylist(), discovered.to_pylist())
         ]
 
     # Seeds are found again on the spot. Only the few discovered spans are joined, often by a broadcast.
     key, spans = corpus.spare_name(), corpus.spare_name()
-    discovered = _discovered_spans(_extracted(docs), settings, entities).toDF(key, spans)
+    discovered = _discovered_spans(docs, _extracted(docs), settings, entities).toDF(key, spans)
     text = F.when(F.col("text").isNotNull(), corpus.text_column(masked, "string", F.col(spans)))
     return docs.join(discovered, corpus.row_key() == F.col(key), "left").withColumn("text", text).drop(key, spans)
 
@@ -82,7 +92,14 @@ def learn_patterns(
     docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: DataFrame | None = None
 ) -> DataFrame:
     """`pattern, kind, confidence, support` of the patterns that are trusted in the end, for review."""
-    return _bootstrap(_extracted(docs), settings, entities)[0]
+    return _bootstrap(_extracted(docs), settings, _given(entities))[0]
+
+
+def learn_instances(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), entities: DataFrame | None = None
+) -> DataFrame:
+    """`instance, kind, confidence` of what those patterns discover. An instance is a hash of its spelling."""
+    return _bootstrap(_extracted(docs), settings, _given(entities))[1]
 
 
 def _instance(spelling: str) -> bytes:
@@ -90,86 +107,128 @@ def _instance(spelling: str) -> bytes:
 
 
 def _extracted(docs: DataFrame) -> DataFrame:
-    """The one pass over the texts. Instances are stored as hashes, so the graph does not spell them out."""
+    """The first pass over the texts. Instances and seeds are stored as hashes, so no table spells them out."""
 
-    def mention(text: str, span: Span) -> dict:
-        instance = _instance(text[span.start : span.end])
-        return span._asdict() | {"instance": instance, "patterns": identifiers.context_patterns(text, span)}
+    def mention(text: str, span: Span) -> tuple:
+        spelling = text[span.start : span.end]
+        return *span, _instance(spelling), identifiers.shape_of(spelling), identifiers.contexts(text, span)
 
     def extracted(batch: pa.RecordBatch) -> corpus.Columns:
-        seeds, mentions = [], []
+        seeds, spellings, mentions = [], [], []
         for text in batch["text"].to_pylist():
             text = text if identifiers.may_hold_identifier(text) else ""
-            recognised = identifiers.recognised_spans(text)
-            seeds.append([span._asdict() for span in recognised])
+            seeds.append(recognised := identifiers.recognised_spans(text))
+            spellings += [text[span.start : span.end] for span in recognised]
             spans = (*recognised, *identifiers.candidate_spans(text, recognised))
             mentions.append([mention(text, span) for span in spans])
-        return {"key": batch["key"], "seeds": seeds, "mentions": mentions}
+        stages = to_lists(literals.stages_of(pa.array(spellings, pa.string())), bounds_of(list(map(len, seeds))))
+        return {"key": batch["key"], "seeds": seeds, "stages": stages, "mentions": mentions}
 
-    schema = f"""key {corpus.ROW_KEY_TYPE}, seeds {_SPANS_TYPE},
-        mentions array<struct<kind: string, start: long, end: long, instance: binary, patterns: array<string>>>"""
+    schema = f"""key {corpus.ROW_KEY_TYPE}, seeds {_SPANS_TYPE}, stages array<array<long>>,
+        mentions array<struct<kind: string, start: long, end: long, instance: binary, shape: string,
+            contexts: array<struct<pattern: string, anchor: string, beyond: string>>>>"""
     return materialize(corpus.map_texts(docs.select(corpus.row_key(), corpus.text()), extracted, schema))
 
 
-def _bootstrap(
-    extracted: DataFrame, settings: Bootstrapping, entities: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns, and `instance, kind` of what no recogniser finds: discoveries and the given entities."""
+def _given(entities: DataFrame | None) -> DataFrame | None:
+    def described(batch: pa.RecordBatch) -> corpus.Columns:
+        texts = batch["text"].to_pylist()
+        shapes, stages = list(map(identifiers.shape_of, texts)), literals.stages_of(batch["text"])
+        return {"kind": batch["kind"], "instance": list(map(_instance, texts)), "shape": shapes, "stages": stages}
+
+    if entities is None:
+        return None
+    listed = entities.dropna(subset=["kind", "text"]).select(F.col("kind").cast("string"), corpus.text())
+    schema = "kind string, instance binary, shape string, stages array<long>"
+    return materialize(corpus.map_texts(listed, described, schema))
+
+
+def _bootstrap(extracted: DataFrame, settings: Bootstrapping, given: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The patterns that are trusted in the end, and the instances other than seeds that they support."""
     if settings.passes < 1:
         raise ValueError("bootstrapping takes at least one pass")
     mentions = extracted.select(F.inline("mentions"))
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-    recognised = mentions.where("kind IS NOT NULL").select("instance", "kind")
-    given = recognised.limit(0) if entities is None else _given_instances(entities)
-    seeds = materialize(_one_kind_each(recognised.union(given)).withColumn("confidence", F.lit(1.0)))
-
-    known, found_so_far = seeds, 0
+    links = mentions.select("instance", "shape", F.inline("contexts")).groupBy("instance", "shape", "pattern", "anchor")
+    edges = materialize(links.agg(F.min("beyond").alias("first_beyond"), F.max("beyond").alias("last_beyond")))
+    seeds = mentions.where("kind IS NOT NULL").select("kind", "instance", "shape")
+    seeds = (seeds if given is None else seeds.union(given.drop("stages"))).groupBy("instance")
+    seeds = materialize(seeds.agg(F.min("kind").alias("kind"), F.min("shape").alias("shape")))
+    shapes = materialize(seeds.select("kind", "shape").distinct())
+    certain = seeds.select("instance", "kind", F.lit(1.0).alias("confidence"))
+
+    known, weight = certain, 0.0
     for _ in range(settings.passes):
         patterns = materialize(_trusted_patterns(edges, known, settings))
-        found = materialize(_supported_instances(edges, patterns, settings).join(seeds, "instance", "anti"))
-        known, found_before, found_so_far = seeds.unionByName(found), found_so_far, found.count()
-        if found_so_far == found_before:
+        supported = _supported_instances(edges, patterns, shapes, settings.decay)
+        found = materialize(supported.join(seeds, "instance", "anti"))
+        known, weight_before = certain.unionByName(found), weight
+        weight = found.agg(F.sum("confidence")).first()[0] or 0.0
+        if math.isclose(weight, weight_before):
             break
-    return patterns, given.union(found.select("instance", F.concat("kind", F.lit(DISCOVERED_SUFFIX))))
-
-
-def _given_instances(entities: DataFrame) -> DataFrame:
-    instance = corpus.text_column(lambda texts: list(map(_instance, texts.to_pylist())), "binary").alias("instance")
-    listed = entities.dropna(subset=["kind", "text"]).select(instance, F.col("kind").cast("string"))
-    return materialize(_one_kind_each(listed))
-
-
-def _one_kind_each(instances: DataFrame) -> DataFrame:
-    return instances.groupBy("instance").agg(F.min("kind").alias("kind"))
+    return patterns, found
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
     by_kind = lookup_join(edges, known, ["instance"], "left").groupBy("pattern", "kind")
-    tallies = by_kind.agg(F.sum("confidence").alias("weight"), F.count("*").alias("support"))
-    best = F.max(F.struct("weight", "kind", "support"))
+    stands_alone = (F.min("first_beyond") == "") | (F.min("first_beyond") != F.max("last_beyond"))
+    tallies = by_kind.agg(F.sum("confidence").alias("weight"), F.count("*").alias("support"), stands_alone.alias("own"))
+    best = F.max(F.struct("weight", "kind", "support", "own"))
     scored = tallies.groupBy("pattern").agg(
         best["kind"].alias("kind"),
-        (best["weight"] / (F.sum("support") + settings.doubt)).alias("confidence"),
+        F.when(best["own"], best["weight"] / (F.sum("support") + settings.doubt)).alias("confidence"),
         best["support"].alias("support"),
     )
     return scored.where((F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
 
 
-def _supported_instances(edges: DataFrame, patterns: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """An instance is of a kind unless all of its patterns for that kind are wrong."""
-    confidence = settings.decay * (1 - F.product(1 - F.col("confidence")))
-    by_kind = lookup_join(edges, patterns, ["pattern"]).groupBy("instance", "kind").agg(confidence.alias("confidence"))
+def _supported_instances(edges: DataFrame, patterns: DataFrame, shapes: DataFrame, decay: float) -> DataFrame:
+    """An instance is of a kind unless, at each of its anchors, even the best pattern for that kind is wrong."""
+    fitting = lookup_join(lookup_join(edges, patterns, ["pattern"]), shapes, ["kind", "shape"], "semi")
+    anchors = fitting.groupBy("instance", "kind", "anchor").agg(F.max("confidence").alias("confidence"))
+    confidence = decay * (1 - F.product(1 - F.col("confidence")))
+    by_kind = anchors.groupBy("instance", "kind").agg(confidence.alias("confidence"))
     best = F.max(F.struct("confidence", "kind"))
     return by_kind.groupBy("instance").agg(best["kind"].alias("kind"), best["confidence"].alias("confidence"))
 
 
-def _discovered_spans(extracted: DataFrame, settings: Bootstrapping, entities: DataFrame | None) -> DataFrame:
-    """`key, discovered`: every mention of a discovered or given instance, also where its context says nothing."""
-    _, instances = _bootstrap(extracted, settings, entities)
-    candidates = extracted.select("key", F.inline("mentions")).where("kind IS NULL").drop("kind", "patterns")
-    span = F.struct("kind", "start", "end")
-    found = lookup_join(candidates, instances, ["instance"])
-    return materialize(found.groupBy("key").agg(F.collect_set(span).alias("discovered")))
+def _discovered_spans(
+    docs: DataFrame, extracted: DataFrame, settings: Bootstrapping, entities: DataFrame | None
+) -> DataFrame:
+    """`key, discovered`: every mention of a discovery, a seed or an entity, also where its context says nothing."""
+    given = _given(entities)
+    found = _bootstrap(extracted, settings, given)[1].select("instance", _like(F.col("kind")).alias("kind"))
+    candidates = extracted.select("key", F.inline("mentions")).where("kind IS NULL")
+    spans = lookup_join(candidates.select("key", "start", "end", "instance"), found, ["instance"]).drop("instance")
+    spans = spans.unionByName(_repeated_seeds(docs, extracted, given))
+    return materialize(spans.groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("discovered")))
+
+
+def _repeated_seeds(docs: DataFrame, extracted: DataFrame, given: DataFrame | None) -> DataFrame:
+    """The second pass: `key, kind, start, end` wherever a seed or an entity stands outside the recognised spans."""
+    kind = F.col("kind")
+    strings = extracted.select(F.inline(F.arrays_zip(F.col("seeds.kind").alias("kind"), "stages")))
+    strings = strings.withColumn("kind", F.when(kind.isin(*FORMAT_KINDS), _like(kind)).otherwise(kind))
+    strings = (strings if given is None else strings.union(given.select("kind", "stages"))).groupBy("stages")
+    strings = materialize(strings.agg(F.min(kind).alias("kind")).withColumn("hash", F.element_at("stages", -1)))
+    known, most_tokens = literals.filter_of(strings), strings.agg(F.max(F.size("stages") - 1)).first()[0] or 0
+
+    def searched(batch: pa.RecordBatch) -> corpus.Columns:
+        found, outside = literals.possible_mentions(batch["text"], known, most_tokens), []
+        for text, mentions in groupby(found.tolist(), itemgetter(0)):
+            reach = identifiers.reach_of(identifiers.recognised_spans(batch["text"][text].as_py()))
+            outside += [reach(start + 1) < end for _, start, end, _ in mentions]
+        texts, starts, ends, hashes = found[np.array(outside, bool)].T
+        return {"key": batch["key"].take(texts), "start": starts, "end": ends, "hash": hashes}
+
+    texts = docs.select(corpus.row_key(), corpus.text())
+    if given is None:
+        texts = texts.where(F.col("text").rlike(identifiers.IN_EVERY_IDENTIFIER))
+    mentions = corpus.map_texts(texts, searched, f"key {corpus.ROW_KEY_TYPE}, start long, end long, hash long")
+    return lookup_join(materialize(mentions), strings.drop("stages"), ["hash"]).drop("hash")
+
+
+def _like(kind: Column) -> Column:
+    return F.concat(kind, F.lit(DISCOVERED_SUFFIX))
 
 
 def _in_order(spans: Column) -> Column:

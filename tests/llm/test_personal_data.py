@@ -1,12 +1,18 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+import xxhash
 
-from tallyworks.llm import identifiers, personal_data, queries
+from tallyworks.llm import identifiers, literals, personal_data, queries
+from tallyworks.sources.workspace import materialize
 from tests.compare import rows_of
 from tests.llm.samples import ODD_ROWS, documents, in_order, odd_documents
 
@@ -106,7 +112,84 @@ def test_given_entities_seed_a_kind_of_their_own(spark):
 
 def test_one_pass_trusts_only_the_patterns_of_the_seeds(spark):
     patterns = personal_data.learn_patterns(documents(spark, phone_book()), personal_data.Bootstrapping(passes=1))
-    assert rows_of(patterns) == [(pattern, "phone", 0.75, 30) for pattern in ("call me on _", "me on _", "on _")]
+    assert rows_of(patterns) == [("call me on _", "phone", 0.75, 30)]
+
+
+def test_dates_and_loose_patterns_do_not_become_phone_numbers(spark):
+    harmless = ["We met on 2015-03-02", "Report dated 2015-03-02", "Do call me on 02.03.2015", "It runs on 1234567"]
+    masked = personal_data.redact(documents(spark, [*enumerate(harmless), *phone_book()]))
+    assert [text for _, text in rows_of(masked)[:4]] == harmless
+    assert dict(rows_of(masked))[201] == "Unrelated words, [PHONE_LIKE], more words"
+
+
+def test_seeds_and_entities_are_masked_wherever_they_recur(spark):
+    key, entities = "bf8b/4530+d8d2.46dd74ac53a1==", ["Johnson", "a12", "Mary  Ann O'Neil", "王小明", " "]
+    texts = {
+        f'token = "{key}" then send {key} along': 'token = "[SECRET]" then send [SECRET] along',
+        f"https://example.org/?key={key.upper()}&x=1": "https://example.org/?key=[SECRET]&x=1",
+        "card 4111 1111 1111 1111": "card [CARD]",
+        "4111 1111 1111 1111 12 25 glued": "[CARD_LIKE] 12 25 glued",
+        "JOHNSON, not Johnsons, has a12 and a123": "[NAME], not Johnsons, has [NAME] and a123",
+        "mary ann\no'neil说王小明来了": "[NAME]说[NAME]来了",
+    }
+    listed = spark.createDataFrame([("name", text) for text in entities], "kind string, text string").coalesce(1)
+    docs = documents(spark, enumerate(texts))
+    assert [text for _, text in rows_of(personal_data.redact(docs, entities=listed))] == list(texts.values())
+    assert [text for _, text in rows_of(personal_data.redact(docs))][:4] == list(texts.values())[:4]
+
+
+def test_known_strings_are_found_where_a_plain_search_finds_them(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abÉé1 .-", k=draw.randint(0, 40))) for _ in range(300)]
+    strings = ["a", "ab", "é1", "a b", "a.", ".-", "- a", "b-a.1"]
+    stages = literals.stages_of(pa.array(strings))
+    known = literals.filter_of(materialize(spark.createDataFrame(pa.table({"stages": stages}))))
+    expected = []
+    for string, own in zip(strings, stages.to_pylist()):
+        before, after = (r"\b" * string[end].isalnum() for end in (0, -1))
+        pattern = f"(?i)(?=({before}{' +'.join(map(re.escape, string.split()))}{after}))"
+        expected += [[n, *at.span(1), own[-1]] for n, text in enumerate(texts) for at in re.finditer(pattern, text)]
+    assert literals.possible_mentions(pa.array(texts), known, 5).tolist() == sorted(expected)
+
+
+def plain_bootstrap(texts, passes):
+    """The trusted patterns and the discoveries, each with its kind and confidence."""
+    seeds, links = {}, defaultdict(lambda: defaultdict(set))
+    for text in texts:
+        recognised = identifiers.recognised_spans(text)
+        seeds |= {text[span.start : span.end]: (1.0, span.kind) for span in recognised}
+        for span in (*recognised, *identifiers.candidate_spans(text, recognised)):
+            for pattern, anchor, beyond in identifiers.contexts(text, span):
+                links[pattern, anchor][text[span.start : span.end]].add(beyond)
+    shapes, found = {(kind, identifiers.shape_of(seed)) for seed, (_, kind) in seeds.items()}, {}
+    for _ in range(passes):
+        known, trusted, doubts = found | seeds, [], defaultdict(dict)
+        for (pattern, anchor), instances in links.items():
+            for kind in ("phone", "email"):
+                own = [instance for instance in instances if known.get(instance, (0, None))[1] == kind]
+                confidence = sum(known[instance][0] for instance in own) / (len(instances) + 2)
+                beyond = set().union(*(instances[instance] for instance in own))
+                if confidence >= 0.6 and len(own) >= 3 and ("" in beyond or len(beyond) > 1):
+                    trusted.append((pattern, kind, confidence, len(own)))
+                    for instance in (it for it in instances if (kind, identifiers.shape_of(it)) in shapes):
+                        doubts[instance, kind][anchor] = min(doubts[instance, kind].get(anchor, 1), 1 - confidence)
+        scored = sorted((0.95 * (1 - math.prod(doubt.values())), kind, it) for (it, kind), doubt in doubts.items())
+        found = {instance: (confidence, kind) for confidence, kind, instance in scored if instance not in seeds}
+    return trusted, [(xxhash.xxh3_128_digest(it.encode()), kind, value) for it, (value, kind) in found.items()]
+
+
+def test_the_graph_scores_equal_a_plain_bootstrap(spark, as_if_large):
+    draw, texts = random.Random(0), [text for _, text in phone_book()]
+    for number in range(400):
+        phone = draw.choice([f"+1 202 555 {number:04}"] * 5 + [f"555-{number % 30:04}", "2015-03-02", f"ab-{number}x"])
+        email = draw.choice([f"user{number}@example.org"] * 4 + [f"user{number % 9}@home"])
+        ways = [f"so ring {phone}", f"or ring {phone}", f"{phone} is mine", f"fax {phone} now", f"write to {email}"]
+        texts.append(draw.choice(ways))
+    docs, settings = documents(spark, enumerate(texts)), personal_data.Bootstrapping(passes=2)
+    learned = personal_data.learn_patterns(docs, settings), personal_data.learn_instances(docs, settings)
+    for found, expected in zip(learned, plain_bootstrap(texts, 2)):
+        assert len(expected) > 6
+        assert rows_of(found) == [(*row[:2], pytest.approx(row[2]), *row[3:]) for row in sorted(expected)]
 
 
 def test_masking_changes_nothing_else(spark):
