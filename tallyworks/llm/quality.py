@@ -4,8 +4,12 @@ Heuristic labellers vote on every document. Spark counts the patterns of votes o
 expectation-maximisation turns these counts into each labeller's accuracy and each pattern's chance of being
 good. Those posterior labels train a linear scorer over hashed features, which also judges the documents on
 which the labellers abstain or disagree.
+
+A corpus may lack some kinds of junk that the next one has. So the scorer's sample also has spoilt versions of a few
+of its texts, which the label model judges like any other.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,19 @@ EXAMPLES_PER_CLASS = 8000
 MIN_SCORE = 0.5
 RIDGE = 0.05
 
+# Ways to spoil a text, given its words and an arbitrary number, and the share of the sample that each is tried on.
+SPOILERS = (
+    lambda words, n: "\n".join([" ".join(words[: 3 + n % 40])] * (3 + n % 29)),
+    lambda words, n: re.sub("(?i)[aeiouy]|[^ -~]", lambda vowel: "kxzqw"[(ord(vowel[0]) + n) % 5], " ".join(words)),
+    lambda words, n: re.sub(r"\w", lambda letter: "abc"[ord(letter[0]) % (1 + n % 3)], " ".join(words)),
+    lambda words, n: "".join(words),
+    lambda words, n: " ".join(words).upper(),
+    lambda words, n: " ".join(str(n % 10 ** min(len(word), 9) + place) for place, word in enumerate(words)),
+    lambda words, n: " ".join(word + "#<>="[len(word) % 4] * (1 + n % 3) for word in words),
+)
+SPOILT_SHARE = 0.02
+MIN_SPOILT_TEXTS = 50
+
 # A row of votes is stored as one number, with a base-3 digit for each labeller.
 _DIGITS = 3 ** np.arange(len(LABELLERS))
 
@@ -49,24 +66,24 @@ def fit(docs: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS) -> Qualit
     The label model sees all of them. The scorer is fitted on a sample of about `examples_per_class` likely good
     and as many likely bad texts, weighted back to their true shares. Without any text, every score is 0.5.
     """
-    signals = corpus.map_texts(docs.select(corpus.row_key(), corpus.text()), _sparse_signals, _SIGNAL_SCHEMA)
-    signals = materialize(signals.where(F.size("places") > 0).dropDuplicates(["digest"]))
-    # There are at most 3 ** len(LABELLERS) patterns.
-    tally = signals.groupBy("pattern").count().toArrow().sort_by("pattern")
+    texts = docs.select(corpus.text()).withColumn("digest", F.xxhash64("text"))
+    voted = materialize(corpus.map_texts(texts, _patterns, "digest long, pattern long").distinct())
+    # The number of labellers bounds that of the patterns.
+    tally = voted.groupBy("pattern").count().toArrow().sort_by("pattern")
     patterns, counts = tally["pattern"].to_numpy(), tally["count"].to_numpy()
     labels = LabelModel.fit(_votes(patterns), counts)
 
     good = labels.posterior(_votes(patterns)) >= 0.5
     good_share, bad_share = (min(examples_per_class / max(int(counts[side].sum()), 1), 1.0) for side in (good, ~good))
     share = F.when(F.col("pattern").isin(patterns[good].tolist()), good_share).otherwise(bad_share)
-    sample = signals.where(corpus.in_sample(share, "digest")).toArrow().sort_by("digest")
+    sample = _sample(texts, materialize(voted.where(corpus.in_sample(share, "digest"))))
 
     places, bounds = from_lists(sample["places"])
     features = np.zeros((sample.num_rows, FEATURES + 1), np.float32)
     features[owners(bounds), places] = from_lists(sample["values"])[0]
     features[:, -1] = 1
     targets = labels.posterior(_votes(sample["pattern"].to_numpy()))
-    weights = 1 / np.where(targets >= 0.5, good_share, bad_share)
+    weights = np.where(sample["version"].to_numpy() == 0, 1 / np.where(targets >= 0.5, good_share, bad_share), 1)
     return QualityModel(labels, fit_logistic(features, targets, weights, RIDGE))
 
 
@@ -74,7 +91,8 @@ def score(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) ->
     """`doc_id, score, keep, weak_label` for every row, also repeated ones and those with a null id.
 
     `score` is the scorer's chance that the text is good, and `weak_label` is the label model's. A text is kept
-    at `min_score` or more. A null or blank text gets 0 from both.
+    at `min_score` or more. A null or blank text gets 0 from both. A text of any length is read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def scored(batch: pa.RecordBatch) -> corpus.Columns:
@@ -97,19 +115,37 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return docs.where(score_column(model) >= min_score)
 
 
-_SIGNAL_SCHEMA = "digest long, pattern long, places array<short>, values array<float>"
-
-
-def _sparse_signals(batch: pa.RecordBatch) -> corpus.Columns:
+def _patterns(batch: pa.RecordBatch) -> corpus.Columns:
     signals = Signals.of(batch["text"])
-    present = signals.features > 0
-    bounds = bounds_of(present.sum(axis=1))
-    return {
-        "digest": batch["key"].field("digest"),
-        "pattern": signals.votes @ _DIGITS,
-        "places": to_lists(np.nonzero(present)[1].astype(np.int16), bounds),
-        "values": to_lists(signals.features[present], bounds),
-    }
+    has_words = signals.word_counts > 0
+    return {"digest": batch["digest"].filter(has_words), "pattern": signals.votes[has_words] @ _DIGITS}
+
+
+def _sample(texts: DataFrame, chosen: DataFrame) -> pa.Table:
+    """The votes and sparse features of the chosen texts, as `version` 0, and of the spoilt versions of some."""
+
+    def described(batch: pa.RecordBatch) -> corpus.Columns:
+        signals = Signals.of(pa.array([_in_version(**row) for row in batch.to_pylist()]))
+        present = signals.features > 0
+        bounds = bounds_of(present.sum(axis=1))
+        return {
+            "digest": batch["digest"],
+            "version": batch["version"],
+            "pattern": signals.votes @ _DIGITS,
+            "places": to_lists(np.nonzero(present)[1].astype(np.int16), bounds),
+            "values": to_lists(signals.features[present], bounds),
+        }
+
+    is_spoilt = corpus.in_sample(max(SPOILT_SHARE, MIN_SPOILT_TEXTS / max(chosen.count(), 1)), "digest", F.lit(1))
+    version = F.explode(F.sequence(F.lit(0), F.when(is_spoilt, len(SPOILERS)).otherwise(0)))
+    sampled = texts.join(F.broadcast(chosen), "digest", "semi").distinct().withColumn("version", version)
+    schema = "digest long, version int, pattern long, places array<short>, values array<float>"
+    sample = corpus.map_texts(sampled, described, schema).toArrow()
+    return sample.sort_by([("digest", "ascending"), ("version", "ascending")])
+
+
+def _in_version(text: str, digest: int, version: int) -> str:
+    return SPOILERS[version - 1](text.split(), digest) if version else text
 
 
 def _votes(patterns: np.ndarray) -> np.ndarray:

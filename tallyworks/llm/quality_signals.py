@@ -1,6 +1,7 @@
 """What the quality classifier sees of a text: the votes of rules of thumb, and hashed features.
 
-Neither depends on a language's word list, so one model serves a mixed corpus.
+Neither depends on a language's word list, and scripts without spaces are cut into words of two characters, so one
+model serves a mixed corpus.
 """
 
 import unicodedata
@@ -8,15 +9,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyworks.llm.arrays import owners, run_sums, scramble
+from tallyworks.llm.arrays import from_binary, owners, run_counts, run_sums, scramble
+from tallyworks.llm.scripts import UNSPACED_CHARACTER
 from tallyworks.llm.weak_labels import ABSTAIN, BAD, GOOD
-from tallyworks.llm.words import Words, code_points, map_characters
+from tallyworks.llm.words import Words, code_points, map_characters, string_hashes
+
+SHAPE_FEATURES = 1024
+WORD_FEATURES = 256
+# The words themselves weigh less than their shapes, since they also tell language and topic.
+WORD_WEIGHT = 0.25
 
-FEATURES = 1024
 ECHO_DISTANCE = 8
+PHRASE_WORDS = 5
+LONGEST_WORD = 40
+# Prose has at least so many bits per byte, and this share of vowels among its Latin letters.
+USUAL_ENTROPY = 3.5
+USUAL_VOWEL_SHARE = 0.3
+MIN_JUDGED_BYTES = 40
 
 _END, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = range(6)
+_VOWELS, _CONSONANTS = (list(letters + letters.upper()) for letters in (b"aeiouy", b"bcdfghjklmnpqrstvwxz"))
 _PROSE_PUNCTUATION = ".,;:!?'\"()-"
 
 
@@ -34,8 +48,16 @@ class Labeller:
         return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
 
 
+# These judge a text as a whole. Where one votes bad, all of its words count as irregular.
+TEXT_LABELLERS = (
+    Labeller("repeated_phrases", good_up_to=-1, bad_from=0.6, min_words=20),
+    Labeller("overlong_words", good_up_to=-1, bad_from=0.8, min_words=1),
+    Labeller("low_entropy", good_up_to=-1, bad_from=0.4, min_words=1),
+    Labeller("few_vowels", good_up_to=-1, bad_from=0.7, min_words=1),
+)
 # A narrow symptom's absence says little, so those labellers never vote good. The broad ones overlap them.
 LABELLERS = (
+    *TEXT_LABELLERS,
     Labeller("without_letters", good_up_to=-1, bad_from=0.35),
     Labeller("with_symbols", good_up_to=-1, bad_from=0.25),
     Labeller("heaped_punctuation", good_up_to=-1, bad_from=0.35),
@@ -46,6 +68,7 @@ LABELLERS = (
     Labeller("in_irregular_run", good_up_to=0.4, bad_from=0.6),
     Labeller("unlike_prose", good_up_to=0.25, bad_from=0.4),
 )
+FEATURES = SHAPE_FEATURES + WORD_FEATURES + len(TEXT_LABELLERS)
 
 
 @dataclass(frozen=True)
@@ -58,14 +81,17 @@ class Signals:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Signals":
-        words = Words.between_blanks(texts)
+        words = Words.between_blanks(pc.replace_substring_regex(texts, f"{UNSPACED_CHARACTER}{{1,2}}", r" \0"))
         text_of, sizes = owners(words.bounds), words.sizes
         points, bounds = code_points(words.vocabulary)
         kinds = map_characters(points, _kind, np.uint8)
         made_of = [run_sums(kinds == kind, bounds) for kind in (_LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL)]
 
-        symptoms = _symptoms(words, text_of, *made_of)
-        shares = {name: run_sums(shown, words.bounds) / sizes.clip(min=1) for name, shown in symptoms.items()}
+        shares = _text_symptoms(texts, words, np.diff(bounds) - 1)
+        is_flawed = np.any([judge.votes(shares[judge.symptom], sizes) == BAD for judge in TEXT_LABELLERS], axis=0)
+        severities = [(2 * shares[judge.symptom] / judge.bad_from - 1).clip(0, 1) for judge in TEXT_LABELLERS]
+        symptoms = _symptoms(words, text_of, is_flawed, *made_of)
+        shares |= {name: run_sums(shown, words.bounds) / sizes.clip(min=1) for name, shown in symptoms.items()}
         votes = np.column_stack([labeller.votes(shares[labeller.symptom], sizes) for labeller in LABELLERS])
 
         # A word's shape: none, one or more of each kind of character, and whether it repeats what came before.
@@ -73,12 +99,39 @@ class Signals:
         shapes = shapes * 4 + symptoms["stuttered"] * 2 + symptoms["echoed_pair"]
         previous = np.roll(shapes, 1)
         previous[words.bounds[:-1][sizes > 0]] = 0
-        counts = sum(
-            np.bincount(text_of * FEATURES + places.view(np.int64), minlength=len(sizes) * FEATURES)
-            for places in (scramble(shapes) % FEATURES, scramble(shapes << 16 | previous) % FEATURES)
-        )
-        features = np.sqrt(counts.reshape(-1, FEATURES) / (2 * sizes.clip(min=1))[:, None], dtype=np.float32)
-        return cls(sizes, votes, features)
+        by_shape = _hashed(words, SHAPE_FEATURES, scramble(shapes), scramble(shapes << 16 | previous))
+        by_word = _hashed(words, WORD_FEATURES, string_hashes(pc.utf8_lower(words.vocabulary))[words.codes])
+        return cls(sizes, votes, np.column_stack([by_shape, WORD_WEIGHT * by_word, *np.float32(severities)]))
+
+
+def _hashed(words: Words, width: int, *hashes: np.ndarray) -> np.ndarray:
+    """From some hashes of every word, a unit vector per text: the root of the share that falls on each place."""
+    rows, sizes = owners(words.bounds) * width, words.sizes
+    counts = sum(np.bincount(rows + (some % width).view(np.int64), minlength=len(sizes) * width) for some in hashes)
+    return np.sqrt(counts.reshape(-1, width) / (len(hashes) * sizes.clip(min=1))[:, None], dtype=np.float32)
+
+
+def _text_symptoms(texts: pa.Array, words: Words, word_lengths: np.ndarray) -> dict[str, np.ndarray]:
+    """For every text, from 0 to 1, how strongly it shows each symptom of `TEXT_LABELLERS`."""
+    phrases = words.shingles(PHRASE_WORDS)
+    rows, _, uses = run_counts((phrases.hashes >> 32).view(np.int64), owners(phrases.bounds))
+    lengths = word_lengths[words.codes]
+    overlong, characters = (run_sums(some, words.bounds) for some in (lengths * (lengths > LONGEST_WORD), lengths))
+
+    data, bounds = from_binary(texts)
+    sizes = np.diff(bounds)
+    counts = np.bincount(owners(bounds) << 8 | data, minlength=len(sizes) << 8).reshape(-1, 256)
+    entropy = np.log2(sizes.clip(min=1)) - (counts * np.log2(counts.clip(min=1))).sum(axis=1) / sizes.clip(min=1)
+    # Any letter beyond ASCII may be a vowel. Each has one byte from 0xC0 on.
+    vowels = counts[:, _VOWELS].sum(axis=1) + counts[:, 0xC0:].sum(axis=1)
+    letters = vowels + counts[:, _CONSONANTS].sum(axis=1)
+    vowel_share = vowels / letters.clip(min=1)
+    return {
+        "repeated_phrases": np.bincount(rows, uses - 1, len(sizes)) / np.diff(phrases.bounds).clip(min=1),
+        "overlong_words": overlong / characters.clip(min=1),
+        "low_entropy": (sizes >= MIN_JUDGED_BYTES) * (1 - entropy / USUAL_ENTROPY).clip(min=0),
+        "few_vowels": (letters >= MIN_JUDGED_BYTES) * (1 - vowel_share / USUAL_VOWEL_SHARE).clip(min=0),
+    }
 
 
 def _kind(character: str) -> int:
@@ -90,7 +143,7 @@ def _kind(character: str) -> int:
     return {"Z": _END, "L": _LOWER, "M": _LOWER, "N": _DIGIT}.get(category[0], _SYMBOL)
 
 
-def _symptoms(words: Words, text_of: np.ndarray, *made_of: np.ndarray) -> dict[str, np.ndarray]:
+def _symptoms(words: Words, text_of: np.ndarray, is_flawed: np.ndarray, *made_of: np.ndarray) -> dict[str, np.ndarray]:
     """For every word of the texts, whether it shows each symptom."""
     lower, upper, digits, punctuation, symbols = made_of
     by_spelling = {
@@ -106,7 +159,7 @@ def _symptoms(words: Words, text_of: np.ndarray, *made_of: np.ndarray) -> dict[s
     for distance in range(1, ECHO_DISTANCE + 1):
         echoed = _equal_to_earlier(in_text, distance)
         shown["echoed_pair"][1:] |= echoed[1:] & echoed[:-1]
-    irregular = np.logical_or.reduce(list(shown.values()))
+    irregular = np.logical_or.reduce([*shown.values(), is_flawed[text_of]])
     after_irregular = np.roll(irregular, 1) & _equal_to_earlier(text_of, 1)
     return shown | {
         "irregular": irregular,

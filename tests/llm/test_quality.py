@@ -1,7 +1,12 @@
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyworks.llm import quality, queries
+from tallyworks.llm import quality, queries, weak_labels
+from tallyworks.llm.quality_signals import Signals
 from tallyworks.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel
 from tests.compare import rows_of
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
@@ -30,6 +35,63 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority_vote():
     assert np.mean((labels.posterior(votes) >= 0.5) == good) > np.mean((votes.mean(axis=1) >= ABSTAIN) == good) + 0.03
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation, one document and one labeller at a time."""
+    members = [(0.0, 0.0)] * len(votes)
+    for _ in range(30):
+        sizes, ratios = weak_labels.PRIOR_DOCUMENTS + np.sum(members, axis=0), []
+        for column in zip(*votes):
+            tallies = weak_labels.PRIOR_VOTES.copy()
+            for vote, member in zip(column, members):
+                tallies[:, vote] += member
+            bad, good = (row / (row[BAD] + row[GOOD]) for row in tallies)
+            ratios.append({BAD: good[BAD] / bad[BAD], ABSTAIN: 1.0, GOOD: good[GOOD] / bad[GOOD]})
+        odds = [sizes[1] / sizes[0] * math.prod(ratio[vote] for ratio, vote in zip(ratios, row)) for row in votes]
+        members = [(1 / (1 + value), value / (1 + value)) for value in odds]
+    return np.array(members)[:, 1]
+
+
+def test_weak_labels_and_scores_equal_plain_versions(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SPOILERS", ())
+    texts = [f"{prose(number)} {junk(number)[: 12 * (number % 60)]}" for number in range(150)]
+    signals = [Signals.of(pa.array([text])) for text in texts]
+    targets = plain_posteriors([own.votes[0] for own in signals])
+    features = np.array([[*own.features[0], 1] for own in signals])
+    gram, duals = features @ features.T, np.zeros(len(texts))
+    for _ in range(30_000):
+        duals -= 0.02 * (1 / (1 + np.exp(-gram @ duals)) - targets + quality.RIDGE * duals)
+
+    docs = documents(spark, enumerate(texts + texts[:40]))
+    found = np.array(rows_of(quality.score(docs, quality.fit(docs)))[: len(texts)])
+    np.testing.assert_allclose(found[:, 3], targets, atol=1e-4)
+    np.testing.assert_allclose(found[:, 1], 1 / (1 + np.exp(-gram @ duals)), atol=2e-3)
+
+
+def test_junk_and_scripts_that_the_corpus_lacks_get_the_right_verdict(spark, model):
+    # All of these texts are made up for the test.
+    draw = random.Random(0)
+    bad = [
+        "Buy cheap watches now at our online store with free shipping for you\n" * 300,
+        " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=draw.randint(3, 9))) for _ in range(200)),
+        "x" * 20_000,
+        " ".join(str(draw.randrange(10**5)) for _ in range(200)),
+    ]
+    good = [
+        "今天天气很好，我们一起去公园散步，看到了很多漂亮的花。",
+        "วันนี้อากาศดีมากพวกเราจึงไปเดินเล่นที่สวนสาธารณะด้วยกัน",
+        "Сегодня хорошая погода, и мы пошли гулять в парк, где увидели много цветов.",
+        "The committee met on Tuesday to discuss the budget, and agreed to publish its findings next month.",
+    ]
+    verdicts = rows_of(quality.score(documents(spark, enumerate(bad + good)), model), "doc_id", "keep")
+    assert [keep for _, keep in verdicts] == [False] * len(bad) + [True] * len(good)
+
+
+def test_a_text_exactly_at_the_least_score_is_kept(spark, model):
+    docs = documents(spark, [(1, prose(1))])
+    own = quality.score(docs, model).first().score
+    assert [quality.drop_low_quality(docs, model, least).count() for least in (own, math.nextafter(own, 1))] == [1, 0]
+
+
 def test_unseen_junk_is_rejected_and_unseen_prose_is_kept(spark, model):
     rows = [(number, junk(number) if number < 20 else prose(number)) for number in range(60)]
     assert rows_of(quality.score(documents(spark, rows), model), "doc_id", "keep") == [(n, n >= 20) for n in range(60)]
