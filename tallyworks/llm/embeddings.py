@@ -1,14 +1,19 @@
 """Near duplicates among embeddings: p-stable hash tables find the candidates, and the exact cosine decides.
 
-No pair is ever written down. Equal vectors are collapsed first. A pair is counted in the first table in which
+Hashing has two levels, because every table that Spark groups by costs a shuffle. Coarse tables only cut a label
+into buckets that fit a task: one table for a small label, about 25 for a million vectors and 135 for a billion.
+They are worked through a few at a time. The many fine tables, which keep unrelated vectors apart, live in the tasks.
+
+No pair is ever written down. Equal vectors are collapsed first. A pair is counted in the first coarse table in which
 it collides, and a tile reports only its members' numbers of links and a spanning forest. Vectors within half
 the threshold's angle of a common pivot form a clique. They are linked by the triangle inequality and are not
 compared with each other, so a large crowd of near copies costs linear time.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
-from tallyworks.llm.arrays import bounded_runs, from_lists, to_lists
-from tallyworks.llm.buckets import gather_tiles, seat_in_tiles, tile_pairs, with_links
-from tallyworks.llm.stable_hashing import HashFamily
+from tallyworks.llm.arrays import from_lists, to_lists
+from tallyworks.llm.buckets import gather_tiles, seat_in_tiles, with_links
+from tallyworks.llm.stable_hashing import HashFamily, colliding_pairs, unrelated_chance
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import Salting, lookup_join
 from tallyworks.operators.ordering import top_k
@@ -27,12 +32,13 @@ from tallyworks.sources.workspace import materialize
 MIN_COSINE = 0.93
 MISS_CHANCE = 0.001
 
-BLOCK_SIZE = 256
+# A block has about so many vectors, and fewer if they would have more than so many components between them.
+BLOCK_SIZE = 8192
+VALUES_PER_BLOCK = 2**20
 CROWD_SIZE = 16
 # A tight crowd shows in nearly every table, and a member that is missed is simply compared like any other vector.
 CROWD_TABLES = 8
-VECTORS_PER_STEP = 1024
-PAIRS_PER_STEP = 16_384
+TABLES_PER_ROUND = 8
 ROUNDING_MARGIN = 1e-9
 
 
@@ -50,18 +56,21 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < miss_chance < 1):
         raise ValueError("min_cosine and miss_chance lie between 0 and 1")
     vector = F.col("embedding")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.cast("array<double>"))
+    stored_type = "array<float>" if embeddings.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.cast(stored_type))
     rows = top_k(rows, ["vec_id"], [F.desc("label"), F.desc("embedding")], 1)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _has_direction(vector)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "label", vector).alias(f"half_{seed}") for seed in (0, 1)))
-    rows = materialize(rows.select("vec_id", "label", "embedding", F.when(usable, digest).alias("digest")))
+    group, length = F.xxhash64("label", F.size(vector)).alias("group"), F.size(vector).alias("length")
+    rows = materialize(rows.select("vec_id", group, length, "embedding", F.when(usable, digest).alias("digest")))
 
-    ids = rows.where("digest IS NOT NULL").select("vec_id", "digest")
-    classes = materialize(ids.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    originals = rows.select(F.col("vec_id").alias("node"), "label", "embedding")
-    outcomes = _linked(materialize(classes.drop("digest").join(originals, "node")), min_cosine, miss_chance)
+    vectors = rows.where("digest IS NOT NULL")
+    by_value = vectors.groupBy("digest", "group", "length")
+    classes = materialize(by_value.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    search = _Search(min_cosine, miss_chance, classes.agg(F.max("length")).first()[0] or 1)
+    outcomes = _linked(classes, vectors.select(F.col("vec_id").alias("node"), "group", "embedding"), search)
 
-    found = lookup_join(ids, materialize(classes.join(outcomes, "node")), ["digest"])
+    found = lookup_join(vectors.select("vec_id", "digest"), materialize(outcomes), ["digest"])
     alone = rows.where("digest IS NULL").select("vec_id", F.lit(0).cast("long"), "vec_id")
     result = found.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -83,67 +92,108 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _linked(vectors: DataFrame, min_cosine: float, miss_chance: float) -> DataFrame:
-    """`node, n_links, component_id` for distinct vectors `node, copies, label, embedding`."""
-    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
-    family = HashFamily.tuned(min_cosine, largest_label or 0, miss_chance)
-    cliques = _cliques(vectors, family, min_cosine)
-    vectors = materialize(vectors.join(cliques, "node", "left").withColumn("clique", F.coalesce("pivot", "node")))
+@dataclass(frozen=True)
+class _Search:
+    """The hash families for a threshold and vectors up to some `length`. Each level may cause half of the misses."""
+
+    min_cosine: float
+    miss_chance: float
+    length: int
+
+    @property
+    def block_size(self) -> int:
+        return min(BLOCK_SIZE, 1 + VALUES_PER_BLOCK // self.length)
+
+    def coarse_projections(self, label_size: Column) -> Column:
+        needed = F.log(label_size / self.block_size) / -math.log(unrelated_chance(self.min_cosine))
+        return F.greatest(F.ceil(needed), F.lit(0))
+
+    def coarse(self, projections: int) -> HashFamily:
+        return HashFamily.with_projections(self.min_cosine, projections, self.miss_chance / 2, seed=1)
+
+    def fine(self, vectors: int) -> HashFamily:
+        return HashFamily.tuned(self.min_cosine, vectors, self.miss_chance / 2)
+
+
+def _linked(classes: DataFrame, vectors: DataFrame, search: _Search) -> DataFrame:
+    """`digest, n_links, component_id` for the classes of equal vectors, each known by the `node` of its first."""
+    labels = classes.groupBy("group").agg(F.count("*").alias("size"))
+    labels = materialize(labels.withColumn("projections", search.coarse_projections(F.col("size"))))
+    largest, most_projections = (value or 0 for value in labels.agg(F.max("size"), F.max("projections")).first())
+    vectors, tables = lookup_join(vectors, labels.drop("size"), ["group"]), search.coarse(most_projections).tables
+    cliques = _cliques(classes, vectors, replace(search.fine(largest), tables=CROWD_TABLES), search.min_cosine)
+    nodes = materialize(classes.join(cliques, "node", "left").withColumn("clique", F.coalesce("pivot", "node")))
 
-    # In each bucket, the members of the largest clique are settled among themselves.
-    crowded = _entries(vectors.where("pivot IS NOT NULL"), family).groupBy("bucket", "clique").count()
-    largest = F.max(F.struct("count", "clique"))
-    leading = materialize(crowded.groupBy("bucket").agg(largest["count"].alias("size"), largest["clique"].alias("top")))
-    entries = Salting.for_counted(leading, ["bucket"], "size").join(_entries(vectors, family), leading, "left")
-    seats = seat_in_tiles(entries.withColumn("settled", F.col("clique").eqNullSafe(F.col("top"))), BLOCK_SIZE)
-    member = F.struct("node", "copies", "clique", "embedding", (F.col("bucket") % family.tables).alias("table"))
-    findings = materialize(_compared(gather_tiles(seats.join(vectors, "node"), member), family, min_cosine))
+    rounds = (range(first, first + TABLES_PER_ROUND) for first in range(0, tables, TABLES_PER_ROUND))
+    findings = reduce(DataFrame.union, (materialize(_searched(nodes, vectors, search, some)) for some in rounds))
 
     links = findings.select(F.col("node").alias("a"), F.col("root").alias("b")).union(cliques.select("node", "pivot"))
     components = connected_components(links)
     firsts = materialize(components.groupBy("component").agg(F.min("node").alias("component_id")))
-    members = vectors.where("pivot IS NOT NULL").select("node", "copies", "clique")
+    members = nodes.where("pivot IS NOT NULL").select("node", "copies", "clique")
     clique_sizes = materialize(members.groupBy("clique").agg(F.sum("copies").alias("clique_size")))
     return (
-        vectors.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(lookup_join(members, clique_sizes, ["clique"]).select("node", "clique_size"), "node", "left")
         .join(lookup_join(components, firsts, ["component"]), "node", "left")
         .select(
-            "node",
+            "digest",
             (F.coalesce("clique_size", "copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("component_id", "node").alias("component_id"),
         )
     )
 
 
-def _entries(vectors: DataFrame, family: HashFamily) -> DataFrame:
-    """`node, clique, bucket` for every table. A bucket's remainder by the number of tables is its table."""
+def _searched(nodes: DataFrame, vectors: DataFrame, search: _Search, tables: range) -> DataFrame:
+    """`node, links, root` from the tiles of some coarse tables."""
+    entries = materialize(_entries(nodes.select("node", "clique", "pivot"), vectors, search.coarse, tables))
+    # Where a bucket's largest clique fills whole blocks, two of those need not meet.
+    crowded = entries.where("pivot IS NOT NULL").groupBy("bucket", "clique").count()
+    largest = F.max(F.struct("count", "clique")).alias("top")
+    leading = crowded.where(F.col("count") >= search.block_size).groupBy("bucket").agg(largest)
+    leading = materialize(leading.withColumn("size", F.col("top.count")))
+    entries = Salting.for_counted(leading, ["bucket"], "size").join(entries, leading, "left")
+    seats = seat_in_tiles(entries.withColumn("settled", F.expr("clique <=> top.clique")), search.block_size)
+    seated = seats.join(nodes.select("node", "copies", "clique"), "node").join(vectors, "node")
+    table = (F.col("bucket") % tables.stop).alias("table")
+    tiles = gather_tiles(seated, F.struct("node", "copies", "clique", "embedding", "projections", table))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        for batch in batches:
+            for members, split in zip(batch["members"], batch["split"].to_pylist()):
+                yield _findings(members.values, split, search)
+
+    return corpus.map_batches(tiles, compared, "node long, links long, root long")
+
+
+def _entries(nodes: DataFrame, vectors: DataFrame, family_of: Callable[[int], HashFamily], tables: range) -> DataFrame:
+    """The nodes with a `bucket` in each of these tables of their family; modulo `tables.stop` it is the table."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
         for batch in batches:
-            for start in range(0, batch.num_rows, VECTORS_PER_STEP):
-                part = batch.slice(start, VECTORS_PER_STEP)
-                keys = family.keys(unit_rows(part["embedding"]))
-                lists = to_lists(keys.ravel(), np.arange(part.num_rows + 1) * family.tables)
-                yield {"node": part["node"], "clique": part["clique"], "group": part["group"], "keys": lists}
+            for projections in batch["projections"].unique().to_pylist():
+                part = batch.filter(batch["projections"].to_numpy() == projections)
+                keys = family_of(projections).keys(unit_rows(part["embedding"]))[:, tables.start : tables.stop]
+                lists = to_lists(keys.ravel(), np.arange(part.num_rows + 1) * keys.shape[1])
+                yield {"node": part["node"], "group": part["group"], "keys": lists}
 
-    inputs = vectors.select("node", "clique", F.xxhash64("label", F.size("embedding")).alias("group"), "embedding")
-    lists = corpus.map_batches(inputs, keyed, "node long, clique long, group long, keys array<long>")
-    bucket = F.pmod(F.xxhash64("group", "key"), F.lit(2**62 // family.tables)) * family.tables + F.col("table")
-    keys = lists.select("*", F.posexplode("keys").alias("table", "key"))
-    return keys.select("node", "clique", bucket.alias("bucket"))
+    lists = corpus.map_batches(vectors, keyed, "node long, group long, keys array<long>").join(nodes, "node")
+    table = tables.start + F.col("table")
+    bucket = F.pmod(F.xxhash64("group", "key"), F.lit(2**62 // tables.stop)) * tables.stop + table
+    return lists.select("*", F.posexplode("keys").alias("table", "key")).select(*nodes.columns, bucket.alias("bucket"))
 
 
-def _cliques(vectors: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:
+def _cliques(classes: DataFrame, vectors: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:
     """`node, pivot`: vectors close to the first vector of their crowded buckets, under their own smallest node."""
-    entries = _entries(vectors.withColumn("clique", F.col("node")), replace(family, tables=CROWD_TABLES))
+    entries = _entries(classes.select("node"), vectors, lambda _: family, range(family.tables))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("centre"))
     crowds = materialize(sizes.where(F.col("size") >= CROWD_SIZE))
+    if crowds.isEmpty():
+        return crowds.select("centre", "centre").toDF("node", "pivot")
     offers = Salting.for_counted(crowds, ["bucket"], "size").join(entries, crowds)
     chosen = offers.groupBy("node").agg(F.min_by("centre", F.struct(-F.col("size"), "centre")).alias("centre"))
-    chosen = materialize(chosen.join(vectors.select("node", "embedding"), "node"))
-    centres = vectors.select(F.col("node").alias("centre"), F.col("embedding").alias("centre_embedding"))
-    centres = materialize(centres.join(crowds.select("centre").distinct(), "centre"))
+    chosen, embedded = materialize(chosen), vectors.select("node", "embedding")
+    centres = embedded.toDF("centre", "centre_embedding").join(crowds.select("centre").distinct(), "centre")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
@@ -151,35 +201,29 @@ def _cliques(vectors: DataFrame, family: HashFamily, min_cosine: float) -> DataF
             cosines = np.vecdot(unit_rows(batch["embedding"]), unit_rows(batch["centre_embedding"]))
             yield {name: batch[name].filter(cosines >= half_angle_cosine) for name in ("node", "centre")}
 
-    members = materialize(corpus.map_batches(lookup_join(chosen, centres, ["centre"]), close, "node long, centre long"))
+    beside_centres = lookup_join(materialize(chosen.join(embedded, "node")), materialize(centres), ["centre"])
+    members = materialize(corpus.map_batches(beside_centres, close, "node long, centre long"))
     # The centre may have joined another clique, so a member lends the name.
     names = materialize(members.groupBy("centre").agg(F.min("node").alias("pivot")))
     return materialize(lookup_join(members, names, ["centre"]).select("node", "pivot"))
 
 
-def _compared(tiles: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-        for batch in batches:
-            for part in bounded_runs(batch["members"].value_lengths().to_numpy(), VECTORS_PER_STEP):
-                yield _findings(batch[part], family, min_cosine)
-
-    return corpus.map_batches(tiles, run, "node long, links long, root long")
-
-
-def _findings(tiles: pa.RecordBatch, family: HashFamily, min_cosine: float) -> corpus.Columns:
-    """For the members that gain links in these tiles: how many, and a member that those links lead to."""
-    members = tiles["members"].flatten()
-    node, copies, clique, table = (members.field(name).to_numpy() for name in ("node", "copies", "clique", "table"))
+def _findings(members: pa.StructArray, split: int, search: _Search) -> corpus.Columns:
+    """For the members that gain links in one tile: how many, and a member that those links lead to."""
+    node, copies, clique = (members.field(name).to_numpy() for name in ("node", "copies", "clique"))
+    projections, table = (members[0][name].as_py() for name in ("projections", "table"))
     units = unit_rows(members.field("embedding"))
-    keys = family.keys(units)
+    earlier_keys = search.coarse(projections).keys(units)[:, :table]
     links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-    for a, b in tile_pairs(tiles, PAIRS_PER_STEP):
-        due = (clique[a] != clique[b]) & ((keys[a] == keys[b]).argmax(axis=1) == table[a])
-        a, b = a[due], b[due]
-        close = np.vecdot(units[a], units[b]) >= min_cosine
-        a, b = a[close], b[close]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        root = with_links(root, a, b)
+    for pairs in colliding_pairs(search.fine(len(node)).keys(units), clique, split):
+        for start in range(0, len(pairs[0]), search.block_size):
+            a, b = (side[start : start + search.block_size] for side in pairs)
+            is_new = (earlier_keys[a] != earlier_keys[b]).all(axis=1)
+            a, b = a[is_new], b[is_new]
+            is_close = np.vecdot(units[a], units[b]) >= search.min_cosine
+            a, b = a[is_close], b[is_close]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            root = with_links(root, a, b)
     gained = links > 0
     return {"node": node[gained], "links": links[gained], "root": node[root[gained]]}

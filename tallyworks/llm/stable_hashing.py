@@ -1,11 +1,12 @@
 """Euclidean locality-sensitive hashing with 2-stable projections (Datar, Immorlica, Indyk and Mirrokni, 2004)."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallyworks.llm.arrays import scramble
+from tallyworks.llm.arrays import bounded_runs, ranges, scramble
 
 # Cells four times as wide as the distance sought separate near from far pairs about best.
 CELL_WIDTHS_PER_RADIUS = 4.0
@@ -14,6 +15,7 @@ UNRELATED_DISTANCE = math.sqrt(2)
 CHANCE_PARTNERS = 0.1
 # On this grid every sum of products is exact, so a vector gets the same keys in any batch and on any machine.
 GRID = 2.0**20
+CELLS_PER_STEP = 2**21
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -22,6 +24,11 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
 
 
+def unrelated_chance(min_cosine: float) -> float:
+    """The share of unrelated vectors that stay together with each further projection."""
+    return collision_chance(UNRELATED_DISTANCE, CELL_WIDTHS_PER_RADIUS * _radius(min_cosine))
+
+
 @dataclass(frozen=True)
 class HashFamily:
     """`tables` hash tables, each keyed by the cells of `projections` random lines."""
@@ -35,12 +42,16 @@ class HashFamily:
     def tuned(cls, min_cosine: float, group_size: int, miss_chance: float) -> "HashFamily":
         """Enough projections to keep unrelated vectors apart in a group of this size, and enough tables to miss
         a pair at the threshold with at most the given chance. Closer pairs are missed far less often."""
-        radius = max(math.sqrt(2 - 2 * min_cosine), SMALLEST_RADIUS)
+        projections = math.ceil(math.log(CHANCE_PARTNERS / max(group_size, 1), unrelated_chance(min_cosine)))
+        return cls.with_projections(min_cosine, projections, miss_chance)
+
+    @classmethod
+    def with_projections(cls, min_cosine: float, projections: int, miss_chance: float, seed: int = 0) -> "HashFamily":
+        """The fewest tables that keep to the chance of a miss. Without any projection that is one, with one bucket."""
+        radius = _radius(min_cosine)
         width = CELL_WIDTHS_PER_RADIUS * radius
-        far = collision_chance(UNRELATED_DISTANCE, width)
-        projections = math.ceil(math.log(CHANCE_PARTNERS / max(group_size, 1), far))
-        tables = math.ceil(math.log(miss_chance) / math.log1p(-(collision_chance(radius, width) ** projections)))
-        return cls(tables, projections, width)
+        found = collision_chance(radius, width) ** projections
+        return cls(math.ceil(math.log(miss_chance) / math.log1p(-found)) if found < 1 else 1, projections, width, seed)
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """One column of keys per table for the given unit vectors. Zeros at a vector's end change nothing."""
@@ -48,5 +59,36 @@ class HashFamily:
         shifts = random.random(lines)
         factors = random.integers(2**63, size=lines) | 1
         directions = np.rint(random.standard_normal((units.shape[1], lines)) * GRID)
-        cells = np.floor(np.rint(units * GRID) @ directions / (GRID * GRID * self.width) + shifts).astype(np.int64)
-        return scramble((cells * factors).reshape(-1, self.tables, self.projections).sum(axis=2)).view(np.int64)
+        keys = np.empty((len(units), self.tables), np.int64)
+        for some in bounded_runs(np.full(len(units), lines), CELLS_PER_STEP):
+            cells = np.floor(np.rint(units[some] * GRID) @ directions / (GRID * GRID * self.width) + shifts)
+            keys[some] = (cells.astype(np.int64) * factors).reshape(len(cells), self.tables, self.projections).sum(2)
+        return scramble(keys + np.arange(self.tables)).view(np.int64)
+
+
+def colliding_pairs(keys: np.ndarray, groups: np.ndarray, split: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that share a key and are in different groups, each once and a bounded number at a time.
+
+    With a `split` above 0, only the pairs of a row before it and a row from it on.
+    """
+    rows, tables = keys.shape
+    # The group replaces a key's last bits. So the rows of a bucket lie together, and within it those of a group.
+    last_bits = (1 << rows.bit_length()) - 1
+    codes = keys & ~last_bits | np.unique(groups, return_inverse=True)[1][:, None]
+    order = np.argsort(codes[split:], axis=None)
+    listed, partners, own = codes[split:].ravel()[order], split + order // tables, codes[: split or rows]
+    starts, stops = (np.searchsorted(listed, code, "right") for code in (own, own | last_bits))
+    if split:
+        earlier_starts, earlier_stops = (np.searchsorted(listed, code) for code in (own & ~last_bits, own))
+        starts, stops = np.hstack([starts, earlier_starts]), np.hstack([stops, earlier_stops])
+    sizes = stops - starts
+    for some in bounded_runs(sizes.sum(axis=1) + rows, CELLS_PER_STEP):
+        met = np.zeros((some.stop - some.start, rows), bool)
+        others = partners[ranges(starts[some].ravel(), sizes[some].ravel())]
+        met[np.repeat(np.arange(len(met)), sizes[some].sum(axis=1)), others] = True
+        firsts, seconds = np.nonzero(met)
+        yield firsts + some.start, seconds
+
+
+def _radius(min_cosine: float) -> float:
+    return max(math.sqrt(2 - 2 * min_cosine), SMALLEST_RADIUS)

@@ -2,6 +2,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,23 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, monkeypatch):
     assert rows_of(found) == [(number, n_links[number], first, first == number) for number, first in component.items()]
 
 
+def test_recall_of_every_hundredth_vector_against_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_SIZE", 4096)
+    draw = np.random.default_rng(2)
+    originals = random_units(10_000, draw)
+    vectors = np.vstack([originals, at_cosine(originals, 0.9301, draw)]).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.ones(len(vectors))})
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(table)).where("vec_id % 100 = 0")
+    n_links, true_links = np.array(rows_of(found))[:, 1], (vectors[::100] @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert (n_links <= true_links).all() and n_links.sum() >= 0.99 * true_links.sum() >= 198
+
+
+def test_a_cosine_exactly_at_the_threshold_links_and_an_id_with_two_vectors_keeps_the_greater(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 1), (2, [-1.0, 0.0], 1), (3, [2.999999, -4.0], 1)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), min_cosine=0.6, miss_chance=1e-8)
+    assert rows_of(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
