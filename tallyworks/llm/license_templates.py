@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 # How strongly each kind of match shows that a text is under the licence.
-STRENGTHS = {"name": 0.5, "notice": 0.8, "text": 1.0}
+STRENGTHS = {"name": 0.5, "notice": 0.8, "identifier": 0.9, "text": 1.0}
 
 
 @dataclass(frozen=True)
@@ -123,4 +123,12 @@ FULL_TEXTS = (
     Template("0bsd", "text", f"{_ISC_GRANT}. {_ISC_DISCLAIMER}"),
 )
 
-TEMPLATES = (*NAMES, *NOTICES, *FULL_TEXTS)
+# The labels of the notices and full texts are SPDX identifiers. In an expression, they may follow one other licence.
+_FIRST_OF_TWO = (_optional(f"{_replaceable('other', 6)} {joined}") for joined in ("OR", "AND"))
+_SPDX_TAG = f"SPDX-License-Identifier: {' '.join(_FIRST_OF_TWO)}"
+IDENTIFIERS = tuple(
+    Template(label, "identifier", f"{_SPDX_TAG} {label}")
+    for label in sorted({template.label for template in (*NOTICES, *FULL_TEXTS)})
+)
+
+TEMPLATES = (*NAMES, *NOTICES, *IDENTIFIERS, *FULL_TEXTS)

@@ -19,6 +19,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     the `values` of its replaceable regions. Matches of different templates may overlap; they are listed by start,
     then in the order of the templates. `labels` are distinct and sorted, and `score` is the strength of the
     strongest kind. A null or empty text has no words or matches, and the score 0. Nothing is shuffled.
+    A text of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     automata = [(template, Automaton.compile(template.markup)) for template in templates]
     keywords = frozenset().union(*(automaton.mandatory for _, automaton in automata))

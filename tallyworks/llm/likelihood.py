@@ -81,6 +81,7 @@ def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
     Tokens are the words and the end, so a null or blank text has one. `n_known` of them occur among the
     `train_tokens`. `base_score` is the log10 chance under an add-one model of whole tokens, to compare with.
     Rows equal in id and text give one row, and null ids are passed on.
+    A text of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     parts = _parts(docs, model)
     # A summary row gets a word of its own that cannot match, or all of them would meet in one task of the join.

@@ -38,6 +38,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH, en
     piece's ids as little-endian unsigned 32-bit numbers. `start` counts the document's ids before the piece, and
     `offset` those of the sequence. Sequences are numbered from 0. Every row is packed, also a repeated one or
     one with a null id. Documents in one cell of the curve go by id, then by a hash of the text.
+    A text of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")

@@ -43,6 +43,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits, and `component_id` is the smallest id
     that links lead to. It is null only if no document of the group has an id. Null and blank texts have the
     fingerprint 0 and are linked like any other.
+    A text of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -71,6 +71,14 @@ def test_only_optional_and_replaceable_wording_may_differ(spark):
     assert found[1].matches[0].values["provider"] == "acme and its staff"
 
 
+def test_spdx_identifiers_count_only_after_their_tag(spark):
+    tagged = ["GPL-2.0-or-later", "(MIT OR Apache-2.0)", "LGPL-3.0-only AND BSD-3-Clause", "Zlib, says MIT"]
+    texts = [*(f"// SPDX-License-Identifier: {expression}" for expression in tagged), "BSD-3-Clause"]
+    found = [row[1:] for row in rows_of(licenses.scan(documents(spark, enumerate(texts))), "doc_id", "labels", "score")]
+    assert found[:3] == [(["gpl-2.0"], 0.9), (["apache-2.0", "mit"], 0.9), (["bsd-3-clause", "lgpl-3.0"], 0.9)]
+    assert found[3:] == [([], 0.0)] * 2
+
+
 def test_names_in_the_sample_data_equal_brute_force(spark, medium_dir):
     expected = []
     for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():

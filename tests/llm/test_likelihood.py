@@ -23,8 +23,8 @@ def segmentations(spelling):
     return [[number, *rest] for number, piece in fitting for rest in segmentations(spelling[len(piece) :])]
 
 
-def plain_chance(word):
-    return sum(math.exp(VOCABULARY.log_chances[path].sum()) for path in segmentations(b" " + word.encode()))
+def plain_chance(word, log_chances=VOCABULARY.log_chances):
+    return sum(math.exp(log_chances[path].sum()) for path in segmentations(b" " + word.encode()))
 
 
 def plain_base(rows, training_texts):
@@ -59,6 +59,22 @@ def test_without_training_a_text_is_scored_by_the_vocabulary_alone(spark):
     assert likelihood.score(documents(spark, []), model).isEmpty()
 
 
+def test_adapted_scores_equal_plain_expectation_maximisation(spark):
+    training, log_chances = [prose(1, 60), prose(2, 60)], VOCABULARY.log_chances
+    for _ in range(likelihood.ADAPTATION_PASSES):
+        uses = likelihood.PRIOR_PIECES * np.exp(VOCABULARY.log_chances)
+        uses[-1] += len(training)
+        for word in " ".join(training).split():
+            total = plain_chance(word, log_chances)
+            for path in segmentations(b" " + word.encode()):
+                np.add.at(uses, path, math.exp(log_chances[path].sum()) / total)
+        log_chances = np.log(uses / uses.sum())
+    chances = [*(plain_chance(word, log_chances) for word in prose(3).split()), math.exp(log_chances[-1])]
+    model = likelihood.fit(documents(spark, enumerate(training)), VOCABULARY)
+    found = likelihood.score(documents(spark, [(3, prose(3))]), model).first()
+    assert found.score == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
+
+
 def test_adapting_raises_the_chance_of_unseen_text(spark):
     training, unseen = documents(spark, [(1, prose(1, 5000))]), documents(spark, [(2, prose(2))])
     before, after = (likelihood.score(unseen, likelihood.fit(training, VOCABULARY, n)).first().score for n in (0, 2))

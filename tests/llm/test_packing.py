@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyworks.llm import packing, queries, tokens
+from tallyworks.llm.arrays import scramble
 from tallyworks.llm.hilbert import hilbert_keys
 from tests.compare import rows_of
 from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, in_order, odd_documents, prose
@@ -73,6 +74,18 @@ def test_similar_documents_lie_together_whatever_the_partitioning(spark, tokeniz
     assert sum(a != b for a, b in pairwise(order)) <= 12
 
 
+def test_documents_follow_the_curve_through_their_projected_vectors(spark, tokenizer_file):
+    texts, keys = [prose(number, 5 + number) for number in range(60)] + [prose(0, 5)], []
+    lines = np.random.default_rng(packing.PROJECTION_SEED).standard_normal((1024, 6))
+    for ids in plain_ids(tokenizer_file, texts):
+        counts = Counter((scramble(np.array([*ids, 0])) % 1024).tolist())
+        point = sum(lines[bucket] * (count / counts.total()) ** 0.5 for bucket, count in counts.items())
+        keys += hilbert_keys(np.array([[min(max(int((value + 4) * 128), 0), 1023) for value in point]]), 10).tolist()
+    firsts = packing.pack(documents(spark, enumerate(texts)), tokenizer_file).where("start = 0")
+    order = [doc_id for *_, doc_id in rows_of(firsts, "sequence_id", "offset", "doc_id")]
+    assert order == sorted(range(len(texts)), key=keys.__getitem__)
+
+
 def test_pieces_of_the_sample_data_tile_documents_and_sequences(spark, small_dir, tokenizer_file):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     ids = {doc_id: [*ids, 0] for doc_id, ids in zip(table["doc_id"], plain_ids(tokenizer_file, table["text"]))}
