@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the stage
-before it kept. All but the last return the columns of the documents.
+before it kept. All but the last return the columns of the documents, extra ones of any name included. Every stage
+reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ from tallyworks.llm.queries import PACKING_TOKENIZER
 from tallyworks.llm.tokens import vocabulary_path
 from tallyworks.operators.sizing import across_cores
 from tallyworks.sources.tables import read_table
-from tallyworks.sources.workspace import materialize
+from tallyworks.sources.workspace import LoopState
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on these documents accepts. Null and blank texts go."""
+    """Keep what a classifier trained on these documents accepts, with its repeats. Null and blank texts go."""
     return quality.drop_low_quality(docs, quality.fit(docs))
 
 
@@ -26,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's table `benchmark`. Null and blank texts stay."""
+    """Drop every row that contains an item of the table `benchmark`, repeats too. Null and blank texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,8 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's table `documents`. Each result is written as Parquet and read back."""
-    docs = across_cores(read_table(spark, sf_dir, "documents"))
+    """Apply all stages to the folder's table `documents`.
+
+    Each result is written as Parquet and read back, and is removed once the next one is written.
+    """
+    docs, results = across_cores(read_table(spark, sf_dir, "documents")), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
