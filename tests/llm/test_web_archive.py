@@ -144,7 +144,7 @@ def test_different_payloads_with_one_address_are_refused(spark, tmp_path, monkey
 
 def test_odd_pages(spark, tmp_path, as_if_large):
     pages = [(1, None, None), (2, "", ""), (3, "u", "Ünï 😀 \x00"), (3, "u", "Ünï 😀 \x00"), (None, "u", "same")]
-    pages += [(-4, "u", "same"), (5, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (6, "u", "large " * 3_000_000), (7, "u", "same")]
+    pages += [(-4, "u", "same"), (5, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (6, "u", "huge " * 3_600_000), (7, "u", "same")]
     pages_table(spark, pages).write.parquet(str(tmp_path / "pages.parquet"))
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == plain_report(pages)
 
