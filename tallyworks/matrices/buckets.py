@@ -86,14 +86,16 @@ def as_right_operands(entries: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str, layout: dict, keys: list[str]) -> DataFrame:
-    """Spark learns of buckets only from its catalog, so the files are declared there as an external table."""
+    """Spark learns of buckets only from its catalog, so the files are briefly declared there as an external table."""
     name, listed = layout["name"], ", ".join(keys)
     location = f"{files.qualified(spark, folder)}/{name}".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({layout["columns"]}) USING parquet
         CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {layout["count"]} BUCKETS LOCATION '{location}'"""
     )
-    return spark.table(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
 
 
 def _fingerprint(store: MatrixStore) -> str:

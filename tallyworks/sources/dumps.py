@@ -23,6 +23,8 @@ from tallyworks.sources.documents import parse_objects
 
 # The name of a month's dump, with %Y for the year and %m for the month.
 MONTHLY_NAMING = "comments_%Y-%m.json"
+# Searching a line for more strings than this would cost about as much as parsing it.
+MAX_SEARCHES_PER_LINE = 6
 
 _PART_OF_SPLIT_DUMP = r"/file_name=([^/]+)/[^/]+$"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -140,8 +142,10 @@ def mentioning(lines: DataFrame, days: Iterable[date]) -> DataFrame:
 
     A line stays if it holds the leading digits of one of their epochs, or any digit written as an escape.
     """
-    leading = sorted({str(second)[:-5] for day in days for second in times.day_span(day)})
-    return lines.where(reduce(or_, map(F.col("raw_line").contains, [*leading, r"\u003"])))
+    leading = {str(second)[:-5] for day in days for second in times.day_span(day)}
+    while len(leading) > MAX_SEARCHES_PER_LINE:
+        leading = {digits[:-1] for digits in leading}
+    return lines.where(reduce(or_, map(F.col("raw_line").contains, [*sorted(leading), r"\u003"])))
 
 
 def dump_name(month: date, naming: str = MONTHLY_NAMING) -> str:

@@ -1,12 +1,15 @@
 import json
 import shlex
 
+import numpy as np
 import pytest
 
 from tallyworks import cli
+from tallyworks.matrices.store import MatrixStore
 from tallyworks.sources.tables import read_table
 from tests.awkward_tables import epoch
 from tests.compare import rows_of
+from tests.matrix_cases import arrays_of, store_of
 
 
 @pytest.fixture
@@ -54,6 +57,21 @@ def test_loaded_dumps_are_a_data_folder(spark, dumps, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), "overall_chart")) == [(1, "pics", 2)]
 
 
+def test_a_history_from_loaded_dumps_in_several_places(spark, dumps, tmp_path):
+    cli.main(f"load-dumps --dumps {dumps}/*-01.json {tmp_path}/*/*-02.json --output {tmp_path}".split(), spark)
+    cli.main(f"history --data {tmp_path} --output {tmp_path}".split(), spark)
+    assert rows_of(read_table(spark, str(tmp_path), "comment_history"), "id", "version_no") == [("01", 1), ("02", 1)]
+
+
+def test_multiplying_with_buckets(spark, tmp_path):
+    store_of(spark, tmp_path, {1: np.diag([2.0, 3.0])})
+    request = spark.sql("SELECT 7 AS request_id, 'multiply' AS task, 1 AS left_id, 1 AS right_id")
+    request.write.parquet(f"{tmp_path}/matrix_requests.parquet")
+    cli.main(f"bucket-matrices --data {tmp_path} --output {tmp_path}/buckets --count 2".split(), spark)
+    cli.main(f"multiply --data {tmp_path} --buckets {tmp_path}/buckets --output {tmp_path}/out".split(), spark)
+    np.testing.assert_equal(arrays_of(MatrixStore(spark, f"{tmp_path}/out")), {7: np.diag([4.0, 9.0])})
+
+
 def test_following_a_folder_until_it_is_drained(spark, tmp_path):
     spark.sql("SELECT 'a' AS id, '7200' AS created_utc, 1L AS gilded").write.parquet(f"{tmp_path}/inbox")
     cli.main(f"follow --job hourly-activity --inboxes {tmp_path}/inbox --output {tmp_path}".split(), spark)
@@ -70,3 +88,5 @@ def test_from_saved_responses_to_a_city_series(spark, tmp_path):
     cli.main(f"forecast --data {tmp_path} --output {tmp_path} --city Town --metrics wind".split(), spark)
     series = read_table(spark, str(tmp_path), "series")
     assert rows_of(series, "metric", "reading") == [("temperature", 10), ("wind", 3)]
+    cli.main(f"nearest-forecast --data {tmp_path} --output {tmp_path}".split(), spark)
+    assert rows_of(read_table(spark, str(tmp_path), "nearest_forecasts"), "city", "distance_km") == [("Town", 0)]

@@ -99,6 +99,13 @@ def test_a_search_that_starts_too_narrow_widens_itself(spark, medium_dir):
     assert found.first()[0] >= 0.995 * np.sort(measures.community_cosines(medium_dir))[:, -5:].sum()
 
 
+def test_a_search_that_cannot_widen_enough_becomes_exact(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_CHAMPIONS", 6)
+    comments, stop_words = inputs.comments(spark, medium_dir), inputs.stop_words(spark, medium_dir)
+    found = similarity.similar_communities(comments, stop_words, champions=1, quality=1.0).agg(F.sum("cosine"))
+    assert found.first()[0] == pytest.approx(np.sort(measures.community_cosines(medium_dir))[:, -5:].sum())
+
+
 def test_gilding_beats_the_score_alone_and_the_base_rate(spark, medium_dir):
     comments = newest_comments(medium_dir)
     later = comments[comments.epoch >= CUTOFF]

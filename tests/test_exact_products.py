@@ -122,8 +122,7 @@ class TestBuckets:
     def test_a_later_product_does_not_shuffle_the_stored_operand(self, spark, tmp_path, as_if_large, operands, piece):
         store, folder = store_of(spark, tmp_path, operands), f"{tmp_path}/it's 100% ready"
         RowBuckets.write(store, folder, count=3, piece=piece)
-        for table in spark.catalog.listTables(pattern="rows_*"):
-            spark.sql(f"DROP TABLE {table.name}")
+        assert not spark.catalog.listTables(pattern="rows_*")
         wanted = spark.sql("SELECT 0L AS matrix_id, 60L AS nrow, 60L AS ncol, 1L AS left_id, 2L AS right_id")
         product = products.sparse_products(wanted, store.entries, RowBuckets.open(store, folder))
         plan = plan_of(product.entries)
