@@ -9,6 +9,8 @@ the order of the lines and their division into files:
     whole numbers within 64 bits only            bigint
     any other mix of numbers                     double
     mixed kinds, or nulls alone                  string, which keeps each value as text
+
+As text, a string is itself and any other value is compact JSON, in which fractions have the precision of a double.
 """
 
 from collections.abc import Iterable
