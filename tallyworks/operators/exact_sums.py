@@ -24,8 +24,8 @@ _BASE = 2**DIGIT_BITS
 _REACH = 4
 
 # Every place's sum, from the `bins` whose digits fall on it.
-_PLACE_SUMS = """
-transform(_places, place -> struct(
+_PLACE_SUMS = f"""
+transform(sequence(_low._bin, _high._bin + {_REACH}), place -> struct(
     place AS place, aggregate(_bins, 0L, (sum, bin) -> sum + coalesce(get(bin.digits, place - bin._bin), 0)) AS sum
 ))"""
 
@@ -80,10 +80,25 @@ def sum_products(rows: DataFrame, keys: Sequence[str], left: Column, right: Colu
         F.array(*map(F.sum, digits)).alias("digits"), F.sum(scaled - finite).alias("_not_finite")
     )
     # Exponents are bounded, so a key has at most 163 bins however many terms it has.
-    totals = binned.groupBy(*keys).agg(
-        F.collect_list(F.struct("_bin", "digits")).alias("_bins"),
-        F.sequence(F.min("_bin"), F.max("_bin") + _REACH).alias("_places"),
-        F.sum("_not_finite").alias("_not_finite"),
-    )
-    total = F.expr(f"if(_not_finite = 0, aggregate({_PLACE_SUMS}, {_NOTHING}, {_CARRY}, {_ROUND}), _not_finite)")
-    return totals.select(*keys, once(total).alias(into))
+    bins = F.collect_list(F.struct("_bin", "digits"))
+    totals = binned.groupBy(*keys).agg(bins.alias("_bins"), F.sum("_not_finite").alias("_not_finite"))
+    totals = totals.withColumns({"_low": F.array_min("_bins"), "_high": F.array_max("_bins")})
+    rounded = F.coalesce(_narrow_total(), F.expr(f"aggregate({_PLACE_SUMS}, {_NOTHING}, {_CARRY}, {_ROUND})"))
+    total = F.when(F.col("_not_finite") == 0, rounded).otherwise(F.col("_not_finite"))
+    return totals.select(*keys, total.alias(into)).withColumn(into, once(F.col(into)))
+
+
+def _narrow_total() -> Column:
+    """The same total as carrying gives, but far sooner, where its digits make two exact doubles; else null.
+
+    That holds for nearly every sum whose terms lie within a factor of 2**26 of each other.
+    """
+    span = F.col("_high._bin") - F.col("_low._bin")
+    low = [F.col("_low.digits")[place] for place in range(3)]
+    high = [F.when(span == 1, F.col("_high.digits")[place]).otherwise(0) for place in range(3)]
+    second = low[1] + high[0] + F.shiftright(low[0], DIGIT_BITS)
+    third = low[2] + high[1] + F.shiftright(second, DIGIT_BITS)
+    fraction = (second.bitwiseAND(_BASE - 1) * _BASE + low[0].bitwiseAND(_BASE - 1)) / _BASE**2
+    half_scale = F.pow(2.0, F.col("_low._bin") * (DIGIT_BITS // 2))
+    fits = (span <= 1) & (F.abs(high[2]) < _BASE) & (F.abs(third) < _BASE**2)
+    return F.when(fits, (high[2] * _BASE + third + fraction) * half_scale * half_scale)
