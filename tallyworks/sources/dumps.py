@@ -26,7 +26,7 @@ MONTHLY_NAMING = "comments_%Y-%m.json"
 # Searching a line for more strings than this would cost about as much as parsing it.
 MAX_SEARCHES_PER_LINE = 6
 
-_PART_OF_SPLIT_DUMP = r"/file_name=([^/]+)/[^/]+$"
+_SPLIT_DUMP_PREFIX = "file_name="
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -87,16 +87,19 @@ class DumpFiles:
 
 
 def _dump_of(path: str) -> str:
-    if not (part := re.search(_PART_OF_SPLIT_DUMP, path)):
-        return text_files.without_codec(path.rpartition("/")[2])
-    return "" if part[1] == _EMPTY_PARTITION_VALUE else unquote(part[1])
+    *_, folder, file = path.split("/")
+    if not folder.startswith(_SPLIT_DUMP_PREFIX):
+        return text_files.without_codec(file)
+    name = unquote(folder.removeprefix(_SPLIT_DUMP_PREFIX))
+    return "" if name == _EMPTY_PARTITION_VALUE else name
 
 
 def _source_dump() -> Column:
     """`_dump_of` the file that a row was read from. Spark escapes the name, and then the whole path again."""
-    escaped = F.regexp_extract("_metadata.file_path", _PART_OF_SPLIT_DUMP, 1)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    escaped = F.substr(folder, F.lit(len(_SPLIT_DUMP_PREFIX) + 1))
     return (
-        F.when(escaped == "", text_files.source_name_without_codec())
+        F.when(~folder.startswith(_SPLIT_DUMP_PREFIX), text_files.source_name_without_codec())
         .when(escaped == _EMPTY_PARTITION_VALUE, "")
         .otherwise(files.unescaped(files.unescaped(escaped)))
     )
