@@ -6,12 +6,14 @@ turns a vote into a calibrated chance. The index has a bounded size and travels
 shuffles nothing.
 """
 
+import pickle
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
@@ -20,7 +22,7 @@ from tallyworks.llm.block_max import BlockMaxIndex, Vectors
 from tallyworks.llm.logistic import fit_logistic, sigmoid
 from tallyworks.llm.toxicity_terms import TermSpace
 from tallyworks.llm.words import Words
-from tallyworks.operators.ordering import top_k
+from tallyworks.operators.ordering import top_k, total_before
 from tallyworks.operators.sizing import across_cores
 from tallyworks.sources.workspace import materialize
 
@@ -58,9 +60,13 @@ class Examples:
 class ToxicityModel:
     """`calibration` is the slope and the intercept that lead from a vote to the log odds of being toxic."""
 
-    examples: Examples
+    shared_examples: Broadcast[Examples]
     calibration: np.ndarray
 
+    @property
+    def examples(self) -> Examples:
+        return self.shared_examples.value
+
 
 def fit(
     docs: DataFrame,
@@ -83,12 +89,13 @@ def fit(
         terms, weights = (to_lists(values, vectors.bounds) for values in (vectors.terms, vectors.weights))
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": terms, "weights": weights}
 
-    schema = "doc_id long, toxic boolean, terms array<int>, weights array<double>"
+    schema = "doc_id long, toxic boolean, terms array<int>, weights array<float>"
     entries = corpus.map_texts(sample, vectorised, schema).toArrow().sort_by("doc_id")
     vectors = Vectors(from_lists(entries["terms"])[0], *from_lists(entries["weights"]))
     doc_ids, toxic = (np.append(entries[name].to_numpy(), False) for name in ("doc_id", "toxic"))
     examples = Examples(space, BlockMaxIndex.of(vectors, len(space.terms)), doc_ids, toxic, neighbours)
-    return ToxicityModel(examples, _calibration(_votes_of_the_others(sample, examples).toArrow(), class_weights))
+    shared = _shared(docs.sparkSession, examples)
+    return ToxicityModel(shared, _calibration(_votes_of_the_others(sample, shared).toArrow(), class_weights))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,9 +106,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     wordless text has no neighbours, which counts as a vote for clean, and a model without any toxic example gives
     low scores throughout. A text of any length is read whole, other columns are ignored, and no rows give no rows.
     """
-    examples = model.examples
 
     def scored(batch: pa.RecordBatch) -> corpus.Columns:
+        examples = model.examples
         vectors = examples.space.vectors(batch["text"])
         entries, cosines = examples.index.search(vectors, examples.neighbours)
         shown = (entries >= 0) & (np.arange(examples.neighbours) < EVIDENCE_EXAMPLES)
@@ -121,6 +128,16 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 _EXAMPLE_FIELDS = ("doc_id", "cosine", "toxic")
 
 
+def _shared(spark: SparkSession, examples: Examples) -> Broadcast[Examples]:
+    """One copy for all jobs, which a worker unpacks once. It carries its classes, so workers need not have them."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(examples),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int, class_bytes: int) -> tuple[DataFrame, np.ndarray]:
     """The stored examples `doc_id, toxic, text`, and how many clean and toxic documents each of them stands for."""
 
@@ -134,8 +151,10 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int, class_bytes: int
     sizes = class_sizes(known)
     clean_share, toxic_share = (per_class / sizes).tolist()
     drawn = known.where(corpus.in_sample(F.when(F.col("toxic"), toxic_share).otherwise(clean_share), "doc_id"))
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
-    chosen = materialize(drawn.withColumn("bytes", so_far).where(F.col("bytes") <= class_bytes))
+    clean, toxic = (
+        total_before(drawn.where(side), [F.xxhash64("doc_id")], "bytes", "before") for side in ("NOT toxic", "toxic")
+    )
+    chosen = materialize(clean.union(toxic).where(F.col("before") + F.col("bytes") <= class_bytes))
     texts = docs.select(corpus.doc_id(), "text").join(F.broadcast(chosen), "doc_id")
     return across_cores(materialize(_originals(texts))), sizes / class_sizes(chosen)
 
@@ -170,10 +189,11 @@ def _weightiest_terms(vectors: Vectors, space: TermSpace) -> pa.Array:
     return to_lists(space.terms.take(terms[shown]).cast(pa.string()), bounds)
 
 
-def _votes_of_the_others(sample: DataFrame, examples: Examples) -> DataFrame:
+def _votes_of_the_others(sample: DataFrame, shared: Broadcast[Examples]) -> DataFrame:
     """`doc_id, toxic, vote`: the vote on each example, with itself left out."""
 
     def voted(batch: pa.RecordBatch) -> corpus.Columns:
+        examples = shared.value
         entries, cosines = examples.index.search(examples.space.vectors(batch["text"]), examples.neighbours + 1)
         is_own = entries == np.searchsorted(examples.doc_ids[:-1], batch["doc_id"].to_numpy())[:, None]
         others = np.argsort(is_own, axis=1, kind="stable")[:, :-1]
