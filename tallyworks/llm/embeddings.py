@@ -1,7 +1,7 @@
 """Near duplicates among embeddings: p-stable hash tables find the candidates, and the exact cosine decides.
 
 Hashing has two levels, because every table that Spark groups by costs a shuffle. Coarse tables only cut a label
-into buckets that fit a task: one table for a small label, about 25 for a million vectors and 135 for a billion.
+into buckets that fit a task: one table for a small label, 25 for a million vectors and 134 for a billion.
 They are worked through a few at a time. The many fine tables, which keep unrelated vectors apart, live in the tasks.
 
 No pair is ever written down. Equal vectors are collapsed first. A pair is counted in the first coarse table in which
