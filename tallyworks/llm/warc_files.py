@@ -13,16 +13,20 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
 from tallyworks.llm.warc_records import RECORD_END, record_bytes
 from tallyworks.sources import files
+from tallyworks.sources.workspace import materialize
 
 COMPRESSION_LEVEL = 3
-RECORD_SCHEMA = "source string, offset long, head binary, payload binary, fault string"
+# The most that one value of a Spark row can hold.
+MAX_RECORD_BYTES = 2**31 - 1
 
+_SPLIT = ["source", "split"]
+_RECORD_SCHEMA = "source string, split long, offset long, head binary, payload binary, fault string"
 _RECORD_START = b"WARC/1."
 _WARC_HEADER = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]++\r\n)*+(?P<end>\r\n)?")
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r]*)")
@@ -54,57 +58,47 @@ def write(records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL) -> No
                 raise OSError(f"cannot give {folder}/{name} its final name")
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """`source, offset, head, payload, fault` for the records of all `.warc.gz` and `.warc` files below a folder.
 
     `offset` counts uncompressed bytes. `fault` is null, or `wrong_digest` if the record belies a digest that it
     declares, or `malformed` for bytes that are no whole record; those are all payload, and reading goes on at the
-    next record. A compressed file is streamed, a record at a time. A plain one has to fit in a task's memory.
-    """
+    next record. A header that claims over `max_record_bytes` is not believed, which bounds what a task reads ahead.
 
-    def pieces(pattern: str, **options) -> DataFrame:
-        text = spark.read.text(files.literal_path(folder), pathGlobFilter=pattern, recursiveFileLookup=True, **options)
-        return text.select(F.col("_metadata.file_path").alias("source"), F.col("value").cast("binary"))
+    Files are streamed, a record at a time: a compressed one by one task, and a plain one by a task for each split.
+    Spark passes over a byte order mark at a file's start, and a bare `WARC/1.` at its very end.
+    """
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
-        # Neither kind of file is ever split, so its pieces reach one task, and in order.
-        rows = (row for batch in batches for row in zip(batch["source"].to_pylist(), batch["value"].to_pylist()))
-        held, size = [], 0
-        for source, own in groupby(rows, itemgetter(0)):
-            for record in parse(_RECORD_START * bool(number) + piece for number, (_, piece) in enumerate(own)):
-                held.append((source, *record))
-                size += len(record[1]) + len(record[2])
-                if size >= corpus.SLICE_BYTES:
-                    yield _columns(held)
-                    held, size = [], 0
-        if held:
-            yield _columns(held)
+    def pieces(pattern: str) -> DataFrame:
+        options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "lineSep": _RECORD_START.decode()}
+        text = spark.read.text(files.literal_path(folder), **options)
+        located = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+        return located.toDF(*_SPLIT, "value")
 
-    both_kinds = pieces("*.warc.gz", lineSep=_RECORD_START.decode()).union(pieces("*.warc", wholetext=True))
-    return corpus.map_batches(both_kinds, parsed, RECORD_SCHEMA)
+    records, plain = _parsed(pieces("*.warc.gz"), max_record_bytes), pieces("*.warc")
+    if plain.inputFiles():
+        records = records.unionByName(_parsed_across_splits(plain, max_record_bytes))
+    return records.drop("split")
 
 
-def parse(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes, str | None]]:
+def parse(
+    chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[tuple[int, bytes, bytes, str | None]]:
     """`offset, head, payload, fault` for the content of one file, cut only before the start of a version line."""
     chunks, buffer, offset = iter(chunks), bytearray(), 0
 
     def holds(size: int) -> bool:
-        while len(buffer) < size and (chunk := next(chunks, None)) is not None:
+        while len(buffer) < size <= max_record_bytes and (chunk := next(chunks, None)) is not None:
             buffer.extend(chunk)
-        return len(buffer) >= size
+        return size <= min(len(buffer), max_record_bytes)
 
     def next_record() -> tuple[int, bytes, bytes, str | None]:
         header = _WARC_HEADER.match(buffer)
-        # A field's value may itself contain what looks like the start of a record.
-        while header and not header["end"] and buffer.find(b"\n", header.end()) < 0 and holds(len(buffer) + 1):
+        while _is_unfinished(header) and holds(len(buffer) + 1):
             header = _WARC_HEADER.match(buffer)
-        if header and header["end"]:
-            fields = {name.lower(): value.strip() for name, value in reversed(_FIELD.findall(bytes(header[0])))}
-            start, length = header.end(), fields.get(b"content-length", b"")
-            if length.isdigit() and len(length) <= 18:
-                end = start + int(length)
-                if holds(end + len(RECORD_END)) and buffer.startswith(RECORD_END, end):
-                    return end + len(RECORD_END), *_taken_apart(bytes(buffer[:end]), start, fields)
+        size, fields = _declared(header)
+        if size and holds(size) and buffer.endswith(RECORD_END, 0, size):
+            return size, *_taken_apart(bytes(buffer[: size - len(RECORD_END)]), header.end(), fields)
         size = following if (following := buffer.find(_RECORD_START, 1)) > 0 else len(buffer)
         return size, b"", bytes(buffer[:size]), "malformed"
 
@@ -115,6 +109,92 @@ def parse(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes, str | No
         offset += size
 
 
+def _parsed(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The records of every split on its own, with offsets that count from its first piece."""
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        held, size = [], 0
+        for split, chunks in _by_split(batches):
+            for record in parse(chunks, max_record_bytes):
+                held.append((*split, *record))
+                size += len(record[1]) + len(record[2])
+                if size >= corpus.SLICE_BYTES:
+                    yield _columns(held)
+                    held, size = [], 0
+        if held:
+            yield _columns(held)
+
+    return corpus.map_batches(pieces, parsed, _RECORD_SCHEMA)
+
+
+def _parsed_across_splits(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The same records as reading each file from its start gives.
+
+    Spark cuts a file before a version line, but a payload may quote one. The few splits between which a record may
+    have been cut are put together again. All others are parsed where they are read.
+    """
+    splits = materialize(_stretches(pieces, max_record_bytes))
+    parsed, rejoined = _parsed(pieces, max_record_bytes), splits.where("NOT is_alone").select(*_SPLIT, "stretch")
+    if not rejoined.isEmpty():
+        moved = pieces.withColumn("place", F.monotonically_increasing_id()).join(rejoined, _SPLIT)
+        moved = moved.repartition("source", "stretch").sortWithinPartitions(*_SPLIT, "place")
+        stretches = _parsed(moved.select("source", F.col("stretch").alias("split"), "value"), max_record_bytes)
+        parsed = parsed.join(rejoined, _SPLIT, "anti").unionByName(stretches)
+    placed = parsed.join(splits, _SPLIT).withColumn("offset", F.col("start") + F.col("offset"))
+    return placed.select(*parsed.columns)
+
+
+def _stretches(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Every split with its first piece's `start` in the file, the first split of its `stretch`, and `is_alone`.
+
+    A stretch begins wherever no earlier header, be it true or only quoted, claims any of the bytes that follow.
+    """
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+        for (source, split), chunks in _by_split(batches):
+            size = reach = 0
+            for chunk in chunks:
+                header = _WARC_HEADER.match(chunk)
+                claim = max_record_bytes if _is_unfinished(header) else _declared(header)[0]
+                if claim <= max_record_bytes:
+                    reach = max(reach, size + claim)
+                size += len(chunk)
+            yield {"source": [source], "split": [split], "size": [size], "reach": [reach]}
+
+    in_order = Window.partitionBy("source").orderBy("split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_first = F.zeroifnull(F.max(F.col("start") + F.col("reach")).over(earlier)) <= F.col("start")
+    return (
+        corpus.map_batches(pieces, measured, "source string, split long, size long, reach long")
+        .withColumn("start", F.zeroifnull(F.sum("size").over(earlier)))
+        .withColumn("stretch", F.when(is_first, F.col("split")))
+        .withColumn("stretch", F.max("stretch").over(in_order))
+        .withColumn("is_alone", F.count("*").over(Window.partitionBy("source", "stretch")) == 1)
+        .drop("size", "reach")
+    )
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[bytes]]]:
+    """Every split with its pieces, which come together and in order. They get back the separator that Spark took."""
+    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in (*_SPLIT, "value"))))
+    for (source, split), own in groupby(rows, itemgetter(0, 1)):
+        yield (source, split), (_RECORD_START * bool(split or number) + row[-1] for number, row in enumerate(own))
+
+
+def _is_unfinished(header: re.Match | None) -> bool:
+    """Whether the bytes end within a line of the header, as they do where a field's value quotes a version line."""
+    return bool(header) and not header["end"] and header.string.find(b"\n", header.end()) < 0
+
+
+def _declared(header: re.Match | None) -> tuple[int, dict[bytes, bytes]]:
+    """The size that a header gives its whole record, or 0 if it gives none, and its fields."""
+    if not header or not header["end"]:
+        return 0, {}
+    fields = {name.lower(): value.strip() for name, value in reversed(_FIELD.findall(bytes(header[0])))}
+    length = fields.get(b"content-length", b"")
+    return header.end() + int(length) + len(RECORD_END) if length.isdigit() and len(length) <= 18 else 0, fields
+
+
 def _taken_apart(record: bytes, block_start: int, fields: dict[bytes, bytes]) -> tuple[bytes, bytes, str | None]:
     payload_start = block_start
     if fields.get(b"content-type", b"").lower().startswith(b"application/http"):
@@ -137,4 +217,4 @@ def _agrees(declared: bytes, content: memoryview) -> bool:
 
 
 def _columns(records: list[tuple]) -> corpus.Columns:
-    return dict(zip(("source", "offset", "head", "payload", "fault"), zip(*records)))
+    return dict(zip((*_SPLIT, "offset", "head", "payload", "fault"), zip(*records)))

@@ -65,7 +65,8 @@ def of_pages(pages: DataFrame, min_revisit_bytes: int = 0, captured_at: datetime
 
 
 def record_bytes() -> Column:
-    return F.concat("head", "payload", F.lit(RECORD_END))
+    """A row as it stands in a file. One without a head is a malformed stretch, which is all payload."""
+    return F.concat("head", "payload", F.when(F.octet_length("head") > 0, F.lit(RECORD_END)).otherwise(F.lit(b"")))
 
 
 def address_of(content: Column) -> Column:

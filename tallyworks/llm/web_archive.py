@@ -6,7 +6,9 @@ header bytes as they were, with the address of its payload. A join gives the rec
 Which copy of a payload to keep is decided on digests alone, so the copies of a frequent payload never meet in a task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.warc_records import address_of, field
@@ -18,6 +20,13 @@ _PLACE = ["source", "offset", "seal"]
 _HEADS = "source string, offset long, seal binary, head binary, fault string, address binary, size long, checksum long"
 _PAYLOADS = "address binary, size long, checksum long, payload binary"
 
+# The ways in which a revisit may name a record, the most definite first: its fields, and those that must equal them.
+_REFERENCES = {
+    ("WARC-Refers-To",): ("WARC-Record-ID",),
+    ("WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"): ("WARC-Target-URI", "WARC-Date"),
+    ("WARC-Payload-Digest",): ("WARC-Payload-Digest",),
+}
+
 
 class ArchiveError(RuntimeError):
     """Different payloads claim one address."""
@@ -51,8 +60,9 @@ class WebArchive:
         """`source, offset, head, payload, fault` as they were taken in, and `content` and `revisited_head`.
 
         For a revisit, those two are the payload and the head of the record that it refers to, or null if the
-        archive lacks it; of several with that id, the first by place counts. For any other record `content` is
-        its own payload. Every row is checked against its digests, and reading a damaged one fails the job.
+        archive lacks it. It refers to a record id, or else to a URI and a date, or else to its own payload digest.
+        Of several such records the first by place counts, and faulty ones come last. For any other record `content`
+        is its own payload. Every row is checked against its digests, and reading a damaged one fails the job.
         """
         heads = self.heads.read()
         is_revisit = field("head", "WARC-Type").eqNullSafe("revisit") & (F.col("size") == 0)
@@ -86,11 +96,19 @@ class WebArchive:
 
     def _resolved(self, revisits: DataFrame, others: DataFrame) -> DataFrame:
         """The revisits with `content_address` and `revisited_head`."""
-        revisits = materialize(revisits.withColumn("target", field("head", "WARC-Refers-To")))
-        named = others.withColumn("target", field("head", "WARC-Record-ID"))
+        revisits = materialize(revisits.withColumn("target", F.coalesce(*_names(_REFERENCES))))
+        named = others.withColumn("target", F.explode(F.array_compact(F.array(*_names(_REFERENCES.values())))))
         named = lookup_join(named, materialize(revisits.select("target").distinct()), ["target"], "semi")
-        first = F.min(F.struct(*_PLACE, "address", "head"))
+        first = F.min(F.struct(F.col("fault").isNotNull(), *_PLACE, "address", "head"))
         targets = named.groupBy("target").agg(
             first["address"].alias("content_address"), first["head"].alias("revisited_head")
         )
         return materialize(lookup_join(revisits, materialize(targets), ["target"], "left").drop("target"))
+
+
+def _names(ways: Iterable[tuple[str, ...]]) -> list[Column]:
+    """For each way of naming a record, its number and the head's values of its fields; null if one is missing."""
+    return [
+        F.concat(F.lit(str(number)), *(F.concat(F.lit("\r"), field("head", name)) for name in names))
+        for number, names in enumerate(ways)
+    ]

@@ -104,6 +104,61 @@ def test_damaged_records_are_marked_and_the_next_ones_still_read(spark, tmp_path
     assert rows_of(found, "offset", "fault") == in_order(expected * 2)
 
 
+@pytest.mark.parametrize("split_bytes, max_record_bytes", [(701, 3000), (4096, warc_files.MAX_RECORD_BYTES)])
+def test_a_plain_file_gives_the_same_records_however_it_is_split(
+    spark, tmp_path, configure, split_bytes, max_record_bytes
+):
+    draw, quoted = random.Random(split_bytes), record("inner", b"a record within a payload")
+    kinds = [
+        lambda: (record("plain", draw.randbytes(draw.randrange(1500))), None),
+        lambda: (record("quoting", quoted * draw.randrange(1, 9)), None),
+        lambda: (record("quoting a part", quoted * 3 + quoted[:-20]), None),
+        lambda: (record("false", b"body", **{"content-length": 10**12}), "malformed"),
+    ]
+    parts = [kind() for kind in draw.choices(kinds, [6, 1, 1, 1], k=40)]
+    parts += [(record("info", b"made by hand", "warcinfo", b"", Format="WARC/1.0 " * 200), None), kinds[0]()]
+    content = [part for part, _ in parts]
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    (tmp_path / "plain.warc").write_bytes(b"".join(content))
+    found = warc_files.read(spark, str(tmp_path), max_record_bytes)
+    expected = [(sum(map(len, content[:number])), *part) for number, part in enumerate(parts)]
+    assert sorted(map(tuple, found.select("offset", warc_records.record_bytes(), "fault").collect())) == expected
+
+
+def test_a_plain_file_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    found = crawl(spark, tmp_path / "crawl", plain=[record(number, b"body " * 100) for number in range(200)])
+    by_task = found.select(F.spark_partition_id())
+    tasks = by_task.collect()
+    assert len(tasks) == 200 and len(set(tasks)) >= 7
+    assert "ShuffleQueryStage" not in by_task._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_false_length_is_not_read_ahead_for():
+    chunks = iter([record("long", b"body", **{"content-length": 10**6}), *[record("good", b"fine")] * 100])
+    assert next(warc_files.parse(chunks, max_record_bytes=10**5))[-1] == "malformed"
+    assert len(list(chunks)) == 100
+
+
+def test_revisits_without_a_record_id_are_resolved_by_capture_or_digest(spark, tmp_path, as_if_large):
+    def capture(name, payload, date):
+        return record(name, payload, **{"WARC-Target-URI": "http://a.example/", "WARC-Date": date})
+
+    def again(name, payload, date=None):
+        named = {"WARC-Refers-To-Target-URI": "http://a.example/", "WARC-Refers-To-Date": date} if date else {}
+        return record(name, b"", "revisit", **named, **{"WARC-Payload-Digest": f"sha1:{sha1(payload)}"})
+
+    captures = [capture("rotten", b"early", "2019").replace(b"early", b"curly"), capture("1", b"early", "2020")]
+    captures += [capture("2", b"early", "2021"), capture("3", b"late", "2022")]
+    revisits = [again("a", b"early", "2021"), again("b", b"early"), again("c", b"late"), again("d", b"lost")]
+    archive = WebArchive(spark, str(tmp_path / "archive"))
+    archive.add(crawl(spark, tmp_path / "crawl", captures=captures, revisits=revisits))
+    ids = (warc_records.field(head, "WARC-Record-ID") for head in ("head", "revisited_head"))
+    found = archive.records().where(F.col("source").contains("revisits.warc")).select(*ids, "content").collect()
+    expected = [("<a>", "<2>", b"early"), ("<b>", "<1>", b"early"), ("<c>", "<3>", b"late"), ("<d>", None, None)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_written_files_hold_one_gzip_member_per_record(spark, tmp_path):
     pages = [(1, "http://a.example/x y\r\nWARC-Type: forged", "ü"), (2, None, "ü"), (3, "u", "s"), (4, "u", "s")]
     warc_files.write(warc_records.of_pages(pages_table(spark, pages), min_revisit_bytes=2), str(tmp_path / "crawl"))
