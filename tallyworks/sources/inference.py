@@ -10,7 +10,7 @@ the order of the lines and their division into files:
     any other mix of numbers                     double
     mixed kinds, or nulls alone                  string, which keeps each value as text
 
-As text, a string is itself and any other value is compact JSON, in which fractions have the precision of a double.
+As text, a string is itself and any other value is compact JSON, in which numbers keep all their digits as written.
 """
 
 from collections.abc import Iterable
@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.sources import json_values
-from tallyworks.sources.documents import parse_objects
 from tallyworks.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING, SchemaError, struct_of
 from tallyworks.sources.workspace import materialize
 
@@ -102,10 +101,8 @@ def typed_rows(lines: DataFrame, census: FieldCensus | None = None, expected: It
     schema = (census or FieldCensus.of(lines)).schema()
     for key in sorted(set(expected) - set(schema.names)):
         schema = schema.add(key, STRING)
-    parsed = parse_objects(lines.select("raw_line"), F.col("raw_line"), schema, "row").where("row IS NOT NULL")
-    renamed = _with_distinct_names(parsed.schema["row"].dataType)
-    row = parsed.select(F.col("row").cast(renamed).alias("row"))
-    return row.select(*(F.col("row")[name].alias(name) for name in renamed.names[: len(schema)]))
+    parsed = json_values.exact_objects(lines, F.col("raw_line"), schema, "row")
+    return parsed.select(*(F.col("row")[name].alias(name) for name in parsed.schema["row"].dataType.names))
 
 
 def _members(objects: DataFrame) -> DataFrame:
@@ -151,17 +148,3 @@ def _merged(tally: DataFrame) -> DataFrame:
 
 def _key_of(path: str) -> str:
     return path.rpartition("/")[2].replace("~1", "/").replace("~0", "~")
-
-
-def _with_distinct_names(kind: T.DataType) -> T.DataType:
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_distinct_names(kind.elementType))
-    if not isinstance(kind, T.StructType):
-        return kind
-    owners, names = {key.lower(): key for key in sorted(kind.names)}, {}
-    for key in sorted(kind.names, reverse=True):
-        names[key], number = key, 1
-        while owners.setdefault(names[key].lower(), key) != key:
-            number += 1
-            names[key] = f"{key}_{number}"
-    return struct_of({names[field.name]: _with_distinct_names(field.dataType) for field in kind})

@@ -4,16 +4,38 @@ Read as text, "12" and 12 look alike. So an s is first put at the start of every
 of such a marked document is then its decoded string or its compact JSON, and its first character tells its type.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.sources.documents import parse_objects
-from tallyworks.sources.schemas import STRING, SchemaError
+from tallyworks.sources.schemas import STRING, SchemaError, struct_of
 
 _MEMBERS = T.MapType(STRING, STRING)
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
+# All that precedes the next number with a fraction or an exponent, and that number. One in a key's place is left alone.
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+# Stands on both sides of a number that was put in quotes. No input can know it.
+_GUARD = uuid4().hex
+
+
+def exact_objects(rows: DataFrame, text: Column, schema: T.StructType, into: str) -> DataFrame:
+    """As the only column `into`, the texts that are one well-formed object, under a schema that fits their values.
+
+    Where Spark reads a number as text it goes through a double, which makes 1.4239152E9 of 1423915200.0 and Infinity
+    of 1e999. So such numbers are quoted while they are parsed, and come out as they were written.
+    Of keys that differ only in case, that in lower case keeps its name, and the others get _2, _3 and so on.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"<{_GUARD}$2{_GUARD}>"')
+    parsed = parse_objects(rows.select(quoted.alias("_text")), F.col("_text"), _with_texts_for_doubles(schema), into)
+    renamed = F.col(into).cast(_with_distinct_names(parsed.schema[into].dataType))
+    objects = parsed.where(F.col(into).isNotNull()).select(renamed.alias(into))
+    return objects.select(_unquoted(F.col(into), _with_distinct_names(schema)).alias(into))
+
 
 def parse_members(rows: DataFrame, text: Column, into: str) -> DataFrame:
     """Add the column `into`: the marked keys and values of the text if it is one well-formed object, else null."""
@@ -85,3 +107,43 @@ def as_type(value: Column, kind: T.DataType) -> Column:
 
 def as_fields(members: Column, schema: T.StructType) -> list[Column]:
     return [as_type(member(members, field.name), field.dataType).alias(field.name) for field in schema]
+
+
+def _with_texts_for_doubles(kind: T.DataType) -> T.DataType:
+    match kind:
+        case T.DoubleType():
+            return STRING
+        case T.ArrayType():
+            return T.ArrayType(_with_texts_for_doubles(kind.elementType))
+        case T.StructType():
+            return struct_of({field.name: _with_texts_for_doubles(field.dataType) for field in kind})
+    return kind
+
+
+def _unquoted(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StringType() | T.DoubleType():
+            bare = F.regexp_replace(value, f'"?<{_GUARD}|{_GUARD}>"?', "")
+            return F.when(value.contains(_GUARD), bare).otherwise(value).try_cast(kind)
+        case T.ArrayType():
+            return F.transform(value, lambda element: _unquoted(element, kind.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: _unquoted(item, kind.valueType))
+        case T.StructType():
+            fields = (_unquoted(value[field.name], field.dataType).alias(field.name) for field in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _with_distinct_names(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    owners, names = {key.lower(): key for key in sorted(kind.names)}, {}
+    for key in sorted(kind.names, reverse=True):
+        names[key], number = key, 1
+        while owners.setdefault(names[key].lower(), key) != key:
+            number += 1
+            names[key] = f"{key}_{number}"
+    return struct_of({names[field.name]: _with_distinct_names(field.dataType) for field in kind})

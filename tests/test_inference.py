@@ -123,6 +123,20 @@ def test_a_field_that_occurs_once_and_fields_that_drift_between_tasks(spark):
     ]
 
 
+def test_mixed_fields_keep_numbers_as_they_were_written(spark):
+    numbers = ["1423915200.0", "1e999", "-1E-999", "0.1234567890123456789012345", "1.50", "2e+3", str(10**30)]
+    values = [*numbers, "true", '[1.10,"1.10",{"1.0":-0.0}]', r'{"say \"2.50\" \\":2.50}']
+    lines = [f'{{"n": {n}, "v": {value}, "deep": [{{"v": {value} }}], "x": {n}.5}}' for n, value in enumerate(values)]
+    table = typed_rows(lines_of(spark, lines)).selectExpr("n", "v", "deep[0].v AS deep", "x")
+    assert rows_of(table) == [(n, value, value, n + 0.5) for n, value in enumerate(values)]
+
+
+def test_badly_written_numbers_still_make_a_line_unusable(spark):
+    faulty = [f'{{"a": {text}}}' for text in ("01.5", "1.", ".5", "1e", "1.5.2", "--1.5", "+1.5", "1.5 2.5", "1.5x")]
+    table = typed_rows(lines_of(spark, [*faulty, "{1.5: 2}", '{"a": 1.5, 2.25 : 3}', '{"a": 2.5}', '{"a": 3}']))
+    assert rows_of(table) == [(2.5,), (3.0,)]
+
+
 def test_unusable_lines_add_neither_rows_nor_fields(spark):
     table = typed_rows(lines_of(spark, [*UNUSABLE_LINES[:10], '{"ghost": 1} x', '{"a": "x", "a": 1, "\\u0062": 2}']))
     assert (table.dtypes, rows_of(table)) == ([("a", "bigint"), ("b", "bigint")], [(None, None), (1, 2)])
