@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import fits_broadcast, task_count
+from tallyworks.operators.sizing import fits_broadcast, not_for_broadcast, task_count
 
 # Bounds what is collected and broadcast. Any key outside the list has under 1/4096 of the work.
 MAX_HEAVY_KEYS = 4096
@@ -32,7 +32,7 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return Salting.for_lookups(facts, keys, piece).join(facts, table, how)
+    return Salting.for_lookups(facts, keys, piece).join(facts, not_for_broadcast(table), how)
 
 
 def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece: int = PAIRS_PER_PIECE) -> DataFrame:
@@ -43,7 +43,7 @@ def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece:
     tasks = task_count(left.sparkSession)
     if fits_broadcast(right):
         return left.repartition(tasks).join(F.broadcast(right), list(keys))
-    return Salting.for_products(left, right, keys, piece).join(left, right, tasks=tasks)
+    return Salting.for_products(left, right, keys, piece).join(left, not_for_broadcast(right), tasks=tasks)
 
 
 def narrowed_to(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyworks.sources.workspace import materialize
+from tallyworks.sources import files
+from tallyworks.sources.workspace import is_intermediate, materialize
 
 NUMBERS_PER_PIECE = 4096
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# About the most that Snappy shrinks data. A broadcast may unpack to so many times the session's threshold.
+MAX_EXPANSION = 20
+BYTES_PER_VALUE = 8
+# Beyond so many files, a job measures a table sooner than their footers can be read one by one.
+MAX_FOOTERS = 16
 
 
 def task_count(spark: SparkSession) -> int:
@@ -24,10 +31,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def unpacked_bytes(rows: DataFrame) -> int:
+    """What the rows take in memory: `BYTES_PER_VALUE` for each value, nested ones too, and the bytes of all texts."""
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    size = sum((_bytes_of(F.col(field.name), field.dataType) for field in numbered.schema), F.lit(0))
+    return numbered.agg(F.sum(size)).collect()[0][0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether a table is within Spark's broadcast threshold on disk, and within `MAX_EXPANSION` times that unpacked.
+
+    A small file with dictionaries can hold any amount. Intermediate tables have none, and the size of plain numbers
+    follows from their files' row counts. Whatever else looks small is measured.
+    """
+    if not _looks_small(rows):
+        return False
+    paths, limit = rows.inputFiles(), MAX_EXPANSION * _threshold(rows)
+    return all(map(is_intermediate, paths)) or _has_few_numbers(rows, paths, limit) or unpacked_bytes(rows) <= limit
+
+
+def not_for_broadcast(rows: DataFrame) -> DataFrame:
+    """A table that failed `fits_broadcast`, marked where Spark would go by its small files and broadcast it anyway."""
+    return rows.hint("merge") if _looks_small(rows) else rows
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -46,3 +71,34 @@ def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(NUMBERS_PER_PIECE))))
     piece = F.sequence(F.col(name), F.least(F.col(name) + (NUMBERS_PER_PIECE - 1), last))
     return starts.repartition(task_count(rows.sparkSession)).withColumn(name, F.explode(piece))
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _threshold(rows)
+
+
+def _has_few_numbers(rows: DataFrame, paths: list[str], limit: int) -> bool:
+    """Whether all columns are numbers, and would be within the limit even if every row of the files were kept."""
+    has_footers = len(paths) <= MAX_FOOTERS and all(path.endswith(".parquet") for path in paths)
+    if not has_footers or not all(isinstance(field.dataType, T.NumericType) for field in rows.schema):
+        return False
+    return files.parquet_row_count(rows.sparkSession, paths) * len(rows.columns) * BYTES_PER_VALUE <= limit
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    own = F.lit(BYTES_PER_VALUE).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case T.StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+        case T.ArrayType():
+            return F.coalesce(F.aggregate(value, own, lambda size, item: size + _bytes_of(item, kind.elementType)), own)
+        case T.MapType():
+            keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+            return _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    return own

@@ -2,11 +2,21 @@
 
 import json
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_FOOTER_CLASSES = (
+    "org.apache.parquet.hadoop.ParquetFileReader",
+    "org.apache.parquet.hadoop.util.HadoopInputFile",
+    "org.apache.parquet.HadoopReadOptions",
+    "org.apache.hadoop.fs.Path",
+    "java.net.URI",
+)
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
@@ -51,6 +61,17 @@ def unescaped(part_of_path: Column) -> Column:
     return F.url_decode(F.replace(part_of_path, F.lit("+"), F.lit("%2B")))
 
 
+def parquet_row_count(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The rows of some Parquet files, as their footers state them. It takes no Spark job."""
+    reader, input_file, options, path, uri = (getattr(spark._jvm, name) for name in _FOOTER_CLASSES)
+    settings, total = spark._jsc.hadoopConfiguration(), 0
+    for text in uris:
+        file = input_file.fromPath(path(uri(text)), settings)
+        with closing(reader.open(file, options.builder(settings).build())) as footer:
+            total += footer.getRecordCount()
+    return total
+
+
 def read_json(spark: SparkSession, path: str):
     system, location = locate(spark, path)
     stream = system.open(location)

@@ -1,6 +1,7 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from tallyworks.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folder = ContextVar("own_folder", default=f"tallyworks-{uuid4().hex}")
+_INTERMEDIATE_FILE = re.compile(r".*/tallyworks-[0-9a-f]{32}/(step|pass)-[0-9a-f]{32}/[^/]+")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark, new_folder(spark, "step"))
 
 
+def is_intermediate(path: str) -> bool:
+    """Whether `materialize` or a `LoopState` wrote a file. Such a file has no dictionaries, and is barely packed."""
+    return bool(_INTERMEDIATE_FILE.fullmatch(path))
+
+
 class LoopState:
     """The table that an iteration carries from pass to pass. Only the newest is kept on disk."""
 
