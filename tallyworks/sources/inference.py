@@ -33,7 +33,8 @@ MAX_DEPTH = 16
 # A table with more fields than this in all is refused.
 MAX_FIELDS = 10_000
 
-_PLAIN_TYPES = {"boolean": BOOLEAN, "bigint": LONG, "double": DOUBLE, "string": STRING}
+_ANY = json_values.AnyAsText()
+_PLAIN_TYPES = {"boolean": BOOLEAN, "bigint": LONG, "double": DOUBLE, "string": STRING, "mixed": _ANY}
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class FieldCensus:
             if kind == "array":
                 return T.ArrayType(below.get("*", STRING))
             if kind == "struct":
-                return struct_of(dict(sorted(below.items()))) if below or not path else T.MapType(STRING, STRING)
+                return struct_of(dict(sorted(below.items()))) if below or not path else T.MapType(STRING, _ANY)
             return _PLAIN_TYPES[kind]
 
         return type_at("", "struct")
@@ -86,7 +87,8 @@ class FieldCensus:
                 raise SchemaError(f"the lines have more than {MAX_FIELDS} fields; read them with `custom_fields`")
             fields = level.where(F.col("parent").isin(*spelled)).collect()
             for field in fields:
-                children.setdefault(field.parent, []).append((field.field_path, field.data_type))
+                kind = "mixed" if field.is_mixed else field.data_type
+                children.setdefault(field.parent, []).append((field.field_path, kind))
             parents = [field.field_path for field in fields if field.data_type not in _PLAIN_TYPES]
         return children
 

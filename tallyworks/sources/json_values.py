@@ -23,6 +23,10 @@ _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 _GUARD = uuid4().hex
 
 
+class AnyAsText(T.StringType):
+    """The type of a field with values of several kinds: a string is itself, and any other value compact JSON."""
+
+
 def exact_objects(rows: DataFrame, text: Column, schema: T.StructType, into: str) -> DataFrame:
     """As the only column `into`, the texts that are one well-formed object, under a schema that fits their values.
 
@@ -30,7 +34,7 @@ def exact_objects(rows: DataFrame, text: Column, schema: T.StructType, into: str
     of 1e999. So such numbers are quoted while they are parsed, and come out as they were written.
     Of keys that differ only in case, that in lower case keeps its name, and the others get _2, _3 and so on.
     """
-    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"<{_GUARD}$2{_GUARD}>"')
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"<{_GUARD}$2_{_GUARD}>"')
     parsed = parse_objects(rows.select(quoted.alias("_text")), F.col("_text"), _with_texts_for_doubles(schema), into)
     renamed = F.col(into).cast(_with_distinct_names(parsed.schema[into].dataType))
     objects = parsed.where(F.col(into).isNotNull()).select(renamed.alias(into))
@@ -122,9 +126,8 @@ def _with_texts_for_doubles(kind: T.DataType) -> T.DataType:
 
 def _unquoted(value: Column, kind: T.DataType) -> Column:
     match kind:
-        case T.StringType() | T.DoubleType():
-            bare = F.regexp_replace(value, f'"?<{_GUARD}|{_GUARD}>"?', "")
-            return F.when(value.contains(_GUARD), bare).otherwise(value).try_cast(kind)
+        case AnyAsText() | T.DoubleType():
+            return F.regexp_replace(value, f'"?<{_GUARD}|_{_GUARD}>"?', "").try_cast(kind)
         case T.ArrayType():
             return F.transform(value, lambda element: _unquoted(element, kind.elementType))
         case T.MapType():

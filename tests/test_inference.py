@@ -131,6 +131,11 @@ def test_mixed_fields_keep_numbers_as_they_were_written(spark):
     assert rows_of(table) == [(n, value, value, n + 0.5) for n, value in enumerate(values)]
 
 
+def test_a_line_with_very_many_numbers_and_escapes_is_read_whole(spark):
+    line = {"counts": list(range(50_000)), "quotes": '"1.5\\' * 50_000, "shares": [n + 0.5 for n in range(50_000)]}
+    assert_holds(typed_rows(lines_of(spark, [json.dumps(line)])), [line])
+
+
 def test_badly_written_numbers_still_make_a_line_unusable(spark):
     faulty = [f'{{"a": {text}}}' for text in ("01.5", "1.", ".5", "1e", "1.5.2", "--1.5", "+1.5", "1.5 2.5", "1.5x")]
     table = typed_rows(lines_of(spark, [*faulty, "{1.5: 2}", '{"a": 1.5, 2.25 : 3}', '{"a": 2.5}', '{"a": 3}']))
