@@ -45,12 +45,14 @@ def multiply(
     output: str,
     layouts: tuple[str, str] | None = None,
     buckets: RowBuckets | None = None,
+    exact: bool = False,
 ) -> Served:
     """Serve the multiply requests, optionally only those with the given left and right layouts.
 
     A product is sparse if both operands are, and otherwise dense. Equal requests are computed once. A sparse
     product with a cell too large for a double would not be a valid matrix: it is not stored, and its status is
-    overflow. With the store's `buckets`, sparse products do not shuffle their right operands.
+    overflow. With the store's `buckets`, sparse products do not shuffle their right operands. With `exact`, the
+    cells of dense products are their true values rounded once, under any partitioning, at some 16 times the work.
     """
     outcomes = write_table(review_products(requests, store, layouts), output, "outcomes")
     sparse_results = dense_results = None
@@ -67,7 +69,7 @@ def multiply(
         dense, sparse = DenseMatrices(store.shapes, belonging_to(store.rows, asked.operands(DENSE))), None
         if not layouts or SPARSE in layouts:
             sparse = SparseMatrices(store.shapes, belonging_to(store.entries.drop("pos"), asked.operands(SPARSE)))
-        rows = products.dense_products(asked.distinct, dense, sparse).rows
+        rows = products.dense_products(asked.distinct, dense, sparse, exact).rows
         dense_results = DenseMatrices(asked.shapes, asked.with_repeats(rows))
     return Served(outcomes, write_matrices(output, sparse_results, dense_results))
 

@@ -4,7 +4,8 @@ The wanted products are rows of a table: the result's matrix_id, nrow and ncol,
 right_id, and `inner`, the length of the index they share.
 
 A sparse product adds its terms exactly, so its cells, and which of them cancel, do not depend on the partitioning.
-A cell too large for a double is infinite. Dense products leave their sums to BLAS, in ordinary arithmetic.
+A cell too large for a double is infinite. Dense products leave their sums to BLAS, in ordinary arithmetic,
+unless they are asked to be exact.
 """
 
 from pyspark.sql import DataFrame
@@ -39,9 +40,14 @@ def sparse_products(products: DataFrame, entries: DataFrame, buckets: RowBuckets
     return SparseMatrices(products.select(*SHAPE), _sum_terms(meeting))
 
 
-def dense_products(products: DataFrame, dense: DenseMatrices, sparse: SparseMatrices | None = None) -> DenseMatrices:
-    """Products with a dense operand, from just their operands. `products` also gives the `density` of the emptier."""
-    is_full_enough = F.col("density") >= MIN_TILE_DENSITY
+def dense_products(
+    products: DataFrame, dense: DenseMatrices, sparse: SparseMatrices | None = None, exact: bool = False
+) -> DenseMatrices:
+    """Products with a dense operand, from just their operands. `products` also gives the `density` of the emptier.
+
+    `exact` ones all go by tiles, since the join would round each term.
+    """
+    is_full_enough = F.col("density") >= (0 if exact else MIN_TILE_DENSITY)
     tiled, joined = products.where(is_full_enough), products.where(~is_full_enough)
     needs_join = sparse is not None and not joined.isEmpty()
     operands = tiles.row_strips(dense.rows)
@@ -50,7 +56,7 @@ def dense_products(products: DataFrame, dense: DenseMatrices, sparse: SparseMatr
     if needs_join:
         operands = belonging_to(operands, operands_of(tiled, *SIDES))
     packed = materialize(tiles.pack(operands))
-    strips = tiles.multiply_tiles(tiled, packed, belonging_to(packed, operands_of(tiled, "right_id")))
+    strips = tiles.multiply_tiles(tiled, packed, belonging_to(packed, operands_of(tiled, "right_id")), exact)
     if needs_join:
         entries = belonging_to(sparse.entries.unionByName(to_sparse(dense).entries), operands_of(joined, *SIDES))
         strips = strips.unionByName(entry_strips(sparse_products(joined, materialize(entries)).entries))

@@ -1,10 +1,13 @@
 """Block multiplication: Spark pairs up square tiles of the operands, and BLAS multiplies each pair."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.matrices import digit_planes
 from tallyworks.operators.joins import product_join
 from tallyworks.operators.user_code import Reducer, grouped_fold
 
@@ -31,8 +34,11 @@ def pack(strips: DataFrame) -> DataFrame:
     )
 
 
-def multiply_tiles(products: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """The strips of each product, from the operands' tiles. A result tile is summed within each task first."""
+def multiply_tiles(products: DataFrame, left: DataFrame, right: DataFrame, exact: bool = False) -> DataFrame:
+    """The strips of each product, from the operands' tiles. A result tile is summed within each task first.
+
+    With `exact`, every cell is its true value rounded once, by `digit_planes`.
+    """
     left = product_join(left.toDF("left_id", "down", "step", "left"), products, ["left_id"], TILE_PAIRS_PER_PIECE)
     right = right.toDF("right_id", "step", "across", "right")
     pairs = product_join(left, right, ["right_id", "step"], TILE_PAIRS_PER_PIECE).select(
@@ -45,7 +51,10 @@ def multiply_tiles(products: DataFrame, left: DataFrame, right: DataFrame) -> Da
         "left",
         "right",
     )
-    summing = Reducer(lambda: 0.0, _add_products, lambda total: (*total.shape, total.ravel()), np.add)
+    if exact:
+        summing = Reducer(dict, _add_exact_products, lambda total: _flat(digit_planes.rounded(total)), digit_planes.add)
+    else:
+        summing = Reducer(lambda: 0.0, _add_products, _flat, np.add)
     totals = grouped_fold(pairs, ["matrix_id", "down", "across"], summing, "height int, width int, cells array<double>")
     return totals.withColumn("line", F.explode(F.sequence(F.lit(0), F.col("height") - 1))).select(
         "matrix_id",
@@ -69,10 +78,23 @@ def extent(size: str, block: str) -> Column:
 
 
 def _add_products(total: np.ndarray | float, pairs: pa.RecordBatch) -> np.ndarray:
+    return sum((left @ right for left, right in _unpacked(pairs)), total)
+
+
+def _add_exact_products(total: digit_planes.Planes, pairs: pa.RecordBatch) -> digit_planes.Planes:
+    for left, right in _unpacked(pairs):
+        digit_planes.add_product(total, left, right)
+    return total
+
+
+def _unpacked(pairs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes = (pairs[name].to_pylist() for name in ("height", "depth", "width"))
     for left, right, height, depth, width in zip(pairs["left"], pairs["right"], *sizes):
-        total = total + unpack(left, height, depth) @ unpack(right, depth, width)
-    return total
+        yield unpack(left, height, depth), unpack(right, depth, width)
+
+
+def _flat(cells: np.ndarray) -> tuple[int, int, np.ndarray]:
+    return *cells.shape, cells.ravel()
 
 
 def unpack(tile: pa.StructScalar, height: int, width: int) -> np.ndarray:

@@ -79,6 +79,13 @@ def matmul_dense_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_request(_multiply(spark, data_dir, (DENSE, DENSE)).results.rows)
 
 
+def matmul_dense_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested products of two dense matrices, with every cell its true value rounded once."""
+    store, requests = MatrixStore(spark, data_dir), inputs.matrix_requests(spark, data_dir)
+    served = jobs.multiply(store, requests, new_folder(spark, "products"), (DENSE, DENSE), exact=True)
+    return _by_request(served.results.rows)
+
+
 def matmul_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every multiply request, whatever the layouts, with a summary of the stored product."""
     return jobs.summarize_products(_multiply(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Sparse products at extreme values and from bucketed operands, against exact rational arithmetic."""
+"""Products at extreme values and from bucketed operands, against exact rational arithmetic."""
 
 import math
 import random
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import matrices as jobs
-from tallyworks.matrices import products
+from tallyworks.matrices import digit_planes, products, tiles
 from tallyworks.matrices.buckets import RowBuckets
 from tallyworks.matrices.store import MatrixStore
 from tallyworks.matrices.validation import valid_sparse
@@ -102,6 +102,60 @@ def test_gram_matrices_and_squares_of_real_values_are_exact(spark, tmp_path):
         assert arrays_of(result)[1].tolist() == [[plain_sum(zip(row, col)) for col in cells.T] for row in left]
 
 
+def true_product(left, right):
+    def nearest(total):
+        try:
+            return float(total)
+        except OverflowError:
+            return math.inf if total > 0 else -math.inf
+
+    return [[nearest(sum(Fraction(a) * Fraction(b) for a, b in zip(row, col))) for col in right.T] for row in left]
+
+
+class TestExactDenseProducts:
+    @staticmethod
+    def by_planes(left, right):
+        return digit_planes.rounded(digit_planes.add_product({}, left, right)).tolist()
+
+    @pytest.mark.parametrize("spread", [1, 30, 400])
+    def test_a_tile_product_is_the_true_one_rounded_once(self, spread):
+        draw = np.random.default_rng(spread)
+        left, right = np.ldexp(draw.uniform(-1, 1, (2, 12, 12)), draw.integers(-spread, spread, (2, 12, 12)))
+        left, right = np.hstack([left, -left[:, :9]]), np.vstack([right, right[:9]])
+        assert self.by_planes(left, right) == true_product(left, right)
+
+    @pytest.mark.parametrize(
+        "left, right",
+        [
+            ([1e16, 1, -1e16], [1, 1, 1]),
+            ([1, 2**-53], [1, 1]),
+            ([1, 2**-53, 1e-300], [1, 1, 1]),
+            ([-1, -3 * 2**-53, 1e-300], [1, 1, 1]),
+            ([1e200, -1e200, 3], [1e200, 1e200, 1]),
+            ([SMALLEST, LARGEST, -LARGEST], [1, LARGEST, LARGEST]),
+            ([-LARGEST], [2]),
+            ([0, 0], [1, 2]),
+            ([2**digit_planes.DIGIT_BITS - 1] * tiles.TILE, [1 - 2**digit_planes.DIGIT_BITS] * tiles.TILE),
+        ],
+    )
+    def test_ties_cancellation_and_the_ends_of_the_range(self, left, right):
+        left, right = np.array([left], float), np.array([right], float).T
+        assert self.by_planes(left, right) == true_product(left, right)
+
+    def test_every_layout_is_exact_across_tiles_and_tasks(self, spark, tmp_path, as_if_large):
+        draw, inner = np.random.default_rng(0), 2 * tiles.TILE + 9
+        wide = draw.normal(size=(3, inner)) * 10.0 ** draw.integers(-9, 9, (3, inner))
+        wide[:, 0], wide[:, -1] = 1e200, -1e200
+        tall, nearly_empty = draw.normal(size=(inner, 2)), np.zeros((inner, 2))
+        tall[[0, -1]], nearly_empty[[0, 300, -1], 0] = 1e200, (1e200, 0.1, 1e200)
+        operands = {1: wide, 2: tall, 3: nearly_empty, 4: wide}
+        store = store_of(spark, tmp_path, {3: nearly_empty, 4: wide}, {1: wide, 2: tall})
+        pairs = [(1, 2), (1, 3), (4, 2)]
+        served = jobs.multiply(store, multiply_requests(spark, pairs), f"{tmp_path}/out", exact=True)
+        expected = [true_product(operands[left], operands[right]) for left, right in pairs]
+        np.testing.assert_equal(arrays_of(served.results), dict(enumerate(expected)))
+
+
 class TestBuckets:
     @pytest.fixture
     def operands(self):
