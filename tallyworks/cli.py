@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import exploration, forecasts, ingest, matrices, reports
 from tallyworks.jobs.ranking import StoredRanking
+from tallyworks.jobs.typed_archive import TypedArchive
 from tallyworks.matrices.buckets import RowBuckets
 from tallyworks.matrices.store import MatrixStore
 from tallyworks.operators.forecasts import DROPPED_FIELDS, METRICS, all_fields, nearest_forecasts
@@ -48,6 +49,7 @@ OPTIONS = {
     "sql": {"help": "the query, which can use every field of every line"},
     "expected": {"nargs": "+", "metavar": "FIELD", "help": "fields that the SQL may use even if no line has them"},
     "buckets": {"help": "a folder that `bucket-matrices` made from the same data"},
+    "exact": {"action": "store_true", "help": "compute dense products without rounding errors, which takes longer"},
     "count": {"type": int, "help": "the number of buckets; by default that of the shuffle partitions"},
     "pattern": {"help": "read only the dumps whose names match, such as 'comments_2015-0*'"},
     "output": {"help": "folder for the result tables"},
@@ -88,6 +90,14 @@ def load_typed(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*
     return exploration.load_typed(DumpFiles(spark, dumps, pattern), output).fields.orderBy("field_path")
 
 
+def add_typed(spark: SparkSession, dumps: Paths, output: str, pattern: str = "*") -> DataFrame:
+    """Add the dumps that a growing typed table lacks, and show the fields that they bring or change."""
+    archive = TypedArchive(spark, output)
+    delivery = archive.add(DumpFiles(spark, dumps, pattern))
+    changes = archive.changes()
+    return changes.where(changes["delivery"] == delivery).orderBy("field_path")
+
+
 def run_sql(
     spark: SparkSession, dumps: Paths, sql: str, output: str, table: str = "comments", expected: Sequence[str] = ()
 ) -> DataFrame:
@@ -171,11 +181,11 @@ def bucket_matrices(spark: SparkSession, data: str, output: str, count: int | No
     return RowBuckets.write(MatrixStore(spark, data), output, count).rows.groupBy("right_id").count()
 
 
-def multiply(spark: SparkSession, data: str, output: str, buckets: str | None = None) -> DataFrame:
+def multiply(spark: SparkSession, data: str, output: str, buckets: str | None = None, exact: bool = False) -> DataFrame:
     """Serve the requests to multiply stored matrices."""
     store, requests = MatrixStore(spark, data), inputs.matrix_requests(spark, data)
-    served = matrices.multiply(store, requests, output, buckets=RowBuckets.open(store, buckets) if buckets else None)
-    return served.outcomes.groupBy("status").count()
+    opened = RowBuckets.open(store, buckets) if buckets else None
+    return matrices.multiply(store, requests, output, buckets=opened, exact=exact).outcomes.groupBy("status").count()
 
 
 def multiply_pair(spark: SparkSession, data: str, left: int, right: int, output: str) -> DataFrame:
@@ -258,6 +268,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
     "load-dumps": load_dumps,
     "load-typed": load_typed,
+    "add-typed": add_typed,
     "sql": run_sql,
     "merge-dumps": merge_dumps,
     "export-dumps": export_dumps,

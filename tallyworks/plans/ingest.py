@@ -1,12 +1,16 @@
 """Loading, merging, exporting and inspecting comments."""
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import exploration, ingest
+from tallyworks.jobs.typed_archive import TypedArchive
 from tallyworks.operators import audits, sql_views, threads
 from tallyworks.plans import inputs
-from tallyworks.sources.dumps import custom_fields
+from tallyworks.sources.dumps import DumpFiles, custom_fields
 from tallyworks.sources.workspace import new_folder
 
 
@@ -49,6 +53,15 @@ def dump_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.load_typed(inputs.dumps(spark, data_dir), new_folder(spark, "typed")).fields
 
 
+def dump_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each dump brings or changes the type of, when the dumps join a typed table in name order."""
+    dumps, archive = inputs.dumps(spark, data_dir), TypedArchive(spark, new_folder(spark, "typed"))
+    by_name = groupby(sorted(dumps.files().items(), key=itemgetter(1)), itemgetter(1))
+    loaded = [(archive.add(DumpFiles(spark, [path for path, _ in files])), name) for name, files in by_name]
+    names = spark.createDataFrame(loaded, "delivery long, file_name string")
+    return names.join(archive.changes(), "delivery").drop("delivery")
+
+
 def dump_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editing, votes and media by community, from SQL text over the undeclared fields of the dumps."""
     dumps, output = inputs.dumps(spark, data_dir), new_folder(spark, "answer")

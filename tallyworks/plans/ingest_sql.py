@@ -22,31 +22,52 @@ SELECT epoch(min(created_at))::BIGINT AS first_second, epoch(max(created_at))::B
 FROM ({COMMENT_INGEST})
 """
 
-FIELD_TYPES = f"""
-WITH RECURSIVE {DUMPED_COMMENTS},
+_VALUE_KINDS = """
 nodes AS (
-    SELECT '' AS field_path, doc AS value FROM lines WHERE fault IS NULL
+    SELECT file_name, '' AS field_path, doc AS value FROM lines WHERE fault IS NULL
     UNION ALL
-    SELECT field_path || '/' || coalesce(replace(replace(unnest(json_keys(value)), '~', '~0'), '/', '~1'), '*'),
+    SELECT file_name,
+        field_path || '/' || coalesce(replace(replace(unnest(json_keys(value)), '~', '~0'), '/', '~1'), '*'),
         unnest(CASE json_type(value) WHEN 'OBJECT' THEN value -> '$.*' WHEN 'ARRAY' THEN value -> '$[*]' END)
     FROM nodes
 ),
+kinds AS (
+    SELECT file_name, field_path, CASE json_type(value)
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
+        WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+        WHEN 'UBIGINT' THEN if(TRY_CAST(value AS BIGINT) IS NULL, 'double', 'bigint') END AS kind
+    FROM nodes WHERE field_path <> ''
+)"""
+
+FIELD_TYPES = f"""
+WITH RECURSIVE {DUMPED_COMMENTS}, {_VALUE_KINDS},
 merged AS (
     SELECT field_path, count(kind) AS n_values, count(DISTINCT replace(kind, 'bigint', 'double')) > 1 AS is_mixed,
         CASE WHEN is_mixed OR n_values = 0 THEN 'string' ELSE max(kind) END AS data_type
-    FROM (
-        SELECT field_path, CASE json_type(value)
-            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
-            WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
-            WHEN 'UBIGINT' THEN if(TRY_CAST(value AS BIGINT) IS NULL, 'double', 'bigint') END AS kind
-        FROM nodes WHERE field_path <> ''
-    )
-    GROUP BY field_path
+    FROM kinds GROUP BY field_path
 )
 SELECT field_path, data_type, n_values, is_mixed FROM merged
 WHERE NOT EXISTS (FROM merged AS above WHERE above.is_mixed AND starts_with(merged.field_path, above.field_path || '/'))
 """
 
+SCHEMA_CHANGES = f"""
+WITH RECURSIVE {DUMPED_COMMENTS}, {_VALUE_KINDS},
+so_far AS (
+    SELECT dumps.file_name, field_path,
+        if(count(DISTINCT replace(kind, 'bigint', 'double')) > 1, 'mixed', coalesce(max(kind), 'unknown')) AS data_type
+    FROM (SELECT DISTINCT file_name FROM kinds) AS dumps
+    JOIN (SELECT DISTINCT * FROM kinds) AS seen ON seen.file_name <= dumps.file_name
+    GROUP BY ALL
+)
+SELECT file_name, field_path, lag(data_type) OVER dumps AS previous_type, data_type FROM so_far
+WHERE NOT EXISTS (
+    FROM so_far AS above WHERE above.file_name = so_far.file_name AND above.data_type = 'mixed'
+        AND starts_with(so_far.field_path, above.field_path || '/')
+)
+WINDOW dumps AS (PARTITION BY field_path ORDER BY file_name)
+QUALIFY previous_type IS DISTINCT FROM data_type
+"""
+
 EDITING_BY_COMMUNITY = f"""
 WITH {DUMPED_COMMENTS}
 SELECT community, doc ->> 'distinguished' AS distinguished, count(*) AS n,

@@ -58,14 +58,14 @@ class DumpFiles:
         return cls(lines.sparkSession, path, numbered=numbered)
 
     def names(self) -> list[str]:
-        return sorted(set(self._files().values()))
+        return sorted(set(self.files().values()))
 
     def lines(self, names: Collection[str] | None = None, reread: bool = False) -> DataFrame:
         """The lines of the named dumps, by default of all, as one table. No other dump is opened.
 
         The lines of a large compressed file are spread over many tasks. With `reread` it is also unpacked only once.
         """
-        chosen = [path for path, name in self._files().items() if names is None or name in names]
+        chosen = [path for path, name in self.files().items() if names is None or name in names]
         lines = text_files.read_lines(self.spark, chosen, _source_dump().alias("file_name"), reread)
         line_id, raw_line = F.xxhash64("file_name", "value"), F.col("value")
         if self.numbered:
@@ -73,7 +73,7 @@ class DumpFiles:
             line_id, raw_line = F.get(pieces, 0).cast("long"), F.get(pieces, 1)
         return lines.select(line_id.alias("line_id"), "file_name", raw_line.alias("raw_line"))
 
-    def _files(self) -> dict[str, str]:
+    def files(self) -> dict[str, str]:
         """Every file of a matching dump, and that dump's name."""
         found = text_files.matching(self.spark, [self.paths] if isinstance(self.paths, str) else self.paths)
         chosen, packings = {}, {}

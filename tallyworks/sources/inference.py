@@ -13,7 +13,8 @@ the order of the lines and their division into files:
 As text, a string is itself and any other value is compact JSON, in which numbers keep all their digits as written.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,11 +52,31 @@ class FieldCensus:
         while True:
             tally = materialize(_tallied(values))
             levels.append(materialize(_merged(tally)))
-            parents = levels[-1].where(F.col("data_type").isin("struct", "array")).select("field_path")
+            parents = _containers(levels[-1])
             if parents.isEmpty():
                 return cls(levels)
             values = _contents(lookup_join(tally.where("container IS NOT NULL"), parents, ["field_path"], "semi"))
 
+    @classmethod
+    def combining(cls, *parts: DataFrame) -> "FieldCensus":
+        """The census of several sets of lines together, from the `fields` of each. No line is read again.
+
+        A path that holds only objects, or only arrays, in all the lines does so in each set. So each set has
+        counted what lies below it, and the counts add up.
+        """
+        kind = F.when(F.col("n_values") > 0, F.col("data_type"))
+        family = F.replace(kind, F.lit("bigint"), F.lit("double"))
+        is_mixed = F.bool_or("is_mixed") | ~F.min(family).eqNullSafe(F.max(family))
+        data_type = F.coalesce(F.when(~is_mixed, F.max(kind)), F.lit("string"))
+        parent = F.regexp_replace("field_path", r"/[^/]*\z", "").alias("parent")
+        by_path = reduce(DataFrame.union, parts).groupBy(parent, "field_path")
+        n_values = F.sum("n_values").alias("n_values")
+        merged = materialize(by_path.agg(data_type.alias("data_type"), n_values, is_mixed.alias("is_mixed")))
+        levels = [merged.where(F.col("parent") == "")]
+        while not (parents := _containers(levels[-1])).isEmpty():
+            levels.append(materialize(lookup_join(merged, parents.toDF("parent"), ["parent"], "semi")))
+        return cls(levels)
+
     def fields(self) -> DataFrame:
         """`field_path, data_type, n_values, is_mixed` for every path that does not lie below a mixed one.
 
@@ -107,6 +128,27 @@ def typed_rows(lines: DataFrame, census: FieldCensus | None = None, expected: It
     return parsed.select(*(F.col("row")[name].alias(name) for name in parsed.schema["row"].dataType.names))
 
 
+def stored_forms(schema: T.StructType) -> set[str]:
+    """A text for every path of a census's schema, which tells under what name and type `typed_rows` gives it.
+
+    Stored rows can be read under any later schema that still has all of their forms.
+    """
+
+    def forms(path: str, name: str, kind: T.DataType, renamed: T.DataType) -> Iterator[str]:
+        yield json.dumps([path, name, "string" if isinstance(kind, T.StringType) else kind.typeName()])
+        if isinstance(kind, T.ArrayType):
+            yield from forms(f"{path}/*", "", kind.elementType, renamed.elementType)
+        elif isinstance(kind, T.StructType):
+            for key, column in zip(kind, renamed):
+                yield from forms(f"{path}/{json.dumps(key.name)}", column.name, key.dataType, column.dataType)
+
+    return set(forms("", "", schema, json_values.with_distinct_names(schema)))
+
+
+def _containers(level: DataFrame) -> DataFrame:
+    return level.where(F.col("data_type").isin("struct", "array")).select("field_path")
+
+
 def _members(objects: DataFrame) -> DataFrame:
     """`parent, field_path, value, n` for the `members` of objects that occur `n` times at the path `parent`."""
     key = F.replace(F.replace("field_name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))

@@ -36,9 +36,9 @@ def exact_objects(rows: DataFrame, text: Column, schema: T.StructType, into: str
     """
     quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"<{_GUARD}$2_{_GUARD}>"')
     parsed = parse_objects(rows.select(quoted.alias("_text")), F.col("_text"), _with_texts_for_doubles(schema), into)
-    renamed = F.col(into).cast(_with_distinct_names(parsed.schema[into].dataType))
+    renamed = F.col(into).cast(with_distinct_names(parsed.schema[into].dataType))
     objects = parsed.where(F.col(into).isNotNull()).select(renamed.alias(into))
-    return objects.select(_unquoted(F.col(into), _with_distinct_names(schema)).alias(into))
+    return objects.select(_unquoted(F.col(into), with_distinct_names(schema)).alias(into))
 
 
 def parse_members(rows: DataFrame, text: Column, into: str) -> DataFrame:
@@ -138,9 +138,10 @@ def _unquoted(value: Column, kind: T.DataType) -> Column:
     return value
 
 
-def _with_distinct_names(kind: T.DataType) -> T.DataType:
+def with_distinct_names(kind: T.DataType) -> T.DataType:
+    """The type with the field names that `exact_objects` gives it."""
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_distinct_names(kind.elementType))
+        return T.ArrayType(with_distinct_names(kind.elementType))
     if not isinstance(kind, T.StructType):
         return kind
     owners, names = {key.lower(): key for key in sorted(kind.names)}, {}
@@ -149,4 +150,4 @@ def _with_distinct_names(kind: T.DataType) -> T.DataType:
         while owners.setdefault(names[key].lower(), key) != key:
             number += 1
             names[key] = f"{key}_{number}"
-    return struct_of({names[field.name]: _with_distinct_names(field.dataType) for field in kind})
+    return struct_of({names[field.name]: with_distinct_names(field.dataType) for field in kind})

@@ -27,6 +27,7 @@ class VersionedTable:
 
     `part` computes a row's part: a date, or a label made of letters, digits and hyphens. If it is the name of a
     date column, a reader's filter on that column skips the other parts without opening any of their files.
+    Without it, all rows that this object writes go to the part `label`, and are not shuffled.
     `schema` is needed only to read a table before its first write.
     """
 
@@ -37,8 +38,9 @@ class VersionedTable:
         part: Column | str | None = None,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
+        label: str = "all",
     ) -> None:
-        self.path = path
+        self.path, self._label = path, label
         self.part = None if part is None else part_name(F.col(part) if isinstance(part, str) else part)
         self._spark, self._schema, self._split_by = spark, schema, part if isinstance(part, str) else None
         self._current = {"version": 0, "format": file_format, "parts": {}, "notes": {}}
@@ -177,7 +179,7 @@ class VersionedTable:
         measures = [value.alias(name) for name, value in {**metrics, "n_rows": F.count(F.lit(1))}.items()]
         if self.part is None:
             rows.observe(observation, *measures).write.save(target, file_format)
-            return {"all": folder}, observation.get
+            return {self._label: folder}, observation.get
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
         dealt = rows.withColumn("part", self.part).hint("rebalance", "part")
         dealt.observe(observation, *measures).write.save(target, file_format, partitionBy="part")

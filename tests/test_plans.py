@@ -40,6 +40,7 @@ JOBS = {
     ingest.comment_ingest: ingest_sql.COMMENT_INGEST,
     ingest.ingest_summary: ingest_sql.INGEST_SUMMARY,
     ingest.dump_typed_load: ingest_sql.FIELD_TYPES,
+    ingest.dump_schema_changes: ingest_sql.SCHEMA_CHANGES,
     ingest.dump_sql_run: ingest_sql.EDITING_BY_COMMUNITY,
     ingest.comment_change_history: ingest_sql.CHANGE_HISTORY,
     ingest.comment_upsert: ingest_sql.COMMENT_UPSERT,
@@ -100,6 +101,7 @@ JOBS = {
     matrices.matmul_dense_sparse: matrices_sql.DENSE_SPARSE_PRODUCTS,
     matrices.matmul_sparse_dense: matrices_sql.SPARSE_DENSE_PRODUCTS,
     matrices.matmul_dense_dense: matrices_sql.DENSE_DENSE_PRODUCTS,
+    matrices.matmul_dense_exact: matrices_sql.DENSE_DENSE_PRODUCTS,
     matrices.matmul_dispatch: matrices_sql.PRODUCT_OUTCOMES,
     matrices.matrix_gram: matrices_sql.GRAM_MATRICES,
     matrices.matrix_power: matrices_sql.CUBES,
