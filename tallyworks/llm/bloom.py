@@ -29,6 +29,11 @@ class BloomFilter:
         words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words.view(np.uint64))
 
+    @classmethod
+    def full(cls) -> "BloomFilter":
+        """The filter that lets every hash pass."""
+        return cls(~np.zeros(1, np.uint64))
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         words = self.words[(hashes & (len(self.words) - 1)).view(np.int64)]
         return reduce(np.bitwise_and, (words >> (hashes >> shift & 63) for shift in BIT_SHIFTS)) & 1 == 1

@@ -4,6 +4,8 @@ The corpus is read once into shards of an inverted index, each of a few thousand
 statistics and weights the query terms. The queries then visit the shards in blocks of bounded size, and
 `presence_masks` scores only the documents that could still be among the best. No postings are shuffled, so neither
 a word that every document has nor a crowd of copies makes a hot key; a task hands on `k` rows per query.
+
+`search` indexes only the terms of its queries. A `SearchIndex` keeps all terms, for queries that are not known yet.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus
@@ -23,6 +25,7 @@ from tallyworks.llm.presence_masks import TermBitmaps
 from tallyworks.llm.words import Words, string_hashes
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top_k, total_before
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.sources.workspace import materialize, new_folder
 
@@ -73,12 +76,34 @@ def search(docs: DataFrame, queries: DataFrame, k: int = RESULTS_PER_QUERY, rank
     Null and wordless texts match nothing and count in no statistic. Texts of any length are read whole, other columns
     are ignored, and an empty table on either side gives no rows.
     """
+    asked = materialize(_query_terms(queries))
+    return _ranked(asked, materialize(_shards(docs, BloomFilter.of(asked))), k, ranking)
+
+
+class SearchIndex:
+    """The shards of a corpus in a folder that all executors share. It takes one writer at a time.
+
+    The corpus consists of named segments, such as crawls. Shards hold counts and no scores, so changing one segment
+    leaves the others as they are, and every search ranks by the statistics of all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def put(self, segment: str, docs: DataFrame) -> None:
+        """Index the documents in place of the segment's earlier ones. A call can be stopped anywhere, and repeated."""
+        VersionedTable(self._spark, self._folder, label=segment).replace(_shards(docs, BloomFilter.full()), [segment])
+
+    def search(self, queries: DataFrame, k: int = RESULTS_PER_QUERY, ranking: Bm25 = Bm25()) -> DataFrame:
+        """What `search` gives for the documents of all segments, odd rows included, without reading a text again."""
+        shards = VersionedTable(self._spark, self._folder, schema=_SHARD_SCHEMA).read()
+        return _ranked(materialize(_query_terms(queries)), shards, k, ranking)
+
+
+def _ranked(asked: DataFrame, shards: DataFrame, k: int, ranking: Bm25) -> DataFrame:
     if k < 1:
         raise ValueError("a search returns at least one document per query")
-    spark = docs.sparkSession
-    asked = materialize(_query_terms(queries))
-    shards = materialize(_shards(docs, BloomFilter.of(asked)))
-    length = F.col("length")
+    spark, length = shards.sparkSession, F.col("length")
     lengths = shards.select(F.explode("lengths").alias("length"))
     documents, words = lengths.agg(F.count_if(length > 0), F.sum(length)).first()
 
@@ -148,6 +173,8 @@ def _shard(documents: list[pa.Table], postings: list[pa.Table]) -> corpus.Column
 def _weighted(asked: DataFrame, shards: DataFrame, weight: Column) -> DataFrame:
     """`item, terms, weights` for the queries that have a term which adds to some document's score."""
     held = shards.select(F.inline(F.arrays_zip(F.col("terms").alias("term"), "holders")))
+    if fits_broadcast(asked):
+        held = held.join(F.broadcast(asked.select("term")), "term", "semi")
     weights = materialize(held.groupBy("term").agg(weight.alias("weight")).where("weight > 0"))
     by_item = lookup_join(asked, weights, ["term"]).groupBy("item")
     listed = by_item.agg(F.collect_list(F.struct("term", "weight")).alias("pairs"))

@@ -89,6 +89,20 @@ def test_many_shards_and_blocks_with_ties_equal_brute_force(spark, monkeypatch,
     assert rows_of(found) == plain_search(docs, items, 7, 12, 75)
 
 
+def test_a_stored_index_ranks_by_all_of_its_current_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD_DOCUMENTS", 20)
+    index = lexical_search.SearchIndex(spark, str(tmp_path / "index"))
+    items = list(enumerate([prose(4, 9), "withdrawn", "42 日本語", prose(900, 30), None]))
+    assert index.search(queries(spark, items)).isEmpty()
+    revised = [(number, prose(number, 1 + number % 40)) for number in range(100, 170)]
+    index.put("first", documents(spark, [(99, "withdrawn")]))
+    index.put("odd", odd_documents(spark))
+    index.put("first", documents(spark, revised))
+    index.put("empty", documents(spark, []))
+    found = lexical_search.SearchIndex(spark, str(tmp_path / "index")).search(queries(spark, items))
+    assert rows_of(found) == plain_search(ODD_ROWS + revised, items)
+
+
 def test_odd_rows(spark):
     items = [(1, None), (2, " - "), (3, prose(4, 9)), (3, prose(4, 9)), (3, "42"), (None, "ÜNÏ Ünï 日本語 İ")]
     items += [(5, "X" * 20_000), (6, prose(7, 70_000)), (7, "twin")]
