@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.warc_records import address_of, field
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import lookup_join, narrowed_to
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.sources.workspace import materialize
 
 _PLACE = ["source", "offset", "seal"]
+_EMPTY_VALUES = {"source": "", "offset": 0, "head": b"", "payload": b""}
 _HEADS = "source string, offset long, seal binary, head binary, fault string, address binary, size long, checksum long"
 _PAYLOADS = "address binary, size long, checksum long, payload binary"
 
@@ -44,42 +45,79 @@ class WebArchive:
 
         Payloads count as equal if their address, size and an independent checksum are; if only the address is,
         nothing is stored. A record that the archive has from the same place is passed over, and payloads are
-        published before their heads. So a call can be stopped anywhere, and repeated.
+        published before their heads. So a call can be stopped anywhere, and repeated. A repeated row is one record.
+        A null source, head or payload is empty, a null offset is 0, and an empty table adds nothing.
         """
         payload, size = F.col("payload"), F.octet_length("payload").cast("long")
         identity = {"address": address_of(payload), "size": size, "checksum": F.xxhash64(payload)}
-        described = records.select("source", "offset", "head", "fault", payload).withColumns(identity)
+        filled = (F.coalesce(name, F.lit(empty)).alias(name) for name, empty in _EMPTY_VALUES.items())
+        described = records.select(*filled, "fault").withColumns(identity)
         described = described.withColumn("seal", address_of(F.concat("head", "address")))
         heads = materialize(described.select(*self.heads.read().columns))
 
-        fresh = described.join(self._needless_copies(heads), _PLACE, "anti")
+        sharing = self._sharing_a_payload(heads)
+        fresh = described.join(sharing.where("is_needless"), _PLACE, "anti")
+        if not sharing.where("count > 1").isEmpty():
+            fresh, heads = fresh.dropDuplicates(["address"]), heads.dropDuplicates(_PLACE)
         self.payloads.append(fresh.select(*self.payloads.read().columns))
         self.heads.append(heads.join(self.heads.read(), _PLACE, "anti") if self.heads.version else heads)
 
-    def records(self) -> DataFrame:
+    def records(self, chosen: Column | None = None) -> DataFrame:
         """`source, offset, head, payload, fault` as they were taken in, and `content` and `revisited_head`.
 
         For a revisit, those two are the payload and the head of the record that it refers to, or null if the
         archive lacks it. It refers to a record id, or else to a URI and a date, or else to its own payload digest.
         Of several such records the first by place counts, and faulty ones come last. For any other record `content`
         is its own payload. Every row is checked against its digests, and reading a damaged one fails the job.
+
+        `chosen` is a condition on `source`, `offset`, `head` and `fault`. Where it leaves few records, only their
+        payloads are shuffled. Its revisits still find their content among all records.
         """
         heads = self.heads.read()
         is_revisit = field("head", "WARC-Type").eqNullSafe("revisit") & (F.col("size") == 0)
         own = heads.where(~is_revisit).withColumn("content_address", F.col("address"))
-        wanted = own.unionByName(self._resolved(heads.where(is_revisit), own), allowMissingColumns=True)
+        is_chosen = F.lit(True) if chosen is None else chosen
+        revisits = self._resolved(heads.where(is_revisit & is_chosen), own)
+        wanted = own.where(is_chosen).unionByName(revisits, allowMissingColumns=True)
         contents = self.payloads.read().select("address", "payload").toDF("content_address", "content")
+        if chosen is not None:
+            wanted = materialize(wanted)
+            contents = narrowed_to(contents, wanted, ["content_address"])
         joined = lookup_join(wanted, contents, ["content_address"], "left")
 
-        is_sealed = address_of(F.concat("head", "address")) == F.col("seal")
-        is_intact = is_sealed & address_of(F.col("content")).eqNullSafe(F.col("content_address"))
+        is_intact = _is_sealed() & address_of(F.col("content")).eqNullSafe(F.col("content_address"))
         damage = F.format_string("the archive's copy of the record at %d in %s is damaged", "offset", "source")
         verified = joined.where(F.when(is_intact, True).otherwise(F.raise_error(damage)))
         payload = F.when(F.col("size") > 0, F.col("content")).otherwise(F.lit(b"")).alias("payload")
         return verified.select("source", "offset", "head", payload, "fault", "content", "revisited_head")
 
-    def _needless_copies(self, heads: DataFrame) -> DataFrame:
-        """The places of the records whose payload is stored already, or comes with an earlier record."""
+    def damaged(self) -> DataFrame:
+        """`source, offset, damage` for the records whose `head` or `payload` belies its digest or is missing.
+
+        Payloads are checked where they are read, and only their addresses are shuffled.
+        """
+        intact = materialize(self._intact_payloads().select("address", F.lit(True).alias("is_there")))
+        damage = F.when(~_is_sealed(), "head").when(F.col("is_there").isNull(), "payload").alias("damage")
+        checked = lookup_join(self.heads.read(), intact, ["address"], "left")
+        return checked.select("source", "offset", damage).where("damage IS NOT NULL")
+
+    def repair(self, records: DataFrame) -> None:
+        """Write both tables anew without their damaged rows, and `add` the records that are to replace them.
+
+        Any record with the right payload restores that for all. A head that is not given again is lost.
+        """
+        self.payloads.replace(self._intact_payloads())
+        self.heads.replace(self.heads.read().where(_is_sealed()))
+        self.add(records)
+
+    def _intact_payloads(self) -> DataFrame:
+        return self.payloads.read().where(address_of(F.col("payload")) == F.col("address"))
+
+    def _sharing_a_payload(self, heads: DataFrame) -> DataFrame:
+        """The places whose payload has another copy, with their `count` of rows.
+
+        A copy `is_needless` if the payload is stored already, or comes with an earlier record.
+        """
         identity = ["address", "size", "checksum"]
         offered = heads.select(*identity, F.struct(*_PLACE).alias("place"))
         claims = offered.unionByName(self.payloads.read().select(*identity), allowMissingColumns=True)
@@ -91,8 +129,9 @@ class WebArchive:
         shared = materialize(shared.where("claims > 1"))
         if clash := shared.where("NOT agreed").select(F.hex("address")).first():
             raise ArchiveError(f"different payloads have the address {clash[0]}")
-        copies = lookup_join(offered, shared, ["address"]).where(~F.col("place").eqNullSafe(F.col("keeper")))
-        return materialize(copies.select("place.*"))
+        is_needless = (~F.col("place").eqNullSafe(F.col("keeper"))).alias("is_needless")
+        copies = lookup_join(offered, shared, ["address"]).select("place.*", is_needless)
+        return materialize(copies.groupBy(*copies.columns).count())
 
     def _resolved(self, revisits: DataFrame, others: DataFrame) -> DataFrame:
         """The revisits with `content_address` and `revisited_head`."""
@@ -106,6 +145,10 @@ class WebArchive:
         return materialize(lookup_join(revisits, materialize(targets), ["target"], "left").drop("target"))
 
 
+def _is_sealed() -> Column:
+    return F.coalesce(address_of(F.concat("head", "address")) == F.col("seal"), F.lit(False))
+
+
 def _names(ways: Iterable[tuple[str, ...]]) -> list[Column]:
     """For each way of naming a record, its number and the head's values of its fields; null if one is missing."""
     return [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, warc_files, warc_records, web_archive
 from tallyworks.llm.web_archive import ArchiveError, WebArchive
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.samples import in_order
 
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nServer:  caf\xe9 \r\nWARC-Type: revisit\r\n\r\n"
@@ -180,13 +180,36 @@ def test_written_files_hold_one_gzip_member_per_record(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table, column", [("payloads", "payload"), ("heads", "head"), ("payloads", "address")])
-def test_a_damaged_archive_is_not_read(spark, tmp_path, table, column):
+def test_a_damaged_archive_is_not_read_until_it_is_repaired(spark, tmp_path, table, column):
     archive = WebArchive(spark, str(tmp_path / "archive"))
-    archive.add(crawl(spark, tmp_path / "crawl", a=[record("1", b"body")]))
+    archive.add(records := crawl(spark, tmp_path / "crawl", a=[record("1", b"body")]))
     stored = getattr(archive, table)
     stored.replace(stored.read().withColumn(column, F.lit(b"rot!")))
     with pytest.raises(Exception, match="is damaged"):
         archive.records().select("offset").collect()
+    assert rows_of(archive.damaged(), "offset", "damage") == [(0, table.removesuffix("s"))]
+    archive.repair(records)
+    assert archive.damaged().isEmpty() and rebuilt_files(archive.records()) == {"a": [record("1", b"body")]}
+
+
+def test_repeated_and_null_rows_are_stored_once(spark, tmp_path):
+    rows = [("a", 0, b"head", b"body", None), ("a", 9, b"other", b"body", None), (None,) * 5] * 2
+    records = spark.createDataFrame(rows, "source string, offset long, head binary, payload binary, fault string")
+    archive = WebArchive(spark, str(tmp_path / "archive"))
+    for _ in range(2):
+        archive.add(records.coalesce(2).withColumn("count", F.lit("own")))
+    assert rows_of(archive.payloads.read(), "payload") == [(b"",), (b"body",)]
+    assert rows_of(archive.records(), *records.columns) == [("", 0, b"", b"", None), *rows[:2]]
+
+
+def test_chosen_records_shuffle_only_their_own_payloads(spark, tmp_path, configure):
+    payloads = [random.Random(number).randbytes(20_000) for number in range(20)]
+    archive = WebArchive(spark, str(tmp_path / "archive"))
+    archive.add(crawl(spark, tmp_path / "crawl", a=[*map(record, range(20), payloads), revisit("again", 7)]))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100000")
+    chosen = archive.records(warc_records.field("head", "WARC-Record-ID").isin("<3>", "<again>"))
+    assert "LeftSemi, BuildRight" in plan_of(chosen)
+    assert rows_of(chosen, "payload", "content") == [(b"", payloads[7]), (payloads[3], payloads[3])]
 
 
 def test_different_payloads_with_one_address_are_refused(spark, tmp_path, monkeypatch):
