@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus, synchronising
-from tallyworks.llm.arrays import bounds_of, to_lists
+from tallyworks.llm.arrays import bounds_of, from_binary, run_sums, to_binary, to_lists
 from tallyworks.llm.words import Words
 
+_WHITE_SPACE = list(b" \t\n\v\f\r")
+
 
 @dataclass(frozen=True)
 class RunRule:
@@ -54,11 +56,14 @@ def find(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
 
 def collapse(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """All rows and columns, with `collapsed` as the text where `find` reports a run. Other texts stay as they are."""
+    """All rows and columns, with only the words of `collapsed` left in each text.
+
+    A word goes with the white space before it, so lines and paragraphs stay, and texts without a run do not change.
+    """
 
     def edited(texts: pa.Array) -> pa.Array:
         runs = _Runs.of(texts, rule)
-        return pc.if_else(runs.counts > 0, runs.collapsed(), None)
+        return pc.if_else(runs.counts > 0, runs.cut_from(texts), None)
 
     return docs.withColumn("text", F.coalesce(corpus.text_column(edited, "string"), "text"))
 
@@ -90,8 +95,21 @@ class _Runs:
         return np.bincount(self.texts, minlength=len(self.words.sizes))
 
     def collapsed(self) -> pa.Array:
-        starts, size = self.words.bounds[self.texts] + self.starts, len(self.words.codes) + 1
-        opened, closed = (np.bincount(starts + after, minlength=size) for after in (self.periods, self.lengths))
-        kept = np.cumsum(opened - closed)[:-1] == 0
+        kept = self._kept_words()
         spelled = self.words.vocabulary.take(self.words.codes[kept]).cast(pa.string())
         return pc.binary_join(to_lists(spelled, bounds_of(kept)[self.words.bounds]), " ")
+
+    def cut_from(self, texts: pa.Array) -> pa.Array:
+        """The searched texts without the bytes between each dropped word's end and that of the word before it."""
+        data, bounds = from_binary(texts)
+        in_word = ~np.isin(data, _WHITE_SPACE)
+        goes_on = np.append(in_word, False)
+        goes_on[bounds] = False
+        word_ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
+        kept = np.repeat(np.append(self._kept_words(), True), np.diff(word_ends, prepend=0, append=len(data)))
+        return to_binary(data[kept], bounds_of(run_sums(kept, bounds))).cast(pa.string())
+
+    def _kept_words(self) -> np.ndarray:
+        starts, size = self.words.bounds[self.texts] + self.starts, len(self.words.codes) + 1
+        opened, closed = (np.bincount(starts + after, minlength=size) for after in (self.periods, self.lengths))
+        return np.cumsum(opened - closed)[:-1] == 0

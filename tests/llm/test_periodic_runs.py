@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -97,6 +98,22 @@ def test_documents_equal_brute_force_and_runs_stay_within_them(spark, rule):
     assert results(found) == [(doc_id, *plain_search(text, *rule)) for doc_id, text in rows]
 
 
+def test_collapsing_keeps_the_white_space_of_the_words_that_stay(spark):
+    def plain_cut(text):
+        runs, pieces = plain_search(text)[1], re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    def spaced(symbols):
+        text = "".join(f"{draw.choice(gaps)}w\xa0\x1c{symbol}" for symbol in symbols) + draw.choice(gaps)
+        return text.strip() if draw.random() < 0.5 else text
+
+    draw, gaps = random.Random(2), [" ", "\n\n", "\t", " \r\n", "\v\f"]
+    rows = [(number, spaced(nested_repeats(draw, 3))) for number in range(60)]
+    expected = [(doc_id, plain_cut(text)) for doc_id, text in rows]
+    assert rows_of(periodic_runs.collapse(documents(spark, rows))) == expected != rows
+
+
 def test_very_long_runs(spark):
     rows = [(1, "la " * 1_000_000), (2, f"intro {(prose(2, 100_000) + ' ') * 3} end")]
     assert results(periodic_runs.find(documents(spark, rows))) == [
@@ -112,5 +129,5 @@ def test_odd_rows_and_an_empty_table(spark):
     assert results(periodic_runs.find(docs)) == expected
     collapsed = periodic_runs.collapse(docs)
     assert collapsed.columns == docs.columns
-    assert rows_of(collapsed, "doc_id", "text") == in_order([*ODD_ROWS, (20, "Say it again now")])
+    assert rows_of(collapsed, "doc_id", "text") == in_order([*ODD_ROWS, (20, "Say\nit again now")])
     assert periodic_runs.find(documents(spark, [])).isEmpty() and periodic_runs.collapse(documents(spark, [])).isEmpty()
