@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup_join, product_join
+from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top_k, with_sort_key
 from tallyworks.operators.pairs import pairs_within
-from tallyworks.operators.sizing import sized, task_count
+from tallyworks.operators.sparse_vectors import closest, pack, pair_cosines
 from tallyworks.operators.words import community_words, daily_words
 from tallyworks.sources.workspace import materialize
 
@@ -42,29 +42,38 @@ def similar_communities(
     most. A community scores the champions of its words and is compared in full with the best of them, so
     the work grows with the word counts and not with the square of the number of communities.
 
-    A random sample of communities is also compared with all others. The search is widened until the sample
+    A random sample of communities is also compared with all others. The search is widened on that sample until it
     shows, with three standard errors to spare, that all cosines together reach `quality` times the best possible.
-    If `MAX_CHAMPIONS` per word do not suffice, every community is searched exactly, like the sample.
+    Only then are all communities searched. If `MAX_CHAMPIONS` per word do not suffice, that search is exact.
     """
     counts = materialize(community_words(comments, stop_words))
     communities = with_sort_key(_vector_sizes(counts, "community"), ["community"], "item")
     shared_words = counts.groupBy("word").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
-    uses = lookup_join(lookup_join(counts, communities, ["community"]), sized(shared_words), ["word"])
-    uses = materialize(uses.select("item", "word", "breadth", "n", (F.col("n") / F.col("length")).alias("weight")))
+    shared_words = materialize(shared_words.withColumn("word_no", F.monotonically_increasing_id()))
+    uses = lookup_join(lookup_join(counts, communities, ["community"]), shared_words, ["word"])
+    weight = (F.col("n") / F.col("length")).alias("weight")
+    uses = materialize(uses.select("item", F.col("word_no").alias("word"), "breadth", "n", weight))
+    vectors = pack(uses)
+
+    def search(seekers: DataFrame, index: DataFrame, shortlist: int) -> DataFrame:
+        scored = pair_cosines(closest(seekers, index, shortlist), vectors)
+        return top_k(scored, ["item"], [F.desc("cosine"), "other"], size)
 
     probes = [row.item for row in communities.orderBy(F.xxhash64("community")).take(PROBES)]
-    is_probe, unprobed_share = F.col("item").isin(probes), 1 - len(probes) / max(communities.count(), 1)
-    attainable = _cosine_sums(_true_neighbours(uses, is_probe, size))
+    probed, unprobed_share = uses.where(F.col("item").isin(probes)), 1 - len(probes) / max(communities.count(), 1)
+    attainable = _cosine_sums(closest(probed, uses, size))
     champions, shortlist = max(champions, size + 1), 4 * size
     while True:
-        scored = _cosines(_likely_neighbours(uses, champions, shortlist), communities, uses)
-        best = materialize(top_k(scored, ["item"], [F.desc("cosine"), "other"], size))
-        reached = _cosine_sums(best.where(is_probe))
+        index = _champions(uses, champions)
+        best = materialize(search(probed, index, shortlist))
+        reached = _cosine_sums(best)
         surplus = [reached.get(probe, 0) - quality * attainable.get(probe, 0) for probe in probes]
         if _is_surely_positive(surplus, unprobed_share):
+            if unprobed_share:
+                best = materialize(search(uses, index, shortlist))
             break
         if champions >= MAX_CHAMPIONS:
-            best = materialize(_true_neighbours(uses, F.lit(True), size))
+            best = materialize(closest(uses, uses, size))
             break
         champions, shortlist = min(4 * champions, MAX_CHAMPIONS), 2 * shortlist
 
@@ -77,44 +86,18 @@ def _vector_sizes(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.count("*").alias("n_words"), F.sqrt(F.sum(F.col("n") ** 2)).alias("length"))
 
 
-def _cosine(weight: str = "weight", other_weight: str = "other_weight") -> Column:
+def _cosine(weight: str, other_weight: str) -> Column:
     return F.least(F.sum(F.col(weight) * F.col(other_weight)), F.lit(1.0)).alias("cosine")
 
 
-def _closest(meeting: DataFrame, size: int) -> DataFrame:
-    scored = meeting.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(_cosine())
-    return top_k(scored, ["item"], [F.desc("cosine"), "other"], size)
-
-
-def _likely_neighbours(uses: DataFrame, champions: int, shortlist: int) -> DataFrame:
-    is_crowded = F.col("breadth") > champions
+def _champions(uses: DataFrame, champions: int) -> DataFrame:
+    """The uses of each word by the communities that lead it in weight or in count."""
+    is_crowded, cell = F.col("breadth") > champions, ["item", "word", "weight"]
     by_weight, by_count = (
-        top_k(uses.where(is_crowded), ["word"], [F.desc(measure), "item"], champions) for measure in ("weight", "n")
+        top_k(uses.where(is_crowded), ["word"], [F.desc(measure), "item"], champions).select(*cell)
+        for measure in ("weight", "n")
     )
-    leading = by_weight.union(by_count).drop("pos").distinct().union(uses.where(~is_crowded))
-    champion = F.struct(F.col("item").alias("other"), F.col("weight").alias("other_weight"))
-    lists = materialize(leading.groupBy("word").agg(F.collect_list(champion).alias("champions")))
-    # With a community's words in one task, its totals are combined before they are shuffled.
-    gathered = uses.repartitionByRange(task_count(uses.sparkSession), "item", "word")
-    meeting = lookup_join(gathered, lists, ["word"]).select("item", "weight", F.inline("champions"))
-    return materialize(_closest(meeting, shortlist).select("item", "other"))
-
-
-def _cosines(pairs: DataFrame, communities: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each pair's cosine, found by looking up the words of its smaller vocabulary in the larger."""
-    sizes, vectors = communities.select("item", "n_words"), uses.select("item", "word", "weight")
-    pairs = lookup_join(pairs, sizes.toDF("other", "other_words"), ["other"]).join(sizes, "item")
-    by_size = F.expr("if(n_words <= other_words, array(item, other), array(other, item))")
-    sides = materialize(pairs.select("item", "other", by_size[0].alias("smaller"), by_size[1].alias("larger")))
-    looked_up = product_join(vectors.toDF("smaller", "word", "weight"), sides, ["smaller"])
-    shared_words = lookup_join(looked_up, vectors.toDF("larger", "word", "other_weight"), ["larger", "word"])
-    return shared_words.groupBy("item", "other").agg(_cosine())
-
-
-def _true_neighbours(uses: DataFrame, is_probe: Column, size: int) -> DataFrame:
-    vectors = uses.select("item", "word", "weight")
-    meeting = product_join(vectors.toDF("other", "word", "other_weight"), vectors.where(is_probe), ["word"])
-    return _closest(meeting, size)
+    return materialize(by_weight.union(by_count).distinct().union(uses.where(~is_crowded).select(*cell)))
 
 
 def _cosine_sums(neighbours_of_probes: DataFrame) -> dict[int, float]:

@@ -1,11 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tallyworks.session import build_session
+from tallyworks.sources import workspace
 from tests import awkward_tables
 
 settings.register_profile(
@@ -76,3 +79,20 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """The size of a test's shuffle files so far. They are noted at each stored table, before Spark drops them."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes, store = [Path(folder.getPath()) for folder in disk.localDirs()], {}, workspace._store
+
+    def total() -> int:
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.values())
+
+    monkeypatch.setattr(workspace, "_store", lambda *arguments: (store(*arguments), total())[0])
+    before = total()
+    return lambda: total() - before
