@@ -2,8 +2,18 @@
 
 Comments are short, so each is taken to have one topic: a mixture of unigram models, fitted by
 expectation-maximisation. The words' weights are a table, and every pass reads every word of every text.
+
+The texts are dealt into large blocks once and stay there. A pass sends each block the weights of its distinct
+words and gets their new counts back, so it shuffles nothing per text or per use of a word.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +22,7 @@ from tallyworks.operators import words
 from tallyworks.operators.comments import dated
 from tallyworks.operators.joins import repeated_lookup
 from tallyworks.operators.ordering import top_k
+from tallyworks.operators.sizing import task_count
 from tallyworks.sources.workspace import LoopState, materialize
 
 PASSES = 10
@@ -20,6 +31,10 @@ SMOOTHING = 0.3
 # A text of n words counts as this many times the root of n independent words. In full, long texts would never move.
 SHARPNESS = 2.0
 TOPIC_SHARES = "comment_date date, topic_no long, leading_words string, share double"
+# The most text in a block, on average. Larger blocks repeat their words more often, and so shuffle less.
+BLOCK_BYTES = 128 * 2**20
+# A batch of a block's texts: the day and number of words of each, and every word's slot in the block's vocabulary.
+BATCHES = "days binary, lengths binary, slots binary, first_slot int, new_words array<string>"
 
 
 def comment_topics(
@@ -30,31 +45,27 @@ def comment_topics(
     A day's share is the mean over its distinct texts that have words, so a day's shares add up to 1. A day
     without any word gets the shares of the whole period. Without any word at all there are no topics.
     """
-    texts = words.count_bodies(dated(comments), ["comment_date"])
-    number = F.monotonically_increasing_id().alias("text_no")
-    texts = materialize(texts.select(number, "comment_date", text.words(F.col("body")).alias("words")))
-    uses = words.drop_stop_words(texts.select("text_no", F.explode("words").alias("word")), stop_words)
-    uses = materialize(uses.groupBy("text_no", "word").agg(F.count("*").alias("n")))
-    if uses.isEmpty():
+    batches = _numbered_words(dated(comments))
+    slots = batches.select("block", "first_slot", F.posexplode("new_words").alias("place", "word"))
+    slots = slots.select("block", (F.col("first_slot") + F.col("place")).alias("slot"), "word")
+    slots = materialize(words.drop_stop_words(slots, stop_words))
+    if slots.isEmpty():
         return comments.sparkSession.createDataFrame([], TOPIC_SHARES)
 
     names = [f"topic_{number}" for number in range(topics)]
-    weighted_sums = [F.sum(F.col("n") * F.col(name)).alias(name) for name in names]
+    sums, summed = [F.sum(name).alias(name) for name in ("n", *names)], ", ".join(f"{name} double" for name in names)
     start = {name: F.xxhash64("word", F.lit(name)) / 2.0**63 for name in names}
-    weights, state = uses.select("word").distinct().withColumns(start), LoopState()
-    with repeated_lookup(uses, ["word"]) as by_word, repeated_lookup(uses, ["text_no"]) as by_text:
-
-        def memberships() -> DataFrame:
-            evidence = by_word(weights).groupBy("text_no").agg(F.sum("n").alias("length"), *weighted_sums)
-            return _as_chances(evidence, names)
-
+    weights, state = slots.select("word").distinct().withColumns(start), LoopState()
+    with repeated_lookup(slots, ["word"]) as by_word, _beside_blocks(batches, names) as in_blocks:
         for _ in range(passes):
-            counts = state.advance(by_text(memberships()).groupBy("word").agg(F.sum("n").alias("n"), *weighted_sums))
-            totals = counts.agg(*(F.sum(name).alias(name) for name in ("n", *names))).first()
+            counts = in_blocks(by_word(weights), _count_words, f"word string, n long, {summed}")
+            counts = state.advance(counts.groupBy("word").agg(*sums))
+            totals = counts.agg(*sums).first()
             weights = counts.select("word", *(_log_lift(name, totals[name] / totals.n) for name in names))
-        by_day = texts.join(memberships(), "text_no", "left").groupBy("comment_date")
-        means = F.array(*(F.coalesce(F.avg(name), F.lit(totals[name] / totals.n)) for name in names))
-        shares = materialize(by_day.agg(means.alias("shares")))
+        by_day = in_blocks(by_word(weights), _count_days, f"day int, n long, {summed}")
+        by_day = by_day.groupBy(F.date_from_unix_date("day").alias("comment_date")).agg(*sums)
+        means = F.array(*(F.coalesce(F.try_divide(name, "n"), F.lit(totals[name] / totals.n)) for name in names))
+        shares = materialize(by_day.select("comment_date", means.alias("shares")))
 
     return shares.select("comment_date", F.posexplode("shares").alias("topic", "share")).select(
         "comment_date",
@@ -64,15 +75,84 @@ def comment_topics(
     )
 
 
-def _as_chances(evidence: DataFrame, names: list[str]) -> DataFrame:
-    """Each text's chance of every topic, from its summed log lifts."""
-    odds = {name: F.exp((F.col(name) - F.col("most")) * SHARPNESS / F.sqrt("length")) for name in names}
-    return (
-        evidence.withColumn("most", F.array_max(F.array(*names)))
-        .withColumns(odds)
-        .withColumn("total", sum(map(F.col, names)))
-        .select("text_no", *((F.col(name) / F.col("total")).alias(name) for name in names))
-    )
+def _numbered_words(comments: DataFrame) -> DataFrame:
+    """Each day's distinct texts, stored as `BATCHES` with their `block`."""
+    text_bytes = comments.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    blocks = max(math.ceil(text_bytes / BLOCK_BYTES), comments.sparkSession.sparkContext.defaultParallelism)
+    texts = words.count_bodies(comments, ["comment_date"]).repartition(blocks, "body", "comment_date")
+    texts = texts.select(F.unix_date("comment_date").alias("day"), text.words(F.col("body")).alias("words"))
+    return materialize(texts.mapInArrow(_number_block, BATCHES).withColumn("block", F.spark_partition_id()))
+
+
+def _number_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = pa.array([], pa.string())
+    for batch in batches:
+        used = batch["words"].flatten().cast(pa.string())
+        distinct, first_slot = used.unique(), len(known)
+        new_words = distinct.filter(pc.invert(pc.is_in(distinct, known)))
+        known = pa.concat_arrays([known, new_words])
+        numbers = {"days": batch["day"], "lengths": batch["words"].value_lengths(), "slots": pc.index_in(used, known)}
+        yield pa.record_batch(
+            {name: pa.array([values.to_numpy().astype("<i4").tobytes()]) for name, values in numbers.items()}
+            | {"first_slot": pa.array([first_slot], pa.int32())}
+            | {"new_words": pa.ListArray.from_arrays([0, len(new_words)], new_words)}
+        )
+
+
+@contextmanager
+def _beside_blocks(batches: DataFrame, names: list[str]) -> Iterator[Callable[[DataFrame, Callable, str], DataFrame]]:
+    """A function that brings each block's weights to its cached texts, and runs a step on the two."""
+    tasks = task_count(batches.sparkSession)
+    placed = batches.select("block", "days", "lengths", "slots").repartition(tasks, "block")
+    placed = placed.sortWithinPartitions("block").persist()
+
+    def run(weights: DataFrame, step: Callable, schema: str) -> DataFrame:
+        both = placed.groupBy("block").cogroup(weights.repartition(tasks, "block").groupBy("block"))
+        return both.applyInArrow(lambda texts, lifts: step(texts, lifts, names), schema)
+
+    try:
+        yield run
+    finally:
+        placed.unpersist()
+
+
+def _memberships(block: pa.Table, weights: pa.Table, names: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """By batch: the texts' days, the text and the row of `weights` of each use, and the texts' chances by topic.
+
+    Stop words have no weights and are passed over. A text without other words has the chance 0 of every topic.
+    """
+    lifts, weighted = [weights[name].to_numpy() for name in names], weights["slot"].to_numpy()
+    row_of_slot = np.full(weighted.max(initial=-1) + 2, -1)
+    row_of_slot[weighted] = np.arange(len(weighted))
+    for batch in zip(block["days"], block["lengths"], block["slots"]):
+        days, lengths, slots = (np.frombuffer(numbers.as_py(), "<i4") for numbers in batch)
+        rows = row_of_slot.take(slots, mode="clip")
+        texts, rows = np.repeat(np.arange(len(days)), lengths)[rows >= 0], rows[rows >= 0]
+        length = np.bincount(texts, minlength=len(days))
+        evidence = np.array([np.bincount(texts, lift[rows], len(days)) for lift in lifts])
+        odds = np.exp((evidence - evidence.max(axis=0)) * SHARPNESS / np.sqrt(np.maximum(length, 1)))
+        yield days, texts, rows, odds / odds.sum(axis=0) * (length > 0)
+
+
+def _count_words(block: pa.Table, weights: pa.Table, names: list[str]) -> pa.Table:
+    """How often a block uses each word: `n` times in all, and so many times in each topic."""
+    n, by_topic = np.zeros(len(weights), np.int64), np.zeros((len(names), len(weights)))
+    for _, texts, rows, chances in _memberships(block, weights, names):
+        np.add.at(n, rows, 1)
+        for counts, chance in zip(by_topic, chances):
+            np.add.at(counts, rows, chance[texts])
+    return pa.table({"word": weights["word"], "n": n, **dict(zip(names, by_topic))})
+
+
+def _count_days(block: pa.Table, weights: pa.Table, names: list[str]) -> pa.Table:
+    """How many texts with words a block has on each day: `n` in all, and so many in each topic."""
+    counted = []
+    for days, texts, _, chances in _memberships(block, weights, names):
+        distinct, day_no = np.unique(days, return_inverse=True)
+        n = np.bincount(day_no[np.unique(texts)], minlength=len(distinct))
+        by_topic = {name: np.bincount(day_no, chance) for name, chance in zip(names, chances)}
+        counted.append(pa.table({"day": distinct, "n": n, **by_topic}))
+    return pa.concat_tables(counted)
 
 
 def _log_lift(topic: str, share_of_all_words: float) -> Column:
